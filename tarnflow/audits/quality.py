@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tarnflow.datasets import STAMP, Dataset
 from tarnflow.functions.clock import parse_stamp
-from tarnflow.operators.columns import all_present
+from tarnflow.operators.columns import all_present, no_rows
 from tarnflow.operators.joins import lookup_join
 from tarnflow.plans.gold import silver_to_gold
+from tarnflow.plans.silver import merge_records
 from tarnflow.storage.scratch import materialize
 from tarnflow.storage.table import Table
 
@@ -25,11 +26,13 @@ class QualityGateError(RuntimeError):
     """Silver failed a check, so gold was not touched."""
 
 
-def post_rules() -> dict[str, Column]:
-    """What every stored post should meet. White space counts as content."""
+def standard_rules(dataset: Dataset) -> dict[str, Column]:
+    """Each row has a group in gold, content that is neither null nor empty, and a valid stamp."""
+    group = "_".join(name.removesuffix("_id") for name in dataset.group_by)
+    content = [F.nullif(F.col(name).cast("string"), F.lit("")) for name in dataset.content]
     return {
-        "user_present": F.col("user_id").isNotNull(),
-        "content_present": (F.col("title") != "") & (F.col("body") != ""),
+        f"{group}_present": all_present(dataset.group_by),
+        "content_present": all_present(content),
         "stamp_valid": parse_stamp(STAMP).isNotNull(),
     }
 
@@ -83,6 +86,21 @@ def publish_through_gate(
     return report
 
 
+def merge_if_unambiguous(silver: Table, records: DataFrame, dataset: Dataset, at: datetime) -> DataFrame:
+    """Merge batches that should hold each key once, but refuse all of them if any does not.
+
+    Returns:
+        The `ambiguous_keys`. If there are any, the table has not been touched.
+    """
+    stored = silver.read() if silver.exists() else no_rows(silver.spark, dataset.silver_schema)
+    findings = materialize(ambiguous_keys(records, stored, dataset), "ambiguous-keys")
+    if findings.isEmpty():
+        merge_records(silver, records, dataset, at)
+    else:
+        logger.warning("refused to merge into %s: a batch holds some key more than once", silver.location)
+    return findings
+
+
 def ambiguous_keys(records: DataFrame, silver_rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The keys that occur more than once under one stamp, and so keep a batch from being merged.
 

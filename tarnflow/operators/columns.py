@@ -7,7 +7,7 @@ from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,3 +66,8 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     with the output of a generator.
     """
     return rows.select("*", F.explode(F.array(costly)).alias(name))
+
+
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame that, unlike one made from a list, never starts a Python worker."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])

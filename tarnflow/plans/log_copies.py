@@ -14,13 +14,12 @@ from tarnflow.functions import json_text
 from tarnflow.functions.clock import parse_stamp
 from tarnflow.functions.text import is_blank
 from tarnflow.operators.aggregates import dedup_by_key
-from tarnflow.operators.columns import add_date_partitions, all_present, rename_columns, stamp_ingestion
+from tarnflow.operators.columns import add_date_partitions, all_present, no_rows, rename_columns, stamp_ingestion
 from tarnflow.operators.history import SEEN_AT, thin
 from tarnflow.operators.json_records import RECORD, parse_records, with_loose_record
 from tarnflow.operators.statistics import sample_by_key
 from tarnflow.sources.captures import record_line, restore_folders
 from tarnflow.sources.raw_log import RawLog
-from tarnflow.storage.table import no_rows
 
 logger = logging.getLogger(__name__)
 

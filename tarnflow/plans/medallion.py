@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnflow.datasets import Dataset
 from tarnflow.functions.clock import epoch_micros
 from tarnflow.operators.aggregates import OnEmpty
+from tarnflow.operators.columns import no_rows
 from tarnflow.plans.bronze import ingest_to_bronze
 from tarnflow.plans.gold import silver_to_gold
 from tarnflow.plans.silver import bronze_to_silver, merge_sequenced
 from tarnflow.sources.raw_log import RawLog
-from tarnflow.storage.table import Table, no_rows
+from tarnflow.storage.table import Table
 
 DEFAULT_DATABASE = "lakehouse_db"
 

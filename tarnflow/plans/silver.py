@@ -6,14 +6,12 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tarnflow.datasets import UPDATED_AT, Dataset
 from tarnflow.operators.aggregates import dedup_by_key
 from tarnflow.operators.columns import add_audit_timestamp, all_present
 from tarnflow.operators.history import SEEN_AT, dated, initial_versions, merge_versions
-from tarnflow.operators.merge import if_not_older, insert_missing, upsert
+from tarnflow.operators.merge import UpdateRules, if_not_older, insert_missing, upsert
 from tarnflow.sources.raw_log import DayRange, RawLog
 from tarnflow.storage.table import Table, run_bookmark
 
@@ -35,16 +33,8 @@ def merge_records(silver: Table, records: DataFrame, dataset: Dataset, at: datet
     post stays with its first author. A null key never matches and is inserted by every run; a
     `run_id` keeps a restarted run from doing so twice.
     """
-    _merge(silver, latest_records(records, dataset), dataset, at, run_id, unique_source=True)
-
-
-def merge_batch(silver: Table, batch: DataFrame, dataset: Dataset, at: datetime) -> None:
-    """Upsert records as they are, without choosing among those of one key.
-
-    Raises:
-        AmbiguousMergeError: If a key occurs twice. The table is then left as it was.
-    """
-    _merge(silver, batch, dataset, at, None, unique_source=False)
+    source = add_audit_timestamp(latest_records(records, dataset), UPDATED_AT, at)
+    _upsert_into(silver, source, dataset, [*dataset.content, UPDATED_AT], run_id)
 
 
 def merge_sequenced(silver: Table, records: DataFrame, dataset: Dataset, tie_break: Sequence[str] = ()) -> None:
@@ -61,9 +51,7 @@ def merge_sequenced(silver: Table, records: DataFrame, dataset: Dataset, tie_bre
     timed = dated(records, dataset).withColumnRenamed(SEEN_AT, UPDATED_AT).select(*dataset.silver_schema.names)
     source = dedup_by_key(timed, dataset.keys, [UPDATED_AT, *dataset.content, *dataset.fixed])
     rules = if_not_older([*dataset.content, UPDATED_AT], by=[UPDATED_AT, *tie_break])
-    silver.ensure(dataset.silver_schema).rewrite(
-        lambda stored: upsert(stored, source, dataset.keys, rules, unique_source=True), "merge"
-    )
+    _upsert_into(silver, source, dataset, rules)
 
 
 def merge_wider(silver: Table, source: DataFrame, dataset: Dataset, at: datetime) -> None:
@@ -72,14 +60,8 @@ def merge_wider(silver: Table, source: DataFrame, dataset: Dataset, at: datetime
     A match takes the content and every column that the dataset does not know. Stored rows that
     are not matched read null in the new columns, as do inserted rows in those the source lacks.
     """
-    extra = [field for field in source.schema if field.name not in dataset.silver_schema.names]
-    update = [*dataset.content, *[field.name for field in extra], UPDATED_AT]
-    stamped = add_audit_timestamp(source, UPDATED_AT, at)
-    silver.ensure(dataset.silver_schema).rewrite(
-        lambda stored: upsert(stored, stamped.to(stored.schema), dataset.keys, update, unique_source=True),
-        "merge",
-        new_columns=T.StructType(extra),
-    )
+    extra = [name for name in source.columns if name not in dataset.silver_schema.names]
+    _upsert_into(silver, add_audit_timestamp(source, UPDATED_AT, at), dataset, [*dataset.content, *extra, UPDATED_AT])
 
 
 def backfill(log: RawLog, silver: Table, days: DayRange, at: datetime) -> None:
@@ -87,23 +69,29 @@ def backfill(log: RawLog, silver: Table, days: DayRange, at: datetime) -> None:
     dataset = log.dataset
     records = log.read(days).where(all_present(dataset.keys))
     source = add_audit_timestamp(latest_records(records, dataset), UPDATED_AT, at)
-    silver.ensure(dataset.silver_schema).rewrite(lambda stored: insert_missing(stored, source, dataset.keys), "backfill")
+    silver.ensure(dataset.silver_schema).rewrite(
+        lambda stored: insert_missing(stored, source.to(stored.schema), dataset.keys), "backfill"
+    )
 
 
 def merge_history(history: Table, silver: Table, records: DataFrame, dataset: Dataset) -> None:
     """Close and open versions of a type 2 history table, which starts from silver if absent."""
     if not history.exists():
-        history.overwrite(initial_versions(silver.read(), dataset))
+        history.create_from(initial_versions(silver.read(), dataset))
     history.rewrite(lambda stored: merge_versions(stored, records, dataset), "merge")
 
 
-def _merge(silver: Table, source: DataFrame, dataset: Dataset, at: datetime, run_id: str | None, unique_source: bool) -> None:
-    stamped = add_audit_timestamp(source, UPDATED_AT, at)
-    update = [*dataset.content, UPDATED_AT]
-
-    def merged(stored: DataFrame) -> DataFrame:
-        # Columns that were added to the table later are null in inserted rows.
-        added = {f.name: F.lit(None).cast(f.dataType) for f in stored.schema if f.name not in dataset.silver_schema.names}
-        return upsert(stored, stamped.withColumns(added), dataset.keys, update, unique_source=unique_source)
-
-    silver.ensure(dataset.silver_schema).rewrite(merged, "merge", run_bookmark(run_id))
+def _upsert_into(
+    silver: Table,
+    source: DataFrame,
+    dataset: Dataset,
+    update: Sequence[str] | UpdateRules,
+    run_id: str | None = None,
+) -> None:
+    """Upsert a source with one row per key. A column that only one side has is null on the other."""
+    silver.ensure(dataset.silver_schema).rewrite(
+        lambda stored: upsert(stored, source.to(stored.schema), dataset.keys, update, unique_source=True),
+        "merge",
+        run_bookmark(run_id),
+        new_columns=source.schema,
+    )

@@ -31,7 +31,8 @@ def bronze_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_quality_gate(spark: SparkSession, data_dir: str, mode: str = "warn") -> DataFrame:
     """Check the stored silver table on the way to gold; returns the outcome of each check."""
     workspace = Workspace(spark, data_dir)
-    return quality.publish_through_gate(workspace.stored_silver(), workspace.layers.gold, POSTS, CLOCK, quality.post_rules(), mode)
+    silver, gold = workspace.stored_silver(), workspace.layers.gold
+    return quality.publish_through_gate(silver, gold, POSTS, CLOCK, quality.standard_rules(POSTS), mode)
 
 
 def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.datasets import POSTS
+from tarnflow.operators.columns import no_rows
 from tarnflow.plans import gold, reports
 from tarnflow.queries.inputs import CLOCK, Workspace, load, load_posts
 from tarnflow.sources.raw_log import DayRange
 from tarnflow.storage import catalog
-from tarnflow.storage.table import no_rows
 
 # The hundred authors with the most posts in silver, beside the counts that gold has published.
 TOP_AUTHORS = """

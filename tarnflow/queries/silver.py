@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.audits.quality import ambiguous_keys
+from tarnflow.audits.quality import merge_if_unambiguous
 from tarnflow.datasets import POSTS, STAMP
 from tarnflow.functions.clock import utc_date
 from tarnflow.operators import aggregates
@@ -54,8 +54,8 @@ def upsert_sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated keys for which `plans.silver.merge_batch` refuses a batch. No table is touched."""
-    return ambiguous_keys(load_posts(spark, data_dir), load(spark, data_dir, "silver_stored"), POSTS)
+    """Offer the raw batches to the stored silver table; returns the repeated keys that refuse them."""
+    return merge_if_unambiguous(Workspace(spark, data_dir).stored_silver(), load_posts(spark, data_dir), POSTS, CLOCK)
 
 
 def upsert_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Adaptive execution is what splits the hot keys of a join and sizes the output files.
+# Recording the Python call site of every column would double the time it takes to build a plan.
 RECOMMENDED = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -11,8 +11,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarnflow.datasets import Dataset
+from tarnflow.functions.clock import instant
 from tarnflow.functions.json_text import to_line
 from tarnflow.sources.raw_log import LINE, SUFFIX, RawLog, write_lines
 from tarnflow.storage.loads import DESTINATION
@@ -57,4 +59,6 @@ def deliveries(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> Iterator
 
 
 def _moment(rows: DataFrame, time: str, cut: datetime) -> Column:
-    return F.lit(cut.isoformat()).cast(rows.schema[time].dataType)
+    if isinstance(rows.schema[time].dataType, T.TimestampNTZType):
+        return F.lit(cut.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    return instant(cut)

@@ -27,37 +27,53 @@ def sql_over_views(spark: SparkSession, sql: str, **views: DataFrame) -> DataFra
     return spark.sql(sql)
 
 
-def point(
-    spark: SparkSession,
-    name: str,
-    home: str,
-    data: str,
-    schema: T.StructType,
-    properties: Mapping[str, str],
-) -> None:
-    """Make `database.table` an external table over the folder `data`.
-
-    `home` is the location of the table as a whole. It is kept as a property, so that an entry
-    which belongs to some other table is refused instead of being taken over.
+class Entry:
+    """An external table `database.name` that follows the table stored at `home`.
+
+    The home is kept as a property, so that an entry which belongs to some other table is refused
+    instead of being taken over.
     """
-    table = _identifier(name)
-    if not spark.catalog.tableExists(table):
-        database = name.rpartition(".")[0]
-        if database:
-            folder = f"{posixpath.dirname(home)}/{database}.db"
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(folder)}")
-        pairs = ", ".join(f"{_text(k)} = {_text(v)}" for k, v in {**properties, _HOME: home}.items())
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet "
-            f"LOCATION {_text(data)} TBLPROPERTIES ({pairs})"
+
+    def __init__(self, spark: SparkSession, name: str, home: str, properties: Mapping[str, str]):
+        self._spark = spark
+        self._name = name
+        self._home = home
+        self._properties = {**properties, _HOME: home}
+        self._folder: str | None = None
+        self._columns: list[str] = []
+
+    def shows(self, folder: str, schema: T.StructType) -> bool:
+        return (self._folder, self._columns) == (folder, schema.names)
+
+    def show(self, folder: str, schema: T.StructType) -> None:
+        """Point the entry at a folder of Parquet files, adding any columns that it lacks."""
+        table = _identifier(self._name)
+        if self._folder is None and not self._spark.catalog.tableExists(table):
+            self._create(folder, schema)
+        else:
+            known = self._columns or self._verified_columns()
+            self._spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(folder)}")
+            if set(schema.names) - set(known):
+                known = self._verified_columns()
+            if added := [column for column in schema if column.name not in known]:
+                self._spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({T.StructType(added).toDDL()})")
+        self._folder, self._columns = folder, schema.names
+
+    def _create(self, folder: str, schema: T.StructType) -> None:
+        if database := self._name.rpartition(".")[0]:
+            location = _text(f"{posixpath.dirname(self._home)}/{database}.db")
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {location}")
+        properties = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in self._properties.items())
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_identifier(self._name)} ({schema.toDDL()}) USING parquet "
+            f"LOCATION {_text(folder)} TBLPROPERTIES ({properties})"
         )
-        return
-    if spark.sql(f"SHOW TBLPROPERTIES {table} ({_text(_HOME)})").collect()[0]["value"] != home:
-        raise ValueError(f"the name {name} is taken by a table that is not stored at {home}")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(data)}")
-    known = spark.table(table).columns
-    if added := [column for column in schema if column.name not in known]:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({T.StructType(added).toDDL()})")
+
+    def _verified_columns(self) -> list[str]:
+        table = _identifier(self._name)
+        if self._spark.sql(f"SHOW TBLPROPERTIES {table} ({_text(_HOME)})").collect()[0]["value"] != self._home:
+            raise ValueError(f"the name {self._name} is taken by a table that is not stored at {self._home}")
+        return self._spark.table(table).columns
 
 
 def _identifier(name: str) -> str:

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarnflow.operators.columns import align_to_target
+from tarnflow.operators.columns import align_to_target, no_rows
 from tarnflow.storage.files import Files
 from tarnflow.storage.loads import DESTINATION, Ledger, Report
-from tarnflow.storage.table import no_rows
 
 # The folder name that Spark reads as a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

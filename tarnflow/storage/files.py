@@ -17,7 +17,8 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(location).getFileSystem(settings)
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -36,7 +37,7 @@ class Files:
     def last_match(self, pattern: str) -> str | None:
         """The greatest path that matches a pattern."""
         matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().toString() if len(matches) else None
+        return matches[-1].getPath().toString() if matches else None
 
     def move(self, source: str, target: str) -> None:
         """Rename to a path that does not exist yet and whose parent does."""
@@ -56,10 +57,9 @@ class Files:
         finally:
             stream.close()
 
-    def read_claim(self, folder: str) -> dict[str, Any] | None:
-        """The record stored by the writer that won `claim`, or None if there is none yet."""
-        path = f"{folder}/{_RECORD}"
-        return self.read_json(path)["record"] if self.exists(path) else None
+    def read_claim(self, folder: str) -> dict[str, Any]:
+        """The record stored by the writer that won `claim`."""
+        return self.read_json(f"{folder}/{_RECORD}")["record"]
 
     def claim(self, folder: str, record: dict[str, Any]) -> bool:
         """Create `folder` holding `record` in one step, unless it exists; say whether we did.
@@ -85,4 +85,5 @@ class Files:
         return False
 
     def _matches(self, pattern: str):
-        return self._fs.globStatus(self._path(pattern)) or []
+        matches = self._fs.globStatus(self._path(pattern))
+        return [] if matches is None else matches

@@ -16,7 +16,6 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarnflow.functions.clock import epoch_micros, now
@@ -26,11 +25,13 @@ from tarnflow.storage.files import Files
 
 logger = logging.getLogger(__name__)
 
+Bookmark = Mapping[str, Any]
+
 MAX_ATTEMPTS = 20
 
 
 class CommitConflictError(RuntimeError):
-    """Other writers kept committing first."""
+    """Other writers committed first."""
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,10 @@ class Commit:
     operation: str
     folder: str
     schema: T.StructType
-    bookmarks: Mapping[str, Any] = field(default_factory=dict)
+    bookmarks: Bookmark = field(default_factory=dict)
     committed_at: datetime = field(default_factory=now)
 
-    def holds(self, bookmark: Mapping[str, Any]) -> bool:
+    def holds(self, bookmark: Bookmark) -> bool:
         return all(self.bookmarks.get(key) == value for key, value in bookmark.items())
 
     def successor(self, operation: str, **changes: Any) -> Commit:
@@ -75,58 +76,77 @@ class Table:
     ):
         self.spark = spark
         self.name = name
-        self.properties = dict(properties or {})
         self._files = Files(spark, location)
         self.location = self._files.qualified(location)
+        self._entry = catalog.Entry(spark, name, self.location, properties or {}) if name else None
 
     @classmethod
     def in_layer(cls, spark: SparkSession, layer: str, database: str, name: str) -> Table:
         """The table `database.name`, stored in a folder of its name under a layer's location."""
         return cls(spark, f"{layer}/{name}", f"{database}.{name}")
 
-    def head(self) -> Commit | None:
-        """The current commit, or None if the table has not been created."""
-        latest = self._files.last_match(f"{self.location}/_commits/[0-9]*")
-        return Commit.from_record(self._files.read_claim(latest)) if latest else None
-
     def exists(self) -> bool:
-        return self.head() is not None
+        return self._latest_folder() is not None
+
+    def head(self) -> Commit:
+        """The current commit."""
+        if (folder := self._latest_folder()) is None:
+            raise FileNotFoundError(f"there is no table at {self.location}")
+        return self._commit_in(folder)
 
     def history(self) -> list[Commit]:
         """All commits, oldest first."""
-        folders = self._files.glob(f"{self.location}/_commits/[0-9]*")
-        return [Commit.from_record(self._files.read_claim(folder)) for folder in folders]
+        return [self._commit_in(folder) for folder in self._files.glob(f"{self.location}/_commits/[0-9]*")]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows or those of a version. Later commits do not affect the result."""
-        return self._rows(self._current() if version is None else self._at(version))
+        return self._rows(self.head() if version is None else self._at(version))
 
     def read_as_of(self, moment: datetime) -> DataFrame:
         """The rows that a reader would have seen at a past moment."""
-        earlier = [c for c in self.history() if epoch_micros(c.committed_at) <= epoch_micros(moment)]
+        earlier = [commit for commit in self.history() if epoch_micros(commit.committed_at) <= epoch_micros(moment)]
         if not earlier:
             raise LookupError(f"{self.location} did not exist at {moment.isoformat()}")
         return self._rows(earlier[-1])
 
+    def read_by_name(self) -> DataFrame:
+        """The current rows, resolved through the catalog if the table has a name there."""
+        if self._entry is None:
+            return self.read()
+        with catalog.LOCK:
+            return catalog.read_table(self.spark, self.register().name)
+
     def ensure(self, schema: T.StructType) -> Table:
         """Create the table without rows unless it exists. Stored rows are never affected."""
         if not self.exists():
             self._files.make_folder(f"{self.location}/data-empty")
-            self._try_commit(Commit(0, "create", "data-empty", schema))
+            self._try_commit(Commit(0, "create", "data-empty", schema.toNullable()))
         return self.register()
 
     def adopt(self, parquet_path: str, schema: T.StructType) -> Table:
         """Create the table from existing Parquet data, which is neither copied nor ever changed."""
         folder = Files(self.spark, parquet_path).qualified(parquet_path)
-        if not self._try_commit(Commit(0, "adopt", folder, schema)):
+        if not self._try_commit(Commit(0, "adopt", folder, schema.toNullable())):
             raise FileExistsError(f"{self.location} is already a table")
         return self.register()
 
+    def create_from(self, rows: DataFrame) -> bool:
+        """Create the table with these rows, unless it exists; say whether it was created."""
+        if self.exists():
+            return False
+        return self._commit_rows(rows, Commit(0, "create", _new_folder(), rows.schema.toNullable()))
+
+    def overwrite(self, rows: DataFrame) -> Table:
+        """Make `rows` the table's content in one commit, creating the table if needed."""
+        if not self.create_from(rows):
+            self.rewrite(lambda _: rows, "overwrite")
+        return self
+
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
         operation: str,
-        bookmark: Mapping[str, Any] | None = None,
+        bookmark: Bookmark | None = None,
         *,
         new_columns: T.StructType | None = None,
         only_version: int | None = None,
@@ -146,68 +166,64 @@ class Table:
             for a replay.
         """
         for _ in range(MAX_ATTEMPTS):
-            head = self._current()
+            head = self.head()
             if bookmark and head.holds(bookmark):
                 self.register()
                 return None
             if only_version not in (None, head.version):
                 break
-            schema = _widened(head.schema, new_columns or T.StructType())
-            rows = change(self._rows(replace(head, schema=schema)))
-            folder = self._write(align_to_target(rows, schema))
-            bookmarks = {**head.bookmarks, **(bookmark or {})}
-            if self._try_commit(head.successor(operation, folder=folder, schema=schema, bookmarks=bookmarks)):
-                self.register()
+            head = replace(head, schema=_widened(head.schema, new_columns or T.StructType()))
+            rows = change(self._rows(head))
+            commit = head.successor(operation, folder=_new_folder(), bookmarks={**head.bookmarks, **(bookmark or {})})
+            if self._commit_rows(rows, commit):
                 return rows
-            logger.info("%s changed during %s", self.location, operation)
-            self._files.discard(f"{self.location}/{folder}")
+            logger.info("another writer changed %s during %s", self.location, operation)
         raise CommitConflictError(f"other writers changed {self.location} during {operation}")
 
-    def overwrite(self, rows: DataFrame, bookmark: Mapping[str, Any] | None = None) -> Table:
-        """Make `rows` the table's content in one commit, creating the table if needed."""
-        self.ensure(rows.schema.toNullable()).rewrite(lambda _: rows, "overwrite", bookmark)
-        return self
-
     def restore(self, version: int) -> None:
         """Make the rows and bookmarks of an earlier version current again, without copying."""
         old = self._at(version)
-        if not self._try_commit(self._current().successor("restore", folder=old.folder, bookmarks=old.bookmarks)):
+        if not self._try_commit(self.head().successor("restore", folder=old.folder, bookmarks=old.bookmarks)):
             raise CommitConflictError(f"another writer changed {self.location} during restore")
         self.register()
 
     def register(self) -> Table:
         """Point the catalog entry at the current commit, creating database and entry if absent."""
-        if self.name:
+        if self._entry is not None:
             with catalog.LOCK:
-                shown = None
-                while (head := self._current()) != shown:
-                    data = self._path(head)
-                    catalog.point(self.spark, self.name, self.location, data, head.schema, self.properties)
-                    shown = head
+                # Another process may commit meanwhile, so look again until the entry is current.
+                while not self._entry.shows(self._path(head := self.head()), head.schema):
+                    self._entry.show(self._path(head), head.schema)
         return self
 
-    def read_by_name(self) -> DataFrame:
-        """The current rows, resolved through the catalog if the table has a name there."""
-        if not self.name:
-            return self.read()
-        with catalog.LOCK:
-            return catalog.read_table(self.spark, self.register().name)
-
-    def _current(self) -> Commit:
-        if (head := self.head()) is None:
-            raise FileNotFoundError(f"there is no table at {self.location}")
-        return head
+    def _commit_rows(self, rows: DataFrame, commit: Commit) -> bool:
+        try:
+            align_to_target(rows, commit.schema).write.parquet(self._path(commit))
+        except Exception:
+            self._files.discard(self._path(commit))
+            raise
+        if not self._try_commit(replace(commit, committed_at=now())):
+            self._files.discard(self._path(commit))
+            return False
+        self.register()
+        return True
 
-    def _at(self, version: int) -> Commit:
-        if (record := self._files.read_claim(self._commit_folder(version))) is None:
-            raise LookupError(f"{self.location} has no version {version}")
-        return Commit.from_record(record)
+    def _try_commit(self, commit: Commit) -> bool:
+        return self._files.claim(self._commit_folder(commit.version), commit.to_record())
 
     def _commit_folder(self, version: int) -> str:
         return f"{self.location}/_commits/{version:012d}"
 
-    def _try_commit(self, commit: Commit) -> bool:
-        return self._files.claim(self._commit_folder(commit.version), commit.to_record())
+    def _latest_folder(self) -> str | None:
+        return self._files.last_match(f"{self.location}/_commits/[0-9]*")
+
+    def _commit_in(self, folder: str) -> Commit:
+        return Commit.from_record(self._files.read_claim(folder))
+
+    def _at(self, version: int) -> Commit:
+        if not self._files.exists(self._commit_folder(version)):
+            raise LookupError(f"{self.location} has no version {version}")
+        return self._commit_in(self._commit_folder(version))
 
     def _path(self, commit: Commit) -> str:
         return commit.folder if "/" in commit.folder else f"{self.location}/{commit.folder}"
@@ -215,24 +231,14 @@ class Table:
     def _rows(self, commit: Commit) -> DataFrame:
         return self.spark.read.schema(commit.schema).parquet(self._path(commit))
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"data-{uuid4().hex}"
-        try:
-            rows.write.parquet(f"{self.location}/{folder}")
-        except Exception:
-            self._files.discard(f"{self.location}/{folder}")
-            raise
-        return folder
-
 
-def run_bookmark(run_id: str | None) -> dict[str, str] | None:
+def run_bookmark(run_id: str | None) -> Bookmark | None:
     """The bookmark by which a restarted run finds that it has already committed to a table."""
     return None if run_id is None else {"run": run_id}
 
 
-def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty DataFrame."""
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+def _new_folder() -> str:
+    return f"data-{uuid4().hex}"
 
 
 def _widened(schema: T.StructType, columns: T.StructType) -> T.StructType:

@@ -62,5 +62,5 @@ def monitor_volume(records: DataFrame, monitor: Table, checkpoint: str, every: s
         F.count_if(landed_late("stamp")).alias("late_records"),
         F.max(LANDED_AT).alias("last_landed_at"),
     )
-    monitor.ensure(hours.schema.toNullable())
+    monitor.ensure(hours.schema)
     return start_batches(hours, checkpoint, lambda batch: monitor.overwrite(batch.rows), every, "complete")

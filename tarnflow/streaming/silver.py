@@ -121,7 +121,7 @@ def maintain_layers(
 
     def recount(batch: Batch) -> None:
         counts = count_by(silver.read(), dataset.group_by, dataset.counted, dataset.count_name)
-        gold.overwrite(add_audit_timestamp(counts, CALCULATED_AT, now()), batch.bookmark)
+        gold.rewrite(lambda _: add_audit_timestamp(counts, CALCULATED_AT, now()), "overwrite", batch.bookmark)
 
     gold.ensure(dataset.gold_schema)
     return _start_merging(records, summarise, silver, dataset, rules, checkpoint, every, recount)
@@ -137,7 +137,7 @@ def _start_merging(
     every: str | None,
     afterwards: Callable[[Batch], None] | None = None,
 ) -> StreamingQuery:
-    schema = summarise(records).schema.toNullable()
+    schema = summarise(records).schema
 
     def merge(batch: Batch) -> None:
         source = summarise(batch.rows)

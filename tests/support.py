@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tarnflow.queries.inputs import SCHEMAS
 
@@ -29,19 +33,47 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def frame(spark: SparkSession, schema: str | T.StructType, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows. Going through Arrow keeps Python workers out of the plan."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def stamp(moment: datetime) -> str:
+    return moment.replace(tzinfo=None).isoformat()
+
+
+def responses(spark: SparkSession, fetched_at: datetime, *payloads: list | str | None) -> DataFrame:
+    """Answers with status 200. A list stands for its JSON text."""
+    texts = [json.dumps(payload) if isinstance(payload, list) else payload for payload in payloads]
+    rows = [(number, fetched_at, 200, text) for number, text in enumerate(texts)]
+    return frame(spark, "response_id bigint, fetched_at timestamp, http_status int, payload string", rows)
+
+
+def post(user_id: int | None, post_id: int | None, title: str | None = "t", body: str | None = "b") -> dict:
+    return {"userId": user_id, "id": post_id, "title": title, "body": body}
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was carried out."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in a fixed order, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return in_order(zip(*[column.to_pylist() for column in table.columns]))
 
 
-def in_order(rows) -> list[tuple]:
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted((tuple(map(_in_utc, row)) for row in rows), key=_sort_key)
 
 
 def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """The same columns, types and rows. Only floating-point values may differ, by rounding."""
-    actual, expected = result.toArrow(), connection.execute(sql).to_arrow_table()
+    actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert [_kind(t) for t in actual.schema.types] == [_kind(t) for t in expected.schema.types]
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
