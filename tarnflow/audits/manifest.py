@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.operators.columns import evaluate_once
 from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.timeline import Timeline, running_sum
 from tarnflow.sources.captures import LANDED_AT, OBJECT_KEY
@@ -25,7 +26,8 @@ def file_manifest(lines: DataFrame, line: str, order: str) -> DataFrame:
         OBJECT_KEY, order, LANDED_AT, F.octet_length(line).alias("bytes"), F.unhex(F.sha2(line, 256)).alias("digest")
     )
     numbered = Timeline.of(digests, [OBJECT_KEY], [order]).scan(position=running_sum(F.lit(1))).rows
-    placed = numbered.withColumn("hash", F.sha2(F.concat("digest", F.col("position").cast("string").cast("binary")), 256))
+    position = F.col("position").cast("string").cast("binary")
+    placed = evaluate_once(numbered, "hash", F.sha2(F.concat("digest", position), 256))
     lanes = [
         F.sum(F.conv(F.substring("hash", 1 + lane * _LANE_DIGITS, _LANE_DIGITS), 16, 10).cast("decimal(28, 0)"))
         for lane in range(_LANES)

@@ -14,14 +14,14 @@ from tarnflow.datasets import CALCULATED_AT, STAMP, Dataset
 from tarnflow.functions.clock import parse_stamp
 from tarnflow.operators.aggregates import count_by, greatest_row
 from tarnflow.operators.columns import all_present, fields_of
+from tarnflow.storage.scratch import materialize
 
 
 def reconcile_silver(records: DataFrame, silver_rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The keys on which silver disagrees with the latest records of the log, each with a `finding`."""
     keys, has_key = list(dataset.keys), all_present(dataset.keys)
     logged = records.where(has_key).groupBy(*keys).agg(
-        F.count("*").alias("bronze_rows"),
-        greatest_row(*dict.fromkeys([*dataset.recency, *dataset.content])).alias("_latest"),
+        F.count("*").alias("bronze_rows"), greatest_row(*dataset.ranking).alias("_latest")
     )
     stored = silver_rows.where(has_key).groupBy(*keys).agg(
         F.count("*").alias("silver_rows"), greatest_row(*dataset.content).alias("_stored")
@@ -33,7 +33,8 @@ def reconcile_silver(records: DataFrame, silver_rows: DataFrame, dataset: Datase
         .when(F.col("bronze_rows") == 0, "not_in_bronze")
         .when(F.struct(*fields_of("_latest", dataset.content)) != F.col("_stored"), "content_differs")
     )
-    return both.select(*keys, finding.alias("finding"), "bronze_rows", "silver_rows").where(F.col("finding").isNotNull())
+    findings = both.select(*keys, finding.alias("finding"), "bronze_rows", "silver_rows")
+    return findings.where(F.col("finding").isNotNull())
 
 
 def reconcile_gold(silver_rows: DataFrame, gold_rows: DataFrame, dataset: Dataset) -> DataFrame:
@@ -63,10 +64,8 @@ def vanished_keys(silver_rows: DataFrame, records: DataFrame, dataset: Dataset,
     log's newest one.
     """
     keys = list(dataset.keys)
-    timed = records.select(*keys, parse_stamp(STAMP).alias("last_seen"))
-    newest = timed.agg(F.unix_micros(F.max("last_seen"))).scalar()
-    horizon = newest - silence // timedelta(microseconds=1)
-    seen = timed.groupBy(*keys).agg(F.max("last_seen").alias("last_seen"))
+    seen = materialize(records.groupBy(*keys).agg(F.max(parse_stamp(STAMP)).alias("last_seen")), "last-seen")
+    horizon = seen.agg(F.unix_micros(F.max("last_seen"))).scalar() - silence // timedelta(microseconds=1)
     stored = silver_rows.where(all_present(keys)).groupBy(*keys).agg(
         *[F.min(name).alias(name) for name in dataset.fixed], F.count("*").alias("stored_rows")
     )

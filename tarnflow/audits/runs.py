@@ -12,18 +12,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.datasets import STAMP, UPDATED_AT, Dataset
-from tarnflow.functions.clock import HOUR, SECOND, instant, micros_between, parse_stamp, periods_since_epoch, utc_date
+from tarnflow.functions.clock import HOUR, SECOND, instant, micros_between, periods_since_epoch, utc_date
 from tarnflow.operators.aggregates import earliness, greatest_row
 from tarnflow.operators.as_of import with_next_time
-from tarnflow.operators.columns import all_present, fields_of
+from tarnflow.operators.columns import all_present, fields_of, with_stamp_time
 from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.statistics import weighted_median
-from tarnflow.operators.timeline import Timeline, previous, running_max, running_min, running_sum
+from tarnflow.operators.timeline import Timeline, max_before, running_min, running_sum
 from tarnflow.sources.captures import LANDED_AT
 from tarnflow.storage.scratch import materialize
 
 READ_AT = "silver_read_at"
 COMMITTED_AT = "silver_committed_at"
+_GOLD_AT = "gold_committed_at"
 
 
 def landed_late(stamp_time: Column | str) -> Column:
@@ -38,15 +39,17 @@ def silver_as_seen(records: DataFrame, runs: DataFrame, dataset: Dataset, moment
     share the `updated_at` of the last commit.
     """
     commits = _commits(runs).where(F.col(COMMITTED_AT) <= instant(moment))
-    ranking = _ranking(dataset)
+    ranking = dataset.ranking
     ends = _by_first_reader(records, commits, dataset).groupBy(*dataset.keys).agg(
         greatest_row(earliness(READ_AT), *ranking, READ_AT).alias("_first"), greatest_row(*ranking).alias("_last")
     )
-    rows = ends.select(*dataset.keys, *fields_of("_first", [*dataset.fixed, STAMP, READ_AT]), *fields_of("_last", dataset.content))
-    first_readers = commits.groupBy(READ_AT).agg(F.min("run_id").alias("inserted_run"))
+    rows = ends.select(
+        *dataset.keys, *fields_of("_first", [*dataset.fixed, STAMP, READ_AT]), *fields_of("_last", dataset.content)
+    )
     last_commit = commits.agg(greatest_row(READ_AT, "run_id", COMMITTED_AT)[COMMITTED_AT]).scalar()
-    joined = lookup_join(rows, first_readers, [READ_AT], "inner")
-    return joined.select(*dataset.record_schema.names, last_commit.alias(UPDATED_AT), "inserted_run")
+    return lookup_join(rows, _first_readers(commits), [READ_AT], "inner").select(
+        *dataset.record_schema.names, last_commit.alias(UPDATED_AT), F.col("run_id").alias("inserted_run")
+    )
 
 
 def commit_history(records: DataFrame, runs: DataFrame, dataset: Dataset) -> DataFrame:
@@ -56,20 +59,19 @@ def commit_history(records: DataFrame, runs: DataFrame, dataset: Dataset) -> Dat
         _by_first_reader(records, commits, dataset),
         dataset.keys,
         [READ_AT],
-        [greatest_row(*_ranking(dataset)).alias("_offer"), F.count("*").alias("new_records")],
+        [greatest_row(*dataset.ranking).alias("_offer"), F.count("*").alias("new_records")],
     )
-    steps = offers.scan(_after=running_max(F.col("_offer"))).scan(_before=previous(F.col("_after"))).rows
-    differs = F.struct(*fields_of("_after", dataset.content)) != F.struct(*fields_of("_before", dataset.content))
-    effects = steps.groupBy(READ_AT).agg(
+    offer, before = F.col("_offer"), F.col("_before")
+    differs = F.struct(*fields_of("_offer", dataset.content)) != F.struct(*fields_of("_before", dataset.content))
+    effects = offers.scan(_before=max_before(offer)).rows.groupBy(READ_AT).agg(
         F.sum("new_records").alias("new_records"),
-        F.count_if(F.col("_before").isNull()).alias("inserted"),
-        F.count_if(F.col("_before").isNotNull() & differs).alias("changed"),
+        F.count_if(before.isNull()).alias("inserted"),
+        F.count_if((offer > before) & differs).alias("changed"),
     )
-    # Of the runs that listed bronze at the same instant, only the first finds anything new.
-    first_readers = commits.groupBy(READ_AT).agg(F.min("run_id").alias("run_id"))
-    credited = effects.join(first_readers, READ_AT).drop(READ_AT)
-    per_commit = materialize(commits.join(credited, "run_id", "left").fillna(0, ["new_records", "inserted", "changed"]), "commits")
-    totals = Timeline.of(per_commit, [], [READ_AT, "run_id"]).scan(total_posts=running_sum(F.col("inserted"))).rows
+    credited = effects.join(_first_readers(commits), READ_AT).drop(READ_AT)
+    per_commit = commits.join(credited, "run_id", "left").fillna(0, ["new_records", "inserted", "changed"])
+    in_order = Timeline.of(materialize(per_commit, "commits"), [], [READ_AT, "run_id"])
+    totals = in_order.scan(total_posts=running_sum(F.col("inserted"))).rows
     return totals.select(
         "run_id",
         F.col(COMMITTED_AT).alias("committed_at"),
@@ -86,14 +88,11 @@ def freshness(records: DataFrame, runs: DataFrame) -> DataFrame:
 
     A record is published by the earliest gold commit of any run that saw it.
     """
-    publishing = runs.where(all_present([READ_AT, "gold_committed_at"]))
-    backwards = publishing.select(READ_AT, "gold_committed_at", earliness(READ_AT))
-    merged = [F.max(READ_AT).alias(READ_AT), F.min("gold_committed_at").alias("gold_committed_at")]
-    publications = Timeline.of(backwards, [], ["earliness"], merged).scan(published_at=running_min(F.col("gold_committed_at")))
-
-    timed = records.select(parse_stamp(STAMP).alias("stamp"), LANDED_AT).where(F.col("stamp").isNotNull())
-    batches = with_next_time(timed.groupBy("stamp", LANDED_AT).count(), LANDED_AT, publishing, READ_AT)
-    delays = lookup_join(batches, publications.rows.select(READ_AT, "published_at"), [READ_AT]).select(
+    publishing = runs.where(all_present([READ_AT, _GOLD_AT]))
+    landings = records.groupBy(STAMP, LANDED_AT).count()
+    timed = with_stamp_time(landings, "stamp").where(F.col("stamp").isNotNull())
+    read = with_next_time(timed, LANDED_AT, publishing, READ_AT)
+    delays = lookup_join(read, _publication_times(publishing), [READ_AT]).select(
         utc_date("stamp").alias("ingestion_day"),
         "count",
         landed_late("stamp").alias("late"),
@@ -125,28 +124,41 @@ def missed_hours(records: DataFrame, runs: DataFrame) -> DataFrame:
     """The stretches of the hourly schedule in which no record is stamped, and their runs."""
     hour = F.col("hour")
     scheduled = runs.select(periods_since_epoch("scheduled_at", HOUR).alias("hour"), "outcome")
-    schedule = scheduled.agg(F.min(hour).alias("first"), F.max(hour).alias("last")).select(F.explode(F.sequence("first", "last")).alias("hour"))
+    schedule = scheduled.agg(F.sequence(F.min(hour), F.max(hour)).alias("all")).select(F.explode("all").alias("hour"))
     run_counts = scheduled.groupBy(hour).agg(
         F.count("*").alias("runs"), F.count_if(F.col("outcome") == "INGEST_FAILED").alias("failed_ingests")
     )
-    covered = records.select(periods_since_epoch(parse_stamp(STAMP), HOUR).alias("hour")).distinct()
+    covered = with_stamp_time(records, "time").select(periods_since_epoch("time", HOUR).alias("hour")).distinct()
     missed = schedule.join(covered, "hour", "left_anti").join(run_counts, "hour", "left").fillna(0)
     # Consecutive hours share their distance from their rank. The calendar bounds this window's rows.
     stretches = missed.withColumn("stretch", hour - F.row_number().over(Window.orderBy(hour)))
-    return stretches.groupBy("stretch").agg(
+    gaps = stretches.groupBy("stretch").agg(
         F.timestamp_micros(F.min(hour) * HOUR).alias("gap_start"),
         F.count("*").alias("gap_hours"),
         F.sum("runs").alias("runs"),
         F.sum("failed_ingests").alias("failed_ingests"),
-    ).drop("stretch")
+    )
+    return gaps.drop("stretch")
 
 
 def _commits(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", READ_AT, COMMITTED_AT).where(all_present([READ_AT, COMMITTED_AT]))
 
 
-def _ranking(dataset: Dataset) -> list[str]:
-    return [name for name in dict.fromkeys([*dataset.recency, *dataset.record_schema.names]) if name not in dataset.keys]
+def _first_readers(commits: DataFrame) -> DataFrame:
+    """Of the runs that listed bronze at the same instant, only the first found anything new."""
+    return commits.groupBy(READ_AT).agg(F.min("run_id").alias("run_id"))
+
+
+def _publication_times(publishing: DataFrame) -> DataFrame:
+    """For each listing of bronze, the first gold commit of that run or any that listed later."""
+    backwards = Timeline.of(
+        publishing.select(READ_AT, _GOLD_AT, earliness(READ_AT)),
+        keys=[],
+        order=["earliness"],
+        merge_ties=[F.max(READ_AT).alias(READ_AT), F.min(_GOLD_AT).alias(_GOLD_AT)],
+    )
+    return backwards.scan(published_at=running_min(F.col(_GOLD_AT))).rows.select(READ_AT, "published_at")
 
 
 def _by_first_reader(records: DataFrame, commits: DataFrame, dataset: Dataset) -> DataFrame:

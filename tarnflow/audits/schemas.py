@@ -23,7 +23,8 @@ def schema_drift(lines: DataFrame, line: str, dataset: Dataset) -> DataFrame:
     That is 'unknown_field' or 'wrong_type' for the values that never reach silver, else 'ok'.
     """
     members = explode_members(lines.select(line, utc_date(LANDED_AT).alias("day")), line)
-    seen = members.groupBy(F.col("name").alias("field_name"), json_text.json_type(F.col("value")).alias("json_type")).agg(
+    typed = members.withColumns({"field_name": F.col("name"), "json_type": json_text.json_type(F.col("value"))})
+    seen = typed.groupBy("field_name", "json_type").agg(
         F.count("*").alias("line_count"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )
     status = F.when(~F.col("field_name").isin(dataset.bronze_schema.names), "unknown_field")
@@ -81,7 +82,8 @@ def _open(containers: DataFrame) -> DataFrame:
     children = containers.select("count", F.inline(F.when(text.startswith("{"), members).otherwise(items)))
     typed = children.withColumn("json_type", json_text.json_type(F.col("value")))
     nested = F.when(F.col("json_type").isin("object", "array"), F.col("value"))
-    return typed.groupBy(F.col("child").alias("path"), "json_type", nested.alias("container")).agg(F.sum("count").alias("count"))
+    groups = typed.groupBy(F.col("child").alias("path"), "json_type", nested.alias("container"))
+    return groups.agg(F.sum("count").alias("count"))
 
 
 def _json_types(data_type: T.DataType) -> tuple[str, ...]:

@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.datasets import STAMP
-from tarnflow.functions.clock import HOUR, epoch_micros, parse_stamp, periods_since_epoch, utc_date
+from tarnflow.functions.clock import HOUR, epoch_micros, periods_since_epoch, utc_date
+from tarnflow.operators.columns import with_stamp_time
 from tarnflow.sources.captures import LANDED_AT
 
 LANDING_DAY = "landing_day"
@@ -64,10 +64,9 @@ def size_quantiles(records: DataFrame, text: str, count_name: str) -> DataFrame:
 def hourly_volume(records: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The `records` stamped in each `hour` since 1970 from `start` up to `end`, 0 where none."""
     first, stop = epoch_micros(start) // HOUR, epoch_micros(end) // HOUR
-    stamped = records.select(periods_since_epoch(parse_stamp(STAMP), HOUR).alias("hour"), F.lit(1).alias("records"))
-    empty = records.sparkSession.range(first, stop, numPartitions=1).select(F.col("id").alias("hour"), F.lit(0).alias("records"))
-    hours = stamped.unionByName(empty).groupBy("hour").agg(F.sum("records").alias("records"))
-    return hours.where(F.col("hour").between(first, stop - 1))
+    stamped = with_stamp_time(records, "time").select(periods_since_epoch("time", HOUR).alias("hour"))
+    calendar = records.sparkSession.range(first, stop, numPartitions=1).toDF("hour")
+    return calendar.join(stamped.groupBy("hour").agg(F.count("*").alias("records")), "hour", "left").fillna(0)
 
 
 def volume_alerts(records: DataFrame, train_from: datetime, watch_from: datetime, watch_until: datetime) -> DataFrame:
@@ -96,4 +95,5 @@ def volume_alerts(records: DataFrame, train_from: datetime, watch_from: datetime
         .when(volume > F.col("expected") * 2, "high")
         .otherwise("none")
     )
-    return forecasts.select(F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"), "records", "expected", alert.alias("alert"))
+    hour_start = F.timestamp_micros(F.col("hour") * HOUR)
+    return forecasts.select(hour_start.alias("hour_start"), "records", "expected", alert.alias("alert"))

@@ -81,6 +81,12 @@ class Dataset:
         groups = {name: self.record_schema[name].dataType for name in self.group_by}
         return schema_of(**groups, **{self.count_name: T.LongType(), CALCULATED_AT: T.TimestampType()})
 
+    @property
+    def ranking(self) -> tuple[str, ...]:
+        """All of a record's columns beside its key, those that decide its recency first."""
+        names = dict.fromkeys([*self.recency, *self.record_schema.names])
+        return tuple(name for name in names if name not in self.keys)
+
     @property
     def fixed(self) -> tuple[str, ...]:
         """The feed's columns that keep their first value, such as a post's author."""

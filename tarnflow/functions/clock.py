@@ -64,12 +64,16 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 def parse_stamp(stamp: Column | str) -> Column:
     """The time that a stamp names, or null unless it is a real time in exactly the stamp format."""
     well_formed = F.regexp_like(stamp, F.lit(STAMP_PATTERN))
-    return F.when(well_formed, F.concat(stamp, F.lit("Z")).try_cast("timestamp"))
+    wall_clock = F.when(well_formed, F.col(stamp) if isinstance(stamp, str) else stamp).try_cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _wall_clock_epoch(), wall_clock))
 
 
 def format_stamp(time: Column | str) -> Column:
     """A timestamp as a stamp: six fractional digits, or none on a whole second."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), _wall_clock_epoch()).cast("string")
     text = F.replace(wall_clock, F.lit(" "), F.lit("T"))
     return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
+
+
+def _wall_clock_epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -18,8 +18,12 @@ def count_below(ascending: Column, size: int, value: Column) -> Column:
     """How many of the `size` elements of a sorted array are less than `value`."""
     strides = array_literal([1 << bit for bit in reversed(range(size.bit_length()))], "int")
 
-    def advance(passed: Column, stride: Column) -> Column:
-        is_below = F.get(ascending, passed + stride - 1) < value
-        return F.when(is_below, passed + stride).otherwise(passed)
+    def search(sought: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            is_below = F.get(ascending, passed + stride - 1) < sought
+            return F.when(is_below, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # Binding the value to a variable keeps it from being computed again at every step.
+    return F.transform(F.array(value), search)[0]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.search import array_literal, count_below
+from tarnflow.operators.columns import evaluate_once
 from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.timeline import Timeline, latest
 from tarnflow.settings import MAX_INLINE_TIMES
@@ -24,7 +25,7 @@ def with_next_time(rows: DataFrame, time: str, events: DataFrame, event_time: st
         return lookup_join(rows, _next_by_scan(rows, time, events, event_time), [time])
     ascending = array_literal([row.micros for row in listed], "bigint")
     found = F.get(ascending, count_below(ascending, len(listed), F.unix_micros(time)))
-    return rows.withColumn(event_time, F.when(F.col(time).isNotNull(), F.timestamp_micros(found)))
+    return evaluate_once(rows, event_time, F.when(F.col(time).isNotNull(), F.timestamp_micros(found)))
 
 
 def _next_by_scan(rows: DataFrame, time: str, events: DataFrame, event_time: str) -> DataFrame:

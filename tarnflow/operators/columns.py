@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarnflow.datasets import STAMP
-from tarnflow.functions.clock import format_stamp, instant, utc_date
+from tarnflow.functions.clock import format_stamp, instant, parse_stamp, utc_date
 
 DATE_PARTS = ("year", "month", "day")
 
@@ -22,6 +22,11 @@ def stamp_ingestion(rows: DataFrame, at: datetime | Column) -> DataFrame:
     return rows.withColumn(STAMP, format_stamp(instant(at)))
 
 
+def with_stamp_time(rows: DataFrame, name: str) -> DataFrame:
+    """Add the time of the ingestion stamp, null where that is not valid."""
+    return evaluate_once(rows, name, parse_stamp(STAMP))
+
+
 def add_date_partitions(rows: DataFrame, at: datetime | Column) -> DataFrame:
     """Add the clock's UTC year, month and day as zero-padded text, as folders are named."""
     parts = F.split(utc_date(instant(at)).cast("string"), "-")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +33,12 @@ def evolve_schema(
     """
     if len(renames) != len(frames) - 1:
         raise ValueError("give one mapping of renames for each change of shape")
-    shapes = [
-        reduce(rename_columns, renames[index:], frame).to(schema.toNullable()).withColumn(SCHEMA_VERSION, F.lit(index + 1))
-        for index, frame in enumerate(frames)
-    ]
-    return reduce(DataFrame.unionByName, shapes)
+
+    def brought_up_to_date(index: int, frame: DataFrame) -> DataFrame:
+        renamed = reduce(rename_columns, renames[index:], frame)
+        return renamed.to(schema.toNullable()).withColumn(SCHEMA_VERSION, F.lit(index + 1))
+
+    return reduce(DataFrame.unionByName, starmap(brought_up_to_date, enumerate(frames)))
 
 
 def current_state(exports: DataFrame, dataset: Dataset, time: str) -> DataFrame:

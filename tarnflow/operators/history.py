@@ -17,22 +17,23 @@ from pyspark.sql import functions as F
 from tarnflow.datasets import STAMP, UPDATED_AT, Dataset
 from tarnflow.functions.clock import instant, parse_stamp
 from tarnflow.operators.aggregates import dedup_by_key, earliness, greatest_row, greatest_row_where
-from tarnflow.operators.columns import all_present, fields_of
-from tarnflow.operators.joins import lookup_join
-from tarnflow.operators.timeline import Timeline, earliest, following, latest, previous, running_sum
+from tarnflow.operators.columns import all_present, fields_of, with_stamp_time
+from tarnflow.operators.timeline import Scan, Timeline, earliest, following, latest, max_before, previous, running_sum
 from tarnflow.storage.scratch import materialize
 
 SEEN_AT = "seen_at"
 
+_RECORD = "_record"
+
 
 def dated(log: DataFrame, dataset: Dataset) -> DataFrame:
     """The records that have a whole key and a valid stamp, with the stamp's time as `seen_at`."""
-    return log.withColumn(SEEN_AT, parse_stamp(STAMP)).where(all_present([*dataset.keys, SEEN_AT]))
+    return with_stamp_time(log, SEEN_AT).where(all_present([*dataset.keys, SEEN_AT]))
 
 
 def sightings(log: DataFrame, dataset: Dataset) -> Timeline:
     """Each key's sightings in time order."""
-    return _timeline(dated(log, dataset), dataset)
+    return _unpacked(Timeline.of(_packed(log, dataset), dataset.keys, [SEEN_AT], [_greatest_record()]), dataset)
 
 
 def first_and_last(rows: DataFrame, keys: Sequence[str], time: str, tie_break: Sequence[str]) -> DataFrame:
@@ -90,10 +91,11 @@ def change_type(before: Column) -> Column:
     return F.when(before.isNull(), "insert").otherwise("update").alias("change_type")
 
 
-def flag_changes(timeline: Timeline, tracked: Sequence[str]) -> Timeline:
+def flag_changes(timeline: Timeline, tracked: Sequence[str], **other_scans: Scan) -> Timeline:
     """Add `_before`, the previous row's tracked columns, and `_changed`, true in the first row too."""
     values = F.struct(*tracked)
-    return timeline.scan(_before=previous(values)).with_columns(_changed=~values.eqNullSafe(F.col("_before")))
+    scanned = timeline.scan(_before=previous(values), **other_scans)
+    return scanned.with_columns(_changed=~values.eqNullSafe(F.col("_before")))
 
 
 def change_history(log: DataFrame, dataset: Dataset) -> DataFrame:
@@ -114,10 +116,10 @@ def thin(log: DataFrame, dataset: Dataset) -> DataFrame:
 
     `stands_for` counts the sighting itself and the unchanged refetches dropped after it.
     """
-    timeline = flag_changes(sightings(log, dataset), _values(dataset)).scan(
-        _number=running_sum(F.lit(1)), _next_seen=following(F.col(SEEN_AT))
+    timeline = flag_changes(
+        sightings(log, dataset), _values(dataset), _number=running_sum(F.lit(1)), _next_seen=following(F.col(SEEN_AT))
     )
-    kept = timeline.where(F.col("_changed") | F.col("_next_seen").isNull())
+    kept = timeline.where(F.col("_changed") | F.col("_next_seen").isNull()).drop("_before")
     return kept.scan(_next_kept=following(F.col("_number"))).rows.select(
         *dataset.keys,
         SEEN_AT,
@@ -150,13 +152,16 @@ def merge_versions(history: DataFrame, log: DataFrame, dataset: Dataset) -> Data
 
     Records no later than the start of their key's current version are already accounted for.
     """
-    current = history.where(F.col("is_current"))
-    records = lookup_join(dated(log, dataset), current.select(*dataset.keys, "valid_from"), dataset.keys)
-    newer = records.where(F.col("valid_from").isNull() | (F.col(SEEN_AT) > F.col("valid_from")))
-    columns = [*dataset.keys, SEEN_AT, *_values(dataset)]
-    candidates = newer.select(*columns).unionByName(current.withColumnRenamed("valid_from", SEEN_AT).select(*columns))
-    continued = _versions(_timeline(candidates, dataset), dataset)
-    return history.where(~F.col("is_current")).unionByName(continued)
+    is_current = F.col("is_current")
+    # The current version goes before all of its key's records, whatever their times.
+    current = history.where(is_current).select(
+        *dataset.keys, F.col("valid_from").alias(SEEN_AT), F.struct(*_values(dataset)).alias(_RECORD)
+    )
+    candidates = current.withColumn("_turn", F.lit(0)).unionByName(_packed(log, dataset).withColumn("_turn", F.lit(1)))
+    timeline = Timeline.of(candidates, dataset.keys, ["_turn", SEEN_AT], [_greatest_record()])
+    started = timeline.scan(_start=max_before(F.when(F.col("_turn") == 0, F.col(SEEN_AT))))
+    newer = started.where(F.col("_start").isNull() | (F.col(SEEN_AT) > F.col("_start")))
+    return history.where(~is_current).unionByName(_versions(_unpacked(newer, dataset), dataset))
 
 
 def lookup_as_of(log: DataFrame, dataset: Dataset, questions: DataFrame, question_id: str, moment: str) -> DataFrame:
@@ -168,11 +173,13 @@ def lookup_as_of(log: DataFrame, dataset: Dataset, questions: DataFrame, questio
     Args:
         questions: The key columns, the `moment` and a unique integer `question_id`.
     """
-    records = dated(log, dataset).select(*dataset.keys, SEEN_AT, F.struct(*_values(dataset), SEEN_AT).alias("_seen"))
     asked = questions.select(*dataset.keys, F.col(moment).alias(SEEN_AT), question_id)
-    timeline = _interleave(records, asked, dataset.keys, question_id, F.max("_seen").alias("_seen"))
-    fixed = F.when(F.col("_seen").isNotNull(), F.struct(F.col(SEEN_AT), *fields_of("_seen", dataset.fixed)))
-    answers = timeline.scan(_first=earliest(fixed), _last=latest(F.col("_seen"))).rows
+    timeline = _interleave(_packed(log, dataset), asked, dataset.keys, question_id, _greatest_record())
+
+    def sighted(*names: str) -> Column:
+        return F.when(F.col(_RECORD).isNotNull(), F.struct(SEEN_AT, *fields_of(_RECORD, names)))
+
+    answers = timeline.scan(_first=earliest(sighted(*dataset.fixed)), _last=latest(sighted(*dataset.content))).rows
     return answers.where(F.col(question_id).isNotNull()).select(
         question_id,
         F.col("_last").isNotNull().alias("found"),
@@ -194,23 +201,35 @@ def count_as_of(log: DataFrame, dataset: Dataset, questions: DataFrame, question
     timeline = _interleave(credits, asked, groups, question_id, F.sum("_gained").alias("_gained"))
     gained_at = F.when(F.col("_gained").isNotNull(), F.col(SEEN_AT))
     answers = timeline.scan(_count=running_sum(F.col("_gained")), newest_at=latest(gained_at)).rows
-    count = F.when(all_present([*groups, SEEN_AT]), F.coalesce("_count", F.lit(0)))
-    return answers.where(F.col(question_id).isNotNull()).select(question_id, count.alias(dataset.count_name), "newest_at")
+    count = F.when(all_present([*groups, SEEN_AT]), F.coalesce("_count", F.lit(0))).alias(dataset.count_name)
+    return answers.where(F.col(question_id).isNotNull()).select(question_id, count, "newest_at")
 
 
 def _values(dataset: Dataset) -> tuple[str, ...]:
     return (*dataset.content, *dataset.fixed)
 
 
-def _timeline(records: DataFrame, dataset: Dataset) -> Timeline:
-    values = _values(dataset)
-    narrow = records.select(*dataset.keys, SEEN_AT, *values)
-    timeline = Timeline.of(narrow, dataset.keys, [SEEN_AT], [greatest_row(*values).alias("_seen")])
-    return timeline.with_columns(**{name: F.col("_seen")[name] for name in values}).drop("_seen")
+def _packed(log: DataFrame, dataset: Dataset) -> DataFrame:
+    """Keys, times and the other columns as one struct, which is null where the stamp is not valid.
+
+    Such records are emptied instead of filtered out, so that sampling the keys parses no stamp.
+    """
+    timed = log.where(all_present(dataset.keys)).withColumn(SEEN_AT, parse_stamp(STAMP))
+    record = F.when(F.col(SEEN_AT).isNotNull(), F.struct(*_values(dataset)))
+    return timed.select(*dataset.keys, SEEN_AT, record.alias(_RECORD))
+
+
+def _greatest_record() -> Column:
+    return F.max(_RECORD).alias(_RECORD)
+
+
+def _unpacked(timeline: Timeline, dataset: Dataset) -> Timeline:
+    values = {name: F.col(_RECORD)[name] for name in _values(dataset)}
+    return timeline.where(F.col(_RECORD).isNotNull()).with_columns(**values).drop(_RECORD)
 
 
 def _versions(timeline: Timeline, dataset: Dataset) -> DataFrame:
-    opened = flag_changes(timeline, dataset.content).where(F.col("_changed"))
+    opened = flag_changes(timeline, dataset.content).where(F.col("_changed")).drop("_before")
     spans = opened.scan(_first=earliest(F.struct(SEEN_AT, *dataset.fixed)), valid_to=following(F.col(SEEN_AT)))
     return spans.rows.select(
         *dataset.keys,

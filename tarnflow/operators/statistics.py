@@ -49,12 +49,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float, e
         F.sum("_rows").alias("total_rows"),
         F.call_function("approx_top_k_combine", F.col("_sketch"), F.lit(tracked)).alias("_sketch"),
     )
-    top = merged.select(
-        "key_name",
-        F.inline(F.call_function("approx_top_k_estimate", F.col("_sketch"), F.lit(most))).alias("key_value", "estimated_rows"),
-        "total_rows",
-    )
-    return top.where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= (min_share - error) * F.col("total_rows")))
+    estimates = F.call_function("approx_top_k_estimate", F.col("_sketch"), F.lit(most))
+    top = merged.select("key_name", F.inline(estimates).alias("key_value", "estimated_rows"), "total_rows")
+    is_frequent = F.col("estimated_rows") >= (min_share - error) * F.col("total_rows")
+    return top.where(F.col("key_value").isNotNull() & is_frequent)
 
 
 def sample_by_key(rows: DataFrame, keys: Sequence[str], share: float, seed: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarnflow.functions.search import array_literal, count_below
-from tarnflow.settings import MIN_SLICE_ROWS
+from tarnflow.settings import MIN_SLICE_ROWS, shuffle_partitions
 from tarnflow.storage.scratch import materialize
 
 _KEY, _SLICE = "_timeline_key", "_timeline_slice"
@@ -58,9 +58,9 @@ def running_min(value: Column) -> Scan:
     return _running(value, F.min, lambda _: F.min(value), F.least)
 
 
-def running_max(value: Column) -> Scan:
-    """The greatest value up to and including this row."""
-    return _running(value, F.max, lambda _: F.max(value), F.greatest)
+def max_before(value: Column) -> Scan:
+    """The greatest value in the key's rows before this one."""
+    return _running(value, F.max, lambda _: F.max(value), F.greatest, up_to=-1)
 
 
 def earliest(value: Column) -> Scan:
@@ -101,9 +101,10 @@ def _running(
     aggregate: Callable[[Column], Column],
     summarise: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
+    up_to: int = Window.currentRow,
 ) -> Scan:
     def within(window: WindowSpec) -> Column:
-        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, up_to))
 
     def carry(summary: Column, window: WindowSpec) -> Column:
         return aggregate(summary).over(window.rowsBetween(Window.unboundedPreceding, -1))
@@ -119,6 +120,7 @@ class Timeline:
     order: tuple[str, ...]
     ordinary: DataFrame | None
     hot: DataFrame | None
+    _scanned: bool = False
 
     @classmethod
     def of(
@@ -184,21 +186,24 @@ class Timeline:
             self,
             ordinary=None if self.ordinary is None else self.ordinary.withColumns(columns),
             hot=None if self.hot is None else self._scan_slices(scans),
+            _scanned=True,
         )
 
     def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
+        # The rows are read twice below, which would double the work of any earlier scan.
+        rows = materialize(self.hot, "hot-keys") if self._scanned else self.hot
         carried = {name: f"_carried_{name}" for name in scans}
         position = F.struct(*self.order)
-        summaries = self.hot.groupBy(_KEY, _SLICE).agg(
+        summaries = rows.groupBy(_SLICE, _KEY).agg(
             *[scan.summarise(position).alias(carried[name]) for name, scan in scans.items()]
         )
         across = Window.partitionBy(_KEY).orderBy(_SLICE)
         carries = summaries.withColumns(
             {carried[name]: scan.carry(F.col(carried[name]), across) for name, scan in scans.items()}
         )
-        within = Window.partitionBy(_KEY, _SLICE).orderBy(*self.order)
+        within = Window.partitionBy(_SLICE, _KEY).orderBy(*self.order)
         stitched = {name: scan.stitch(within, F.col(carried[name])) for name, scan in scans.items()}
-        return self.hot.join(carries, [_KEY, _SLICE], "left").withColumns(stitched).drop(*carried.values())
+        return rows.join(carries, [_SLICE, _KEY], "left").withColumns(stitched).drop(*carried.values())
 
     def _apply(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
         return replace(
@@ -219,8 +224,7 @@ def _as_number(column: T.StructField) -> Column:
 
 
 def _slice_budget(spark: SparkSession) -> int:
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(4 * partitions, _MAX_SLICES)
+    return min(4 * shuffle_partitions(spark), _MAX_SLICES)
 
 
 def _find_hot_keys(hashes: DataFrame) -> tuple[list[int], int]:

@@ -101,7 +101,9 @@ def screen_lines(lines: DataFrame, line: str, dataset: Dataset, required: dict[s
     logger.info("screened the lines into %s: %s", folder, counts)
 
     def stored(name: str, columns: T.StructType) -> DataFrame:
-        return spark.read.schema(columns).parquet(f"{folder}/outcome={name}") if counts[name] else no_rows(spark, columns)
+        if not counts[name]:
+            return no_rows(spark, columns)
+        return spark.read.schema(columns).parquet(f"{folder}/outcome={name}")
 
     quarantine_schema = T.StructType([*lines.schema, *schema_of(reason=T.StringType())])
     return Screening(stored("accepted", schema), stored("rejected", quarantine_schema), counts)

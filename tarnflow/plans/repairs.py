@@ -68,10 +68,9 @@ def rollback_plan(records: DataFrame, dataset: Dataset, is_bad: Column) -> DataF
     One row per key that needs it, whose `action` is 'delete' if it has no good record and
     otherwise 'restore', with the content over all records (`bad_...`) and over the good ones.
     """
-    ranking = list(dict.fromkeys([*dataset.recency, *dataset.content]))
     contents = records.where(all_present(dataset.keys)).groupBy(*dataset.keys).agg(
-        greatest_row(*ranking).alias("_all"),
-        greatest_row_where(~is_bad.eqNullSafe(True), *ranking).alias("_good"),
+        greatest_row(*dataset.ranking).alias("_all"),
+        greatest_row_where(~is_bad.eqNullSafe(True), *dataset.ranking).alias("_good"),
     )
     differs = F.struct(*fields_of("_all", dataset.content)) != F.struct(*fields_of("_good", dataset.content))
     action = F.when(F.col("_good").isNull(), "delete").when(differs, "restore")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.datasets import POSTS, STAMP
-from tarnflow.functions.clock import parse_stamp, utc_date
+from tarnflow.datasets import POSTS
+from tarnflow.functions.clock import utc_date
 from tarnflow.operators.aggregates import greatest_row
-from tarnflow.operators.columns import all_present
+from tarnflow.operators.columns import all_present, with_stamp_time
 from tarnflow.operators.components import connected_components
 from tarnflow.operators.history import SEEN_AT, dated, first_sightings, flag_changes, sightings
 from tarnflow.operators.joins import lookup_join
@@ -85,8 +85,8 @@ def activity_rollup(records: DataFrame) -> DataFrame:
     the first of its month or year if the previous one lies in another, and so the exact distinct
     counts of every grain are plain sums.
     """
-    days = records.select("id", "user_id", utc_date(parse_stamp(STAMP)).cast("string").alias("day"))
-    values = days.where(F.col("day").isNotNull()).unpivot("day", ["id", "user_id"], "kind", "value")
+    timed = with_stamp_time(records, "time").where(F.col("time").isNotNull())
+    values = timed.withColumn("day", utc_date("time")).unpivot("day", ["id", "user_id"], "kind", "value")
     appearances = values.groupBy("kind", "value", "day").agg(F.count("*").alias("rows"))
     # A post or author has at most one row per calendar day here.
     before = F.lag("day").over(Window.partitionBy("kind", "value").orderBy("day"))
@@ -102,21 +102,23 @@ def activity_rollup(records: DataFrame) -> DataFrame:
 
 
 def _period(grain: str, length: int) -> Column:
-    period = F.substring("day", 1, length)
+    period, earlier = [F.substring(F.col(name).cast("string"), 1, length) for name in ("day", "before")]
     return F.struct(
         F.lit(grain).alias("grain"),
         (period if length else F.lit("all")).alias("period"),
-        (~period.eqNullSafe(F.substring("before", 1, length))).alias("opens"),
+        (~period.eqNullSafe(earlier)).alias("opens"),
     )
 
 
 def author_reassignments(records: DataFrame) -> DataFrame:
     """For authors who lost or gained a post, their counts by first and by present authorship."""
-    seen = dated(records, POSTS).groupBy("id", SEEN_AT).agg(greatest_row("title", "body", "user_id")["user_id"].alias("user_id"))
+    author = greatest_row("title", "body", "user_id")["user_id"]
+    seen = dated(records, POSTS).groupBy("id", SEEN_AT).agg(author.alias("user_id"))
     owners = seen.where(F.col("user_id").isNotNull()).groupBy("id").agg(
         F.min_by("user_id", SEEN_AT).alias("first"), F.max_by("user_id", SEEN_AT).alias("present")
     )
-    roles = owners.withColumn("moved", F.col("first") != F.col("present")).unpivot("moved", ["first", "present"], "role", "user_id")
+    moves = owners.withColumn("moved", F.col("first") != F.col("present"))
+    roles = moves.unpivot("moved", ["first", "present"], "role", "user_id")
     is_first, moved = F.col("role") == "first", F.col("moved")
     counts = roles.groupBy("user_id").agg(
         F.count_if(is_first).alias("first_count"),
@@ -135,10 +137,11 @@ def author_transfer_groups(records: DataFrame) -> DataFrame:
     """
     holdings = records.select("id", "user_id").where(all_present(["id", "user_id"])).distinct()
     anchors = holdings.groupBy("id").agg(F.min("user_id").alias("anchor"))
-    links = lookup_join(holdings, anchors, ["id"], "inner", nulls_match=True).groupBy("user_id", "anchor").count()
-    links = materialize(links, "author-links")
-    authors = links.groupBy("user_id").agg(F.sum(F.when(F.col("user_id") == F.col("anchor"), F.col("count"))).alias("posts"))
+    anchored = lookup_join(holdings, anchors, ["id"], "inner")
+    links = materialize(anchored.groupBy("user_id", "anchor").count(), "author-links")
+    own_posts = F.when(F.col("user_id") == F.col("anchor"), F.col("count"))
+    authors = links.groupBy("user_id").agg(F.sum(own_posts).alias("posts"))
     components = connected_components(links, "user_id", "anchor").withColumnRenamed("node", "user_id")
-    members = authors.join(components, "user_id", "left").select("user_id", "posts", F.coalesce("component", "user_id").alias("group_id"))
+    members = authors.join(components, "user_id", "left").withColumn("group_id", F.coalesce("component", "user_id"))
     groups = members.groupBy("group_id").agg(F.count("*").alias("group_users"), F.sum("posts").alias("group_posts"))
-    return lookup_join(members, groups, ["group_id"], "inner").select("user_id", "group_id", "group_users", "group_posts")
+    return lookup_join(members.select("user_id", "group_id"), groups, ["group_id"], "inner")

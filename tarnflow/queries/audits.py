@@ -42,12 +42,14 @@ def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors whose published count is missing, repeated, orphaned or wrong."""
-    return reconciliation.reconcile_gold(load(spark, data_dir, "silver_stored"), load(spark, data_dir, "gold_stored"), POSTS)
+    silver, gold = load(spark, data_dir, "silver_stored"), load(spark, data_dir, "gold_stored")
+    return reconciliation.reconcile_gold(silver, gold, POSTS)
 
 
 def vanished_posts(spark: SparkSession, data_dir: str, silence: timedelta = timedelta(days=14)) -> DataFrame:
     """The posts that the API has stopped returning but that silver and gold still count."""
-    return reconciliation.vanished_keys(load(spark, data_dir, "silver_stored"), load_posts(spark, data_dir), POSTS, silence)
+    silver = load(spark, data_dir, "silver_stored")
+    return reconciliation.vanished_keys(silver, load_posts(spark, data_dir), POSTS, silence)
 
 
 def missed_ingestion_hours(spark: SparkSession, data_dir: str) -> DataFrame:

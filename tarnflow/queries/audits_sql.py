@@ -32,7 +32,8 @@ WITH found AS (
     SELECT regexp_replace(substr(fullkey, 3), '\[\d+\]', '[]', 'g') AS full_path, {_JSON_TYPE} AS kind
     FROM {ELEMENTS}, json_tree(element) WHERE fullkey <> '$'
 ), paths AS (
-    SELECT replace(full_path, '"', '') AS path, coalesce(list_sort(list(DISTINCT kind) FILTER (kind <> 'null')), []) AS kinds,
+    SELECT replace(full_path, '"', '') AS path,
+           coalesce(list_sort(list(DISTINCT kind) FILTER (kind <> 'null')), []) AS kinds,
            count(*) FILTER (kind <> 'null') AS value_count, count(*) FILTER (kind = 'null') AS null_count
     FROM found GROUP BY 1
 )
@@ -94,7 +95,8 @@ SELECT coalesce(s.user_id, g.user_id) AS user_id, CASE
     WHEN s.post_count <> g.post_count THEN 'count_differs' END AS finding,
        s.post_count AS actual_count, g.post_count AS published_count, coalesce(g.copies, 0) AS gold_rows
 FROM {posts_per_user("silver_stored")} s
-FULL JOIN {greatest_per("counted", "user_id", "calculated_at", "post_count")} g ON s.user_id IS NOT DISTINCT FROM g.user_id
+FULL JOIN {greatest_per("counted", "user_id", "calculated_at", "post_count")} g
+    ON s.user_id IS NOT DISTINCT FROM g.user_id
 WHERE finding IS NOT NULL
 """
 

@@ -56,7 +56,8 @@ SELECT id,
             THEN json_extract_string(doc, '$.tags[*]') END AS tags,
        {integer_field("doc", "reactions.likes")} AS likes,
        {integer_field("doc", "reactions.reports")} AS reports,
-       CASE WHEN json_type(doc, '$.score') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc ->> '$.score')::DOUBLE END AS score,
+       CASE WHEN json_type(doc, '$.score') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN (doc ->> '$.score')::DOUBLE END AS score,
        CASE WHEN json_type(doc, '$.draft') = 'BOOLEAN' THEN (doc ->> '$.draft')::BOOLEAN END AS draft
 FROM {greatest_per("keyed", "id", "stamp", "landed_at", "object_key", "line_no")}
 """

@@ -77,9 +77,9 @@ def post_count_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both exports as one table in the current shape, without rewriting the older."""
-    return _exports(spark, data_dir).select(
-        "id", "user_id", "title", "body", "tags", "reactions.likes", "reactions.reports", "ingested_at", evolution.SCHEMA_VERSION
-    )
+    reactions = ["reactions.likes", "reactions.reports"]
+    columns = ["id", "user_id", "title", "body", "tags", *reactions, "ingested_at", evolution.SCHEMA_VERSION]
+    return _exports(spark, data_dir).select(*columns)
 
 
 def silver_rebuild_across_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ FROM {STEPS} WHERE changed
 """
 
 NET_CHANGES = f"""
-SELECT n.id, if(o.id IS NULL, 'insert', 'update') AS change_type, o.title AS old_title, o.body AS old_body, n.title, n.body
+SELECT n.id, if(o.id IS NULL, 'insert', 'update') AS change_type,
+       o.title AS old_title, o.body AS old_body, n.title, n.body
 FROM {_state_at("TIMESTAMPTZ '2024-02-08 00:00:00+00'")} n
 LEFT JOIN {_state_at("TIMESTAMPTZ '2024-01-25 00:00:00+00'")} o ON n.id = o.id
 WHERE o.id IS NULL OR n.title IS DISTINCT FROM o.title OR n.body IS DISTINCT FROM o.body
@@ -71,7 +72,8 @@ FROM {STEPS} WHERE changed
 """
 
 MERGED_VERSIONS = f"""
-WITH stored AS {greatest_per("(SELECT * FROM silver_stored WHERE id IS NOT NULL)", "id", "updated_at", "title", "body", "user_id")},
+WITH keyed AS (SELECT * FROM silver_stored WHERE id IS NOT NULL),
+stored AS {greatest_per("keyed", "id", "updated_at", "title", "body", "user_id")},
 candidates AS (
     SELECT id, user_id, title, body, updated_at AS valid_from FROM stored
     UNION ALL
@@ -79,7 +81,8 @@ candidates AS (
     WHERE t.id IS NULL OR s.seen_at > t.updated_at
 ), opened AS (
     SELECT * FROM candidates WINDOW w AS (PARTITION BY id ORDER BY valid_from)
-    QUALIFY row_number() OVER w = 1 OR title IS DISTINCT FROM lag(title) OVER w OR body IS DISTINCT FROM lag(body) OVER w
+    QUALIFY row_number() OVER w = 1 OR title IS DISTINCT FROM lag(title) OVER w
+         OR body IS DISTINCT FROM lag(body) OVER w
 )
 SELECT id, first_value(user_id) OVER w AS user_id, title, body, valid_from, lead(valid_from) OVER w AS valid_to,
        lead(valid_from) OVER w IS NULL AS is_current
@@ -109,13 +112,14 @@ SELECT id, author_id, headline, body, NULL, NULL, NULL, ingested_at, 1 FROM post
 """
 
 STATE_FROM_EXPORTS = f"""
-WITH placed AS (SELECT *, ingested_at AS seen_at FROM ({BOTH_EXPORTS}) WHERE id IS NOT NULL AND ingested_at IS NOT NULL),
+WITH placed AS (SELECT *, ingested_at AS seen_at FROM ({BOTH_EXPORTS}) WHERE id IS NOT NULL AND seen_at IS NOT NULL),
 kept AS {greatest_per("placed", "id, seen_at", "schema_version", "title", "body", "user_id")}
 SELECT s.*, k.schema_version FROM {state_of("kept")} s JOIN kept k ON s.id = k.id AND s.last_seen = k.seen_at
 """
 
 RANGE_ACROSS_LAYOUTS = f"""
-SELECT id, userid AS user_id, title, body, _ingestion_time, landed_at, if(landed_at < {MIDWAY}, 'month', 'day') AS layout,
+SELECT id, userid AS user_id, title, body, _ingestion_time, landed_at,
+       if(landed_at < {MIDWAY}, 'month', 'day') AS layout,
        strftime(landed_at, if(landed_at < {MIDWAY}, '%Y-%m', '%Y-%m-%d')) AS partition_value
 FROM bronze_posts
 WHERE landed_at >= TIMESTAMPTZ '2024-01-29 00:00:00+00' AND landed_at < TIMESTAMPTZ '2024-02-05 00:00:00+00'

@@ -80,16 +80,17 @@ class Workspace:
         """Store rows as a table and return them as stored."""
         return self.table(name).overwrite(rows).read()
 
-    def replay(self, rows: DataFrame, time: str, start: Callable[[DataFrame, str], StreamingQuery]) -> None:
+    def replay(self, rows: DataFrame, time: str, start: Callable[..., StreamingQuery]) -> None:
         """Feed all rows to a stream in two deliveries, stopping and resuming it in between.
 
         Args:
-            start: Starts the job, given the stream and its checkpoint folder.
+            start: Starts the job, given the stream and its `checkpoint` folder.
         """
         inbox = self.path("inbox")
         for delivery in deliveries(rows, time, [MIDWAY]):
             delivery.write.mode("append").parquet(inbox)
-            start(self.spark.readStream.schema(rows.schema).parquet(inbox), self.path("checkpoint")).awaitTermination()
+            stream = self.spark.readStream.schema(rows.schema).parquet(inbox)
+            start(stream, checkpoint=self.path("checkpoint")).awaitTermination()
 
 
 def _path(data_dir: str, name: str) -> str:

@@ -22,7 +22,11 @@ from tarnflow.sources.captures import LANDED_AT, deliveries
 EVENTS = Dataset(
     name="events",
     fields=schema_of(
-        user_id=T.LongType(), event_type=T.StringType(), event_id=T.LongType(), ts=T.TimestampNTZType(), props=T.StringType()
+        user_id=T.LongType(),
+        event_type=T.StringType(),
+        event_id=T.LongType(),
+        ts=T.TimestampNTZType(),
+        props=T.StringType(),
     ),
     keys=("user_id", "event_type"),
     content=("ts", "props"),
@@ -75,10 +79,11 @@ def concurrent_layer_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = deliveries(load_posts(spark, data_dir), LANDED_AT, [utc(2024, 1, 27), utc(2024, 2, 5)])
     merge_concurrently(workspace.layers, list(batches), CLOCK)
     rows = silver.read()
-    published = gold.read().groupBy("user_id").agg(F.min("post_count").alias("least"), F.max("post_count").alias("most"))
-    authors = count_by(rows, POSTS.group_by, "id", "actual").join(published, "user_id", "left")
-    agrees = F.col("actual").eqNullSafe(F.col("least")) & F.col("actual").eqNullSafe(F.col("most"))
-    checked = lookup_join(rows, authors.select("user_id", agrees.alias("agrees")), POSTS.group_by)
+    published = gold.read().groupBy("user_id").agg(F.min("post_count").alias("low"), F.max("post_count").alias("high"))
+    compared = count_by(rows, POSTS.group_by, "id", "actual").join(published, "user_id", "left")
+    agrees = F.col("actual").eqNullSafe(F.col("low")) & F.col("actual").eqNullSafe(F.col("high"))
+    authors = compared.select("user_id", agrees.alias("agrees"))
+    checked = lookup_join(rows, authors, POSTS.group_by)
     return checked.select("id", "title", "body", UPDATED_AT, F.coalesce("agrees", F.lit(True)).alias("counted_in_gold"))
 
 

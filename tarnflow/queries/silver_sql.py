@@ -19,7 +19,8 @@ SILVER_BY_INCREMENTS = f"""
 WITH delivered AS (SELECT *, if(landed_at < {MIDWAY}, {MIDWAY}, {CLOCK}) AS clock FROM {POSTS}),
 per_run AS {latest_per_post("delivered", "id, clock")},
 inserted AS (
-    SELECT id, arg_min_null(user_id, clock) AS user_id, arg_min_null(_ingestion_time, clock) AS stamp, max(clock) AS clock
+    SELECT id, arg_min_null(user_id, clock) AS user_id, arg_min_null(_ingestion_time, clock) AS stamp,
+           max(clock) AS clock
     FROM per_run GROUP BY id
 )
 SELECT i.user_id, i.id, l.title, l.body, i.stamp AS _ingestion_time, i.clock AS updated_at

@@ -19,15 +19,15 @@ from tarnflow.storage import catalog
 
 def explode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of each good response, with the names of the fields that it carries."""
-    records = json_records.explode_payload(accepted_payloads(load(spark, data_dir, "api_responses")), "payload")
-    named = records.select("response_id", "record", F.array_join(field_names(F.col("record")), ",").alias("field_names"))
-    fields = json_records.parse_records(named.withColumnRenamed("record", "line"), "line", POSTS.fields)
-    return columns.rename_columns(fields, POSTS.renames)
+    records = _fetched_records(spark, data_dir).select("response_id", F.col(json_records.RECORD).alias("line"))
+    named = records.withColumn("field_names", F.array_join(field_names(F.col("line")), ","))
+    return columns.rename_columns(json_records.parse_records(named, "line", POSTS.fields), POSTS.renames)
 
 
 def stamp_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stamp that each response's records get from the time of its fetch."""
-    return columns.stamp_ingestion(load(spark, data_dir, "api_responses"), F.col("fetched_at")).select("response_id", STAMP)
+    stamped = columns.stamp_ingestion(load(spark, data_dir, "api_responses"), F.col("fetched_at"))
+    return stamped.select("response_id", STAMP)
 
 
 def add_date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def guard_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records in the good responses, which an ingestion reports as landed."""
-    return aggregates.row_count(json_records.explode_payload(accepted_payloads(load(spark, data_dir, "api_responses")), "payload"))
+    return aggregates.row_count(_fetched_records(spark, data_dir))
 
 
 def count_by(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +90,15 @@ def count_by(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored silver table would hold after merging the captured records."""
     source = columns.add_audit_timestamp(latest_records(load_posts(spark, data_dir), POSTS), UPDATED_AT, CLOCK)
-    return upsert(load(spark, data_dir, "silver_stored"), source, POSTS.keys, [*POSTS.content, UPDATED_AT], unique_source=True)
+    stored = load(spark, data_dir, "silver_stored")
+    return upsert(stored, source, POSTS.keys, [*POSTS.content, UPDATED_AT], unique_source=True)
 
 
 def upsert_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored gold table would hold after merging the stored silver table's counts."""
     counts = gold_counts(load(spark, data_dir, "silver_stored"), POSTS, CLOCK)
     return upsert_counts(load(spark, data_dir, "gold_stored"), counts, POSTS)
+
+
+def _fetched_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return json_records.explode_payload(accepted_payloads(load(spark, data_dir, "api_responses")), "payload")

@@ -20,7 +20,8 @@ FROM {FETCHED_RECORDS}
 RESPONSE_STAMPS = f"SELECT response_id, {stamp_text('fetched_at')} AS _ingestion_time FROM api_responses"
 
 RESPONSE_FOLDERS = """
-SELECT response_id, strftime(fetched_at, '%Y') AS year, strftime(fetched_at, '%m') AS month, strftime(fetched_at, '%d') AS day
+SELECT response_id, strftime(fetched_at, '%Y') AS year, strftime(fetched_at, '%m') AS month,
+       strftime(fetched_at, '%d') AS day
 FROM api_responses
 """
 

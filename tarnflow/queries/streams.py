@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.datasets import POSTS, STAMP
 from tarnflow.functions.clock import parse_stamp
+from tarnflow.operators.columns import DATE_PARTS
 from tarnflow.queries.inputs import Workspace, load, load_posts
 from tarnflow.sources.captures import LANDED_AT, OBJECT_KEY
 from tarnflow.sources.raw_log import LINE, parse_lines
@@ -18,33 +22,31 @@ def stream_ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the API responses as a stream; returns what the log then holds under each stamp."""
     workspace = Workspace(spark, data_dir)
     log = workspace.layers.bronze
-    responses = load(spark, data_dir, "api_responses")
-    workspace.replay(responses, "fetched_at", lambda stream, checkpoint: bronze.land_responses(stream, log, checkpoint))
-    batches = log.read().groupBy(STAMP, "year", "month", "day").agg(F.count("*").alias("records"), F.count("id").alias("keyed_records"))
-    return batches.select(
-        parse_stamp(STAMP).alias("ingested_at"), F.make_date("year", "month", "day").alias("folder_day"), "records", "keyed_records"
-    )
+    workspace.replay(load(spark, data_dir, "api_responses"), "fetched_at", partial(bronze.land_responses, log=log))
+    batches = log.read().groupBy(STAMP, F.make_date(*DATE_PARTS).alias("folder_day"))
+    counts = batches.agg(F.count("*").alias("records"), F.count("id").alias("keyed_records"))
+    return counts.select(parse_stamp(STAMP).alias("ingested_at"), "folder_day", "records", "keyed_records")
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current-state table up to date from late and repeated records; returns the table."""
     workspace = Workspace(spark, data_dir)
-    table = workspace.layers.silver
-    workspace.replay(
-        load_posts(spark, data_dir), LANDED_AT, lambda stream, checkpoint: silver.maintain_state(stream, table, POSTS, checkpoint)
-    )
-    return silver.without_bookkeeping(table.read())
+    start = partial(silver.maintain_state, silver=workspace.layers.silver, dataset=POSTS)
+    workspace.replay(load_posts(spark, data_dir), LANDED_AT, start)
+    return silver.without_bookkeeping(workspace.layers.silver.read())
 
 
 def stream_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry raw lines through silver into gold as they arrive; returns the posts per author."""
     workspace = Workspace(spark, data_dir)
-    layers, arrival = workspace.layers, [LANDED_AT, OBJECT_KEY, "line_no"]
-    workspace.replay(
-        load(spark, data_dir, "bronze_lines").withColumnRenamed("raw_line", LINE),
-        LANDED_AT,
-        lambda lines, checkpoint: silver.maintain_layers(parse_lines(lines, POSTS), arrival, layers.silver, layers.gold, POSTS, checkpoint),
-    )
+    layers = workspace.layers
+
+    def start(lines: DataFrame, checkpoint: str) -> StreamingQuery:
+        records = parse_lines(lines.withColumnRenamed("raw_line", LINE), POSTS)
+        arrival = [LANDED_AT, OBJECT_KEY, "line_no"]
+        return silver.maintain_layers(records, arrival, layers.silver, layers.gold, POSTS, checkpoint)
+
+    workspace.replay(load(spark, data_dir, "bronze_lines"), LANDED_AT, start)
     return layers.gold.read().select("user_id", "post_count")
 
 
@@ -60,9 +62,7 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the volume, null keys and lateness of each hourly load; returns the monitor's table."""
     workspace = Workspace(spark, data_dir)
     monitor = workspace.table("hourly_volume")
-    workspace.replay(
-        load_posts(spark, data_dir), LANDED_AT, lambda stream, checkpoint: bronze.monitor_volume(stream, monitor, checkpoint)
-    )
+    workspace.replay(load_posts(spark, data_dir), LANDED_AT, partial(bronze.monitor_volume, monitor=monitor))
     return monitor.read()
 
 
@@ -70,7 +70,5 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each record on once, however often it is delivered; returns those passed on."""
     workspace = Workspace(spark, data_dir)
     output = bronze.first_copies_table(spark, workspace.path("first_copies"), POSTS)
-    workspace.replay(
-        load_posts(spark, data_dir), LANDED_AT, lambda stream, checkpoint: bronze.drop_redeliveries(stream, output, checkpoint)
-    )
+    workspace.replay(load_posts(spark, data_dir), LANDED_AT, partial(bronze.drop_redeliveries, output=output))
     return output.read().select("id", "user_id", "title", "body", STAMP)

@@ -30,7 +30,8 @@ WITH so_far AS (
     JOIN {KEYED_POSTS} p ON p.id = a.id AND p.landed_at <= a.arrival
 ), events AS (
     SELECT * FROM {latest_per_post("so_far", "id, arrival")} WINDOW w AS (PARTITION BY id ORDER BY arrival)
-    QUALIFY row_number() OVER w = 1 OR title IS DISTINCT FROM lag(title) OVER w OR body IS DISTINCT FROM lag(body) OVER w
+    QUALIFY row_number() OVER w = 1 OR title IS DISTINCT FROM lag(title) OVER w
+         OR body IS DISTINCT FROM lag(body) OVER w
 )
 SELECT id, (row_number() OVER (PARTITION BY id ORDER BY arrival))::INTEGER AS version, arrival AS landed_at,
        if(version = 1, 'insert', 'update') AS change_type, title, body, _ingestion_time

@@ -20,3 +20,8 @@ MIN_SLICE_ROWS = Setting("spark.tarnflow.minSliceRows", 10_000)
 
 # A list of times up to this length is searched inside the plan instead of through a shuffle.
 MAX_INLINE_TIMES = Setting("spark.tarnflow.maxInlineTimes", 100_000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

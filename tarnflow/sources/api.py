@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tarnflow.settings import shuffle_partitions
 from tarnflow.storage.scratch import materialize
 from tarnflow.workers import ship_with_tasks
 
@@ -70,8 +71,7 @@ def api_source(
                     yield part
 
     schema = T.StructType([*addresses.schema, *from_arrow_schema(_ANSWER)])
-    tasks = int(addresses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fetched = addresses.repartition(tasks).mapInArrow(fetch_batches, schema)
+    fetched = addresses.repartition(shuffle_partitions(addresses.sparkSession)).mapInArrow(fetch_batches, schema)
     answers = materialize(fetched.withColumn("ok", F.col("error").isNull()), "answers")
     for failure in failure_summary(answers, address).collect():
         logger.warning("%d addresses failed with %s, such as %.200s", failure.addresses, failure.error, failure.example)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tarnflow.datasets import Dataset
 from tarnflow.functions.clock import instant
 from tarnflow.functions.json_text import to_line
+from tarnflow.settings import shuffle_partitions
 from tarnflow.sources.raw_log import LINE, SUFFIX, RawLog, write_lines
 from tarnflow.storage.loads import DESTINATION
 
@@ -42,8 +43,8 @@ def restore_folders(log: RawLog, capture: DataFrame, line: Column, load_id: str
 def restore_files(log: RawLog, capture: DataFrame, line: Column, order: str) -> None:
     """Land each captured file under its own name, with its lines in their `order`."""
     lines = capture.select(F.col(OBJECT_KEY).alias(DESTINATION), order, line.alias(LINE))
-    tasks = int(capture.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_file = lines.repartition(tasks, DESTINATION).sortWithinPartitions(DESTINATION, order).drop(order)
+    spread = lines.repartition(shuffle_partitions(log.spark), DESTINATION)
+    by_file = spread.sortWithinPartitions(DESTINATION, order).drop(order)
     log.ledger.append_once(log.load_name(None), lambda path: write_lines(by_file, path), suffix=SUFFIX)
     log.create()
 

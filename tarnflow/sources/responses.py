@@ -35,7 +35,8 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         .otherwise("bad_element")
     )
     count = F.when(is_good, F.size(objects).cast("bigint"))
-    return evaluate_once(responses, "_parts", sealed).withColumns({"verdict": verdict, "record_count": count}).drop("_parts")
+    parsed = evaluate_once(responses, "_parts", sealed)
+    return parsed.withColumns({"verdict": verdict, "record_count": count}).drop("_parts")
 
 
 def accepted_payloads(responses: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.audits.runs import landed_late
-from tarnflow.datasets import STAMP, Dataset
-from tarnflow.functions.clock import parse_stamp, utc_date, utc_hour
+from tarnflow.datasets import Dataset
+from tarnflow.functions.clock import utc_date, utc_hour
+from tarnflow.operators.columns import with_stamp_time
 from tarnflow.plans.bronze import ingest_to_bronze
 from tarnflow.sources.captures import LANDED_AT
 from tarnflow.sources.raw_log import RawLog
@@ -31,7 +32,12 @@ def first_copies_table(spark: SparkSession, location: str, dataset: Dataset) ->
     return DayTable(spark, location, schema, STAMP_DAY)
 
 
-def drop_redeliveries(records: DataFrame, output: DayTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def drop_redeliveries(
+    records: DataFrame,
+    output: DayTable,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
     """Append each distinct record to the output once, however late its copies arrive.
 
     The output is its own memory, so there is no state that would need a watermark to stay small.
@@ -40,9 +46,11 @@ def drop_redeliveries(records: DataFrame, output: DayTable, checkpoint: str, eve
     columns = [name for name in output.schema.names if name != STAMP_DAY]
 
     def append_new(batch: Batch) -> None:
-        arrived = batch.rows.select(*columns, utc_date(parse_stamp(STAMP)).alias(STAMP_DAY))
-        days = [row[STAMP_DAY] for row in arrived.select(STAMP_DAY).distinct().collect()]
-        same_day = F.col(STAMP_DAY).isin([day for day in days if day]) | (F.col(STAMP_DAY).isNull() & F.lit(None in days))
+        arrived = with_stamp_time(batch.rows, "time").select(*columns, utc_date("time").alias(STAMP_DAY))
+        days = [day for (day,) in arrived.select(STAMP_DAY).distinct().collect()]
+        same_day = F.col(STAMP_DAY).isin([day for day in days if day])
+        if None in days:
+            same_day |= F.col(STAMP_DAY).isNull()
         output.append(arrived.subtract(output.read().where(same_day)), batch.load_id)
 
     return start_batches(records, checkpoint, append_new, every)
@@ -54,7 +62,7 @@ def monitor_volume(records: DataFrame, monitor: Table, checkpoint: str, every: s
     Posts without a valid stamp share a null hour. The state is one row per hour, so it needs no
     watermark and no post is ever dropped for being late.
     """
-    timed = records.withColumn("stamp", parse_stamp(STAMP))
+    timed = with_stamp_time(records, "stamp")
     hours = timed.groupBy(utc_hour("stamp").alias("hour_start")).agg(
         F.count("*").alias("records"),
         F.count_if(F.col("id").isNull()).alias("null_ids"),

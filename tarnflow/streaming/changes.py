@@ -11,7 +11,7 @@ from tarnflow.datasets import STAMP, Dataset, schema_of
 from tarnflow.operators.columns import all_present, fields_of
 from tarnflow.operators.history import change_type
 from tarnflow.operators.merge import upsert
-from tarnflow.operators.timeline import Timeline, previous, running_max, running_sum
+from tarnflow.operators.timeline import Timeline, max_before, running_sum
 from tarnflow.sources.captures import LANDED_AT
 from tarnflow.storage.day_table import DayTable
 from tarnflow.storage.scratch import materialize
@@ -24,12 +24,12 @@ class ChangeFeed:
 
     def __init__(self, spark: SparkSession, location: str, dataset: Dataset):
         self.dataset = dataset
-        self._ranking = list(dict.fromkeys([*dataset.recency, *dataset.content, STAMP]))
-        keys = self._columns(*dataset.keys)
+        keys, record = self._columns(*dataset.keys), T.StructType(self._columns(*dataset.ranking))
         event = schema_of(version=T.IntegerType(), landed_at=T.TimestampType(), change_type=T.StringType())
-        state = schema_of(record=T.StructType(self._columns(*self._ranking)), versions=T.LongType())
-        self.events = DayTable(spark, f"{location}/events", T.StructType([*keys, *event, *self._columns(*dataset.content, STAMP)]))
-        self._state = Table(spark, f"{location}/state").ensure(T.StructType([*keys, *state]))
+        event_schema = T.StructType([*keys, *event, *self._columns(*dataset.content, STAMP)])
+        state_schema = T.StructType([*keys, *schema_of(record=record, version=T.LongType())])
+        self.events = DayTable(spark, f"{location}/events", event_schema)
+        self._state = Table(spark, f"{location}/state").ensure(state_schema)
 
     def start(self, records: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of records that arrive in the order of their `landed_at`.
@@ -45,36 +45,38 @@ class ChangeFeed:
             return
         keys = self.dataset.keys
         steps = materialize(self._steps(batch.rows), "change-steps")
-        events = steps.where(F.col("changed")).select(
-            *keys, "version", LANDED_AT, "change_type", *fields_of("record", [*self.dataset.content, STAMP])
-        )
+        events = steps.select("*", *fields_of("record", [*self.dataset.content, STAMP])).where(F.col("changed"))
         self.events.append(events, batch.load_id)
-        reached = steps.groupBy(*keys).agg(F.max("record").alias("record"), F.max("version").alias("versions"))
+        reached = steps.groupBy(*keys).agg(F.max("record").alias("record"), F.max("version").alias("version"))
         self._state.rewrite(
-            lambda stored: upsert(stored, reached, keys, ["record", "versions"], unique_source=True), "merge", batch.bookmark
+            lambda stored: upsert(stored, reached, keys, ["record", "version"], unique_source=True),
+            "merge",
+            batch.bookmark,
         )
 
     def _steps(self, records: DataFrame) -> DataFrame:
-        """Each key's state after each of its arrivals, whether that changed it, and its version."""
+        """The arrivals that became their key's state, whether they `changed` it, and its version."""
         keys, content = list(self.dataset.keys), self.dataset.content
-        arrivals = records.where(all_present([*keys, LANDED_AT])).select(*keys, LANDED_AT, F.struct(*self._ranking).alias("record"))
+        placed = records.where(all_present([*keys, LANDED_AT]))
+        arrivals = placed.select(*keys, LANDED_AT, F.struct(*self.dataset.ranking).alias("record"))
         # A stored state has no landing time, which places it before all of its key's arrivals.
         stored = self._state.read().join(arrivals.select(*keys).distinct(), keys, "left_semi")
         timeline = Timeline.of(
-            arrivals.unionByName(stored, allowMissingColumns=True),
+            arrivals.unionByName(materialize(stored, "change-states"), allowMissingColumns=True),
             keys,
-            [LANDED_AT],
-            [F.max("record").alias("offer"), F.max("versions").alias("versions")],
+            order=[LANDED_AT],
+            merge_ties=[F.max("record").alias("record"), F.max("version").alias("stored_version")],
         )
+        record, before, is_arrival = F.col("record"), F.col("before"), F.col(LANDED_AT).isNotNull()
         differs = F.struct(*fields_of("record", content)) != F.struct(*fields_of("before", content))
-        is_arrival = F.col(LANDED_AT).isNotNull()
         steps = (
-            timeline.scan(record=running_max(F.col("offer")))
-            .scan(before=previous(F.col("record")))
-            .with_columns(changed=is_arrival & (F.col("before").isNull() | differs))
-            .scan(version=running_sum(F.coalesce("versions", F.col("changed").cast("bigint"))))
+            timeline.scan(before=max_before(record))
+            .where(before.isNull() | (record > before))
+            .with_columns(changed=is_arrival & (before.isNull() | differs), change_type=change_type(before))
+            .drop("before")
+            .scan(version=running_sum(F.coalesce("stored_version", F.col("changed").cast("bigint"))))
         )
-        return steps.rows.where(is_arrival).select(*keys, LANDED_AT, "record", "changed", "version", change_type(F.col("before")))
+        return steps.rows.where(is_arrival).drop("stored_version")
 
     def _columns(self, *names: str) -> list[T.StructField]:
         return [self.dataset.record_schema[name] for name in names]

@@ -66,7 +66,13 @@ def incremental_silver(
     return _start_merging(log.stream(), summarise, silver, dataset, rules, checkpoint, every)
 
 
-def maintain_state(records: DataFrame, silver: Table, dataset: Dataset, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def maintain_state(
+    records: DataFrame,
+    silver: Table,
+    dataset: Dataset,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
     """Keep each key's earliest and latest sighting, whatever the order in which records arrive.
 
     An older record never undoes newer content, but it does correct the fixed columns and
@@ -109,7 +115,8 @@ def maintain_layers(
 
     def summarise(rows: DataFrame) -> DataFrame:
         ends = rows.where(all_present(dataset.keys)).groupBy(*dataset.keys).agg(
-            F.min(F.struct(place, *dataset.fixed, STAMP)).alias("first"), greatest_row(place, *dataset.content).alias("last")
+            F.min(F.struct(place, *dataset.fixed, STAMP)).alias("first"),
+            greatest_row(place, *dataset.content).alias("last"),
         )
         return ends.select(
             *dataset.keys,

@@ -54,7 +54,8 @@ def test_each_address_gets_its_own_answer(spark, tmp_path):
         return urllib.response.addinfourl(io.BytesIO(body), {}, url, 206 if outcome == "206" else 200)
 
     urls = [f"https://feed.example/{name}" for name in ("good", "good", "206", "503", "silent", "binary")]
-    answers = api_source(frame(spark, "url string", [(url,) for url in [*urls, "file:///etc/hosts", None]]), open_url=open_url)
+    addresses = frame(spark, "url string", [(url,) for url in [*urls, tmp_path.as_uri(), None]])
+    answers = api_source(addresses, open_url=open_url)
     assert rows_of(answers.select("ok", "http_status", "payload", "error")) == in_order(
         [
             *[(True, 200, " [é]\r\n", None)] * 2,
@@ -160,7 +161,7 @@ class TestCompaction:
         after = landed(tmp_path)
         assert len(after) == 4
         assert {key for key in before if "day=30" in key} < set(after)
-        assert sorted(landed(tmp_path, "_replaced").values()) == [text for key, text in before.items() if "day=31" in key]
+        assert list(landed(tmp_path, "_replaced").values()) == [before[key] for key in before if "day=31" in key]
         compaction.compact(log, last_day)
         assert landed(tmp_path) == after
         assert rows_of(log.lines()) == self.all_lines()

@@ -55,7 +55,7 @@ def test_another_feed_needs_only_a_configuration_file(cli, tmp_path):
         "gold_table": "sites",
     }
     (dataset := tmp_path / "readings.json").write_text(json.dumps(settings))
-    readings = [{"site": "north", "sensor": sensor, "degreesCelsius": value} for sensor, value in enumerate([1.5, 2, "?"])]
+    readings = [{"site": "north", "sensor": n, "degreesCelsius": value} for n, value in enumerate([1.5, 2, "?"])]
     gold = cli("run", "bronze silver gold", "--dataset", str(dataset), *served(tmp_path, readings))
     assert [row[:2] for row in gold] == [("north", 2)]
 

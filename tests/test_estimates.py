@@ -43,7 +43,7 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 
 
 def test_quantiles_are_near_their_rank(spark, folder):
-    sizes = {day: sorted(n for n in all_sizes if n is not None) for day, all_sizes in by_day(folder, "strlen(body)").items()}
+    sizes = {day: sorted(n for n in ns if n is not None) for day, ns in by_day(folder, "strlen(body)").items()}
     estimates = rows_of(audits.approx_size_quantiles(spark, folder))
     assert [(day, count, most) for day, count, *_, most in estimates] == in_order(
         (day, len(known), known[-1]) for day, known in sizes.items() if known
@@ -105,7 +105,8 @@ def test_the_forecast_holds_up_against_hourly_medians_on_the_held_out_week(spark
     error = statistics.mean(abs(expected - records) for _, records, expected, _ in alerts)
     assert error <= 1.05 * statistics.mean(abs(baseline(hour) - volume[hour]) for hour in watched) + 0.5
     for _, records, expected, alert in alerts:
-        assert alert == ("empty" if not records else "low" if records < expected / 2 else "high" if records > 2 * expected else "none")
+        rules = {"empty": records == 0, "low": records < expected / 2, "high": records > 2 * expected, "none": True}
+        assert alert == next(name for name, applies in rules.items() if applies)
 
 
 def test_the_forecast_does_not_see_the_watched_week(spark):

@@ -109,8 +109,9 @@ def test_incremental_gold_advances_only_with_a_commit(spark, layers, monkeypatch
 
 def test_a_sequenced_merge_ignores_older_records_and_replays(spark, layers):
     store(layers.silver, (1, 1, "newer", "b", S1, T3), (1, 1, "older", "b", S1, T1))
+    offered = records(spark, (9, 1, "offered", None, S2), (9, None, "t", "b", S2))
     for _ in range(2):
-        silver.merge_sequenced(layers.silver, records(spark, (9, 1, "offered", None, S2), (9, None, "t", "b", S2)), POSTS)
+        silver.merge_sequenced(layers.silver, offered, POSTS)
         assert rows_of(layers.silver.read()) == [(1, 1, "newer", "b", S1, T3), (1, 1, "offered", None, S1, T2)]
 
 

@@ -48,11 +48,17 @@ def test_a_small_source_leaves_the_stored_rows_unshuffled(spark):
 
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_key_stored_in_a_third_of_the_rows_is_split(spark, configure, hot_key):
-    limits = ["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
-    configure({**NO_BROADCAST, **dict.fromkeys(limits, "20k"), "spark.sql.shuffle.partitions": 32})
-    rows = spark.range(60_000, numPartitions=8).select(
-        F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id")).alias("id"), F.md5(F.col("id").cast("string")).alias("text")
+    configure(
+        {
+            **NO_BROADCAST,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.shuffle.partitions": 32,
+        }
     )
+    number = F.col("id")
+    key, text = F.when(number % 3 == 0, F.lit(hot_key)).otherwise(number), F.md5(number.cast("string"))
+    rows = spark.range(60_000, numPartitions=8).select(key.alias("id"), text.alias("text"))
     merged = upsert(rows, dedup_by_key(rows, ["id"]), ["id"], ["text"], unique_source=True)
     assert "skew=true" in final_plan(merged)
 
@@ -76,7 +82,7 @@ def test_a_range_opens_no_partition_outside_it(spark, tmp_path):
 def test_a_name_that_was_freed_by_a_rename_is_not_confused(spark):
     shapes = [
         frame(spark, "name string, dropped int, inner struct<a: int>", [("first", 0, {"a": 1})]),
-        frame(spark, "inner struct<b: int, a: int>, title string, name string", [({"b": 2, "a": 1}, "second", "author")]),
+        frame(spark, "inner struct<b: int, a: int>, title string, name string", [({"b": 2, "a": 1}, "second", "x")]),
     ]
     evolved = evolve_schema(shapes, shapes[1].schema, [{"name": "title"}])
-    assert rows_of(evolved) == [({"b": 2, "a": 1}, "second", "author", 2), ({"b": None, "a": 1}, "first", None, 1)]
+    assert rows_of(evolved) == [({"b": 2, "a": 1}, "second", "x", 2), ({"b": None, "a": 1}, "first", None, 1)]

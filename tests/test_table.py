@@ -51,7 +51,8 @@ def test_a_name_that_belongs_to_another_table_is_not_taken_over(spark, table, tm
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, tmp_path):
     before = set(tmp_path.rglob("*"))
-    failing = spark.range(100, numPartitions=4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("x")))
+    fails_in_the_last_row = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("on purpose"))
+    failing = spark.range(100, numPartitions=4).select(fails_in_the_last_row)
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         table.rewrite(lambda _: failing.toDF("n"), "fail")
     assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [(1,)]

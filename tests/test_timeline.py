@@ -15,14 +15,15 @@ from tarnflow.operators.timeline import Timeline
 from tarnflow.settings import MAX_INLINE_TIMES, MIN_SLICE_ROWS
 from tests.support import frame, in_order, rows_of
 
-SCANS = ["previous", "following", "running_sum", "running_min", "running_max", "earliest", "latest"]
+SCANS = ["previous", "following", "running_sum", "running_min", "earliest", "latest", "max_before"]
 
 
 def scanned_by_hand(values: list, index: int) -> tuple:
     known = [value for value in values[: index + 1] if value is not None]
     neighbours = [None, *values, None]
-    totals = (sum(known), min(known), max(known), known[0], known[-1]) if known else (None,) * 5
-    return neighbours[index], neighbours[index + 2], *totals
+    totals = (sum(known), min(known), known[0], known[-1]) if known else (None,) * 4
+    greatest_before = max((value for value in values[:index] if value is not None), default=None)
+    return neighbours[index], neighbours[index + 2], *totals, greatest_before
 
 
 @pytest.mark.parametrize("min_slice_rows", [5, 10_000])
@@ -88,7 +89,8 @@ def test_the_weighted_median_is_exact(spark, configure):
     configure({MIN_SLICE_ROWS.name: 5})
     rng = random.Random(2)
     rows = [(rng.choice([None, 1, 1, 1, *range(2, 9)]), rng.randint(-50, 50), rng.randint(1, 3)) for _ in range(200)]
-    medians = weighted_median(frame(spark, "key int, value int, n bigint", [*rows, (1, None, 9)]), ["key"], "value", "n")
+    weighted = frame(spark, "key int, value int, n bigint", [*rows, (1, None, 9)])
+    medians = weighted_median(weighted, ["key"], "value", "n")
     assert rows_of(medians) == in_order(
         (key, float(statistics.median(value for k, value, n in rows if k == key for _ in range(n))))
         for key in {row[0] for row in rows}
