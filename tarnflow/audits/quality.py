@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
+from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -29,10 +31,10 @@ class QualityGateError(RuntimeError):
 def standard_rules(dataset: Dataset) -> dict[str, Column]:
     """Each row has a group in gold, content that is neither null nor empty, and a valid stamp."""
     group = "_".join(name.removesuffix("_id") for name in dataset.group_by)
-    content = [F.nullif(F.col(name).cast("string"), F.lit("")) for name in dataset.content]
+    filled = [F.col(name).cast("string") != "" for name in dataset.content]
     return {
         f"{group}_present": all_present(dataset.group_by),
-        "content_present": all_present(content),
+        "content_present": reduce(and_, filled, F.lit(True)),
         "stamp_valid": parse_stamp(STAMP).isNotNull(),
     }
 

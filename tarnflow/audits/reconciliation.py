@@ -1,6 +1,6 @@
 """Comparing each layer with the one it is built from.
 
-Both sides are reduced to one row per key before they meet, so the joins cannot be skewed.
+The raw log is always reduced to one row per key first, so a hot key cannot skew a comparison.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tarnflow.datasets import CALCULATED_AT, STAMP, Dataset
 from tarnflow.functions.clock import parse_stamp
 from tarnflow.operators.aggregates import count_by, greatest_row
-from tarnflow.operators.columns import all_present, fields_of
+from tarnflow.operators.columns import all_present, fields_differ
+from tarnflow.operators.joins import lookup_join
 from tarnflow.storage.scratch import materialize
 
 
@@ -31,7 +32,7 @@ def reconcile_silver(records: DataFrame, silver_rows: DataFrame, dataset: Datase
         F.when(F.col("silver_rows") == 0, "missing_in_silver")
         .when(F.col("silver_rows") > 1, "repeated_in_silver")
         .when(F.col("bronze_rows") == 0, "not_in_bronze")
-        .when(F.struct(*fields_of("_latest", dataset.content)) != F.col("_stored"), "content_differs")
+        .when(fields_differ("_latest", "_stored", dataset.content), "content_differs")
     )
     findings = both.select(*keys, finding.alias("finding"), "bronze_rows", "silver_rows")
     return findings.where(F.col("finding").isNotNull())
@@ -57,6 +58,18 @@ def reconcile_gold(silver_rows: DataFrame, gold_rows: DataFrame, dataset: Datase
     return findings.where(F.col("finding").isNotNull())
 
 
+def trace_keys(records: DataFrame, silver_rows: DataFrame, gold_rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Follow each key through the layers, to see that a recovered run lost and doubled nothing.
+
+    Silver's keyed rows get the number of `landed_records` behind them and their group's count
+    in gold, which is null for a null group.
+    """
+    landed = records.groupBy(*dataset.keys).agg(F.count("*").alias("landed_records"))
+    traced = lookup_join(silver_rows.where(all_present(dataset.keys)), landed, dataset.keys)
+    published = gold_rows.select(*dataset.group_by, dataset.count_name)
+    return lookup_join(traced.fillna(0, ["landed_records"]), published, dataset.group_by)
+
+
 def vanished_keys(silver_rows: DataFrame, records: DataFrame, dataset: Dataset, silence: timedelta) -> DataFrame:
     """The stored keys that the feed has stopped returning. Merges never delete, so they still count.
 

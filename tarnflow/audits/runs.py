@@ -15,7 +15,7 @@ from tarnflow.datasets import STAMP, UPDATED_AT, Dataset
 from tarnflow.functions.clock import HOUR, SECOND, instant, micros_between, periods_since_epoch, utc_date
 from tarnflow.operators.aggregates import earliness, greatest_row
 from tarnflow.operators.as_of import with_next_time
-from tarnflow.operators.columns import all_present, fields_of, with_stamp_time
+from tarnflow.operators.columns import all_present, fields_differ, fields_of, with_stamp_time
 from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.statistics import weighted_median
 from tarnflow.operators.timeline import Timeline, max_before, running_min, running_sum
@@ -62,7 +62,7 @@ def commit_history(records: DataFrame, runs: DataFrame, dataset: Dataset) -> Dat
         [greatest_row(*dataset.ranking).alias("_offer"), F.count("*").alias("new_records")],
     )
     offer, before = F.col("_offer"), F.col("_before")
-    differs = F.struct(*fields_of("_offer", dataset.content)) != F.struct(*fields_of("_before", dataset.content))
+    differs = fields_differ("_offer", "_before", dataset.content)
     effects = offers.scan(_before=max_before(offer)).rows.groupBy(READ_AT).agg(
         F.sum("new_records").alias("new_records"),
         F.count_if(before.isNull()).alias("inserted"),

@@ -27,6 +27,7 @@ from tarnflow.queries import silver as silver_queries
 from tarnflow.session import build_session
 from tarnflow.sources.api import api_source
 from tarnflow.sources.raw_log import DayRange, RawLog
+from tarnflow.storage.scratch import scratch_scope
 from tarnflow.storage.table import Table
 from tarnflow.streaming.silver import incremental_silver
 
@@ -37,11 +38,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tarnflow").setLevel(logging.INFO)
-    result = options.job(build_session(master=options.master), options)
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(truncate=60)
+    spark = build_session(master=options.master)
+    with scratch_scope(spark):
+        result = options.job(spark, options)
+        if result is not None and options.output:
+            result.write.parquet(options.output)
+        elif result is not None:
+            result.show(truncate=60)
 
 
 def ingest(spark: SparkSession, options: Options) -> None:

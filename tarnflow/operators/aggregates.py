@@ -13,6 +13,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.operators.columns import quoted
+
 logger = logging.getLogger(__name__)
 
 OnEmpty = Literal["skip", "fail"]
@@ -48,10 +50,11 @@ def dedup_by_key(
     Ties are settled by the remaining columns, so a retried task always chooses the same row.
     If `copies` is given, a column of that name counts the key's input rows.
     """
-    ranking = [name for name in dict.fromkeys([*order_by, *rows.columns]) if name not in keys]
-    kept = rows.groupBy(*keys).agg(greatest_row(*ranking).alias("_kept"), F.count("*").alias("_copies"))
-    columns = [F.col(name) if name in keys else F.col("_kept")[name].alias(name) for name in rows.columns]
-    return kept.select(*columns, *([F.col("_copies").alias(copies)] if copies else []))
+    ranking = ", ".join(quoted(name) for name in dict.fromkeys([*order_by, *rows.columns]) if name not in keys)
+    aggregates = F.expr(f"max(struct({ranking})) AS _kept"), F.expr("count(*) AS _copies")
+    columns = [quoted(name) if name in keys else f"_kept.{quoted(name)}" for name in rows.columns]
+    counts = [f"_copies AS {quoted(copies)}"] if copies else []
+    return rows.groupBy(*map(quoted, keys)).agg(*aggregates).selectExpr(*columns, *counts)
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], counted: str, name: str) -> DataFrame:

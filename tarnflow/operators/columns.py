@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,14 +52,29 @@ def align_to_target(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.to(schema.toNullable())
 
 
-def all_present(columns: Sequence[str | Column]) -> Column:
+def quoted(name: str) -> str:
+    """A column name for use in SQL text.
+
+    The steps that every job repeats are written as SQL text, which reaches the JVM in one call
+    where the same tree of Column objects would take dozens.
+    """
+    return "`" + name.replace("`", "``") + "`"
+
+
+def all_present(names: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
-    return reduce(and_, [F.isnotnull(column) for column in columns], F.lit(True))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
 
 
 def fields_of(struct: str, names: Sequence[str], prefix: str = "") -> list[Column]:
     """Fields of a struct column as columns of their own."""
-    return [F.col(struct)[name].alias(prefix + name) for name in names]
+    return [F.expr(f"{quoted(struct)}.{quoted(name)} AS {quoted(prefix + name)}") for name in names]
+
+
+def fields_differ(one: str, other: str, names: Sequence[str]) -> Column:
+    """Whether two struct columns differ in any of the fields. Null equals null."""
+    same = " AND ".join(f"{quoted(one)}.{quoted(name)} <=> {quoted(other)}.{quoted(name)}" for name in names)
+    return F.expr(f"NOT ({same or 'true'})")
 
 
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Iterable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.operators.columns import all_present, rename_columns
+from tarnflow.operators.columns import quoted, rename_columns
 
 
 def lookup_join(
@@ -29,9 +27,12 @@ def lookup_join(
     it is used even where nulls must not match; those rows are kept apart by a tag.
     """
     others = {key: f"_other_{key}" for key in keys}
-    conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
+    conditions = [f"{quoted(key)} <=> {quoted(other)}" for key, other in others.items()]
     if not nulls_match:
-        left_tag = F.when(all_present(keys), 0).otherwise(1)
-        right_tag = F.when(all_present(list(others.values())), 0).otherwise(2)
-        conditions.append(left_tag == right_tag)
-    return rows.join(rename_columns(table, others), reduce(and_, conditions), how).drop(*others.values())
+        conditions.append(f"{_tag_if_null(keys, 1)} = {_tag_if_null(others.values(), 2)}")
+    return rows.join(rename_columns(table, others), F.expr(" AND ".join(conditions)), how).drop(*others.values())
+
+
+def _tag_if_null(names: Iterable[str], tag: int) -> str:
+    any_null = " OR ".join(f"{quoted(name)} IS NULL" for name in names)
+    return f"if({any_null}, {tag}, 0)"

@@ -4,42 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.operators.aggregates import earliness
-from tarnflow.operators.columns import align_to_target, all_present
+from tarnflow.operators.columns import align_to_target, all_present, quoted
 from tarnflow.operators.joins import lookup_join
 
 _INCOMING = "_incoming"
 
-# For each column to update, the condition under which a matched row takes the source's value.
-UpdateRules = Mapping[str, Column]
+# For each column to update, the SQL condition under which a matched row takes the source's value.
+UpdateRules = Mapping[str, str]
 
 
 class AmbiguousMergeError(ValueError):
     """The source holds a key more than once, so the outcome would depend on row order."""
 
 
-def incoming(name: str) -> Column:
+def incoming(name: str) -> str:
     """In an update rule, a column of the source row. Plain names refer to the stored row."""
-    return F.col(_INCOMING)[name]
+    return f"{_INCOMING}.{quoted(name)}"
 
 
 def always(columns: Sequence[str]) -> UpdateRules:
     """Update the columns on every match."""
-    return dict.fromkeys(columns, F.lit(True))
+    return dict.fromkeys(columns, "true")
 
 
 def if_not_older(columns: Sequence[str], by: Sequence[str]) -> UpdateRules:
     """Update the columns unless the stored row is greater by the `by` columns, nulls lowest."""
-    return dict.fromkeys(columns, F.struct(*[incoming(name).alias(name) for name in by]) >= F.struct(*by))
+    return dict.fromkeys(columns, _compare(by, ">="))
 
 
-def if_earlier(columns: Sequence[str], time: str, tie_break: Sequence[str]) -> UpdateRules:
-    """Update the columns if the source's `time` is earlier, or equal and it wins the tie."""
-    offered = F.struct(earliness(incoming(time)), *[incoming(name).alias(name) for name in tie_break])
-    return dict.fromkeys(columns, offered > F.struct(earliness(time), *tie_break))
+def if_earlier(columns: Sequence[str], by: Sequence[str], tie_break: Sequence[str] = ()) -> UpdateRules:
+    """Update the columns if the source is less by the `by` columns, or equal and wins the tie."""
+    wins_tie = f"{_compare(by, '=')} AND {_compare(tie_break, '>')}" if tie_break else "false"
+    return dict.fromkeys(columns, f"{_compare(by, '<')} OR {wins_tie}")
 
 
 def upsert(
@@ -72,14 +71,17 @@ def upsert(
         raise AmbiguousMergeError(f"the source holds some value of {list(keys)} more than once")
     rules = update if isinstance(update, Mapping) else always(update)
     source = align_to_target(source, target.schema)
-    offers = source.select(*keys, F.struct("*").alias(_INCOMING))
-    is_matched = F.col(_INCOMING).isNotNull()
-    new_values = {
-        name: F.when(is_matched & condition, incoming(name)).otherwise(F.col(name))
-        for name, condition in rules.items()
-    }
-    stored = lookup_join(target, offers, keys, nulls_match=nulls_match).withColumns(new_values)
-    return stored.drop(_INCOMING).unionByName(_unmatched(source, target, keys, nulls_match))
+    offers = source.selectExpr(*map(quoted, keys), f"struct(*) AS {_INCOMING}")
+
+    def new_value(name: str) -> str:
+        if name not in rules:
+            return quoted(name)
+        return f"if({_INCOMING} IS NOT NULL AND ({rules[name]}), {incoming(name)}, {quoted(name)}) AS {quoted(name)}"
+
+    if unknown := set(rules) - set(target.columns):
+        raise ValueError(f"the target has no columns {sorted(unknown)} to update")
+    stored = lookup_join(target, offers, keys, nulls_match=nulls_match).selectExpr(*map(new_value, target.columns))
+    return stored.unionByName(_unmatched(source, target, keys, nulls_match))
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,11 +95,15 @@ def repeated_keys(source: DataFrame, keys: Sequence[str], nulls_match: bool = Fa
     return matchable.groupBy(*keys).agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
 
 
+def _compare(names: Sequence[str], operator: str) -> str:
+    return f"struct({', '.join(map(incoming, names))}) {operator} struct({', '.join(map(quoted, names))})"
+
+
 def _unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str], nulls_match: bool) -> DataFrame:
     # An anti join may be pushed below the source's aggregate, which would then be computed twice.
-    stored_keys = target.select(*keys).distinct().withColumn("_stored", F.lit(True))
+    stored_keys = target.selectExpr(*map(quoted, keys)).distinct().selectExpr("*", "true AS _stored")
     if nulls_match:
         joined = lookup_join(source, stored_keys, keys, nulls_match=True)
     else:
         joined = source.join(stored_keys, list(keys), "left")
-    return joined.where(F.col("_stored").isNull()).select(*source.columns)
+    return joined.where("_stored IS NULL").drop("_stored")

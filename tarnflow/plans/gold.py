@@ -71,7 +71,8 @@ def incremental_gold(silver: Table, gold: Table, dataset: Dataset, at: datetime)
     """Recount only the groups with a silver row that was merged after gold's bookmark.
 
     The bookmark is part of gold's commit, so it advances exactly when the merge succeeds. A gold
-    table that has none yet starts from its greatest `calculated_at`.
+    table that has none yet starts from its greatest `calculated_at`. This relies on silver's
+    merges having ever later clocks, which sequenced ones do not.
 
     Returns:
         False if no silver row is new. Gold is then left as it is.

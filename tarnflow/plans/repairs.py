@@ -12,7 +12,7 @@ from tarnflow.datasets import STAMP, UPDATED_AT, Dataset
 from tarnflow.functions.clock import instant
 from tarnflow.functions.text import collapse_white_space
 from tarnflow.operators.aggregates import greatest_row, greatest_row_where
-from tarnflow.operators.columns import all_present, fields_of
+from tarnflow.operators.columns import all_present, fields_differ, fields_of
 from tarnflow.operators.joins import lookup_join
 from tarnflow.storage.day_table import DayTable
 from tarnflow.storage.scratch import materialize
@@ -72,7 +72,7 @@ def rollback_plan(records: DataFrame, dataset: Dataset, is_bad: Column) -> DataF
         greatest_row(*dataset.ranking).alias("_all"),
         greatest_row_where(~is_bad.eqNullSafe(True), *dataset.ranking).alias("_good"),
     )
-    differs = F.struct(*fields_of("_all", dataset.content)) != F.struct(*fields_of("_good", dataset.content))
+    differs = fields_differ("_all", "_good", dataset.content)
     action = F.when(F.col("_good").isNull(), "delete").when(differs, "restore")
     return contents.select(
         *dataset.keys,

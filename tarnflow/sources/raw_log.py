@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tarnflow.datasets import Dataset
 from tarnflow.functions.json_text import to_line
 from tarnflow.functions.text import is_blank
-from tarnflow.operators.columns import DATE_PARTS, rename_columns
+from tarnflow.operators.columns import DATE_PARTS, quoted, rename_columns
 from tarnflow.operators.json_records import parse_records
 from tarnflow.storage.files import Files
 from tarnflow.storage.loads import DESTINATION, Ledger, Report
@@ -22,6 +22,8 @@ from tarnflow.storage.loads import DESTINATION, Ledger, Report
 LINE = "line"
 SUFFIX = ".json"
 
+_PART_WIDTHS = {"year": 4, "month": 2, "day": 2}
+
 
 class DayRange(NamedTuple):
     """The days from `first` to `last`, both included."""
@@ -46,15 +48,16 @@ class RawLog:
         self._files = Files(spark, self.location)
 
     def day_folder(self) -> Column:
-        """The folder, relative to the location, for rows with zero-padded year, month and day."""
-        return F.concat_ws("/", F.lit(self.folder), *[F.concat(F.lit(f"{part}="), part) for part in DATE_PARTS])
+        """The folder, relative to the location, that a row's year, month and day columns name."""
+        year, month, day = [F.lpad(F.col(part).cast("string"), width, "0") for part, width in _PART_WIDTHS.items()]
+        return F.concat(F.lit(f"{self.folder}/year="), year, F.lit("/month="), month, F.lit("/day="), day)
 
     def write(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Append rows as JSON lines to the folders named by their year, month and day columns.
 
         All other columns become fields, null ones included. Returns the number of lines.
         """
-        fields = [F.col(f"`{name}`") for name in rows.columns if name not in DATE_PARTS]
+        fields = [quoted(name) for name in rows.columns if name not in DATE_PARTS]
         lines = rows.select(self.day_folder().alias(DESTINATION), to_line(*fields).alias(LINE))
         return self.land(lines, load_id)["lines"]
 
@@ -93,10 +96,12 @@ class RawLog:
         """The ledger's name for a load of this feed."""
         return f"{self.dataset.name}-{load_id or uuid4().hex}"
 
-    def lines(self, days: DayRange | None = None) -> DataFrame:
+    def lines(self, days: DayRange | None = None, file_info: bool = False) -> DataFrame:
         """Every `line` with the year, month and day of its folder.
 
-        With `days`, no other folder is even listed.
+        Args:
+            days: Read only these folders. No other is even listed.
+            file_info: Add the line's `file_name` and the `file_block_start` of its task.
 
         Raises:
             FileNotFoundError: If the log's folder is missing, which is not the same as empty.
@@ -107,7 +112,8 @@ class RawLog:
         folders = [self.root] if days is None else self._existing(days.days())
         found = self.spark.read.option("basePath", self.root).text(folders)
         parts = [(F.col(part) if part in found.columns else F.lit(None)).cast("int").alias(part) for part in DATE_PARTS]
-        return found.select(F.col("value").alias(LINE), *parts)
+        origin = ["_metadata.file_name", "_metadata.file_block_start"] if file_info else []
+        return found.select(F.col("value").alias(LINE), *parts, *origin)
 
     def read(self, days: DayRange | None = None, extra: T.StructType | None = None) -> DataFrame:
         """The records under the feed's schema plus any `extra` fields, with their folder's date."""

@@ -9,6 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tarnflow.operators.columns import quoted
+
 # Held while an entry is moved, so that a slow thread cannot set it back to an older state.
 LOCK = threading.RLock()
 
@@ -77,7 +79,7 @@ class Entry:
 
 
 def _identifier(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+    return ".".join(map(quoted, name.split(".")))
 
 
 def _text(value: str) -> str:

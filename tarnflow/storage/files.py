@@ -41,9 +41,9 @@ class Files:
 
     def move(self, source: str, target: str) -> None:
         """Rename to a path that does not exist yet and whose parent does."""
-        if self.exists(target):
+        if self._fs.exists(target_path := self._path(target)):
             raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), self._path(target)):
+        if not self._fs.rename(self._path(source), target_path):
             raise OSError(f"could not move {source} to {target}")
 
     def discard(self, own_folder: str) -> None:

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnflow.storage.files import Files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may get a temporary one."""
@@ -34,5 +41,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
+    _written_in_scope.get([]).append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove what `materialize` wrote inside. Results must have been stored by then."""
+    token = _written_in_scope.set([])
+    try:
+        yield
+    finally:
+        for folder in _written_in_scope.get():
+            Files(spark, folder).discard(folder)
+        _written_in_scope.reset(token)

@@ -78,6 +78,7 @@ class Table:
         self.name = name
         self._files = Files(spark, location)
         self.location = self._files.qualified(location)
+        self._commit_pattern = f"{self.location}/_commits/[0-9]*"
         self._entry = catalog.Entry(spark, name, self.location, properties or {}) if name else None
 
     @classmethod
@@ -86,17 +87,17 @@ class Table:
         return cls(spark, f"{layer}/{name}", f"{database}.{name}")
 
     def exists(self) -> bool:
-        return self._latest_folder() is not None
+        return self._files.last_match(self._commit_pattern) is not None
 
     def head(self) -> Commit:
         """The current commit."""
-        if (folder := self._latest_folder()) is None:
+        if (folder := self._files.last_match(self._commit_pattern)) is None:
             raise FileNotFoundError(f"there is no table at {self.location}")
         return self._commit_in(folder)
 
     def history(self) -> list[Commit]:
         """All commits, oldest first."""
-        return [self._commit_in(folder) for folder in self._files.glob(f"{self.location}/_commits/[0-9]*")]
+        return [self._commit_in(folder) for folder in self._files.glob(self._commit_pattern)]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows or those of a version. Later commits do not affect the result."""
@@ -214,9 +215,6 @@ class Table:
     def _commit_folder(self, version: int) -> str:
         return f"{self.location}/_commits/{version:012d}"
 
-    def _latest_folder(self) -> str | None:
-        return self._files.last_match(f"{self.location}/_commits/[0-9]*")
-
     def _commit_in(self, folder: str) -> Commit:
         return Commit.from_record(self._files.read_claim(folder))
 

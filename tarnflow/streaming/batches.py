@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.storage.files import Files
+from tarnflow.storage.scratch import scratch_scope
 
 
 class Batch(NamedTuple):
@@ -34,15 +35,15 @@ def start_batches(
     checkpoint: str,
     handle: Callable[[Batch], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to `handle` and records its progress afterwards."""
     files = Files(stream.sparkSession, checkpoint)
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # The id is tied to the checkpoint, so a stream that starts afresh is not taken for a replay.
-        handle(Batch(rows, files.read_json(f"{checkpoint}/metadata")["id"], number))
+        stream_id = files.read_json(f"{checkpoint}/metadata")["id"]
+        with scratch_scope(stream.sparkSession):
+            handle(Batch(rows, stream_id, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(on_batch).trigger(**trigger).start()
+    return stream.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=checkpoint)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.audits.runs import landed_late
-from tarnflow.datasets import Dataset
+from tarnflow.datasets import Dataset, schema_of
 from tarnflow.functions.clock import utc_date, utc_hour
 from tarnflow.operators.columns import with_stamp_time
 from tarnflow.plans.bronze import ingest_to_bronze
@@ -20,6 +20,9 @@ from tarnflow.streaming.batches import Batch, start_batches
 
 STAMP_DAY = "stamp_day"
 
+_VOLUME_COUNTS = dict.fromkeys(["records", "null_ids", "null_users", "late_records"], T.LongType())
+_VOLUME_SCHEMA = schema_of(hour_start=T.TimestampType(), **_VOLUME_COUNTS, last_landed_at=T.TimestampType())
+
 
 def land_responses(responses: DataFrame, log: RawLog, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Land a stream of responses, each exactly once. Failed ones are listed and stop nothing."""
@@ -59,16 +62,24 @@ def drop_redeliveries(
 def monitor_volume(records: DataFrame, monitor: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep a table of each hourly load's posts, null keys and late arrivals up to date.
 
-    Posts without a valid stamp share a null hour. The state is one row per hour, so it needs no
-    watermark and no post is ever dropped for being late.
+    Posts without a valid stamp share a null hour. Each batch is added to the table's totals in a
+    commit that also records the batch, so no post is counted twice or dropped for being late.
     """
-    timed = with_stamp_time(records, "stamp")
-    hours = timed.groupBy(utc_hour("stamp").alias("hour_start")).agg(
-        F.count("*").alias("records"),
-        F.count_if(F.col("id").isNull()).alias("null_ids"),
-        F.count_if(F.col("user_id").isNull()).alias("null_users"),
-        F.count_if(landed_late("stamp")).alias("late_records"),
-        F.max(LANDED_AT).alias("last_landed_at"),
-    )
-    monitor.ensure(hours.schema)
-    return start_batches(hours, checkpoint, lambda batch: monitor.overwrite(batch.rows), every, "complete")
+
+    def add(batch: Batch) -> None:
+        timed = with_stamp_time(batch.rows, "stamp")
+        arrived = timed.groupBy(utc_hour("stamp").alias("hour_start")).agg(
+            F.count("*").alias("records"),
+            F.count_if(F.col("id").isNull()).alias("null_ids"),
+            F.count_if(F.col("user_id").isNull()).alias("null_users"),
+            F.count_if(landed_late("stamp")).alias("late_records"),
+            F.max(LANDED_AT).alias("last_landed_at"),
+        )
+        monitor.rewrite(lambda stored: totals(stored.unionByName(arrived)), "add", batch.bookmark)
+
+    def totals(hours: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in _VOLUME_COUNTS]
+        return hours.groupBy("hour_start").agg(*sums, F.max("last_landed_at").alias("last_landed_at"))
+
+    monitor.ensure(_VOLUME_SCHEMA)
+    return start_batches(records, checkpoint, add, every)

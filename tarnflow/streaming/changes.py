@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.datasets import STAMP, Dataset, schema_of
-from tarnflow.operators.columns import all_present, fields_of
+from tarnflow.operators.columns import all_present, fields_differ, fields_of
 from tarnflow.operators.history import change_type
 from tarnflow.operators.merge import upsert
 from tarnflow.operators.timeline import Timeline, max_before, running_sum
@@ -56,7 +56,7 @@ class ChangeFeed:
 
     def _steps(self, records: DataFrame) -> DataFrame:
         """The arrivals that became their key's state, whether they `changed` it, and its version."""
-        keys, content = list(self.dataset.keys), self.dataset.content
+        keys = list(self.dataset.keys)
         placed = records.where(all_present([*keys, LANDED_AT]))
         arrivals = placed.select(*keys, LANDED_AT, F.struct(*self.dataset.ranking).alias("record"))
         # A stored state has no landing time, which places it before all of its key's arrivals.
@@ -68,7 +68,7 @@ class ChangeFeed:
             merge_ties=[F.max("record").alias("record"), F.max("version").alias("stored_version")],
         )
         record, before, is_arrival = F.col("record"), F.col("before"), F.col(LANDED_AT).isNotNull()
-        differs = F.struct(*fields_of("record", content)) != F.struct(*fields_of("before", content))
+        differs = fields_differ("record", "before", self.dataset.content)
         steps = (
             timeline.scan(before=max_before(record))
             .where(before.isNull() | (record > before))

@@ -18,7 +18,7 @@ from tarnflow.functions.clock import now
 from tarnflow.operators.aggregates import count_by, greatest_row
 from tarnflow.operators.columns import add_audit_timestamp, all_present, fields_of
 from tarnflow.operators.history import SEEN_AT, dated, first_and_last, state_columns
-from tarnflow.operators.merge import UpdateRules, always, if_earlier, if_not_older, incoming, upsert
+from tarnflow.operators.merge import UpdateRules, always, if_earlier, if_not_older, upsert
 from tarnflow.plans.silver import latest_records
 from tarnflow.sources.raw_log import RawLog
 from tarnflow.storage.table import Table
@@ -79,7 +79,7 @@ def maintain_state(
     `first_seen`. The table ends up equal to `state_as_of` over all the records.
     """
     rules = {
-        **if_earlier([*dataset.fixed, "first_seen", FIRST_CONTENT], "first_seen", [FIRST_CONTENT, *dataset.fixed]),
+        **if_earlier([*dataset.fixed, "first_seen", FIRST_CONTENT], ["first_seen"], [FIRST_CONTENT, *dataset.fixed]),
         **if_not_older([*dataset.content, "last_seen"], by=["last_seen", *dataset.content]),
     }
 
@@ -109,7 +109,7 @@ def maintain_layers(
     """
     place = F.struct(*arrival).alias("place")
     rules = {
-        **dict.fromkeys([*dataset.fixed, STAMP, FIRST_ARRIVAL], incoming(FIRST_ARRIVAL) < F.col(FIRST_ARRIVAL)),
+        **if_earlier([*dataset.fixed, STAMP, FIRST_ARRIVAL], by=[FIRST_ARRIVAL]),
         **if_not_older([*dataset.content, LAST_ARRIVAL], by=[LAST_ARRIVAL]),
     }
 

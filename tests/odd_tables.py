@@ -77,11 +77,12 @@ TEXTS = [None, "", " ", "a", "A", "a ", "\t b\r\n", 'q"\\n', "\u00e9", "e\u0301"
 USERS = [None, 0, -5, 17, 17, 17, 2**63 - 1, *range(100, 112)]
 BAD_STAMPS = [None, "", "0000-00-00T00:00:00", "2024-02-30T00:00:00", "2024-01-20 10:00:00", "2024-01-20T10:00:00.5"]
 
-# The moments at which queries cut, each with its neighbours, and a few others.
+# The moments at which queries cut, each with its neighbours, and a few others. Read as a local
+# time, the last would not exist in Los Angeles.
 _CUTS = [utc(2024, 1, 18), utc(2024, 1, 25), utc(2024, 1, 29), utc(2024, 2, 1), utc(2024, 2, 5), utc(2024, 2, 8)]
 MOMENTS = [
     *[cut + timedelta(microseconds=step) for cut in _CUTS for step in (-1, 0, 1)],
-    *[utc(2023, 12, 31, 23), utc(2024, 1, 18, 1), utc(2024, 2, 5, 12), utc(2024, 2, 22), utc(2024, 3, 10, 10)],
+    *[utc(2023, 12, 31, 23), utc(2024, 1, 18, 1), utc(2024, 2, 5, 12), utc(2024, 2, 22), utc(2024, 3, 10, 2)],
 ]
 
 

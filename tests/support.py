@@ -63,17 +63,16 @@ def final_plan(rows: DataFrame) -> str:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in a fixed order, with timestamps in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return in_order(zip(*[column.to_pylist() for column in table.columns]))
+    return in_order(zip(*[column.to_pylist() for column in _as_arrow(result).columns]))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted((tuple(map(_in_utc, row)) for row in rows), key=_sort_key)
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """The same columns, types and rows. Only floating-point values may differ, by rounding."""
-    actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
+    actual, expected = _as_arrow(result), connection.sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert [_kind(t) for t in actual.schema.types] == [_kind(t) for t in expected.schema.types]
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
@@ -82,6 +81,10 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
         assert got == wanted or all(map(_close, got, wanted)), f"{got} instead of {wanted}"
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _in_utc(value):
     return value.astimezone(timezone.utc) if isinstance(value, datetime) and value.tzinfo else value
 

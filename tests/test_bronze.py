@@ -17,6 +17,7 @@ from tarnflow.functions.clock import utc
 from tarnflow.plans import compaction, log_copies
 from tarnflow.plans.bronze import FailedFetchError, ingest_to_bronze
 from tarnflow.sources.captures import restore_files
+from tarnflow.sources.raw_log import LINE
 from tarnflow.storage.files import Files
 from tarnflow.storage.loads import DESTINATION
 from tests.support import frame, in_order, post, responses, rows_of
@@ -179,7 +180,7 @@ class TestCompaction:
 
     def test_a_faulty_rewrite_replaces_nothing(self, log, monkeypatch, tmp_path):
         before = landed(tmp_path)
-        monkeypatch.setattr(compaction, "_in_planned_files", lambda lines, plans: lines.distinct())
+        monkeypatch.setattr(compaction, "_in_planned_files", lambda lines, _: lines[DESTINATION, LINE].distinct())
         with pytest.raises(compaction.CompactionError):
             compaction.compact(log)
         assert landed(tmp_path) == before

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarnflow import POSTS, DayRange, Table, run_layers
 from tarnflow.audits.quality import QualityGateError, merge_if_unambiguous, publish_through_gate, standard_rules
+from tarnflow.audits.reconciliation import trace_keys
 from tarnflow.functions.clock import utc
 from tarnflow.operators.aggregates import EmptySourceError
 from tarnflow.operators.history import state_as_of, thin
@@ -91,6 +92,8 @@ def test_a_restarted_run_repeats_only_what_had_not_finished(spark, layers, monke
     for _ in range(2):
         assert rows_of(run_layers(layers, second, T2)) == in_order([(1, 2, T2), (None, 0, T2)])
     assert layers.bronze.read().count() == layers.silver.read().count() == 3
+    traced = trace_keys(layers.bronze.read(), layers.silver.read(), layers.gold.read(), POSTS)
+    assert rows_of(traced.select("id", "landed_records", "post_count")) == [(1, 1, 2), (2, 1, 2)]
 
 
 def test_incremental_gold_advances_only_with_a_commit(spark, layers, monkeypatch):

@@ -1,46 +1,48 @@
-"""Every query with an exact result equals its SQL."""
+"""Every query with an exact result equals its SQL, on captured, odd and empty tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tarnflow.queries import audits, gold, medallion, silver, streams
 from tarnflow.settings import MAX_INLINE_TIMES, MIN_SLICE_ROWS
 from tests.expected import EXACT_QUERIES
 from tests.support import assert_matches_sql, connect, data_dir
 
 SQL = dict(EXACT_QUERIES)
 
-each_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-
-
-@each_query
-def test_on_captured_tables(spark, query):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(query(spark, folder), connect(folder), SQL[query])
-
-
-@each_query
-def test_on_odd_tables_with_hot_keys_split_in_another_time_zone(spark, configure, odd_dir, query):
-    configure({MIN_SLICE_ROWS.name: 8, MAX_INLINE_TIMES.name: 3, "spark.sql.session.timeZone": "America/Los_Angeles"})
-    assert_matches_sql(query(spark, odd_dir), connect(odd_dir), SQL[query])
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        medallion.medallion_end_to_end,
-        silver.incremental_silver,
-        silver.silver_backfill,
-        gold.gold_daily_snapshots,
-        gold.author_transfer_groups,
-        audits.silver_quality_gate,
-        audits.layer_freshness,
-        audits.missed_ingestion_hours,
-        audits.infer_feed_schema,
-        streams.stream_change_feed,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), connect(empty_dir), SQL[query])
+# On the odd tables the queries also take the paths meant for large data, far from UTC.
+SETTINGS = {
+    "captured": {},
+    "odd": {MIN_SLICE_ROWS.name: 8, MAX_INLINE_TIMES.name: 3, "spark.sql.session.timeZone": "America/Los_Angeles"},
+    "empty": {},
+}
+
+
+@pytest.fixture(scope="module")
+def folders(odd_dir, empty_dir):
+    return {"captured": data_dir("sf0.01"), "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Runs the selected cases several at a time, since one small query leaves most cores idle."""
+    sessions = {tables: spark.newSession() for tables in SETTINGS}
+    for tables, settings in SETTINGS.items():
+        for name, value in settings.items():
+            sessions[tables].conf.set(name, str(value))
+
+    def run(query, tables: str):
+        return query(sessions[tables], folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query_equals_its_sql(results, folders, query, tables):
+    assert_matches_sql(results[query, tables].result(), connect(folders[tables]), SQL[query])

@@ -142,6 +142,11 @@ def test_replacing_days_touches_no_other_day(spark, tmp_path):
     assert rows_of(table.read()) == in_order([(None, "old"), (days[0], "old"), (days[1], "new")])
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    stored = scratch.materialize(spark.range(3), "test")
-    assert all(spark.conf.get(scratch.CHECKPOINT_DIR) in path for path in stored.inputFiles())
+def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
+    files = Files(spark, shared := spark.conf.get(scratch.CHECKPOINT_DIR))
+    lasting = scratch.materialize(spark.range(3), "test").inputFiles()
+    with scratch.scratch_scope(spark):
+        passing = scratch.materialize(spark.range(3), "test").inputFiles()
+        assert all(shared in path and files.exists(path) for path in lasting + passing)
+    assert all(map(files.exists, lasting))
+    assert not any(map(files.exists, passing))
