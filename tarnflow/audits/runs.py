@@ -163,4 +163,4 @@ def _publication_times(publishing: DataFrame) -> DataFrame:
 
 def _by_first_reader(records: DataFrame, commits: DataFrame, dataset: Dataset) -> DataFrame:
     keyed = records.select(*dataset.record_schema.names, LANDED_AT).where(all_present(dataset.keys))
-    return with_next_time(keyed, LANDED_AT, commits, READ_AT).where(F.col(READ_AT).isNotNull()).drop(LANDED_AT)
+    return with_next_time(keyed, LANDED_AT, commits, READ_AT, "inner").drop(LANDED_AT)

@@ -67,6 +67,15 @@ def parse_stamp(stamp: Column | str) -> Column:
     return F.when(well_formed, F.concat(stamp, F.lit("Z")).try_cast("timestamp"))
 
 
+def stamped_by(stamp: str, moment: datetime) -> Column:
+    """For a valid stamp, whether it is at or before a moment.
+
+    Stamps sort as text as they do in time. Comparing the text lets a scan skip later data.
+    """
+    wall_clock = EPOCH.replace(tzinfo=None) + timedelta(microseconds=epoch_micros(moment))
+    return F.col(stamp) <= wall_clock.isoformat(timespec="microseconds")
+
+
 def format_stamp(time: Column | str) -> Column:
     """A timestamp as a stamp: six fractional digits, or none on a whole second."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

@@ -44,8 +44,11 @@ def is_one_value(text: Column) -> Column:
 
 
 def elements(array_text: Column) -> Column:
-    """The elements of a JSON array: strings decoded, everything else as compact JSON text."""
-    return F.from_json(array_text, T.ArrayType(T.StringType()), STRICT)
+    """The elements of a JSON array: strings decoded, the others as compact JSON text.
+
+    A text that does not begin with a complete array is an error.
+    """
+    return F.from_json(array_text, T.ArrayType(T.StringType()), {**STRICT, "mode": "FAILFAST"})
 
 
 def field_names(object_text: Column) -> Column:

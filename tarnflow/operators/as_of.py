@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +14,28 @@ from tarnflow.operators.timeline import Timeline, latest
 from tarnflow.settings import MAX_INLINE_TIMES
 
 
-def with_next_time(rows: DataFrame, time: str, events: DataFrame, event_time: str) -> DataFrame:
+def with_next_time(
+    rows: DataFrame,
+    time: str,
+    events: DataFrame,
+    event_time: str,
+    how: Literal["left", "inner"] = "left",
+) -> DataFrame:
     """Add the column `event_time`: the least one in `events` at or after the row's `time`.
 
-    It is null if there is none. A short list of events is searched in place, without moving the
-    rows. A longer one is merged with the rows' distinct times in one ordered scan.
+    A row without one gets null, or with 'inner' is left out. A short list of events is searched
+    in place, without moving the rows. A longer one is merged with the rows' distinct times in
+    one ordered scan.
     """
     events = events.select(event_time).where(F.col(event_time).isNotNull())
     limit = MAX_INLINE_TIMES.of(rows.sparkSession)
     listed = events.select(F.unix_micros(event_time).alias("micros")).orderBy("micros").limit(limit + 1).collect()
     if len(listed) > limit:
-        return lookup_join(rows, _next_by_scan(rows, time, events, event_time), [time])
+        matches = _next_by_scan(rows, time, events, event_time).where(F.col(event_time).isNotNull())
+        return lookup_join(rows, matches, [time], how)
+    if how == "inner":
+        # A plain comparison, which lets the scan skip what came after the last event.
+        rows = rows.where(F.col(time) <= F.timestamp_micros(F.lit(listed[-1].micros if listed else None)))
     ascending = array_literal([row.micros for row in listed], "bigint")
     found = F.get(ascending, count_below(ascending, len(listed), F.unix_micros(time)))
     return evaluate_once(rows, event_time, F.when(F.col(time).isNotNull(), F.timestamp_micros(found)))

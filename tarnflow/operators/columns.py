@@ -88,4 +88,4 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame that, unlike one made from a list, never starts a Python worker."""
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.datasets import STAMP, UPDATED_AT, Dataset
-from tarnflow.functions.clock import instant, parse_stamp
+from tarnflow.functions.clock import instant, parse_stamp, stamped_by
 from tarnflow.operators.aggregates import dedup_by_key, earliness, greatest_row, greatest_row_where
 from tarnflow.operators.columns import all_present, fields_of, with_stamp_time
 from tarnflow.operators.timeline import Scan, Timeline, earliest, following, latest, max_before, previous, running_sum
@@ -66,13 +66,13 @@ def state_columns(dataset: Dataset, time: str = SEEN_AT) -> list[Column]:
 
 def state_as_of(log: DataFrame, dataset: Dataset, moment: datetime) -> DataFrame:
     """The table at a moment, inclusive, had it been merged after every batch."""
-    known = dated(log, dataset).where(F.col(SEEN_AT) <= instant(moment))
+    known = dated(log.where(stamped_by(STAMP, moment)), dataset)
     return first_and_last(known, dataset.keys, SEEN_AT, _values(dataset)).select(*state_columns(dataset))
 
 
 def snapshot_diff(log: DataFrame, dataset: Dataset, earlier: datetime, later: datetime) -> DataFrame:
     """The net inserts and updates that turn the state at one moment into that at a later one."""
-    known = dated(log, dataset).where(F.col(SEEN_AT) <= instant(later))
+    known = dated(log.where(stamped_by(STAMP, later)), dataset)
     content = F.struct(*dataset.content).alias("content")
     states = known.groupBy(*dataset.keys).agg(
         greatest_row_where(F.col(SEEN_AT) <= instant(earlier), SEEN_AT, content)["content"].alias("_before"),

@@ -16,7 +16,8 @@ def explode_payload(rows: DataFrame, payload: str, keep_empty: bool = False) ->
     """Replace a column of JSON arrays by one row per element, as compact JSON text in `record`.
 
     No schema is imposed: unknown, nested and null fields all survive, and 5.0 stays distinct
-    from 5. With `keep_empty`, a row without elements stays, with a null record.
+    from 5. With `keep_empty`, a row without elements stays, with a null record. A broken payload
+    fails the query, so pass responses through `accepted_payloads` first.
     """
     explode = F.explode_outer if keep_empty else F.explode
     return rows.select("*", explode(json_text.elements(F.col(payload))).alias(RECORD)).drop(payload)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, time
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.datasets import POSTS
-from tarnflow.functions.clock import utc_date
+from tarnflow.datasets import POSTS, STAMP
+from tarnflow.functions.clock import stamped_by, utc_date
 from tarnflow.operators.aggregates import greatest_row
 from tarnflow.operators.columns import all_present, with_stamp_time
 from tarnflow.operators.components import connected_components
@@ -29,8 +31,9 @@ def daily_snapshots(records: DataFrame, days: DayRange) -> DataFrame:
     the quiet ones between them are filled in afterwards.
     """
     first, last = F.lit(days.first), F.lit(days.last)
-    credited = first_sightings(records, POSTS).select("user_id", utc_date(SEEN_AT).alias("day"))
-    gains = credited.where(F.col("day") <= last).groupBy("user_id", F.greatest("day", first).alias("since")).agg(
+    known = records.where(stamped_by(STAMP, datetime.combine(days.last, time.max)))
+    credited = first_sightings(known, POSTS).select("user_id", utc_date(SEEN_AT).alias("day"))
+    gains = credited.groupBy("user_id", F.greatest("day", first).alias("since")).agg(
         F.count("*").alias("gained"), F.count_if(F.col("day") >= first).alias("new")
     )
     # An author has at most one row per snapshot day here.

@@ -56,7 +56,8 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
         self.root = scratch_folder(spark, "workspace")
-        self.layers = Layers.under(spark, dataset, self.root, f"workspace_{uuid4().hex}")
+        self.database = f"workspace_{uuid4().hex}"
+        self.layers = Layers.under(spark, dataset, self.root, self.database)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

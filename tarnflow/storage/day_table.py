@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,7 @@ from pyspark.sql import types as T
 
 from tarnflow.operators.columns import align_to_target, no_rows
 from tarnflow.storage.files import Files
-from tarnflow.storage.loads import DESTINATION, Ledger, Report
-
-# The folder name that Spark reads as a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from tarnflow.storage.loads import DESTINATION, NULL_PARTITION, Ledger, Report
 
 
 class DayTable:
@@ -31,15 +29,14 @@ class DayTable:
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows, all or none. A load with a name is added once, however often it is offered."""
-        self._load(rows, load_id, replaces=())
+        self._ledger.append_once(load_id or uuid4().hex, partial(self._write, rows))
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make `rows` the content of the given days, even if they are none. Other days stay."""
-        days = list(days)
-        self._ledger.settle()
+        days, turn = list(days), self._ledger.next_turn()
         old = [path for day in days for path in self._files.glob(f"{self.location}/data/{self.day}={day}/part-*")]
         replaced = [path.removeprefix(f"{self.location}/") for path in old]
-        self._load(rows.where(F.col(self.day).isin(days)), None, replaced)
+        self._ledger.replace(turn, replaced, partial(self._write, rows.where(F.col(self.day).isin(days))))
 
     def read(self) -> DataFrame:
         """All rows. A filter on the day column keeps the other folders from being read."""
@@ -48,17 +45,13 @@ class DayTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.location}/data").select(*self.schema.names)
 
-    def _load(self, rows: DataFrame, load_id: str | None, replaces: Sequence[str]) -> None:
+    def _write(self, rows: DataFrame, path: str) -> Report:
         placed = align_to_target(rows, self.schema)
         if self.day is None:
             placed = placed.withColumn(DESTINATION, F.lit("data"))
         else:
-            value = F.coalesce(F.col(self.day).cast("string"), F.lit(_NULL_PARTITION))
+            value = F.coalesce(F.col(self.day).cast("string"), F.lit(NULL_PARTITION))
             placed = placed.withColumn(DESTINATION, F.concat(F.lit(f"data/{self.day}="), value)).drop(self.day)
             placed = placed.hint("rebalance", DESTINATION)
-
-        def write(path: str) -> Report:
-            placed.write.partitionBy(DESTINATION).parquet(path)
-            return {}
-
-        self._ledger.append_once(load_id or uuid4().hex, write, replaces=replaces)
+        placed.write.partitionBy(DESTINATION).parquet(path)
+        return {}

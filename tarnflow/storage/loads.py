@@ -22,27 +22,27 @@ from tarnflow.storage.files import Files
 # The column by which a load is partitioned. It holds each row's folder, relative to the root.
 DESTINATION = "destination"
 
+# The folder name by which Spark stands for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 Report = dict[str, Any]
 
 _PARALLEL_MOVES = 8
 
 
+class ReplacementConflictError(RuntimeError):
+    """Two jobs tried to replace files at the same time. The one that lost may simply run again."""
+
+
 class Ledger:
-    """The loads of the tree under `root`. Its own files are kept in `root/_loads`."""
+    """The loads of the tree under `root`. Paths are relative to it; its own files are in `_loads`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
         self._ledger = f"{self.root}/_loads"
 
-    def append_once(
-        self,
-        load_id: str,
-        write: Callable[[str], Report],
-        *,
-        suffix: str | None = None,
-        replaces: Sequence[str] = (),
-    ) -> Report:
+    def append_once(self, load_id: str, write: Callable[[str], Report], suffix: str | None = None) -> Report:
         """Add a load unless it was added before, and return its report.
 
         Args:
@@ -51,10 +51,39 @@ class Ledger:
                 small report. It is not called for a recorded load; if it raises, nothing lands.
             suffix: The extension that the files get. A destination that ends in it is not a
                 folder but the name of the one file written for it.
-            replaces: The files, relative to the root, whose place the load takes. They are kept
-                under `root/_replaced`.
         """
-        entry = f"load-{quote(load_id, safe='')}"
+        return self._add(f"load-{quote(load_id, safe='')}", write, suffix, replaces=[])
+
+    def next_turn(self) -> int:
+        """The number of the next `replace`. Take it before listing the files to be replaced."""
+        turn = len(self._files.glob(f"{self._ledger}/replacement-*"))
+        self.settle()
+        return turn
+
+    def replace(self, turn: int, old: Sequence[str], write: Callable[[str], Any], suffix: str | None = None) -> None:
+        """Add a load in place of the `old` files, which are kept under `root/_replaced`.
+
+        Raises:
+            ReplacementConflictError: If another replacement took this turn, since the files may
+                then be gone already. Nothing has been changed by this one.
+        """
+        ours = {"writer": uuid4().hex}
+
+        def signed(path: str) -> Report:
+            write(path)
+            return ours
+
+        if self._add(f"replacement-{turn}", signed, suffix, list(old)) != ours:
+            raise ReplacementConflictError(f"another job replaced files under {self.root} meanwhile")
+
+    def settle(self) -> None:
+        """Finish the loads that were recorded but stopped before all their files were in place."""
+        for staged in self._files.glob(f"{self._ledger}/staged-*"):
+            entry = posixpath.basename(staged).split("-", 2)[2]
+            if self._files.exists(f"{self._ledger}/{entry}"):
+                self._finish(entry)
+
+    def _add(self, entry: str, write: Callable[[str], Report], suffix: str | None, replaces: list[str]) -> Report:
         if self._files.exists(f"{self._ledger}/{entry}"):
             return self._finish(entry)
         staged = f"staged-{uuid4().hex}-{entry}"
@@ -64,19 +93,12 @@ class Ledger:
         except Exception:
             self._files.discard(f"{self._ledger}/{staged}")
             raise
-        record = {"staged": staged, "suffix": suffix, "replaces": list(replaces), "report": report}
+        record = {"staged": staged, "suffix": suffix, "replaces": replaces, "report": report}
         self._files.claim(f"{self._ledger}/{entry}", record)
         report = self._finish(entry)
         self._files.discard(f"{self._ledger}/{staged}")
         return report
 
-    def settle(self) -> None:
-        """Finish the loads that were recorded but stopped before all their files were in place."""
-        for staged in self._files.glob(f"{self._ledger}/staged-*"):
-            entry = posixpath.basename(staged).split("-", 2)[2]
-            if self._files.exists(f"{self._ledger}/{entry}"):
-                self._finish(entry)
-
     def _finish(self, entry: str) -> Report:
         record = self._files.read_claim(f"{self._ledger}/{entry}")
         staged, done = record["staged"], f"{self._ledger}/{entry}/done"
@@ -89,6 +111,8 @@ class Ledger:
         return record["report"]
 
     def _check_destinations(self, staged: str) -> None:
+        if self._files.exists(f"{self._ledger}/{staged}/{DESTINATION}={NULL_PARTITION}"):
+            raise ValueError(f"some rows for {self.root} have no destination, such as for want of a date")
         for partition in self._files.glob(f"{self._ledger}/{staged}/{DESTINATION}=*..*"):
             if ".." in _destination(partition).split("/"):
                 raise ValueError(f"{_destination(partition)!r} lies outside {self.root}")

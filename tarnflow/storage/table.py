@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tarnflow.functions.clock import epoch_micros, now
-from tarnflow.operators.columns import align_to_target
+from tarnflow.operators.columns import align_to_target, no_rows
 from tarnflow.storage import catalog
 from tarnflow.storage.files import Files
 
@@ -29,6 +29,8 @@ Bookmark = Mapping[str, Any]
 
 MAX_ATTEMPTS = 20
 
+_EMPTY_FOLDER = "data-empty"
+
 
 class CommitConflictError(RuntimeError):
     """Other writers committed first."""
@@ -120,8 +122,8 @@ class Table:
     def ensure(self, schema: T.StructType) -> Table:
         """Create the table without rows unless it exists. Stored rows are never affected."""
         if not self.exists():
-            self._files.make_folder(f"{self.location}/data-empty")
-            self._try_commit(Commit(0, "create", "data-empty", schema.toNullable()))
+            self._files.make_folder(f"{self.location}/{_EMPTY_FOLDER}")
+            self._try_commit(Commit(0, "create", _EMPTY_FOLDER, schema.toNullable()))
         return self.register()
 
     def adopt(self, parquet_path: str, schema: T.StructType) -> Table:
@@ -227,6 +229,9 @@ class Table:
         return commit.folder if "/" in commit.folder else f"{self.location}/{commit.folder}"
 
     def _rows(self, commit: Commit) -> DataFrame:
+        if commit.folder == _EMPTY_FOLDER:
+            # Known to be empty, it lets the optimizer drop the joins of a first merge.
+            return no_rows(self.spark, commit.schema)
         return self.spark.read.schema(commit.schema).parquet(self._path(commit))
 
 

@@ -54,7 +54,11 @@ def drop_redeliveries(
         same_day = F.col(STAMP_DAY).isin([day for day in days if day])
         if None in days:
             same_day |= F.col(STAMP_DAY).isNull()
-        output.append(arrived.subtract(output.read().where(same_day)), batch.load_id)
+        passed = output.read().where(same_day)
+        # One aggregate drops the copies within the batch and those of earlier records alike.
+        both = arrived.withColumn("_new", F.lit(True)).unionByName(passed.withColumn("_new", F.lit(False)))
+        distinct = both.groupBy(*output.schema.names).agg(F.every("_new").alias("_new"))
+        output.append(distinct.where(F.col("_new")), batch.load_id)
 
     return start_batches(records, checkpoint, append_new, every)
 

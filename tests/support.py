@@ -44,7 +44,7 @@ def stamp(moment: datetime) -> str:
     return moment.replace(tzinfo=None).isoformat()
 
 
-def responses(spark: SparkSession, fetched_at: datetime, *payloads: list | str | None) -> DataFrame:
+def responses(spark: SparkSession, fetched_at: datetime | None, *payloads: list | str | None) -> DataFrame:
     """Answers with status 200. A list stands for its JSON text."""
     texts = [json.dumps(payload) if isinstance(payload, list) else payload for payload in payloads]
     rows = [(number, fetched_at, 200, text) for number, text in enumerate(texts)]
@@ -55,10 +55,14 @@ def post(user_id: int | None, post_id: int | None, title: str | None = "t", body
     return {"userId": user_id, "id": post_id, "title": title, "body": body}
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was carried out."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows).split("\n+- == Initial Plan ==")[0]
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

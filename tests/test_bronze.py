@@ -19,7 +19,8 @@ from tarnflow.plans.bronze import FailedFetchError, ingest_to_bronze
 from tarnflow.sources.captures import restore_files
 from tarnflow.sources.raw_log import LINE
 from tarnflow.storage.files import Files
-from tarnflow.storage.loads import DESTINATION
+from tarnflow.storage.loads import DESTINATION, ReplacementConflictError
+from tarnflow.storage.scratch import materialize
 from tests.support import frame, in_order, post, responses, rows_of
 
 NOON = utc(2024, 1, 31, 12)
@@ -134,6 +135,12 @@ def test_nothing_lands_outside_the_location(spark, layers):
         layers.bronze.land(frame(spark, f"{DESTINATION} string, line string", [("raw/../../elsewhere", "{}")]))
 
 
+def test_a_response_without_a_time_is_refused_rather_than_misplaced(spark, layers, tmp_path):
+    with pytest.raises(ValueError, match="no destination"):
+        ingest_to_bronze(layers.bronze, responses(spark, None, [post(1, 1)]))
+    assert landed(tmp_path, "") == {}
+
+
 def test_screening_accounts_for_every_line(spark, tmp_path):
     good = json.dumps({**post(1, 2), "_ingestion_time": "2024-01-01T00:00:00"})
     lines = frame(spark, "line string", [(good,), (good,), (" ",), ("{cut",), (good.replace('"t"', "7"),)])
@@ -178,6 +185,20 @@ class TestCompaction:
             compaction.compact(log)
         assert rows_of(log.lines()) == self.all_lines()
 
+    def test_of_two_overlapping_compactions_only_one_takes_effect(self, log, monkeypatch):
+        arrange = compaction._in_planned_files
+
+        def overtaken(lines, plans):
+            monkeypatch.undo()
+            arranged = materialize(arrange(lines, plans), "test")
+            compaction.compact(log)
+            return arranged
+
+        monkeypatch.setattr(compaction, "_in_planned_files", overtaken)
+        with pytest.raises(ReplacementConflictError):
+            compaction.compact(log)
+        assert rows_of(log.lines()) == self.all_lines()
+
     def test_a_faulty_rewrite_replaces_nothing(self, log, monkeypatch, tmp_path):
         before = landed(tmp_path)
         monkeypatch.setattr(compaction, "_in_planned_files", lambda lines, _: lines[DESTINATION, LINE].distinct())

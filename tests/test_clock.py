@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tarnflow.functions.clock import format_stamp, parse_stamp, utc, utc_date, utc_hour
+from tarnflow.functions.clock import format_stamp, parse_stamp, stamped_by, utc, utc_date, utc_hour
 from tests.support import frame, in_order, rows_of
 
 ZONES = ["UTC", "America/Los_Angeles", "Asia/Kathmandu"]
@@ -38,6 +38,13 @@ def test_stamps_dates_and_hours_are_utc_in_any_session(spark, configure, zone):
     )
 
 
+def test_comparing_stamps_as_text_agrees_with_their_times(spark):
+    forms = [(m, m.replace(tzinfo=None).isoformat(timespec=spec)) for m in MOMENTS for spec in ("auto", "microseconds")]
+    stamps = frame(spark, "time timestamp, stamp string", forms)
+    result = stamps.select("time", *[stamped_by("stamp", moment) for moment in MOMENTS])
+    assert rows_of(result) == in_order((time, *[time <= moment for moment in MOMENTS]) for time, _ in forms)
+
+
 def test_only_real_times_in_the_exact_format_are_stamps(spark):
     valid = ["2024-02-29T23:59:59", "2024-01-01T00:00:00.000000", "0001-01-01T00:00:00", "9999-12-31T23:59:59.999999"]
     invalid = [

@@ -6,6 +6,7 @@ import json
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,6 +134,12 @@ def test_setting_a_member_replaces_it_and_keeps_all_else(spark):
     assert not any("\n" in line for line in lines)
 
 
+@pytest.mark.parametrize("payload", ['[{"id": 1}, {cut', '{"id": 1}'])
+def test_exploding_a_broken_payload_is_an_error(spark, payload):
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        explode_payload(frame(spark, "payload string", [(payload,)]), "payload").collect()
+
+
 def test_nested_fields_are_null_only_where_they_are_mistyped(spark):
     schema = T.StructType.fromDDL("tags array<string>, inner struct<n: int>, counts map<string, bigint>, score double")
     lines = [
@@ -148,6 +155,15 @@ def test_nested_fields_are_null_only_where_they_are_mistyped(spark):
     ]
 
 
+def test_very_long_texts_are_processed_whole(spark):
+    body = 'a "quoted" line\n\\' * 100_000
+    records = [{"id": 1, "at": "old", "body": body}]
+    rows = explode_payload(frame(spark, "payload string", [(json.dumps(records),)]), "payload")
+    lines = rows.select(json_text.set_member(F.col("record"), "at", F.lit("new")).alias("line"))
+    assert rows_of(parse_records(lines, "line", POSTS.fields).select("body")) == [(body,)]
+    assert rows_of(explode_members(lines, "line").select("name")) == [("at",), ("body",), ("id",)]
+
+
 def test_schema_inference_reaches_any_depth(spark):
     payload = '[{"a": {"b": [[{"c": 1, "c": "{}"}], []]}, "n": 1, "z": null}, {"a": {"b": null}, "n": 1.5, "": "[1]"}]'
     assert rows_of(infer_schema(responses(spark, utc(2024, 1, 1), payload, payload, "[{"))) == in_order(

@@ -16,7 +16,7 @@ from tarnflow.plans.bronze import ingest_to_bronze
 from tarnflow.plans.silver import latest_records
 from tarnflow.queries import history, steps
 from tarnflow.sources.layouts import Layout, evolve_partitions
-from tests.support import data_dir, final_plan, frame, post, responses, rows_of
+from tests.support import data_dir, final_plan, frame, physical_plan, post, responses, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -38,10 +38,15 @@ def test_a_merge_reads_and_parses_the_log_once(spark, configure, layers, setting
     assert "Python" not in plan
 
 
+def test_a_first_merge_needs_no_join(spark, layers):
+    stored = layers.silver.ensure(POSTS.record_schema).read()
+    source = frame(spark, POSTS.record_schema, [(1, 1, "t", "b", None)])
+    assert "Join" not in physical_plan(upsert(stored, source, POSTS.keys, POSTS.content, unique_source=True))
+
+
 def test_a_small_source_leaves_the_stored_rows_unshuffled(spark):
     stored = spark.range(3_000_000).select("id", F.lit("stored").alias("text"))
-    merged = upsert(stored, frame(spark, "id bigint, text string", [(1, "new")]), ["id"], ["text"])
-    plan = merged._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(upsert(stored, frame(spark, "id bigint, text string", [(1, "new")]), ["id"], ["text"]))
     assert "BroadcastHashJoin" in plan
     assert all("text" not in line and "coalesce" not in line for line in re.findall(r"Exchange hash.*", plan))
 
@@ -63,6 +68,14 @@ def test_a_key_stored_in_a_third_of_the_rows_is_split(spark, configure, hot_key)
     assert "skew=true" in final_plan(merged)
 
 
+@pytest.mark.parametrize(
+    ("query", "column"), [(history.state_as_of, "_ingestion_time"), (history.silver_time_travel, "landed_at")]
+)
+def test_a_question_about_the_past_skips_later_data_in_the_scan(spark, configure, query, column):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    assert f"LessThanOrEqual({column},2024-0" in final_plan(query(spark, data_dir("sf0.001")))
+
+
 def test_change_history_shuffles_ordinary_keys_once(spark):
     assert final_plan(history.change_history(spark, data_dir("sf0.001"))).count("Exchange hashpartitioning") == 1
 

@@ -69,8 +69,9 @@ def test_copies_of_one_row_are_merged_before_they_meet_in_a_task(spark):
     assert rows_of(timeline.hot.select("key", "copies")) == [(60_000, 30_000)]
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("inline_limit", [0, 100])
-def test_the_next_time_is_found_with_and_without_a_shuffle(spark, configure, inline_limit):
+def test_the_next_time_is_found_with_and_without_a_shuffle(spark, configure, inline_limit, how):
     configure({MAX_INLINE_TIMES.name: inline_limit, MIN_SLICE_ROWS.name: 5})
     times = [utc(2024, 1, 1) + timedelta(microseconds=step) for step in range(40)]
     events, asked = times[3:30:4] * 2, [None, *times, *times[:5]]
@@ -79,10 +80,10 @@ def test_the_next_time_is_found_with_and_without_a_shuffle(spark, configure, inl
         "asked",
         frame(spark, "event timestamp", [(time,) for time in [None, *events]]),
         "event",
+        how,
     )
-    assert rows_of(matched) == in_order(
-        (time, min((event for event in events if time and event >= time), default=None)) for time in asked
-    )
+    pairs = [(time, min((event for event in events if time and event >= time), default=None)) for time in asked]
+    assert rows_of(matched) == in_order(pair for pair in pairs if pair[1] or how == "left")
 
 
 def test_the_weighted_median_is_exact(spark, configure):
