@@ -21,7 +21,7 @@ from tarnflow.storage.scratch import materialize
 SNAPSHOT_DAY = "snapshot_day"
 
 # A period is named by this many characters of its first day, written yyyy-MM-dd.
-_PERIOD_LENGTH = {"day": 10, "month": 7, "year": 4, "total": 0}
+_PERIOD_LENGTH = {"day": 10, "month": 7, "year": 4}
 
 
 def daily_snapshots(records: DataFrame, days: DayRange) -> DataFrame:
@@ -92,25 +92,32 @@ def activity_rollup(records: DataFrame) -> DataFrame:
     values = timed.withColumn("day", utc_date("time")).unpivot("day", ["id", "user_id"], "kind", "value")
     appearances = values.groupBy("kind", "value", "day").agg(F.count("*").alias("rows"))
     # A post or author has at most one row per calendar day here.
-    before = F.lag("day").over(Window.partitionBy("kind", "value").orderBy("day"))
-    grains = F.array(*[_period(grain, length) for grain, length in _PERIOD_LENGTH.items()])
-    periods = appearances.withColumn("before", before).select("*", F.inline(grains))
-    is_post, is_value = F.col("kind") == "id", F.col("value").isNotNull()
-    return periods.groupBy("grain", "period").agg(
-        F.sum(F.when(is_post, F.col("rows"))).alias("records"),
-        F.count_if(is_post & is_value & F.col("opens")).alias("posts"),
-        F.count_if(~is_post & is_value & F.col("opens")).alias("authors"),
-        F.count_if(is_post & is_value & F.col("before").isNull()).alias("new_posts"),
-    )
-
-
-def _period(grain: str, length: int) -> Column:
-    period, earlier = [F.substring(F.col(name).cast("string"), 1, length) for name in ("day", "before")]
-    return F.struct(
-        F.lit(grain).alias("grain"),
-        (period if length else F.lit("all")).alias("period"),
-        (~period.eqNullSafe(earlier)).alias("opens"),
-    )
+    steps = appearances.withColumn("before", F.lag("day").over(Window.partitionBy("kind", "value").orderBy("day")))
+    day, before = F.col("day"), F.col("before")
+    opens = {
+        "day": F.lit(True),
+        "month": before.isNull() | (before < F.trunc(day, "month")),
+        "year": before.isNull() | (before < F.trunc(day, "year")),
+        "total": before.isNull(),
+    }
+
+    def count_of(kind: str, grain: str) -> Column:
+        return F.count_if((F.col("kind") == kind) & F.col("value").isNotNull() & opens[grain])
+
+    def share_of(grain: str) -> Column:
+        period = F.lit("all") if grain == "total" else F.substring(day.cast("string"), 1, _PERIOD_LENGTH[grain])
+        return F.struct(
+            F.lit(grain).alias("grain"),
+            period.alias("period"),
+            F.sum(F.when(F.col("kind") == "id", F.col("rows"))).alias("records"),
+            count_of("id", grain).alias("posts"),
+            count_of("user_id", grain).alias("authors"),
+            count_of("id", "total").alias("new_posts"),
+        )
+
+    shares = steps.groupBy("day").agg(F.array(*map(share_of, opens)).alias("shares")).select(F.inline("shares"))
+    sums = [F.sum(name).alias(name) for name in ("records", "posts", "authors", "new_posts")]
+    return shares.groupBy("grain", "period").agg(*sums)
 
 
 def author_reassignments(records: DataFrame) -> DataFrame:
