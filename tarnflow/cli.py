@@ -105,10 +105,11 @@ def sql(spark: SparkSession, options: Options) -> DataFrame:
 
 def query(spark: SparkSession, options: Options) -> DataFrame:
     """Run one of the ready-made queries on a folder of captured tables."""
-    return _queries()[options.name](spark, options.data_dir)
+    return queries_by_name()[options.name](spark, options.data_dir)
 
 
-def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def queries_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules."""
     modules = (bronze_queries, silver_queries, gold_queries, medallion, history, audits, streams, steps)
     return {
         name: function
@@ -195,6 +196,6 @@ def _parser() -> argparse.ArgumentParser:
     jobs[count].add_argument("--mode", choices=["upsert", "incremental", "rebuild"], default="upsert")
     jobs[gate].add_argument("--mode", choices=["warn", "fail"], default="warn")
     jobs[sql].add_argument("text")
-    jobs[query].add_argument("name", choices=sorted(_queries()), metavar="NAME", help="one of: %(choices)s")
+    jobs[query].add_argument("name", choices=sorted(queries_by_name()), metavar="NAME", help="one of: %(choices)s")
     jobs[query].add_argument("data_dir")
     return parser

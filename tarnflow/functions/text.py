@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def is_blank(text: Column | str) -> Column:
     """Whether a text is empty or holds only white space."""
-    return F.regexp_like(text, F.lit(r"\A\s*+\z"))
+    return F.ltrim(text, F.lit(" \t\r\n\v\f")) == ""
 
 
 def collapse_white_space(text: Column | str) -> Column:
