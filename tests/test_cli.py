@@ -6,7 +6,8 @@ from uuid import uuid4
 import pytest
 
 from tarnflow.cli import main
-from tests.support import data_dir, post, rows_of
+from tarnflow.functions.clock import utc
+from tests.support import data_dir, post, responses, rows_of
 
 
 @pytest.fixture
@@ -40,6 +41,19 @@ def test_the_stages_one_by_one(cli, tmp_path):
     assert all(passed for *_, passed in cli("gate", "silver gold", "--mode", "fail"))
 
 
+def test_the_maintenance_commands(spark, cli, tmp_path):
+    for post_id in (1, 2):
+        responses(spark, utc(2024, 1, 5), [post(7, post_id)]).write.parquet(stored := str(tmp_path / f"{post_id}"))
+        cli("ingest", "bronze", "--responses", stored)
+        if post_id == 1:
+            cli("merge", "bronze silver")
+    january = ["--days", "2024-01-01", "2024-01-31"]
+    assert cli("compact", "bronze", *january) == [("raw/posts/year=2024/month=01/day=05", 2, 1)]
+    cli("backfill", "bronze silver", *january)
+    cli("count", "silver gold", "--mode", "rebuild", "--at", "2024-02-01T00:00:00")
+    assert cli("sql", "silver gold", "SELECT * FROM {db}.posts_analytics") == [(7, 2, utc(2024, 2, 1))]
+
+
 def test_another_feed_needs_only_a_configuration_file(cli, tmp_path):
     settings = {
         "name": "readings",
