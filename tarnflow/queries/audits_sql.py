@@ -58,7 +58,7 @@ SELECT object_key, landed_at, line_count, strlen(content) AS size_bytes,
 FROM files
 """
 
-SILVER_CHECKS = f"""
+CHECK_OUTCOMES = f"""
 WITH counted AS (SELECT *, count(id) OVER (PARTITION BY id) AS copies FROM silver_stored),
 totals AS (
     SELECT count(*) AS total_rows, (count(*) = 0)::BIGINT AS not_empty, count(*) FILTER (id IS NULL) AS id_present,

@@ -66,7 +66,7 @@ EXACT_QUERIES = [
     (audits.bronze_schema_drift, audits_sql.FIELDS_AND_TYPES),
     (audits.infer_feed_schema, audits_sql.INFERRED_PATHS),
     (audits.bronze_file_manifest, audits_sql.FILE_MANIFEST),
-    (audits.silver_quality_gate, audits_sql.SILVER_CHECKS),
+    (audits.silver_quality_gate, audits_sql.CHECK_OUTCOMES),
     (audits.silver_reconciliation, audits_sql.SILVER_FINDINGS),
     (audits.gold_reconciliation, audits_sql.GOLD_FINDINGS),
     (audits.vanished_posts, audits_sql.VANISHED_POSTS),
