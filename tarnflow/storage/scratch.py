@@ -14,7 +14,8 @@ from tarnflow.storage.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+# The folders written in each open scope, innermost last.
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,26 +34,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, outlive_scope: bool = False) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the planner
     the true size and column pruning, which a checkpointed DataFrame lacks.
+
+    Args:
+        outlive_scope: The rows are the result of the innermost `scratch_scope`, and belong to
+            the scope around it.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    _written_in_scope.get([]).append(folder)
-    rows.write.parquet(folder)
+    if scopes := _scopes.get()[: -1 if outlive_scope else None]:
+        scopes[-1].append(folder)
+    rows.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove what `materialize` wrote inside. Results must have been stored by then."""
-    token = _written_in_scope.set([])
+    written: list[str] = []
+    token = _scopes.set((*_scopes.get(), written))
     try:
         yield
     finally:
-        for folder in _written_in_scope.get():
+        _scopes.reset(token)
+        for folder in written:
             Files(spark, folder).discard(folder)
-        _written_in_scope.reset(token)
