@@ -68,13 +68,13 @@ def _collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         chunk.append(batch)
         size += batch.num_rows
         if size >= _EDGES_PER_CHUNK:
-            yield _collapse(pa.Table.from_batches(chunk))
+            yield collapse_links(pa.Table.from_batches(chunk))
             chunk, size = [], 0
     if size:
-        yield _collapse(pa.Table.from_batches(chunk))
+        yield collapse_links(pa.Table.from_batches(chunk))
 
 
-def _collapse(links: pa.Table) -> pa.RecordBatch:
+def collapse_links(links: pa.Table) -> pa.RecordBatch:
     """Equivalent links in which every node points at the least node that it reaches here."""
     nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in links.columns]), return_inverse=True)
     left, right = np.split(ends, 2)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnflow.storage.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folders written in each open scope, innermost last.
 _scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scopes", default=())
@@ -48,7 +49,8 @@ def materialize(rows: DataFrame, purpose: str, outlive_scope: bool = False) -> D
     folder = scratch_folder(spark, purpose)
     if scopes := _scopes.get()[: -1 if outlive_scope else None]:
         scopes[-1].append(folder)
-    rows.write.option("compression", "zstd").parquet(folder)
+    with _dropping_shuffle_files(spark):
+        rows.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -63,3 +65,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scopes.reset(token)
         for folder in written:
             Files(spark, folder).discard(folder)
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles behind a written table again, so they need not wait for garbage collection."""
+    if spark.conf.get(_DROP_SHUFFLE_FILES, "false") == "true":
+        yield
+        return
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, "false")
