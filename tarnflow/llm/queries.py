@@ -10,11 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.llm.decontamination import find_contamination
 from tarnflow.llm.encoding import tokenizer_file
 from tarnflow.llm.main_text import extract_main_text
+from tarnflow.llm.near_duplicates import near_duplicate_groups
+from tarnflow.llm.neighbours import nearest_neighbours
 from tarnflow.llm.packing import pack_examples
+from tarnflow.llm.personal_data import PATTERNS, find_personal_data, train_tagger
+from tarnflow.llm.personal_data_examples import labelled_examples
+from tarnflow.llm.repeated_passages import remove_repeated_passages
 from tarnflow.llm.secrets import GENERIC_RULES, find_secrets
 from tarnflow.llm.token_counts import count_tokens
+from tarnflow.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -61,6 +68,51 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in 50-word passages of earlier ones, and a digest of the rest."""
+    stripped = remove_repeated_passages(load(spark, data_dir, "documents"))
+    return stripped.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near copies and whether it is the one to keep."""
+    return near_duplicate_groups(load(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item that a document holds, with its place and similarity."""
+    return find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, its 20 nearest among all the others."""
+    embeddings = load(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % 20 == 0), embeddings)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of the personal data of fixed form, and the spans of all."""
+    found = find_personal_data(load(spark, data_dir, "documents"), train_tagger(labelled_examples(spark)))
+    return _span_report(found, [pattern.kind for pattern in PATTERNS])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity and whether its label was held out of training."""
+    documents = load(spark, data_dir, "documents")
+    scores = score_toxicity(documents, toxicity_model(documents, load(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has seen no label of the held-out fifth of the documents."""
+    return train_toxicity(documents, labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
