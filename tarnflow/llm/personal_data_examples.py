@@ -28,12 +28,11 @@ CONTEXTS = {
     "written_email": ["write to {}", "{}"],
 }
 # Forms and phrases that look like personal data and are none.
-DECOYS = (
-    "0.0.", "version 0.0.0", "in 0000", "00%", "$00.00", "on 00/00/0000", "0000-00-00", "00 MONTH 0000", "x0x00x000",
-    "0000000000000000", "00.000.00.000", "x.00@x0.x.x", "x=0x00x", "XXXX0XX00", "x###", "x&&&", "|", "000 x", "00 Xx",
-    "Xx Xx", "Xx Xx Xx", "is Xx Xx", "by Xx Xx", "at Xx", "to Xx Xx", "the name of", "a call to", "the street", "on Xx",
-    "of Xx", "Xx. Xx. Xx", "x. Xx Xx.", "page 00", "0000 x", "born in Xx", "https://x.x/x", "XX", "Xx, Xx 0.0.",
-)
+DECOYS = """0.0.; version 0.0.0; in 0000; 00%; $00.00; on 00/00/0000; 0000-00-00; 00 MONTH 0000; x0x00x000; page 00;
+0000000000000000; 00.000.00.000; x.00@x0.x.x; x=0x00x; XXXX0XX00; x###; x&&&; |; 000 x; 0000 x; 00 Xx; https://x.x/x;
+Xx Xx; Xx Xx Xx; Xx Xx Xx Xx Xx Xx Xx Xx Xx Xx Xx Xx; XX XX XX XX; Xx. Xx. Xx; x. Xx Xx.; x. X. Xx; X. Xx; Xx, Xx 0.0.;
+is Xx Xx; is XX! XX!; by Xx Xx; at Xx; at Xx Xx Xx; to Xx Xx; on Xx; of Xx; born in Xx; the name of; a call to;
+the street""".replace("\n", " ").split("; ")
 _MONTHS = "January February March April May June July August September October November December".split()
 _COMMON_WORDS = "the of and to a in is that it for as with was on be by at this are from or my number".split()
 _PLACEHOLDER = re.compile(r"MONTH|Xx|X|(?<![a-z])x(?![a-z])|0")
