@@ -35,10 +35,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, **settings) -
     """One row for each `doc_id` and `item_id` such that the document holds the benchmark item.
 
     `similarity` is the share of the item's shingle weight that the best passage holds, and
-    `start` is the first word of that passage, from 0; the earliest wins a tie. A shingle weighs
-    less the more items have it, so a template that items share proves little. Case, punctuation
-    and spacing do not matter. An intact copy is always found, as is any unbroken run of 19 words
-    of a longer item that carries enough of its weight.
+    `start` is the first word of that passage, from 0. A tie goes to the closer fingerprint, then
+    to the earlier passage. A shingle weighs less the more items have it, so a template that items
+    share proves little. Case, punctuation and spacing do not matter. An intact copy is always
+    found, as is any unbroken run of 19 words of a longer item that carries enough of its weight.
 
     Null, empty and one-word texts match nothing, on either side. Repeated rows give one result,
     and a null id is reported like any other.
@@ -49,9 +49,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, **settings) -
     """
     matches = _matches(documents, benchmark, **settings)
     items = benchmark.select("item_id", F.xxhash64("text").alias("item")).distinct()
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best")
+    best = F.min(F.struct(-F.col("similarity"), "distance", "start", "similarity")).alias("best")
     found = matches.join(items, "item").groupBy("doc_id", "item_id").agg(best)
-    return found.select("doc_id", "item_id", "best.similarity", (-F.col("best.earliness")).alias("start"))
+    return found.select("doc_id", "item_id", "best.similarity", "best.start")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -87,7 +87,7 @@ def _shingles(text: str) -> Column:
 
 
 def _candidates(rows: DataFrame, items: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """The `item`s that each document may hold, with the `start` that each would have there."""
+    """The `item`s that each document may hold, with the `start` and least Hamming `distance` of each."""
     slack = F.least(F.floor(F.col("length") / 4), F.lit(MAX_STRIDE - 1))
     fitting = F.array_max(F.array(*(F.when(F.col("length") - slack >= size, size) for size in WINDOW_SIZES)))
     # Half-size windows of under seven shingles would match by chance.
@@ -110,7 +110,8 @@ def _candidates(rows: DataFrame, items: DataFrame, radius: int, blocks: int) ->
     probes = _block_keys(fingerprints(rows.select(*_DOCUMENT, _shingles("text")), sizes, stride), blocks)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     hits = probes.drop("shingles").join(index, "key").where(distance <= radius)
-    return hits.select(*_DOCUMENT, "item", "length", (F.col("at") - F.col("item_at")).alias("start")).distinct()
+    start = (F.col("at") - F.col("item_at")).alias("start")
+    return hits.groupBy(*_DOCUMENT, "item", "length", start).agg(F.min(distance).alias("distance"))
 
 
 def fingerprints(rows: DataFrame, sizes: list[int], stride: int) -> DataFrame:
@@ -172,18 +173,19 @@ def _similarities(rows: DataFrame, candidates: DataFrame, items: DataFrame) -> D
     margin = F.floor(F.col("length") / 8)
     first = F.greatest(F.col("start") - margin, F.lit(0))
     passage = F.array_distinct(F.slice("shingles", first + 1, F.col("start") + F.col("length") + margin - first))
-    by_document = candidates.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("item", "length", "start")).alias("hits"))
+    hit = F.struct("item", "length", "start", "distance")
+    by_document = candidates.groupBy(*_DOCUMENT).agg(F.collect_list(hit).alias("hits"))
     passages = (
         lookup_join(rows, by_document, _DOCUMENT, "inner", nulls_match=True)
         .select(*_DOCUMENT, _shingles("text"), "hits")
         .select(*_DOCUMENT, "shingles", F.inline_outer("hits"))
-        .select(*_DOCUMENT, "item", "start", passage.alias("passage"))
+        .select(*_DOCUMENT, "item", "start", "distance", passage.alias("passage"))
         .distinct()
         .withColumn("shingle", F.explode_outer("passage"))
         .drop("passage")
     )
     held = lookup_join(passages, weights, ["item", "shingle"], "inner")
-    held = held.groupBy(*_DOCUMENT, "item", "start").agg(F.sum("weight").alias("held"))
+    held = held.groupBy(*_DOCUMENT, "item", "start", "distance").agg(F.sum("weight").alias("held"))
     start, similarity = F.greatest("start", F.lit(0)), F.col("held") / F.col("total")
     scored = lookup_join(held, totals, ["item"], "inner")
-    return scored.select(*_DOCUMENT, "item", start.alias("start"), similarity.alias("similarity"))
+    return scored.select(*_DOCUMENT, "item", "distance", start.alias("start"), similarity.alias("similarity"))

@@ -116,7 +116,7 @@ class CollisionIndex:
         unseen, scores = allowed.copy(), np.full(len(self.vectors), -np.inf)
         while True:
             # No two points of the sphere are further apart than 2.
-            fresh = np.flatnonzero(unseen if radius >= 2 else unseen & self._frequent(centres, _REACH * radius))
+            fresh = np.flatnonzero(unseen if radius >= 2 else unseen & self.frequent(centres, radius))
             scores[fresh] = np.einsum("ij,j->i", self.vectors[fresh], query)
             unseen[fresh] = False
             seen = np.flatnonzero(allowed & ~unseen)
@@ -125,8 +125,9 @@ class CollisionIndex:
                 return best, scores[best]
             radius = min(reached, 2 * radius)
 
-    def _frequent(self, centres: np.ndarray, reach: float) -> np.ndarray:
+    def frequent(self, centres: np.ndarray, radius: float) -> np.ndarray:
         """Which vectors lie on a page of the query's window in enough of the lines."""
+        reach = _REACH * radius
         first = (self.page_starts < centres[:, None] - reach).sum(axis=1, dtype=np.uint8, keepdims=True)
         last = (self.page_starts <= centres[:, None] + reach).sum(axis=1, dtype=np.uint8, keepdims=True)
         inside = self.pages - first <= last - first  # Pages before the first wrap around to large numbers.

@@ -101,15 +101,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = load(spark, data_dir, "documents")
     scores = score_toxicity(documents, toxicity_model(documents, load(spark, data_dir, "labels")))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model that has seen no label of the held-out fifth of the documents."""
-    return train_toxicity(documents, labels.where(~_held_out()))
+    return train_toxicity(documents, labels.where(~held_out()))
 
 
-def _held_out() -> Column:
+def held_out() -> Column:
+    """Whether a document is among the fifth whose labels are kept for evaluation."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 

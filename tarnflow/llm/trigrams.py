@@ -54,7 +54,7 @@ class TrigramIndex:
         wide = data.astype(np.int32)
         codes = wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
         wanted = {trigram: int.from_bytes(trigram, "big") for trigram in trigrams}
-        places = np.flatnonzero(np.isin(codes, list(wanted.values()), kind="table"))
+        places = np.flatnonzero(np.isin(codes, np.fromiter(wanted.values(), np.int32), kind="table"))
         owners = np.searchsorted(offsets, places, "right") - 1
         inside = places + 3 <= offsets[owners + 1]
         codes, owners = codes[places[inside]], owners[inside]
