@@ -71,9 +71,9 @@ def train_toxicity(
     """
     chosen = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
-    examples = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     with scratch_scope(documents.sparkSession):
-        examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic"))
+        examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
         examples = materialize(examples, "examples")
         rate = examples.agg(F.avg("toxic")).first()[0]
         if not rate or rate == 1:
@@ -141,7 +141,7 @@ def _fit(priors: dict[str, float], toxic: pa.Array, lengths: pa.Array, attacks:
 
 
 def _signals(evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A constant, the summed weight, and the length of a text with attacks, since a stray hit is likelier in a long one."""
+    """A constant, the summed weight, and the length of a text with attacks: a long one has more stray hits."""
     length = np.log1p(lengths) - math.log(1_000)
     return np.column_stack([np.ones(len(evidence)), np.log(evidence + 0.02), np.minimum(evidence, 1) * length])
 

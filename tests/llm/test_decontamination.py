@@ -38,7 +38,8 @@ def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark):
     items = items.select("item", decontamination._shingles("text")).withColumn("length", F.size("shingles"))
     ours = fingerprints(items, [7], 1).collect()
     theirs = fingerprints(rows.select("doc_id", decontamination._shingles("text")), [7], 4).collect()
-    near = {(d.doc_id, d.at - i.at) for d in theirs for i in ours if ((d.fingerprint ^ i.fingerprint) % 2**64).bit_count() <= 11}
+    differences = [(d.doc_id, d.at - i.at, (d.fingerprint ^ i.fingerprint) % 2**64) for d in theirs for i in ours]
+    near = {(doc_id, start) for doc_id, start, bits in differences if bits.bit_count() <= 11}
     assert set(rows_of(decontamination._candidates(rows, items, 11, 4).select("doc_id", "start"))) == near
 
 
@@ -52,11 +53,13 @@ def test_the_captured_leaks_equal_a_substring_search(spark):
     assert rows_of(queries.benchmark_leaks(spark, data_dir("sf0.01")).select("doc_id", "item_id")) == expected != []
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, decontamination.BROADCAST_ROWS])
-def test_copies_of_any_length_at_any_place(spark, monkeypatch, broadcast_rows):
+@pytest.mark.parametrize(
+    ("sizes", "broadcast_rows"), [((2, 3, 4, 5, 9, 10), 0), ((11, 18, 19, 34, 35, 300), decontamination.BROADCAST_ROWS)]
+)
+def test_copies_of_any_length_at_any_place(spark, monkeypatch, sizes, broadcast_rows):
     monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
     random = Random(1)
-    items = {size: prose(random, size) for size in (2, 3, 4, 5, 9, 10, 11, 18, 19, 34, 35, 300)[broadcast_rows > 0 and 6 :]}
+    items = {size: prose(random, size) for size in sizes}
     places = [(size, at) for size in items for at in range(5)]
     rows = [(size * 10 + at, f"{prose(random, at)} {items[size]} {prose(random, at % 2)}") for size, at in places]
     found = find_contamination(documents(spark, rows), benchmark(spark, items.items()))
@@ -80,4 +83,5 @@ def test_edited_copies_go_and_odd_or_clean_rows_stay(spark):
     kept = drop_contaminated(corpus, items)
     assert kept.columns == corpus.columns
     assert rows_of(kept.select("doc_id", "text")) == in_order(clean)
-    assert rows_of(find_contamination(corpus.limit(0), items)) == rows_of(find_contamination(corpus, items.limit(0))) == []
+    assert rows_of(find_contamination(corpus.limit(0), items)) == []
+    assert rows_of(find_contamination(corpus, items.limit(0))) == []

@@ -36,7 +36,8 @@ def test_the_captured_pages_give_exactly_their_articles(spark):
         f"<header><p>{SECOND}</p></header><main>{STORY}</main><aside><p>{FIRST}</p></aside>",
         f"<article>{STORY}<section id='comments'><article><p>{FIRST * 9}</p></article></section></article>",
         f"<div class='page has-sidebar'><div class=\"Cookie-Notice\">{FIRST}</div>{STORY}<form><p>{FIRST}</form></div>",
-        f"<ARTICLE title='a > b'>{STORY}<div class=ad>Buy</div><p hidden>x</p><script>'</p>'</script><!-- <p>x --></ARTICLE>",
+        f"<ARTICLE title='a > b'>{STORY}<div class=ad>Buy</div><p hidden>x</p></ARTICLE>",
+        f"<article>{STORY}<script>'</p>'</script><!-- <p>x --></article>",
         f"<article>{STORY}<script>never closed <p>{FIRST}",
     ],
 )

@@ -41,8 +41,8 @@ def test_crowds_chains_and_borderline_pairs_equal_brute_force(spark):
         texts += [whole, whole[: size * 3 // 4 + 4], whole[size // 4 + 1 :]]
     texts += [long_text, edited(random, long_text, 600), edited(random, long_text, 2_500)]
     rows = list(zip(random.sample(range(-5, 10_000), len(texts)), map(" ".join, texts)))
-    rows += enumerate([None, "", " \n", None, "Two words", "two\tWORDS", "two words more", "É", "é", "a " * 9, "a " * 5], 20_000)
-    rows += rows[:3]
+    odd = [None, "", " \n", None, "Two words", "two\tWORDS", "two words more", "É", "é", "a " * 9, "a " * 5]
+    rows += [*enumerate(odd, 20_000), *rows[:3]]
     assert rows_of(near_duplicate_groups(documents(spark, rows), block_shingles=9_000)) == brute_force(rows)
 
 

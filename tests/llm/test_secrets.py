@@ -39,7 +39,8 @@ def test_the_report_equals_a_plain_scan(spark):
     for row in captured("documents"):
         found = plain_scan(row["text"])
         digest = hashlib.sha256(",".join(f"{kind}:{start}:{end}" for start, _, kind, end in found).encode())
-        expected.append((row["doc_id"], *(sum(span[1] == kind for span in found) for kind in range(3)), digest.hexdigest()))
+        counts = [sum(span[1] == kind for span in found) for kind in range(3)]
+        expected.append((row["doc_id"], *counts, digest.hexdigest()))
     assert rows_of(queries.secret_report(spark, data_dir("sf0.01")).drop("spans")) == in_order(expected)
     assert sum(row[1] for row in expected) > 0
 
@@ -78,7 +79,8 @@ def test_the_index_prunes_unless_a_rule_has_no_mandatory_trigram():
 
 
 @pytest.mark.parametrize(
-    "pattern", ["abc|ba+c", "a(bc)?ab", "(?a)(?i:AB)cé", "[ab]{2}cab*", "(ab|c)(c|)a$", "é[abc][abc][abc]a", "(abc){0,2}b"]
+    "pattern",
+    ["abc|ba+c", "a(bc)?ab", "(?ai)ABcé", "[ab]{2}cab*", "(ab|c)(c|)a$", "é[abc][abc][abc]a", "(abc){0,2}b", "(abc)+"],
 )
 @settings(max_examples=60, deadline=None, database=None)
 @given(texts=st.lists(st.text("abcé", max_size=9), max_size=30))
