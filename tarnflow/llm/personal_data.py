@@ -1,7 +1,8 @@
 """Finding personal data: strict patterns for what has a fixed form, and a trained tagger for the rest.
 
 The tagger is a conditional random field over the shapes of words and the cue words around them.
-It reads each line as one sequence, and decodes all lines of a batch together. Nothing is shuffled.
+It reads each line as one sequence, or a very long one as several, and decodes all those of a batch
+together. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -65,6 +66,8 @@ _SHAPES = np.frombuffer(
 # The features of a token, as (property, place of the word that has it). See `_Tokens.properties`.
 _TEMPLATES = ((0, 0), (1, -1), (1, 0), (1, 1), (2, -2), (2, -1), (2, 0), (2, 1))
 _UNKNOWN, _EDGE, _RESERVED = 0, 1, 2
+# Decoding takes as many steps as the longest sequence has words. Features and spans still reach across a cut.
+_SEQUENCE_WORDS = 1_024
 
 
 class Tagger(NamedTuple):
@@ -96,7 +99,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = 5_000, min_count: int
         for span in row.spans or []:
             labels[own][(starts[own] < span.end) & (ends[own] > span.start)] = kinds.index(span.kind) + 1
     n_features = len(_TEMPLATES) * (len(vocabulary) + _RESERVED)
-    crf = train_crf(tokens.features(vocabulary), tokens.line_lengths, labels, n_features, len(kinds) + 1)
+    crf = train_crf(tokens.features(vocabulary), tokens.sequence_lengths, labels, n_features, len(kinds) + 1)
     return Tagger(kinds, vocabulary, crf)
 
 
@@ -146,7 +149,7 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 
 def _tagged_spans(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[int, Span]]:
     tokens = _Tokens(texts)
-    labels = tagger.crf.decode(tokens.features(tagger.vocabulary), tokens.line_lengths)
+    labels = tagger.crf.decode(tokens.features(tagger.vocabulary), tokens.sequence_lengths)
     breaks = (np.diff(labels, prepend=0) != 0) | (np.diff(tokens.lines, prepend=-1) != 0)
     firsts, lasts = np.flatnonzero(breaks & (labels > 0)), np.flatnonzero(np.roll(breaks, -1) & (labels > 0))
     if len(firsts):
@@ -156,7 +159,7 @@ def _tagged_spans(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[int, Span]]
 
 
 class _Tokens:
-    """The words of some texts, between ASCII white space, with the text and line of each."""
+    """The words of some texts, between ASCII white space, with the text, line and place in the line of each."""
 
     def __init__(self, texts: pa.Array):
         self.data, self.offsets = utf8(texts)
@@ -168,6 +171,8 @@ class _Tokens:
         self.owners = np.searchsorted(self.offsets, self.starts, "right") - 1
         self.lines = self.owners + np.searchsorted(np.flatnonzero(self.data == 0x0A), self.starts)
         self.line_lengths = np.bincount(self.lines)
+        self.places = np.arange(len(self.lines)) - (np.cumsum(self.line_lengths) - self.line_lengths)[self.lines]
+        self.sequence_lengths = np.diff(np.flatnonzero(self.places % _SEQUENCE_WORDS == 0), append=len(self.lines))
         self.words = strings(self.data[visible], np.append(0, np.cumsum(self.ends - self.starts))).dictionary_encode()
 
     @property
@@ -187,11 +192,10 @@ class _Tokens:
             pc.add(pc.index_in(values, known), _RESERVED).fill_null(_UNKNOWN).to_numpy()[words]
             for values in self.properties
         ]
-        places = np.arange(len(words)) - (np.cumsum(self.line_lengths) - self.line_lengths)[self.lines]
         lengths = self.line_lengths[self.lines]
         features = np.empty((len(_TEMPLATES), len(words)), np.int32)
         for template, (source, shift) in enumerate(_TEMPLATES):
-            inside = (places + shift >= 0) & (places + shift < lengths)
+            inside = (self.places + shift >= 0) & (self.places + shift < lengths)
             features[template] = np.where(inside, np.roll(numbers[source], -shift), _EDGE)
             features[template] += template * (len(vocabulary) + _RESERVED)
         return features

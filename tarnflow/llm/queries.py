@@ -1,5 +1,7 @@
 """Each operator applied to a whole corpus table, as a function of `(spark, data_dir)`.
 
+The folder holds the Parquet tables `documents` (doc_id, text), `labels` (doc_id, toxic),
+`benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
 Where an operator returns texts, spans or ids, the query reports counts and digests of them.
 """
 
@@ -23,20 +25,13 @@ from tarnflow.llm.secrets import GENERIC_RULES, find_secrets
 from tarnflow.llm.token_counts import count_tokens
 from tarnflow.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-}
 VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the corpus."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,7 @@ def test_odd_rows(spark, tagger):
         (3, " \n\n ", []),
         *[(None, "😀 é\nask Dr. Ada Quill, at 10.0.0.255", [("person", 12, 21), ("ip", 26, 36)])] * 2,
         (4, "call +1 (555) 010-9999 or 1.2.3.256", [("phone", 5, 22)]),
+        (6, "so " * 1_022 + "Mr. Tam Holt, " + "so " * 300_000, [("person", 3_070, 3_078)]),
         (5, "a" * 1_000_000 + " " + "1" * 200_000 + ". x@y.z", [("email", 1_200_003, 1_200_008)]),
     ]
     found = find_personal_data(documents(spark, [case[:2] for case in cases]), tagger).collect()
