@@ -2,8 +2,8 @@
 
 Left alone, the parser stops after the first value and ignores whatever follows it, so a line
 with trailing garbage would pass for a record. Texts are therefore parsed *sealed*: as the first
-element of an array whose second element is a known end marker. The marker arrives in second
-place only if the text was exactly one value.
+element of an array whose second element is an end marker. The marker arrives in second place
+only if the text was exactly one value, and each run draws it at random, so no feed can supply it.
 
 Parsed without a schema, the string "2" and the number 2 would both read as the text 2. Where
 the difference matters, strings are *marked* with a leading apostrophe before parsing.
@@ -11,6 +11,8 @@ the difference matters, strings are *marked* with a leading apostrophe before pa
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +25,7 @@ LOSSLESS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-END = "__end_of_text__"
+END = f"end_{secrets.token_hex(8)}"
 END_FIELD = T.StructField(END, T.BooleanType())
 END_OBJECT = f'{{"{END}":true}}'
 
