@@ -7,11 +7,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.search import array_literal, count_below
-from tarnflow.operators.columns import evaluate_once
 from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.timeline import Timeline, latest
-from tarnflow.settings import MAX_INLINE_TIMES
+from tarnflow.storage.scratch import materialize
 
 
 def with_next_time(
@@ -23,27 +21,17 @@ def with_next_time(
 ) -> DataFrame:
     """Add the column `event_time`: the least one in `events` at or after the row's `time`.
 
-    A row without one gets null, or with 'inner' is left out. A short list of events is searched
-    in place, without moving the rows. A longer one is merged with the rows' distinct times in
-    one ordered scan.
+    A row without one gets null, or with 'inner' is left out. Only the rows' distinct times are
+    sorted among the events, and the matches are then joined to the rows.
     """
     events = events.select(event_time).where(F.col(event_time).isNotNull())
-    limit = MAX_INLINE_TIMES.of(rows.sparkSession)
-    listed = events.select(F.unix_micros(event_time).alias("micros")).orderBy("micros").limit(limit + 1).collect()
-    if len(listed) > limit:
-        matches = _next_by_scan(rows, time, events, event_time).where(F.col(event_time).isNotNull())
-        return lookup_join(rows, matches, [time], how)
     if how == "inner":
         # A plain comparison, which lets the scan skip what came after the last event.
-        rows = rows.where(F.col(time) <= F.timestamp_micros(F.lit(listed[-1].micros if listed else None)))
-    ascending = array_literal([row.micros for row in listed], "bigint")
-    found = F.get(ascending, count_below(ascending, len(listed), F.unix_micros(time)))
-    return evaluate_once(rows, event_time, F.when(F.col(time).isNotNull(), F.timestamp_micros(found)))
-
-
-def _next_by_scan(rows: DataFrame, time: str, events: DataFrame, event_time: str) -> DataFrame:
+        last = events.agg(F.unix_micros(F.max(event_time))).first()[0]
+        rows = rows.where(F.col(time) <= F.timestamp_micros(F.lit(last)))
     asked = rows.select(time).where(F.col(time).isNotNull())
-    offered = events.withColumn(time, F.col(event_time))
-    backwards = asked.unionByName(offered, allowMissingColumns=True).withColumn("_place", -F.unix_micros(time))
-    timeline = Timeline.of(backwards, [], ["_place"], [F.max(time).alias(time), F.max(event_time).alias("_event")])
-    return timeline.scan(**{event_time: latest(F.col("_event"))}).rows.select(time, event_time)
+    times = asked.unionByName(events.withColumn(time, F.col(event_time)), allowMissingColumns=True)
+    times = materialize(times.groupBy(time).agg(F.max(event_time).alias("_event")), "times")
+    backwards = Timeline.of(times.withColumn("_place", -F.unix_micros(time)), [], ["_place"])
+    matches = backwards.scan(**{event_time: latest(F.col("_event"))}).rows.where(F.col(event_time).isNotNull())
+    return lookup_join(rows, matches.select(time, event_time), [time], how)

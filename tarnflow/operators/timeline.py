@@ -242,6 +242,7 @@ def _find_hot_keys(hashes: DataFrame) -> tuple[list[int], int]:
 def _cut_points(positions: DataFrame, slice_rows: int) -> list[list[int | None]]:
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     most = 2 * _SAMPLES_PER_SLICE * _slice_budget(positions.sparkSession)
-    sample = positions.sample(fraction, seed=1).orderBy("position").limit(most).collect()
+    # Should the sample run over, it is thinned evenly, and all slices grow alike.
+    sample = positions.sample(fraction, seed=1).orderBy(F.xxhash64("position")).limit(most)
     step = round(fraction * slice_rows)
-    return [row.position for row in sample[step - 1 :: step]]
+    return [row.position for row in sample.orderBy("position").collect()[step - 1 :: step]]

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tarnflow.settings import MAX_INLINE_TIMES, MIN_SLICE_ROWS
+from tarnflow.settings import MIN_SLICE_ROWS
 from tests.expected import EXACT_QUERIES
 from tests.support import assert_matches_sql, connect, data_dir
 
@@ -15,7 +15,7 @@ SQL = dict(EXACT_QUERIES)
 # On the odd tables the queries also take the paths meant for large data, far from UTC.
 SETTINGS = {
     "captured": {},
-    "odd": {MIN_SLICE_ROWS.name: 8, MAX_INLINE_TIMES.name: 3, "spark.sql.session.timeZone": "America/Los_Angeles"},
+    "odd": {MIN_SLICE_ROWS.name: 8, "spark.sql.session.timeZone": "America/Los_Angeles"},
     "empty": {},
 }
 

@@ -12,7 +12,7 @@ from tarnflow.operators import timeline as scans
 from tarnflow.operators.as_of import with_next_time
 from tarnflow.operators.statistics import weighted_median
 from tarnflow.operators.timeline import Timeline
-from tarnflow.settings import MAX_INLINE_TIMES, MIN_SLICE_ROWS
+from tarnflow.settings import MIN_SLICE_ROWS
 from tests.support import frame, in_order, rows_of
 
 SCANS = ["previous", "following", "running_sum", "running_min", "earliest", "latest", "max_before"]
@@ -70,9 +70,9 @@ def test_copies_of_one_row_are_merged_before_they_meet_in_a_task(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-@pytest.mark.parametrize("inline_limit", [0, 100])
-def test_the_next_time_is_found_with_and_without_a_shuffle(spark, configure, inline_limit, how):
-    configure({MAX_INLINE_TIMES.name: inline_limit, MIN_SLICE_ROWS.name: 5})
+@pytest.mark.parametrize("slice_rows", [5, 100])
+def test_the_next_time_is_found_however_the_times_are_sliced(spark, configure, slice_rows, how):
+    configure({MIN_SLICE_ROWS.name: slice_rows})
     times = [utc(2024, 1, 1) + timedelta(microseconds=step) for step in range(40)]
     events, asked = times[3:30:4] * 2, [None, *times, *times[:5]]
     matched = with_next_time(
