@@ -167,14 +167,16 @@ def merge_versions(history: DataFrame, log: DataFrame, dataset: Dataset) -> Data
 def lookup_as_of(log: DataFrame, dataset: Dataset, questions: DataFrame, question_id: str, moment: str) -> DataFrame:
     """Answer many questions of the form "what did this key look like at that moment?".
 
-    Questions and sightings are sorted into one timeline per key, and each question takes the
-    sighting before it. No question is ever paired with all the sightings of its key.
+    The log is cut down to the keys asked about. Questions and sightings are then sorted into one
+    timeline per key, and each question takes the sighting before it. No question is ever paired
+    with all the sightings of its key.
 
     Args:
         questions: The key columns, the `moment` and a unique integer `question_id`.
     """
     asked = questions.select(*dataset.keys, F.col(moment).alias(SEEN_AT), question_id)
-    timeline = _interleave(_packed(log, dataset), asked, dataset.keys, question_id, _greatest_record())
+    relevant = log.join(questions.select(*dataset.keys).distinct(), list(dataset.keys), "left_semi")
+    timeline = _interleave(_packed(relevant, dataset), asked, dataset.keys, question_id, _greatest_record())
 
     def sighted(*names: str) -> Column:
         return F.when(F.col(_RECORD).isNotNull(), F.struct(SEEN_AT, *fields_of(_RECORD, names)))
