@@ -19,7 +19,8 @@ from tarnflow.functions.clock import now
 from tarnflow.functions.search import array_literal
 from tarnflow.functions.text import is_blank
 from tarnflow.plans import bronze, compaction, gold, silver
-from tarnflow.plans.medallion import DEFAULT_DATABASE, Layers, run_layers
+from tarnflow.plans.erasure import erase_groups
+from tarnflow.plans.medallion import DEFAULT_DATABASE, Layers, gold_table, run_layers, silver_table
 from tarnflow.queries import audits, history, medallion, steps, streams
 from tarnflow.queries import bronze as bronze_queries
 from tarnflow.queries import gold as gold_queries
@@ -81,8 +82,8 @@ def gate(spark: SparkSession, options: Options) -> DataFrame:
 
 def run(spark: SparkSession, options: Options) -> DataFrame:
     """Ingest, merge and count in order. Give the same --run-id to restart a run that stopped."""
-    layers = Layers.at(spark, _dataset(options), options.bronze, options.silver, options.gold, options.database)
-    return run_layers(layers, _responses(spark, options), options.at, options.run_id, options.strict, options.on_empty)
+    responses = _responses(spark, options)
+    return run_layers(_layers(spark, options), responses, options.at, options.run_id, options.strict, options.on_empty)
 
 
 def backfill(spark: SparkSession, options: Options) -> None:
@@ -95,6 +96,12 @@ def compact(spark: SparkSession, options: Options) -> DataFrame:
     return compaction.compact(_log(spark, options), DayRange(*options.days))
 
 
+def erase(spark: SparkSession, options: Options) -> None:
+    """Erase the requested authors and their posts from all layers. Prints the folders left for you to delete."""
+    for folder in erase_groups(_layers(spark, options), spark.read.parquet(options.requests), options.register):
+        print(folder)
+
+
 def sql(spark: SparkSession, options: Options) -> DataFrame:
     """Answer SQL over the silver and gold tables, which it calls by their qualified names."""
     for table in (_silver(spark, options), _gold(spark, options)):
@@ -130,11 +137,15 @@ def _log(spark: SparkSession, options: Options) -> RawLog:
 
 
 def _silver(spark: SparkSession, options: Options) -> Table:
-    return Table.in_layer(spark, options.silver, options.database, _dataset(options).silver_table)
+    return silver_table(spark, _dataset(options), options.silver, options.database, dict(options.property))
 
 
 def _gold(spark: SparkSession, options: Options) -> Table:
-    return Table.in_layer(spark, options.gold, options.database, _dataset(options).gold_table)
+    return gold_table(spark, _dataset(options), options.gold, options.database, dict(options.property))
+
+
+def _layers(spark: SparkSession, options: Options) -> Layers:
+    return Layers(_dataset(options), _log(spark, options), _silver(spark, options), _gold(spark, options))
 
 
 def _responses(spark: SparkSession, options: Options) -> DataFrame:
@@ -160,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
         if layers:
             sub.add_argument("--dataset", type=Path, help="a JSON file that describes the feed; by default, posts")
             sub.add_argument("--database", default=DEFAULT_DATABASE)
+            sub.add_argument("--property", nargs=2, action="append", default=[], help="a new table's key and value")
             sub.add_argument("--at", type=datetime.fromisoformat, default=now(), help="the run's clock, in UTC")
         for layer in layers:
             sub.add_argument(f"--{layer}", required=True, help=f"the location of the {layer} layer")
@@ -175,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
         run: command(run, "bronze", "silver", "gold"),
         backfill: command(backfill, "bronze", "silver"),
         compact: command(compact, "bronze"),
+        erase: command(erase, "bronze", "silver", "gold"),
         sql: command(sql, "silver", "gold"),
         query: command(query),
     }
@@ -195,6 +208,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs[merge].add_argument("--bookmark", help="a folder in which to remember the files that have been merged")
     jobs[count].add_argument("--mode", choices=["upsert", "incremental", "rebuild"], default="upsert")
     jobs[gate].add_argument("--mode", choices=["warn", "fail"], default="warn")
+    jobs[erase].add_argument("--requests", required=True, help="a Parquet table of the authors to erase")
+    jobs[erase].add_argument("--register", required=True, help="a folder in which to keep the erased keys")
     jobs[sql].add_argument("text")
     jobs[query].add_argument("name", choices=sorted(queries_by_name()), metavar="NAME", help="one of: %(choices)s")
     jobs[query].add_argument("data_dir")

@@ -35,6 +35,8 @@ class Dataset:
         silver_table: The name of the current-state table.
         gold_table: The name of the reporting table.
         renames: Column names for the fields that change their name on the way to silver.
+        buckets: The number of parts in which a new silver table is stored. A merge rewrites only
+            those that it touches, so choose it to keep each at a few gigabytes.
     """
 
     name: str
@@ -48,6 +50,7 @@ class Dataset:
     silver_table: str
     gold_table: str
     renames: Mapping[str, str] = field(default_factory=dict)
+    buckets: int = 16
 
     def __post_init__(self) -> None:
         named = {*self.keys, *self.content, *self.recency, *self.group_by, self.counted}

@@ -12,12 +12,13 @@ from tarnflow.datasets import CALCULATED_AT, UPDATED_AT, Dataset
 from tarnflow.operators.aggregates import OnEmpty, count_by, guard_non_empty
 from tarnflow.operators.columns import add_audit_timestamp
 from tarnflow.operators.merge import upsert
-from tarnflow.storage.table import Table, run_bookmark
+from tarnflow.plans.silver import BACKDATED
+from tarnflow.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
-# Gold's bookmark: the greatest updated_at of silver that it has counted, in microseconds.
-COUNTED_UP_TO = "counted_up_to"
+# Gold's bookmarks: the version of silver that it has counted, and that one's greatest updated_at in microseconds.
+COUNTED_VERSION, COUNTED_UP_TO = "counted_version", "counted_up_to"
 
 
 def gold_counts(silver_rows: DataFrame, dataset: Dataset, at: datetime) -> DataFrame:
@@ -26,6 +27,12 @@ def gold_counts(silver_rows: DataFrame, dataset: Dataset, at: datetime) -> DataF
     return add_audit_timestamp(counts, CALCULATED_AT, at)
 
 
+def in_groups(rows: DataFrame, groups: DataFrame, dataset: Dataset, how: str = "left_semi") -> DataFrame:
+    """The rows of the groups that some other rows have, or with 'left_anti' the rest. Null is a group."""
+    key = F.struct(*dataset.group_by)
+    return rows.join(groups.select(key.alias("_group")).distinct(), key == F.col("_group"), how)
+
+
 def upsert_counts(stored: DataFrame, counts: DataFrame, dataset: Dataset) -> DataFrame:
     """Gold with the counts of matching groups replaced, never added to, and new groups inserted."""
     return upsert(stored, counts, dataset.group_by, [dataset.count_name, CALCULATED_AT], unique_source=True)
@@ -51,7 +58,7 @@ def silver_to_gold(
         # Silver is read anew on each attempt, so that a slow run cannot bring back older counts.
         return upsert_counts(stored, gold_counts(silver.read_by_name(), dataset, at), dataset)
 
-    gold.ensure(dataset.gold_schema).rewrite(merged, "merge", run_bookmark(run_id))
+    gold.ensure(dataset.gold_schema).rewrite(merged, run_id=run_id)
     return True
 
 
@@ -63,7 +70,7 @@ def rebuild_gold(silver: Table, gold: Table, dataset: Dataset, at: datetime, on_
     """
     if not guard_non_empty(silver.read(), on_empty, silver.location):
         return False
-    gold.ensure(dataset.gold_schema).rewrite(lambda _: gold_counts(silver.read(), dataset, at), "overwrite")
+    gold.ensure(dataset.gold_schema).rewrite(lambda _: gold_counts(silver.read(), dataset, at))
     return True
 
 
@@ -71,26 +78,25 @@ def incremental_gold(silver: Table, gold: Table, dataset: Dataset, at: datetime)
     """Recount only the groups with a silver row that was merged after gold's bookmark.
 
     The bookmark is part of gold's commit, so it advances exactly when the merge succeeds. A gold
-    table that has none yet starts from its greatest `calculated_at`. This relies on silver's
-    merges having ever later clocks, which sequenced ones do not.
+    table that has none yet starts from its greatest `calculated_at`. New rows are sought only in
+    the buckets that were written since. After a sequenced merge, whose times say nothing about
+    when it ran, all rows of those buckets count as new.
 
     Returns:
         False if no silver row is new. Gold is then left as it is.
     """
-    rows = silver.read()
-    bookmark = gold.ensure(dataset.gold_schema).head().bookmarks.get(COUNTED_UP_TO)
-    if bookmark is None:
-        bookmark = _greatest_micros(gold.read(), CALCULATED_AT)
-    is_new = F.lit(True) if bookmark is None else F.col(UPDATED_AT) > F.timestamp_micros(F.lit(bookmark))
-    newest = _greatest_micros(rows.where(is_new), UPDATED_AT)
+    state, counted = silver.head(), gold.ensure(dataset.gold_schema).head().bookmarks
+    since = counted.get(COUNTED_UP_TO) or _greatest_micros(gold.read(), CALCULATED_AT)
+    new = silver.read(state, written_after=counted.get(COUNTED_VERSION, -1))
+    if since is not None and state.bookmarks.get(BACKDATED) == counted.get(BACKDATED):
+        new = new.where(F.col(UPDATED_AT) > F.timestamp_micros(F.lit(since)))
+    newest = _greatest_micros(new, UPDATED_AT)
     if newest is None:
         logger.info("%s has no new rows; nothing to do", silver.location)
         return False
-    groups = rows.groupBy(*dataset.group_by).agg(
-        F.count(dataset.counted).alias(dataset.count_name), F.max(is_new).alias("_touched")
-    )
-    counts = add_audit_timestamp(groups.where(F.col("_touched")), CALCULATED_AT, at)
-    gold.rewrite(lambda stored: upsert_counts(stored, counts, dataset), "merge", {COUNTED_UP_TO: newest})
+    counts = gold_counts(in_groups(silver.read(state), new, dataset), dataset, at)
+    reached = {COUNTED_VERSION: state.version, COUNTED_UP_TO: newest, BACKDATED: state.bookmarks.get(BACKDATED)}
+    gold.rewrite(lambda stored: upsert_counts(stored, counts, dataset), reached)
     return True
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
@@ -18,11 +18,26 @@ from tarnflow.plans.bronze import ingest_to_bronze
 from tarnflow.plans.gold import silver_to_gold
 from tarnflow.plans.silver import bronze_to_silver, merge_sequenced
 from tarnflow.sources.raw_log import RawLog
-from tarnflow.storage.table import Table
+from tarnflow.storage.table import Buckets, Table
 
 DEFAULT_DATABASE = "lakehouse_db"
 
 
+def silver_table(
+    spark: SparkSession, dataset: Dataset, layer: str, database: str, properties: Mapping[str, str] | None = None
+) -> Table:
+    """A feed's current-state table, in buckets by key, in a folder of its name under the layer's location."""
+    name = dataset.silver_table
+    return Table(spark, f"{layer}/{name}", f"{database}.{name}", properties, Buckets(dataset.keys, dataset.buckets))
+
+
+def gold_table(
+    spark: SparkSession, dataset: Dataset, layer: str, database: str, properties: Mapping[str, str] | None = None
+) -> Table:
+    """A feed's reporting table, in a folder of its name under the layer's location."""
+    return Table(spark, f"{layer}/{dataset.gold_table}", f"{database}.{dataset.gold_table}", properties)
+
+
 @dataclass(frozen=True)
 class Layers:
     """Where one feed lives. This holds no state: everything is in storage."""
@@ -41,19 +56,27 @@ class Layers:
         silver: str,
         gold: str,
         database: str = DEFAULT_DATABASE,
+        properties: Mapping[str, str] | None = None,
     ) -> Layers:
-        """Layers in three locations, which several feeds may share."""
+        """Layers in three locations, which several feeds may share. New tables get the `properties`."""
         return cls(
             dataset,
             RawLog(spark, bronze, dataset),
-            Table.in_layer(spark, silver, database, dataset.silver_table),
-            Table.in_layer(spark, gold, database, dataset.gold_table),
+            silver_table(spark, dataset, silver, database, properties),
+            gold_table(spark, dataset, gold, database, properties),
         )
 
     @classmethod
-    def under(cls, spark: SparkSession, dataset: Dataset, root: str, database: str = DEFAULT_DATABASE) -> Layers:
+    def under(
+        cls,
+        spark: SparkSession,
+        dataset: Dataset,
+        root: str,
+        database: str = DEFAULT_DATABASE,
+        properties: Mapping[str, str] | None = None,
+    ) -> Layers:
         """Layers in the folders bronze, silver and gold of one root."""
-        return cls.at(spark, dataset, f"{root}/bronze", f"{root}/silver", f"{root}/gold", database)
+        return cls.at(spark, dataset, f"{root}/bronze", f"{root}/silver", f"{root}/gold", database, properties)
 
     def gold_rows(self) -> DataFrame:
         """The reporting table, which has no rows as long as it has not been created."""
@@ -92,8 +115,13 @@ def merge_concurrently(layers: Layers, batches: Sequence[DataFrame], at: datetim
     The runs share nothing but the tables, like runs that a scheduler let overlap. One that loses
     a race for a commit merges again on top of the winner. Merges are sequenced, so each key ends
     up with its newest content whichever run commits last.
+
+    Raises:
+        UnsafeStoreError: If a table lies on a store that cannot decide such a race.
     """
     dataset = layers.dataset
+    for table in (layers.silver, layers.gold):
+        table.files.require_atomic_renames()
 
     @inheritable_thread_target(layers.silver.spark)
     def run(batch: DataFrame) -> None:

@@ -28,7 +28,7 @@ def clean_text(silver: Table, dataset: Dataset) -> DataFrame:
     texts = [name for name in dataset.content if isinstance(dataset.record_schema[name].dataType, T.StringType)]
     values = {name: collapse_white_space(name) for name in texts}
     changed = F.struct(*[value.alias(name) for name, value in values.items()]) != F.struct(*texts)
-    return silver.rewrite(lambda stored: stored.withColumns({**values, "changed": changed}), "clean text")
+    return silver.rewrite(lambda stored: stored.withColumns({**values, "changed": changed}))
 
 
 def repair_keys(silver: Table, quarantine: str, dataset: Dataset) -> DataFrame:
@@ -42,8 +42,8 @@ def repair_keys(silver: Table, quarantine: str, dataset: Dataset) -> DataFrame:
         The repaired rows, each with the number of `merged_rows` that it replaces.
     """
     head, has_key = silver.head(), all_present(dataset.keys)
-    keyless = silver.read(head.version).where(~has_key)
-    DayTable(silver.spark, quarantine, head.schema).append(keyless, f"version-{head.version}")
+    keyless = silver.read(head).where(~has_key)
+    DayTable(silver.spark, quarantine, head.visible).append(keyless, f"version-{head.version}")
 
     origin = [STAMP, *dataset.fixed]
     in_order = dict.fromkeys([UPDATED_AT, *dataset.content, *head.schema.names])
@@ -59,7 +59,7 @@ def repair_keys(silver: Table, quarantine: str, dataset: Dataset) -> DataFrame:
         unpacked = merged.select("*", *fields_of("_first", origin), *fields_of("_last", latest))
         return unpacked.select(*stored.columns, "merged_rows")
 
-    return silver.rewrite(repaired, "repair keys", only_version=head.version)
+    return silver.rewrite(repaired, only_version=head.version)
 
 
 def rollback_plan(records: DataFrame, dataset: Dataset, is_bad: Column) -> DataFrame:
@@ -95,11 +95,11 @@ def roll_back(silver: Table, records: DataFrame, dataset: Dataset, is_bad: Colum
     action = F.col("_fix")["action"]
     restored = {**{name: F.col("_fix")[name] for name in dataset.content}, UPDATED_AT: instant(at)}
 
-    def fixed(stored: DataFrame) -> DataFrame:
-        kept = lookup_join(stored, fixes, dataset.keys).where(~action.eqNullSafe("delete"))
+    def fixed(stored: DataFrame, by_key: DataFrame) -> DataFrame:
+        kept = lookup_join(stored, by_key, dataset.keys).where(~action.eqNullSafe("delete"))
         return kept.withColumns(
             {name: F.when(action == "restore", value).otherwise(F.col(name)) for name, value in restored.items()}
         )
 
-    silver.rewrite(fixed, "roll back")
+    silver.merge(fixes, fixed)
     return plan

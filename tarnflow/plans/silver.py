@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,10 @@ from tarnflow.operators.columns import add_audit_timestamp, all_present
 from tarnflow.operators.history import SEEN_AT, dated, initial_versions, merge_versions
 from tarnflow.operators.merge import UpdateRules, if_not_older, insert_missing, upsert
 from tarnflow.sources.raw_log import DayRange, RawLog
-from tarnflow.storage.table import Table, run_bookmark
+from tarnflow.storage.table import Bookmark, Table
+
+# Silver's bookmark: it changes with each merge whose `updated_at` is not the time of the merge.
+BACKDATED = "backdated"
 
 
 def latest_records(records: DataFrame, dataset: Dataset) -> DataFrame:
@@ -34,7 +38,7 @@ def merge_records(silver: Table, records: DataFrame, dataset: Dataset, at: datet
     `run_id` keeps a restarted run from doing so twice.
     """
     source = add_audit_timestamp(latest_records(records, dataset), UPDATED_AT, at)
-    _upsert_into(silver, source, dataset, [*dataset.content, UPDATED_AT], run_id)
+    _upsert_into(silver, source, dataset, [*dataset.content, UPDATED_AT], run_id=run_id)
 
 
 def merge_sequenced(silver: Table, records: DataFrame, dataset: Dataset, tie_break: Sequence[str] = ()) -> None:
@@ -51,7 +55,7 @@ def merge_sequenced(silver: Table, records: DataFrame, dataset: Dataset, tie_bre
     timed = dated(records, dataset).withColumnRenamed(SEEN_AT, UPDATED_AT).select(*dataset.silver_schema.names)
     source = dedup_by_key(timed, dataset.keys, [UPDATED_AT, *dataset.content, *dataset.fixed])
     rules = if_not_older([*dataset.content, UPDATED_AT], by=[UPDATED_AT, *tie_break])
-    _upsert_into(silver, source, dataset, rules)
+    _upsert_into(silver, source, dataset, rules, {BACKDATED: uuid4().hex})
 
 
 def merge_wider(silver: Table, source: DataFrame, dataset: Dataset, at: datetime) -> None:
@@ -69,8 +73,8 @@ def backfill(log: RawLog, silver: Table, days: DayRange, at: datetime) -> None:
     dataset = log.dataset
     records = log.read(days).where(all_present(dataset.keys))
     source = add_audit_timestamp(latest_records(records, dataset), UPDATED_AT, at)
-    silver.ensure(dataset.silver_schema).rewrite(
-        lambda stored: insert_missing(stored, source.to(stored.schema), dataset.keys), "backfill"
+    silver.ensure(dataset.silver_schema).merge(
+        source, lambda stored, offered: insert_missing(stored, offered.to(stored.schema), dataset.keys)
     )
 
 
@@ -78,7 +82,7 @@ def merge_history(history: Table, silver: Table, records: DataFrame, dataset: Da
     """Close and open versions of a type 2 history table, which starts from silver if absent."""
     if not history.exists():
         history.create_from(initial_versions(silver.read(), dataset))
-    history.rewrite(lambda stored: merge_versions(stored, records, dataset), "merge")
+    history.rewrite(lambda stored: merge_versions(stored, records, dataset))
 
 
 def _upsert_into(
@@ -86,12 +90,14 @@ def _upsert_into(
     source: DataFrame,
     dataset: Dataset,
     update: Sequence[str] | UpdateRules,
+    bookmark: Bookmark | None = None,
     run_id: str | None = None,
 ) -> None:
     """Upsert a source with one row per key. A column that only one side has is null on the other."""
-    silver.ensure(dataset.silver_schema).rewrite(
-        lambda stored: upsert(stored, source.to(stored.schema), dataset.keys, update, unique_source=True),
-        "merge",
-        run_bookmark(run_id),
+    silver.ensure(dataset.silver_schema).merge(
+        source,
+        lambda stored, offered: upsert(stored, offered.to(stored.schema), dataset.keys, update, unique_source=True),
+        bookmark,
+        run_id,
         new_columns=source.schema,
     )

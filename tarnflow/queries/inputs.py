@@ -69,6 +69,10 @@ class Workspace:
         """A second raw log beside the bronze layer."""
         return RawLog(self.spark, self.path(name), self.layers.dataset)
 
+    def captured_log(self) -> RawLog:
+        """A log for captured files, which takes in every folder that their keys may name."""
+        return RawLog(self.spark, self.path("captured"), self.layers.dataset, folder="")
+
     def stored_silver(self) -> Table:
         """The silver layer, starting as a copy of the captured silver table."""
         return self.layers.silver.adopt(_path(self.data_dir, "silver_stored"), POSTS.silver_schema)

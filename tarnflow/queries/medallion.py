@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarnflow.audits.dictionary import data_dictionary
 from tarnflow.datasets import POSTS, UPDATED_AT, Dataset, schema_of
-from tarnflow.functions.clock import utc
+from tarnflow.functions.clock import instant, utc
 from tarnflow.operators.aggregates import count_by
 from tarnflow.operators.columns import all_present
 from tarnflow.operators.joins import lookup_join
 from tarnflow.plans.bronze import ingest_rows
+from tarnflow.plans.erasure import erase_groups, rows_per_group
 from tarnflow.plans.gold import silver_to_gold
-from tarnflow.plans.medallion import merge_concurrently, refresh_tables, run_layers
+from tarnflow.plans.medallion import Layers, merge_concurrently, refresh_tables, run_layers
 from tarnflow.plans.silver import merge_records
 from tarnflow.queries.inputs import CLOCK, MIDWAY, Workspace, load, load_posts
-from tarnflow.sources.captures import LANDED_AT, deliveries
+from tarnflow.sources.captures import LANDED_AT, deliveries, record_line, restore_folders
+from tarnflow.storage.scratch import materialize
 
 # Each user's latest event of each type, and the number of users per type.
 EVENTS = Dataset(
@@ -87,11 +92,31 @@ def concurrent_layer_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("id", "title", "body", UPDATED_AT, F.coalesce("agrees", F.lit(True)).alias("counted_in_gold"))
 
 
-def silver_earlier_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge into the stored silver table twice, then read it as it was between the two commits."""
-    table = Workspace(spark, data_dir).stored_silver()
-    first, second = deliveries(load_posts(spark, data_dir), LANDED_AT, [MIDWAY])
-    merge_records(table, first, POSTS, MIDWAY)
-    in_between = table.head().committed_at
-    merge_records(table, second, POSTS, CLOCK)
-    return table.read_as_of(in_between)
+def erase_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the authors that were asked about from 16 February on; returns what each user lost and kept."""
+    workspace = Workspace(spark, data_dir)
+    layers = replace(workspace.layers, bronze=workspace.captured_log())
+    restore_folders(layers.bronze, load_posts(spark, data_dir), record_line(POSTS))
+    layers.silver.overwrite(load(spark, data_dir, "silver_stored"))
+    layers.gold.overwrite(load(spark, data_dir, "gold_stored"))
+    before = materialize(rows_per_group(layers, "bronze_before", "silver_before").drop("post_count"), "rows")
+    requests = load(spark, data_dir, "audit_lookups").where(F.col("as_of") >= instant(utc(2024, 2, 16)))
+    erase_groups(layers, requests, workspace.path("erased_posts"))
+    both = lookup_join(before, rows_per_group(layers, "bronze_kept", "silver_kept"), POSTS.group_by, nulls_match=True)
+    counts = []
+    for layer in ("bronze", "silver"):
+        kept = F.coalesce(f"{layer}_kept", F.lit(0))
+        counts += [(F.col(f"{layer}_before") - kept).alias(f"{layer}_removed"), kept.alias(f"{layer}_kept")]
+    return both.select("user_id", *counts, "post_count")
+
+
+def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the table jobs twice with different table properties; returns a dictionary of the cataloged tables."""
+    workspace, records = Workspace(spark, data_dir), load_posts(spark, data_dir)
+    for clock, format_version in ((MIDWAY, "2"), (CLOCK, "1")):
+        properties = {"format-version": format_version, "write.upsert.enabled": "true"}
+        layers = Layers.under(spark, POSTS, workspace.root, workspace.database, properties)
+        merge_records(layers.silver, records, POSTS, clock)
+        silver_to_gold(layers.silver, layers.gold, POSTS, clock)
+    shown = {"format_version": "format-version", "upsert_enabled": "write.upsert.enabled"}
+    return workspace.publish("dictionary", data_dictionary(spark, workspace.database, shown))

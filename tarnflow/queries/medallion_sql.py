@@ -55,7 +55,50 @@ SELECT id, title, body, updated_at, true AS counted_in_gold
 FROM {greatest_per("candidates", "stored_row, id", "updated_at", "title", "body")}
 """
 
-SILVER_BETWEEN_TWO_COMMITS = f"""
-WITH delivered AS (SELECT * FROM {POSTS} WHERE landed_at < {MIDWAY})
-SELECT * FROM {merge_silver("silver_stored", latest_per_post("delivered"), MIDWAY)}
+ROWS_LEFT_BY_ERASURE = f"""
+WITH requested AS (
+    SELECT user_id FROM audit_lookups WHERE as_of >= TIMESTAMPTZ '2024-02-16 00:00:00+00' AND user_id IS NOT NULL
+),
+shown AS (
+    SELECT true AS in_bronze, user_id, id FROM {POSTS} UNION ALL SELECT false, user_id, id FROM silver_stored
+),
+erased_ids AS (SELECT id FROM shown WHERE id IS NOT NULL AND user_id IN (FROM requested)),
+judged AS (SELECT *, coalesce(user_id IN (FROM requested) OR id IN (FROM erased_ids), false) AS erased FROM shown),
+counts AS (
+    SELECT user_id,
+           count(*) FILTER (in_bronze AND erased) AS bronze_removed,
+           count(*) FILTER (in_bronze AND NOT erased) AS bronze_kept,
+           count(*) FILTER (NOT in_bronze AND erased) AS silver_removed,
+           count(*) FILTER (NOT in_bronze AND NOT erased) AS silver_kept,
+           count(id) FILTER (NOT in_bronze AND NOT erased) AS remaining
+    FROM (FROM judged UNION ALL BY NAME SELECT user_id FROM gold_stored) GROUP BY user_id
+),
+gold AS (SELECT user_id, max(post_count) AS stored FROM gold_stored GROUP BY user_id)
+SELECT c.* EXCLUDE (remaining),
+       CASE WHEN stored IS NULL OR c.user_id IN (FROM requested) THEN NULL
+            WHEN silver_removed > 0 AND c.user_id IS NOT NULL THEN remaining ELSE stored END AS post_count
+FROM counts c LEFT JOIN gold g ON c.user_id IS NOT DISTINCT FROM g.user_id
+"""
+
+
+def _described(table: str, rows: str, condition: str, **types: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, '{name}' AS column_name, {position} AS position, '{kind}' AS data_type,
+            '2' AS format_version, 'true' AS upsert_enabled, count(*) AS row_count,
+            count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS distinct_count
+            FROM {rows} HAVING {condition}"""
+        for position, (name, kind) in enumerate(types.items(), 1)
+    )
+
+
+_RECORD_TYPES = {"user_id": "bigint", "id": "bigint", "title": "string", "body": "string", "_ingestion_time": "string"}
+_GOLD_TYPES = {"user_id": "bigint", "post_count": "bigint", "calculated_at": "timestamp"}
+
+DICTIONARY_AFTER_TWO_RUNS = f"""
+WITH silver_0 AS (SELECT * FROM silver_stored WHERE false), gold_0 AS (SELECT * FROM gold_stored WHERE false),
+{_run(1, MIDWAY, "true")},
+{_run(2, CLOCK, "true")}
+{_described("posts_silver", "silver_2", "true", **_RECORD_TYPES, updated_at="timestamp")}
+UNION ALL
+{_described("posts_analytics", "gold_2", "count(*) > 0", **_GOLD_TYPES)}
 """

@@ -22,7 +22,7 @@ from tarnflow.streaming import silver as silver_streams
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest record per post of the captured lines into the stored silver table."""
     workspace = Workspace(spark, data_dir)
-    log, table = workspace.layers.bronze, workspace.stored_silver()
+    log, table = workspace.captured_log(), workspace.stored_silver()
     restore_folders(log, load(spark, data_dir, "bronze_lines"), F.col("raw_line"))
     silver.bronze_to_silver(log, table, CLOCK)
     return table.read()
@@ -37,7 +37,7 @@ def incremental_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         if delivery is not None:
             restore_folders(log, delivery, record_line(POSTS))
         silver_streams.incremental_silver(log, table, workspace.path("bookmark"), clock).awaitTermination()
-    return silver_streams.without_bookkeeping(table.read())
+    return table.read()
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     start = partial(silver.maintain_state, silver=workspace.layers.silver, dataset=POSTS)
     workspace.replay(load_posts(spark, data_dir), LANDED_AT, start)
-    return silver.without_bookkeeping(workspace.layers.silver.read())
+    return workspace.layers.silver.read()
 
 
 def stream_medallion(spark: SparkSession, data_dir: str) -> DataFrame:

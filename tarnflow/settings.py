@@ -18,8 +18,8 @@ class Setting(NamedTuple):
 # A key with fewer rows than this is never split over several tasks.
 MIN_SLICE_ROWS = Setting("spark.tarnflow.minSliceRows", 10_000)
 
-# A list of times up to this length is searched inside the plan instead of through a shuffle.
-MAX_INLINE_TIMES = Setting("spark.tarnflow.maxInlineTimes", 100_000)
+# The rows bound for one folder are dealt to so many tasks at least. Adaptive execution joins or splits them further.
+WRITERS_PER_FOLDER = Setting("spark.tarnflow.writersPerFolder", 4)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

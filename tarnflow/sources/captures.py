@@ -17,16 +17,14 @@ from tarnflow.datasets import Dataset
 from tarnflow.functions.clock import instant
 from tarnflow.functions.json_text import to_line
 from tarnflow.settings import shuffle_partitions
-from tarnflow.sources.raw_log import LINE, SUFFIX, RawLog, write_lines
+from tarnflow.sources.raw_log import LINE, RawLog, destination_of
 from tarnflow.storage.loads import DESTINATION
 
 OBJECT_KEY = "object_key"
 LANDED_AT = "landed_at"
 
-
-def folder_of(path: Column | str) -> Column:
-    """A path up to, not including, its last slash; empty if it has none."""
-    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+# A captured file with more lines than this is restored in several parts, each by a task of its own.
+_LINES_PER_PART = 1_000_000
 
 
 def record_line(dataset: Dataset, *extra: str) -> Column:
@@ -37,15 +35,17 @@ def record_line(dataset: Dataset, *extra: str) -> Column:
 
 def restore_folders(log: RawLog, capture: DataFrame, line: Column, load_id: str | None = None) -> None:
     """Land each captured line in the day folder that it came from, in few large files."""
-    log.land(capture.select(folder_of(OBJECT_KEY).alias(DESTINATION), line.alias(LINE)), load_id)
+    log.land(capture.select(destination_of(OBJECT_KEY).alias(DESTINATION), line.alias(LINE)), load_id)
 
 
-def restore_files(log: RawLog, capture: DataFrame, line: Column, order: str) -> None:
-    """Land each captured file under its own name, with its lines in their `order`."""
-    lines = capture.select(F.col(OBJECT_KEY).alias(DESTINATION), order, line.alias(LINE))
-    spread = lines.repartition(shuffle_partitions(log.spark), DESTINATION)
-    by_file = spread.sortWithinPartitions(DESTINATION, order).drop(order)
-    log.ledger.append_once(log.load_name(None), lambda path: write_lines(by_file, path), suffix=SUFFIX)
+def restore_files(log: RawLog, capture: DataFrame, line: Column, line_number: str) -> None:
+    """Land each captured file in its folder, under a subfolder `file=` of its name, with its lines in order."""
+    place = [destination_of(OBJECT_KEY).alias(DESTINATION), F.substring_index(OBJECT_KEY, "/", -1).alias("file")]
+    lines = capture.select(*place, line_number, line.alias(LINE))
+    part = F.floor(F.col(line_number) / _LINES_PER_PART)
+    spread = lines.repartition(shuffle_partitions(log.spark), DESTINATION, "file", part)
+    by_file = spread.sortWithinPartitions(DESTINATION, "file", line_number).drop(line_number)
+    log.ledger.append_once(log.load_name(None), by_file.write.partitionBy(DESTINATION, "file").text)
     log.create()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarnflow.functions.clock import epoch_micros, instant, utc_date
+from tarnflow.storage.loads import by_folder
 
 PARTITION = "partition_value"
 
@@ -30,7 +31,7 @@ class Layout:
 
     def append(self, rows: DataFrame) -> None:
         placed = rows.withColumn(PARTITION, self._partition_of(F.col(self.time)))
-        placed.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(self.root)
+        by_folder(placed, PARTITION, self.time).write.mode("append").partitionBy(PARTITION).parquet(self.root)
 
     def read(self, spark: SparkSession, schema: T.StructType, start: datetime, end: datetime) -> DataFrame:
         """The rows from `start` up to, not including, `end`. No other partition is opened."""

@@ -1,7 +1,8 @@
-"""The bronze layer: JSON lines under raw/<feed>/year=YYYY/month=MM/day=DD."""
+"""The bronze layer: JSON lines under raw/<feed>/year=YYYY/month=MM/day=DD, in a subfolder for each load."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -17,10 +18,16 @@ from tarnflow.functions.text import is_blank
 from tarnflow.operators.columns import DATE_PARTS, quoted, rename_columns
 from tarnflow.operators.json_records import parse_records
 from tarnflow.storage.files import Files
-from tarnflow.storage.loads import DESTINATION, Ledger, Report
+from tarnflow.storage.loads import DESTINATION, LOAD, REPLACEMENT, Ledger, Report, by_folder
 
 LINE = "line"
-SUFFIX = ".json"
+FOLDER = "folder"
+
+# Whether a record comes from a file that replaced others, and so may have been read before.
+REWRITTEN = "_rewritten"
+
+# Jobs that rewrite the log take so many folders at a time, which bounds their plans and markers.
+FOLDERS_AT_A_TIME = 32
 
 _PART_WIDTHS = {"year": 4, "month": 2, "day": 2}
 
@@ -36,15 +43,15 @@ class DayRange(NamedTuple):
 
 
 class RawLog:
-    """One feed's append-only log in the bronze `location`."""
+    """One feed's append-only log in the bronze `location`: all files under its `folder`, at any depth."""
 
-    def __init__(self, spark: SparkSession, location: str, dataset: Dataset):
+    def __init__(self, spark: SparkSession, location: str, dataset: Dataset, folder: str | None = None):
         self.spark = spark
         self.dataset = dataset
         self.ledger = Ledger(spark, location)
         self.location = self.ledger.root
-        self.folder = f"raw/{dataset.name}"
-        self.root = f"{self.location}/{self.folder}"
+        self.folder = f"raw/{dataset.name}" if folder is None else folder
+        self.root = f"{self.location}/{self.folder}".rstrip("/")
         self._files = Files(spark, self.location)
 
     def day_folder(self) -> Column:
@@ -77,14 +84,12 @@ class RawLog:
         """
 
         def write(path: str) -> Report:
-            # Rebalancing gives few, well-sized files per folder yet splits a very large one.
-            balanced = lines.select(DESTINATION, LINE).hint("rebalance", DESTINATION)
-            report = write_lines(balanced, path, counts)
+            report = write_lines(by_folder(lines.select(DESTINATION, LINE), DESTINATION, LINE), path, counts)
             if check:
                 check(report)
             return report
 
-        report = self.ledger.append_once(self.load_name(load_id), write, suffix=SUFFIX)
+        report = self.ledger.append_once(self.load_name(load_id), write)
         self.create()
         return report
 
@@ -96,45 +101,80 @@ class RawLog:
         """The ledger's name for a load of this feed."""
         return f"{self.dataset.name}-{load_id or uuid4().hex}"
 
-    def lines(self, days: DayRange | None = None, file_info: bool = False) -> DataFrame:
-        """Every `line` with the year, month and day of its folder.
+    def lines(self, days: DayRange | None = None) -> DataFrame:
+        """Every `line` with the year, month and day that its path names, null where it names none.
 
         Args:
-            days: Read only these folders. No other is even listed.
-            file_info: Add the line's `file_name` and the `file_block_start` of its task.
+            days: Read only these day folders. No other is even listed.
 
         Raises:
             FileNotFoundError: If the log's folder is missing, which is not the same as empty.
         """
+        folder = F.col(FOLDER)
+        parts = [F.regexp_extract(folder, rf"(?:^|/){part}=([0-9]+)(?:/|$)", 1).try_cast("int") for part in DATE_PARTS]
+        return self.located_lines(days).select(LINE, *(value.alias(name) for value, name in zip(parts, DATE_PARTS)))
+
+    def located_lines(self, days: DayRange | None = None) -> DataFrame:
+        """Like `lines`, but with the columns of `lines_of`."""
         if not self._files.exists(self.root):
             raise FileNotFoundError(f"there is no raw log at {self.root}")
         self.ledger.settle()
-        folders = [self.root] if days is None else self._existing(days.days())
-        found = self.spark.read.option("basePath", self.root).text(folders)
-        parts = [(F.col(part) if part in found.columns else F.lit(None)).cast("int").alias(part) for part in DATE_PARTS]
-        origin = ["_metadata.file_name", "_metadata.file_block_start"] if file_info else []
-        return found.select(F.col("value").alias(LINE), *parts, *origin)
+        return self.lines_of([self.folder] if days is None else self._existing(days.days()))
+
+    def lines_of(self, paths: Sequence[str]) -> DataFrame:
+        """Every `line` under some paths, with where it lies. All paths are relative to the location.
+
+        That is its `file`, the `file_block_start` of its task, its `folder`, which is also given as
+        a `destination`, and its `load`: the subfolder that it landed in, or else the file itself.
+        """
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        found = reader.text([f"{self.location}/{path}" for path in paths])
+        # The path is a URI, in which a plus sign stands for itself.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        before = len(re.sub("^[^/]*/+", "", self.location)) + 2
+        file = F.substring(F.regexp_replace(path, "^[^/]*/+", ""), before, 2**31 - 1)
+        found = found.select(F.col("value").alias(LINE), file.alias("file"), "_metadata.file_block_start")
+        load = F.regexp_replace("file", rf"(?s)((?:^|/){LOAD}[^/]+)/.*", "$1")
+        return found.withColumn("load", load).withColumns(
+            {FOLDER: folder_of("load"), DESTINATION: destination_of("load")}
+        )
 
     def read(self, days: DayRange | None = None, extra: T.StructType | None = None) -> DataFrame:
         """The records under the feed's schema plus any `extra` fields, with their folder's date."""
         return parse_lines(self.lines(days), self.dataset, extra)
 
     def stream(self) -> DataFrame:
-        """The records of each file once, as a stream that follows the log."""
+        """The records of each file once, as a stream that follows the log, each saying if it was `REWRITTEN`."""
         self.ledger.settle()
         # By default the source skips files that are a week older than the newest one it has seen.
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-        return parse_lines(reader.text(self.root).select(F.col("value").alias(LINE)), self.dataset)
+        found = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").text(self.root)
+        rewritten = F.col("_metadata.file_path").contains(f"/{REPLACEMENT}")
+        return parse_lines(found.select(F.col("value").alias(LINE), rewritten.alias(REWRITTEN)), self.dataset)
 
     def _existing(self, days: Sequence[date]) -> list[str]:
-        folders = [f"{self.root}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}" for day in days]
-        return [folder for folder in folders if self._files.exists(folder)]
+        folders = [f"{self.folder}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}" for day in days]
+        return [folder for folder in folders if self._files.exists(f"{self.location}/{folder}")]
+
+
+def folder_of(path: Column | str) -> Column:
+    """A path up to, not including, its last slash; empty if it has none."""
+    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+
+
+def destination_of(path: Column | str) -> Column:
+    """The folder of a path as a `destination`, which cannot be empty."""
+    return F.regexp_replace(folder_of(path), r"\A\z", ".")
 
 
 def parse_lines(lines: DataFrame, dataset: Dataset, extra: T.StructType | None = None) -> DataFrame:
     """One record, named for silver, per line that is not blank. A broken line gives all nulls."""
+    return parse_fields(lines.where(~is_blank(LINE)), dataset, extra)
+
+
+def parse_fields(lines: DataFrame, dataset: Dataset, extra: T.StructType | None = None) -> DataFrame:
+    """Like `parse_lines`, but a blank line counts as a broken one."""
     schema = T.StructType([*dataset.bronze_schema, *(extra or [])])
-    return rename_columns(parse_records(lines.where(~is_blank(LINE)), LINE, schema), dataset.renames)
+    return rename_columns(parse_records(lines, LINE, schema), dataset.renames)
 
 
 def write_lines(lines: DataFrame, path: str, counts: Mapping[str, Column] | None = None) -> Report:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import threading
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(_identifier(name))
 
 
+def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties of a table by its qualified name."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(name)}").collect())
+
+
 def sql_over_views(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
     """Run SQL text against DataFrames, each offered as a session view under its keyword."""
     for name, rows in views.items():
@@ -36,46 +41,46 @@ class Entry:
     instead of being taken over.
     """
 
-    def __init__(self, spark: SparkSession, name: str, home: str, properties: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, name: str, home: str):
         self._spark = spark
         self._name = name
         self._home = home
-        self._properties = {**properties, _HOME: home}
-        self._folder: str | None = None
         self._columns: list[str] = []
+        self.version: int | None = None
 
-    def shows(self, folder: str, schema: T.StructType) -> bool:
-        return (self._folder, self._columns) == (folder, schema.names)
+    def show(self, version: int, folders: Sequence[str], schema: T.StructType, properties: Mapping[str, str]) -> None:
+        """Point the entry at folders of Parquet files, all in one step, and add any columns that it lacks.
 
-    def show(self, folder: str, schema: T.StructType) -> None:
-        """Point the entry at a folder of Parquet files, adding any columns that it lacks."""
+        Several folders lie under the home. A single one may also have a full path.
+        """
         table = _identifier(self._name)
-        if self._folder is None and not self._spark.catalog.tableExists(table):
-            self._create(folder, schema)
+        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        location = pattern if ":" in pattern else f"{self._home}/{pattern}"
+        if self.version is None and not self._spark.catalog.tableExists(table):
+            self._create(location, schema, properties)
         else:
             known = self._columns or self._verified_columns()
-            self._spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(folder)}")
+            self._spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(location)}")
             if set(schema.names) - set(known):
                 known = self._verified_columns()
             if added := [column for column in schema if column.name not in known]:
                 self._spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({T.StructType(added).toDDL()})")
-        self._folder, self._columns = folder, schema.names
+        self.version, self._columns = version, schema.names
 
-    def _create(self, folder: str, schema: T.StructType) -> None:
+    def _create(self, location: str, schema: T.StructType, properties: Mapping[str, str]) -> None:
         if database := self._name.rpartition(".")[0]:
-            location = _text(f"{posixpath.dirname(self._home)}/{database}.db")
-            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {location}")
-        properties = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in self._properties.items())
+            beside = _text(f"{posixpath.dirname(self._home)}/{database}.db")
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {beside}")
+        listed = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in {**properties, _HOME: self._home}.items())
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_identifier(self._name)} ({schema.toDDL()}) USING parquet "
-            f"LOCATION {_text(folder)} TBLPROPERTIES ({properties})"
+            f"LOCATION {_text(location)} TBLPROPERTIES ({listed})"
         )
 
     def _verified_columns(self) -> list[str]:
-        table = _identifier(self._name)
-        if self._spark.sql(f"SHOW TBLPROPERTIES {table} ({_text(_HOME)})").collect()[0]["value"] != self._home:
+        if properties_of(self._spark, self._name).get(_HOME) != self._home:
             raise ValueError(f"the name {self._name} is taken by a table that is not stored at {self._home}")
-        return self._spark.table(table).columns
+        return [row.col_name for row in self._spark.sql(f"SHOW COLUMNS IN {_identifier(self._name)}").collect()]
 
 
 def _identifier(name: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tarnflow.operators.columns import align_to_target, no_rows
 from tarnflow.storage.files import Files
-from tarnflow.storage.loads import DESTINATION, NULL_PARTITION, Ledger, Report
+from tarnflow.storage.loads import DESTINATION, LOAD, NULL_PARTITION, Ledger, Report, by_folder
 
 
 class DayTable:
@@ -34,7 +34,7 @@ class DayTable:
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make `rows` the content of the given days, even if they are none. Other days stay."""
         days, turn = list(days), self._ledger.next_turn()
-        old = [path for day in days for path in self._files.glob(f"{self.location}/data/{self.day}={day}/part-*")]
+        old = [path for day in days for path in self._files.glob(f"{self.location}/data/{self.day}={day}/{LOAD}*")]
         replaced = [path.removeprefix(f"{self.location}/") for path in old]
         self._ledger.replace(turn, replaced, partial(self._write, rows.where(F.col(self.day).isin(days))))
 
@@ -52,6 +52,6 @@ class DayTable:
         else:
             value = F.coalesce(F.col(self.day).cast("string"), F.lit(NULL_PARTITION))
             placed = placed.withColumn(DESTINATION, F.concat(F.lit(f"data/{self.day}="), value)).drop(self.day)
-            placed = placed.hint("rebalance", DESTINATION)
+            placed = by_folder(placed, DESTINATION, F.struct("*"))
         placed.write.partitionBy(DESTINATION).parquet(path)
         return {}

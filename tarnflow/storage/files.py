@@ -2,15 +2,42 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import posixpath
+import re
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Set this to true to vouch that no two jobs write at once, on a store where they cannot be kept apart.
+SINGLE_WRITER = "spark.tarnflow.singleWriter"
+
+# The file systems that rename a folder in one step.
+_ATOMIC_SCHEMES = frozenset(["abfs", "abfss", "file", "hdfs", "o3fs", "ofs", "swebhdfs", "viewfs", "webhdfs"])
 _RECORD = "record.json"
 
+# All names that this process makes up end in this and a counter, by which it knows its own folders.
+_PROCESS = uuid4().hex[:24]
+_OWN_NAME = re.compile(_PROCESS + "[0-9a-f]{8}")
+_numbers = itertools.count()
+
+
+class UnsafeStoreError(RuntimeError):
+    """The store cannot keep overlapping writers apart."""
+
+
+def own_name(prefix: str) -> str:
+    """A name that no other folder has, for one that may be discarded later in this run."""
+    return f"{prefix}{_PROCESS}{next(_numbers):08x}"
+
+
+def is_own(path: str) -> bool:
+    """Whether a path is a folder that `own_name` named in this run, or a partition of one."""
+    parent, name = posixpath.split(path)
+    return bool(_OWN_NAME.search(name) or "=" in name and _OWN_NAME.search(posixpath.basename(parent)))
+
 
 class Files:
     """Names, renames and small JSON records. Data itself is always moved by Spark jobs."""
@@ -19,6 +46,12 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(settings)
+        self._spark = spark
+
+    def require_atomic_renames(self) -> None:
+        """Refuse a store on which two writers could both win a `claim`, such as a plain object store."""
+        if (scheme := self._fs.getUri().getScheme()) not in _ATOMIC_SCHEMES:
+            raise UnsafeStoreError(f"{scheme} cannot keep writers apart; run one at a time and set {SINGLE_WRITER}")
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -32,12 +65,8 @@ class Files:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted."""
-        return [status.getPath().toString() for status in self._matches(pattern)]
-
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest path that matches a pattern."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().toString() if matches else None
+        matches = self._fs.globStatus(self._path(pattern))
+        return [] if matches is None else [status.getPath().toString() for status in matches]
 
     def move(self, source: str, target: str) -> None:
         """Rename to a path that does not exist yet and whose parent does."""
@@ -47,8 +76,9 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
     def discard(self, own_folder: str) -> None:
-        """Remove a uniquely named folder that the caller made earlier in this run."""
-        self._fs.delete(self._path(own_folder), True)
+        """Remove a folder if this run made it under an `own_name`. Any other is left as it is."""
+        if is_own(own_folder):
+            self._fs.delete(self._path(own_folder), True)
 
     def read_json(self, path: str) -> dict[str, Any]:
         stream = self._fs.open(self._path(path))
@@ -66,12 +96,14 @@ class Files:
 
         Renaming a folder onto a non-empty one never replaces its files, so of several racing
         writers exactly one finds its own token there afterwards. This needs a store that
-        renames folders atomically; on others it is safe for one writer at a time.
+        renames folders atomically; others are refused unless `SINGLE_WRITER` is set.
         """
+        if self._spark.conf.get(SINGLE_WRITER, "false") != "true":
+            self.require_atomic_renames()
         if self.exists(folder):
             return False
-        token = uuid4().hex
-        draft = f"{posixpath.dirname(folder)}/_draft-{token}"
+        token = own_name("_draft-")
+        draft = f"{posixpath.dirname(folder)}/{token}"
         stream = self._fs.create(self._path(f"{draft}/{_RECORD}"), False)
         try:
             stream.write(json.dumps({"token": token, "record": record}).encode())
@@ -81,9 +113,5 @@ class Files:
         if self.read_json(f"{folder}/{_RECORD}")["token"] == token:
             return True
         self.discard(draft)
-        self.discard(f"{folder}/_draft-{token}")
+        self.discard(f"{folder}/{token}")
         return False
-
-    def _matches(self, pattern: str):
-        matches = self._fs.globStatus(self._path(pattern))
-        return [] if matches is None else matches

@@ -1,23 +1,23 @@
 """Exactly-once appends to a folder tree.
 
-A load is written out of sight, recorded in a ledger under its name, and only then moved into
-place. A load that stops before it is recorded leaves nothing visible and is written again. One
-that stops afterwards is finished from the files that are still waiting, by the next attempt or
-the next reader. No one meets a half-written file, and no file is ever overwritten.
+A load is written out of sight and published by one marker under its name. Its part of each
+destination then becomes a subfolder `load=...` there, by one rename however many files it has. A
+load that stops before its marker leaves nothing visible and is written again. One that stops
+afterwards is finished by the next attempt or the next reader.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
 from typing import Any
 from urllib.parse import quote, unquote
-from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarnflow.storage.files import Files
+from tarnflow.settings import WRITERS_PER_FOLDER
+from tarnflow.storage.files import Files, is_own, own_name
 
 # The column by which a load is partitioned. It holds each row's folder, relative to the root.
 DESTINATION = "destination"
@@ -25,122 +25,120 @@ DESTINATION = "destination"
 # The folder name by which Spark stands for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Report = dict[str, Any]
+# How the subfolder of a load begins, and that of a load which replaces others.
+LOAD, REPLACEMENT = "load=", "load=rewritten-"
 
-_PARALLEL_MOVES = 8
+Report = dict[str, Any]
 
 
 class ReplacementConflictError(RuntimeError):
     """Two jobs tried to replace files at the same time. The one that lost may simply run again."""
 
 
+def by_folder(rows: DataFrame, folder: str, *salted_by: Column | str) -> DataFrame:
+    """Rows dealt so that a folder gets few, well-sized files, yet a large one is written by several tasks."""
+    salt = F.pmod(F.hash(*salted_by), F.lit(WRITERS_PER_FOLDER.of(rows.sparkSession)))
+    return rows.withColumn("_salt", salt).hint("rebalance", folder, "_salt").drop("_salt")
+
+
 class Ledger:
-    """The loads of the tree under `root`. Paths are relative to it; its own files are in `_loads`."""
+    """The loads of the tree under `root`. Paths are relative to it; the markers are in `_loads`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
-        self._ledger = f"{self.root}/_loads"
+        self._markers = f"{self.root}/_loads"
+        self._staging = f"{self.root}/_staged"
 
-    def append_once(self, load_id: str, write: Callable[[str], Report], suffix: str | None = None) -> Report:
+    def append_once(self, load_id: str, write: Callable[[str], Report]) -> Report:
         """Add a load unless it was added before, and return its report.
 
         Args:
             load_id: The name by which a repeated attempt is recognised.
             write: Writes the load to the given path, partitioned by `DESTINATION`, and returns a
-                small report. It is not called for a recorded load; if it raises, nothing lands.
-            suffix: The extension that the files get. A destination that ends in it is not a
-                folder but the name of the one file written for it.
+                small report. It is not called for a published load; if it raises, nothing lands.
         """
-        return self._add(f"load-{quote(load_id, safe='')}", write, suffix, replaces=[])
+        return self._add(f"load-{quote(load_id, safe='')}", own_name(LOAD), write, [])["report"]
 
     def next_turn(self) -> int:
-        """The number of the next `replace`. Take it before listing the files to be replaced."""
-        turn = len(self._files.glob(f"{self._ledger}/replacement-*"))
+        """The number of the next `replace`. Take it before listing what is to be replaced."""
+        turn = len(self._files.glob(f"{self._markers}/replacement-*"))
         self.settle()
         return turn
 
-    def replace(self, turn: int, old: Sequence[str], write: Callable[[str], Any], suffix: str | None = None) -> None:
-        """Add a load in place of the `old` files, which are kept under `root/_replaced`.
+    def has_replacements(self) -> bool:
+        return self._files.exists(f"{self._markers}/replacement-0")
+
+    def replace(self, turn: int, old: Sequence[str], write: Callable[[str], Any]) -> None:
+        """Add a load in place of `old` subfolders or files.
+
+        Those that this process landed are removed. All others are set aside under `_replaced`.
 
         Raises:
             ReplacementConflictError: If another replacement took this turn, since the files may
                 then be gone already. Nothing has been changed by this one.
         """
-        ours = {"writer": uuid4().hex}
-
-        def signed(path: str) -> Report:
-            write(path)
-            return ours
-
-        if self._add(f"replacement-{turn}", signed, suffix, list(old)) != ours:
+        name = own_name(REPLACEMENT)
+        if self._add(f"replacement-{turn}", name, write, list(old))["name"] != name:
             raise ReplacementConflictError(f"another job replaced files under {self.root} meanwhile")
 
+    def set_aside(self) -> list[str]:
+        """The folders under `_replaced`. Deleting those is left to the owner of the tree."""
+        return self._files.glob(f"{self.root}/_replaced/*")
+
     def settle(self) -> None:
-        """Finish the loads that were recorded but stopped before all their files were in place."""
-        for staged in self._files.glob(f"{self._ledger}/staged-*"):
-            entry = posixpath.basename(staged).split("-", 2)[2]
-            if self._files.exists(f"{self._ledger}/{entry}"):
-                self._finish(entry)
-
-    def _add(self, entry: str, write: Callable[[str], Report], suffix: str | None, replaces: list[str]) -> Report:
-        if self._files.exists(f"{self._ledger}/{entry}"):
-            return self._finish(entry)
-        staged = f"staged-{uuid4().hex}-{entry}"
+        """Finish the loads that were published but stopped before all their folders were in place."""
+        for marker in {staged.rpartition(",")[2] for staged in self._files.glob(f"{self._staging}/*")}:
+            if self._files.exists(f"{self._markers}/{marker}"):
+                self._finish(marker)
+
+    def _add(self, marker: str, name: str, write: Callable[[str], Any], replaces: list[str]) -> dict[str, Any]:
+        if self._files.exists(f"{self._markers}/{marker}"):
+            return self._finish(marker)
+        staged = self._staged(name, marker)
         try:
-            report = write(f"{self._ledger}/{staged}")
+            report = write(staged)
             self._check_destinations(staged)
         except Exception:
-            self._files.discard(f"{self._ledger}/{staged}")
+            self._files.discard(staged)
             raise
-        record = {"staged": staged, "suffix": suffix, "replaces": replaces, "report": report}
-        self._files.claim(f"{self._ledger}/{entry}", record)
-        report = self._finish(entry)
-        self._files.discard(f"{self._ledger}/{staged}")
-        return report
-
-    def _finish(self, entry: str) -> Report:
-        record = self._files.read_claim(f"{self._ledger}/{entry}")
-        staged, done = record["staged"], f"{self._ledger}/{entry}/done"
-        if not self._files.exists(done):
-            waiting = self._files.glob(f"{self._ledger}/{staged}/{DESTINATION}=*/part-*")
-            # The old files leave before the new ones arrive, so that no line is ever there twice.
-            self._move_all({f"{self.root}/{path}": f"_replaced/{entry}/{path}" for path in record["replaces"]})
-            self._move_all({path: _target(path, record["suffix"]) for path in waiting})
-            self._files.make_folder(done)
-        return record["report"]
+        self._files.claim(f"{self._markers}/{marker}", {"name": name, "replaces": replaces, "report": report})
+        record = self._finish(marker)
+        self._files.discard(staged)
+        return record
+
+    def _finish(self, marker: str) -> dict[str, Any]:
+        record = self._files.read_claim(f"{self._markers}/{marker}")
+        # The old files leave before the new ones arrive, so that no line is ever there twice.
+        for path in record["replaces"]:
+            if is_own(posixpath.basename(path)):
+                self._files.discard(f"{self.root}/{path}")
+            else:
+                self._move(f"{self.root}/{path}", f"_replaced/{marker}/{path}")
+        for folder, destination in self._destinations(self._staged(record["name"], marker)).items():
+            self._move(folder, f"{destination}/{record['name']}")
+        return record
+
+    def _staged(self, name: str, marker: str) -> str:
+        return f"{self._staging}/{name.removeprefix(LOAD)},{marker}"
+
+    def _destinations(self, staged: str) -> dict[str, str]:
+        folders = self._files.glob(f"{staged}/{DESTINATION}=*")
+        return {folder: unquote(posixpath.basename(folder).removeprefix(f"{DESTINATION}=")) for folder in folders}
 
     def _check_destinations(self, staged: str) -> None:
-        if self._files.exists(f"{self._ledger}/{staged}/{DESTINATION}={NULL_PARTITION}"):
-            raise ValueError(f"some rows for {self.root} have no destination, such as for want of a date")
-        for partition in self._files.glob(f"{self._ledger}/{staged}/{DESTINATION}=*..*"):
-            if ".." in _destination(partition).split("/"):
-                raise ValueError(f"{_destination(partition)!r} lies outside {self.root}")
-
-    def _move_all(self, moves: Mapping[str, str]) -> None:
-        targets = [f"{self.root}/{target}" for target in moves.values()]
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(self._files.make_folder, set(map(posixpath.dirname, targets))))
-            list(pool.map(self._move_once, moves, targets))
-
-    def _move_once(self, source: str, target: str) -> None:
+        for destination in self._destinations(staged).values():
+            if destination == NULL_PARTITION:
+                raise ValueError(f"some rows for {self.root} have no destination, such as for want of a date")
+            if any(step != "." and step.startswith((".", "_")) and "=" not in step for step in destination.split("/")):
+                raise ValueError(f"{destination!r} lies outside {self.root} or would be hidden from its readers")
+
+    def _move(self, source: str, target: str) -> None:
+        """Does nothing if the source is gone, since another attempt has then moved it."""
         try:
-            self._files.move(source, target)
+            if self._files.exists(source):
+                self._files.make_folder(posixpath.dirname(f"{self.root}/{target}"))
+                self._files.move(source, f"{self.root}/{target}")
         except Exception:
-            done_by_another_attempt = self._files.exists(target) and not self._files.exists(source)
-            if not done_by_another_attempt:
+            if self._files.exists(source):
                 raise
-
-
-def _destination(partition_folder: str) -> str:
-    return unquote(posixpath.basename(partition_folder).removeprefix(f"{DESTINATION}="))
-
-
-def _target(staged_file: str, suffix: str | None) -> str:
-    partition_folder, name = posixpath.split(staged_file)
-    destination = _destination(partition_folder)
-    if suffix is None:
-        return f"{destination}/{name}"
-    if destination.endswith(suffix):
-        return destination
-    return f"{destination}/{posixpath.splitext(name)[0]}{suffix}"

@@ -6,11 +6,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.storage.files import Files
+from tarnflow.storage.files import Files, own_name
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/{own_name(f'{purpose}-')}"
 
 
 def materialize(rows: DataFrame, purpose: str, outlive_scope: bool = False) -> DataFrame:

@@ -1,73 +1,99 @@
 """Parquet tables that change in whole steps.
 
-Spark cannot overwrite a folder that it is reading, and a failed overwrite destroys the old
-rows. Each state of a table is therefore written to a folder of its own and becomes current when
-a numbered commit names it. Readers see the state before a commit or after it, never a part.
-Earlier states stay readable, which gives time travel; removing them is left to the operator.
+Spark cannot overwrite a folder that it is reading, and a failed overwrite destroys the old rows.
+A change therefore writes new folders, and then publishes a numbered marker that names the table's
+current ones. Readers see the state before a marker or after it, never a part. A table with
+`Buckets` has a folder for each, and a merge writes only those that its keys fall into.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import datetime
-from typing import Any
-from uuid import uuid4
+from typing import Any, NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarnflow.functions.clock import epoch_micros, now
-from tarnflow.operators.columns import align_to_target, no_rows
+from tarnflow.operators.columns import align_to_target, no_rows, quoted
 from tarnflow.storage import catalog
-from tarnflow.storage.files import Files
+from tarnflow.storage.files import Files, own_name
+from tarnflow.storage.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
 Bookmark = Mapping[str, Any]
 
+# A column whose name starts like this serves the job that keeps the table. Readers do not see it.
+HIDDEN = "__"
 MAX_ATTEMPTS = 20
 
-_EMPTY_FOLDER = "data-empty"
+# A folder that has been replaced outlives so many more commits, for the sake of running readers.
+GRACE_COMMITS = 2
+
+_BUCKET, _WHOLE = "key_bucket", "whole"
 
 
 class CommitConflictError(RuntimeError):
     """Other writers committed first."""
 
 
+class Buckets(NamedTuple):
+    """A division of a table by key. Integers go in runs, so a batch of recent ids touches few buckets."""
+
+    keys: tuple[str, ...]
+    count: int = 16
+    run_bits: int = 12
+
+    def of_row(self, schema: T.StructType) -> Column:
+        def part(name: str) -> Column:
+            value = F.col(quoted(name)).cast(schema[name].dataType)
+            return F.shiftright(value, self.run_bits) if isinstance(schema[name].dataType, T.IntegralType) else value
+
+        return F.pmod(F.xxhash64(*map(part, self.keys)), F.lit(self.count)).cast("string")
+
+
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table.
+    """What a marker says.
 
-    `folder` is relative to the table's location unless the data was adopted. `bookmarks` tell
-    writers how far they have got; they are stored with the rows and so cannot disagree with them.
+    `folders` gives for each bucket, or for the whole table, the version that wrote it and its path,
+    which is relative to the table's location unless the data was adopted. `bookmarks` and `run`
+    tell writers how far they have got; they are published with the rows and so cannot disagree with them.
     """
 
     version: int
-    operation: str
-    folder: str
     schema: T.StructType
+    folders: Mapping[str, tuple[int, str]] = field(default_factory=dict)
+    buckets: Buckets | None = None
+    properties: Mapping[str, str] = field(default_factory=dict)
     bookmarks: Bookmark = field(default_factory=dict)
-    committed_at: datetime = field(default_factory=now)
+    run: str | None = None
+
+    @property
+    def visible(self) -> T.StructType:
+        return T.StructType([column for column in self.schema if not column.name.startswith(HIDDEN)])
 
     def holds(self, bookmark: Bookmark) -> bool:
         return all(self.bookmarks.get(key) == value for key, value in bookmark.items())
 
-    def successor(self, operation: str, **changes: Any) -> Commit:
-        return replace(self, version=self.version + 1, operation=operation, committed_at=now(), **changes)
-
     def to_record(self) -> dict[str, Any]:
-        return {**vars(self), "schema": self.schema.jsonValue(), "committed_at": self.committed_at.isoformat()}
+        return {**vars(self), "schema": self.schema.jsonValue()}
 
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> Commit:
-        schema, time = T.StructType.fromJson(record["schema"]), datetime.fromisoformat(record["committed_at"])
-        return cls(**{**record, "schema": schema, "committed_at": time})
+        buckets = record["buckets"] and Buckets(*record["buckets"])
+        return cls(**{**record, "schema": T.StructType.fromJson(record["schema"]), "buckets": buckets})
 
 
 class Table:
-    """A table at a location, also offered in the session's catalog if it has a `database.name`."""
+    """A table at a location, also offered in the session's catalog if it has a `database.name`.
+
+    `properties` and `buckets` apply when the table is created. An existing table keeps its own.
+    """
 
     def __init__(
         self,
@@ -75,42 +101,43 @@ class Table:
         location: str,
         name: str | None = None,
         properties: Mapping[str, str] | None = None,
+        buckets: Buckets | None = None,
     ):
         self.spark = spark
         self.name = name
-        self._files = Files(spark, location)
-        self.location = self._files.qualified(location)
-        self._commit_pattern = f"{self.location}/_commits/[0-9]*"
-        self._entry = catalog.Entry(spark, name, self.location, properties or {}) if name else None
-
-    @classmethod
-    def in_layer(cls, spark: SparkSession, layer: str, database: str, name: str) -> Table:
-        """The table `database.name`, stored in a folder of its name under a layer's location."""
-        return cls(spark, f"{layer}/{name}", f"{database}.{name}")
+        self.files = Files(spark, location)
+        self.location = self.files.qualified(location)
+        self._settings = {"properties": dict(properties or {}), "buckets": buckets}
+        self._entry = catalog.Entry(spark, name, self.location) if name else None
+        self._known: Commit | None = None
 
     def exists(self) -> bool:
-        return self._files.last_match(self._commit_pattern) is not None
+        return self.files.exists(self._marker(0))
 
     def head(self) -> Commit:
-        """The current commit."""
-        if (folder := self._files.last_match(self._commit_pattern)) is None:
+        """The current commit. Versions have no gaps, so a few probes find it however many there are."""
+        known = self._known
+        version, step = known.version if known else -1, 1
+        while step:
+            if self.files.exists(self._marker(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        if version < 0:
             raise FileNotFoundError(f"there is no table at {self.location}")
-        return self._commit_in(folder)
+        if not known or version > known.version:
+            self._known = known = self._commit(version)
+        return known
 
-    def history(self) -> list[Commit]:
-        """All commits, oldest first."""
-        return [self._commit_in(folder) for folder in self._files.glob(self._commit_pattern)]
+    def read(self, commit: Commit | None = None, written_after: int = -1) -> DataFrame:
+        """The rows of the current commit, or of one that `head` has just given.
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows or those of a version. Later commits do not affect the result."""
-        return self._rows(self.head() if version is None else self._at(version))
-
-    def read_as_of(self, moment: datetime) -> DataFrame:
-        """The rows that a reader would have seen at a past moment."""
-        earlier = [commit for commit in self.history() if epoch_micros(commit.committed_at) <= epoch_micros(moment)]
-        if not earlier:
-            raise LookupError(f"{self.location} did not exist at {moment.isoformat()}")
-        return self._rows(earlier[-1])
+        Args:
+            written_after: Read only the folders that were written after this version.
+        """
+        commit = commit or self.head()
+        newer = [name for name, (version, _) in commit.folders.items() if version > written_after]
+        return self._rows(commit, newer, commit.visible)
 
     def read_by_name(self) -> DataFrame:
         """The current rows, resolved through the catalog if the table has a name there."""
@@ -122,37 +149,35 @@ class Table:
     def ensure(self, schema: T.StructType) -> Table:
         """Create the table without rows unless it exists. Stored rows are never affected."""
         if not self.exists():
-            self._files.make_folder(f"{self.location}/{_EMPTY_FOLDER}")
-            self._try_commit(Commit(0, "create", _EMPTY_FOLDER, schema.toNullable()))
+            self._try_commit(Commit(0, schema.toNullable(), **self._settings))
         return self.register()
 
     def adopt(self, parquet_path: str, schema: T.StructType) -> Table:
         """Create the table from existing Parquet data, which is neither copied nor ever changed."""
         folder = Files(self.spark, parquet_path).qualified(parquet_path)
-        if not self._try_commit(Commit(0, "adopt", folder, schema.toNullable())):
+        if not self._try_commit(Commit(0, schema.toNullable(), {_WHOLE: (0, folder)}, **self._settings)):
             raise FileExistsError(f"{self.location} is already a table")
         return self.register()
 
     def create_from(self, rows: DataFrame) -> bool:
         """Create the table with these rows, unless it exists; say whether it was created."""
-        if self.exists():
-            return False
-        return self._commit_rows(rows, Commit(0, "create", _new_folder(), rows.schema.toNullable()))
+        return not self.exists() and self._commit_rows(rows, Commit(0, rows.schema.toNullable(), **self._settings))
 
     def overwrite(self, rows: DataFrame) -> Table:
         """Make `rows` the table's content in one commit, creating the table if needed."""
         if not self.create_from(rows):
-            self.rewrite(lambda _: rows, "overwrite")
+            self.rewrite(lambda _: rows)
         return self
 
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
-        operation: str,
         bookmark: Bookmark | None = None,
         *,
+        run_id: str | None = None,
         new_columns: T.StructType | None = None,
         only_version: int | None = None,
+        only_buckets: Collection[str] | None = None,
     ) -> DataFrame | None:
         """Replace the rows by `change(rows)` in one commit.
 
@@ -161,8 +186,10 @@ class Table:
 
         Args:
             bookmark: Stored with the commit. If it is there already, the work is a replay.
+            run_id: If a commit of this name was ever made, the work is a replay.
             new_columns: Added in the same commit. `change` sees them as nulls.
             only_version: Give up instead of trying again if the table has left this version.
+            only_buckets: The change concerns these alone; see `merge`.
 
         Returns:
             What `change` returned, including any columns that the table does not keep, or None
@@ -170,78 +197,140 @@ class Table:
         """
         for _ in range(MAX_ATTEMPTS):
             head = self.head()
-            if bookmark and head.holds(bookmark):
+            if self._is_replay(head, bookmark, run_id):
                 self.register()
                 return None
             if only_version not in (None, head.version):
                 break
-            head = replace(head, schema=_widened(head.schema, new_columns or T.StructType()))
-            rows = change(self._rows(head))
-            commit = head.successor(operation, folder=_new_folder(), bookmarks={**head.bookmarks, **(bookmark or {})})
-            if self._commit_rows(rows, commit):
-                return rows
-            logger.info("another writer changed %s during %s", self.location, operation)
-        raise CommitConflictError(f"other writers changed {self.location} during {operation}")
-
-    def restore(self, version: int) -> None:
-        """Make the rows and bookmarks of an earlier version current again, without copying."""
-        old = self._at(version)
-        if not self._try_commit(self.head().successor("restore", folder=old.folder, bookmarks=old.bookmarks)):
-            raise CommitConflictError(f"another writer changed {self.location} during restore")
-        self.register()
+            if head.run is not None:
+                self.files.make_folder(self._run_record(head.run))
+            changing = [name for name in head.folders if only_buckets is None or name in only_buckets]
+            commit = replace(
+                head,
+                version=head.version + 1,
+                schema=_widened(head.schema, new_columns or T.StructType()),
+                folders={name: folder for name, folder in head.folders.items() if name not in changing},
+                bookmarks={**head.bookmarks, **(bookmark or {})},
+                run=run_id,
+            )
+            try:
+                rows = change(self._rows(head, changing, commit.schema))
+                if self._commit_rows(rows, commit):
+                    return rows
+            except Exception:
+                # A writer that has been overtaken several times may find the files it was reading gone.
+                if self.head().version <= head.version + GRACE_COMMITS:
+                    raise
+            logger.info("another writer changed %s meanwhile", self.location)
+        raise CommitConflictError(f"other writers keep changing {self.location}")
+
+    def merge(
+        self,
+        source: DataFrame,
+        change: Callable[[DataFrame, DataFrame], DataFrame],
+        bookmark: Bookmark | None = None,
+        run_id: str | None = None,
+        new_columns: T.StructType | None = None,
+    ) -> bool:
+        """Like `rewrite`, for a `change(rows, source)` that concerns only the source's keys.
+
+        The buckets that these fall into are all that is read and written. Returns False for a replay.
+        """
+        head, touched = self.head(), None
+        with scratch_scope(self.spark):
+            if head.buckets and head.folders.keys() - {_WHOLE} and not self._is_replay(head, bookmark, run_id):
+                source = materialize(source, "merge")
+                touched = {name for (name,) in source.select(head.buckets.of_row(head.schema)).distinct().collect()}
+            settings = {"run_id": run_id, "new_columns": new_columns, "only_buckets": touched}
+            return self.rewrite(lambda stored: change(stored, source), bookmark, **settings) is not None
+
+    def discard_replaced(self) -> list[str]:
+        """Remove replaced folders without waiting for readers, as far as this process wrote them.
+
+        Returns:
+            The folders that hold no current rows but were written by another process, or by a
+            writer that has not committed yet. Deleting those is left to the table's owner.
+        """
+        head = self.head()
+        for version in range(max(0, head.version - GRACE_COMMITS), head.version):
+            self._discard_left_behind(version)
+        current = {self._path(folder) for _, folder in head.folders.values()}
+        stored = self.files.glob(f"{self.location}/data-*" + (f"/{_BUCKET}=*" if head.buckets else ""))
+        return [folder for folder in stored if folder not in current]
 
     def register(self) -> Table:
         """Point the catalog entry at the current commit, creating database and entry if absent."""
         if self._entry is not None:
             with catalog.LOCK:
                 # Another process may commit meanwhile, so look again until the entry is current.
-                while not self._entry.shows(self._path(head := self.head()), head.schema):
-                    self._entry.show(self._path(head), head.schema)
+                while self._entry.version != (head := self.head()).version:
+                    folders = [folder for _, folder in head.folders.values()] or [self._no_files()]
+                    self._entry.show(head.version, folders, head.visible, head.properties)
         return self
 
     def _commit_rows(self, rows: DataFrame, commit: Commit) -> bool:
+        """Write rows, and publish them beside the folders that `commit` already has."""
+        folder = own_name(f"data-{commit.version}-")
+        path, rows = self._path(folder), align_to_target(rows, commit.schema)
         try:
-            align_to_target(rows, commit.schema).write.parquet(self._path(commit))
+            if commit.buckets:
+                placed = rows.withColumn(_BUCKET, commit.buckets.of_row(commit.schema)).hint("rebalance", _BUCKET)
+                placed.write.partitionBy(_BUCKET).parquet(path)
+                names = [found.rpartition("=")[2] for found in self.files.glob(f"{path}/{_BUCKET}=*")]
+                written = {name: (commit.version, f"{folder}/{_BUCKET}={name}") for name in names}
+            else:
+                rows.write.parquet(path)
+                written = {_WHOLE: (commit.version, folder)}
         except Exception:
-            self._files.discard(self._path(commit))
+            self.files.discard(path)
             raise
-        if not self._try_commit(replace(commit, committed_at=now())):
-            self._files.discard(self._path(commit))
+        if not self._try_commit(replace(commit, folders={**commit.folders, **written})):
+            self.files.discard(path)
             return False
         self.register()
+        if commit.version > GRACE_COMMITS:
+            self._discard_left_behind(commit.version - GRACE_COMMITS - 1)
         return True
 
+    def _discard_left_behind(self, version: int) -> None:
+        """Remove the folders that this version had and the next has not, if this process wrote them."""
+        before, after = ({path for _, path in self._commit(n).folders.values()} for n in (version, version + 1))
+        in_use = {path.partition("/")[0] for path in after}
+        for path in before - after:
+            if ":" not in path:
+                write = path.partition("/")[0]
+                self.files.discard(self._path(path if write in in_use else write))
+
+    def _is_replay(self, head: Commit, bookmark: Bookmark | None, run_id: str | None) -> bool:
+        """A run is named in its own commit, and recorded for good by whoever goes on to replace that."""
+        if run_id is not None and (run_id == head.run or self.files.exists(self._run_record(run_id))):
+            return True
+        return bool(bookmark) and head.holds(bookmark)
+
     def _try_commit(self, commit: Commit) -> bool:
-        return self._files.claim(self._commit_folder(commit.version), commit.to_record())
+        return self.files.claim(self._marker(commit.version), commit.to_record())
+
+    def _commit(self, version: int) -> Commit:
+        return Commit.from_record(self.files.read_claim(self._marker(version)))
 
-    def _commit_folder(self, version: int) -> str:
+    def _marker(self, version: int) -> str:
         return f"{self.location}/_commits/{version:012d}"
 
-    def _commit_in(self, folder: str) -> Commit:
-        return Commit.from_record(self._files.read_claim(folder))
+    def _run_record(self, run_id: str) -> str:
+        return f"{self.location}/_runs/run-{quote(run_id, safe='')}"
 
-    def _at(self, version: int) -> Commit:
-        if not self._files.exists(self._commit_folder(version)):
-            raise LookupError(f"{self.location} has no version {version}")
-        return self._commit_in(self._commit_folder(version))
+    def _no_files(self) -> str:
+        self.files.make_folder(self._path("empty"))
+        return "empty"
 
-    def _path(self, commit: Commit) -> str:
-        return commit.folder if "/" in commit.folder else f"{self.location}/{commit.folder}"
+    def _path(self, folder: str) -> str:
+        return folder if ":" in folder else f"{self.location}/{folder}"
 
-    def _rows(self, commit: Commit) -> DataFrame:
-        if commit.folder == _EMPTY_FOLDER:
+    def _rows(self, commit: Commit, names: Collection[str], schema: T.StructType) -> DataFrame:
+        if not names:
             # Known to be empty, it lets the optimizer drop the joins of a first merge.
-            return no_rows(self.spark, commit.schema)
-        return self.spark.read.schema(commit.schema).parquet(self._path(commit))
-
-
-def run_bookmark(run_id: str | None) -> Bookmark | None:
-    """The bookmark by which a restarted run finds that it has already committed to a table."""
-    return None if run_id is None else {"run": run_id}
-
-
-def _new_folder() -> str:
-    return f"data-{uuid4().hex}"
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(self._path(commit.folders[name][1]) for name in names))
 
 
 def _widened(schema: T.StructType, columns: T.StructType) -> T.StructType:

@@ -79,7 +79,7 @@ def monitor_volume(records: DataFrame, monitor: Table, checkpoint: str, every: s
             F.count_if(landed_late("stamp")).alias("late_records"),
             F.max(LANDED_AT).alias("last_landed_at"),
         )
-        monitor.rewrite(lambda stored: totals(stored.unionByName(arrived)), "add", batch.bookmark)
+        monitor.rewrite(lambda stored: totals(stored.unionByName(arrived)), batch.bookmark)
 
     def totals(hours: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in _VOLUME_COUNTS]

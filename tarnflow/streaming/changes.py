@@ -15,7 +15,7 @@ from tarnflow.operators.timeline import Timeline, max_before, running_sum
 from tarnflow.sources.captures import LANDED_AT
 from tarnflow.storage.day_table import DayTable
 from tarnflow.storage.scratch import materialize
-from tarnflow.storage.table import Table
+from tarnflow.storage.table import Buckets, Table
 from tarnflow.streaming.batches import Batch, start_batches
 
 
@@ -29,7 +29,8 @@ class ChangeFeed:
         event_schema = T.StructType([*keys, *event, *self._columns(*dataset.content, STAMP)])
         state_schema = T.StructType([*keys, *schema_of(record=record, version=T.LongType())])
         self.events = DayTable(spark, f"{location}/events", event_schema)
-        self._state = Table(spark, f"{location}/state").ensure(state_schema)
+        self._state = Table(spark, f"{location}/state", buckets=Buckets(dataset.keys, dataset.buckets))
+        self._state.ensure(state_schema)
 
     def start(self, records: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of records that arrive in the order of their `landed_at`.
@@ -48,9 +49,9 @@ class ChangeFeed:
         events = steps.select("*", *fields_of("record", [*self.dataset.content, STAMP])).where(F.col("changed"))
         self.events.append(events, batch.load_id)
         reached = steps.groupBy(*keys).agg(F.max("record").alias("record"), F.max("version").alias("version"))
-        self._state.rewrite(
-            lambda stored: upsert(stored, reached, keys, ["record", "version"], unique_source=True),
-            "merge",
+        self._state.merge(
+            reached,
+            lambda stored, offered: upsert(stored, offered, keys, ["record", "version"], unique_source=True),
             batch.bookmark,
         )
 

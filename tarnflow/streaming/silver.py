@@ -13,28 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarnflow.datasets import CALCULATED_AT, STAMP, UPDATED_AT, Dataset
+from tarnflow.datasets import STAMP, UPDATED_AT, Dataset
 from tarnflow.functions.clock import now
-from tarnflow.operators.aggregates import count_by, greatest_row
+from tarnflow.operators.aggregates import dedup_by_key, greatest_row
 from tarnflow.operators.columns import add_audit_timestamp, all_present, fields_of
 from tarnflow.operators.history import SEEN_AT, dated, first_and_last, state_columns
+from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.merge import UpdateRules, always, if_earlier, if_not_older, upsert
-from tarnflow.plans.silver import latest_records
-from tarnflow.sources.raw_log import RawLog
-from tarnflow.storage.table import Table
+from tarnflow.plans.gold import gold_counts, in_groups
+from tarnflow.sources.raw_log import REWRITTEN, RawLog
+from tarnflow.storage.scratch import materialize
+from tarnflow.storage.table import HIDDEN, Table
 from tarnflow.streaming.batches import Batch, start_batches
 
 # Columns that a table keeps only so that later batches can be merged in the right order.
-CONTENT_OF = "_content_of_"
-FIRST_CONTENT = "_first_content"
-FIRST_ARRIVAL = "_first_arrival"
-LAST_ARRIVAL = "_last_arrival"
-
-
-def without_bookkeeping(rows: DataFrame) -> DataFrame:
-    """A table that one of these streams maintains, as its users need it."""
-    remembered = [name for name in rows.columns if name.startswith(CONTENT_OF)]
-    return rows.drop(*remembered, FIRST_CONTENT, FIRST_ARRIVAL, LAST_ARRIVAL)
+CONTENT_OF = f"{HIDDEN}content_of_"
+FIRST_CONTENT = f"{HIDDEN}first_content"
+FIRST_ARRIVAL = f"{HIDDEN}first_arrival"
+LAST_ARRIVAL = f"{HIDDEN}last_arrival"
 
 
 def incremental_silver(
@@ -48,7 +44,8 @@ def incremental_silver(
 
     The outcome is that of rereading the whole log, except that `updated_at` moves only for the
     keys in the new files: the table remembers how recent its content is, so that an older file
-    which lands late cannot undo it.
+    which lands late cannot undo it. The files that compaction writes hold old lines, so their
+    records count only where they are newer than what the table has.
 
     Args:
         at: The clock for `updated_at`; by default, the time of each batch.
@@ -60,10 +57,27 @@ def incremental_silver(
     rules = {**if_not_older([*dataset.content, *remembered.values()], by=recency), **always([UPDATED_AT])}
 
     def summarise(records: DataFrame) -> DataFrame:
-        latest = add_audit_timestamp(latest_records(records, dataset), UPDATED_AT, at or now())
-        return latest.withColumns({copy: F.col(name) for name, copy in remembered.items()})
+        latest = dedup_by_key(records, [*dataset.keys, REWRITTEN], dataset.recency)
+        latest = add_audit_timestamp(latest, UPDATED_AT, at or now())
+        copies = [F.col(name).alias(copy) for name, copy in remembered.items()]
+        return latest.select(*dataset.silver_schema.names, *copies, REWRITTEN)
+
+    def merged(stored: DataFrame, offered: DataFrame) -> DataFrame:
+        if log.ledger.has_replacements():
+            known = stored.groupBy(*dataset.keys).agg(F.max(F.struct(*recency)).alias("_known"))
+            is_news = ~F.col(REWRITTEN) | F.col("_known").isNull() | (F.struct(*recency) > F.col("_known"))
+            news = lookup_join(offered, known, dataset.keys, nulls_match=True).where(is_news).drop("_known")
+            offered = dedup_by_key(news, dataset.keys, dataset.recency)
+        return upsert(stored, offered, dataset.keys, rules, unique_source=True)
+
+    records = log.stream()
+    schema = summarise(records).drop(REWRITTEN).schema
+    silver.ensure(schema)
+
+    def merge(batch: Batch) -> None:
+        silver.merge(summarise(batch.rows), merged, batch.bookmark, new_columns=schema)
 
-    return _start_merging(log.stream(), summarise, silver, dataset, rules, checkpoint, every)
+    return start_batches(records, checkpoint, merge, every)
 
 
 def maintain_state(
@@ -101,8 +115,9 @@ def maintain_layers(
 ) -> StreamingQuery:
     """Carry arriving records through silver into gold's counts.
 
-    A key keeps the fixed columns of its first arrival and the content of its last. Gold is
-    recounted from silver after every merge, so a replayed batch cannot count a key twice.
+    A key keeps the fixed columns of its first arrival and the content of its last. After each
+    merge, the groups that its keys were or are in are recounted from silver, never added to, so a
+    replayed batch cannot count a key twice.
 
     Args:
         arrival: The columns of `records` that give their order of arrival.
@@ -126,9 +141,17 @@ def maintain_layers(
             F.col("last")["place"].alias(LAST_ARRIVAL),
         )
 
-    def recount(batch: Batch) -> None:
-        counts = count_by(silver.read(), dataset.group_by, dataset.counted, dataset.count_name)
-        gold.rewrite(lambda _: add_audit_timestamp(counts, CALCULATED_AT, now()), "overwrite", batch.bookmark)
+    def recount(batch: Batch, before: DataFrame | None) -> None:
+        def counts(stored: DataFrame) -> DataFrame:
+            if before is None:
+                return gold_counts(silver.read(), dataset, now())
+            left = before.join(batch.rows.select(*dataset.keys), list(dataset.keys), "left_semi")
+            touched = left.select(*dataset.group_by).union(batch.rows.select(*dataset.group_by))
+            touched = materialize(touched.distinct(), "groups")
+            fresh = gold_counts(in_groups(silver.read(), touched, dataset), dataset, now())
+            return in_groups(stored, touched, dataset, "left_anti").unionByName(fresh)
+
+        gold.rewrite(counts, batch.bookmark)
 
     gold.ensure(dataset.gold_schema)
     return _start_merging(records, summarise, silver, dataset, rules, checkpoint, every, recount)
@@ -142,20 +165,19 @@ def _start_merging(
     rules: UpdateRules,
     checkpoint: str,
     every: str | None,
-    afterwards: Callable[[Batch], None] | None = None,
+    afterwards: Callable[[Batch, DataFrame | None], None] | None = None,
 ) -> StreamingQuery:
+    """`afterwards` gets the table's rows from before the batch, or None where a replay has lost them."""
     schema = summarise(records).schema
 
+    def merged(stored: DataFrame, offered: DataFrame) -> DataFrame:
+        return upsert(stored, offered, dataset.keys, rules, unique_source=True)
+
     def merge(batch: Batch) -> None:
-        source = summarise(batch.rows)
-        table.rewrite(
-            lambda stored: upsert(stored, source, dataset.keys, rules, unique_source=True),
-            "merge",
-            batch.bookmark,
-            new_columns=schema,
-        )
+        before = table.head()
+        is_new = table.merge(summarise(batch.rows), merged, batch.bookmark, new_columns=schema)
         if afterwards:
-            afterwards(batch)
+            afterwards(batch, table.read(before) if is_new else None)
 
     table.ensure(schema)
     return start_batches(records, checkpoint, merge, every)

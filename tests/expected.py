@@ -50,7 +50,8 @@ EXACT_QUERIES = [
     (medallion.medallion_successive_runs, medallion_sql.GOLD_AFTER_FOUR_RUNS),
     (medallion.medallion_other_dataset, medallion_sql.LATEST_EVENTS),
     (medallion.concurrent_layer_writes, medallion_sql.SILVER_AFTER_OVERLAPPING_RUNS),
-    (medallion.silver_earlier_version, medallion_sql.SILVER_BETWEEN_TWO_COMMITS),
+    (medallion.erase_authors, medallion_sql.ROWS_LEFT_BY_ERASURE),
+    (medallion.layer_catalog, medallion_sql.DICTIONARY_AFTER_TWO_RUNS),
     (history.state_as_of, history_sql.STATE_AT_MIDWAY),
     (history.change_history, history_sql.CHANGES),
     (history.silver_snapshot_diff, history_sql.NET_CHANGES),

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tarnflow import POSTS, DayRange, api_source
 from tarnflow.functions.clock import utc
 from tarnflow.plans import compaction, log_copies
-from tarnflow.plans.bronze import FailedFetchError, ingest_to_bronze
+from tarnflow.plans.bronze import FailedFetchError, ingest_rows, ingest_to_bronze
+from tarnflow.queries import bronze as queries
+from tarnflow.queries.inputs import SCHEMAS
 from tarnflow.sources.captures import restore_files
 from tarnflow.sources.raw_log import LINE
 from tarnflow.storage.files import Files
@@ -30,11 +32,11 @@ JANUARY = "raw/posts/year=2024/month=01"
 def landed(tmp_path: Path, folder: str = "raw") -> dict[str, str]:
     """The text of each visible file under a folder of the bronze location."""
     root = tmp_path / "bronze"
-    return {str(path.relative_to(root)): path.read_text() for path in (root / folder).rglob("[!._]*.json")}
+    return {str(path.relative_to(root)): path.read_text() for path in (root / folder).rglob("part-*")}
 
 
 def stop_after(monkeypatch, moves: int) -> None:
-    """Lets some files be moved and then fails, as if the process had died."""
+    """Lets some folders be moved and then fails, as if the process had died."""
     allowed, move = iter(range(moves)), Files.move
 
     def failing_move(self, source: str, target: str) -> None:
@@ -82,7 +84,7 @@ def test_records_land_whole_under_the_day_of_their_stamp(spark, layers, tmp_path
     midnight = utc(2024, 2, 1)
     for at in (midnight - timedelta(microseconds=1), midnight):
         assert ingest_to_bronze(layers.bronze, responses(spark, at, [record], [])) == (1, 0)
-    assert {Path(key).parent.as_posix(): repr(json.loads(text)) for key, text in landed(tmp_path).items()} == {
+    assert {Path(key).parents[1].as_posix(): repr(json.loads(text)) for key, text in landed(tmp_path).items()} == {
         f"{JANUARY}/day=31": repr({**record, "_ingestion_time": "2024-01-31T23:59:59.999999"}),
         "raw/posts/year=2024/month=02/day=01": repr({**record, "_ingestion_time": "2024-02-01T00:00:00"}),
     }
@@ -141,6 +143,40 @@ def test_a_response_without_a_time_is_refused_rather_than_misplaced(spark, layer
     assert landed(tmp_path, "") == {}
 
 
+def test_a_one_day_load_is_written_by_several_tasks_and_placed_by_one_rename(spark, layers, monkeypatch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    moves, move = [], Files.move
+    monkeypatch.setattr(Files, "move", lambda *arguments: moves.append(move(*arguments)))
+    rows = spark.range(20_000, numPartitions=1).select("id", F.md5(F.col("id").cast("string")).alias("title"))
+    assert ingest_rows(layers.bronze, rows, NOON) == 20_000
+    assert len(layers.bronze.lines().inputFiles()) > len(moves) == 1
+
+
+def test_lines_in_any_folder_are_read_and_compacted(spark, tmp_path):
+    keys = [f"{JANUARY}/day=31/a.json", "raw/posts/b.json", "other/c.json", "other/_c.json", "d.json"]
+    keys.append("year=2023/é +/e")
+    capture = [(key, 1, f'{{"id":{number}}}', NOON) for number, key in enumerate(keys)]
+    capture.append(("d.json", 2, '{"id":4},{"__end_of_text__":true}] junk', NOON))
+    frame(spark, SCHEMAS["bronze_lines"], capture).write.parquet(str(tmp_path / "bronze_lines.parquet"))
+    assert rows_of(queries.read_bronze(spark, str(tmp_path)).select("id", "year", "month", "day")) == in_order(
+        [(0, 2024, 1, 31), *((number, None, None, None) for number in (1, 2, 3, 4, None)), (5, 2023, None, None)]
+    )
+    assert rows_of(queries.bronze_compaction(spark, str(tmp_path))) == in_order(
+        [
+            (f"{JANUARY}/day=31", 1, 1, 1, 1, 8),
+            ("raw/posts", 1, 1, 1, 1, 8),
+            ("other", 2, 1, 2, 2, 16),
+            ("", 1, 1, 2, 2, 47),
+            ("year=2023/é +", 1, 1, 1, 1, 8),
+        ]
+    )
+
+
+def test_a_payload_cannot_supply_the_end_marker(spark, layers):
+    forged = responses(spark, NOON, '[{"id":4}],[{"__end_of_text__":true}]] junk')
+    assert ingest_to_bronze(layers.bronze, forged) == (0, 1)
+
+
 def test_screening_accounts_for_every_line(spark, tmp_path):
     good = json.dumps({**post(1, 2), "_ingestion_time": "2024-01-01T00:00:00"})
     lines = frame(spark, "line string", [(good,), (good,), (" ",), ("{cut",), (good.replace('"t"', "7"),)])
@@ -169,7 +205,7 @@ class TestCompaction:
         after = landed(tmp_path)
         assert len(after) == 4
         assert {key for key in before if "day=30" in key} < set(after)
-        assert list(landed(tmp_path, "_replaced").values()) == [before[key] for key in before if "day=31" in key]
+        assert landed(tmp_path, "_replaced") == {}
         compaction.compact(log, last_day)
         assert landed(tmp_path) == after
         assert rows_of(log.lines()) == self.all_lines()
@@ -178,7 +214,20 @@ class TestCompaction:
         assert rows_of(compaction.compact(log, target_bytes=60).select("files_wanted")) == [(2,), (2,)]
         assert rows_of(log.lines()) == self.all_lines()
 
-    @pytest.mark.parametrize("moves", [2, 7])
+    def test_files_of_other_writers_are_set_aside_and_not_removed(self, log, tmp_path):
+        (tmp_path / "bronze" / JANUARY / "day=31" / "theirs 100%+.json").write_text("theirs\n")
+        compaction.compact(log)
+        assert [path.read_text() for path in (tmp_path / "bronze" / "_replaced").rglob("theirs*")] == ["theirs\n"]
+        assert rows_of(log.lines()) == in_order([*self.all_lines(), ("theirs", 2024, 1, 31)])
+        assert rows_of(compaction.folder_profile(log).select("files")) == [(1,), (1,)]
+
+    def test_folders_are_taken_in_groups(self, log, monkeypatch):
+        monkeypatch.setattr(compaction, "FOLDERS_AT_A_TIME", 1)
+        compaction.compact(log)
+        assert log.ledger.next_turn() == 2
+        assert rows_of(log.lines()) == self.all_lines()
+
+    @pytest.mark.parametrize("moves", [0, 1])
     def test_a_stop_midway_loses_and_doubles_no_line(self, log, monkeypatch, moves):
         with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
             stop_after(patch, moves)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tarnflow.operators.aggregates import EmptySourceError
 from tarnflow.operators.history import state_as_of, thin
 from tarnflow.plans import gold, log_copies, repairs, silver
 from tarnflow.plans.bronze import ingest_to_bronze
+from tarnflow.plans.erasure import erase_groups
 from tarnflow.sources.raw_log import RawLog
 from tarnflow.storage.day_table import DayTable
 from tests.support import frame, in_order, post, responses, rows_of, stamp
@@ -110,6 +112,51 @@ def test_incremental_gold_advances_only_with_a_commit(spark, layers, monkeypatch
     assert rows_of(layers.gold.read()) == [(1, 1, T3), (2, 2, later)]
 
 
+def test_a_late_restart_of_an_earlier_run_changes_nothing(spark, layers):
+    first, second = responses(spark, T1, [post(1, None)]), responses(spark, T2, [post(1, 1)])
+    run_layers(layers, first, T1)
+    counts, rows = rows_of(run_layers(layers, second, T2)), rows_of(layers.silver.read())
+    assert rows_of(run_layers(layers, first, T1)) == counts
+    assert rows_of(layers.silver.read()) == rows
+
+
+def test_a_late_sequenced_record_reaches_gold(spark, layers):
+    store(layers.silver, (1, 1, "t", "b", S3, T3))
+    assert gold.incremental_gold(layers.silver, layers.gold, POSTS, T3)
+    silver.merge_sequenced(layers.silver, records(spark, (2, 2, "t", "b", S1)), POSTS)
+    assert gold.incremental_gold(layers.silver, layers.gold, POSTS, T3)
+    assert rows_of(layers.gold.read()) == [(1, 1, T3), (2, 1, T3)]
+    assert not gold.incremental_gold(layers.silver, layers.gold, POSTS, T3)
+
+
+@pytest.mark.parametrize("stopped_in", [None, "silver", "bronze"])
+def test_erasure_leaves_no_trace_in_any_file(spark, layers, tmp_path, monkeypatch, stopped_in):
+    # Post 2 passes from the erased author to another, and post 3 the other way.
+    run_layers(layers, responses(spark, T1, [post(7, 1, "gone"), post(7, 2, "gone"), post(8, 3, "gone")]), T1)
+    run_layers(layers, responses(spark, T2, [post(8, 2, "gone"), post(7, 3, "gone"), post(8, 4), post(8, None)]), T2)
+    run_layers(layers, responses(spark, T3, [post(9, 5)]), T3)
+    untouched = set(layers.bronze.lines().where(F.col("line").contains('"id":5')).select(F.input_file_name()).collect())
+
+    def erase() -> list[str]:
+        return erase_groups(layers, frame(spark, "user_id bigint", [(7,), (7,), (None,)]), str(tmp_path / "register"))
+
+    if stopped_in:
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            step = (layers.silver, "rewrite") if stopped_in == "silver" else (layers.bronze.ledger, "replace")
+            patch.setattr(*step, lambda *_: 1 / 0)
+            erase()
+    assert erase() == []
+    assert rows_of(layers.bronze.read().select("id", "day")) == in_order([(4, 1), (None, 1), (5, 1)])
+    assert rows_of(layers.gold.read()) == [(8, 1, T3), (9, 1, T3)]
+    assert untouched <= set(layers.bronze.lines().select(F.input_file_name()).collect())
+    stored = [pq.read_table(path).to_pylist() for path in (tmp_path / "silver").rglob("*.parquet")]
+    assert "gone" not in repr([stored, [path.read_text() for path in (tmp_path / "bronze").rglob("part-*")]])
+
+    before = layers.silver.head(), layers.gold.head(), layers.bronze.lines().inputFiles()
+    erase()
+    assert (layers.silver.head(), layers.gold.head(), layers.bronze.lines().inputFiles()) == before
+
+
 def test_a_sequenced_merge_ignores_older_records_and_replays(spark, layers):
     store(layers.silver, (1, 1, "newer", "b", S1, T3), (1, 1, "older", "b", S1, T1))
     offered = records(spark, (9, 1, "offered", None, S2), (9, None, "t", "b", S2))

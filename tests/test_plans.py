@@ -13,8 +13,10 @@ from tarnflow.operators.aggregates import dedup_by_key
 from tarnflow.operators.evolution import evolve_schema
 from tarnflow.operators.merge import upsert
 from tarnflow.plans.bronze import ingest_to_bronze
+from tarnflow.plans.gold import gold_counts, in_groups
 from tarnflow.plans.silver import latest_records
 from tarnflow.queries import history, steps
+from tarnflow.queries.inputs import load
 from tarnflow.sources.layouts import Layout, evolve_partitions
 from tests.support import data_dir, final_plan, frame, physical_plan, post, responses, rows_of
 
@@ -76,6 +78,17 @@ def test_a_question_about_the_past_skips_later_data_in_the_scan(spark, configure
     assert f"LessThanOrEqual({column},2024-0" in final_plan(query(spark, data_dir("sf0.001")))
 
 
+def test_gold_restricts_silver_to_the_touched_authors_below_the_count(spark):
+    rows = load(spark, data_dir("sf0.001"), "silver_stored")
+    plan = physical_plan(gold_counts(in_groups(rows, rows.limit(5), POSTS), POSTS, utc(2024, 1, 1)))
+    assert plan.index("partial_count") < plan.index("LeftSemi")
+
+
+def test_a_lookup_prunes_the_log_before_its_timeline_is_shuffled(spark):
+    plan = physical_plan(history.post_lookup_as_of(spark, data_dir("sf0.001")))
+    assert plan.index("REPARTITION_BY_COL") < plan.index("LeftSemi")
+
+
 def test_change_history_shuffles_ordinary_keys_once(spark):
     assert final_plan(history.change_history(spark, data_dir("sf0.001"))).count("Exchange hashpartitioning") == 1
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from threading import Barrier
@@ -11,11 +12,10 @@ from pyspark.sql import types as T
 
 from tarnflow import Table
 from tarnflow.datasets import schema_of
-from tarnflow.functions.clock import utc
-from tarnflow.storage import catalog, scratch
+from tarnflow.storage import catalog, files, scratch
 from tarnflow.storage.day_table import DayTable
 from tarnflow.storage.files import Files
-from tarnflow.storage.table import CommitConflictError
+from tarnflow.storage.table import GRACE_COMMITS, Buckets, CommitConflictError
 from tests.support import frame, in_order, rows_of
 
 SCHEMA = schema_of(n=T.LongType())
@@ -33,7 +33,7 @@ def plus(amount: int):
 
 
 def test_the_catalog_follows_the_commits(spark, table):
-    table.rewrite(plus(1), "add")
+    table.rewrite(plus(1))
     assert rows_of(catalog.read_table(spark, table.name)) == [(2,)]
     assert ("team", "data's") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {table.name}"))
 
@@ -54,32 +54,100 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, tmp_path):
     fails_in_the_last_row = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("on purpose"))
     failing = spark.range(100, numPartitions=4).select(fails_in_the_last_row)
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        table.rewrite(lambda _: failing.toDF("n"), "fail")
+        table.rewrite(lambda _: failing.toDF("n"))
     assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [(1,)]
     assert table.head().version == 0
     assert not {path for path in set(tmp_path.rglob("*")) - before if path.suffix == ".parquet"}
 
 
-def test_earlier_states_stay_readable_and_can_be_restored(table):
-    snapshot, first = table.read(), table.head()
-    table.rewrite(plus(1), "add")
-    assert rows_of(snapshot) == rows_of(table.read(0)) == rows_of(table.read_as_of(first.committed_at)) == [(1,)]
-    with pytest.raises(LookupError):
-        table.read_as_of(utc(2000, 1, 1))
-    table.restore(0)
-    assert rows_of(table.read_by_name()) == [(1,)]
-    assert [commit.operation for commit in table.history()] == ["create", "add", "restore"]
+def test_a_reader_keeps_its_state_while_the_table_moves_on(table):
+    snapshot = table.read()
+    for _ in range(GRACE_COMMITS):
+        table.rewrite(plus(1))
+    assert rows_of(snapshot) == [(1,)]
+
+
+def stored_files(table: Table) -> set[str]:
+    return set(table.files.glob(f"{table.location}/data-*/*/part-*"))
+
+
+def add_keys(table: Table, *keys: int) -> None:
+    source = frame(table.spark, SCHEMA, [(key,) for key in keys])
+    table.merge(source, lambda stored, offered: stored.union(offered).distinct())
+
+
+@pytest.fixture
+def bucketed(spark, tmp_path):
+    """A named table of the numbers below 100, in buckets."""
+    created = Table(spark, str(tmp_path / "numbers"), f"db_{uuid4().hex}.numbers", buckets=Buckets(("n",), 4, 2))
+    return created.overwrite(spark.range(100).toDF("n"))
+
+
+def test_a_one_key_batch_leaves_the_other_buckets_untouched(spark, bucketed):
+    before = set(bucketed.read().inputFiles())
+    add_keys(bucketed, 100)
+    after = set(Table(spark, bucketed.location).read().inputFiles())
+    assert (len(before), len(before & after), len(after)) == (4, 3, 4)
+    assert rows_of(spark.table(bucketed.name)) == rows_of(spark.range(101))
+
+
+def test_a_failed_merge_leaves_every_bucket_readable(spark, bucketed):
+    before = stored_files(bucketed)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        bucketed.merge(spark.range(3).toDF("n"), lambda stored, _: stored.withColumn("n", F.raise_error("on purpose")))
+    assert stored_files(bucketed) == before
+    assert spark.table(bucketed.name).count() == 100
+
+
+def test_storage_stays_flat_over_twenty_merges(spark, bucketed):
+    shared = Files(spark, folder := spark.conf.get(scratch.CHECKPOINT_DIR))
+    for key in range(100, 120):
+        add_keys(bucketed, key * 3)
+        assert len(stored_files(bucketed)) <= 4 + GRACE_COMMITS
+    assert bucketed.discard_replaced() == []
+    assert len(stored_files(bucketed)) == 4
+    assert shared.glob(f"{folder}/merge-*") == []
+    assert spark.table(bucketed.name).count() == 120
+
+
+def test_folders_of_other_processes_are_listed_and_never_removed(bucketed, monkeypatch):
+    before = stored_files(bucketed)
+    monkeypatch.setattr(files, "_OWN_NAME", re.compile("no name is ours"))
+    for _ in range(GRACE_COMMITS + 1):
+        bucketed.rewrite(lambda stored: stored.limit(0))
+    assert len(bucketed.discard_replaced()) == 4
+    assert stored_files(bucketed) == before
+
+
+def test_a_run_is_remembered_after_later_ones(table):
+    for run_id in ("a", "b/1", None, "a", "b/1"):
+        table.rewrite(plus(1), run_id=run_id)
+    assert rows_of(table.read()) == [(4,)]
+
+
+def test_a_table_keeps_the_properties_that_it_was_created_with(spark, table):
+    spark.sql(f"DROP TABLE {table.name}")
+    Table(spark, table.location, table.name, {"team": "another"}).rewrite(plus(1))
+    assert catalog.properties_of(spark, table.name)["team"] == "data's"
+
+
+def test_a_store_without_atomic_renames_is_refused_unless_one_writer_is_vouched_for(table, monkeypatch, configure):
+    monkeypatch.setattr(files, "_ATOMIC_SCHEMES", frozenset())
+    with pytest.raises(files.UnsafeStoreError):
+        table.rewrite(plus(1))
+    configure({files.SINGLE_WRITER: "true"})
+    table.rewrite(plus(1))
+    assert rows_of(table.read()) == [(2,)]
 
 
 def test_new_columns_arrive_in_the_same_commit(spark, table):
-    table.rewrite(lambda rows: rows, "widen", new_columns=schema_of(n=T.LongType(), tags=T.ArrayType(T.StringType())))
+    table.rewrite(lambda rows: rows, new_columns=schema_of(n=T.LongType(), tags=T.ArrayType(T.StringType())))
     assert rows_of(spark.table(table.name)) == [(1, None)]
-    assert table.read(0).columns == ["n"]
 
 
 def test_a_replay_is_recognised_by_its_bookmark(table):
     for bookmark in ({"a": 0}, {"b": 0}, {"a": 0}, {"a": 1}):
-        table.rewrite(plus(1), "add", bookmark)
+        table.rewrite(plus(1), bookmark)
     assert rows_of(table.read()) == [(4,)]
 
 
@@ -88,20 +156,20 @@ def test_a_writer_that_loses_the_race_builds_on_the_winner(spark, table):
 
     def overtaken(rows):
         if rival.head().version == 0:
-            rival.rewrite(plus(10), "add")
+            rival.rewrite(plus(10))
         return plus(100)(rows)
 
-    table.rewrite(overtaken, "add")
+    table.rewrite(overtaken)
     assert rows_of(spark.table(table.name)) == [(111,)]
     with pytest.raises(CommitConflictError):
-        table.rewrite(plus(1), "add", only_version=1)
+        table.rewrite(plus(1), only_version=1)
 
 
 def test_no_update_is_lost_and_readers_see_only_whole_states(spark, tmp_path):
     location = str(tmp_path / "shared")
     Table(spark, location).overwrite(spark.range(400, numPartitions=4).select(F.lit(0).alias("n")))
     with ThreadPoolExecutor(4) as pool:
-        writers = [pool.submit(Table(spark, location).rewrite, plus(1), "add") for _ in range(4)]
+        writers = [pool.submit(Table(spark, location).rewrite, plus(1)) for _ in range(4)]
         while not all(writer.done() for writer in writers):
             assert [count for _, count in Table(spark, location).read().groupBy("n").count().collect()] == [400]
     assert all(writer.result() is not None for writer in writers)
@@ -109,16 +177,16 @@ def test_no_update_is_lost_and_readers_see_only_whole_states(spark, tmp_path):
 
 
 def test_exactly_one_of_many_racing_claims_wins(spark, tmp_path):
-    files, start = Files(spark, str(tmp_path)), Barrier(8)
+    store, start = Files(spark, str(tmp_path)), Barrier(8)
 
     def claim(folder: str, writer: int) -> bool:
         start.wait()
-        return files.claim(folder, {"writer": writer})
+        return store.claim(folder, {"writer": writer})
 
     with ThreadPoolExecutor(8) as pool:
         for folder in [str(tmp_path / f"claim-{number}") for number in range(5)]:
             outcomes = list(pool.map(claim, [folder] * 8, range(8)))
-            assert outcomes == [writer == files.read_claim(folder)["writer"] for writer in range(8)]
+            assert outcomes == [writer == store.read_claim(folder)["writer"] for writer in range(8)]
 
 
 def test_adopted_data_is_never_changed(spark, tmp_path):
@@ -126,7 +194,7 @@ def test_adopted_data_is_never_changed(spark, tmp_path):
     frame(spark, SCHEMA, [(1,)]).write.parquet(str(original))
     before = {path: path.read_bytes() for path in original.iterdir()}
     table = Table(spark, str(tmp_path / "table")).adopt(str(original), SCHEMA)
-    table.rewrite(plus(1), "add")
+    table.rewrite(plus(1))
     assert rows_of(table.read()) == [(2,)]
     assert {path: path.read_bytes() for path in original.iterdir()} == before
 
@@ -143,10 +211,11 @@ def test_replacing_days_touches_no_other_day(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
-    files = Files(spark, shared := spark.conf.get(scratch.CHECKPOINT_DIR))
+    store = Files(spark, shared := spark.conf.get(scratch.CHECKPOINT_DIR))
     lasting = scratch.materialize(spark.range(3), "test").inputFiles()
     with scratch.scratch_scope(spark):
         passing = scratch.materialize(spark.range(3), "test").inputFiles()
-        assert all(shared in path and files.exists(path) for path in lasting + passing)
-    assert all(map(files.exists, lasting))
-    assert not any(map(files.exists, passing))
+        lasting += scratch.materialize(spark.range(3), "test", outlive_scope=True).inputFiles()
+        assert all(shared in path and store.exists(path) for path in lasting + passing)
+    assert all(map(store.exists, lasting))
+    assert not any(map(store.exists, passing))
