@@ -58,7 +58,7 @@ def silver_to_gold(
         # Silver is read anew on each attempt, so that a slow run cannot bring back older counts.
         return upsert_counts(stored, gold_counts(silver.read_by_name(), dataset, at), dataset)
 
-    gold.ensure(dataset.gold_schema).rewrite(merged, run_id=run_id)
+    gold.ensure(dataset.gold_schema).rewrite(merged, run_id=run_id, reads=[silver])
     return True
 
 
@@ -70,7 +70,7 @@ def rebuild_gold(silver: Table, gold: Table, dataset: Dataset, at: datetime, on_
     """
     if not guard_non_empty(silver.read(), on_empty, silver.location):
         return False
-    gold.ensure(dataset.gold_schema).rewrite(lambda _: gold_counts(silver.read(), dataset, at))
+    gold.ensure(dataset.gold_schema).rewrite(lambda _: gold_counts(silver.read(), dataset, at), reads=[silver])
     return True
 
 

@@ -9,7 +9,7 @@ current ones. Readers see the state before a marker or after it, never a part. A
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 from urllib.parse import quote
@@ -178,6 +178,7 @@ class Table:
         new_columns: T.StructType | None = None,
         only_version: int | None = None,
         only_buckets: Collection[str] | None = None,
+        reads: Sequence[Table] = (),
     ) -> DataFrame | None:
         """Replace the rows by `change(rows)` in one commit.
 
@@ -190,6 +191,7 @@ class Table:
             new_columns: Added in the same commit. `change` sees them as nulls.
             only_version: Give up instead of trying again if the table has left this version.
             only_buckets: The change concerns these alone; see `merge`.
+            reads: The other tables that `change` reads, and reads anew on each call.
 
         Returns:
             What `change` returned, including any columns that the table does not keep, or None
@@ -213,13 +215,14 @@ class Table:
                 bookmarks={**head.bookmarks, **(bookmark or {})},
                 run=run_id,
             )
+            versions = {self: head.version} | {table: table.head().version for table in reads}
             try:
                 rows = change(self._rows(head, changing, commit.schema))
                 if self._commit_rows(rows, commit):
                     return rows
             except Exception:
                 # A writer that has been overtaken several times may find the files it was reading gone.
-                if self.head().version <= head.version + GRACE_COMMITS:
+                if all(table.head().version <= seen + GRACE_COMMITS for table, seen in versions.items()):
                     raise
             logger.info("another writer changed %s meanwhile", self.location)
         raise CommitConflictError(f"other writers keep changing {self.location}")

@@ -165,6 +165,18 @@ def test_a_writer_that_loses_the_race_builds_on_the_winner(spark, table):
         table.rewrite(plus(1), only_version=1)
 
 
+def test_a_writer_tries_again_if_a_table_that_it_reads_has_moved_far_ahead(spark, table, tmp_path):
+    def copied(_):
+        rows = table.read()
+        while table.head().version <= GRACE_COMMITS:
+            table.rewrite(plus(1))
+        return rows
+
+    copy = Table(spark, str(tmp_path / "copy")).ensure(SCHEMA)
+    copy.rewrite(copied, reads=[table])
+    assert rows_of(copy.read()) == [(GRACE_COMMITS + 2,)]
+
+
 def test_no_update_is_lost_and_readers_see_only_whole_states(spark, tmp_path):
     location = str(tmp_path / "shared")
     Table(spark, location).overwrite(spark.range(400, numPartitions=4).select(F.lit(0).alias("n")))
