@@ -7,12 +7,16 @@
 3. Multi-index hashing (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing",
    2012) joins the fingerprints. Two that differ in at most `radius` bits differ in at most
    `radius // blocks` bits of some block, so listing the items' blocks with all such changes finds them all.
-4. The item-sized passage at each hit is verified by its exact weighted-shingle similarity.
+4. The item-sized passage at each hit is cut out, and verified by its exact weighted-shingle similarity.
+
+The documents stay where they are read. Only those passages are shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +29,8 @@ from tarnflow.storage.scratch import materialize, scratch_scope
 WINDOW_SIZES = (1, 3, 7, 15, 31)
 MAX_STRIDE = 4
 
-# An index of up to so many narrow rows, some 50 MB, is broadcast. A larger one is joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
+# The index is broadcast in parts of about so many narrow rows, under 100 MB, and each takes one pass over the texts.
+BROADCAST_ROWS = 500_000
 
 _DOCUMENT = ["doc_id", "version"]
 
@@ -35,7 +39,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, **settings) -
     """One row for each `doc_id` and `item_id` such that the document holds the benchmark item.
 
     `similarity` is the share of the item's shingle weight that the best passage holds, and
-    `start` is the first word of that passage, from 0. A tie goes to the closer fingerprint, then
+    `start` is the first word of that passage, from 0. A tie goes to the closer fingerprints, then
     to the earlier passage. A shingle weighs less the more items have it, so a template that items
     share proves little. Case, punctuation and spacing do not matter. An intact copy is always
     found, as is any unbroken run of 19 words of a longer item that carries enough of its weight.
@@ -45,11 +49,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, **settings) -
 
     Args:
         settings: `min_similarity` (0.5), the Hamming `radius` (7) and the number of `blocks` (4).
-            For more than some thousand items, two blocks and a radius of 3 keep the lists short.
+            For thousands of items, a radius of 3 makes the index a seventeenth of the size.
     """
     matches = _matches(documents, benchmark, **settings)
     items = benchmark.select("item_id", F.xxhash64("text").alias("item")).distinct()
-    best = F.min(F.struct(-F.col("similarity"), "distance", "start", "similarity")).alias("best")
+    best = F.min(F.struct(-F.col("similarity"), -F.col("closeness"), "start", "similarity")).alias("best")
     found = matches.join(items, "item").groupBy("doc_id", "item_id").agg(best)
     return found.select("doc_id", "item_id", "best.similarity", "best.start")
 
@@ -70,9 +74,8 @@ def _matches(
     with scratch_scope(documents.sparkSession):
         items = benchmark.select("text").distinct().select(F.xxhash64("text").alias("item"), _shingles("text"))
         items = materialize(items, "items").withColumn("length", F.size("shingles")).where(F.col("length") > 0)
-        candidates = materialize(_candidates(rows, items, radius, blocks), "candidates")
-        matches = _similarities(rows, candidates, items).where(F.col("similarity") >= min_similarity)
-        return materialize(matches, "matches", outlive_scope=True)
+        scored = _similarities(_candidates(rows, items, radius, blocks), items)
+        return materialize(scored.where(F.col("similarity") >= min_similarity), "matches", outlive_scope=True)
 
 
 def _shingles(text: str) -> Column:
@@ -87,7 +90,7 @@ def _shingles(text: str) -> Column:
 
 
 def _candidates(rows: DataFrame, items: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """The `item`s that each document may hold, with the `start` and least Hamming `distance` of each."""
+    """The `item`s that each document may hold, with the `start`, `passage` and summed `closeness` of the hits."""
     slack = F.least(F.floor(F.col("length") / 4), F.lit(MAX_STRIDE - 1))
     fitting = F.array_max(F.array(*(F.when(F.col("length") - slack >= size, size) for size in WINDOW_SIZES)))
     # Half-size windows of under seven shingles would match by chance.
@@ -104,14 +107,24 @@ def _candidates(rows: DataFrame, items: DataFrame, radius: int, blocks: int) ->
     )
     index = index.withColumn("change", F.explode(F.lit([sum(1 << bit for bit in bits) for bits in flips])))
     index = materialize(index.withColumn("key", F.col("key").bitwiseXOR(F.col("change"))).drop("change"), "index")
-    if index.count() <= BROADCAST_ROWS:
-        index = F.broadcast(index)
+    parts = max(1, math.ceil(index.count() / BROADCAST_ROWS))
 
     probes = _block_keys(fingerprints(rows.select(*_DOCUMENT, _shingles("text")), sizes, stride), blocks)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    hits = probes.drop("shingles").join(index, "key").where(distance <= radius)
-    start = (F.col("at") - F.col("item_at")).alias("start")
-    return hits.groupBy(*_DOCUMENT, "item", "length", start).agg(F.min(distance).alias("distance"))
+    # A passage runs a little wider than its item, to allow for added words.
+    start, margin = F.col("at") - F.col("item_at"), F.floor(F.col("length") / 8)
+    first = F.greatest(start - margin, F.lit(0))
+    passage = F.slice("shingles", first + 1, start + F.col("length") + margin - first)
+
+    def hits_in(part: int) -> DataFrame:
+        listed = index.where(F.pmod(F.xxhash64("item", "item_at"), F.lit(parts)) == part)
+        hits = probes.join(F.broadcast(listed), "key").where(distance <= radius)
+        hits = hits.select(*_DOCUMENT, "item", start.alias("start"), passage.alias("passage"), distance.alias("bits"))
+        return materialize(hits, "hits")
+
+    hits = reduce(DataFrame.union, map(hits_in, range(parts)))
+    closeness = F.sum(radius + 1 - F.col("bits"))
+    return hits.groupBy(*_DOCUMENT, "item", "start", "passage").agg(closeness.alias("closeness"))
 
 
 def fingerprints(rows: DataFrame, sizes: list[int], stride: int) -> DataFrame:
@@ -163,29 +176,16 @@ def _block_keys(windows: DataFrame, blocks: int) -> DataFrame:
     return windows.withColumn("key", F.explode(F.array(*keys)))
 
 
-def _similarities(rows: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """For each candidate, the share of the item's weight in its passage, which may run a little wide for edits."""
+def _similarities(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """For each candidate, the share of the item's weight in its passage."""
     shingles = items.select("item", F.explode(F.array_distinct("shingles")).alias("shingle"))
     rarity = shingles.groupBy("shingle").agg(F.round(1e6 / F.sqrt(F.count("*"))).cast("bigint").alias("weight"))
     weights = lookup_join(shingles, rarity, ["shingle"], "inner")
     totals = weights.groupBy("item").agg(F.sum("weight").alias("total"))
 
-    margin = F.floor(F.col("length") / 8)
-    first = F.greatest(F.col("start") - margin, F.lit(0))
-    passage = F.array_distinct(F.slice("shingles", first + 1, F.col("start") + F.col("length") + margin - first))
-    hit = F.struct("item", "length", "start", "distance")
-    by_document = candidates.groupBy(*_DOCUMENT).agg(F.collect_list(hit).alias("hits"))
-    passages = (
-        lookup_join(rows, by_document, _DOCUMENT, "inner", nulls_match=True)
-        .select(*_DOCUMENT, _shingles("text"), "hits")
-        .select(*_DOCUMENT, "shingles", F.inline_outer("hits"))
-        .select(*_DOCUMENT, "item", "start", "distance", passage.alias("passage"))
-        .distinct()
-        .withColumn("shingle", F.explode_outer("passage"))
-        .drop("passage")
-    )
+    passages = candidates.withColumn("shingle", F.explode(F.array_distinct("passage"))).drop("passage")
     held = lookup_join(passages, weights, ["item", "shingle"], "inner")
-    held = held.groupBy(*_DOCUMENT, "item", "start", "distance").agg(F.sum("weight").alias("held"))
+    held = held.groupBy(*_DOCUMENT, "item", "start", "closeness").agg(F.sum("weight").alias("held"))
     start, similarity = F.greatest("start", F.lit(0)), F.col("held") / F.col("total")
     scored = lookup_join(held, totals, ["item"], "inner")
-    return scored.select(*_DOCUMENT, "item", "distance", start.alias("start"), similarity.alias("similarity"))
+    return scored.select(*_DOCUMENT, "item", "closeness", start.alias("start"), similarity.alias("similarity"))

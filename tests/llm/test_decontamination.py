@@ -54,7 +54,7 @@ def test_the_captured_leaks_equal_a_substring_search(spark):
 
 
 @pytest.mark.parametrize(
-    ("sizes", "broadcast_rows"), [((2, 3, 4, 5, 9, 10), 0), ((11, 18, 19, 34, 35, 300), decontamination.BROADCAST_ROWS)]
+    ("sizes", "broadcast_rows"), [((2, 3, 4, 5, 9, 10), 700), ((11, 18, 19, 34, 35, 300), 500_000)]
 )
 def test_copies_of_any_length_at_any_place(spark, monkeypatch, sizes, broadcast_rows):
     monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
