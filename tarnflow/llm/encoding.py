@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -13,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tarnflow.llm.batches import byte_lengths, runs, strings, utf8
 from tarnflow.workers import ship_with_tasks
@@ -25,6 +27,7 @@ OVERLAP_CHARS = 256
 
 _CACHE_BYTES = 10_000_000
 _CALL_BYTES = 100_000
+_PHRASE_WORDS = 64
 _IDS = pa.list_(pa.uint32())
 
 
@@ -51,8 +54,18 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
 class _Chunk(NamedTuple):
     begin: int
     end: int
+    encoding: Encoding
     ids: list[int]
-    words: dict[int, int]  # For each position in the text at which a pre-token starts, the index of its first id.
+
+    def word_starts(self, low: int, high: int) -> dict[int, int]:
+        """For each position in a range of the text at which a pre-token starts, the index of its first id."""
+
+        def position(token: int) -> int:
+            return self.begin + self.encoding.token_to_chars(token)[0]
+
+        word, tokens = self.encoding.token_to_word, range(len(self.ids))
+        inside = tokens[bisect_left(tokens, low, key=position) : bisect_left(tokens, high, key=position)]
+        return {position(token): token for token in reversed(inside) if token and word(token) != word(token - 1)}
 
 
 class Encoder:
@@ -67,6 +80,10 @@ class Encoder:
         self.margin = max([8, *(len(token["content"]) for token in settings["added_tokens"])])
         self.by_words = _splits_before_spaces(settings)
         self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], _IDS)
+        # A byte-level vocabulary writes each byte as one character, but added tokens as plain text.
+        sizes = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+        self.token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Where the tokenizer allows it, each distinct word is encoded only once."""
@@ -88,19 +105,19 @@ class Encoder:
         """
         left, taken = self._chunk(text, 0, chunk), 0
         while left.end < len(text):
-            begin = max(left.end - overlap, left.begin + 1)
+            begin = left.end - overlap
             right = self._chunk(text, begin, left.end + chunk)
             while (seam := self._seam(left, right)) is None and left.end < len(text):
                 left = self._chunk(text, left.begin, 2 * left.end - begin)
                 right = self._chunk(text, begin, left.end + chunk)
             if seam is None:
                 break
-            yield left.ids[taken : left.words[seam]]
-            left, taken = right, right.words[seam]
+            yield left.ids[taken : seam[0]]
+            left, taken = right, seam[1]
         yield left.ids[taken:]
 
-    def _seam(self, left: _Chunk, right: _Chunk) -> int | None:
-        """A position from which the right chunk is encoded as the whole text would be.
+    def _seam(self, left: _Chunk, right: _Chunk) -> tuple[int, int] | None:
+        """The index in each chunk of a token from which the right one is encoded as the whole text would be.
 
         No merge crosses the start of a pre-token, and the pre-tokenizer scans from left to right
         with a short lookahead. So a pre-token of the left chunk that is clear of its cut end is one
@@ -108,19 +125,15 @@ class Encoder:
         The margin keeps special tokens that a cut has broken out of it. As a guard against
         tokenizers that work otherwise, both must also give that pre-token the same ids.
         """
-        common = sorted(at for at in left.words.keys() & right.words.keys() if at >= right.begin + self.margin)
-        for at, following in zip(common, common[1:]):
-            if following + self.margin > left.end:
-                break
-            if left.ids[left.words[at] : left.words[following]] == right.ids[right.words[at] : right.words[following]]:
-                return at
+        ours, theirs = (side.word_starts(right.begin + self.margin, left.end - self.margin) for side in (left, right))
+        for at, following in pairwise(sorted(ours.keys() & theirs.keys())):
+            if left.ids[ours[at] : ours[following]] == right.ids[theirs[at] : theirs[following]]:
+                return ours[at], theirs[at]
         return None
 
     def _chunk(self, text: str, begin: int, end: int) -> _Chunk:
         encoding = self.tokenizer.encode(text[begin:end], add_special_tokens=False)
-        offsets = encoding.offsets
-        firsts = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1)).tolist()
-        return _Chunk(begin, min(end, len(text)), encoding.ids, {begin + offsets[i][0]: i for i in reversed(firsts)})
+        return _Chunk(begin, min(end, len(text)), encoding, encoding.ids)
 
     def _cached(self, words: pa.Array) -> pa.ListArray:
         if self.known_words.nbytes > _CACHE_BYTES:
@@ -130,10 +143,18 @@ class Encoder:
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self.known_words) + np.arange(len(new))
-        self.known_ids = pa.concat_arrays([self.known_ids, self._encode_each(new)])
+        self.known_ids = pa.concat_arrays([self.known_ids, self._encode_words(new)])
         self.known_words = pa.concat_arrays([self.known_words, new])
         return self.known_ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Each call into the tokenizer is costly, so words are encoded in phrases and parted by the tokens' sizes."""
+        data, offsets = utf8(words)
+        apart = ~_word_starts(data)[offsets] | (np.arange(len(offsets)) % _PHRASE_WORDS == 0)
+        ids = self._encode_each(strings(data, offsets[apart])).values
+        token_ends = np.cumsum(self.token_bytes[ids.to_numpy()])
+        return pa.ListArray.from_arrays(np.searchsorted(token_ends, offsets, "right"), ids)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _IDS)]
         for run in runs(byte_lengths(texts), _CALL_BYTES):
@@ -153,8 +174,11 @@ def _splits_before_spaces(settings: dict) -> bool:
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
+        and settings["model"].get("type") == "BPE"
+        and not (settings["model"].get("continuing_subword_prefix") or settings["model"].get("end_of_word_suffix"))
         and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
+        and settings["model"]["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
     )
 
 
