@@ -29,8 +29,8 @@ from tarnflow.storage.scratch import materialize, scratch_scope
 WINDOW_SIZES = (1, 3, 7, 15, 31)
 MAX_STRIDE = 4
 
-# The index is broadcast in parts of about so many narrow rows, under 100 MB, and each takes one pass over the texts.
-BROADCAST_ROWS = 500_000
+# The index is broadcast in parts of about so many narrow rows, some 100 MB, and each takes one pass over the texts.
+BROADCAST_ROWS = 1_000_000
 
 _DOCUMENT = ["doc_id", "version"]
 
