@@ -2,13 +2,15 @@
 
 Passes of the large-star and small-star steps (Kiveris et al., "Connected Components in
 MapReduce and Beyond", 2014) reshape the edges until every component is a star around its least
-node. Their number grows with the logarithm of the longest chain. After each pass, every task
-also collapses the chains among the edges that it happens to hold, which saves most passes.
+node. Their number grows with the logarithm of the longest chain. Before each pass, the edges are
+dealt into chunks of bounded size, and a task collapses the chains within each, which saves most passes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,11 @@ from tarnflow.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A task holds no more edges than this in memory at a time.
-_EDGES_PER_CHUNK = 2_000_000
+# A task holds about so many edges in memory at a time.
+EDGES_PER_CHUNK = 500_000
 
 
-def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+def connected_components(edges: DataFrame, one_end: str, other_end: str, chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """For each linked integer `node`, the least node of its `component`.
 
     The least node itself is left out, as are nodes without links: each is its own component.
@@ -33,8 +35,11 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     ends = [F.col(one_end).cast("bigint"), F.col(other_end).cast("bigint")]
     links = edges.where(ends[0] != ends[1]).select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     while True:
-        links = materialize(links.distinct().mapInArrow(_collapse_chunks, "node bigint, parent bigint"), "links")
-        if _is_forest_of_stars(links):
+        links = materialize(links.distinct(), "links")
+        chunks = math.ceil(links.count() / chunk)
+        collapsed = links.coalesce(max(1, chunks)).mapInArrow(partial(_collapse_chunks, limit=chunk), links.schema)
+        links = materialize(collapsed, "links")
+        if chunks <= 1 or _is_forest_of_stars(links):
             return links.select("node", F.col("parent").alias("component"))
         links = _small_star(_large_star(links))
 
@@ -62,12 +67,12 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("up") > 0) & (F.col("all") > 1)).isEmpty()
 
 
-def _collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     chunk, size = [], 0
     for batch in batches:
         chunk.append(batch)
         size += batch.num_rows
-        if size >= _EDGES_PER_CHUNK:
+        if size >= limit:
             yield collapse_links(pa.Table.from_batches(chunk))
             chunk, size = [], 0
     if size:

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import random
 
-from tarnflow.operators.components import connected_components
+import pytest
+
+from tarnflow.operators.components import EDGES_PER_CHUNK, connected_components
 from tests.support import frame, in_order, rows_of
 
 
@@ -15,7 +17,8 @@ def components_by_hand(edges: list[tuple]) -> list[tuple]:
     return in_order((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
-def test_chains_stars_and_cycles_spread_over_many_tasks(spark, configure):
+@pytest.mark.parametrize("chunk", [100, EDGES_PER_CHUNK])
+def test_chains_stars_and_cycles_in_many_chunks_or_one(spark, configure, chunk):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 4})
     rng = random.Random(4)
     shuffled = rng.sample(range(-500, 500), 300)
@@ -26,5 +29,5 @@ def test_chains_stars_and_cycles_spread_over_many_tasks(spark, configure):
         *[(rng.randrange(3000, 3200), rng.randrange(3000, 3200)) for _ in range(120)],
         *[(7000, 7000), (7001, None), (7002, 7003), (7003, 7002), (7002, 7003)],
     ]
-    found = connected_components(frame(spark, "a bigint, b bigint", edges), "a", "b")
+    found = connected_components(frame(spark, "a bigint, b bigint", edges), "a", "b", chunk)
     assert rows_of(found) == components_by_hand(edges)
