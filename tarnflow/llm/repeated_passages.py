@@ -20,7 +20,7 @@ from functools import partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -69,9 +69,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
 
 def _recurring_stretches(rows: DataFrame, window: int) -> DataFrame:
     found = over_texts(partial(_stretches, window=window), _STRETCHES, F.col("text"))
-    stretches = materialize(rows.where(F.col("doc_id").isNotNull()).select(*_DOCUMENT, F.inline(found)), "stretches")
-    recurring = stretches.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("recurs")).where("recurs")
-    return materialize(lookup_join(stretches, recurring.drop("recurs"), ["anchor"], "inner"), "stretches")
+    with scratch_scope(rows.sparkSession):
+        every = materialize(rows.where(F.col("doc_id").isNotNull()).select(*_DOCUMENT, F.inline(found)), "stretches")
+        anchors = every.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("recurs")).where("recurs")
+        recurring = lookup_join(every, anchors.drop("recurs"), ["anchor"], "inner")
+        return materialize(recurring, "stretches", outlive_scope=True)
 
 
 def _distinct_forms(rows: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
@@ -86,16 +88,21 @@ def _distinct_forms(rows: DataFrame, stretches: DataFrame, window: int) -> DataF
     )
     all_words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
     own_words = F.slice("all_words", F.col("start") + 1, F.col("windows") + window - 1)
-    hashes = F.transform(F.sequence(F.lit(1), "windows"), lambda at: F.xxhash64(F.slice("words", at, window)))
+
+    def window_hashes(words: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), "windows"), lambda at: F.xxhash64(F.slice(words, at, window)))
+
+    # Going through an array of one hashes the words once, where an alias would be inlined for each window.
+    hashed_words = F.transform(F.split("joined", " "), lambda word: F.xxhash64(word))
+    hashes = F.get(F.transform(F.array(hashed_words), window_hashes), 0)
     found = (
         lookup_join(rows, by_document, _DOCUMENT, "inner")
         .select(F.col("doc_id").alias("first_doc"), all_words.alias("all_words"), "forms")
         .select("first_doc", "all_words", F.inline_outer("forms"))
         .select(*_FORM, "first_doc", "last_doc", "lead", "windows", F.array_join(own_words, " ").alias("joined"))
         .distinct()
-        .withColumn("words", F.split("joined", " "))
     )
-    return materialize(found.withColumn("hashes", hashes).drop("windows", "words"), "forms")
+    return materialize(found.withColumn("hashes", hashes).drop("windows"), "forms")
 
 
 def _confirmed_passages(forms: DataFrame, window: int) -> DataFrame:
