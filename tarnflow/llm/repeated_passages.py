@@ -6,7 +6,7 @@
 2. The distinct stretches are compared window by window. Neighbouring windows that recur in just
    the same stretches make a confirmed passage, whose text is taken from its earliest document.
 3. Each shard of documents gets the passages that its stretches call for, compiles them into an
-   automaton, and streams its whole texts through it. Only such a match of the very words removes any.
+   automaton over words, and streams its whole texts through it. Only such a match removes any words.
 
 Every grouping is a partial aggregate or is bounded by one document, so a passage that a third of
 the corpus shares costs no task more than another.
@@ -20,20 +20,25 @@ from functools import partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tarnflow.llm.batches import byte_lengths, over_texts, runs
-from tarnflow.llm.word_hashes import ngram_hashes, word_hashes
+from tarnflow.llm.word_hashes import ngram_hashes, split_words, word_hashes
 from tarnflow.operators.joins import lookup_join
 from tarnflow.storage.scratch import materialize, scratch_scope
 from tarnflow.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# An automaton takes about 80 bytes for each character of its passages.
-_SHARD_CHARS = 400_000
+# An automaton tries its passages' first words one by one, so small shards are faster. Only the
+# passages of a very long text fill one, at about 80 bytes a word.
+_SHARD_BYTES, _AUTOMATON_BYTES = 100_000, 1_000_000
+
+# Words are spelled as the characters from here on, which lie clear of the surrogates.
+_FIRST_SYMBOL = 0x10000
 
 # A stretch is `windows` windows from word `start`, with its anchor `lead` words in. `form` hashes its words.
 _STRETCH_FIELDS = ("anchor", "form", "start", "windows", "lead")
@@ -88,21 +93,15 @@ def _distinct_forms(rows: DataFrame, stretches: DataFrame, window: int) -> DataF
     )
     all_words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
     own_words = F.slice("all_words", F.col("start") + 1, F.col("windows") + window - 1)
-
-    def window_hashes(words: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), "windows"), lambda at: F.xxhash64(F.slice(words, at, window)))
-
-    # Going through an array of one hashes the words once, where an alias would be inlined for each window.
-    hashed_words = F.transform(F.split("joined", " "), lambda word: F.xxhash64(word))
-    hashes = F.get(F.transform(F.array(hashed_words), window_hashes), 0)
+    hashes = over_texts(partial(_window_hashes, window=window), ArrayType(LongType()), F.col("joined"))
     found = (
         lookup_join(rows, by_document, _DOCUMENT, "inner")
         .select(F.col("doc_id").alias("first_doc"), all_words.alias("all_words"), "forms")
         .select("first_doc", "all_words", F.inline_outer("forms"))
-        .select(*_FORM, "first_doc", "last_doc", "lead", "windows", F.array_join(own_words, " ").alias("joined"))
+        .select(*_FORM, "first_doc", "last_doc", "lead", F.array_join(own_words, " ").alias("joined"))
         .distinct()
     )
-    return materialize(found.withColumn("hashes", hashes).drop("windows"), "forms")
+    return materialize(found.withColumn("hashes", hashes), "forms")
 
 
 def _confirmed_passages(forms: DataFrame, window: int) -> DataFrame:
@@ -137,14 +136,13 @@ def _confirmed_passages(forms: DataFrame, window: int) -> DataFrame:
 def _stretches(texts: pa.Array, window: int) -> pa.ListArray:
     """The distinct stretches of each text."""
     words, offsets = word_hashes(texts)
-    owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    starts = np.flatnonzero(np.arange(len(words)) + window <= offsets[owners + 1])
+    starts, owners = _window_starts(offsets, window)
     anchor_words = max(1, 2 * window // 5)
     anchors = ngram_hashes(words, anchor_words)
     places = _least_places(anchors, window - anchor_words + 1)[starts]
     firsts = np.flatnonzero(np.diff(places, prepend=-1))
     forms = np.add.reduceat(ngram_hashes(words, window)[starts], firsts)
-    sizes, owner = np.diff(firsts, append=len(starts)), owners[starts[firsts]]
+    sizes, owner = np.diff(firsts, append=len(starts)), owners[firsts]
     new = np.sort(np.unique(forms + owner.astype(np.uint64), return_index=True)[1])
     start, place = starts[firsts[new]], places[firsts[new]]
     fields = (anchors[place], forms[new], start - offsets[owner[new]], sizes[new], place - start)
@@ -152,6 +150,20 @@ def _stretches(texts: pa.Array, window: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(owner[new], np.arange(len(texts) + 1)), values)
 
 
+def _window_hashes(texts: pa.Array, window: int) -> pa.ListArray:
+    words, offsets = word_hashes(texts)
+    starts, owners = _window_starts(offsets, window)
+    hashes = ngram_hashes(words, window)[starts].view(np.int64)
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), hashes)
+
+
+def _window_starts(offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words that begin a window within one text, and the number of that text."""
+    owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    starts = np.flatnonzero(np.arange(len(owners)) + window <= offsets[owners + 1])
+    return starts, owners[starts]
+
+
 def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each run of `width` hashes, the place of the first whose upper half is least."""
     keys, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
@@ -163,46 +175,45 @@ def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def _strip_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for shard in runs(byte_lengths(batch["text"]), _SHARD_CHARS):
+        for shard in runs(byte_lengths(batch["text"]), _SHARD_BYTES):
             yield _strip(batch[shard])
 
 
 def _strip(shard: pa.RecordBatch) -> pa.RecordBatch:
-    # With a space before and after every word, a passage can only match whole words.
-    texts = [b" ".join([b"", *text.split(), b""]).decode() for text in shard["text"].cast(pa.binary()).to_pylist()]
-    ids = shard["doc_id"].to_pylist()
-    repeats: list[list[tuple[int, int]]] = [[] for _ in texts]
-    for automaton in _automata(shard["passages"].flatten()):
-        for doc_id, text, found in zip(ids, texts, repeats):
-            for last, (length, first_doc) in automaton.iter(text):
+    words, offsets = split_words(shard["text"])
+    documents = list(zip(shard["doc_id"].to_pylist(), offsets.tolist(), offsets[1:].tolist()))
+    kept = np.ones(len(words), bool)
+    for vocabulary, automaton in _automata(shard["passages"].flatten()):
+        symbols = _spelled(pc.index_in(words, vocabulary).fill_null(len(vocabulary)))
+        for doc_id, start, end in documents:
+            for last, (length, first_doc) in automaton.iter(symbols[start:end]):
                 if doc_id is not None and first_doc < doc_id:
-                    found.append((last - length + 1, last))
-    kept = [_without(text, found) for text, found in zip(texts, repeats)]
-    n_words, n_kept = (np.array([text.count(" ") - 1 for text in column], np.int64) for column in (texts, kept))
+                    kept[start + last + 1 - length : start + last + 1] = False
+    kept_offsets = np.append(0, np.cumsum(kept))[offsets]
     return pa.record_batch(
         {
             "doc_id": shard["doc_id"],
-            "n_words": n_words,
-            "n_removed": n_words - n_kept,
-            "text": pa.array([text[1:-1] for text in kept], pa.string()),
+            "n_words": np.diff(offsets),
+            "n_removed": np.diff(offsets - kept_offsets),
+            "text": pc.binary_join(pa.ListArray.from_arrays(kept_offsets, words.filter(kept)), " "),
         }
     )
 
 
-def _automata(passages: pa.StructArray) -> Iterator[ahocorasick.Automaton]:
-    first_docs = list(dict(zip(passages.field("passage").to_pylist(), passages.field("first_doc").to_pylist())).items())
-    for part in runs(np.array([len(passage) for passage, _ in first_docs]), _SHARD_CHARS):
-        automaton = ahocorasick.Automaton()
-        for passage, first_doc in first_docs[part]:
-            automaton.add_word(f" {passage} ", (len(passage) + 2, first_doc))
+def _automata(passages: pa.StructArray) -> Iterator[tuple[pa.Array, ahocorasick.Automaton]]:
+    """Automata for the distinct passages, each with the vocabulary whose words are its symbols."""
+    texts = pc.unique(passages.field("passage"))
+    first_docs = passages.field("first_doc").take(pc.index_in(texts, passages.field("passage"))).to_pylist()
+    for part in runs(byte_lengths(texts), _AUTOMATON_BYTES):
+        words, offsets = split_words(texts[part])
+        words = words.dictionary_encode()
+        symbols, automaton = _spelled(words.indices), ahocorasick.Automaton()
+        for start, end, first_doc in zip(offsets.tolist(), offsets[1:].tolist(), first_docs[part]):
+            automaton.add_word(symbols[start:end], (end - start, first_doc))
         automaton.make_automaton()
-        yield automaton
+        yield words.dictionary, automaton
 
 
-def _without(text: str, repeats: list[tuple[int, int]]) -> str:
-    """The text less the stretches from each repeat's opening space up to its closing one."""
-    parts, done = [], 0
-    for start, end in sorted(repeats):
-        parts.append(text[done:start])
-        done = max(done, end)
-    return "".join([*parts, text[done:]])
+def _spelled(word_numbers: pa.Array) -> str:
+    """One character for each word."""
+    return (word_numbers.to_numpy() + _FIRST_SYMBOL).astype("<u4").tobytes().decode("utf-32-le")

@@ -15,22 +15,32 @@ ship_with_tasks(__name__)
 _GOLDEN, _MIX_1, _MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all the texts' words, end to end, and the offsets at which texts start and the last ends."""
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All the texts' words, end to end, and the offsets at which texts start and the last ends."""
     pieces = pc.ascii_split_whitespace(texts)
     real = pc.binary_length(pieces.values).to_numpy() > 0
-    words = pieces.values.filter(real).cast(pa.binary()).dictionary_encode()
+    return pieces.values.filter(real), np.append(0, np.cumsum(real))[pieces.offsets.to_numpy()]
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like `split_words`, with a hash in place of each word."""
+    words, offsets = split_words(texts)
+    words = words.cast(pa.binary()).dictionary_encode()
     distinct = np.fromiter(map(xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    return distinct[words.indices.to_numpy()], np.append(0, np.cumsum(real))[pieces.offsets.to_numpy()]
+    return distinct[words.indices.to_numpy()], offsets
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    """One hash for each run of `n` consecutive words."""
+    """One hash for each run of `n` consecutive words: a polynomial, put together from runs that double in width."""
     count = max(0, len(words) - n + 1)
-    hashes = np.full(count, n, np.uint64)
-    for place in range(n):
-        hashes *= _GOLDEN
-        hashes += words[place : place + count]
+    hashes, spans, place = np.full(count, n, np.uint64), words, 0
+    for width in (1 << bit for bit in range(n.bit_length())):
+        factor = np.uint64(pow(int(_GOLDEN), width, 2**64))
+        if n & width:
+            hashes = hashes * factor + spans[place : place + count]
+            place += width
+        if place < n:
+            spans = spans[:-width] * factor + spans[width:]
     hashes = (hashes ^ hashes >> 30) * _MIX_1
     hashes = (hashes ^ hashes >> 27) * _MIX_2
     return hashes ^ hashes >> 31

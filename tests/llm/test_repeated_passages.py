@@ -2,9 +2,11 @@ from __future__ import annotations
 
 from random import Random
 
+import numpy as np
 import pytest
 
 from tarnflow.llm.repeated_passages import remove_repeated_passages
+from tarnflow.llm.word_hashes import ngram_hashes
 from tests.llm.support import documents, prose, words
 from tests.support import in_order, rows_of
 
@@ -45,5 +47,16 @@ def test_odd_rows_and_a_hot_passage_equal_brute_force(spark):
     assert rows_of(remove_repeated_passages(documents(spark, rows))) == brute_force(rows, 50)
 
 
+@pytest.mark.parametrize("n", [1, 2, 5, 20, 50, 64])
+def test_a_run_hashes_the_same_anywhere_and_depends_on_each_word(n):
+    hashed = np.random.default_rng(n).integers(0, 2**64, 100, np.uint64)
+    hashes = ngram_hashes(hashed, n)
+    assert hashes.tolist() == [ngram_hashes(hashed[at : at + n], n).item() for at in range(101 - n)]
+    assert len(ngram_hashes(hashed[: n - 1], n)) == 0
+    hashed[70] ^= 1
+    changed = np.flatnonzero(ngram_hashes(hashed, n) != hashes)
+    assert changed.tolist() == list(range(71 - n, min(71, 101 - n)))
+
+
 def test_an_empty_table(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
