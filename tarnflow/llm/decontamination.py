@@ -1,25 +1,27 @@
 """Finding benchmark items in training documents, with DataFrame functions alone.
 
 1. Text becomes shingles: pairs of consecutive words, in lower case and without punctuation.
-2. Windows of shingles get 64-bit SimHash fingerprints. The windows of an item are the largest that
-   fit it and those of half that size. Documents are fingerprinted in every size that is in use, at
-   a stride that lines up at least one window of any copy with a window of its item.
-3. Multi-index hashing (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing",
-   2012) joins the fingerprints. Two that differ in at most `radius` bits differ in at most
-   `radius // blocks` bits of some block, so listing the items' blocks with all such changes finds them all.
-4. The item-sized passage at each hit is cut out, and verified by its exact weighted-shingle similarity.
-
-The documents stay where they are read. Only those passages are shuffled.
+2. Every shingle of every document is looked up among the items' rarer shingles. A document is a
+   suspect for an item unless it falls short even when it is granted all the commoner ones.
+3. A sweep over each suspect gives the exact weighted-shingle similarity of every item-sized passage.
+4. Equally similar passages are ranked by 64-bit SimHash fingerprints of windows at every position.
+   Multi-index hashing (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing",
+   2012) joins them. Two that differ in at most `radius` bits differ in at most `radius // blocks`
+   bits of some block, so listing the items' blocks with all such changes finds them all.
+
+Fingerprints do not decide what is found: those of windows that share half their shingles differ in
+about 21 bits, a distance at which unrelated windows meet too.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.operators.joins import lookup_join
@@ -27,46 +29,58 @@ from tarnflow.storage.scratch import materialize, scratch_scope
 
 # Window sizes in shingles. At one less than a power of two, the majority is the top bit of a count.
 WINDOW_SIZES = (1, 3, 7, 15, 31)
-MAX_STRIDE = 4
 
-# The index is broadcast in parts of about so many narrow rows, some 100 MB, and each takes one pass over the texts.
+# An index is broadcast in parts of about so many narrow rows, some 100 MB, and each takes one pass over the texts.
 BROADCAST_ROWS = 1_000_000
 
 _DOCUMENT = ["doc_id", "version"]
+_PAIR = [*_DOCUMENT, "item"]
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """One row for each `doc_id` and `item_id` such that the document holds the benchmark item.
 
     `similarity` is the share of the item's shingle weight that the best passage holds, and
-    `start` is the first word of that passage, from 0. A tie goes to the closer fingerprints, then
-    to the earlier passage. A shingle weighs less the more items have it, so a template that items
-    share proves little. Case, punctuation and spacing do not matter. An intact copy is always
-    found, as is any unbroken run of 19 words of a longer item that carries enough of its weight.
+    `start` is the first word of that passage, from 0. A passage is as long as its item, and is read
+    an eighth wider on both sides to allow for added words. A tie goes to the closer fingerprints,
+    then to the passage with more shingles in their places, then to the earlier one. A shingle weighs
+    less the more items have it, so a template that items share proves little. Case, punctuation and
+    spacing do not matter. Every passage that reaches `min_similarity` is found, however it was edited.
 
     Null, empty and one-word texts match nothing, on either side. Repeated rows give one result,
     and a null id is reported like any other.
 
     Args:
         settings: `min_similarity` (0.5), the Hamming `radius` (7) and the number of `blocks` (4).
-            For thousands of items, a radius of 3 makes the index a seventeenth of the size.
+            The last two only affect ties. For thousands of items, a radius of 3 makes the index
+            of fingerprints a seventeenth of the size.
     """
-    matches = _matches(documents, benchmark, **settings)
+    matches = _matches(documents, benchmark, True, **settings)
     items = benchmark.select("item_id", F.xxhash64("text").alias("item")).distinct()
-    best = F.min(F.struct(-F.col("similarity"), -F.col("closeness"), "start", "similarity")).alias("best")
+    ranks = [-F.col(name) for name in ("similarity", "closeness", "in_place")]
+    best = F.min(F.struct(*ranks, "start", "similarity")).alias("best")
     found = matches.join(items, "item").groupBy("doc_id", "item_id").agg(best)
     return found.select("doc_id", "item_id", "best.similarity", "best.start")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows in which `find_contamination` finds no item, with all their columns."""
-    found = _matches(documents, benchmark, **settings).select(*_DOCUMENT).distinct().alias("found")
+    return _by_document(documents, _matches(documents, benchmark, False, **settings), "left_anti")
+
+
+def _by_document(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    found = found.select(*_DOCUMENT).distinct().alias("found")
     same = F.col("rows.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.xxhash64("rows.text") == F.col("found.version"))
-    return documents.alias("rows").join(found, same, "left_anti")
+    return documents.alias("rows").join(found, same, how)
 
 
 def _matches(
-    documents: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, radius: int = 7, blocks: int = 4
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rank_ties: bool,
+    min_similarity: float = 0.5,
+    radius: int = 7,
+    blocks: int = 4,
 ) -> DataFrame:
     if blocks not in (2, 4, 8):
         raise ValueError("a fingerprint has 2, 4 or 8 blocks")
@@ -74,7 +88,14 @@ def _matches(
     with scratch_scope(documents.sparkSession):
         items = benchmark.select("text").distinct().select(F.xxhash64("text").alias("item"), _shingles("text"))
         items = materialize(items, "items").withColumn("length", F.size("shingles")).where(F.col("length") > 0)
-        scored = _similarities(_candidates(rows, items, radius, blocks), items)
+        weights = materialize(_weights(items, min_similarity), "weights")
+        parts = list(_parts(weights, "item"))
+        suspects = reduce(DataFrame.union, (materialize(_suspects(rows, p, min_similarity), "suspects") for p in parts))
+        texts = materialize(_by_document(rows, suspects, "left_semi").distinct(), "texts")
+        steps = reduce(DataFrame.union, (materialize(_steps(texts, part, suspects), "steps") for part in parts))
+        if rank_ties:
+            steps = steps.unionByName(_candidates(texts, items, radius, blocks), allowMissingColumns=True)
+        scored = _similarities(steps)
         return materialize(scored.where(F.col("similarity") >= min_similarity), "matches", outlive_scope=True)
 
 
@@ -89,42 +110,75 @@ def _shingles(text: str) -> Column:
     return F.get(F.transform(F.array(words), pairs), 0).alias("shingles")
 
 
+def _parts(index: DataFrame, *dealt_by: str) -> Iterator[DataFrame]:
+    parts = max(1, math.ceil(index.count() / BROADCAST_ROWS))
+    for part in range(parts):
+        yield F.broadcast(index.where(F.pmod(F.xxhash64(*dealt_by), F.lit(parts)) == part))
+
+
+def _weights(items: DataFrame, min_similarity: float) -> DataFrame:
+    """Each item's distinct shingles, with their `weight`, their first place `item_at` and the item's `total`.
+
+    The `common` ones are the lightest. Together they weigh `granted`, at most half of what a match needs.
+    """
+    shingles = items.select("item", "length", F.posexplode("shingles").alias("item_at", "shingle"))
+    shingles = shingles.groupBy("item", "length", "shingle").agg(F.min("item_at").alias("item_at"))
+    rarity = shingles.groupBy("shingle").agg(F.round(1e6 / F.sqrt(F.count("*"))).cast("bigint").alias("weight"))
+    item = Window.partitionBy("item")
+    weights = lookup_join(shingles, rarity, ["shingle"], "inner").withColumn("total", F.sum("weight").over(item))
+    so_far = F.sum("weight").over(item.orderBy("weight", "shingle"))
+    weights = weights.withColumn("common", so_far <= F.col("total") * min_similarity / 2)
+    return weights.withColumn("granted", F.sum(F.when(F.col("common"), F.col("weight")).otherwise(0)).over(item))
+
+
+def _suspects(rows: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of document and item that may match, since no passage holds more than its whole document."""
+    shingles = rows.select(*_DOCUMENT, F.explode(F.array_distinct(_shingles("text"))).alias("shingle"))
+    hits = shingles.join(weights.where(~F.col("common")), "shingle")
+    at_most = (F.sum("weight") + F.max("granted")) / F.max("total")
+    return hits.groupBy(*_PAIR).agg(at_most.alias("at_most")).where(F.col("at_most") >= min_similarity).select(*_PAIR)
+
+
+def _steps(texts: DataFrame, weights: DataFrame, suspects: DataFrame) -> DataFrame:
+    """For a passage that slides over a suspect, each `start` at which it has a `gain` or a shingle `in_place`."""
+    hits = texts.select(*_DOCUMENT, F.posexplode(_shingles("text")).alias("at", "shingle")).join(weights, "shingle")
+    same = [F.col(f"hits.{name}").eqNullSafe(F.col(f"suspects.{name}")) for name in _PAIR]
+    hits = hits.alias("hits").join(suspects.alias("suspects"), same, "left_semi")
+    hits = hits.withColumn("before", F.lag("at").over(Window.partitionBy(*_PAIR, "shingle").orderBy("at")))
+    at, weight, margin, nothing = F.col("at"), F.col("weight"), F.floor(F.col("length") / 8), F.lit(0)
+    # A repeated shingle counts only once its previous occurrence has left the passage.
+    enters = F.greatest(at - F.col("length") - margin, F.col("before") + margin) + 1
+    steps = [(enters, weight, 0), (at + margin + 1, -weight, 0), (at - F.col("item_at"), nothing, 1)]
+    steps = [F.struct(start.alias("start"), gain.alias("gain"), F.lit(n).alias("in_place")) for start, gain, n in steps]
+    return hits.select(*_PAIR, "total", F.lit(0).alias("closeness"), F.inline(F.array(*steps)))
+
+
 def _candidates(rows: DataFrame, items: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """The `item`s that each document may hold, with the `start`, `passage` and summed `closeness` of the hits."""
-    slack = F.least(F.floor(F.col("length") / 4), F.lit(MAX_STRIDE - 1))
-    fitting = F.array_max(F.array(*(F.when(F.col("length") - slack >= size, size) for size in WINDOW_SIZES)))
+    """Each `start` at which a document's fingerprints are near an `item`'s, with their summed `closeness`."""
+    fitting = F.array_max(F.array(*(F.when(F.col("length") >= size, size) for size in WINDOW_SIZES)))
     # Half-size windows of under seven shingles would match by chance.
     halved = F.when(fitting > 7, F.shiftright(fitting, 1)).otherwise(fitting)
     items = items.withColumns({"full": fitting, "half": halved})
-    classes = items.groupBy("full", "half").agg(F.min("length").alias("shortest")).collect()
-    stride = min([MAX_STRIDE, *(row.shortest - row.full + 1 for row in classes)])
+    classes = items.select("full", "half").distinct().collect()
     sizes = sorted({size for row in classes for size in (row.full, row.half)} or {1})
 
     flips = [bits for n in range(radius // blocks + 1) for bits in combinations(range(64 // blocks), n)]
     own_windows = fingerprints(items, sizes, 1).where(F.col("size").isin(F.col("full"), F.col("half")))
     index = _block_keys(own_windows, blocks).select(
-        "item", "length", F.col("at").alias("item_at"), F.col("fingerprint").alias("item_fingerprint"), "key"
+        "item", F.col("at").alias("item_at"), F.col("fingerprint").alias("item_fingerprint"), "key"
     )
     index = index.withColumn("change", F.explode(F.lit([sum(1 << bit for bit in bits) for bits in flips])))
     index = materialize(index.withColumn("key", F.col("key").bitwiseXOR(F.col("change"))).drop("change"), "index")
-    parts = max(1, math.ceil(index.count() / BROADCAST_ROWS))
 
-    probes = _block_keys(fingerprints(rows.select(*_DOCUMENT, _shingles("text")), sizes, stride), blocks)
+    probes = _block_keys(fingerprints(rows.select(*_DOCUMENT, _shingles("text")), sizes, 1), blocks)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    # A passage runs a little wider than its item, to allow for added words.
-    start, margin = F.col("at") - F.col("item_at"), F.floor(F.col("length") / 8)
-    first = F.greatest(start - margin, F.lit(0))
-    passage = F.slice("shingles", first + 1, start + F.col("length") + margin - first)
+    start, closeness = F.col("at") - F.col("item_at"), F.sum(radius + 1 - distance).alias("closeness")
 
-    def hits_in(part: int) -> DataFrame:
-        listed = index.where(F.pmod(F.xxhash64("item", "item_at"), F.lit(parts)) == part)
-        hits = probes.join(F.broadcast(listed), "key").where(distance <= radius)
-        hits = hits.select(*_DOCUMENT, "item", start.alias("start"), passage.alias("passage"), distance.alias("bits"))
-        return materialize(hits, "hits")
+    def hits_in(part: DataFrame) -> DataFrame:
+        hits = probes.join(part, "key").where(distance <= radius)
+        return materialize(hits.groupBy(*_PAIR, start.alias("start")).agg(closeness), "hits")
 
-    hits = reduce(DataFrame.union, map(hits_in, range(parts)))
-    closeness = F.sum(radius + 1 - F.col("bits"))
-    return hits.groupBy(*_DOCUMENT, "item", "start", "passage").agg(closeness.alias("closeness"))
+    return reduce(DataFrame.union, map(hits_in, _parts(index, "item", "item_at")))
 
 
 def fingerprints(rows: DataFrame, sizes: list[int], stride: int) -> DataFrame:
@@ -176,16 +230,10 @@ def _block_keys(windows: DataFrame, blocks: int) -> DataFrame:
     return windows.withColumn("key", F.explode(F.array(*keys)))
 
 
-def _similarities(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """For each candidate, the share of the item's weight in its passage."""
-    shingles = items.select("item", F.explode(F.array_distinct("shingles")).alias("shingle"))
-    rarity = shingles.groupBy("shingle").agg(F.round(1e6 / F.sqrt(F.count("*"))).cast("bigint").alias("weight"))
-    weights = lookup_join(shingles, rarity, ["shingle"], "inner")
-    totals = weights.groupBy("item").agg(F.sum("weight").alias("total"))
-
-    passages = candidates.withColumn("shingle", F.explode(F.array_distinct("passage"))).drop("passage")
-    held = lookup_join(passages, weights, ["item", "shingle"], "inner")
-    held = held.groupBy(*_DOCUMENT, "item", "start", "closeness").agg(F.sum("weight").alias("held"))
-    start, similarity = F.greatest("start", F.lit(0)), F.col("held") / F.col("total")
-    scored = lookup_join(held, totals, ["item"], "inner")
-    return scored.select(*_DOCUMENT, "item", "closeness", start.alias("start"), similarity.alias("similarity"))
+def _similarities(steps: DataFrame) -> DataFrame:
+    """At each step, the share of the item's weight in the passage. It stays the same until the next."""
+    sums = [F.sum(F.coalesce(name, F.lit(0))).alias(name) for name in ("gain", "in_place", "closeness")]
+    starts = steps.groupBy(*_PAIR, "start").agg(*sums, F.max("total").alias("total"))
+    so_far = Window.partitionBy(*_PAIR).orderBy("start")
+    scored = starts.withColumn("similarity", F.sum("gain").over(so_far) / F.max("total").over(so_far))
+    return scored.select(*_PAIR, "closeness", "in_place", F.greatest("start", F.lit(0)).alias("start"), "similarity")

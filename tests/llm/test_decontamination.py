@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -37,7 +39,7 @@ def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark):
     items = frame(spark, "item bigint, text string", [(0, " ".join(item))])
     items = items.select("item", decontamination._shingles("text")).withColumn("length", F.size("shingles"))
     ours = fingerprints(items, [7], 1).collect()
-    theirs = fingerprints(rows.select("doc_id", decontamination._shingles("text")), [7], 4).collect()
+    theirs = fingerprints(rows.select("doc_id", decontamination._shingles("text")), [7], 1).collect()
     differences = [(d.doc_id, d.at - i.at, (d.fingerprint ^ i.fingerprint) % 2**64) for d in theirs for i in ours]
     near = {(doc_id, start) for doc_id, start, bits in differences if bits.bit_count() <= 11}
     assert set(rows_of(decontamination._candidates(rows, items, 11, 4).select("doc_id", "start"))) == near
@@ -85,3 +87,45 @@ def test_edited_copies_go_and_odd_or_clean_rows_stay(spark):
     assert rows_of(kept.select("doc_id", "text")) == in_order(clean)
     assert rows_of(find_contamination(corpus.limit(0), items)) == []
     assert rows_of(find_contamination(corpus, items.limit(0))) == []
+
+
+def scan(rows, items, min_similarity: float) -> list[tuple[int, int, float]]:
+    """The best weighted-shingle similarity of each pair that reaches the bound, by trying every passage."""
+    items = {item_id: list(pairwise(text.split())) for item_id, text in items}
+    counts = Counter(shingle for item in items.values() for shingle in set(item))
+    weights = {shingle: round(1e6 / count**0.5) for shingle, count in counts.items()}
+    found = []
+    for doc_id, text in rows:
+        shingles = list(pairwise(text.split()))
+        for item_id, item in items.items():
+            own, width = set(item), len(item) + 2 * (len(item) // 8)
+            passages = (own.intersection(shingles[at : at + width]) for at in range(len(shingles)))
+            held = max(sum(map(weights.get, passage)) for passage in passages)
+            found.append((doc_id, item_id, held / sum(map(weights.get, own))))
+    return in_order(row for row in found if row[2] >= min_similarity)
+
+
+@pytest.mark.parametrize("min_similarity", [0.5, 0.3])
+def test_edited_copies_equal_a_scan_of_every_passage(spark, min_similarity):
+    # The items and their corrupted copies are made up for the test.
+    random = Random(3)
+    template, few = words(random, 6), words(random, 5)
+    items = [words(random, size) for size in (6, 15, 24, 38, 59, 120)]
+    items += [template + words(random, 20), template + words(random, 30), random.choices(few, k=30)]
+    copies = []
+    for item in items:
+        for every in (3, 4, 5, 6, 8, 10):
+            for edit in (lambda word: ["changed"], lambda word: [], lambda word: [word, "added"]):
+                copies.append([new for n, w in enumerate(item, 1) for new in ([w] if n % every else edit(w))])
+        runs = [item[at : at + 3] for at in range(0, len(item), 3)]
+        copies.append([word for run in reversed(runs) for word in run])
+        copies.append([word for run in runs for word in run + words(random, 20)])
+        copies.append(item[:3] * 20)
+    texts = [" ".join(words(random, random.randrange(9)) + c + words(random, random.randrange(9))) for c in copies]
+    rows, items = list(enumerate(texts)), list(enumerate(map(" ".join, items)))
+    expected = scan(rows, items, min_similarity)
+    corpus, items = documents(spark, rows), benchmark(spark, items)
+    found = find_contamination(corpus, items, min_similarity=min_similarity)
+    assert rows_of(found.select("doc_id", "item_id", "similarity")) == expected
+    kept = drop_contaminated(corpus, items, min_similarity=min_similarity)
+    assert {row.doc_id for row in kept.collect()} == set(range(len(rows))) - {row[0] for row in expected} != set()
