@@ -68,8 +68,8 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 
     Args:
         window: The number of lines whose text lengths are summed.
-        surge: The sum at which main text begins. It is raised on a page with a high peak, and
-            lowered on one whose peak is below it.
+        surge: The sum at which main text begins. Every stretch that reaches it is kept, however
+            long the others are. It is lowered on a page whose peak is below it.
     """
     text = over_texts(
         lambda htmls: [main_text(html, window, surge) for html in htmls.to_pylist()], StringType(), F.col("html")
@@ -85,7 +85,7 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
         return ""
     # Entry i sums the lines from i - window + 1 to i, so it rises from zero at a stretch's first line.
     sums = np.convolve([*weights, 0], np.ones(window, np.int64))
-    threshold = min(sums.max(), max(surge, sums.max() // 8))
+    threshold = min(sums.max(), surge)
     edges = np.flatnonzero(np.diff(sums > 0, prepend=False))
     kept = []
     for rise, dive in zip(edges[::2], edges[1::2]):

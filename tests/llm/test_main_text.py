@@ -45,6 +45,13 @@ def test_everything_but_the_article_goes(page):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize("repeats", [1, 90, 9_000])
+def test_a_long_paragraph_leaves_the_other_sections_in(repeats):
+    sections = [" ".join([SECOND] * 10), " ".join([FIRST] * repeats), SECOND]
+    boxes = [f"<div><div><div><p>{text}</p></div></div></div>" for text in ["Site name", *sections, "Copyright"]]
+    assert main_text(MENU + "".join(boxes)) == " ".join(sections)
+
+
 def test_inline_markup_references_and_white_space():
     page = "<article><p>un<b>bro</b>ken\n\t &amp;lt; &#233;&nbsp;1 < 2<br>next<p><a href=x>A link</a></article>"
     assert main_text(page) == "unbroken &lt; é 1 < 2 next A link"
