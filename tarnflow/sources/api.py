@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import http.client
 import logging
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from dataclasses import dataclass
+from itertools import islice
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,8 +38,75 @@ _ANSWER = pa.schema(
     ]
 )
 
-# A task holds no more answers than this in memory at a time.
-_ANSWERS_PER_BATCH = 128
+BUDGET_BYTES = 32 * 1024 * 1024
+
+
+class Answer(NamedTuple):
+    fetched_at: int
+    http_status: int | None
+    payload: bytes | None
+    error: str | None
+
+
+@dataclass(frozen=True)
+class Fetcher:
+    """Fetches one task's addresses while holding at most `budget_bytes` of bodies, beside the one being finished.
+
+    Half of the budget is for finished answers, which are handed on in batches. The requests in
+    flight share the other half. One whose body outgrows its share waits, and is read to its end
+    when no other is, so that no body is ever cut short.
+    """
+
+    timeout: float
+    requests: int
+    budget_bytes: int
+    schemes: Sequence[str]
+    open_url: Callable[..., Any]
+
+    def batches(self, addresses: Iterable[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
+        """The rows with their answers added, in the order in which these came."""
+        for rows in addresses:
+            held, size = {}, 0
+            for row, answer in self._answers(rows[address].to_pylist()):
+                held[row], size = answer, size + len(answer.payload or b"")
+                if size >= self.budget_bytes // 2:
+                    yield _answered(rows, held)
+                    held, size = {}, 0
+            if held:
+                yield _answered(rows, held)
+
+    def _answers(self, urls: Sequence[str | None]) -> Iterator[tuple[int, Answer]]:
+        waiting, in_flight = enumerate(map(self._get, urls)), {}
+        with ThreadPoolExecutor(self.requests) as pool:
+            while True:
+                for row, fetch in islice(waiting, self.requests - len(in_flight)):
+                    in_flight[pool.submit(next, fetch)] = row, fetch
+                if not in_flight:
+                    return
+                for begun in wait(in_flight, return_when=FIRST_COMPLETED).done:
+                    row, fetch = in_flight.pop(begun)
+                    yield row, begun.result() or next(fetch)
+
+    def _get(self, url: str | None) -> Iterator[Answer | None]:
+        """Yields the answer. Before that it yields None if the body is longer than a request's share."""
+        started, status, payload, error = time.time_ns() // 1_000, None, None, "a scheme that is not allowed"
+        share = max(1, self.budget_bytes // (2 * self.requests))
+        try:
+            if urllib.parse.urlsplit(url or "").scheme in self.schemes:
+                with self.open_url(url, timeout=self.timeout) as response:
+                    # Only HTTP has a status; an address of another kind that opens has answered.
+                    status = response.status or 200
+                    error = f"status {status}"
+                    if status == 200:
+                        if len(head := response.read(share)) == share:
+                            yield None
+                        payload, error = _whole_text(head + response.read(), response), None
+        except urllib.error.HTTPError as refusal:
+            status, error = refusal.code, f"status {refusal.code}"
+            refusal.close()
+        except Exception as failure:
+            payload, error = None, type(failure).__name__
+        yield Answer(started, status, payload, error)
 
 
 def api_source(
@@ -45,6 +115,7 @@ def api_source(
     *,
     timeout: float = 30.0,
     requests_per_task: int = 8,
+    budget_bytes: int = BUDGET_BYTES,
     schemes: Sequence[str] = ("http", "https"),
     open_url: Callable[..., Any] = urllib.request.urlopen,
 ) -> DataFrame:
@@ -56,23 +127,15 @@ def api_source(
 
     Args:
         requests_per_task: How many requests each task keeps in flight.
+        budget_bytes: The bodies that a task holds at a time. A larger body is still read whole, on its own.
         schemes: The kinds of address allowed. Addresses are data, so `file` must be asked for.
         open_url: Called like `urllib.request.urlopen`; replace it to add headers or a proxy.
     """
-
-    def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(requests_per_task) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                    part = batch.slice(start, _ANSWERS_PER_BATCH)
-                    answers = pool.map(lambda url: _get(url, open_url, schemes, timeout), part[address].to_pylist())
-                    for field, values in zip(_ANSWER, zip(*answers)):
-                        part = part.append_column(field, pa.array(values, field.type))
-                    yield part
-
+    fetcher = Fetcher(timeout, requests_per_task, budget_bytes, schemes, open_url)
     schema = T.StructType([*addresses.schema, *from_arrow_schema(_ANSWER)])
-    fetched = addresses.repartition(shuffle_partitions(addresses.sparkSession)).mapInArrow(fetch_batches, schema)
-    answers = materialize(fetched.withColumn("ok", F.col("error").isNull()), "answers")
+    spread = addresses.repartition(shuffle_partitions(addresses.sparkSession))
+    fetched = spread.mapInArrow(lambda batches: fetcher.batches(batches, address), schema)
+    answers = materialize(fetched.withColumn("ok", F.col("error").isNull()), "answers", large_rows=True)
     for failure in failure_summary(answers, address).collect():
         logger.warning("%d addresses failed with %s, such as %.200s", failure.addresses, failure.error, failure.example)
     return answers
@@ -84,19 +147,16 @@ def failure_summary(answers: DataFrame, address: str = "url") -> DataFrame:
     return failed.groupBy("error").agg(F.count("*").alias("addresses"), F.min(address).alias("example"))
 
 
-def _get(url: str | None, open_url: Callable[..., Any], schemes: Sequence[str], timeout: float) -> tuple:
-    started, status = time.time_ns() // 1_000, None
-    try:
-        if urllib.parse.urlsplit(url or "").scheme not in schemes:
-            return started, None, None, "a scheme that is not allowed"
-        with open_url(url, timeout=timeout) as response:
-            # Only HTTP has a status; an address of another kind that opens has answered.
-            status = response.status or 200
-            if status == 200:
-                return started, status, response.read().decode("utf-8"), None
-    except urllib.error.HTTPError as refusal:
-        status = refusal.code
-        refusal.close()
-    except Exception as failure:
-        return started, status, None, type(failure).__name__
-    return started, status, None, f"status {status}"
+def _whole_text(body: bytes, response: Any) -> bytes:
+    """Raises unless the body is UTF-8 and as long as the response announced."""
+    if getattr(response, "length", None):
+        raise http.client.IncompleteRead(body)
+    body.decode("utf-8")
+    return body
+
+
+def _answered(rows: pa.RecordBatch, answers: dict[int, Answer]) -> pa.RecordBatch:
+    rows = rows.take(list(answers))
+    for field, values in zip(_ANSWER, zip(*answers.values())):
+        rows = rows.append_column(field, pa.array(values, field.type))
+    return rows
