@@ -7,10 +7,10 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from tarnflow.workers import ship_with_tasks
 
@@ -45,6 +45,49 @@ def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
+def joined(numbers: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    """For each list of numbers, their spellings end to end. The lists are whole and hold no nulls."""
+    parts = spellings.take(numbers.values)
+    offsets = np.frombuffer(parts.buffers()[1], np.int32)[numbers.offsets.to_numpy()]
+    data = parts.buffers()[2] or pa.py_buffer(b"")
+    return pa.Array.from_buffers(spellings.type, len(numbers), [None, pa.py_buffer(offsets), data])
+
+
+def per_worker[Tool](spark: SparkSession, build: Callable[..., Tool], *arguments: object) -> Callable[[], Tool]:
+    """A function that gives a task its worker's `build(*arguments)`, which is kept between tasks.
+
+    The arguments are broadcast, so they must be of a fixed size, such as a vocabulary.
+    """
+    shipped = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def tool() -> Tool:
+        if "tool" not in shipped.value:
+            shipped.value["tool"] = build(*shipped.value["arguments"])
+        return shipped.value["tool"]
+
+    return tool
+
+
+def map_slices(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], columns: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """The `columns`, given in DDL form, that `function` computes from slices of whole rows."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def size(column: pa.Array) -> np.ndarray:
+        if pa.types.is_list(column.type):
+            return 4 * column.value_lengths().fill_null(0).to_numpy()
+        return np.full(len(column), 8) if pa.types.is_primitive(column.type) else byte_lengths(column)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in runs(sum(map(size, batch.columns)), slice_bytes):
+                computed = function(batch.take(np.arange(run.start, run.stop)))
+                yield pa.record_batch([pa.array(values, field.type) for values, field in zip(computed, schema)], schema)
+
+    return rows.mapInArrow(apply, columns)
+
+
 def over_texts(function: Callable[[pa.Array], Sequence], result: DataType, text: Column) -> Column:
     """A column that `function` computes from slices of whole texts, with one value for each. Null is empty."""
     arrow_type = to_arrow_type(result)

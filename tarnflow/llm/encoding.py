@@ -12,12 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tarnflow.llm.batches import byte_lengths, runs, strings, utf8
+from tarnflow.llm.batches import byte_lengths, per_worker, runs, strings, utf8
+from tarnflow.llm.word_cache import IDS, WordCache, word_starts
 from tarnflow.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -25,10 +25,8 @@ ship_with_tasks(__name__)
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 
-_CACHE_BYTES = 10_000_000
 _CALL_BYTES = 100_000
 _PHRASE_WORDS = 64
-_IDS = pa.list_(pa.uint32())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,18 +35,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
-    """A function that gives a task its worker's encoder. Only the application needs the file.
-
-    A worker keeps a broadcast value between tasks, and with it the encoder and its word cache.
-    """
-    shipped = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
-
-    def encoder() -> Encoder:
-        if "encoder" not in shipped.value:
-            shipped.value["encoder"] = Encoder(shipped.value["definition"])
-        return shipped.value["encoder"]
-
-    return encoder
+    """A function that gives a task its worker's encoder, with its word cache. Only the application needs the file."""
+    return per_worker(spark, Encoder, Path(path).read_text(encoding="utf-8"))
 
 
 class _Chunk(NamedTuple):
@@ -79,7 +67,7 @@ class Encoder:
         settings = json.loads(definition)
         self.margin = max([8, *(len(token["content"]) for token in settings["added_tokens"])])
         self.by_words = _splits_before_spaces(settings)
-        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self.words = WordCache(self._encode_words)
         # A byte-level vocabulary writes each byte as one character, but added tokens as plain text.
         sizes = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
         sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
@@ -87,15 +75,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Where the tokenizer allows it, each distinct word is encoded only once."""
-        if not self.by_words:
-            return self._encode_each(texts)
-        data, offsets = utf8(texts)
-        cuts = _word_starts(data)
-        cuts[offsets] = True
-        starts = np.flatnonzero(cuts)
-        words = strings(data, starts).dictionary_encode()
-        ids = self._cached(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(starts, offsets)), ids.values)
+        return self.words.encode(texts) if self.by_words else self._encode_each(texts)
 
     def spliced(self, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> Iterator[list[int]]:
         """The ids of a text of any length, in runs, from overlapping chunks.
@@ -135,35 +115,23 @@ class Encoder:
         encoding = self.tokenizer.encode(text[begin:end], add_special_tokens=False)
         return _Chunk(begin, min(end, len(text)), encoding, encoding.ids)
 
-    def _cached(self, words: pa.Array) -> pa.ListArray:
-        if self.known_words.nbytes > _CACHE_BYTES:
-            self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], _IDS)
-        asked = pc.index_in(self.known_words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.known_words) + np.arange(len(new))
-        self.known_ids = pa.concat_arrays([self.known_ids, self._encode_words(new)])
-        self.known_words = pa.concat_arrays([self.known_words, new])
-        return self.known_ids.take(places)
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Each call into the tokenizer is costly, so words are encoded in phrases and parted by the tokens' sizes."""
         data, offsets = utf8(words)
-        apart = ~_word_starts(data)[offsets] | (np.arange(len(offsets)) % _PHRASE_WORDS == 0)
+        apart = ~word_starts(data)[offsets] | (np.arange(len(offsets)) % _PHRASE_WORDS == 0)
         ids = self._encode_each(strings(data, offsets[apart])).values
         token_ends = np.cumsum(self.token_bytes[ids.to_numpy()])
         return pa.ListArray.from_arrays(np.searchsorted(token_ends, offsets, "right"), ids)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _IDS)]
+        parts = [pa.array([], IDS)]
         for run in runs(byte_lengths(texts), _CALL_BYTES):
             some = texts[run].to_pylist()
             if len(some) == 1:
                 ids = [np.fromiter(chain.from_iterable(self.spliced(some[0])), np.uint32)]
             else:
                 ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(pa.array(ids, _IDS))
+            parts.append(pa.array(ids, IDS))
         return pa.concat_arrays(parts)
 
 
@@ -180,12 +148,3 @@ def _splits_before_spaces(settings: dict) -> bool:
         and settings["model"]["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
     )
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """A mask, one longer than the bytes, of the spaces that follow visible ASCII or U+00C0 to U+07FF."""
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = (data[1:] == 0x20) & visible[:-1]
-    return starts

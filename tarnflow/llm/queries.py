@@ -1,6 +1,6 @@
 """Each operator applied to a whole corpus table, as a function of `(spark, data_dir)`.
 
-The folder holds the Parquet tables `documents` (doc_id, text), `labels` (doc_id, toxic),
+The folder holds the Parquet tables `documents` (doc_id, text, lang), `labels` (doc_id, toxic),
 `benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
 Where an operator returns texts, spans or ids, the query reports counts and digests of them.
 """
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.llm.byte_bpe import encode_documents
+from tarnflow.llm.collocations import mine_collocations, strongest
 from tarnflow.llm.decontamination import find_contamination
 from tarnflow.llm.encoding import tokenizer_file
 from tarnflow.llm.main_text import extract_main_text
@@ -22,11 +24,15 @@ from tarnflow.llm.personal_data import PATTERNS, find_personal_data, train_tagge
 from tarnflow.llm.personal_data_examples import labelled_examples
 from tarnflow.llm.repeated_passages import remove_repeated_passages
 from tarnflow.llm.secrets import GENERIC_RULES, find_secrets
+from tarnflow.llm.token_alignment import align_tokens, score_links
 from tarnflow.llm.token_counts import count_tokens
 from tarnflow.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 VOCABULARY = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 512
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,6 +69,31 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of byte-level BPE tokens, and digests of their ids and of the bytes they decode to."""
+    encoded = encode_documents(load(spark, data_dir, "documents"), tokenizer_file(RANKS), decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how two tokenizers' tokens group and link, and how usual those links are in the corpus."""
+    aligned = align_tokens(load(spark, data_dir, "documents"), tokenizer_file(VOCABULARY), tokenizer_file(PIECE_MODEL))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2000 strongest of the phrases of two to five words that occur a hundred times or more."""
+    ranked = strongest(mine_collocations(load(spark, data_dir, "documents")), COLLOCATIONS_PER_LANGUAGE)
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in 50-word passages of earlier ones, and a digest of the rest."""
     stripped = remove_repeated_passages(load(spark, data_dir, "documents"))

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states the results of the two exact deduplication queries, by brute force."""
+"""DuckDB SQL that states the results of the deduplication and collocation queries, by brute force."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
@@ -40,3 +40,35 @@ reach(doc_id, reached) AS (
 SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 """
+
+STRONGEST_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+),
+split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+starts AS (SELECT lang, words, unnest(range(1, len(words) + 1)) AS start FROM split),
+frequent AS (
+    SELECT lang, words[start:start + more] AS words, count(*) AS a
+    FROM starts, range(5) AS lengths(more) WHERE start + more <= len(words) GROUP BY 1, 2 HAVING a >= 100
+),
+totals AS (SELECT lang, count(*) AS n FROM starts GROUP BY lang),
+nested AS (
+    SELECT lang, words[low:high] AS words, a FROM frequent, range(1, 6) AS lows(low), range(1, 6) AS highs(high)
+    WHERE low < high AND high <= len(frequent.words) AND high - low + 1 < len(frequent.words)
+),
+free AS (FROM frequent ANTI JOIN nested USING (lang, words, a)),
+cuts AS (SELECT *, unnest(range(1, len(words))) AS k FROM free),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.a, head.a AS l, tail.a AS r, n,
+           ((1000::HUGEINT * c.a * n) // (head.a::HUGEINT * tail.a))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN frequent head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN frequent tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""

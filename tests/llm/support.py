@@ -15,6 +15,13 @@ from tests.support import data_dir, frame
 # Names that the operators use for their own columns, which an input may have too.
 CLASHING = "spans score version shingles component kept pool passages item start length ids n_words key at".split()
 
+# Bits of text at whose borders tokenizers tend to go wrong.
+ODD_FRAGMENTS = [
+    *(" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2028", "\x1c", "\x00", "\ufffd"),
+    *("a", " the", "ing", "'", "'s", "'l", "l", "12", "½", "...", "====", "é", "e\u0301", "Ж", "語", "🌱"),
+    *("<|endoftext|>", "<s>", "<0x41>"),
+]
+
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """Rows of id and text, over several partitions and beside columns that must not get in the way."""
