@@ -19,7 +19,7 @@ def data_dictionary(spark: SparkSession, database: str, properties: Mapping[str,
     Args:
         properties: For each further column of the result, the table property that it shows.
     """
-    names = [table.name for table in spark.catalog.listTables(quoted(database)) if not table.isTemporary]
+    names = catalog.tables_for_readers(spark, database)
     if not names:
         shown = "".join(f"{quoted(column)} string, " for column in properties)
         described = f"table_name string, column_name string, position int, data_type string, {shown}"

@@ -18,6 +18,7 @@ from tarnflow.operators.columns import all_present, no_rows
 from tarnflow.operators.joins import lookup_join
 from tarnflow.plans.gold import silver_to_gold
 from tarnflow.plans.silver import merge_records
+from tarnflow.storage.keyed_table import KeyedTable
 from tarnflow.storage.scratch import materialize
 from tarnflow.storage.table import Table
 
@@ -88,7 +89,7 @@ def publish_through_gate(
     return report
 
 
-def merge_if_unambiguous(silver: Table, records: DataFrame, dataset: Dataset, at: datetime) -> DataFrame:
+def merge_if_unambiguous(silver: KeyedTable, records: DataFrame, dataset: Dataset, at: datetime) -> DataFrame:
     """Merge batches that should hold each key once, but refuse all of them if any does not.
 
     Returns:

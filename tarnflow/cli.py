@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tarnflow.functions.search import array_literal
 from tarnflow.functions.text import is_blank
 from tarnflow.plans import bronze, compaction, gold, silver
 from tarnflow.plans.erasure import erase_groups
+from tarnflow.plans.lake import Lake, LakeDefinition, run_feeds
 from tarnflow.plans.medallion import DEFAULT_DATABASE, Layers, gold_table, run_layers, silver_table
 from tarnflow.queries import audits, history, medallion, steps, streams
 from tarnflow.queries import bronze as bronze_queries
@@ -86,6 +88,15 @@ def run(spark: SparkSession, options: Options) -> DataFrame:
     return run_layers(_layers(spark, options), responses, options.at, options.run_id, options.strict, options.on_empty)
 
 
+def feeds(spark: SparkSession, options: Options) -> DataFrame:
+    """Take several feeds through their bronze and silver, then publish the gold table that joins them."""
+    definition = LakeDefinition.from_json(options.definition.read_text())
+    places = options.bronze, options.silver, options.gold, options.database
+    deliveries = {name: spark.read.parquet(path) for name, path in options.delivery}
+    lake = Lake.at(spark, definition, *places, dict(options.property))
+    return run_feeds(lake, deliveries, options.at, options.run_id)
+
+
 def backfill(spark: SparkSession, options: Options) -> None:
     """Insert the keys from a range of day folders that the silver table lacks."""
     silver.backfill(_log(spark, options), _silver(spark, options), DayRange(*options.days), options.at)
@@ -102,6 +113,14 @@ def erase(spark: SparkSession, options: Options) -> None:
         print(folder)
 
 
+def maintain(spark: SparkSession, options: Options) -> None:
+    """Give the catalog fresh statistics. Prints the folders that nothing reads any more, for you to delete."""
+    layers = _layers(spark, options)
+    tables = [table.analyze() for table in (layers.silver, layers.gold) if table.exists()]
+    for folder in chain(layers.bronze.superseded(), *(table.discard_replaced() for table in tables)):
+        print(folder)
+
+
 def sql(spark: SparkSession, options: Options) -> DataFrame:
     """Answer SQL over the silver and gold tables, which it calls by their qualified names."""
     for table in (_silver(spark, options), _gold(spark, options)):
@@ -166,16 +185,17 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         sub.set_defaults(job=job)
         sub.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        if job in (gate, run, compact, sql, query):
+        if job in (gate, run, feeds, compact, sql, query):
             sub.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-        if layers:
+        if layers and job is not feeds:
             sub.add_argument("--dataset", type=Path, help="a JSON file that describes the feed; by default, posts")
+        if layers:
             sub.add_argument("--database", default=DEFAULT_DATABASE)
             sub.add_argument("--property", nargs=2, action="append", default=[], help="a new table's key and value")
             sub.add_argument("--at", type=datetime.fromisoformat, default=now(), help="the run's clock, in UTC")
         for layer in layers:
             sub.add_argument(f"--{layer}", required=True, help=f"the location of the {layer} layer")
-            if layer != "bronze":
+            if layer != "bronze" and job is not feeds:
                 sub.add_argument(f"--{layer}-table", help=f"the name of the {layer} table")
         return sub
 
@@ -185,9 +205,11 @@ def _parser() -> argparse.ArgumentParser:
         count: command(count, "silver", "gold"),
         gate: command(gate, "silver", "gold"),
         run: command(run, "bronze", "silver", "gold"),
+        feeds: command(feeds, "bronze", "silver", "gold"),
         backfill: command(backfill, "bronze", "silver"),
         compact: command(compact, "bronze"),
         erase: command(erase, "bronze", "silver", "gold"),
+        maintain: command(maintain, "bronze", "silver", "gold"),
         sql: command(sql, "silver", "gold"),
         query: command(query),
     }
@@ -199,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
         jobs[job].add_argument("--timeout", type=float, default=30.0, help="seconds to wait for an address")
         jobs[job].add_argument("--allow-scheme", action="append", default=[], help="beside http(s), such as file")
         jobs[job].add_argument("--strict", action="store_true", help="fail and land nothing if any response failed")
-    for job in (ingest, merge, count, run):
+    for job in (ingest, merge, count, run, feeds):
         jobs[job].add_argument("--run-id", help="a stage that has finished under this name is not repeated")
     for job in (count, run):
         jobs[job].add_argument("--on-empty", choices=["skip", "fail"], default="skip", help="if silver has no rows")
@@ -208,6 +230,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs[merge].add_argument("--bookmark", help="a folder in which to remember the files that have been merged")
     jobs[count].add_argument("--mode", choices=["upsert", "incremental", "rebuild"], default="upsert")
     jobs[gate].add_argument("--mode", choices=["warn", "fail"], default="warn")
+    jobs[feeds].add_argument("--definition", type=Path, required=True, help="a JSON file of the feeds and their report")
+    jobs[feeds].add_argument("--delivery", nargs=2, action="append", default=[], metavar=("FEED", "PARQUET"))
     jobs[erase].add_argument("--requests", required=True, help="a Parquet table of the authors to erase")
     jobs[erase].add_argument("--register", required=True, help="a folder in which to keep the erased keys")
     jobs[sql].add_argument("text")

@@ -13,6 +13,9 @@ STAMP = "_ingestion_time"
 UPDATED_AT = "updated_at"
 CALCULATED_AT = "calculated_at"
 
+# The default layout of a keyed table. With rows of 200 bytes, it gives files of about 100 MB.
+BUCKETS, RANGE_KEYS = 8, 4_000_000
+
 
 def schema_of(**types: T.DataType) -> T.StructType:
     """A schema of nullable columns, in the order given."""
@@ -29,35 +32,39 @@ class Dataset:
         keys: The columns that identify a silver row.
         content: The columns that a match overwrites. The rest stay as first inserted.
         recency: The order of a key's records; the greatest is the latest, nulls are lowest.
-        group_by: The keys of the gold table.
-        counted: The column whose non-null values gold counts.
+        group_by: The keys of the feed's own gold table.
+        counted: The column whose non-null values gold counts; by default, the first key.
         count_name: The name of that count.
-        silver_table: The name of the current-state table.
-        gold_table: The name of the reporting table.
+        silver_table: The name of the current-state table; by default, `<name>_silver`.
+        gold_table: The name of the reporting table; by default, `<name>_analytics`.
         renames: Column names for the fields that change their name on the way to silver.
-        buckets: The number of parts in which a new silver table is stored. A merge rewrites only
-            those that it touches, so choose it to keep each at a few gigabytes.
+        range_keys: The average number of keys in a partition of silver. A merge rewrites those that it touches.
+        buckets: The files in each partition of a new silver table, and the tasks of a co-located merge.
     """
 
     name: str
     fields: T.StructType
     keys: tuple[str, ...]
     content: tuple[str, ...]
-    recency: tuple[str, ...]
-    group_by: tuple[str, ...]
-    counted: str
-    count_name: str
-    silver_table: str
-    gold_table: str
+    recency: tuple[str, ...] = (STAMP,)
+    group_by: tuple[str, ...] = ()
+    counted: str = ""
+    count_name: str = "row_count"
+    silver_table: str = ""
+    gold_table: str = ""
     renames: Mapping[str, str] = field(default_factory=dict)
-    buckets: int = 16
+    range_keys: int = RANGE_KEYS
+    buckets: int = BUCKETS
 
     def __post_init__(self) -> None:
+        if not self.keys or set(self.keys) & set(self.content):
+            raise ValueError(f"dataset {self.name} needs keys, and they cannot be content")
+        tables = {"silver_table": f"{self.name}_silver", "gold_table": f"{self.name}_analytics"}
+        for setting, default in {"counted": self.keys[0], **tables}.items():
+            object.__setattr__(self, setting, getattr(self, setting) or default)
         named = {*self.keys, *self.content, *self.recency, *self.group_by, self.counted}
         if unknown := named - set(self.record_schema.names):
             raise ValueError(f"dataset {self.name} has no columns {sorted(unknown)}")
-        if not self.keys or set(self.keys) & set(self.content):
-            raise ValueError(f"dataset {self.name} needs keys, and they cannot be content")
 
     @classmethod
     def from_json(cls, text: str) -> Dataset:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tarnflow.datasets import STAMP
 from tarnflow.functions.clock import format_stamp, instant, parse_stamp, utc_date
+from tarnflow.settings import WRITERS_PER_FOLDER
 
 DATE_PARTS = ("year", "month", "day")
 
@@ -61,6 +62,30 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """A text as a literal in SQL."""
+    # Spark substitutes variables in the text of a query, even inside its literals.
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def type_sql(data_type: T.DataType) -> str:
+    """A type for use in SQL text."""
+    if isinstance(data_type, T.AtomicType):
+        return data_type.simpleString()
+    return T.StructType([T.StructField("x", data_type)]).toDDL().removeprefix("x ")
+
+
+def one_of(value: str, texts: Collection[str]) -> str:
+    """SQL for whether a value is among some texts, which may be none."""
+    return f"({value} IN ({', '.join(map(sql_text, sorted(texts)))}))" if texts else "false"
+
+
+def by_folder(rows: DataFrame, folder: str, *salted_by: Column | str) -> DataFrame:
+    """Rows dealt so that a folder gets few, well-sized files, yet a large one is written by several tasks."""
+    salt = F.pmod(F.hash(*salted_by), F.lit(WRITERS_PER_FOLDER.of(rows.sparkSession)))
+    return rows.withColumn("_salt", salt).hint("rebalance", folder, "_salt").drop("_salt")
+
+
 def all_present(names: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")

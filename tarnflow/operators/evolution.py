@@ -1,44 +1,187 @@
-"""Reading data that was written under older schemas, without rewriting it."""
+"""Reading data that was written under older schemas, without rewriting it.
+
+Each field, at any depth, carries an identity in its metadata. A rename keeps it and an added field
+gets a new one, and stored rows are matched to the current schema by identity and never by name. So a
+renamed field keeps its values, and a dropped one stays gone even when its name is used again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from itertools import starmap
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarnflow.datasets import Dataset
-from tarnflow.operators.columns import all_present, rename_columns
+from tarnflow.operators.columns import all_present, quoted, sql_text, type_sql
 from tarnflow.operators.history import first_and_last, state_columns
 
 SCHEMA_VERSION = "schema_version"
 
+_IDENTITY = "tarnflow.field"
+
+# For each type, the others that hold all of its values exactly.
+_WIDER = {
+    "tinyint": ("smallint", "int", "bigint", "float", "double"),
+    "smallint": ("int", "bigint", "float", "double"),
+    "int": ("bigint", "double"),
+    "float": ("double",),
+}
+
+Fields = list[T.StructField]
+
+
+@dataclass(frozen=True)
+class Change:
+    """A change to the field at a dotted `path`, which passes through structs, array elements and map values."""
+
+    path: str
+
+    def apply(self, schema: T.StructType) -> T.StructType:
+        return self._inside(schema, self.path.split("."))
+
+    def _inside(self, struct: T.StructType, steps: Sequence[str]) -> T.StructType:
+        if len(steps) == 1:
+            fields = self._among(list(struct), steps[0])
+        else:
+            parent = self._find(list(struct), steps[0])
+            changed = _in_struct(parent.dataType, lambda inner: self._inside(inner, steps[1:]))
+            if _struct_in(changed) is None:
+                raise ValueError(f"{self}: {parent.name} has no fields")
+            fields = [_like(field, data_type=changed) if field is parent else field for field in struct]
+        if not fields or len({field.name.lower() for field in fields}) < len(fields):
+            raise ValueError(f"{self} would leave no field, or two of one name")
+        return T.StructType(fields)
+
+    def _find(self, fields: Fields, name: str) -> T.StructField:
+        if found := [field for field in fields if field.name.lower() == name.lower()]:
+            return found[0]
+        raise ValueError(f"{self}: there is no field {name}")
+
+    def _among(self, fields: Fields, name: str) -> Fields:
+        raise NotImplementedError
+
+
+@dataclass(frozen=True)
+class Add(Change):
+    """A new field after its siblings, of a type in DDL form. It is null in all earlier rows."""
+
+    data_type: str
+
+    def _among(self, fields: Fields, name: str) -> Fields:
+        return [*fields, *identified(T.StructType.fromDDL(f"{quoted(name)} {self.data_type}"))]
+
+
+@dataclass(frozen=True)
+class Drop(Change):
+    """The field's stored values are never read again."""
+
+    def _among(self, fields: Fields, name: str) -> Fields:
+        dropped = self._find(fields, name)
+        return [field for field in fields if field is not dropped]
+
+
+@dataclass(frozen=True)
+class Rename(Change):
+    """The field keeps its values and its place under a new `name`."""
+
+    name: str
+
+    def _among(self, fields: Fields, name: str) -> Fields:
+        if "." in self.name:
+            raise ValueError(f"{self}: give the new name alone, since a field cannot move to another parent")
+        renamed = self._find(fields, name)
+        return [_like(field, name=self.name) if field is renamed else field for field in fields]
+
+
+@dataclass(frozen=True)
+class Widen(Change):
+    """The field gets a type, in DDL form, that holds all of its values. Any other is refused."""
+
+    data_type: str
+
+    def _among(self, fields: Fields, name: str) -> Fields:
+        widened = self._find(fields, name)
+        old, new = widened.dataType, T.DataType.fromDDL(self.data_type)
+        if isinstance(old, T.DecimalType) and isinstance(new, T.DecimalType):
+            holds_all = new.scale >= old.scale and new.precision - new.scale >= old.precision - old.scale
+        else:
+            holds_all = new.simpleString() in _WIDER.get(old.simpleString(), ())
+        if not holds_all:
+            raise ValueError(f"{self} could change values of type {old.simpleString()}")
+        return [_like(field, data_type=new) if field is widened else field for field in fields]
+
 
-def evolve_schema(
-    frames: Sequence[DataFrame],
-    schema: T.StructType,
-    renames: Sequence[Mapping[str, str]],
-) -> DataFrame:
+def identified(
+    schema: T.StructType, before: T.StructType | None = None, renames: Mapping[str, str] | None = None
+) -> T.StructType:
+    """A schema whose fields have identities: those of their namesakes in the shape `before`, or else new ones.
+
+    Args:
+        renames: For the dotted path of each field that was renamed since, its new name or path. They
+            apply at once, so two fields may swap names.
+
+    Raises:
+        ValueError: If a rename does not lead from a field of the old shape to its sibling in the new one.
+    """
+    pending = {old.lower(): new.lower() for old, new in (renames or {}).items()}
+
+    def matched(new: T.StructType, old: T.StructType | None, new_path: str, old_path: str) -> T.StructType:
+        kept = {field.name.lower(): field for field in old or [] if old_path + field.name.lower() not in pending}
+        for field in old or []:
+            name = pending.get(path := old_path + field.name.lower(), "").removeprefix(new_path)
+            if name in map(str.lower, new.names):
+                kept[name] = field
+                del pending[path]
+        fields = []
+        for field in new:
+            was = kept.get(field.name.lower(), T.StructField("", T.NullType(), metadata={_IDENTITY: uuid4().hex}))
+            paths = f"{new_path}{field.name}.".lower(), f"{old_path}{was.name}.".lower()
+            nested = _in_struct(field.dataType, lambda inner: matched(inner, _struct_in(was.dataType), *paths))
+            fields.append(_like(was, field.name, nested))
+        return T.StructType(fields)
+
+    result = matched(schema.toNullable(), before, "", "")
+    if pending:
+        raise ValueError(f"the renames {pending} do not fit the two shapes")
+    return result
+
+
+def counterpart(field: T.StructField, other_shape: T.StructType) -> T.StructField | None:
+    """The field of the same identity in another shape, if it is there."""
+    return next((other for other in other_shape if other.metadata[_IDENTITY] == field.metadata[_IDENTITY]), None)
+
+
+def projection(stored: T.StructType, current: T.StructType) -> list[str]:
+    """SQL for the columns of the current shape, read from rows of a stored one. Both are `identified`."""
+    return [f"{value} AS {quoted(name)}" for name, value in _field_values("", stored, current, 0).items()]
+
+
+def evolve_schema(frames: Sequence[DataFrame], schema: T.StructType, renames: Sequence[Mapping[str, str]]) -> DataFrame:
     """Read successive shapes of a table, oldest first, as one table in the current `schema`.
 
-    Columns are matched by name, also inside structs. Dropped ones are not read, and added ones
-    are null in older rows. `schema_version` numbers the shapes from 1.
+    A field lives on for as long as each next shape has it, under its name or the one that it was
+    renamed to. Dropped fields are not read, and added ones are null in older rows, even under a name
+    that was used before. `schema_version` numbers the shapes from 1.
 
     Args:
-        renames: For each change from one shape to the next, the columns it renamed. A name that
-            was freed by a rename and used again later is therefore never confused.
+        renames: For each change from one shape to the next, what it renamed; see `identified`.
     """
     if len(renames) != len(frames) - 1:
         raise ValueError("give one mapping of renames for each change of shape")
-
-    def brought_up_to_date(index: int, frame: DataFrame) -> DataFrame:
-        renamed = reduce(rename_columns, renames[index:], frame)
-        return renamed.to(schema.toNullable()).withColumn(SCHEMA_VERSION, F.lit(index + 1))
-
-    return reduce(DataFrame.unionByName, starmap(brought_up_to_date, enumerate(frames)))
+    shapes = [identified(frames[0].schema)]
+    for frame, renamed in zip(frames[1:], renames):
+        shapes.append(identified(frame.schema, shapes[-1], renamed))
+    current = identified(schema, shapes[-1])
+    versions = [
+        frame.selectExpr(*projection(shape, current), f"{number} AS {SCHEMA_VERSION}")
+        for number, (frame, shape) in enumerate(zip(frames, shapes), 1)
+    ]
+    return reduce(DataFrame.union, versions)
 
 
 def current_state(exports: DataFrame, dataset: Dataset, time: str) -> DataFrame:
@@ -46,3 +189,50 @@ def current_state(exports: DataFrame, dataset: Dataset, time: str) -> DataFrame:
     placed = exports.where(all_present([*dataset.keys, time]))
     ends = first_and_last(placed, dataset.keys, time, [SCHEMA_VERSION, *dataset.content, *dataset.fixed])
     return ends.select(*state_columns(dataset, time), F.col("last")[SCHEMA_VERSION].alias(SCHEMA_VERSION))
+
+
+def _field_values(prefix: str, stored: T.StructType, current: T.StructType, depth: int) -> dict[str, str]:
+    def value_of(field: T.StructField) -> str:
+        if (source := counterpart(field, stored)) is None:
+            return f"CAST(NULL AS {type_sql(field.dataType)})"
+        return _converted(prefix + quoted(source.name), source.dataType, field.dataType, depth)
+
+    return {field.name: value_of(field) for field in current}
+
+
+def _converted(value: str, stored: T.DataType, current: T.DataType, depth: int) -> str:
+    """A value that has not changed is left alone, so that pruning and filters still reach its fields in the scan."""
+    item = f"_item{depth}"
+    match stored, current:
+        case _ if stored == current:
+            return value
+        case T.StructType(), T.StructType():
+            fields = _field_values(f"{value}.", stored, current, depth)
+            listed = ", ".join(f"{sql_text(name)}, {field}" for name, field in fields.items())
+            return f"if({value} IS NULL, NULL, named_struct({listed}))"
+        case T.ArrayType(), T.ArrayType():
+            converted = _converted(item, stored.elementType, current.elementType, depth + 1)
+            return f"transform({value}, {item} -> {converted})"
+        case T.MapType(), T.MapType():
+            converted = _converted(item, stored.valueType, current.valueType, depth + 1)
+            value = f"transform_values({value}, (_key{depth}, {item}) -> {converted})"
+    return f"CAST({value} AS {type_sql(current)})"
+
+
+def _struct_in(data_type: T.DataType) -> T.StructType | None:
+    if isinstance(data_type, (T.ArrayType, T.MapType)):
+        return _struct_in(data_type.elementType if isinstance(data_type, T.ArrayType) else data_type.valueType)
+    return data_type if isinstance(data_type, T.StructType) else None
+
+
+def _in_struct(data_type: T.DataType, change: Callable[[T.StructType], T.StructType]) -> T.DataType:
+    """A type with `change` applied to the struct that it is or that its arrays and maps hold."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_in_struct(data_type.elementType, change))
+    if isinstance(data_type, T.MapType):
+        return T.MapType(data_type.keyType, _in_struct(data_type.valueType, change))
+    return change(data_type) if isinstance(data_type, T.StructType) else data_type
+
+
+def _like(field: T.StructField, name: str | None = None, data_type: T.DataType | None = None) -> T.StructField:
+    return T.StructField(name or field.name, field.dataType if data_type is None else data_type, True, field.metadata)

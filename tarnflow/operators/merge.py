@@ -49,6 +49,7 @@ def upsert(
     *,
     nulls_match: bool = False,
     unique_source: bool = False,
+    co_located: bool = False,
 ) -> DataFrame:
     """The target after merging the source into it.
 
@@ -63,10 +64,14 @@ def upsert(
     Args:
         update: The columns that a match overwrites, or rules that say when.
         unique_source: Skip the check for repeated keys, for a source that was grouped by them.
+        co_located: The target is bucketed by the keys. Only the source is then shuffled, whatever its
+            size, and every row of the result stays in its bucket's task. Null keys cannot match.
 
     Raises:
         AmbiguousMergeError: If the source repeats a key that could match.
     """
+    if co_located and nulls_match:
+        raise ValueError("a join on null-safe equality cannot use the buckets")
     if not unique_source and not repeated_keys(source, keys, nulls_match).isEmpty():
         raise AmbiguousMergeError(f"the source holds some value of {list(keys)} more than once")
     rules = update if isinstance(update, Mapping) else always(update)
@@ -80,13 +85,17 @@ def upsert(
 
     if unknown := set(rules) - set(target.columns):
         raise ValueError(f"the target has no columns {sorted(unknown)} to update")
-    stored = lookup_join(target, offers, keys, nulls_match=nulls_match).selectExpr(*map(new_value, target.columns))
-    return stored.unionByName(_unmatched(source, target, keys, nulls_match))
+    if co_located:
+        stored = target.join(offers.hint("merge"), list(keys), "left")
+    else:
+        stored = lookup_join(target, offers, keys, nulls_match=nulls_match)
+    new = _unmatched(source, target, keys, nulls_match, co_located)
+    return stored.selectExpr(*map(new_value, target.columns)).unionByName(new)
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target plus the source rows whose key it lacks. No stored row changes or is shuffled."""
-    return target.unionByName(_unmatched(align_to_target(source, target.schema), target, keys, False))
+    return target.unionByName(_unmatched(align_to_target(source, target.schema), target, keys))
 
 
 def repeated_keys(source: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
@@ -99,11 +108,13 @@ def _compare(names: Sequence[str], operator: str) -> str:
     return f"struct({', '.join(map(incoming, names))}) {operator} struct({', '.join(map(quoted, names))})"
 
 
-def _unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str], nulls_match: bool) -> DataFrame:
+def _unmatched(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], nulls_match: bool = False, co_located: bool = False
+) -> DataFrame:
     # An anti join may be pushed below the source's aggregate, which would then be computed twice.
     stored_keys = target.selectExpr(*map(quoted, keys)).distinct().selectExpr("*", "true AS _stored")
     if nulls_match:
         joined = lookup_join(source, stored_keys, keys, nulls_match=True)
     else:
-        joined = source.join(stored_keys, list(keys), "left")
+        joined = source.join(stored_keys.hint("merge") if co_located else stored_keys, list(keys), "left")
     return joined.where("_stored IS NULL").drop("_stored")

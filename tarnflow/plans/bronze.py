@@ -6,16 +6,17 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarnflow.datasets import STAMP
 from tarnflow.functions import json_text
 from tarnflow.operators.columns import add_date_partitions, stamp_ingestion
 from tarnflow.operators.json_records import RECORD, explode_payload
-from tarnflow.sources.raw_log import LINE, RawLog
+from tarnflow.sources.raw_log import FOLDER, LINE, RawLog
 from tarnflow.sources.responses import OK, judge_responses
-from tarnflow.storage.loads import DESTINATION, Report
+from tarnflow.storage.loads import Report
+from tarnflow.storage.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -29,17 +30,12 @@ class Landing(NamedTuple):
     failed_responses: int
 
 
-def failures_folder(log: RawLog) -> str:
-    """Where a feed's failed responses are listed, relative to the bronze location."""
-    return f"failed/{log.dataset.name}"
-
-
 def ingest_to_bronze(log: RawLog, responses: DataFrame, load_id: str | None = None, strict: bool = False) -> Landing:
     """Land every record of every good response, stamped with the time of its fetch.
 
     Records keep all their fields. A failed response lands nothing; its other columns and its
-    verdict are listed in the `failures_folder`, so that it can be fetched again. Both come out
-    of one pass over the responses and become visible together.
+    verdict are listed in the log's `failures`, so that it can be fetched again. Each response is
+    judged once, and records and failures become visible together.
 
     Args:
         responses: At least `fetched_at`, `http_status` and `payload`.
@@ -53,23 +49,23 @@ def ingest_to_bronze(log: RawLog, responses: DataFrame, load_id: str | None = No
         F.when(~is_good, json_text.to_line(*details, "verdict")).alias("failure"),
         fetched_at,
     )
-    dated = add_date_partitions(stamp_ingestion(judged, fetched_at), fetched_at)
-    failed = F.col("failure").isNotNull()
-    placed = dated.select(
-        "payload", "failure", STAMP, F.when(failed, failures_folder(log)).otherwise(log.day_folder()).alias(DESTINATION)
-    )
-    records = explode_payload(placed, "payload", keep_empty=True).where(failed | F.col(RECORD).isNotNull())
-    lines = records.withColumn(LINE, F.coalesce("failure", json_text.set_member(F.col(RECORD), STAMP, F.col(STAMP))))
-
-    def refuse_failures(report: Report) -> None:
-        if strict and report["failed"]:
-            raise FailedFetchError(f"{report['failed']} responses failed; nothing was landed")
-
-    report = log.land(lines, load_id, {"failed": F.col(DESTINATION) == failures_folder(log)}, refuse_failures)
-    landing = Landing(report["lines"] - report["failed"], report["failed"])
+    with cached(judged) as held:
+
+        def list_failures(folder: str) -> Report:
+            failures, seen = held.select("failure").dropna().hint("rebalance"), Observation()
+            failures.observe(seen, F.count("*").alias("failed")).write.text(folder)
+            if strict and seen.get["failed"]:
+                raise FailedFetchError(f"{seen.get['failed']} responses failed; nothing was landed")
+            return seen.get
+
+        dated = add_date_partitions(stamp_ingestion(held, fetched_at), fetched_at)
+        records = explode_payload(dated.select("payload", STAMP, log.day_folder().alias(FOLDER)), "payload")
+        lines = records.withColumn(LINE, json_text.set_member(F.col(RECORD), STAMP, F.col(STAMP)))
+        report = log.land(lines, load_id, list_failures)
+    landing = Landing(report["lines"], report["failed"])
     logger.info("landed %d records in %s", landing.records, log.root)
     if landing.failed_responses:
-        logger.warning("%d responses failed; see %s/%s", landing.failed_responses, log.location, failures_folder(log))
+        logger.warning("%d responses failed; see %s", landing.failed_responses, log.failures_root)
     return landing
 
 

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarnflow.datasets import Dataset
-from tarnflow.operators.columns import all_present
+from tarnflow.operators.columns import all_present, by_folder
 from tarnflow.operators.joins import lookup_join
 from tarnflow.plans.medallion import Layers
-from tarnflow.sources.raw_log import FOLDER, FOLDERS_AT_A_TIME, LINE, RawLog, parse_fields, write_lines
+from tarnflow.sources.raw_log import FOLDER, FOLDERS_AT_A_TIME, LINE, RawLog, parse_fields
 from tarnflow.storage.day_table import DayTable
-from tarnflow.storage.loads import DESTINATION, by_folder
 from tarnflow.storage.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -61,7 +60,7 @@ def erase_groups(layers: Layers, requests: DataFrame, register: str) -> list[str
             silver.rewrite(lambda stored: marked(stored).where("NOT _erased"))
         _rewrite_log(log, marked)
     tables = [table for table in (silver, gold) if table.exists()]
-    left = [*log.ledger.set_aside(), *(folder for table in tables for folder in table.discard_replaced())]
+    left = [*log.superseded(), *(folder for table in tables for folder in table.discard_replaced())]
     if left:
         logger.warning("%d superseded folders may still hold erased rows, such as %s", len(left), left[0])
     return left
@@ -100,13 +99,14 @@ def _correct_gold(layers: Layers, requested: DataFrame, losses: DataFrame) -> No
 
 def _rewrite_log(log: RawLog, marked: Callable[[DataFrame], DataFrame]) -> None:
     """Replace the loads that hold an erased line, and no others."""
-    turn = log.ledger.next_turn()
-    affected = marked(parse_fields(log.located_lines().select(LINE, FOLDER, "load"), log.dataset)).where("_erased")
-    affected = materialize(affected.select(FOLDER, "load").distinct(), "loads")
+    published = log.loads.published()
+    located = log.located_lines(published=published).select(LINE, FOLDER, F.col("source").alias("_source"))
+    affected = marked(parse_fields(located, log.dataset)).where("_erased")
+    affected = materialize(affected.select(FOLDER, "_source").distinct(), "loads")
     folders = sorted(folder for (folder,) in affected.select(FOLDER).distinct().collect())
     for number, group in enumerate(batched(folders, FOLDERS_AT_A_TIME)):
-        loads = [row.load for row in affected.where(F.col(FOLDER).isin(*group)).collect()]
-        lines = log.lines_of(loads).select(LINE, DESTINATION, F.col(LINE).alias("_original"))
+        sources = [source for _, source in affected.where(F.col(FOLDER).isin(*group)).collect()]
+        lines = log.lines_of(sources).select(LINE, FOLDER, F.col(LINE).alias("_original"))
         kept = marked(parse_fields(lines, log.dataset)).where("NOT _erased")
-        kept = kept.select(DESTINATION, F.col("_original").alias(LINE))
-        log.ledger.replace(turn + number, loads, partial(write_lines, by_folder(kept, DESTINATION, LINE)))
+        kept = kept.select(FOLDER, F.col("_original").alias(LINE))
+        log.replace(sources, by_folder(kept, FOLDER, LINE), published.replacements + number)

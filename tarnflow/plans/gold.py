@@ -55,10 +55,10 @@ def silver_to_gold(
         return False
 
     def merged(stored: DataFrame) -> DataFrame:
-        # Silver is read anew on each attempt, so that a slow run cannot bring back older counts.
+        # Silver is read after gold's state was taken, so that a slow run cannot bring back older counts.
         return upsert_counts(stored, gold_counts(silver.read_by_name(), dataset, at), dataset)
 
-    gold.ensure(dataset.gold_schema).rewrite(merged, run_id=run_id, reads=[silver])
+    gold.ensure(dataset.gold_schema).rewrite(merged, run_id=run_id)
     return True
 
 
@@ -70,7 +70,7 @@ def rebuild_gold(silver: Table, gold: Table, dataset: Dataset, at: datetime, on_
     """
     if not guard_non_empty(silver.read(), on_empty, silver.location):
         return False
-    gold.ensure(dataset.gold_schema).rewrite(lambda _: gold_counts(silver.read(), dataset, at), reads=[silver])
+    gold.ensure(dataset.gold_schema).rewrite(lambda _: gold_counts(silver.read(), dataset, at))
     return True
 
 
@@ -79,13 +79,14 @@ def incremental_gold(silver: Table, gold: Table, dataset: Dataset, at: datetime)
 
     The bookmark is part of gold's commit, so it advances exactly when the merge succeeds. A gold
     table that has none yet starts from its greatest `calculated_at`. New rows are sought only in
-    the buckets that were written since. After a sequenced merge, whose times say nothing about
-    when it ran, all rows of those buckets count as new.
+    the key ranges that were written since. After a sequenced merge, whose times say nothing about
+    when it ran, all rows of those key ranges count as new.
 
     Returns:
         False if no silver row is new. Gold is then left as it is.
     """
-    state, counted = silver.head(), gold.ensure(dataset.gold_schema).head().bookmarks
+    base = gold.ensure(dataset.gold_schema).state()
+    state, counted = silver.state(), base.bookmarks
     since = counted.get(COUNTED_UP_TO) or _greatest_micros(gold.read(), CALCULATED_AT)
     new = silver.read(state, written_after=counted.get(COUNTED_VERSION, -1))
     if since is not None and state.bookmarks.get(BACKDATED) == counted.get(BACKDATED):
@@ -96,7 +97,7 @@ def incremental_gold(silver: Table, gold: Table, dataset: Dataset, at: datetime)
         return False
     counts = gold_counts(in_groups(silver.read(state), new, dataset), dataset, at)
     reached = {COUNTED_VERSION: state.version, COUNTED_UP_TO: newest, BACKDATED: state.bookmarks.get(BACKDATED)}
-    gold.rewrite(lambda stored: upsert_counts(stored, counts, dataset), reached)
+    gold.rewrite(lambda stored: upsert_counts(stored, counts, dataset), reached, base=base)
     return True
 
 

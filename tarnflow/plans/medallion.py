@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +20,21 @@ from tarnflow.plans.bronze import ingest_to_bronze
 from tarnflow.plans.gold import silver_to_gold
 from tarnflow.plans.silver import bronze_to_silver, merge_sequenced
 from tarnflow.sources.raw_log import RawLog
-from tarnflow.storage.table import Buckets, Table
+from tarnflow.storage.keyed_table import KeyedTable
+from tarnflow.storage.table import Table, WriteConflictError
+
+logger = logging.getLogger(__name__)
 
 DEFAULT_DATABASE = "lakehouse_db"
+MAX_ATTEMPTS = 20
 
 
 def silver_table(
     spark: SparkSession, dataset: Dataset, layer: str, database: str, properties: Mapping[str, str] | None = None
-) -> Table:
-    """A feed's current-state table, in buckets by key, in a folder of its name under the layer's location."""
-    name = dataset.silver_table
-    return Table(spark, f"{layer}/{name}", f"{database}.{name}", properties, Buckets(dataset.keys, dataset.buckets))
+) -> KeyedTable:
+    """A feed's current-state table, in a folder of its name under the layer's location."""
+    name, layout = dataset.silver_table, (dataset.buckets, dataset.range_keys)
+    return KeyedTable(spark, f"{layer}/{name}", dataset.keys, f"{database}.{name}", properties, *layout)
 
 
 def gold_table(
@@ -44,7 +50,7 @@ class Layers:
 
     dataset: Dataset
     bronze: RawLog
-    silver: Table
+    silver: KeyedTable
     gold: Table
 
     @classmethod
@@ -58,7 +64,7 @@ class Layers:
         database: str = DEFAULT_DATABASE,
         properties: Mapping[str, str] | None = None,
     ) -> Layers:
-        """Layers in three locations, which several feeds may share. New tables get the `properties`."""
+        """Layers at three addresses, such as buckets, which feeds may share. New tables get the `properties`."""
         return cls(
             dataset,
             RawLog(spark, bronze, dataset),
@@ -83,6 +89,11 @@ class Layers:
         return self.gold.read() if self.gold.exists() else no_rows(self.gold.spark, self.dataset.gold_schema)
 
 
+def run_name(at: datetime) -> str:
+    """The id of a run that has been given none."""
+    return f"run-{epoch_micros(at)}"
+
+
 def run_layers(
     layers: Layers,
     responses: DataFrame,
@@ -97,15 +108,15 @@ def run_layers(
     keeps what the earlier ones wrote. Starting the run again with the same `run_id`, which by
     default follows from the clock, repeats only the stages that had not finished.
     """
-    run_id = run_id or f"run-{epoch_micros(at)}"
+    run_id = run_id or run_name(at)
     ingest_to_bronze(layers.bronze, responses, run_id, strict)
     return refresh_tables(layers, at, run_id, on_empty)
 
 
 def refresh_tables(layers: Layers, at: datetime, run_id: str | None = None, on_empty: OnEmpty = "skip") -> DataFrame:
     """The silver and gold stages of a run; returns gold."""
-    bronze_to_silver(layers.bronze, layers.silver, at, run_id)
-    silver_to_gold(layers.silver, layers.gold, layers.dataset, at, on_empty, run_id)
+    taking_turns(partial(bronze_to_silver, layers.bronze, layers.silver, at, run_id))
+    taking_turns(partial(silver_to_gold, layers.silver, layers.gold, layers.dataset, at, on_empty, run_id))
     return layers.gold_rows()
 
 
@@ -113,7 +124,7 @@ def merge_concurrently(layers: Layers, batches: Sequence[DataFrame], at: datetim
     """Take several batches of records through silver and gold at the same time.
 
     The runs share nothing but the tables, like runs that a scheduler let overlap. One that loses
-    a race for a commit merges again on top of the winner. Merges are sequenced, so each key ends
+    the race to publish merges again on top of the winner. Merges are sequenced, so each key ends
     up with its newest content whichever run commits last.
 
     Raises:
@@ -121,12 +132,27 @@ def merge_concurrently(layers: Layers, batches: Sequence[DataFrame], at: datetim
     """
     dataset = layers.dataset
     for table in (layers.silver, layers.gold):
-        table.files.require_atomic_renames()
+        table.files.require_exclusive_create()
 
-    @inheritable_thread_target(layers.silver.spark)
     def run(batch: DataFrame) -> None:
-        merge_sequenced(layers.silver, batch, dataset, tie_break=dataset.content)
-        silver_to_gold(layers.silver, layers.gold, dataset, at)
+        taking_turns(partial(merge_sequenced, layers.silver, batch, dataset, tie_break=dataset.content))
+        taking_turns(partial(silver_to_gold, layers.silver, layers.gold, dataset, at))
+
+    for outcome in side_by_side(layers.silver.spark, [partial(run, batch) for batch in batches]):
+        outcome.result()
+
+
+def taking_turns[Result](stage: Callable[[], Result]) -> Result:
+    """Run a stage, and again if another writer published first, so that overlapping runs act as if in turn."""
+    for _ in range(MAX_ATTEMPTS - 1):
+        try:
+            return stage()
+        except WriteConflictError as conflict:
+            logger.info("%s; trying again", conflict)
+    return stage()
+
 
-    with ThreadPoolExecutor(max(1, len(batches))) as pool:
-        list(pool.map(run, batches))
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], None]]) -> list[Future]:
+    """Run jobs at the same time in one session. Returns their outcomes once all have ended, well or badly."""
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        return [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]

@@ -1,4 +1,4 @@
-"""One-off corrections of the silver table. Each replaces the table in one commit."""
+"""One-off corrections of the silver table. Each is published in one step."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from tarnflow.operators.aggregates import greatest_row, greatest_row_where
 from tarnflow.operators.columns import all_present, fields_differ, fields_of
 from tarnflow.operators.joins import lookup_join
 from tarnflow.storage.day_table import DayTable
+from tarnflow.storage.keyed_table import KeyedTable
 from tarnflow.storage.scratch import materialize
 from tarnflow.storage.table import Table
 
@@ -41,12 +42,12 @@ def repair_keys(silver: Table, quarantine: str, dataset: Dataset) -> DataFrame:
     Returns:
         The repaired rows, each with the number of `merged_rows` that it replaces.
     """
-    head, has_key = silver.head(), all_present(dataset.keys)
-    keyless = silver.read(head).where(~has_key)
-    DayTable(silver.spark, quarantine, head.visible).append(keyless, f"version-{head.version}")
+    state, has_key = silver.state(), all_present(dataset.keys)
+    keyless = silver.read(state).where(~has_key)
+    DayTable(silver.spark, quarantine, state.visible).append(keyless, f"version-{state.version}")
 
     origin = [STAMP, *dataset.fixed]
-    in_order = dict.fromkeys([UPDATED_AT, *dataset.content, *head.schema.names])
+    in_order = dict.fromkeys([UPDATED_AT, *dataset.content, *state.schema.names])
     latest = [name for name in in_order if name not in (*dataset.keys, *origin)]
     nulls_last = [part for name in origin for part in (F.isnull(name), F.col(name))]
 
@@ -59,7 +60,7 @@ def repair_keys(silver: Table, quarantine: str, dataset: Dataset) -> DataFrame:
         unpacked = merged.select("*", *fields_of("_first", origin), *fields_of("_last", latest))
         return unpacked.select(*stored.columns, "merged_rows")
 
-    return silver.rewrite(repaired, only_version=head.version)
+    return silver.rewrite(repaired, base=state)
 
 
 def rollback_plan(records: DataFrame, dataset: Dataset, is_bad: Column) -> DataFrame:
@@ -82,7 +83,7 @@ def rollback_plan(records: DataFrame, dataset: Dataset, is_bad: Column) -> DataF
     ).where(F.col("action").isNotNull())
 
 
-def roll_back(silver: Table, records: DataFrame, dataset: Dataset, is_bad: Column, at: datetime) -> DataFrame:
+def roll_back(silver: KeyedTable, records: DataFrame, dataset: Dataset, is_bad: Column, at: datetime) -> DataFrame:
     """Undo bad deliveries while keeping all that arrived before and after; see `rollback_plan`.
 
     Bronze keeps the bad records, so leave them out of later full merges.

@@ -1,4 +1,4 @@
-"""Merges into the current-state table. Each is one commit, so a failed one changes nothing."""
+"""Merges into the current-state table. Each is published in one step, so a failed one changes nothing."""
 
 from __future__ import annotations
 
@@ -12,9 +12,10 @@ from tarnflow.datasets import UPDATED_AT, Dataset
 from tarnflow.operators.aggregates import dedup_by_key
 from tarnflow.operators.columns import add_audit_timestamp, all_present
 from tarnflow.operators.history import SEEN_AT, dated, initial_versions, merge_versions
-from tarnflow.operators.merge import UpdateRules, if_not_older, insert_missing, upsert
+from tarnflow.operators.merge import if_not_older, insert_missing
 from tarnflow.sources.raw_log import DayRange, RawLog
-from tarnflow.storage.table import Bookmark, Table
+from tarnflow.storage.keyed_table import KeyedTable
+from tarnflow.storage.table import Table
 
 # Silver's bookmark: it changes with each merge whose `updated_at` is not the time of the merge.
 BACKDATED = "backdated"
@@ -25,12 +26,14 @@ def latest_records(records: DataFrame, dataset: Dataset) -> DataFrame:
     return dedup_by_key(records.select(*dataset.record_schema.names), dataset.keys, dataset.recency)
 
 
-def bronze_to_silver(log: RawLog, silver: Table, at: datetime, run_id: str | None = None) -> None:
+def bronze_to_silver(log: RawLog, silver: KeyedTable, at: datetime, run_id: str | None = None) -> None:
     """Read the whole raw log and merge it into silver; see `merge_records`."""
     merge_records(silver, log.read(), log.dataset, at, run_id)
 
 
-def merge_records(silver: Table, records: DataFrame, dataset: Dataset, at: datetime, run_id: str | None = None) -> None:
+def merge_records(
+    silver: KeyedTable, records: DataFrame, dataset: Dataset, at: datetime, run_id: str | None = None
+) -> None:
     """Upsert the latest record of each key, creating the table if it is absent.
 
     A match takes the record's content and the clock, changed or not, and keeps the rest, so a
@@ -38,10 +41,10 @@ def merge_records(silver: Table, records: DataFrame, dataset: Dataset, at: datet
     `run_id` keeps a restarted run from doing so twice.
     """
     source = add_audit_timestamp(latest_records(records, dataset), UPDATED_AT, at)
-    _upsert_into(silver, source, dataset, [*dataset.content, UPDATED_AT], run_id=run_id)
+    silver.ensure(dataset.silver_schema).upsert(source, [*dataset.content, UPDATED_AT], run_id=run_id)
 
 
-def merge_sequenced(silver: Table, records: DataFrame, dataset: Dataset, tie_break: Sequence[str] = ()) -> None:
+def merge_sequenced(silver: KeyedTable, records: DataFrame, dataset: Dataset, tie_break: Sequence[str] = ()) -> None:
     """Upsert so that a late or replayed record never overwrites newer content.
 
     `updated_at` holds the record's own time instead of the clock, and a stored row is updated
@@ -55,20 +58,21 @@ def merge_sequenced(silver: Table, records: DataFrame, dataset: Dataset, tie_bre
     timed = dated(records, dataset).withColumnRenamed(SEEN_AT, UPDATED_AT).select(*dataset.silver_schema.names)
     source = dedup_by_key(timed, dataset.keys, [UPDATED_AT, *dataset.content, *dataset.fixed])
     rules = if_not_older([*dataset.content, UPDATED_AT], by=[UPDATED_AT, *tie_break])
-    _upsert_into(silver, source, dataset, rules, {BACKDATED: uuid4().hex})
+    silver.ensure(dataset.silver_schema).upsert(source, rules, {BACKDATED: uuid4().hex})
 
 
-def merge_wider(silver: Table, source: DataFrame, dataset: Dataset, at: datetime) -> None:
+def merge_wider(silver: KeyedTable, source: DataFrame, dataset: Dataset, at: datetime) -> None:
     """Upsert a source with one row per key, first adding the columns that silver lacks.
 
     A match takes the content and every column that the dataset does not know. Stored rows that
     are not matched read null in the new columns, as do inserted rows in those the source lacks.
     """
     extra = [name for name in source.columns if name not in dataset.silver_schema.names]
-    _upsert_into(silver, add_audit_timestamp(source, UPDATED_AT, at), dataset, [*dataset.content, *extra, UPDATED_AT])
+    stamped = add_audit_timestamp(source, UPDATED_AT, at)
+    silver.ensure(dataset.silver_schema).upsert(stamped, [*dataset.content, *extra, UPDATED_AT])
 
 
-def backfill(log: RawLog, silver: Table, days: DayRange, at: datetime) -> None:
+def backfill(log: RawLog, silver: KeyedTable, days: DayRange, at: datetime) -> None:
     """Insert the keys from a range of day folders that silver lacks, leaving its rows alone."""
     dataset = log.dataset
     records = log.read(days).where(all_present(dataset.keys))
@@ -83,21 +87,3 @@ def merge_history(history: Table, silver: Table, records: DataFrame, dataset: Da
     if not history.exists():
         history.create_from(initial_versions(silver.read(), dataset))
     history.rewrite(lambda stored: merge_versions(stored, records, dataset))
-
-
-def _upsert_into(
-    silver: Table,
-    source: DataFrame,
-    dataset: Dataset,
-    update: Sequence[str] | UpdateRules,
-    bookmark: Bookmark | None = None,
-    run_id: str | None = None,
-) -> None:
-    """Upsert a source with one row per key. A column that only one side has is null on the other."""
-    silver.ensure(dataset.silver_schema).merge(
-        source,
-        lambda stored, offered: upsert(stored, offered.to(stored.schema), dataset.keys, update, unique_source=True),
-        bookmark,
-        run_id,
-        new_columns=source.schema,
-    )

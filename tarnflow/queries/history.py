@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnflow.audits import runs
 from tarnflow.datasets import POSTS, STAMP
 from tarnflow.functions.clock import utc
 from tarnflow.operators import evolution, history
+from tarnflow.operators.evolution import Add, Drop, Rename
 from tarnflow.plans.silver import merge_history
 from tarnflow.queries.inputs import MIDWAY, Workspace, load, load_posts
 from tarnflow.sources import layouts
 from tarnflow.sources.captures import LANDED_AT, deliveries
+from tarnflow.storage import catalog
+from tarnflow.storage.evolving_table import EvolvingTable
 
 # The columns that were renamed between the first export and the second.
 EXPORT_RENAMES = {"author_id": "user_id", "headline": "title"}
 
+# From the first export's shape to the second's, and on to one that reuses the names of two dropped fields.
+FIRST_MIGRATION = (
+    Rename("author_id", "user_id"),
+    Rename("headline", "title"),
+    Drop("category"),
+    Add("tags", "array<string>"),
+    Add("reactions", "struct<likes: bigint, reports: bigint>"),
+)
+SECOND_MIGRATION = (
+    Rename("reactions.likes", "upvotes"),
+    Drop("reactions.reports"),
+    Add("category", "string"),
+    Add("reactions.reports", "bigint"),
+)
+
 
 def state_as_of(spark: SparkSession, data_dir: str, moment: datetime = MIDWAY) -> DataFrame:
     """The current-state table as it stood at a past moment of ingestion time."""
@@ -97,10 +117,49 @@ def evolve_partitions(
     """Store the log by month and, from February on, by day; returns a range that spans both."""
     workspace = Workspace(spark, data_dir)
     records = load_posts(spark, data_dir).select("id", "user_id", "title", "body", STAMP, LANDED_AT)
-    schemes = [layouts.Layout(workspace.path(grain), LANDED_AT, grain) for grain in ("month", "day")]
+    schemes = [layouts.Layout(workspace.path(grain), layouts.ByTime(LANDED_AT, grain)) for grain in ("month", "day")]
     for layout, rows in zip(schemes, deliveries(records, LANDED_AT, [MIDWAY])):
         layout.append(rows)
-    return layouts.evolve_partitions(spark, schemes, records.schema, start, end)
+    return layouts.evolve_partitions(spark, schemes, records.schema, layouts.Between(LANDED_AT, start, end))
+
+
+def mixed_partition_schemes(
+    spark: SparkSession,
+    data_dir: str,
+    types: Sequence[str | None] = ("error", "purchase", None),
+    start: datetime = datetime(2024, 1, 3),
+    end: datetime = datetime(2024, 1, 20),
+) -> DataFrame:
+    """Store a third of the events each by day, by type and by user; returns those of some types and days."""
+    workspace, events = Workspace(spark, data_dir), load(spark, data_dir, "events")
+    schemes = [layouts.ByTime("ts", "day"), layouts.ByValue("event_type"), layouts.ByHash("user_id", 8)]
+    stored = [layouts.Layout(workspace.path(scheme.label), scheme) for scheme in schemes]
+    for third, layout in enumerate(stored):
+        layout.append(events.where(F.coalesce(F.pmod("event_id", F.lit(3)), F.lit(0)) == third))
+    filters = layouts.OneOf("event_type", types), layouts.Between("ts", start, end)
+    found = layouts.evolve_partitions(spark, stored, events.schema, *filters)
+    return found.select("event_id", "ts", "user_id", "event_type", "props", "layout")
+
+
+def migrate_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append three loads to a table whose schema and partitions change in between; returns it, reopened by name."""
+    workspace, older = Workspace(spark, data_dir), load(spark, data_dir, "posts_v1")
+    early, late = deliveries(load(spark, data_dir, "posts_v2"), "ingested_at", [MIDWAY])
+    reactions = F.col("reactions").withField("upvotes", F.col("reactions.likes")).dropFields("likes")
+    reshaped = late.withColumns({"reactions": reactions, "category": F.get("tags", 0)})
+
+    table = EvolvingTable(spark, workspace.path("posts"), f"{workspace.database}.posts")
+    table.ensure(older.schema, layouts.ByHash("id", 8)).append(older)
+    table.evolve(FIRST_MIGRATION, layouts.ByTime("ingested_at", "day")).append(early)
+    table.evolve(SECOND_MIGRATION, layouts.ByValue("category")).append(reshaped)
+
+    reopened = EvolvingTable(spark, table.location, f"{workspace.database}_reopened.posts").register()
+    return catalog.read_table(spark, reopened.name).selectExpr(
+        f"{evolution.SCHEMA_VERSION} AS load_no",
+        *("id", "user_id", "title", "body", "category", "tags"),
+        *("reactions IS NOT NULL AS has_reactions", "reactions.upvotes", "reactions.reports"),
+        "ingested_at",
+    )
 
 
 def _exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,3 +124,20 @@ SELECT id, userid AS user_id, title, body, _ingestion_time, landed_at,
 FROM bronze_posts
 WHERE landed_at >= TIMESTAMPTZ '2024-01-29 00:00:00+00' AND landed_at < TIMESTAMPTZ '2024-02-05 00:00:00+00'
 """
+
+EVENTS_ACROSS_SCHEMES = """
+SELECT event_id, ts, user_id, event_type, props,
+       ['day', 'value', 'hash'][coalesce((event_id % 3 + 3) % 3, 0) + 1] AS layout
+FROM events
+WHERE (event_type IN ('error', 'purchase') OR event_type IS NULL) AND ts >= '2024-01-03' AND ts < '2024-01-20'
+"""
+
+MIGRATED_POSTS = f"""
+WITH newer AS (SELECT *, if(ingested_at < {MIDWAY}, 2, 3) AS load_no FROM posts_v2)
+SELECT load_no, id, user_id, title, body, if(load_no = 3, tags[1], NULL) AS category, tags,
+       reactions IS NOT NULL AS has_reactions, reactions.likes AS upvotes,
+       if(load_no = 3, reactions.reports, NULL) AS reports, ingested_at
+FROM newer
+UNION ALL
+SELECT 1, id, author_id, headline, body, NULL, NULL, false, NULL, NULL, ingested_at FROM posts_v1
+"""

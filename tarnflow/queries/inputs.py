@@ -13,6 +13,7 @@ from tarnflow.functions.clock import utc
 from tarnflow.plans.medallion import Layers
 from tarnflow.sources.captures import deliveries
 from tarnflow.sources.raw_log import RawLog
+from tarnflow.storage.keyed_table import KeyedTable
 from tarnflow.storage.scratch import scratch_folder
 from tarnflow.storage.table import Table
 
@@ -36,6 +37,9 @@ SCHEMAS = {
     "job_runs": "run_id bigint, scheduled_at timestamp, silver_read_at timestamp, silver_committed_at timestamp,"
     " gold_committed_at timestamp, outcome string",
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,"
+    " o_orderdate timestamp_ntz, o_orderpriority string",
+    "customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",
 }
 
 
@@ -69,11 +73,7 @@ class Workspace:
         """A second raw log beside the bronze layer."""
         return RawLog(self.spark, self.path(name), self.layers.dataset)
 
-    def captured_log(self) -> RawLog:
-        """A log for captured files, which takes in every folder that their keys may name."""
-        return RawLog(self.spark, self.path("captured"), self.layers.dataset, folder="")
-
-    def stored_silver(self) -> Table:
+    def stored_silver(self) -> KeyedTable:
         """The silver layer, starting as a copy of the captured silver table."""
         return self.layers.silver.adopt(_path(self.data_dir, "silver_stored"), POSTS.silver_schema)
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarnflow.audits.dictionary import data_dictionary
-from tarnflow.datasets import POSTS, UPDATED_AT, Dataset, schema_of
+from tarnflow.datasets import CALCULATED_AT, POSTS, UPDATED_AT, Dataset, schema_of
 from tarnflow.functions.clock import instant, utc
 from tarnflow.operators.aggregates import count_by
 from tarnflow.operators.columns import all_present
@@ -17,6 +15,7 @@ from tarnflow.operators.joins import lookup_join
 from tarnflow.plans.bronze import ingest_rows
 from tarnflow.plans.erasure import erase_groups, rows_per_group
 from tarnflow.plans.gold import silver_to_gold
+from tarnflow.plans.lake import JoinedReport, Lake, LakeDefinition, Lookup, run_feeds
 from tarnflow.plans.medallion import Layers, merge_concurrently, refresh_tables, run_layers
 from tarnflow.plans.silver import merge_records
 from tarnflow.queries.inputs import CLOCK, MIDWAY, Workspace, load, load_posts
@@ -43,6 +42,45 @@ EVENTS = Dataset(
     gold_table="events_analytics",
 )
 
+# Orders and customers as two feeds, and the sales per market segment and month.
+SALES = LakeDefinition(
+    feeds=[
+        Dataset(
+            name="orders",
+            fields=schema_of(
+                o_orderkey=T.LongType(),
+                o_custkey=T.LongType(),
+                o_orderstatus=T.StringType(),
+                o_totalprice=T.DoubleType(),
+                o_orderdate=T.TimestampNTZType(),
+            ),
+            keys=("o_orderkey",),
+            content=("o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate"),
+        ),
+        Dataset(
+            name="customer",
+            fields=schema_of(c_custkey=T.LongType(), c_name=T.StringType(), c_mktsegment=T.StringType()),
+            keys=("c_custkey",),
+            content=("c_name", "c_mktsegment"),
+        ),
+    ],
+    report=JoinedReport(
+        table="segment_sales",
+        facts="orders",
+        lookups=[Lookup("customer", on=["o_custkey"], columns=["c_mktsegment"])],
+        groups={
+            "customer_known": "customer IS NOT NULL",
+            "segment": "customer.c_mktsegment",
+            "order_month": "substring(string(o_orderdate), 1, 7)",
+        },
+        measures={
+            "order_count": "count(*)",
+            "customer_count": "count(DISTINCT o_custkey)",
+            "revenue": "sum(o_totalprice)",
+        },
+    ),
+)
+
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run from the API responses through the stored silver table to gold, which it returns."""
@@ -73,6 +111,19 @@ def medallion_other_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(keyed, layers.gold_rows().select("event_type", "user_count"), EVENTS.group_by)
 
 
+def medallion_joined_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and customers as two feeds, half of the customers arriving late; returns gold after each run."""
+    workspace = Workspace(spark, data_dir)
+    lake = Lake.at(spark, SALES, *map(workspace.path, ("bronze", "silver", "gold")), workspace.database)
+    orders = deliveries(load(spark, data_dir, "orders"), "o_orderdate", [utc(1998, 1, 1)])
+    customers, is_even = load(spark, data_dir, "customer"), (F.col("c_custkey") % 2).eqNullSafe(0)
+    first, second = [
+        run_feeds(lake, {"orders": delivered, "customer": customers.where(due)}, clock).drop(CALCULATED_AT)
+        for delivered, due, clock in zip(orders, (is_even, ~is_even), (MIDWAY, CLOCK))
+    ]
+    return first.selectExpr("1 AS round_no", "*").union(second.selectExpr("2", "*"))
+
+
 def concurrent_layer_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three overlapping runs merge a part of the log each into the stored silver and gold tables.
 
@@ -95,7 +146,7 @@ def concurrent_layer_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the authors that were asked about from 16 February on; returns what each user lost and kept."""
     workspace = Workspace(spark, data_dir)
-    layers = replace(workspace.layers, bronze=workspace.captured_log())
+    layers = workspace.layers
     restore_folders(layers.bronze, load_posts(spark, data_dir), record_line(POSTS))
     layers.silver.overwrite(load(spark, data_dir, "silver_stored"))
     layers.gold.overwrite(load(spark, data_dir, "gold_stored"))

@@ -102,3 +102,15 @@ WITH silver_0 AS (SELECT * FROM silver_stored WHERE false), gold_0 AS (SELECT *
 UNION ALL
 {_described("posts_analytics", "gold_2", "count(*) > 0", **_GOLD_TYPES)}
 """
+
+SALES_AFTER_EACH_RUN = """
+WITH landed_orders AS (
+    SELECT 1 AS round_no, * FROM orders WHERE o_orderdate < '1998-01-01' UNION ALL SELECT 2, * FROM orders
+),
+landed_customers AS (SELECT 1 AS known_in, * FROM customer WHERE c_custkey % 2 = 0 UNION ALL SELECT 2, * FROM customer)
+SELECT round_no, c_custkey IS NOT NULL AS customer_known, c_mktsegment AS segment,
+       strftime(o_orderdate, '%Y-%m') AS order_month, count(*) AS order_count,
+       count(DISTINCT o_custkey) AS customer_count, sum(o_totalprice) AS revenue
+FROM landed_orders LEFT JOIN landed_customers ON c_custkey = o_custkey AND known_in = round_no
+GROUP BY ALL
+"""

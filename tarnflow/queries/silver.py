@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 
 from tarnflow.audits.quality import merge_if_unambiguous
 from tarnflow.datasets import POSTS, STAMP
-from tarnflow.functions.clock import utc_date
+from tarnflow.functions.clock import utc, utc_date
 from tarnflow.operators import aggregates
 from tarnflow.operators.columns import all_present
 from tarnflow.plans import repairs, silver
 from tarnflow.queries.inputs import CLOCK, MIDWAY, Workspace, load, load_posts
 from tarnflow.sources.captures import LANDED_AT, deliveries, record_line, restore_folders
 from tarnflow.sources.raw_log import DayRange
+from tarnflow.storage.table import written_by
 from tarnflow.streaming import silver as silver_streams
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest record per post of the captured lines into the stored silver table."""
     workspace = Workspace(spark, data_dir)
-    log, table = workspace.captured_log(), workspace.stored_silver()
+    log, table = workspace.layers.bronze, workspace.stored_silver()
     restore_folders(log, load(spark, data_dir, "bronze_lines"), F.col("raw_line"))
     silver.bronze_to_silver(log, table, CLOCK)
     return table.read()
@@ -40,6 +41,17 @@ def incremental_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def silver_selective_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge one batch of known posts and two of recent ones; says which batch each row's file was `written_by`."""
+    table = Workspace(spark, data_dir).layers.silver.create_from(load(spark, data_dir, "silver_stored"))
+    records = load_posts(spark, data_dir).where(all_present(POSTS.keys))
+    is_old = (F.col("id") <= F.lit(table.read().agg(F.max("id")).first()[0])).eqNullSafe(True)
+    batches = [records.where(is_old), *deliveries(records.where(~is_old), LANDED_AT, [utc(2024, 2, 8)])]
+    for hour, batch in enumerate(batches, 1):
+        silver.merge_records(table, batch, POSTS, utc(2024, 3, 1, hour))
+    return table.read().withColumn("written_by", written_by())
+
+
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole record per post, whichever, with the number of `copies` that it stands for."""
     records = load_posts(spark, data_dir).select("id", "user_id", "title", "body", STAMP)

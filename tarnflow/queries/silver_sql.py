@@ -29,6 +29,24 @@ UNION ALL
 SELECT user_id, id, title, body, _ingestion_time, clock FROM per_run WHERE id IS NULL
 """
 
+
+def _after_batch(stored: str, number: int) -> str:
+    batch = latest_per_post(f"(FROM batched WHERE batch = {number})")
+    return merge_silver(stored, batch, f"{CLOCK} + INTERVAL {number} HOUR")
+
+
+# Which batch wrote a row's file depends on the layout, so that column is left out.
+SILVER_AFTER_THREE_BATCHES = f"""
+WITH batched AS (
+    SELECT *, CASE WHEN id <= (SELECT max(id) FROM silver_stored) THEN 1
+                   WHEN landed_at < TIMESTAMPTZ '2024-02-08 00:00:00+00' THEN 2 ELSE 3 END AS batch
+    FROM {KEYED_POSTS}
+),
+one AS {_after_batch("silver_stored", 1)},
+two AS {_after_batch("one", 2)}
+SELECT * FROM {_after_batch("two", 3)}
+"""
+
 ONE_RECORD_PER_POST = f"""
 WITH counted AS (SELECT *, count(*) OVER (PARTITION BY id) AS copies FROM {POSTS})
 SELECT id, user_id, title, body, _ingestion_time, copies

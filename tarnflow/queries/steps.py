@@ -67,8 +67,9 @@ def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored silver table, read by its qualified name."""
-    return catalog.read_table(spark, Workspace(spark, data_dir).stored_silver().name)
+    """The stored silver table, laid out in key ranges, analyzed, and read by its qualified name."""
+    table = Workspace(spark, data_dir).layers.silver.create_from(load(spark, data_dir, "silver_stored"))
+    return catalog.read_table(spark, table.analyze().name)
 
 
 def guard_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:

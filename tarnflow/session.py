@@ -6,12 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Nothing reads the shuffles behind a written table again, so they need not wait for garbage collection.
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Adaptive execution is what splits the hot keys of a join and sizes the output files.
 # Recording the Python call site of every column would double the time it takes to build a plan.
 RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    _DROP_SHUFFLE_FILES: "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -27,3 +31,9 @@ def build_session(
     """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def drop_spent_shuffle_files(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the setting that frees shuffle files, once, unless it has its own."""
+    if spark.conf.get(_DROP_SHUFFLE_FILES, None) is None:
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")

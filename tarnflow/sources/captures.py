@@ -17,8 +17,7 @@ from tarnflow.datasets import Dataset
 from tarnflow.functions.clock import instant
 from tarnflow.functions.json_text import to_line
 from tarnflow.settings import shuffle_partitions
-from tarnflow.sources.raw_log import LINE, RawLog, destination_of
-from tarnflow.storage.loads import DESTINATION
+from tarnflow.sources.raw_log import FOLDER, LINE, RawLog, folder_of
 
 OBJECT_KEY = "object_key"
 LANDED_AT = "landed_at"
@@ -35,18 +34,16 @@ def record_line(dataset: Dataset, *extra: str) -> Column:
 
 def restore_folders(log: RawLog, capture: DataFrame, line: Column, load_id: str | None = None) -> None:
     """Land each captured line in the day folder that it came from, in few large files."""
-    log.land(capture.select(destination_of(OBJECT_KEY).alias(DESTINATION), line.alias(LINE)), load_id)
+    log.land(capture.select(folder_of(OBJECT_KEY).alias(FOLDER), line.alias(LINE)), load_id)
 
 
 def restore_files(log: RawLog, capture: DataFrame, line: Column, line_number: str) -> None:
     """Land each captured file in its folder, under a subfolder `file=` of its name, with its lines in order."""
-    place = [destination_of(OBJECT_KEY).alias(DESTINATION), F.substring_index(OBJECT_KEY, "/", -1).alias("file")]
+    place = [folder_of(OBJECT_KEY).alias(FOLDER), F.substring_index(OBJECT_KEY, "/", -1).alias("file")]
     lines = capture.select(*place, line_number, line.alias(LINE))
     part = F.floor(F.col(line_number) / _LINES_PER_PART)
-    spread = lines.repartition(shuffle_partitions(log.spark), DESTINATION, "file", part)
-    by_file = spread.sortWithinPartitions(DESTINATION, "file", line_number).drop(line_number)
-    log.ledger.append_once(log.load_name(None), by_file.write.partitionBy(DESTINATION, "file").text)
-    log.create()
+    spread = lines.repartition(shuffle_partitions(log.spark), FOLDER, "file", part)
+    log.land(spread.sortWithinPartitions(FOLDER, "file", line_number).drop(line_number), arranged=True)
 
 
 def deliveries(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> Iterator[DataFrame]:

@@ -1,56 +1,205 @@
-"""One table stored under several partition schemes, such as monthly and later daily folders."""
+"""One table stored under several partition schemes, such as by month, then by day, then by type.
+
+Readers filter on the table's own columns and never on folder names. Each scheme turns those filters
+into conditions on its partitions, so every layout skips what cannot match, each in its own way.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import reduce
-from typing import Literal
+from typing import Any, Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tarnflow.functions.clock import epoch_micros, instant, utc_date
-from tarnflow.storage.loads import by_folder
+from tarnflow.functions.clock import DAY, epoch_micros
+from tarnflow.operators.columns import by_folder, quoted, sql_text, type_sql
+from tarnflow.storage.loads import NULL_PARTITION
 
 PARTITION = "partition_value"
 
-# A partition is named by this many characters of its UTC date, written yyyy-MM-dd.
+# A period is named by this many characters of its UTC date, written yyyy-MM-dd.
 _NAME_LENGTH = {"year": 4, "month": 7, "day": 10}
 
+# The partition shared by the values that cannot name a folder, and the longest encoded value that can.
+_OTHER, _LONGEST_NAME = "~other", 120
+_NAMEABLE = (T.StringType, T.IntegralType, T.BooleanType, T.DateType)
+
+
+class Between(NamedTuple):
+    """A filter: from `start` up to, not including, `end`. None leaves that side open."""
+
+    column: str
+    start: Any = None
+    end: Any = None
+
+    def sql(self, data_type: T.DataType) -> str:
+        bounds = [(sign, bound) for sign, bound in ((">=", self.start), ("<", self.end)) if bound is not None]
+        return _all(f"{quoted(self.column)} {sign} {_literal(bound, data_type)}" for sign, bound in bounds)
+
+
+class OneOf(NamedTuple):
+    """A filter: equal to one of the `values`, among which None stands for null."""
+
+    column: str
+    values: Sequence[Any]
+
+    def sql(self, data_type: T.DataType) -> str:
+        return _equals_any(quoted(self.column), self.values, lambda value: _literal(value, data_type))
+
+
+Filter = Between | OneOf
+
+
+class Branch(NamedTuple):
+    """A part of a layout: the SQL condition that selects it, and the SQL for its columns."""
+
+    where: str
+    columns: list[str]
+
+
+@dataclass(frozen=True)
+class Scheme:
+    """A rule that names a row's partition after one `column`, which is stored in the files as well."""
+
+    column: str
+
+    @property
+    def label(self) -> str:
+        return type(self).__name__.removeprefix("By").lower()
+
+    def partition_sql(self, value: str, data_type: T.DataType) -> str:
+        raise NotImplementedError
+
+    def branches(self, schema: T.StructType, filters: Sequence[Filter] = ()) -> list[Branch]:
+        """How to read the stored columns, without the partitions that the filters rule out.
+
+        Each row's partition follows from its value. Saying so drops no row, and lets the optimizer
+        prune by any later equality on the column too.
+        """
+        data_type = schema[self.column].dataType
+        always_true = f"{PARTITION} <=> {self.partition_sql(quoted(self.column), data_type)}"
+        projected = [self._may_match(one, data_type) for one in filters if one.column == self.column]
+        return [Branch(_all([always_true, *projected]), list(map(quoted, schema.names)))]
+
+    def to_record(self) -> dict[str, Any]:
+        return {"scheme": type(self).__name__, **asdict(self)}
+
+    @staticmethod
+    def from_record(record: Mapping[str, Any]) -> Scheme:
+        settings = dict(record)
+        return {scheme.__name__: scheme for scheme in Scheme.__subclasses__()}[settings.pop("scheme")](**settings)
+
+    def _may_match(self, wanted: Filter, data_type: T.DataType) -> str:
+        if isinstance(wanted, Between):
+            return "true"
+        return _equals_any(PARTITION, wanted.values, lambda value: self._partition_of(value, data_type))
+
+    def _partition_of(self, value: Any, data_type: T.DataType) -> str:
+        return self.partition_sql(_literal(value, data_type, "TRY_CAST"), data_type)
+
+
+@dataclass(frozen=True)
+class ByTime(Scheme):
+    """One partition per UTC year, month or day of a timestamp or date. It keeps order, so ranges prune too."""
+
+    grain: Literal["year", "month", "day"]
+
+    @property
+    def label(self) -> str:
+        return self.grain
+
+    def partition_sql(self, value: str, data_type: T.DataType) -> str:
+        if isinstance(data_type, T.TimestampType):
+            value = f"date_from_unix_date(int((unix_micros({value}) - pmod(unix_micros({value}), {DAY})) div {DAY}))"
+        return f"substring(string(date({value})), 1, {_NAME_LENGTH[self.grain]})"
+
+    def _may_match(self, wanted: Filter, data_type: T.DataType) -> str:
+        if isinstance(wanted, OneOf):
+            return super()._may_match(wanted, data_type)
+        bounds = {">=": wanted.start, "<=": wanted.end and wanted.end - wanted.end.resolution}
+        return _all(f"{PARTITION} {sign} {self._partition_of(at, data_type)}" for sign, at in bounds.items() if at)
+
+
+@dataclass(frozen=True)
+class ByHash(Scheme):
+    """So many `buckets` by the hash of a column. Equalities and lists prune; ranges cannot."""
+
+    buckets: int
+
+    def partition_sql(self, value: str, data_type: T.DataType) -> str:
+        return f"string(pmod(xxhash64({value}), {self.buckets}))"
+
+
+@dataclass(frozen=True)
+class ByValue(Scheme):
+    """One partition per text, integer, truth value or date. Empty and very long texts share one."""
+
+    def partition_sql(self, value: str, data_type: T.DataType) -> str:
+        if not isinstance(data_type, _NAMEABLE):
+            raise ValueError(f"values of type {data_type.simpleString()} cannot name partitions")
+        name = f"url_encode(string({value}))"
+        unfit = f"length({name}) NOT BETWEEN 1 AND {_LONGEST_NAME} OR {name} = '{NULL_PARTITION}'"
+        return f"if({unfit}, '{_OTHER}', {name})"
+
+    def branches(self, schema: T.StructType, filters: Sequence[Filter] = ()) -> list[Branch]:
+        """The value is read from its partition's name, so the optimizer prunes by any condition on it."""
+        stored, column = list(map(quoted, schema.names)), quoted(self.column)
+        decoded = f"TRY_CAST(url_decode({PARTITION}) AS {type_sql(schema[self.column].dataType)}) AS {column}"
+        named = [decoded if name == column else name for name in stored]
+        return [Branch(f"NOT {PARTITION} <=> '{_OTHER}'", named), Branch(f"{PARTITION} = '{_OTHER}'", stored)]
+
 
 @dataclass(frozen=True)
 class Layout:
-    """Parquet files under `root`, in one folder per UTC year, month or day of the `time` column."""
+    """Parquet files under `root`, in one folder per partition of a `scheme`."""
 
     root: str
-    time: str
-    grain: Literal["year", "month", "day"]
+    scheme: Scheme
 
     def append(self, rows: DataFrame) -> None:
-        placed = rows.withColumn(PARTITION, self._partition_of(F.col(self.time)))
-        by_folder(placed, PARTITION, self.time).write.mode("append").partitionBy(PARTITION).parquet(self.root)
+        column = self.scheme.column
+        partition = self.scheme.partition_sql(quoted(column), rows.schema[column].dataType)
+        plain = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
+        placed = by_folder(rows.selectExpr("*", f"{partition} AS {PARTITION}"), PARTITION, *plain)
+        placed.write.mode("append").partitionBy(PARTITION).parquet(self.root)
 
-    def read(self, spark: SparkSession, schema: T.StructType, start: datetime, end: datetime) -> DataFrame:
-        """The rows from `start` up to, not including, `end`. No other partition is opened."""
+    def read(self, spark: SparkSession, schema: T.StructType, *filters: Filter) -> DataFrame:
+        """The rows that pass all filters, each with its `layout` and `partition_value`."""
         rows = spark.read.schema(T.StructType([*schema, T.StructField(PARTITION, T.StringType())])).parquet(self.root)
-        first, last = instant(start), F.timestamp_micros(F.lit(epoch_micros(end) - 1))
-        touched = F.col(PARTITION).between(self._partition_of(first), self._partition_of(last))
-        in_range = rows.where(touched & F.col(self.time).between(first, last))
-        return in_range.select(*schema.names, F.lit(self.grain).alias("layout"), PARTITION)
+        parts = [
+            rows.where(branch.where).selectExpr(*branch.columns, f"'{self.scheme.label}' AS layout", PARTITION)
+            for branch in self.scheme.branches(schema, filters)
+        ]
+        return reduce(DataFrame.union, parts).where(passes(filters, schema))
+
 
-    def _partition_of(self, time: Column) -> Column:
-        return F.substring(utc_date(time).cast("string"), 1, _NAME_LENGTH[self.grain])
+def passes(filters: Sequence[Filter], schema: T.StructType) -> str:
+    """The SQL condition that a row passes all filters."""
+    return _all(one.sql(schema[one.column].dataType) for one in filters)
 
 
 def evolve_partitions(
-    spark: SparkSession,
-    layouts: Sequence[Layout],
-    schema: T.StructType,
-    start: datetime,
-    end: datetime,
+    spark: SparkSession, layouts: Sequence[Layout], schema: T.StructType, *filters: Filter
 ) -> DataFrame:
-    """A time range of all layouts as one table, each pruned by its own scheme and none rewritten."""
-    return reduce(DataFrame.unionByName, [layout.read(spark, schema, start, end) for layout in layouts])
+    """The rows of all layouts that pass the filters, as one table. None is rewritten."""
+    return reduce(DataFrame.union, [layout.read(spark, schema, *filters) for layout in layouts])
+
+
+def _literal(value: Any, data_type: T.DataType, cast: str = "CAST") -> str:
+    if isinstance(value, datetime) and isinstance(data_type, T.TimestampType):
+        return f"timestamp_micros({epoch_micros(value)}L)"
+    return f"{cast}({'NULL' if value is None else sql_text(str(value))} AS {type_sql(data_type)})"
+
+
+def _equals_any(column: str, values: Sequence[Any], constant: Callable[[Any], str]) -> str:
+    listed = ", ".join(constant(value) for value in values if value is not None)
+    among = f"{column} IN ({listed})" if listed else "false"
+    return f"{among} OR {column} <=> {constant(None)}" if None in values else among
+
+
+def _all(conditions: Iterable[str]) -> str:
+    return " AND ".join(f"({condition})" for condition in conditions) or "true"

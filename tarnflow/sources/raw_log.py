@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,21 +17,36 @@ from pyspark.sql import types as T
 from tarnflow.datasets import Dataset
 from tarnflow.functions.json_text import to_line
 from tarnflow.functions.text import is_blank
-from tarnflow.operators.columns import DATE_PARTS, quoted, rename_columns
+from tarnflow.operators.columns import DATE_PARTS, by_folder, no_rows, one_of, quoted, rename_columns
 from tarnflow.operators.json_records import parse_records
-from tarnflow.storage.files import Files
-from tarnflow.storage.loads import DESTINATION, LOAD, REPLACEMENT, Ledger, Report, by_folder
+from tarnflow.storage.files import Files, is_own, verbatim
+from tarnflow.storage.loads import LOAD, NULL_PARTITION, Loads, Published, Report, Written
 
 LINE = "line"
-FOLDER = "folder"
 
-# Whether a record comes from a file that replaced others, and so may have been read before.
-REWRITTEN = "_rewritten"
+# The column that names a line's folder, relative to the bronze location.
+FOLDER = "folder"
 
 # Jobs that rewrite the log take so many folders at a time, which bounds their plans and markers.
 FOLDERS_AT_A_TIME = 32
 
+# A micro-batch takes at most so many loads, and as many files of other writers.
+ARRIVALS_PER_BATCH = 10_000
+
 _PART_WIDTHS = {"year": 4, "month": 2, "day": 2}
+_FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
+
+# Each task puts its files in place itself. Loads share the log's `_temporary` folder, so none may clear it.
+_DIRECT_WRITE = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "mapreduce.fileoutputcommitter.task.cleanup.enabled": "true",
+}
+
+
+class IncompleteLoadError(RuntimeError):
+    """The stored files of a load do not add up to its lines. It was not published, and may be landed again."""
 
 
 class DayRange(NamedTuple):
@@ -43,19 +60,26 @@ class DayRange(NamedTuple):
 
 
 class RawLog:
-    """One feed's append-only log in the bronze `location`: all files under its `folder`, at any depth."""
+    """One feed's append-only log in the bronze `location`.
 
-    def __init__(self, spark: SparkSession, location: str, dataset: Dataset, folder: str | None = None):
+    It consists of the published loads under its `root`, and of the files that other writers have
+    put there outside any load, at any depth. Paths of loads and such files are relative to the
+    root and spelled as in a URI.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, dataset: Dataset):
         self.spark = spark
         self.dataset = dataset
-        self.ledger = Ledger(spark, location)
-        self.location = self.ledger.root
-        self.folder = f"raw/{dataset.name}" if folder is None else folder
-        self.root = f"{self.location}/{self.folder}".rstrip("/")
-        self._files = Files(spark, self.location)
+        self.files = Files(spark, location)
+        self.location = self.files.qualified(location).rstrip("/")
+        self.folder = f"raw/{dataset.name}"
+        self.root = f"{self.location}/{self.folder}"
+        self.failures_root = f"{self.location}/failed/{dataset.name}"
+        self.loads = Loads(spark, f"{self.location}/_loads/{dataset.name}", self._discard)
+        self._prefix = self.files.uri_path(self.root) + "/"
 
     def day_folder(self) -> Column:
-        """The folder, relative to the location, that a row's year, month and day columns name."""
+        """The `folder` that a row's year, month and day columns name."""
         year, month, day = [F.lpad(F.col(part).cast("string"), width, "0") for part, width in _PART_WIDTHS.items()]
         return F.concat(F.lit(f"{self.folder}/year="), year, F.lit("/month="), month, F.lit("/day="), day)
 
@@ -65,44 +89,64 @@ class RawLog:
         All other columns become fields, null ones included. Returns the number of lines.
         """
         fields = [quoted(name) for name in rows.columns if name not in DATE_PARTS]
-        lines = rows.select(self.day_folder().alias(DESTINATION), to_line(*fields).alias(LINE))
-        return self.land(lines, load_id)["lines"]
+        return self.land(rows.select(self.day_folder().alias(FOLDER), to_line(*fields).alias(LINE)), load_id)["lines"]
 
     def land(
         self,
         lines: DataFrame,
         load_id: str | None = None,
-        counts: Mapping[str, Column] | None = None,
-        check: Callable[[Report], None] | None = None,
+        list_failures: Callable[[str], Report] | None = None,
+        arranged: bool = False,
     ) -> Report:
-        """Append each `line` to its `destination` under the location, all of them or none.
+        """Append each `line` to its `folder`, all of them or none, and report the number of `lines`.
 
         Args:
             load_id: Makes a repeated call harmless. Without it, every call is a new load.
-            counts: Conditions whose rows are counted for the report, beside all `lines`.
-            check: Sees the report before anything becomes visible, and may raise.
+            list_failures: Called first, with the load's folder under `failures_root`. It adds to the
+                report, or raises to land nothing.
+            arranged: The lines have been dealt to tasks already. Any further columns name subfolders.
         """
 
-        def write(path: str) -> Report:
-            report = write_lines(by_folder(lines.select(DESTINATION, LINE), DESTINATION, LINE), path, counts)
-            if check:
-                check(report)
-            return report
+        def write(load: str) -> Written:
+            report = list_failures(f"{self.failures_root}/{LOAD}={load}") if list_failures else {}
+            written = self._store(lines if arranged else by_folder(lines.select(FOLDER, LINE), FOLDER, LINE), load)
+            return written._replace(report=report | written.report)
 
-        report = self.ledger.append_once(self.load_name(load_id), write)
+        report = self.loads.append_once(load_id or uuid4().hex, write)
         self.create()
         return report
 
+    def replace(
+        self, old: Sequence[str], lines: DataFrame, after: int, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Land lines, as they are dealt to tasks, in place of some paths; see `Loads.replace`.
+
+        The old paths that this process landed are removed. The others are only hidden.
+
+        Args:
+            check: Gets the new files as `lines_of` reads them, and may raise to replace nothing.
+        """
+
+        def write(load: str) -> Written:
+            written = self._store(lines.select(FOLDER, LINE), load)
+            if check:
+                check(self.lines_of(written.folders))
+            return written
+
+        self.loads.replace(old, write, after)
+        for path in self._absolute(filter(is_own, old)):
+            self.files.discard(path)
+
+    def superseded(self) -> list[str]:
+        """The replaced loads and files that are still stored. Nothing reads them, and their owner may delete them."""
+        return list(filter(self.files.exists, self._absolute(sorted(self.loads.published().replaced))))
+
     def create(self) -> None:
         """Make the log's folder if it is missing, so that the log reads as empty."""
-        self._files.make_folder(self.root)
-
-    def load_name(self, load_id: str | None) -> str:
-        """The ledger's name for a load of this feed."""
-        return f"{self.dataset.name}-{load_id or uuid4().hex}"
+        self.files.make_folder(self.root)
 
     def lines(self, days: DayRange | None = None) -> DataFrame:
-        """Every `line` with the year, month and day that its path names, null where it names none.
+        """Every `line` with the year, month and day that its folder names, null where it names none.
 
         Args:
             days: Read only these day folders. No other is even listed.
@@ -114,46 +158,109 @@ class RawLog:
         parts = [F.regexp_extract(folder, rf"(?:^|/){part}=([0-9]+)(?:/|$)", 1).try_cast("int") for part in DATE_PARTS]
         return self.located_lines(days).select(LINE, *(value.alias(name) for value, name in zip(parts, DATE_PARTS)))
 
-    def located_lines(self, days: DayRange | None = None) -> DataFrame:
-        """Like `lines`, but with the columns of `lines_of`."""
-        if not self._files.exists(self.root):
+    def located_lines(self, days: DayRange | None = None, published: Published | None = None) -> DataFrame:
+        """Like `lines`, but with the columns of `lines_of`. The files of other loads are not opened."""
+        if not self.files.exists(self.root):
             raise FileNotFoundError(f"there is no raw log at {self.root}")
-        self.ledger.settle()
-        return self.lines_of([self.folder] if days is None else self._existing(days.days()))
+        published = published or self.loads.published()
+        paths = [""] if days is None else self._existing(f"{day:year=%Y/month=%m/day=%d}" for day in days.days())
+        name = f"substring_index(substring_index(source, '/{LOAD}=', -1), ',', 1)"
+        complete = f"NOT contains(file, '/{LOAD}=') OR {one_of(name, published.names)}"
+        return self.lines_of(paths).where(f"({complete}) AND NOT {one_of('source', published.replaced)}")
 
     def lines_of(self, paths: Sequence[str]) -> DataFrame:
-        """Every `line` under some paths, with where it lies. All paths are relative to the location.
+        """Every `line` under some paths, published or not, with where it lies.
 
-        That is its `file`, the `file_block_start` of its task, its `folder`, which is also given as
-        a `destination`, and its `load`: the subfolder that it landed in, or else the file itself.
+        That is its `file`, the `file_block_start` of its task, its `folder`, and its `source`: the
+        path of its load in that folder, or else the file itself.
         """
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        found = reader.text([f"{self.location}/{path}" for path in paths])
-        # The path is a URI, in which a plus sign stands for itself.
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        before = len(re.sub("^[^/]*/+", "", self.location)) + 2
-        file = F.substring(F.regexp_replace(path, "^[^/]*/+", ""), before, 2**31 - 1)
-        found = found.select(F.col("value").alias(LINE), file.alias("file"), "_metadata.file_block_start")
-        load = F.regexp_replace("file", rf"(?s)((?:^|/){LOAD}[^/]+)/.*", "$1")
-        return found.withColumn("load", load).withColumns(
-            {FOLDER: folder_of("load"), DESTINATION: destination_of("load")}
-        )
+        found = self.spark.read.option("recursiveFileLookup", True).text(list(map(verbatim, self._absolute(paths))))
+        found = found.select(F.col("value").alias(LINE), self._file().alias("file"), "_metadata.file_block_start")
+        file, source = F.col("file"), F.col("source")
+        in_load = file.contains(f"/{LOAD}=")
+        named = _decoded(_decoded(F.substr(source, F.instr(source, ",") + 1)))
+        around = folder_of(F.concat(F.lit(f"{self.folder}/"), _decoded(source)))
+        found = found.withColumn("source", F.when(in_load, F.substring_index(file, "/", 4)).otherwise(file))
+        return found.withColumn(FOLDER, F.when(in_load & source.contains(","), named).otherwise(around))
 
     def read(self, days: DayRange | None = None, extra: T.StructType | None = None) -> DataFrame:
         """The records under the feed's schema plus any `extra` fields, with their folder's date."""
         return parse_lines(self.lines(days), self.dataset, extra)
 
-    def stream(self) -> DataFrame:
-        """The records of each file once, as a stream that follows the log, each saying if it was `REWRITTEN`."""
-        self.ledger.settle()
-        # By default the source skips files that are a week older than the newest one it has seen.
-        found = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").text(self.root)
-        rewritten = F.col("_metadata.file_path").contains(f"/{REPLACEMENT}")
-        return parse_lines(found.select(F.col("value").alias(LINE), rewritten.alias(REWRITTEN)), self.dataset)
+    def failures(self) -> DataFrame:
+        """One JSON `line` for each failed response of the published loads, with the name of its `load`."""
+        names, schema = self.loads.published().names, f"{LINE} string, {LOAD} string"
+        if not self.files.glob(f"{self.failures_root}/{LOAD}=*"):
+            return no_rows(self.spark, T.StructType.fromDDL(schema))
+        return self.spark.read.schema(schema).text(self.failures_root).where(one_of(LOAD, names))
+
+    def arrivals(self, other_files: str | None = "*.json*") -> DataFrame:
+        """A stream of each `path` that joins the log, and whether it is a `replacement` of others.
 
-    def _existing(self, days: Sequence[date]) -> list[str]:
-        folders = [f"{self.folder}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}" for day in days]
-        return [folder for folder in folders if self._files.exists(f"{self.location}/{folder}")]
+        Loads arrive by their markers, so none is seen before it is whole and none is skipped.
+
+        Args:
+            other_files: A pattern for the names of the files that other writers drop into the log.
+                Looking for them lists the whole log for each batch, which None spares.
+        """
+        markers = self.loads.stream(ARRIVALS_PER_BATCH)
+        loads = markers.select(F.explode("folders").alias("path"), F.col("replaces").isNotNull().alias("replacement"))
+        if other_files is None:
+            return loads
+        limits = {"maxFileAge": "36500d", "maxFilesPerTrigger": ARRIVALS_PER_BATCH}
+        reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=other_files, **limits)
+        files = reader.load(self.root, "binaryFile", _FILE_STATUS).select(self._file().alias("path"), F.lit(False))
+        return loads.union(files.where(~F.col("path").contains(f"/{LOAD}=")))
+
+    def read_arrived(self, paths: Sequence[str]) -> DataFrame:
+        """The records of some `arrivals`, except those that have been replaced and so will arrive again."""
+        replaced = self.loads.published().replaced
+        return parse_lines(self.lines_of([path for path in paths if path not in replaced]).select(LINE), self.dataset)
+
+    def _store(self, lines: DataFrame, load: str) -> Written:
+        """Write lines into their day folders. Any other folder is kept in the name of a load without a date."""
+        folder, start, dates = F.col(FOLDER), len(self.folder) + 1, []
+        is_day = folder.rlike(rf"\A{re.escape(self.folder)}/year=[0-9]{{4}}/month=[0-9]{{2}}/day=[0-9]{{2}}\z")
+        for part, width in _PART_WIDTHS.items():
+            dates.append(F.when(F.col("_is_day"), F.substring(folder, start + len(f"/{part}="), width)).alias(part))
+            start += len(f"/{part}=") + width
+        name = F.when(F.col("_is_day"), load).otherwise(F.concat(F.lit(f"{load},"), F.coalesce(folder, F.lit(""))))
+        subfolders, seen = [column for column in lines.columns if column not in (FOLDER, LINE)], Observation()
+        counted = lines.withColumn("_is_day", is_day).observe(
+            seen,
+            F.count("*").alias("lines"),
+            F.count(folder).alias("placed"),
+            F.sum(F.coalesce(F.octet_length(LINE), F.lit(0)) + 1).alias("bytes"),
+            F.collect_set(F.when(F.col("_is_day"), folder)).alias("days"),
+        )
+        placed = counted.select(LINE, *dates, name.alias(LOAD), *subfolders)
+        writer = placed.write.mode("append").options(compression="none", **_DIRECT_WRITE)
+        writer.partitionBy(*DATE_PARTS, LOAD, *subfolders).text(self.root)
+
+        totals = seen.get
+        if totals["placed"] < totals["lines"]:
+            raise ValueError(f"some lines for {self.root} have no folder, such as for want of a date")
+        undated = "/".join(f"{part}={NULL_PARTITION}" for part in DATE_PARTS)
+        days = ",".join([undated, *(day.removeprefix(f"{self.folder}/") for day in totals["days"])])
+        stored = self.files.glob(f"{self.root}/{{{days}}}/{LOAD}={load}*")
+        if sum(map(self.files.size, stored)) != (totals["bytes"] or 0):
+            raise IncompleteLoadError(f"files of a load for {self.root} were lost while it was written")
+        paths = [self.files.uri_path(path).removeprefix(self._prefix) for path in stored]
+        return Written(paths, {"lines": totals["lines"]})
+
+    def _discard(self, load: str) -> None:
+        for folder in [f"{self.failures_root}/{LOAD}={load}", *self.files.glob(f"{self.root}/*/*/*/{LOAD}={load}*")]:
+            self.files.discard(folder)
+
+    def _file(self) -> Column:
+        path = F.col("_metadata.file_path")
+        return F.substr(path, F.instr(path, self._prefix) + len(self._prefix))
+
+    def _absolute(self, paths: Iterable[str]) -> list[str]:
+        return [posixpath.join(self.root, unquote(path)) for path in paths]
+
+    def _existing(self, paths: Iterable[str]) -> list[str]:
+        return [path for path in paths if self.files.exists(f"{self.root}/{path}")]
 
 
 def folder_of(path: Column | str) -> Column:
@@ -161,11 +268,6 @@ def folder_of(path: Column | str) -> Column:
     return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
 
 
-def destination_of(path: Column | str) -> Column:
-    """The folder of a path as a `destination`, which cannot be empty."""
-    return F.regexp_replace(folder_of(path), r"\A\z", ".")
-
-
 def parse_lines(lines: DataFrame, dataset: Dataset, extra: T.StructType | None = None) -> DataFrame:
     """One record, named for silver, per line that is not blank. A broken line gives all nulls."""
     return parse_fields(lines.where(~is_blank(LINE)), dataset, extra)
@@ -177,9 +279,6 @@ def parse_fields(lines: DataFrame, dataset: Dataset, extra: T.StructType | None
     return rename_columns(parse_records(lines, LINE, schema), dataset.renames)
 
 
-def write_lines(lines: DataFrame, path: str, counts: Mapping[str, Column] | None = None) -> Report:
-    """Write `line`s partitioned by `destination`, counting them on the way."""
-    observation = Observation()
-    tallies = [F.count_if(condition).alias(name) for name, condition in (counts or {}).items()]
-    lines.observe(observation, F.count("*").alias("lines"), *tallies).write.partitionBy(DESTINATION).text(path)
-    return observation.get
+def _decoded(path: Column) -> Column:
+    """In a URI's path, a plus sign stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -1,30 +1,40 @@
-"""Names in the session's catalog, so that plain SQL can reach the tables."""
+"""Tables, partitions, views and statistics in the session's catalog, so that plain SQL can reach the data."""
 
 from __future__ import annotations
 
 import posixpath
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
-from tarnflow.operators.columns import quoted
+from tarnflow.operators.columns import quoted, sql_text
+from tarnflow.storage.files import own_name
 
 # Held while an entry is moved, so that a slow thread cannot set it back to an older state.
 LOCK = threading.RLock()
 
-_HOME = "tarnflow.home"
+_HOME, _BEHIND = "tarnflow.home", "tarnflow.behind"
+
+PartitionValues = Mapping[str, str | int]
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """The rows of a table by its qualified name."""
-    return spark.table(_identifier(name))
+    return spark.table(identifier(name))
 
 
 def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
     """The properties of a table by its qualified name."""
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(name)}").collect())
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {identifier(name)}").collect())
+
+
+def tables_for_readers(spark: SparkSession, database: str) -> list[str]:
+    """The tables and views of a database, except those that only store what one of its views shows."""
+    names = [table.name for table in spark.catalog.listTables(quoted(database)) if not table.isTemporary]
+    return [name for name in names if _BEHIND not in properties_of(spark, f"{database}.{name}")]
 
 
 def sql_over_views(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
@@ -34,58 +44,113 @@ def sql_over_views(spark: SparkSession, sql: str, **views: DataFrame) -> DataFra
     return spark.sql(sql)
 
 
+def save_bucketed(spark: SparkSession, writer: DataFrameWriter, new_folder: str) -> DataFrame:
+    """Write buckets to a folder and return them as stored. Spark does that only for a table, so one is borrowed."""
+    name = own_name("tarnflow_buckets_")
+    writer.format("parquet").option("path", new_folder).saveAsTable(name)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def identifier(name: str) -> str:
+    """A qualified name for use in SQL text."""
+    return ".".join(map(quoted, name.split(".")))
+
+
+@dataclass(frozen=True)
 class Entry:
-    """An external table `database.name` that follows the table stored at `home`.
+    """The name `database.name` for data that is stored under `home`. The database is created on demand.
 
     The home is kept as a property, so that an entry which belongs to some other table is refused
-    instead of being taken over.
+    instead of being taken over. All tables are external: dropping one removes no file.
     """
 
-    def __init__(self, spark: SparkSession, name: str, home: str):
-        self._spark = spark
-        self._name = name
-        self._home = home
-        self._columns: list[str] = []
-        self.version: int | None = None
-
-    def show(self, version: int, folders: Sequence[str], schema: T.StructType, properties: Mapping[str, str]) -> None:
-        """Point the entry at folders of Parquet files, all in one step, and add any columns that it lacks.
-
-        Several folders lie under the home. A single one may also have a full path.
-        """
-        table = _identifier(self._name)
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        location = pattern if ":" in pattern else f"{self._home}/{pattern}"
-        if self.version is None and not self._spark.catalog.tableExists(table):
-            self._create(location, schema, properties)
+    spark: SparkSession
+    name: str
+    home: str
+    behind: str | None = None
+
+    def storage(self, suffix: str) -> Entry:
+        """The entry of a table that holds rows for this view."""
+        return Entry(self.spark, f"{self.name}__{suffix}", self.home, behind=self.name)
+
+    def show_folder(self, folder: str, schema: T.StructType, properties: Mapping[str, str]) -> None:
+        """Make the entry a table of the Parquet files in one folder, in one step."""
+        if self._ensure_table(folder, schema, properties):
+            self._sql("ALTER TABLE", f"SET LOCATION {sql_text(folder)}")
+        self._sql("ANALYZE TABLE", "COMPUTE STATISTICS NOSCAN")
+
+    def show_query(self, select: str, properties: Mapping[str, str]) -> None:
+        """Make the entry a view of a query, in one step."""
+        if self._exists():
+            self._sql("ALTER VIEW", f"AS {select}")
         else:
-            known = self._columns or self._verified_columns()
-            self._spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(location)}")
-            if set(schema.names) - set(known):
-                known = self._verified_columns()
-            if added := [column for column in schema if column.name not in known]:
-                self._spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({T.StructType(added).toDDL()})")
-        self.version, self._columns = version, schema.names
-
-    def _create(self, location: str, schema: T.StructType, properties: Mapping[str, str]) -> None:
-        if database := self._name.rpartition(".")[0]:
-            beside = _text(f"{posixpath.dirname(self._home)}/{database}.db")
-            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {beside}")
-        listed = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in {**properties, _HOME: self._home}.items())
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_identifier(self._name)} ({schema.toDDL()}) USING parquet "
-            f"LOCATION {_text(location)} TBLPROPERTIES ({listed})"
-        )
-
-    def _verified_columns(self) -> list[str]:
-        if properties_of(self._spark, self._name).get(_HOME) != self._home:
-            raise ValueError(f"the name {self._name} is taken by a table that is not stored at {self._home}")
-        return [row.col_name for row in self._spark.sql(f"SHOW COLUMNS IN {_identifier(self._name)}").collect()]
-
-
-def _identifier(name: str) -> str:
-    return ".".join(map(quoted, name.split(".")))
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            self._create("VIEW", f"{self._properties(properties)} AS {select}")
+
+    def ensure_partitioned(
+        self, folder: str, schema: T.StructType, partitions: T.StructType, keys: Sequence[str] = (), buckets: int = 0
+    ) -> bool:
+        """Make the entry a partitioned table, in sorted buckets by `keys` if any; say whether it was one before."""
+        layout = f"PARTITIONED BY ({partitions.toDDL()})"
+        if listed := ", ".join(map(quoted, keys)):
+            layout += f" CLUSTERED BY ({listed}) SORTED BY ({listed}) INTO {buckets} BUCKETS"
+        return self._ensure_table(folder, schema, {}, layout)
+
+    def add_partitions(self, partitions: Iterable[PartitionValues]) -> None:
+        if listed := " ".join(map(_partition, partitions)):
+            self._sql("ALTER TABLE", f"ADD IF NOT EXISTS {listed}")
+
+    def recover_partitions(self) -> None:
+        """Register all the partitions that have a folder."""
+        self._sql("ALTER TABLE", "RECOVER PARTITIONS")
+
+    def forget_partitions(self, partitions: Iterable[PartitionValues]) -> None:
+        if listed := ", ".join(map(_partition, partitions)):
+            self._sql("ALTER TABLE", f"DROP IF EXISTS {listed}")
+
+    def measure_partitions(self, shared_values: PartitionValues) -> None:
+        """Record the sizes of the partitions that have these values, without reading a row."""
+        self._sql("ANALYZE TABLE", f"{_partition(shared_values)} COMPUTE STATISTICS NOSCAN")
+
+    def analyze(self, schema: T.StructType) -> None:
+        """Record the row count and, for the columns that are not nested, bounds, nulls and distinct values."""
+        nested = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+        columns = ", ".join(quoted(column.name) for column in schema if not isinstance(column.dataType, nested))
+        self._sql("ANALYZE TABLE", "COMPUTE STATISTICS" + (columns and f" FOR COLUMNS {columns}"))
+
+    def _ensure_table(self, folder: str, schema: T.StructType, properties: Mapping[str, str], layout: str = "") -> bool:
+        """Create the table or add the columns that it lacks; say whether it was there before."""
+        if not self._exists():
+            placed = f"{layout} LOCATION {sql_text(folder)} {self._properties(properties)}"
+            self._create("TABLE", f"({schema.toDDL()}) USING parquet {placed}")
+            return False
+        known = {row.col_name for row in self._sql("SHOW COLUMNS IN").collect()}
+        if added := [column for column in schema if column.name not in known]:
+            self._sql("ALTER TABLE", f"ADD COLUMNS ({T.StructType(added).toDDL()})")
+        return True
+
+    def _exists(self) -> bool:
+        if not self.spark.catalog.tableExists(identifier(self.name)):
+            return False
+        if properties_of(self.spark, self.name).get(_HOME) != self.home:
+            raise ValueError(f"the name {self.name} is taken by a table that is not stored at {self.home}")
+        return True
+
+    def _create(self, kind: str, definition: str) -> None:
+        if database := self.name.rpartition(".")[0]:
+            beside = sql_text(f"{posixpath.dirname(self.home)}/{database}.db")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {beside}")
+        self._sql(f"CREATE {kind} IF NOT EXISTS", definition)
+
+    def _properties(self, properties: Mapping[str, str]) -> str:
+        listed = {**properties, _HOME: self.home} | ({_BEHIND: self.behind} if self.behind else {})
+        return f"TBLPROPERTIES ({', '.join(f'{sql_text(key)} = {sql_text(value)}' for key, value in listed.items())})"
+
+    def _sql(self, command: str, rest: str = "") -> DataFrame:
+        return self.spark.sql(f"{command} {identifier(self.name)} {rest}")
+
+
+def _partition(values: PartitionValues) -> str:
+    return f"PARTITION ({', '.join(f'{quoted(name)} = {sql_text(str(value))}' for name, value in values.items())})"

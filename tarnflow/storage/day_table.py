@@ -11,47 +11,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarnflow.operators.columns import align_to_target, no_rows
+from tarnflow.operators.columns import align_to_target, by_folder, no_rows, one_of, quoted
 from tarnflow.storage.files import Files
-from tarnflow.storage.loads import DESTINATION, LOAD, NULL_PARTITION, Ledger, Report, by_folder
+from tarnflow.storage.loads import LOAD_COLUMN, Loads, Written
 
 
 class DayTable:
-    """Rows under `location/data`, in one folder per value of the date column `day`, if any."""
+    """Rows under `location/data`, in a folder per load and, inside it, per value of the date column `day`."""
 
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType, day: str | None = None):
         self.spark = spark
         self.schema = schema
         self.day = day
-        self._ledger = Ledger(spark, location)
         self._files = Files(spark, location)
-        self.location = self._ledger.root
+        self.location = self._files.qualified(location)
+        self._data = f"{self.location}/data"
+        self._loads = Loads(spark, f"{self.location}/loads", lambda load: self._files.discard(self._folder(load)))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows, all or none. A load with a name is added once, however often it is offered."""
-        self._ledger.append_once(load_id or uuid4().hex, partial(self._write, rows))
+        self._loads.append_once(load_id or uuid4().hex, partial(self._write, rows))
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make `rows` the content of the given days, even if they are none. Other days stay."""
-        days, turn = list(days), self._ledger.next_turn()
-        old = [path for day in days for path in self._files.glob(f"{self.location}/data/{self.day}={day}/{LOAD}*")]
-        replaced = [path.removeprefix(f"{self.location}/") for path in old]
-        self._ledger.replace(turn, replaced, partial(self._write, rows.where(F.col(self.day).isin(days))))
+        days, published = list(days), self._loads.published()
+        stored = self._files.glob(f"{self._folder('*')}/{self.day}={{{','.join(map(str, days))}}}")
+        pairs = [[step.partition("=")[2] for step in path.split("/")[-2:]] for path in stored]
+        old = [(load, day) for load, day in pairs if load in published.names]
+        write = partial(self._write, rows.where(F.col(self.day).isin(days)))
+        self._loads.replace([f"{load}/{day}" for load, day in old], write, published.replacements)
+        for load, day in old:
+            self._files.discard(self._folder(load), f"{self.day}={day}")
 
     def read(self) -> DataFrame:
         """All rows. A filter on the day column keeps the other folders from being read."""
-        self._ledger.settle()
-        if not self._files.exists(f"{self.location}/data"):
+        published = self._loads.published()
+        if not published.names:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.location}/data").select(*self.schema.names)
-
-    def _write(self, rows: DataFrame, path: str) -> Report:
-        placed = align_to_target(rows, self.schema)
-        if self.day is None:
-            placed = placed.withColumn(DESTINATION, F.lit("data"))
-        else:
-            value = F.coalesce(F.col(self.day).cast("string"), F.lit(NULL_PARTITION))
-            placed = placed.withColumn(DESTINATION, F.concat(F.lit(f"data/{self.day}="), value)).drop(self.day)
-            placed = by_folder(placed, DESTINATION, F.struct("*"))
-        placed.write.partitionBy(DESTINATION).parquet(path)
-        return {}
+        stored = T.StructType([*self.schema, T.StructField(LOAD_COLUMN, T.StringType())])
+        rows = self.spark.read.schema(stored).parquet(self._data).where(one_of(LOAD_COLUMN, published.names))
+        if published.replaced:
+            folder = f"concat_ws('/', {LOAD_COLUMN}, string({quoted(self.day)}))"
+            rows = rows.where(f"NOT {one_of(folder, published.replaced)}")
+        return rows.select(*map(quoted, self.schema.names))
+
+    def _write(self, rows: DataFrame, load: str) -> Written:
+        rows = align_to_target(rows, self.schema)
+        writer = by_folder(rows, self.day, F.struct("*")).write.partitionBy(self.day) if self.day else rows.write
+        writer.parquet(self._folder(load))
+        return Written([f"{LOAD_COLUMN}={load}"], {})
+
+    def _folder(self, load: str) -> str:
+        return f"{self._data}/{LOAD_COLUMN}={load}"

@@ -1,22 +1,22 @@
-"""The few file-system calls that the jobs need, on any Hadoop-compatible store."""
+"""The few file-system calls that the jobs need, on any Hadoop-compatible store, object stores included."""
 
 from __future__ import annotations
 
 import itertools
 import json
+import os
 import posixpath
 import re
+from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# Set this to true to vouch that no two jobs write at once, on a store where they cannot be kept apart.
-SINGLE_WRITER = "spark.tarnflow.singleWriter"
-
-# The file systems that rename a folder in one step.
-_ATOMIC_SCHEMES = frozenset(["abfs", "abfss", "file", "hdfs", "o3fs", "ofs", "swebhdfs", "viewfs", "webhdfs"])
-_RECORD = "record.json"
+# The file systems on which a rename refuses to replace a file, and the stores whose uploads refuse to.
+_EXCLUSIVE_RENAME = frozenset(["abfs", "abfss", "hdfs", "o3fs", "ofs", "swebhdfs", "viewfs", "webhdfs"])
+_EXCLUSIVE_UPLOAD = frozenset(["gs"])
+_CONDITIONAL_UPLOAD = "fs.option.create.conditional.overwrite"
 
 # All names that this process makes up end in this and a counter, by which it knows its own folders.
 _PROCESS = uuid4().hex[:24]
@@ -28,35 +28,37 @@ class UnsafeStoreError(RuntimeError):
     """The store cannot keep overlapping writers apart."""
 
 
-def own_name(prefix: str) -> str:
+def own_name(prefix: str = "") -> str:
     """A name that no other folder has, for one that may be discarded later in this run."""
     return f"{prefix}{_PROCESS}{next(_numbers):08x}"
 
 
 def is_own(path: str) -> bool:
-    """Whether a path is a folder that `own_name` named in this run, or a partition of one."""
-    parent, name = posixpath.split(path)
-    return bool(_OWN_NAME.search(name) or "=" in name and _OWN_NAME.search(posixpath.basename(parent)))
+    """Whether `own_name` made the last part of a path in this run."""
+    return bool(_OWN_NAME.search(posixpath.basename(path)))
+
+
+def verbatim(path: str) -> str:
+    """A path as a pattern that matches only itself. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
 
 
 class Files:
-    """Names, renames and small JSON records. Data itself is always moved by Spark jobs."""
+    """Names, sizes and small JSON records. Data is written by Spark jobs only, and never moved."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(location).getFileSystem(settings)
-        self._spark = spark
-
-    def require_atomic_renames(self) -> None:
-        """Refuse a store on which two writers could both win a `claim`, such as a plain object store."""
-        if (scheme := self._fs.getUri().getScheme()) not in _ATOMIC_SCHEMES:
-            raise UnsafeStoreError(f"{scheme} cannot keep writers apart; run one at a time and set {SINGLE_WRITER}")
+        self._location = self._path(location)
+        self._fs = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def uri_path(self, path: str) -> str:
+        """A path without its scheme and host, spelled as in the `_metadata.file_path` of a scan."""
+        return self._path(path).toUri().getRawPath()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -65,20 +67,16 @@ class Files:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted."""
-        matches = self._fs.globStatus(self._path(pattern))
-        return [] if matches is None else [status.getPath().toString() for status in matches]
-
-    def move(self, source: str, target: str) -> None:
-        """Rename to a path that does not exist yet and whose parent does."""
-        if self._fs.exists(target_path := self._path(target)):
-            raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), target_path):
-            raise OSError(f"could not move {source} to {target}")
-
-    def discard(self, own_folder: str) -> None:
-        """Remove a folder if this run made it under an `own_name`. Any other is left as it is."""
+        return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or [])
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
+    def discard(self, own_folder: str, part: str = "") -> None:
+        """Remove a folder, or a `part` inside it, if this run made it under an `own_name`. Any other stays."""
         if is_own(own_folder):
-            self._fs.delete(self._path(own_folder), True)
+            self._fs.delete(self._path(posixpath.join(own_folder, part)), True)
 
     def read_json(self, path: str) -> dict[str, Any]:
         stream = self._fs.open(self._path(path))
@@ -87,31 +85,43 @@ class Files:
         finally:
             stream.close()
 
-    def read_claim(self, folder: str) -> dict[str, Any]:
-        """The record stored by the writer that won `claim`."""
-        return self.read_json(f"{folder}/{_RECORD}")["record"]
-
-    def claim(self, folder: str, record: dict[str, Any]) -> bool:
-        """Create `folder` holding `record` in one step, unless it exists; say whether we did.
+    def create_once(self, path: str, record: dict[str, Any]) -> bool:
+        """Store a record as a one-line JSON file unless the file exists; say whether it now holds this record.
 
-        Renaming a folder onto a non-empty one never replaces its files, so of several racing
-        writers exactly one finds its own token there afterwards. This needs a store that
-        renames folders atomically; others are refused unless `SINGLE_WRITER` is set.
+        Nobody ever sees a part of the file. An upload to an object store has that property by
+        itself. A file system shows a file while it is written, so there a finished draft is given the name.
         """
-        if self._spark.conf.get(SINGLE_WRITER, "false") != "true":
-            self.require_atomic_renames()
-        if self.exists(folder):
-            return False
-        token = own_name("_draft-")
-        draft = f"{posixpath.dirname(folder)}/{token}"
-        stream = self._fs.create(self._path(f"{draft}/{_RECORD}"), False)
+        content, scheme = json.dumps(record).encode(), self._fs.getUri().getScheme()
+        draft = f"{posixpath.dirname(path)}/{own_name('_draft-')}"
+        try:
+            if scheme == "file":
+                local = Path(self._path(draft).toUri().getPath())
+                local.parent.mkdir(parents=True, exist_ok=True)
+                local.write_bytes(content)
+                os.link(local, local.with_name(posixpath.basename(path)))
+            elif scheme in _EXCLUSIVE_RENAME:
+                self._upload(draft, content)
+                self._fs.rename(self._path(draft), self._path(path))
+            else:
+                self._upload(path, content)
+        except Exception:
+            if not self.exists(path):
+                raise
+        finally:
+            self.discard(draft)
+        return self.read_json(path) == json.loads(content)
+
+    def require_exclusive_create(self) -> None:
+        """Refuse a store on which two simultaneous calls of `create_once` could both succeed."""
+        scheme = self._fs.getUri().getScheme()
+        known = scheme in {"file", *_EXCLUSIVE_RENAME, *_EXCLUSIVE_UPLOAD}
+        if not known and not self._fs.hasPathCapability(self._location, _CONDITIONAL_UPLOAD):
+            raise UnsafeStoreError(f"{scheme} has no conditional uploads, so run one writer at a time")
+
+    def _upload(self, path: str, content: bytes) -> None:
+        builder = self._fs.createFile(self._path(path)).recursive().overwrite(False)
+        stream = builder.opt(_CONDITIONAL_UPLOAD, "true").build()
         try:
-            stream.write(json.dumps({"token": token, "record": record}).encode())
+            stream.write(content)
         finally:
             stream.close()
-        self._fs.rename(self._path(draft), self._path(folder))
-        if self.read_json(f"{folder}/{_RECORD}")["token"] == token:
-            return True
-        self.discard(draft)
-        self.discard(f"{folder}/{token}")
-        return False

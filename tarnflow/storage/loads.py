@@ -1,32 +1,27 @@
 """Exactly-once appends to a folder tree.
 
-A load is written out of sight and published by one marker under its name. Its part of each
-destination then becomes a subfolder `load=...` there, by one rename however many files it has. A
-load that stops before its marker leaves nothing visible and is written again. One that stops
-afterwards is finished by the next attempt or the next reader.
+Spark writes a load straight into its final `load=<name>` partitions, under a name that is new for
+each attempt. One completion marker then publishes it, and readers skip every load that no marker
+names. Nothing is staged or moved, so a load that stops leaves nothing to recover.
 """
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable, Sequence
-from typing import Any
-from urllib.parse import quote, unquote
+from typing import Any, NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.settings import WRITERS_PER_FOLDER
-from tarnflow.storage.files import Files, is_own, own_name
+from tarnflow.storage.files import Files, own_name
 
-# The column by which a load is partitioned. It holds each row's folder, relative to the root.
-DESTINATION = "destination"
+# The partition column that names a load, and its spelling beside columns that come from a feed.
+LOAD, LOAD_COLUMN = "load", "_load"
 
 # The folder name by which Spark stands for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# How the subfolder of a load begins, and that of a load which replaces others.
-LOAD, REPLACEMENT = "load=", "load=rewritten-"
+_MARKER = "name string, folders array<string>, replaces array<string>"
 
 Report = dict[str, Any]
 
@@ -35,110 +30,79 @@ class ReplacementConflictError(RuntimeError):
     """Two jobs tried to replace files at the same time. The one that lost may simply run again."""
 
 
-def by_folder(rows: DataFrame, folder: str, *salted_by: Column | str) -> DataFrame:
-    """Rows dealt so that a folder gets few, well-sized files, yet a large one is written by several tasks."""
-    salt = F.pmod(F.hash(*salted_by), F.lit(WRITERS_PER_FOLDER.of(rows.sparkSession)))
-    return rows.withColumn("_salt", salt).hint("rebalance", folder, "_salt").drop("_salt")
+class Written(NamedTuple):
+    """A load's `folders`, relative to the tree, and a small `report` that a repeated attempt gets again."""
 
+    folders: Sequence[str]
+    report: Report
 
-class Ledger:
-    """The loads of the tree under `root`. Paths are relative to it; the markers are in `_loads`."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._files = Files(spark, root)
-        self.root = self._files.qualified(root)
-        self._markers = f"{self.root}/_loads"
-        self._staging = f"{self.root}/_staged"
+class Published(NamedTuple):
+    """The `names` of the complete loads, the paths that some of them have `replaced`, and how many did so."""
 
-    def append_once(self, load_id: str, write: Callable[[str], Report]) -> Report:
+    names: frozenset[str]
+    replaced: frozenset[str]
+    replacements: int
+
+
+class Loads:
+    """The completion markers of one tree, which lie in the folder `markers`.
+
+    Args:
+        discard: Removes what an attempt has written under the given name, if it fails or comes second.
+    """
+
+    def __init__(self, spark: SparkSession, markers: str, discard: Callable[[str], None]):
+        self._spark = spark
+        self._files = Files(spark, markers)
+        self._markers = markers
+        self._discard = discard
+
+    def append_once(self, load_id: str, write: Callable[[str], Written]) -> Report:
         """Add a load unless it was added before, and return its report.
 
         Args:
-            load_id: The name by which a repeated attempt is recognised.
-            write: Writes the load to the given path, partitioned by `DESTINATION`, and returns a
-                small report. It is not called for a published load; if it raises, nothing lands.
+            load_id: The id by which a repeated attempt is recognised.
+            write: Writes the load under the given name. It is not called for a published load.
         """
-        return self._add(f"load-{quote(load_id, safe='')}", own_name(LOAD), write, [])["report"]
+        marker = f"{self._markers}/load-{quote(load_id, safe='')}.json"
+        if not self._files.exists(marker):
+            self._add(marker, write, None)
+        return self._files.read_json(marker)["report"]
 
-    def next_turn(self) -> int:
-        """The number of the next `replace`. Take it before listing what is to be replaced."""
-        turn = len(self._files.glob(f"{self._markers}/replacement-*"))
-        self.settle()
-        return turn
+    def replace(self, old: Sequence[str], write: Callable[[str], Written], after: int) -> None:
+        """Add a load whose marker also hides the `old` paths, so that readers get either those or it.
 
-    def has_replacements(self) -> bool:
-        return self._files.exists(f"{self._markers}/replacement-0")
-
-    def replace(self, turn: int, old: Sequence[str], write: Callable[[str], Any]) -> None:
-        """Add a load in place of `old` subfolders or files.
-
-        Those that this process landed are removed. All others are set aside under `_replaced`.
+        Args:
+            after: The number of `replacements` that were published when the old paths were listed.
 
         Raises:
-            ReplacementConflictError: If another replacement took this turn, since the files may
-                then be gone already. Nothing has been changed by this one.
+            ReplacementConflictError: If there has been another since, which may hold the same rows.
         """
-        name = own_name(REPLACEMENT)
-        if self._add(f"replacement-{turn}", name, write, list(old))["name"] != name:
-            raise ReplacementConflictError(f"another job replaced files under {self.root} meanwhile")
-
-    def set_aside(self) -> list[str]:
-        """The folders under `_replaced`. Deleting those is left to the owner of the tree."""
-        return self._files.glob(f"{self.root}/_replaced/*")
-
-    def settle(self) -> None:
-        """Finish the loads that were published but stopped before all their folders were in place."""
-        for marker in {staged.rpartition(",")[2] for staged in self._files.glob(f"{self._staging}/*")}:
-            if self._files.exists(f"{self._markers}/{marker}"):
-                self._finish(marker)
-
-    def _add(self, marker: str, name: str, write: Callable[[str], Any], replaces: list[str]) -> dict[str, Any]:
-        if self._files.exists(f"{self._markers}/{marker}"):
-            return self._finish(marker)
-        staged = self._staged(name, marker)
+        if not self._add(f"{self._markers}/replacement-{after}.json", write, list(old)):
+            raise ReplacementConflictError(f"another job replaced files of {self._markers} meanwhile")
+
+    def published(self) -> Published:
+        """What the markers say. Ask before listing the tree, so that each named load is listed whole."""
+        exist = self._files.exists(self._markers)
+        markers = self._spark.read.schema(_MARKER).json(self._markers).drop("folders").collect() if exist else []
+        lists = [marker.replaces for marker in markers if marker.replaces is not None]
+        return Published(frozenset(marker.name for marker in markers), frozenset().union(*lists), len(lists))
+
+    def stream(self, per_batch: int) -> DataFrame:
+        """Each marker once: the load's `name` and `folders`, and what it `replaces`, which is null for an append."""
+        self._files.make_folder(self._markers)
+        # By default the source skips files that are a week older than the newest one it has seen.
+        reader = self._spark.readStream.schema(_MARKER).options(maxFileAge="36500d", maxFilesPerTrigger=per_batch)
+        return reader.json(self._markers)
+
+    def _add(self, marker: str, write: Callable[[str], Written], replaces: list[str] | None) -> bool:
+        name = own_name()
         try:
-            report = write(staged)
-            self._check_destinations(staged)
+            written = write(name)
         except Exception:
-            self._files.discard(staged)
+            self._discard(name)
             raise
-        self._files.claim(f"{self._markers}/{marker}", {"name": name, "replaces": replaces, "report": report})
-        record = self._finish(marker)
-        self._files.discard(staged)
-        return record
-
-    def _finish(self, marker: str) -> dict[str, Any]:
-        record = self._files.read_claim(f"{self._markers}/{marker}")
-        # The old files leave before the new ones arrive, so that no line is ever there twice.
-        for path in record["replaces"]:
-            if is_own(posixpath.basename(path)):
-                self._files.discard(f"{self.root}/{path}")
-            else:
-                self._move(f"{self.root}/{path}", f"_replaced/{marker}/{path}")
-        for folder, destination in self._destinations(self._staged(record["name"], marker)).items():
-            self._move(folder, f"{destination}/{record['name']}")
-        return record
-
-    def _staged(self, name: str, marker: str) -> str:
-        return f"{self._staging}/{name.removeprefix(LOAD)},{marker}"
-
-    def _destinations(self, staged: str) -> dict[str, str]:
-        folders = self._files.glob(f"{staged}/{DESTINATION}=*")
-        return {folder: unquote(posixpath.basename(folder).removeprefix(f"{DESTINATION}=")) for folder in folders}
-
-    def _check_destinations(self, staged: str) -> None:
-        for destination in self._destinations(staged).values():
-            if destination == NULL_PARTITION:
-                raise ValueError(f"some rows for {self.root} have no destination, such as for want of a date")
-            if any(step != "." and step.startswith((".", "_")) and "=" not in step for step in destination.split("/")):
-                raise ValueError(f"{destination!r} lies outside {self.root} or would be hidden from its readers")
-
-    def _move(self, source: str, target: str) -> None:
-        """Does nothing if the source is gone, since another attempt has then moved it."""
-        try:
-            if self._files.exists(source):
-                self._files.make_folder(posixpath.dirname(f"{self.root}/{target}"))
-                self._files.move(source, f"{self.root}/{target}")
-        except Exception:
-            if self._files.exists(source):
-                raise
+        if not (won := self._files.create_once(marker, {"name": name, "replaces": replaces, **written._asdict()})):
+            self._discard(name)
+        return won

@@ -8,11 +8,21 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarnflow.session import drop_spent_shuffle_files
+from tarnflow.settings import shuffle_partitions
+from tarnflow.storage.catalog import save_bucketed
 from tarnflow.storage.files import Files, own_name
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Parquet otherwise buffers a hundred rows before it looks at their size, and a reader takes thousands at once.
+_FOR_LARGE_ROWS = {
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+}
 
 # The folders written in each open scope, innermost last.
 _scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scopes", default=())
@@ -34,7 +44,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{own_name(f'{purpose}-')}"
 
 
-def materialize(rows: DataFrame, purpose: str, outlive_scope: bool = False) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, outlive_scope: bool = False, large_rows: bool = False, bucket_by: str | None = None
+) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the planner
@@ -43,13 +55,20 @@ def materialize(rows: DataFrame, purpose: str, outlive_scope: bool = False) -> D
     Args:
         outlive_scope: The rows are the result of the innermost `scratch_scope`, and belong to
             the scope around it.
+        large_rows: Single rows may take megabytes, so writers and readers must hold only a few.
+        bucket_by: A column by which the stored rows can be grouped or joined without a shuffle.
+            Each task writes a file for each bucket that it meets, so its values should be few in a task.
     """
     spark = rows.sparkSession
+    drop_spent_shuffle_files(spark)
     folder = scratch_folder(spark, purpose)
     if scopes := _scopes.get()[: -1 if outlive_scope else None]:
         scopes[-1].append(folder)
-    with _dropping_shuffle_files(spark):
-        rows.write.option("compression", "zstd").parquet(folder)
+    writer = rows.write.options(compression="zstd", **(_FOR_LARGE_ROWS if large_rows else {}))
+    if bucket_by:
+        bucketed = writer.bucketBy(shuffle_partitions(spark), bucket_by)
+        return save_bucketed(spark, bucketed, Files(spark, folder).qualified(folder))
+    writer.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -67,13 +86,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads the shuffles behind a written table again, so they need not wait for garbage collection."""
-    if spark.conf.get(_DROP_SHUFFLE_FILES, "false") == "true":
-        yield
-        return
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed once for all their uses inside. What a lost executor held is computed again."""
+    # Spark matches caches by plan, in which a folder stands for its files. A tag keeps other readers of it apart.
+    held = rows.withColumn(tag := own_name("_cached_"), F.lit(tag)).persist()
     try:
-        yield
+        yield held.drop(tag)
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, "false")
+        held.unpersist()

@@ -1,77 +1,53 @@
-"""Parquet tables that change in whole steps.
+"""A Parquet table that is replaced in whole steps.
 
 Spark cannot overwrite a folder that it is reading, and a failed overwrite destroys the old rows.
-A change therefore writes new folders, and then publishes a numbered marker that names the table's
-current ones. Readers see the state before a marker or after it, never a part. A table with
-`Buckets` has a folder for each, and a merge writes only those that its keys fall into.
+Each write therefore goes to a new folder, and is published by creating the marker with the next
+number. That is the conflict check too: of two writers that started from the same state, only one
+can create it. No data is moved, so this holds on object stores as well.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from typing import Any, NamedTuple
+import posixpath
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
+from typing import Any, Self
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarnflow.operators.columns import align_to_target, no_rows, quoted
+from tarnflow.operators.columns import align_to_target, no_rows
 from tarnflow.storage import catalog
 from tarnflow.storage.files import Files, own_name
-from tarnflow.storage.scratch import materialize, scratch_scope
-
-logger = logging.getLogger(__name__)
 
 Bookmark = Mapping[str, Any]
 
 # A column whose name starts like this serves the job that keeps the table. Readers do not see it.
 HIDDEN = "__"
-MAX_ATTEMPTS = 20
-
-# A folder that has been replaced outlives so many more commits, for the sake of running readers.
-GRACE_COMMITS = 2
-
-_BUCKET, _WHOLE = "key_bucket", "whole"
-
-
-class CommitConflictError(RuntimeError):
-    """Other writers committed first."""
 
+# A write's folder is `write_id=<version>-<a name that no other attempt has>`.
+WRITE = "write_id"
 
-class Buckets(NamedTuple):
-    """A division of a table by key. Integers go in runs, so a batch of recent ids touches few buckets."""
 
-    keys: tuple[str, ...]
-    count: int = 16
-    run_bits: int = 12
-
-    def of_row(self, schema: T.StructType) -> Column:
-        def part(name: str) -> Column:
-            value = F.col(quoted(name)).cast(schema[name].dataType)
-            return F.shiftright(value, self.run_bits) if isinstance(schema[name].dataType, T.IntegralType) else value
-
-        return F.pmod(F.xxhash64(*map(part, self.keys)), F.lit(self.count)).cast("string")
+class WriteConflictError(RuntimeError):
+    """Another writer published first. Nothing was changed, and the job may simply run again."""
 
 
 @dataclass(frozen=True)
-class Commit:
-    """What a marker says.
+class State:
+    """What a marker says: the write that it publishes, or else any Parquet data that was `adopted`.
 
-    `folders` gives for each bucket, or for the whole table, the version that wrote it and its path,
-    which is relative to the table's location unless the data was adopted. `bookmarks` and `run`
-    tell writers how far they have got; they are published with the rows and so cannot disagree with them.
+    `bookmarks` tell jobs how far they have got. They are published with the rows, so the two cannot disagree.
     """
 
     version: int
     schema: T.StructType
-    folders: Mapping[str, tuple[int, str]] = field(default_factory=dict)
-    buckets: Buckets | None = None
-    properties: Mapping[str, str] = field(default_factory=dict)
+    properties: Mapping[str, str]
     bookmarks: Bookmark = field(default_factory=dict)
-    run: str | None = None
+    write: str | None = None
+    adopted: str | None = None
 
     @property
     def visible(self) -> T.StructType:
@@ -80,64 +56,63 @@ class Commit:
     def holds(self, bookmark: Bookmark) -> bool:
         return all(self.bookmarks.get(key) == value for key, value in bookmark.items())
 
-    def to_record(self) -> dict[str, Any]:
-        return {**vars(self), "schema": self.schema.jsonValue()}
+    def next(self, bookmark: Bookmark | None = None, new_columns: T.StructType | None = None) -> State:
+        known, version = {name.lower() for name in self.schema.names}, self.version + 1
+        schema = T.StructType([*self.schema, *(new for new in new_columns or [] if new.name.lower() not in known)])
+        bookmarks = {**self.bookmarks, **(bookmark or {})}
+        return State(version, schema.toNullable(), self.properties, bookmarks, own_name(f"{version:010d}-"))
+
+
+def version_of(write: str) -> int:
+    return int(write.partition("-")[0])
+
 
-    @classmethod
-    def from_record(cls, record: Mapping[str, Any]) -> Commit:
-        buckets = record["buckets"] and Buckets(*record["buckets"])
-        return cls(**{**record, "schema": T.StructType.fromJson(record["schema"]), "buckets": buckets})
+def written_by() -> Column:
+    """For a row straight from `Table.read`, the version that wrote its file; null in adopted data."""
+    return F.regexp_extract(F.input_file_name(), f"(?s).*/{WRITE}=([0-9]+)-", 1).try_cast("int")
 
 
 class Table:
     """A table at a location, also offered in the session's catalog if it has a `database.name`.
 
-    `properties` and `buckets` apply when the table is created. An existing table keeps its own.
+    `properties` apply when the table is created. An existing table keeps its own.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        name: str | None = None,
-        properties: Mapping[str, str] | None = None,
-        buckets: Buckets | None = None,
+        self, spark: SparkSession, location: str, name: str | None = None, properties: Mapping[str, str] | None = None
     ):
         self.spark = spark
         self.name = name
         self.files = Files(spark, location)
         self.location = self.files.qualified(location)
-        self._settings = {"properties": dict(properties or {}), "buckets": buckets}
+        self._properties = dict(properties or {})
         self._entry = catalog.Entry(spark, name, self.location) if name else None
-        self._known: Commit | None = None
+        self._known: State | None = None
+        self._shown: State | None = None
 
     def exists(self) -> bool:
         return self.files.exists(self._marker(0))
 
-    def head(self) -> Commit:
-        """The current commit. Versions have no gaps, so a few probes find it however many there are."""
-        known = self._known
-        version, step = known.version if known else -1, 1
-        while step:
-            if self.files.exists(self._marker(version + step)):
-                version, step = version + step, 2 * step
-            else:
-                step //= 2
-        if version < 0:
-            raise FileNotFoundError(f"there is no table at {self.location}")
-        if not known or version > known.version:
-            self._known = known = self._commit(version)
-        return known
-
-    def read(self, commit: Commit | None = None, written_after: int = -1) -> DataFrame:
-        """The rows of the current commit, or of one that `head` has just given.
+    def state(self) -> State:
+        """What the newest marker says."""
+        state = self._known
+        if state is None or self.files.exists(self._marker(state.version + 1)):
+            if not (markers := self.files.glob(f"{self.location}/_published/[0-9]*")):
+                raise FileNotFoundError(f"there is no table at {self.location}")
+            record = self.files.read_json(markers[-1])
+            self._known = state = State(**{**record, "schema": T.StructType.fromJson(record["schema"])})
+        return state
+
+    def read(self, state: State | None = None, written_after: int = -1, hidden: bool = False) -> DataFrame:
+        """The rows of the current state, or of one that `state` has just given. Later writes do not affect them.
 
         Args:
             written_after: Read only the folders that were written after this version.
+            hidden: Include the `HIDDEN` columns.
         """
-        commit = commit or self.head()
-        newer = [name for name, (version, _) in commit.folders.items() if version > written_after]
-        return self._rows(commit, newer, commit.visible)
+        state = state or self.state()
+        newer = [folder for folder, version in self._folders(state).items() if version > written_after]
+        return self._rows(newer, state.schema if hidden else state.visible)
 
     def read_by_name(self) -> DataFrame:
         """The current rows, resolved through the catalog if the table has a name there."""
@@ -146,27 +121,30 @@ class Table:
         with catalog.LOCK:
             return catalog.read_table(self.spark, self.register().name)
 
-    def ensure(self, schema: T.StructType) -> Table:
+    def ensure(self, schema: T.StructType) -> Self:
         """Create the table without rows unless it exists. Stored rows are never affected."""
         if not self.exists():
-            self._try_commit(Commit(0, schema.toNullable(), **self._settings))
+            self._create_marker(State(0, schema.toNullable(), self._properties))
         return self.register()
 
-    def adopt(self, parquet_path: str, schema: T.StructType) -> Table:
+    def adopt(self, parquet_path: str, schema: T.StructType) -> Self:
         """Create the table from existing Parquet data, which is neither copied nor ever changed."""
         folder = Files(self.spark, parquet_path).qualified(parquet_path)
-        if not self._try_commit(Commit(0, schema.toNullable(), {_WHOLE: (0, folder)}, **self._settings)):
+        if self.exists() or not self._create_marker(State(0, schema.toNullable(), self._properties, adopted=folder)):
             raise FileExistsError(f"{self.location} is already a table")
         return self.register()
 
-    def create_from(self, rows: DataFrame) -> bool:
-        """Create the table with these rows, unless it exists; say whether it was created."""
-        return not self.exists() and self._commit_rows(rows, Commit(0, rows.schema.toNullable(), **self._settings))
+    def create_from(self, rows: DataFrame) -> Self:
+        """Create the table with these rows. If it exists by then, that is a `WriteConflictError`."""
+        nothing = State(-1, rows.schema, self._properties)
+        self._publish(nothing.next(), lambda folder: self._write(rows, folder, nothing))
+        return self
 
-    def overwrite(self, rows: DataFrame) -> Table:
-        """Make `rows` the table's content in one commit, creating the table if needed."""
-        if not self.create_from(rows):
-            self.rewrite(lambda _: rows)
+    def overwrite(self, rows: DataFrame) -> Self:
+        """Make `rows` the table's content, creating the table if needed."""
+        if not self.exists():
+            return self.create_from(rows)
+        self.rewrite(lambda _: rows)
         return self
 
     def rewrite(
@@ -176,166 +154,121 @@ class Table:
         *,
         run_id: str | None = None,
         new_columns: T.StructType | None = None,
-        only_version: int | None = None,
-        only_buckets: Collection[str] | None = None,
-        reads: Sequence[Table] = (),
+        base: State | None = None,
     ) -> DataFrame | None:
-        """Replace the rows by `change(rows)` in one commit.
-
-        If another writer commits first, the change is applied again to that writer's result, so
-        overlapping runs act as if they had run one after the other.
+        """Replace the rows by `change(rows)`.
 
         Args:
-            bookmark: Stored with the commit. If it is there already, the work is a replay.
-            run_id: If a commit of this name was ever made, the work is a replay.
-            new_columns: Added in the same commit. `change` sees them as nulls.
-            only_version: Give up instead of trying again if the table has left this version.
-            only_buckets: The change concerns these alone; see `merge`.
-            reads: The other tables that `change` reads, and reads anew on each call.
+            bookmark: Published with the rows. If it is there already, the work is a replay.
+            run_id: If a write of this name was ever published, the work is a replay.
+            new_columns: Added in the same step. `change` sees them as nulls.
+            base: The state to change, if the job has looked at it before. By default, the current one.
 
         Returns:
-            What `change` returned, including any columns that the table does not keep, or None
-            for a replay.
-        """
-        for _ in range(MAX_ATTEMPTS):
-            head = self.head()
-            if self._is_replay(head, bookmark, run_id):
-                self.register()
-                return None
-            if only_version not in (None, head.version):
-                break
-            if head.run is not None:
-                self.files.make_folder(self._run_record(head.run))
-            changing = [name for name in head.folders if only_buckets is None or name in only_buckets]
-            commit = replace(
-                head,
-                version=head.version + 1,
-                schema=_widened(head.schema, new_columns or T.StructType()),
-                folders={name: folder for name, folder in head.folders.items() if name not in changing},
-                bookmarks={**head.bookmarks, **(bookmark or {})},
-                run=run_id,
-            )
-            versions = {self: head.version} | {table: table.head().version for table in reads}
-            try:
-                rows = change(self._rows(head, changing, commit.schema))
-                if self._commit_rows(rows, commit):
-                    return rows
-            except Exception:
-                # A writer that has been overtaken several times may find the files it was reading gone.
-                if all(table.head().version <= seen + GRACE_COMMITS for table, seen in versions.items()):
-                    raise
-            logger.info("another writer changed %s meanwhile", self.location)
-        raise CommitConflictError(f"other writers keep changing {self.location}")
-
-    def merge(
-        self,
-        source: DataFrame,
-        change: Callable[[DataFrame, DataFrame], DataFrame],
-        bookmark: Bookmark | None = None,
-        run_id: str | None = None,
-        new_columns: T.StructType | None = None,
-    ) -> bool:
-        """Like `rewrite`, for a `change(rows, source)` that concerns only the source's keys.
-
-        The buckets that these fall into are all that is read and written. Returns False for a replay.
-        """
-        head, touched = self.head(), None
-        with scratch_scope(self.spark):
-            if head.buckets and head.folders.keys() - {_WHOLE} and not self._is_replay(head, bookmark, run_id):
-                source = materialize(source, "merge")
-                touched = {name for (name,) in source.select(head.buckets.of_row(head.schema)).distinct().collect()}
-            settings = {"run_id": run_id, "new_columns": new_columns, "only_buckets": touched}
-            return self.rewrite(lambda stored: change(stored, source), bookmark, **settings) is not None
+            What `change` returned, including any columns that the table does not keep, or None for a replay.
 
-    def discard_replaced(self) -> list[str]:
-        """Remove replaced folders without waiting for readers, as far as this process wrote them.
-
-        Returns:
-            The folders that hold no current rows but were written by another process, or by a
-            writer that has not committed yet. Deleting those is left to the table's owner.
+        Raises:
+            WriteConflictError: If the table has left that state meanwhile.
         """
-        head = self.head()
-        for version in range(max(0, head.version - GRACE_COMMITS), head.version):
-            self._discard_left_behind(version)
-        current = {self._path(folder) for _, folder in head.folders.values()}
-        stored = self.files.glob(f"{self.location}/data-*" + (f"/{_BUCKET}=*" if head.buckets else ""))
-        return [folder for folder in stored if folder not in current]
-
-    def register(self) -> Table:
-        """Point the catalog entry at the current commit, creating database and entry if absent."""
+        base = base or self.state()
+        if self._is_replay(base, bookmark, run_id):
+            return None
+        state = base.next(bookmark, new_columns)
+        rows = change(self._rows(self._folders(base), state.schema))
+        self._publish(state, lambda folder: self._write(align_to_target(rows, state.schema), folder, base), run_id)
+        return rows
+
+    def register(self) -> Self:
+        """Point the table's name at the current state, creating database and entry if absent."""
         if self._entry is not None:
             with catalog.LOCK:
-                # Another process may commit meanwhile, so look again until the entry is current.
-                while self._entry.version != (head := self.head()).version:
-                    folders = [folder for _, folder in head.folders.values()] or [self._no_files()]
-                    self._entry.show(head.version, folders, head.visible, head.properties)
+                # Another process may publish meanwhile, so look again until the entry is current.
+                while self._shown != (state := self.state()):
+                    self._show(state)
+                    self._shown = state
         return self
 
-    def _commit_rows(self, rows: DataFrame, commit: Commit) -> bool:
-        """Write rows, and publish them beside the folders that `commit` already has."""
-        folder = own_name(f"data-{commit.version}-")
-        path, rows = self._path(folder), align_to_target(rows, commit.schema)
+    def analyze(self) -> Self:
+        """Give the catalog the current row count and column statistics. Sizes are recorded by every write."""
+        if self._entry is not None:
+            self.register()._entry.analyze(self.state().visible)
+        return self
+
+    def discard_replaced(self, state: State | None = None) -> list[str]:
+        """Remove what had been replaced by `state`, by default the current one, as far as this process wrote it.
+
+        Nothing else ever removes a published folder. Readers of an earlier state lose their files.
+
+        Returns:
+            The folders that other processes wrote and nothing reads any more. Their owner may delete them.
+        """
+        state = state or self.state()
+        in_use = {self._write_of(folder) for folder in self._folders(state)}
+        unused = [self._folder(write) for write in self._writes(state) if write not in in_use]
+        for folder in unused:
+            self.files.discard(folder)
+        return list(filter(self.files.exists, unused))
+
+    def _folders(self, state: State) -> dict[str, int]:
+        """The folders that hold a state's rows, each with the version that wrote it."""
+        folder = self._folder(state.write) if state.write else state.adopted
+        return {folder: state.version} if folder else {}
+
+    def _write(self, rows: DataFrame, folder: str, base: State) -> None:
+        rows.write.parquet(folder)
+
+    def _show(self, state: State) -> None:
+        self._entry.show_folder(self._only_folder(state), state.visible, state.properties)
+
+    def _publish(self, state: State, write: Callable[[str], None], run_id: str | None = None) -> None:
+        folder = self._folder(state.write)
+        if run_id is not None:
+            self.files.make_folder(f"{self._attempts(run_id)}/{state.write}")
         try:
-            if commit.buckets:
-                placed = rows.withColumn(_BUCKET, commit.buckets.of_row(commit.schema)).hint("rebalance", _BUCKET)
-                placed.write.partitionBy(_BUCKET).parquet(path)
-                names = [found.rpartition("=")[2] for found in self.files.glob(f"{path}/{_BUCKET}=*")]
-                written = {name: (commit.version, f"{folder}/{_BUCKET}={name}") for name in names}
-            else:
-                rows.write.parquet(path)
-                written = {_WHOLE: (commit.version, folder)}
+            write(folder)
         except Exception:
-            self.files.discard(path)
+            self.files.discard(folder)
             raise
-        if not self._try_commit(replace(commit, folders={**commit.folders, **written})):
-            self.files.discard(path)
-            return False
+        if not self._create_marker(state):
+            self.files.discard(folder)
+            raise WriteConflictError(f"another writer changed {self.location} meanwhile")
+        self._known = state
         self.register()
-        if commit.version > GRACE_COMMITS:
-            self._discard_left_behind(commit.version - GRACE_COMMITS - 1)
-        return True
-
-    def _discard_left_behind(self, version: int) -> None:
-        """Remove the folders that this version had and the next has not, if this process wrote them."""
-        before, after = ({path for _, path in self._commit(n).folders.values()} for n in (version, version + 1))
-        in_use = {path.partition("/")[0] for path in after}
-        for path in before - after:
-            if ":" not in path:
-                write = path.partition("/")[0]
-                self.files.discard(self._path(path if write in in_use else write))
-
-    def _is_replay(self, head: Commit, bookmark: Bookmark | None, run_id: str | None) -> bool:
-        """A run is named in its own commit, and recorded for good by whoever goes on to replace that."""
-        if run_id is not None and (run_id == head.run or self.files.exists(self._run_record(run_id))):
-            return True
-        return bool(bookmark) and head.holds(bookmark)
-
-    def _try_commit(self, commit: Commit) -> bool:
-        return self.files.claim(self._marker(commit.version), commit.to_record())
-
-    def _commit(self, version: int) -> Commit:
-        return Commit.from_record(self.files.read_claim(self._marker(version)))
 
-    def _marker(self, version: int) -> str:
-        return f"{self.location}/_commits/{version:012d}"
+    def _create_marker(self, state: State) -> bool:
+        return self.files.create_once(self._marker(state.version), {**vars(state), "schema": state.schema.jsonValue()})
 
-    def _run_record(self, run_id: str) -> str:
-        return f"{self.location}/_runs/run-{quote(run_id, safe='')}"
+    def _is_published(self, write: str) -> bool:
+        marker = self._marker(version_of(write))
+        return self.files.exists(marker) and self.files.read_json(marker)["write"] == write
+
+    def _is_replay(self, base: State, bookmark: Bookmark | None, run_id: str | None) -> bool:
+        attempts = [] if run_id is None else map(posixpath.basename, self.files.glob(f"{self._attempts(run_id)}/*"))
+        return bool(bookmark) and base.holds(bookmark) or any(map(self._is_published, attempts))
 
-    def _no_files(self) -> str:
-        self.files.make_folder(self._path("empty"))
-        return "empty"
+    def _writes(self, state: State) -> list[str]:
+        """The writes up to a state's version that still have a folder, published or not, oldest first."""
+        writes = map(self._write_of, self.files.glob(self._folder("*")))
+        return [write for write in writes if version_of(write) <= state.version]
 
-    def _path(self, folder: str) -> str:
-        return folder if ":" in folder else f"{self.location}/{folder}"
+    def _rows(self, folders: Collection[str], schema: T.StructType) -> DataFrame:
+        # A table that is known to be empty lets the optimizer drop the joins of a first merge.
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
-    def _rows(self, commit: Commit, names: Collection[str], schema: T.StructType) -> DataFrame:
-        if not names:
-            # Known to be empty, it lets the optimizer drop the joins of a first merge.
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(self._path(commit.folders[name][1]) for name in names))
+    def _only_folder(self, state: State) -> str:
+        if folders := self._folders(state):
+            return next(iter(folders))
+        self.files.make_folder(empty := f"{self.location}/empty")
+        return empty
 
+    def _folder(self, write: str) -> str:
+        return f"{self.location}/{WRITE}={write}"
 
-def _widened(schema: T.StructType, columns: T.StructType) -> T.StructType:
-    known = {name.lower() for name in schema.names}
-    return T.StructType([*schema, *[column for column in columns.toNullable() if column.name.lower() not in known]])
+    def _write_of(self, path: str) -> str:
+        return path.removeprefix(self._folder("")).partition("/")[0]
+
+    def _marker(self, version: int) -> str:
+        return f"{self.location}/_published/{version:010d}"
+
+    def _attempts(self, run_id: str) -> str:
+        return f"{self.location}/_runs/run-{quote(run_id, safe='')}"

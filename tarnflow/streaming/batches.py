@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.storage.files import Files
 from tarnflow.storage.scratch import scratch_scope
+from tarnflow.storage.table import Table
 
 
 class Batch(NamedTuple):
@@ -26,7 +27,7 @@ class Batch(NamedTuple):
 
     @property
     def bookmark(self) -> dict[str, int]:
-        """Makes a table commit happen once."""
+        """Makes a table's write happen once."""
         return {f"stream-{self.stream_id}": self.number}
 
 
@@ -35,15 +36,24 @@ def start_batches(
     checkpoint: str,
     handle: Callable[[Batch], None],
     every: str | None = None,
+    tables: Sequence[Table] = (),
 ) -> StreamingQuery:
-    """Start a query that hands each micro-batch to `handle` and records its progress afterwards."""
+    """Start a query that hands each micro-batch to `handle` and records its progress afterwards.
+
+    Args:
+        tables: Those that the batches write. After each batch, what the stream had replaced before
+            it is removed, so that storage stays flat and readers have one batch's time to finish.
+    """
     files = Files(stream.sparkSession, checkpoint)
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # The id is tied to the checkpoint, so a stream that starts afresh is not taken for a replay.
         stream_id = files.read_json(f"{checkpoint}/metadata")["id"]
+        before = {table: table.state() for table in tables}
         with scratch_scope(stream.sparkSession):
             handle(Batch(rows, stream_id, number))
+        for table, state in before.items():
+            table.discard_replaced(state)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=checkpoint)

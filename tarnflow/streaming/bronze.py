@@ -86,4 +86,4 @@ def monitor_volume(records: DataFrame, monitor: Table, checkpoint: str, every: s
         return hours.groupBy("hour_start").agg(*sums, F.max("last_landed_at").alias("last_landed_at"))
 
     monitor.ensure(_VOLUME_SCHEMA)
-    return start_batches(records, checkpoint, add, every)
+    return start_batches(records, checkpoint, add, every, [monitor])

@@ -10,12 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnflow.datasets import STAMP, Dataset, schema_of
 from tarnflow.operators.columns import all_present, fields_differ, fields_of
 from tarnflow.operators.history import change_type
-from tarnflow.operators.merge import upsert
 from tarnflow.operators.timeline import Timeline, max_before, running_sum
 from tarnflow.sources.captures import LANDED_AT
 from tarnflow.storage.day_table import DayTable
+from tarnflow.storage.keyed_table import KeyedTable
 from tarnflow.storage.scratch import materialize
-from tarnflow.storage.table import Buckets, Table
 from tarnflow.streaming.batches import Batch, start_batches
 
 
@@ -29,8 +28,8 @@ class ChangeFeed:
         event_schema = T.StructType([*keys, *event, *self._columns(*dataset.content, STAMP)])
         state_schema = T.StructType([*keys, *schema_of(record=record, version=T.LongType())])
         self.events = DayTable(spark, f"{location}/events", event_schema)
-        self._state = Table(spark, f"{location}/state", buckets=Buckets(dataset.keys, dataset.buckets))
-        self._state.ensure(state_schema)
+        layout = {"buckets": dataset.buckets, "range_keys": dataset.range_keys}
+        self._state = KeyedTable(spark, f"{location}/state", dataset.keys, **layout).ensure(state_schema)
 
     def start(self, records: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of records that arrive in the order of their `landed_at`.
@@ -38,22 +37,18 @@ class ChangeFeed:
         Records with the same `landed_at` arrive together. One that is older than its key's state
         emits nothing. How arrivals are grouped into micro-batches does not matter.
         """
-        return start_batches(records, checkpoint, self._advance, every)
+        return start_batches(records, checkpoint, self._advance, every, [self._state])
 
     def _advance(self, batch: Batch) -> None:
         # The events are stored first and only once, so a replay can still find the old state.
-        if self._state.head().holds(batch.bookmark):
+        if self._state.state().holds(batch.bookmark):
             return
         keys = self.dataset.keys
         steps = materialize(self._steps(batch.rows), "change-steps")
         events = steps.select("*", *fields_of("record", [*self.dataset.content, STAMP])).where(F.col("changed"))
         self.events.append(events, batch.load_id)
         reached = steps.groupBy(*keys).agg(F.max("record").alias("record"), F.max("version").alias("version"))
-        self._state.merge(
-            reached,
-            lambda stored, offered: upsert(stored, offered, keys, ["record", "version"], unique_source=True),
-            batch.bookmark,
-        )
+        self._state.upsert(reached, ["record", "version"], batch.bookmark)
 
     def _steps(self, records: DataFrame) -> DataFrame:
         """The arrivals that became their key's state, whether they `changed` it, and its version."""

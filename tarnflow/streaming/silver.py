@@ -16,12 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnflow.datasets import STAMP, UPDATED_AT, Dataset
 from tarnflow.functions.clock import now
 from tarnflow.operators.aggregates import dedup_by_key, greatest_row
-from tarnflow.operators.columns import add_audit_timestamp, all_present, fields_of
+from tarnflow.operators.columns import add_audit_timestamp, all_present, fields_of, no_rows
 from tarnflow.operators.history import SEEN_AT, dated, first_and_last, state_columns
 from tarnflow.operators.joins import lookup_join
-from tarnflow.operators.merge import UpdateRules, always, if_earlier, if_not_older, upsert
+from tarnflow.operators.merge import UpdateRules, always, if_earlier, if_not_older
 from tarnflow.plans.gold import gold_counts, in_groups
-from tarnflow.sources.raw_log import REWRITTEN, RawLog
+from tarnflow.sources.raw_log import RawLog
+from tarnflow.storage.keyed_table import KeyedTable
 from tarnflow.storage.scratch import materialize
 from tarnflow.storage.table import HIDDEN, Table
 from tarnflow.streaming.batches import Batch, start_batches
@@ -35,20 +36,23 @@ LAST_ARRIVAL = f"{HIDDEN}last_arrival"
 
 def incremental_silver(
     log: RawLog,
-    silver: Table,
+    silver: KeyedTable,
     checkpoint: str,
     at: datetime | None = None,
     every: str | None = None,
+    other_files: str | None = "*.json*",
 ) -> StreamingQuery:
-    """Merge only the files that no earlier run has merged. The checkpoint is the bookmark.
+    """Merge only the loads and files that no earlier run has merged. The checkpoint is the bookmark.
 
     The outcome is that of rereading the whole log, except that `updated_at` moves only for the
     keys in the new files: the table remembers how recent its content is, so that an older file
     which lands late cannot undo it. The files that compaction writes hold old lines, so their
-    records count only where they are newer than what the table has.
+    records count only where they are newer than what the table has. A run reads and writes
+    only the key ranges of its records, however large the table is.
 
     Args:
         at: The clock for `updated_at`; by default, the time of each batch.
+        other_files: The names of files that other writers drop into the log; see `RawLog.arrivals`.
     """
     dataset = log.dataset
     # The record that supplied the content is remembered by those of its columns that a match keeps.
@@ -57,32 +61,33 @@ def incremental_silver(
     rules = {**if_not_older([*dataset.content, *remembered.values()], by=recency), **always([UPDATED_AT])}
 
     def summarise(records: DataFrame) -> DataFrame:
-        latest = dedup_by_key(records, [*dataset.keys, REWRITTEN], dataset.recency)
-        latest = add_audit_timestamp(latest, UPDATED_AT, at or now())
+        latest = add_audit_timestamp(dedup_by_key(records, dataset.keys, dataset.recency), UPDATED_AT, at or now())
         copies = [F.col(name).alias(copy) for name, copy in remembered.items()]
-        return latest.select(*dataset.silver_schema.names, *copies, REWRITTEN)
-
-    def merged(stored: DataFrame, offered: DataFrame) -> DataFrame:
-        if log.ledger.has_replacements():
-            known = stored.groupBy(*dataset.keys).agg(F.max(F.struct(*recency)).alias("_known"))
-            is_news = ~F.col(REWRITTEN) | F.col("_known").isNull() | (F.struct(*recency) > F.col("_known"))
-            news = lookup_join(offered, known, dataset.keys, nulls_match=True).where(is_news).drop("_known")
-            offered = dedup_by_key(news, dataset.keys, dataset.recency)
-        return upsert(stored, offered, dataset.keys, rules, unique_source=True)
-
-    records = log.stream()
-    schema = summarise(records).drop(REWRITTEN).schema
-    silver.ensure(schema)
+        return latest.select(*dataset.silver_schema.names, *copies)
+
+    def newer_than_stored(records: DataFrame) -> DataFrame:
+        stored = silver.read(hidden=True).to(schema)
+        known = stored.groupBy(*dataset.keys).agg(greatest_row(*recency).alias("_known"))
+        latest = dedup_by_key(records, dataset.keys, dataset.recency)
+        offered = F.struct(*(F.col(name).alias(kept) for name, kept in zip(dataset.recency, recency)))
+        is_newer = F.col("_known").isNull() | (offered > F.col("_known"))
+        return lookup_join(latest, known, dataset.keys, nulls_match=True).where(is_newer).drop("_known")
 
     def merge(batch: Batch) -> None:
-        silver.merge(summarise(batch.rows), merged, batch.bookmark, new_columns=schema)
+        arrived = batch.rows.collect()
+        records = log.read_arrived([path for path, is_replacement in arrived if not is_replacement])
+        if replacements := [path for path, is_replacement in arrived if is_replacement]:
+            records = records.unionByName(newer_than_stored(log.read_arrived(replacements)))
+        silver.upsert(summarise(records), rules, batch.bookmark)
 
-    return start_batches(records, checkpoint, merge, every)
+    schema = summarise(no_rows(log.spark, dataset.record_schema)).schema.toNullable()
+    silver.ensure(schema)
+    return start_batches(log.arrivals(other_files), checkpoint, merge, every, [silver])
 
 
 def maintain_state(
     records: DataFrame,
-    silver: Table,
+    silver: KeyedTable,
     dataset: Dataset,
     checkpoint: str,
     every: str | None = None,
@@ -107,7 +112,7 @@ def maintain_state(
 def maintain_layers(
     records: DataFrame,
     arrival: Sequence[str],
-    silver: Table,
+    silver: KeyedTable,
     gold: Table,
     dataset: Dataset,
     checkpoint: str,
@@ -154,30 +159,27 @@ def maintain_layers(
         gold.rewrite(counts, batch.bookmark)
 
     gold.ensure(dataset.gold_schema)
-    return _start_merging(records, summarise, silver, dataset, rules, checkpoint, every, recount)
+    return _start_merging(records, summarise, silver, dataset, rules, checkpoint, every, recount, [gold])
 
 
 def _start_merging(
     records: DataFrame,
     summarise: Callable[[DataFrame], DataFrame],
-    table: Table,
+    table: KeyedTable,
     dataset: Dataset,
     rules: UpdateRules,
     checkpoint: str,
     every: str | None,
     afterwards: Callable[[Batch, DataFrame | None], None] | None = None,
+    also_written: Sequence[Table] = (),
 ) -> StreamingQuery:
     """`afterwards` gets the table's rows from before the batch, or None where a replay has lost them."""
-    schema = summarise(records).schema
-
-    def merged(stored: DataFrame, offered: DataFrame) -> DataFrame:
-        return upsert(stored, offered, dataset.keys, rules, unique_source=True)
 
     def merge(batch: Batch) -> None:
-        before = table.head()
-        is_new = table.merge(summarise(batch.rows), merged, batch.bookmark, new_columns=schema)
+        before = table.state()
+        is_new = table.upsert(summarise(batch.rows), rules, batch.bookmark)
         if afterwards:
             afterwards(batch, table.read(before) if is_new else None)
 
-    table.ensure(schema)
-    return start_batches(records, checkpoint, merge, every)
+    table.ensure(summarise(records).schema)
+    return start_batches(records, checkpoint, merge, every, [table, *also_written])

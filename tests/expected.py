@@ -49,6 +49,7 @@ EXACT_QUERIES = [
     (medallion.medallion_end_to_end, medallion_sql.GOLD_AFTER_ONE_RUN),
     (medallion.medallion_successive_runs, medallion_sql.GOLD_AFTER_FOUR_RUNS),
     (medallion.medallion_other_dataset, medallion_sql.LATEST_EVENTS),
+    (medallion.medallion_joined_feeds, medallion_sql.SALES_AFTER_EACH_RUN),
     (medallion.concurrent_layer_writes, medallion_sql.SILVER_AFTER_OVERLAPPING_RUNS),
     (medallion.erase_authors, medallion_sql.ROWS_LEFT_BY_ERASURE),
     (medallion.layer_catalog, medallion_sql.DICTIONARY_AFTER_TWO_RUNS),
@@ -64,6 +65,8 @@ EXACT_QUERIES = [
     (history.evolve_schema, history_sql.BOTH_EXPORTS),
     (history.silver_rebuild_across_schemas, history_sql.STATE_FROM_EXPORTS),
     (history.evolve_partitions, history_sql.RANGE_ACROSS_LAYOUTS),
+    (history.mixed_partition_schemes, history_sql.EVENTS_ACROSS_SCHEMES),
+    (history.migrate_stored_table, history_sql.MIGRATED_POSTS),
     (audits.bronze_schema_drift, audits_sql.FIELDS_AND_TYPES),
     (audits.infer_feed_schema, audits_sql.INFERRED_PATHS),
     (audits.bronze_file_manifest, audits_sql.FILE_MANIFEST),

@@ -70,6 +70,21 @@ ARROW_SCHEMAS = {
         "value": pa.float64(),
         "props": _TEXT,
     },
+    "orders": {
+        "o_orderkey": _LONG,
+        "o_custkey": _LONG,
+        "o_orderstatus": _TEXT,
+        "o_totalprice": pa.float64(),
+        "o_orderdate": pa.timestamp("us"),
+        "o_orderpriority": _TEXT,
+    },
+    "customer": {
+        "c_custkey": _LONG,
+        "c_name": _TEXT,
+        "c_nationkey": pa.int32(),
+        "c_acctbal": pa.float64(),
+        "c_mktsegment": _TEXT,
+    },
 }
 
 # U+FF5E sorts below the emoji by code point but above it in UTF-16.
@@ -121,6 +136,8 @@ class _OddRows:
             "audit_lookups": [(n, self.id(), pick(USERS), self.time()) for n in range(-50, 150)],
             "job_runs": [self.run(run_id) for run_id in self.random.sample(range(-10, 100), 30)],
             "events": [self.event() for _ in range(120)],
+            "orders": [self.order(key) for key in [-(2**63), 2**63 - 1, *range(-20, 150)]],
+            "customer": [(key, pick(TEXTS), None, 0.5, pick(TEXTS[:6])) for key in [2**63 - 1, *range(-5, 30)]],
         }
 
     def id(self) -> int | None:
@@ -192,6 +209,11 @@ class _OddRows:
         silver_at, gold_at = [self.pick([None, *[hour + delay for delay in delays]]) for _ in range(2)]
         return run_id, hour, read_at, silver_at, gold_at, self.pick(["SUCCEEDED", "INGEST_FAILED", "ingest_failed"])
 
+    def order(self, key: int) -> tuple:
+        cut, pick = datetime(1998, 1, 1), self.pick
+        dates = [None, cut - timedelta(microseconds=1), cut, datetime(1995, 4, 2, 2, 30)]
+        return key, self.id(), pick(TEXTS), pick([None, 0.0, 0.1, -2.5, 12345678.91, 1e-9]), pick(dates), None
+
     def event(self) -> tuple:
         cut = datetime(2024, 1, 3)
         # The last of these does not exist on the clocks of the Americas.

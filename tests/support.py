@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
@@ -55,6 +56,14 @@ def post(user_id: int | None, post_id: int | None, title: str | None = "t", body
     return {"userId": user_id, "id": post_id, "title": title, "body": body}
 
 
+def spoil_files(folder: Path, unless: str) -> dict[Path, bytes]:
+    """Makes the Parquet files whose paths do not match a pattern unreadable, and returns what they held."""
+    spoiled = {path: path.read_bytes() for path in folder.rglob("*.parquet") if not re.search(unless, str(path))}
+    for path, content in spoiled.items():
+        path.write_bytes(bytes(len(content)))
+    return spoiled
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -7,6 +7,7 @@ import json
 import urllib.error
 import urllib.response
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,12 +17,13 @@ from tarnflow import POSTS, DayRange, api_source
 from tarnflow.functions.clock import utc
 from tarnflow.plans import compaction, log_copies
 from tarnflow.plans.bronze import FailedFetchError, ingest_rows, ingest_to_bronze
+from tarnflow.plans.medallion import side_by_side
 from tarnflow.queries import bronze as queries
 from tarnflow.queries.inputs import SCHEMAS
 from tarnflow.sources.captures import restore_files
-from tarnflow.sources.raw_log import LINE
+from tarnflow.sources.raw_log import FOLDER, LINE, IncompleteLoadError
 from tarnflow.storage.files import Files
-from tarnflow.storage.loads import DESTINATION, ReplacementConflictError
+from tarnflow.storage.loads import ReplacementConflictError
 from tarnflow.storage.scratch import materialize
 from tests.support import frame, in_order, post, responses, rows_of
 
@@ -30,21 +32,21 @@ JANUARY = "raw/posts/year=2024/month=01"
 
 
 def landed(tmp_path: Path, folder: str = "raw") -> dict[str, str]:
-    """The text of each visible file under a folder of the bronze location."""
+    """The text of each stored file under a folder of the bronze location."""
     root = tmp_path / "bronze"
     return {str(path.relative_to(root)): path.read_text() for path in (root / folder).rglob("part-*")}
 
 
-def stop_after(monkeypatch, moves: int) -> None:
-    """Lets some folders be moved and then fails, as if the process had died."""
-    allowed, move = iter(range(moves)), Files.move
+def stop_after(monkeypatch, markers: int) -> None:
+    """Lets some markers be created and then fails, as if the process had died."""
+    allowed, create_once = iter(range(markers)), Files.create_once
 
-    def failing_move(self, source: str, target: str) -> None:
+    def failing(*arguments) -> bool:
         if next(allowed, None) is None:
             raise OSError("stopped")
-        move(self, source, target)
+        return create_once(*arguments)
 
-    monkeypatch.setattr(Files, "move", failing_move)
+    monkeypatch.setattr(Files, "create_once", failing)
 
 
 def test_each_address_gets_its_own_answer(spark, tmp_path):
@@ -101,6 +103,7 @@ def test_failed_responses_are_listed_and_land_nothing(spark, layers, tmp_path, c
     assert rows_of(layers.bronze.read().select("id")) == [(1,)]
     failures = [json.loads(line) for text in landed(tmp_path, "failed").values() for line in text.splitlines()]
     assert {f["response_id"]: f["verdict"] for f in failures} == {1: "invalid_json", 2: "not_array", 3: "bad_element"}
+    assert layers.bronze.failures().count() == 3
 
 
 def test_loads_add_up_unless_they_share_a_name(spark, layers, tmp_path):
@@ -113,16 +116,35 @@ def test_loads_add_up_unless_they_share_a_name(spark, layers, tmp_path):
     assert first.items() < landed(tmp_path).items()
 
 
-@pytest.mark.parametrize("finished_by", ["writer", "reader"])
-def test_a_load_that_stops_halfway_is_finished(spark, layers, monkeypatch, finished_by):
-    fetched = responses(spark, NOON, [post(1, 1)]).union(responses(spark, NOON + timedelta(days=1), [post(1, 2)]))
-    layers.bronze.create()
+def test_a_load_that_stops_before_its_marker_stays_invisible_and_a_retry_lands_it_once(spark, layers, monkeypatch):
+    fetched = responses(spark, NOON, [post(1, 1)], "{}").union(responses(spark, utc(2024, 2, 1), [post(1, 2)]))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        stop_after(patch, 1)
+        stop_after(patch, 0)
         ingest_to_bronze(layers.bronze, fetched, "load")
-    if finished_by == "writer":
-        ingest_to_bronze(layers.bronze, fetched, "load")
-    assert rows_of(layers.bronze.read().select("id")) == [(1,), (2,)]
+    assert rows_of(layers.bronze.read()) == rows_of(layers.bronze.failures()) == []
+    abandoned = layers.bronze.files.glob(f"{layers.bronze.root}/*/*/*/*")
+    for _ in range(2):
+        assert ingest_to_bronze(layers.bronze, fetched, "load") == (2, 1)
+
+    # The abandoned files are not even opened, so their owner may delete them under a running query.
+    records = layers.bronze.read()
+    for folder in abandoned:
+        layers.bronze.files.discard(folder)
+    assert len(abandoned) == 2
+    assert rows_of(records.select("id")) == [(1,), (2,)]
+
+
+def test_loads_may_be_written_at_the_same_time(spark, layers):
+    loads = [partial(ingest_rows, layers.bronze, spark.range(50 * n, 50 * n + 50), NOON) for n in range(4)]
+    assert [outcome.result() for outcome in side_by_side(spark, loads)] == [50] * 4
+    assert rows_of(layers.bronze.read().select("id")) == rows_of(spark.range(200))
+
+
+def test_a_load_that_lost_files_is_not_published(spark, layers, monkeypatch, tmp_path):
+    monkeypatch.setattr(Files, "size", lambda *_: 0)
+    with pytest.raises(IncompleteLoadError):
+        ingest_rows(layers.bronze, spark.range(5), NOON)
+    assert landed(tmp_path, "") == {}
 
 
 def test_a_missing_log_is_an_error_but_an_empty_one_is_not(spark, layers):
@@ -132,24 +154,26 @@ def test_a_missing_log_is_an_error_but_an_empty_one_is_not(spark, layers):
     assert rows_of(layers.bronze.read()) == []
 
 
-def test_nothing_lands_outside_the_location(spark, layers):
-    with pytest.raises(ValueError, match="outside"):
-        layers.bronze.land(frame(spark, f"{DESTINATION} string, line string", [("raw/../../elsewhere", "{}")]))
+def test_nothing_lands_outside_the_log(spark, layers, tmp_path):
+    layers.bronze.land(frame(spark, f"{FOLDER} string, line string", [("raw/../../elsewhere", "{}")]))
+    assert list(tmp_path.rglob("part-*")) == list((tmp_path / "bronze/raw/posts").rglob("part-*"))
+    assert rows_of(layers.bronze.located_lines().select(FOLDER, LINE)) == [("raw/../../elsewhere", "{}")]
 
 
 def test_a_response_without_a_time_is_refused_rather_than_misplaced(spark, layers, tmp_path):
-    with pytest.raises(ValueError, match="no destination"):
+    with pytest.raises(ValueError, match="no folder"):
         ingest_to_bronze(layers.bronze, responses(spark, None, [post(1, 1)]))
     assert landed(tmp_path, "") == {}
 
 
-def test_a_one_day_load_is_written_by_several_tasks_and_placed_by_one_rename(spark, layers, monkeypatch, configure):
+def test_a_one_day_load_is_written_by_several_tasks_and_never_moved(spark, layers, monkeypatch, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
-    moves, move = [], Files.move
-    monkeypatch.setattr(Files, "move", lambda *arguments: moves.append(move(*arguments)))
+    unpublished, create = {}, Files.create_once
+    monkeypatch.setattr(Files, "create_once", lambda *given: unpublished.update(landed(tmp_path)) or create(*given))
     rows = spark.range(20_000, numPartitions=1).select("id", F.md5(F.col("id").cast("string")).alias("title"))
     assert ingest_rows(layers.bronze, rows, NOON) == 20_000
-    assert len(layers.bronze.lines().inputFiles()) > len(moves) == 1
+    assert len(unpublished) > 1
+    assert landed(tmp_path) == unpublished
 
 
 def test_lines_in_any_folder_are_read_and_compacted(spark, tmp_path):
@@ -205,7 +229,7 @@ class TestCompaction:
         after = landed(tmp_path)
         assert len(after) == 4
         assert {key for key in before if "day=30" in key} < set(after)
-        assert landed(tmp_path, "_replaced") == {}
+        assert log.superseded() == []
         compaction.compact(log, last_day)
         assert landed(tmp_path) == after
         assert rows_of(log.lines()) == self.all_lines()
@@ -214,23 +238,25 @@ class TestCompaction:
         assert rows_of(compaction.compact(log, target_bytes=60).select("files_wanted")) == [(2,), (2,)]
         assert rows_of(log.lines()) == self.all_lines()
 
-    def test_files_of_other_writers_are_set_aside_and_not_removed(self, log, tmp_path):
-        (tmp_path / "bronze" / JANUARY / "day=31" / "theirs 100%+.json").write_text("theirs\n")
+    def test_files_of_other_writers_are_hidden_and_not_removed(self, log, tmp_path):
+        (theirs := tmp_path / "bronze" / JANUARY / "day=31" / "theirs 100%+.json").write_text("theirs\n")
         compaction.compact(log)
-        assert [path.read_text() for path in (tmp_path / "bronze" / "_replaced").rglob("theirs*")] == ["theirs\n"]
+        assert log.superseded() == [f"file:{theirs}"]
+        assert theirs.read_text() == "theirs\n"
         assert rows_of(log.lines()) == in_order([*self.all_lines(), ("theirs", 2024, 1, 31)])
         assert rows_of(compaction.folder_profile(log).select("files")) == [(1,), (1,)]
 
     def test_folders_are_taken_in_groups(self, log, monkeypatch):
         monkeypatch.setattr(compaction, "FOLDERS_AT_A_TIME", 1)
         compaction.compact(log)
-        assert log.ledger.next_turn() == 2
+        assert log.loads.published().replacements == 2
         assert rows_of(log.lines()) == self.all_lines()
 
-    @pytest.mark.parametrize("moves", [0, 1])
-    def test_a_stop_midway_loses_and_doubles_no_line(self, log, monkeypatch, moves):
+    @pytest.mark.parametrize("markers", [0, 1])
+    def test_a_stop_midway_loses_and_doubles_no_line(self, log, monkeypatch, markers):
+        monkeypatch.setattr(compaction, "FOLDERS_AT_A_TIME", 1)
         with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-            stop_after(patch, moves)
+            stop_after(patch, markers)
             compaction.compact(log)
         assert rows_of(log.lines()) == self.all_lines()
 
@@ -250,7 +276,7 @@ class TestCompaction:
 
     def test_a_faulty_rewrite_replaces_nothing(self, log, monkeypatch, tmp_path):
         before = landed(tmp_path)
-        monkeypatch.setattr(compaction, "_in_planned_files", lambda lines, _: lines[DESTINATION, LINE].distinct())
+        monkeypatch.setattr(compaction, "_in_planned_files", lambda lines, _: lines[FOLDER, LINE].distinct())
         with pytest.raises(compaction.CompactionError):
             compaction.compact(log)
         assert landed(tmp_path) == before

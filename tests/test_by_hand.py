@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from tarnflow.functions.clock import utc
-from tarnflow.queries import audits, gold, history
+from tarnflow.queries import audits, gold, history, medallion
 from tarnflow.queries.inputs import SCHEMAS
 from tests.support import frame, in_order, rows_of, stamp
 
@@ -105,3 +105,28 @@ def test_a_post_seen_exactly_on_the_horizon_has_not_vanished(answer):
         (2, 5, hour(-1), 3),
         (3, None, None, 1),
     ]
+
+
+def test_the_dictionary_counts_the_null_keys_of_both_runs(answer):
+    # Silver ends with posts 1 to 3 and the row without an id twice; gold with users 10 and 11 and the null user twice.
+    posts = [
+        record(1, 10, "old", 1),
+        record(1, 10, "a", 2),
+        record(2, 10, "A", 2, body=None),
+        record(3, None, "a", None, 2),
+        record(None, 11, None, 1),
+    ]
+    silver_columns = [
+        ("user_id", "bigint", 1, 2),
+        ("id", "bigint", 2, 3),
+        ("title", "string", 2, 2),
+        ("body", "string", 1, 1),
+        ("_ingestion_time", "string", 1, 2),
+        ("updated_at", "timestamp", 0, 2),
+    ]
+    gold_columns = [("user_id", "bigint", 2, 2), ("post_count", "bigint", 0, 3), ("calculated_at", "timestamp", 0, 2)]
+    assert answer(medallion.layer_catalog, bronze_posts=posts) == in_order(
+        (table, name, position, data_type, "2", "true", rows, nulls, distinct)
+        for table, rows, columns in (("posts_silver", 5, silver_columns), ("posts_analytics", 4, gold_columns))
+        for position, (name, data_type, nulls, distinct) in enumerate(columns, 1)
+    )

@@ -51,6 +51,7 @@ def test_the_maintenance_commands(spark, cli, tmp_path):
     assert cli("compact", "bronze", *january) == [("raw/posts/year=2024/month=01/day=05", 2, 1)]
     cli("backfill", "bronze silver", *january)
     cli("count", "silver gold", "--mode", "rebuild", "--at", "2024-02-01T00:00:00")
+    cli("maintain", "bronze silver gold")
     assert cli("sql", "silver gold", "SELECT * FROM {db}.posts_analytics") == [(7, 2, utc(2024, 2, 1))]
 
 

@@ -38,10 +38,10 @@ def store(table: Table, *rows: tuple) -> Table:
 
 
 def fail_commits(monkeypatch, table: Table) -> None:
-    def stop(commit):
+    def stop(state):
         raise OSError("stopped")
 
-    monkeypatch.setattr(table, "_try_commit", stop)
+    monkeypatch.setattr(table, "_create_marker", stop)
 
 
 def test_a_second_load_updates_content_but_never_the_author(spark, layers):
@@ -78,7 +78,7 @@ def test_empty_silver_leaves_an_existing_gold_alone(spark, layers):
     layers.gold.overwrite(frame(spark, POSTS.gold_schema, [(1, 5, T1)]))
     for job in (gold.silver_to_gold, gold.rebuild_gold, gold.incremental_gold):
         assert not job(layers.silver, layers.gold, POSTS, T2)
-    assert layers.gold.head().version == 0
+    assert layers.gold.state().version == 0
 
 
 @pytest.mark.parametrize("stage", ["silver", "gold"])
@@ -142,7 +142,7 @@ def test_erasure_leaves_no_trace_in_any_file(spark, layers, tmp_path, monkeypatc
 
     if stopped_in:
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            step = (layers.silver, "rewrite") if stopped_in == "silver" else (layers.bronze.ledger, "replace")
+            step = (layers.silver, "rewrite") if stopped_in == "silver" else (layers.bronze.loads, "replace")
             patch.setattr(*step, lambda *_: 1 / 0)
             erase()
     assert erase() == []
@@ -152,9 +152,9 @@ def test_erasure_leaves_no_trace_in_any_file(spark, layers, tmp_path, monkeypatc
     stored = [pq.read_table(path).to_pylist() for path in (tmp_path / "silver").rglob("*.parquet")]
     assert "gone" not in repr([stored, [path.read_text() for path in (tmp_path / "bronze").rglob("part-*")]])
 
-    before = layers.silver.head(), layers.gold.head(), layers.bronze.lines().inputFiles()
+    before = layers.silver.state(), layers.gold.state(), layers.bronze.lines().inputFiles()
     erase()
-    assert (layers.silver.head(), layers.gold.head(), layers.bronze.lines().inputFiles()) == before
+    assert (layers.silver.state(), layers.gold.state(), layers.bronze.lines().inputFiles()) == before
 
 
 def test_a_sequenced_merge_ignores_older_records_and_replays(spark, layers):
@@ -169,7 +169,7 @@ def test_a_batch_with_a_repeated_key_is_refused(spark, layers):
     store(layers.silver, (1, 1, "t", "b", S1, T1))
     clash = records(spark, (1, 1, "x", "b", S2), (1, 1, "y", "b", S2), (1, 2, "t", "b", S2))
     assert rows_of(merge_if_unambiguous(layers.silver, clash, POSTS, T2)) == [(S2, 1, 2, 2, True, 1)]
-    assert layers.silver.head().version == 0
+    assert layers.silver.state().version == 0
     assert rows_of(merge_if_unambiguous(layers.silver, clash.where(F.col("title") != "x"), POSTS, T2)) == []
     assert rows_of(layers.silver.read().select("id", "title")) == [(1, "y"), (2, "t")]
 

@@ -17,7 +17,7 @@ from tarnflow.plans.gold import gold_counts, in_groups
 from tarnflow.plans.silver import latest_records
 from tarnflow.queries import history, steps
 from tarnflow.queries.inputs import load
-from tarnflow.sources.layouts import Layout, evolve_partitions
+from tarnflow.sources.layouts import Between, ByTime, Layout, evolve_partitions
 from tests.support import data_dir, final_plan, frame, physical_plan, post, responses, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -95,13 +95,13 @@ def test_change_history_shuffles_ordinary_keys_once(spark):
 
 def test_a_range_opens_no_partition_outside_it(spark, tmp_path):
     rows = frame(spark, "time timestamp", [(utc(2024, month, day),) for month in (1, 2, 3) for day in (1, 2, 3)])
-    layouts = [Layout(str(tmp_path / grain), "time", grain) for grain in ("month", "day")]
+    layouts = [Layout(str(tmp_path / grain), ByTime("time", grain)) for grain in ("month", "day")]
     for layout in layouts:
         layout.append(rows)
     for path in tmp_path.rglob("*.parquet"):
         if not re.search(r"=2024-02(-02)?/", str(path)):
             path.write_text("made-up content that cannot be read as Parquet")
-    found = evolve_partitions(spark, layouts, rows.schema, utc(2024, 2, 2), utc(2024, 2, 3))
+    found = evolve_partitions(spark, layouts, rows.schema, Between("time", utc(2024, 2, 2), utc(2024, 2, 3)))
     assert rows_of(found.drop("time")) == [("day", "2024-02-02"), ("month", "2024-02")]
 
 

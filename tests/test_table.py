@@ -1,8 +1,8 @@
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from threading import Barrier
 from uuid import uuid4
 
@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 
 from tarnflow import Table
 from tarnflow.datasets import schema_of
-from tarnflow.storage import catalog, files, scratch
+from tarnflow.plans.medallion import taking_turns
+from tarnflow.storage import catalog, scratch
 from tarnflow.storage.day_table import DayTable
 from tarnflow.storage.files import Files
-from tarnflow.storage.table import GRACE_COMMITS, Buckets, CommitConflictError
+from tarnflow.storage.table import WriteConflictError
 from tests.support import frame, in_order, rows_of
 
 SCHEMA = schema_of(n=T.LongType())
@@ -56,67 +57,33 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, tmp_path):
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         table.rewrite(lambda _: failing.toDF("n"))
     assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [(1,)]
-    assert table.head().version == 0
+    assert table.state().version == 0
     assert not {path for path in set(tmp_path.rglob("*")) - before if path.suffix == ".parquet"}
 
 
 def test_a_reader_keeps_its_state_while_the_table_moves_on(table):
     snapshot = table.read()
-    for _ in range(GRACE_COMMITS):
+    for _ in range(4):
         table.rewrite(plus(1))
     assert rows_of(snapshot) == [(1,)]
 
 
-def stored_files(table: Table) -> set[str]:
-    return set(table.files.glob(f"{table.location}/data-*/*/part-*"))
-
-
-def add_keys(table: Table, *keys: int) -> None:
-    source = frame(table.spark, SCHEMA, [(key,) for key in keys])
-    table.merge(source, lambda stored, offered: stored.union(offered).distinct())
-
-
-@pytest.fixture
-def bucketed(spark, tmp_path):
-    """A named table of the numbers below 100, in buckets."""
-    created = Table(spark, str(tmp_path / "numbers"), f"db_{uuid4().hex}.numbers", buckets=Buckets(("n",), 4, 2))
-    return created.overwrite(spark.range(100).toDF("n"))
-
-
-def test_a_one_key_batch_leaves_the_other_buckets_untouched(spark, bucketed):
-    before = set(bucketed.read().inputFiles())
-    add_keys(bucketed, 100)
-    after = set(Table(spark, bucketed.location).read().inputFiles())
-    assert (len(before), len(before & after), len(after)) == (4, 3, 4)
-    assert rows_of(spark.table(bucketed.name)) == rows_of(spark.range(101))
-
-
-def test_a_failed_merge_leaves_every_bucket_readable(spark, bucketed):
-    before = stored_files(bucketed)
-    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        bucketed.merge(spark.range(3).toDF("n"), lambda stored, _: stored.withColumn("n", F.raise_error("on purpose")))
-    assert stored_files(bucketed) == before
-    assert spark.table(bucketed.name).count() == 100
-
-
-def test_storage_stays_flat_over_twenty_merges(spark, bucketed):
-    shared = Files(spark, folder := spark.conf.get(scratch.CHECKPOINT_DIR))
-    for key in range(100, 120):
-        add_keys(bucketed, key * 3)
-        assert len(stored_files(bucketed)) <= 4 + GRACE_COMMITS
-    assert bucketed.discard_replaced() == []
-    assert len(stored_files(bucketed)) == 4
-    assert shared.glob(f"{folder}/merge-*") == []
-    assert spark.table(bucketed.name).count() == 120
+def test_replaced_folders_go_only_when_asked(spark, table):
+    table.rewrite(plus(1))
+    earlier = table.state()
+    table.rewrite(plus(1))
+    assert table.discard_replaced(earlier) == []
+    assert len(table.files.glob(f"{table.location}/write_id=*")) == 2
+    assert rows_of(table.read(earlier)) == [(2,)]
 
 
-def test_folders_of_other_processes_are_listed_and_never_removed(bucketed, monkeypatch):
-    before = stored_files(bucketed)
-    monkeypatch.setattr(files, "_OWN_NAME", re.compile("no name is ours"))
-    for _ in range(GRACE_COMMITS + 1):
-        bucketed.rewrite(lambda stored: stored.limit(0))
-    assert len(bucketed.discard_replaced()) == 4
-    assert stored_files(bucketed) == before
+def test_the_catalog_knows_the_size_and_after_analysis_the_rows(spark, table, configure):
+    configure({"spark.sql.cbo.enabled": True})
+    explain = f"EXPLAIN COST SELECT * FROM {table.name}"
+    assert "bytes" in spark.sql(f"DESCRIBE EXTENDED {table.name}").where("col_name = 'Statistics'").first()[1]
+    assert "rowCount" not in spark.sql(explain).first()[0]
+    table.analyze()
+    assert "rowCount=1" in spark.sql(explain).first()[0]
 
 
 def test_a_run_is_remembered_after_later_ones(table):
@@ -131,15 +98,6 @@ def test_a_table_keeps_the_properties_that_it_was_created_with(spark, table):
     assert catalog.properties_of(spark, table.name)["team"] == "data's"
 
 
-def test_a_store_without_atomic_renames_is_refused_unless_one_writer_is_vouched_for(table, monkeypatch, configure):
-    monkeypatch.setattr(files, "_ATOMIC_SCHEMES", frozenset())
-    with pytest.raises(files.UnsafeStoreError):
-        table.rewrite(plus(1))
-    configure({files.SINGLE_WRITER: "true"})
-    table.rewrite(plus(1))
-    assert rows_of(table.read()) == [(2,)]
-
-
 def test_new_columns_arrive_in_the_same_commit(spark, table):
     table.rewrite(lambda rows: rows, new_columns=schema_of(n=T.LongType(), tags=T.ArrayType(T.StringType())))
     assert rows_of(spark.table(table.name)) == [(1, None)]
@@ -155,50 +113,41 @@ def test_a_writer_that_loses_the_race_builds_on_the_winner(spark, table):
     rival = Table(spark, table.location, table.name)
 
     def overtaken(rows):
-        if rival.head().version == 0:
+        if rival.state().version == 0:
             rival.rewrite(plus(10))
         return plus(100)(rows)
 
-    table.rewrite(overtaken)
+    first = table.state()
+    taking_turns(partial(table.rewrite, overtaken))
     assert rows_of(spark.table(table.name)) == [(111,)]
-    with pytest.raises(CommitConflictError):
-        table.rewrite(plus(1), only_version=1)
-
-
-def test_a_writer_tries_again_if_a_table_that_it_reads_has_moved_far_ahead(spark, table, tmp_path):
-    def copied(_):
-        rows = table.read()
-        while table.head().version <= GRACE_COMMITS:
-            table.rewrite(plus(1))
-        return rows
-
-    copy = Table(spark, str(tmp_path / "copy")).ensure(SCHEMA)
-    copy.rewrite(copied, reads=[table])
-    assert rows_of(copy.read()) == [(GRACE_COMMITS + 2,)]
+    with pytest.raises(WriteConflictError):
+        table.rewrite(plus(1), base=first)
+    assert len(table.files.glob(f"{table.location}/write_id=*")) == 3
 
 
 def test_no_update_is_lost_and_readers_see_only_whole_states(spark, tmp_path):
     location = str(tmp_path / "shared")
     Table(spark, location).overwrite(spark.range(400, numPartitions=4).select(F.lit(0).alias("n")))
     with ThreadPoolExecutor(4) as pool:
-        writers = [pool.submit(Table(spark, location).rewrite, plus(1)) for _ in range(4)]
+        writers = [pool.submit(taking_turns, partial(Table(spark, location).rewrite, plus(1))) for _ in range(4)]
         while not all(writer.done() for writer in writers):
             assert [count for _, count in Table(spark, location).read().groupBy("n").count().collect()] == [400]
     assert all(writer.result() is not None for writer in writers)
     assert rows_of(Table(spark, location).read().distinct()) == [(4,)]
 
 
-def test_exactly_one_of_many_racing_claims_wins(spark, tmp_path):
+def test_exactly_one_of_many_racing_writers_creates_a_marker(spark, tmp_path):
     store, start = Files(spark, str(tmp_path)), Barrier(8)
 
-    def claim(folder: str, writer: int) -> bool:
+    def create(marker: str, writer: int) -> bool:
         start.wait()
-        return store.claim(folder, {"writer": writer})
+        return store.create_once(marker, {"writer": writer})
 
     with ThreadPoolExecutor(8) as pool:
-        for folder in [str(tmp_path / f"claim-{number}") for number in range(5)]:
-            outcomes = list(pool.map(claim, [folder] * 8, range(8)))
-            assert outcomes == [writer == store.read_claim(folder)["writer"] for writer in range(8)]
+        for marker in [str(tmp_path / f"marker-{number}") for number in range(5)]:
+            outcomes = list(pool.map(create, [marker] * 8, range(8)))
+            assert outcomes == [writer == store.read_json(marker)["writer"] for writer in range(8)]
+    assert len(list(tmp_path.iterdir())) == 5
 
 
 def test_adopted_data_is_never_changed(spark, tmp_path):
@@ -231,3 +180,12 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         assert all(shared in path and store.exists(path) for path in lasting + passing)
     assert all(map(store.exists, lasting))
     assert not any(map(store.exists, passing))
+
+
+def test_scratch_tables_leave_the_sessions_own_choice_about_shuffle_files(spark, configure):
+    configure({(setting := "spark.sql.classic.shuffleDependency.fileCleanup.enabled"): "false"})
+    scratch.materialize(spark.range(3), "test")
+    assert spark.conf.get(setting) == "false"
+    spark.conf.unset(setting)
+    scratch.materialize(spark.range(3), "test")
+    assert spark.conf.get(setting) == "true"
