@@ -9,6 +9,7 @@ texts nor indexes are shuffled, and the most common phrase costs one row per sha
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.llm.batches import SLICE_BYTES, byte_lengths, runs, strings, utf8
+from tarnflow.llm.batches import byte_lengths, runs, strings, utf8
 from tarnflow.llm.fm_index import BREAK, Index, Intervals
 from tarnflow.settings import shuffle_partitions
 from tarnflow.storage.scratch import materialize, scratch_scope
@@ -35,18 +36,22 @@ UNDETERMINED = "und"
 # The characters that separate words, and those that also end a piece, beyond which no phrase reaches.
 _BLANKS, _BREAKS = b" \t", b".,;:!?\n\v\f\r"
 
+_SLICE = 1_000_000
+
+# A shard's index is stored in rows of so many symbols, so that neither Python nor the JVM copies it whole.
+_ROW_SYMBOLS = 32_768
 _INTERVALS = "forward int, backward int, size int"
-_SHARD = f"before binary, after binary, words array<struct<lang string, word string, {_INTERVALS}>>"
+_WORDS = f"array<struct<lang string, word string, {_INTERVALS}>>"
+_SHARD = f"shard bigint, part bigint, before binary, after binary, words {_WORDS}"
 _EXTENSIONS = f"shard bigint, prefix bigint, suffix bigint, {_INTERVALS}"
 
 
-class _Words(NamedTuple):
-    """The words of some texts, whether each is the last of its piece, and each text's language and number of words."""
+class _Text(NamedTuple):
+    """Words as `symbols` from 1, with a `BREAK` after each piece. A word has a separate symbol in each language."""
 
-    words: pa.Array
-    ends_piece: np.ndarray
+    symbols: np.ndarray
     langs: pa.Array
-    counts: np.ndarray
+    words: pa.Array
 
 
 def mine_collocations(
@@ -113,7 +118,7 @@ def frequent_phrases(
     )
     shards = texts.mapInArrow(partial(_indexed_shards, shard_words=shard_words, depth=max_words), _SHARD)
     with scratch_scope(documents.sparkSession):
-        shards = shards.withColumn("shard", F.monotonically_increasing_id())
+        shards = shards.withColumn("shard", F.col("shard") + F.spark_partition_id() * F.lit(2**32))
         shards = materialize(shards, "fm-index", large_rows=True, bucket_by="shard")
         found = words = shards.select(F.col("shard").alias("shard"), F.inline("words"))
         levels, key = [], ["lang", "word"]
@@ -159,7 +164,8 @@ def _with_best_extensions(levels: Sequence[DataFrame]) -> DataFrame:
 
 
 def _extensions(shard: pa.Table, phrases: pa.Table) -> pa.Table:
-    index = Index(*(_unpacked(shard[name][0].as_buffer()) for name in Index._fields))
+    parts = np.argsort(shard["part"].to_numpy())
+    index = Index(*(np.concatenate([_unpacked(shard[name][part]) for part in parts]) for name in Index._fields))
     prefixes, suffixes, longer = index.extend_both(Intervals(*(phrases[name].to_numpy() for name in Intervals._fields)))
     ids = phrases["id"].to_numpy()
     links = {"shard": pa.repeat(shard["shard"][0], len(prefixes)), "prefix": ids[prefixes], "suffix": ids[suffixes]}
@@ -167,44 +173,58 @@ def _extensions(shard: pa.Table, phrases: pa.Table) -> pa.Table:
 
 
 def _indexed_shards(batches: Iterator[pa.RecordBatch], shard_words: int, depth: int) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in batches:
-        for run in runs(byte_lengths(batch["text"]), min(SLICE_BYTES, shard_words)):
-            if len((part := _split(batch[run])).words):
-                held, size = [*held, part], size + len(part.words)
-            if size >= shard_words:
-                yield _indexed(held, depth)
-                held, size = [], 0
-    if held:
-        yield _indexed(held, depth)
-
-
-def _split(rows: pa.RecordBatch) -> _Words:
+    slices = (batch[run] for batch in batches for run in runs(byte_lengths(batch["text"]), min(_SLICE, shard_words)))
+    for number, text in enumerate(iter(partial(_next_shard, map(_split, slices), shard_words), None)):
+        # Arrow's allocator would otherwise keep the hash tables' memory while numpy sorts.
+        pa.default_memory_pool().release_unused()
+        yield from _indexed(number, text, depth)
+
+
+def _split(rows: pa.RecordBatch) -> _Text:
     """Every text ends in a break, so no word runs into the next text."""
     data, offsets = utf8(pc.ascii_lower(rows["text"]))
     is_break, in_word = np.isin(np.arange(256), list(_BREAKS)), ~np.isin(np.arange(256), list(_BLANKS + _BREAKS))
     inside = in_word[data]
     starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
-    ends_piece = np.zeros(len(starts) + 1, bool)
-    ends_piece[np.searchsorted(starts, np.flatnonzero(is_break[data]))] = True
     words = strings(data[inside], np.append(0, np.cumsum(ends - starts)))
-    langs = pa.concat_arrays([rows["lang"]])
-    return _Words(words, ends_piece[1:], langs, np.diff(np.searchsorted(starts, offsets)))
-
-
-def _indexed(parts: Sequence[_Words], depth: int) -> pa.RecordBatch:
-    """One row of `_SHARD`. A word has a separate id in each language, so one index serves them all."""
-    words, ends_piece, langs, counts = zip(*parts)
-    words, langs = (pa.concat_arrays(texts).dictionary_encode() for texts in (words, langs))
-    lang_of_word = np.repeat(langs.indices.to_numpy().astype(np.int64), np.concatenate(counts))
-    symbols = pa.array(lang_of_word << 32 | words.indices.to_numpy()).dictionary_encode()
-    text = np.insert(symbols.indices.to_numpy() + 1, np.flatnonzero(np.concatenate(ends_piece)) + 1, BREAK)
-    index, meanings = Index.of(text, depth), symbols.dictionary.to_numpy()
-    fields = [langs.dictionary.take(meanings >> 32), words.dictionary.take(meanings.astype(np.int32))]
-    fields += [values.astype(np.int32) for values in index.words()]
+    text = _numbered(rows["lang"], np.diff(np.searchsorted(starts, offsets)), words)
+    piece_ends = np.unique(np.searchsorted(starts, np.flatnonzero(is_break[data])))
+    return text._replace(symbols=np.insert(text.symbols, piece_ends, BREAK))
+
+
+def _next_shard(parts: Iterator[_Text], shard_words: int) -> _Text | None:
+    held, size = [], 0
+    while size < shard_words and (part := next(parts, None)):
+        held.append(part)
+        size += np.count_nonzero(part.symbols)
+    if not size:
+        return None
+    symbols, langs, words = zip(*held)
+    shared = _numbered(pa.concat_arrays(langs), 1, pa.concat_arrays(words))
+    renamings = np.split(shared.symbols, np.cumsum(list(map(len, words))))
+    renamed = [np.insert(renaming, 0, BREAK)[own] for renaming, own in zip(renamings, symbols)]
+    return shared._replace(symbols=np.concatenate(renamed))
+
+
+def _numbered(langs: pa.Array, counts: np.ndarray | int, words: pa.Array) -> _Text:
+    """Symbols for words, of which so many in turn belong to each language."""
+    langs, words = langs.dictionary_encode(), words.dictionary_encode()
+    pairs = np.repeat(langs.indices.to_numpy().astype(np.int64) << 32, counts) | words.indices.to_numpy()
+    symbols = pa.array(pairs).dictionary_encode()
+    distinct = symbols.dictionary.to_numpy()
+    meanings = langs.dictionary.take(distinct >> 32), words.dictionary.take(distinct.astype(np.int32))
+    return _Text(symbols.indices.to_numpy() + 1, *meanings)
+
+
+def _indexed(shard: int, text: _Text, depth: int) -> Iterator[pa.RecordBatch]:
+    """The rows of one shard, each with a part of both transforms and of the vocabulary."""
+    index, parts = Index.of(text.symbols, depth), math.ceil(len(text.symbols) / _ROW_SYMBOLS)
+    fields = [text.langs, text.words, *(values.astype(np.int32) for values in index.words())]
     vocabulary = pa.StructArray.from_arrays(fields, ["lang", "word", *Intervals._fields])
-    transforms = {name: [_packed(transform)] for name, transform in index._asdict().items()}
-    return pa.record_batch(transforms | {"words": pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary)})
+    pieces = zip(*(np.array_split(values, parts) for values in (*index, np.arange(len(vocabulary)))))
+    for part, (before, after, words) in enumerate(pieces):
+        row = {"shard": [shard], "part": [part], "before": [_packed(before)], "after": [_packed(after)]}
+        yield pa.record_batch(row | {"words": pa.ListArray.from_arrays([0, len(words)], vocabulary.take(words))})
 
 
 def _packed(symbols: np.ndarray) -> bytes:
@@ -212,5 +232,5 @@ def _packed(symbols: np.ndarray) -> bytes:
     return symbols.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _unpacked(planes: pa.Buffer) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+def _unpacked(planes: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()

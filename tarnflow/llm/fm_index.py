@@ -73,12 +73,14 @@ class Index(NamedTuple):
 def _transform(text: np.ndarray, depth: int) -> np.ndarray:
     """Rotations are sorted by their first `depth` symbols only, which is all that such phrases tell apart."""
     bits = max(1, int(text.max()).bit_length())
-    per_pass, order = max(1, (63 - len(text).bit_length()) // bits), np.arange(len(text))
+    per_pass, order = max(1, (63 - len(text).bit_length()) // bits), np.arange(len(text), dtype=np.int32)
     for end in range(depth, 0, -per_pass):
         keys = np.zeros(len(text), np.int64)
         for offset in range(max(0, end - per_pass), end):
-            keys = keys << bits | np.roll(text, -offset)
-        order = order[_stable_order(keys[order])]
+            keys <<= bits
+            keys |= np.roll(text, -offset)
+        keys = keys[order]
+        order = order[_stable_order(keys)]
     return text[order - 1]
 
 
@@ -87,27 +89,36 @@ def _extend(transform: np.ndarray, own: np.ndarray, other: np.ndarray, sizes: np
 
     In the other direction, the new intervals divide the old one in the order of their symbols.
     """
-    order = _stable_order(transform)
-    first_column, last_to_first = transform[order], np.empty(len(order), np.int32)
+    order = _stable_order(transform.astype(np.int64))
+    first_column, last_to_first = transform[order], np.empty_like(order)
     last_to_first[order] = np.arange(len(order), dtype=np.int32)
 
-    offsets = np.cumsum(sizes) - sizes
-    parents = np.repeat(np.arange(len(sizes)), sizes)
-    rows = (own - offsets)[parents] + np.arange(len(parents))
-    targets = np.sort(parents << 32 | last_to_first[rows]).astype(np.int32)
+    offsets = np.cumsum(sizes, dtype=np.int32) - sizes
+    parents = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    rows = (own - offsets)[parents] + np.arange(len(parents), dtype=np.int32)
+    targets = _sorted_within(parents.astype(np.int64), last_to_first[rows], 32)
     symbols = first_column[targets]
-    is_head = np.diff(symbols, prepend=-1) != 0
+    is_head = symbols != np.roll(symbols, 1)
     is_head[offsets] = True
     heads = np.flatnonzero(is_head)
     is_word = symbols[heads] != BREAK
     counts, heads = np.diff(heads, append=len(targets))[is_word], heads[is_word]
-    found = parents[heads], targets[heads], (other - offsets)[parents[heads]] + heads, counts
-    return [values.astype(np.int32) for values in found]
+    parents = parents[heads]
+    found = parents, targets[heads], (other - offsets)[parents] + heads, counts
+    return [values.astype(np.int32, copy=False) for values in found]
 
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort, several times faster for sorting each key together with its index as one number."""
-    bits = len(keys).bit_length()
-    packed = keys.astype(np.int64) << bits | np.arange(len(keys))
-    packed.sort()
-    return packed & (1 << bits) - 1
+    return _sorted_within(keys, np.arange(len(keys), dtype=np.int32), len(keys).bit_length())
+
+
+def _sorted_within(keys: np.ndarray, values: np.ndarray, bits: int) -> np.ndarray:
+    """Values of so many bits, by key and then by themselves. The 64-bit keys are overwritten.
+
+    Sorting each pair as one number, in place, is several times faster and smaller than an argsort.
+    """
+    keys <<= bits
+    keys |= values
+    keys.sort()
+    keys &= (1 << bits) - 1
+    return keys.astype(np.int32)
