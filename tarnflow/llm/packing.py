@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.llm.batches import byte_lengths, runs
+from tarnflow.llm.batches import byte_lengths
 from tarnflow.llm.encoding import Encoder, shared_encoder
 from tarnflow.workers import ship_with_tasks
 
@@ -92,7 +94,8 @@ def pack_examples(
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 
-    return rows.withColumn("pool", pool).groupBy("pool").applyInArrow(pack_pool, _PIECES)
+    pooled = rows.withColumn("pool", pool).repartition("pool").sortWithinPartitions("pool", "doc_id", "prompt", "text")
+    return pooled.groupBy("pool").applyInArrow(pack_pool, _PIECES)
 
 
 def fill_sequences(
@@ -146,22 +149,18 @@ def fill_sequences(
 
 
 def _bounded(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """A pool in one sorted batch, or in several if repeated rows have swollen it beyond the limit."""
-    held, size = [], 0
-    for batch in batches:
-        sizes = byte_lengths(batch["prompt"]) + byte_lengths(batch["text"]) + _ROW_BYTES
-        for run in runs(sizes, limit):
-            if held and size + sizes[run].sum() > limit:
-                yield _sorted(held)
-                held, size = [], 0
-            held.append(batch[run])
-            size += sizes[run].sum()
-    if held:
-        yield _sorted(held)
-
-
-def _sorted(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    return pa.concat_batches(batches).sort_by([(name, "ascending") for name in ("doc_id", "prompt", "text")])
+    """A sorted pool in one batch, or cut at each multiple of the limit if long or repeated rows have swollen it."""
+
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        before = 0
+        for batch in batches:
+            sizes = byte_lengths(batch["prompt"]).astype(np.int64) + byte_lengths(batch["text"]) + _ROW_BYTES
+            parts = (before + np.cumsum(sizes) - sizes) // limit
+            before += sizes.sum()
+            yield from ((part, batch.filter(parts == part)) for part in np.unique(parts))
+
+    for _, pieces in groupby(numbered(), itemgetter(0)):
+        yield pa.concat_batches([piece for _, piece in pieces])
 
 
 def _pack(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
+from fractions import Fraction
 from itertools import chain
 from pathlib import Path
 from random import Random
@@ -21,7 +22,7 @@ from tarnflow.llm.encoding import Encoder, tokenizer_file
 from tarnflow.llm.packing import Limits, fill_sequences, pack_examples
 from tarnflow.llm.token_counts import count_tokens
 from tests.llm.support import captured, documents, prose
-from tests.support import data_dir, in_order, rows_of
+from tests.support import data_dir, frame, in_order, rows_of
 
 VOCABULARY = tokenizer_file(queries.VOCABULARY)
 TOKENIZER = Tokenizer.from_file(VOCABULARY)
@@ -119,6 +120,33 @@ def test_the_heuristic_pairs_examples_whose_demands_complement_each_other():
     assert [[piece.example for piece in sequence] for sequence in sequences] == [[0, 2], [1, 3]]
 
 
+@settings(max_examples=200, deadline=None)
+@given(examples=st.lists(st.tuples(st.integers(0, 31), st.integers(1, 32)), max_size=30))
+def test_the_heuristic_equals_a_naive_packer(examples):
+    limits, expected = Limits(tokens=64, segments=4, loss_tokens=32), []
+    waiting = {number: (prompt + answer, 1, answer) for number, (prompt, answer) in enumerate(examples)}
+    while waiting:
+        room = list(limits)
+        expected.append([])
+        while fitting := [n for n in waiting if all(need <= left for need, left in zip(waiting[n], room))]:
+            best = max(fitting, key=lambda n: sum(Fraction(a * b, c * c) for a, b, c in zip(waiting[n], room, limits)))
+            room = [left - need for left, need in zip(room, waiting.pop(best))]
+            expected[-1].append(best)
+    prompts, answers = np.array(examples, np.int64).reshape(-1, 2).T
+    found = fill_sequences(prompts + answers, prompts, limits)
+    assert [[piece.example for piece in sequence] for sequence in found] == expected
+
+
+def test_an_oversized_pool_packs_the_same_in_any_row_order(spark, configure):
+    random, packed = Random(4), []
+    rows = [(n, prose(random, 9_000 if n == 20 else random.randrange(150))) for n in range(60)]
+    for ordered, batch_rows in ((rows, 10_000), (rows[::-1], 2)):
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+        examples = frame(spark, "doc_id bigint, text string", ordered)
+        packed.append(rows_of(pack_examples(examples, VOCABULARY, pool_bytes=20_000)))
+    assert packed[0] == packed[1]
+
+
 def test_packing_odd_rows(spark):
     rows = [(None, "a"), (1, None), (2, ""), *[(3, "same text")] * 200]
     pieces = pack_examples(documents(spark, rows), VOCABULARY, pool_bytes=20_000).collect()
