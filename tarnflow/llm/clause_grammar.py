@@ -1,16 +1,17 @@
 """Weighted finite-state transducers that decide how much of an attack a clause is.
 
 The lexicon turns each word of a clause into a symbol. A cascade of small transducers, composed
-into one, rewrites some symbols to `ATTACK` and multiplies their weight by what surrounds them:
-"you idiot" weighs double, "not an idiot" and "she said idiot" a fraction, and "kill" nothing until
-it has a target.
+into one, rewrites some symbols to attacks and multiplies their weight by what surrounds them:
+"you idiot" weighs more, "not an idiot" and "she said idiot" a fraction, and "kill" nothing until
+it has a target. A second cascade reads the result backwards, for speech that is attributed afterwards.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,14 +21,22 @@ from tarnflow.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SYMBOLS = WORD, INSULT, VIOLENCE, TARGET, NEGATION, REPORT, ATTACK = range(7)
+WORD, INSULT, VIOLENCE, TARGET, POSSESSIVE, PERSONAL, NEGATION, REPORT, PAUSE, QUOTE, QUOTED, ATTACK = range(12)
 
-# English cue words by the symbol that they stand for.
+# An attack's symbol is ATTACK plus the flags of its circumstances.
+FLAGS = AIMED, NEGATED, REPORTED = 1, 2, 4
+SYMBOLS = range(ATTACK + 8)
+
+# English cue words and punctuation by the symbol that they stand for. Training may add others.
 CUES = {
     VIOLENCE: "beat burn choke destroy hang hurt kill murder punch shoot stab strangle",
-    TARGET: "her him them u ya you you're your yours yourself",
+    TARGET: "him them u ya you you're yourself",
+    POSSESSIVE: "her his their your",
+    PERSONAL: "children face family father head husband kids mother neck wife",
     NEGATION: "ain't aren't didn't don't hardly isn't never nobody not wasn't won't wouldn't",
     REPORT: "alleged called claimed quoted reported reportedly said says tweeted wrote",
+    PAUSE: ", : —",
+    QUOTE: "' \" “ ”",
 }
 # English insults to start from. Training adjusts their weights and adds others.
 INSULTS = """asshole bastard bitch clown cretin disgusting dumb dumbass fool idiot idiots imbecile jerk loser losers
@@ -38,8 +47,28 @@ WORD_END = "$"
 STEM_LENGTHS = (5, 6, 7)
 THREAT = "<threat>"
 
-_CLAUSE = re.compile(r"[^.!?;\n]+")
-_WORD = re.compile(r"[^\W\d_]+(?:'(?:t|re)\b)?")
+# A target or a negation bears on so many following words.
+CUE_REACH = 4
+
+_CLAUSE = re.compile(r"""(?:[^.!?;\n]++|[!?](?=['"”]))++""")
+_TOKEN = re.compile(r"""[^\W\d_]+(?:'(?:t|re)\b)?|[,:—"“”]|(?<!\w)'|'(?!\w)""")
+
+
+class Factors(NamedTuple):
+    """The weights of the arcs that set each of the `FLAGS`."""
+
+    aimed: float = 2.0
+    negated: float = 0.1
+    reported: float = 0.25
+
+
+class Attack(NamedTuple):
+    """A match: its term or `THREAT`, its `FLAGS` and weight, and the plain words within reach `before` it."""
+
+    term: str
+    flags: int
+    weight: float
+    before: list[str]
 
 
 class Transducer(NamedTuple):
@@ -74,34 +103,46 @@ class Transducer(NamedTuple):
             yield output, weight
 
 
-def within(reach: int, cue: int, symbol: int, output: int, weight: float) -> Transducer:
-    """Rewrites `symbol` to `output` at `weight` where it comes at most `reach` words after `cue`."""
+def within(
+    reach: float, cue: int, rewrites: Mapping[int, int], weight: float = 1.0, until: Collection[int] = ()
+) -> Transducer:
+    """Rewrites symbols, at `weight`, that come at most `reach` words after `cue` with none of `until` between."""
 
-    def step(left: int, read: int) -> tuple[Hashable, int, float]:
-        following = reach if read == cue else max(0, left - 1)
-        return (following, output, weight) if left and read == symbol else (following, read, 1.0)
+    def step(left: float, read: int) -> tuple[Hashable, int, float]:
+        following = reach if read == cue else 0 if read in until else max(0, left - (read not in (PAUSE, QUOTE)))
+        return (following, rewrites[read], weight) if left and read in rewrites else (following, read, 1.0)
 
     return Transducer.of(0, step)
 
 
-def attack_grammar() -> Transducer:
-    threat = within(2, VIOLENCE, TARGET, ATTACK, 1.0)
-    target = within(4, TARGET, INSULT, ATTACK, 2.0)
-    insult = Transducer.of(0, lambda _, read: (0, ATTACK if read == INSULT else read, 1.0))
-    negation = within(4, NEGATION, ATTACK, ATTACK, 0.1)
-    reported_speech = Transducer.of(
-        False, lambda quoting, read: (quoting or read == REPORT, read, 0.25 if quoting and read == ATTACK else 1.0)
-    )
-    return reduce(Transducer.then, [threat, target, insult, negation, reported_speech])
+def attack_grammars(factors: Factors) -> tuple[Transducer, Transducer]:
+    """The cascade that reads a clause forwards, and the one that reads its output backwards."""
+
+    def setting(flag: int) -> dict[int, int]:
+        return {ATTACK + flags: ATTACK + flags + flag for flags in range(8) if not flags & flag}
+
+    forwards = [
+        within(1, POSSESSIVE, {PERSONAL: TARGET, PAUSE: TARGET}, until=[PAUSE]),
+        within(2, VIOLENCE, {TARGET: ATTACK}, until=[PAUSE]),
+        within(CUE_REACH, TARGET, {INSULT: ATTACK + AIMED}, factors.aimed),
+        Transducer.of(0, lambda _, read: (0, ATTACK if read == INSULT else read, 1.0)),
+        within(CUE_REACH, NEGATION, setting(NEGATED), factors.negated, until=[PAUSE]),
+        within(math.inf, REPORT, setting(REPORTED), factors.reported),
+    ]
+    backwards = [
+        within(3, REPORT, {QUOTE: QUOTED}, until=[QUOTE]),
+        within(math.inf, QUOTED, setting(REPORTED), factors.reported, until=[QUOTE]),
+    ]
+    return reduce(Transducer.then, forwards), reduce(Transducer.then, backwards)
 
 
 class ClauseMatcher:
     """Runs the grammar over those clauses of a text that hold an insulting term or a word of violence."""
 
-    def __init__(self, terms: Iterable[str]):
+    def __init__(self, terms: Iterable[str], factors: Factors = Factors(), more_cues: Iterable[tuple[str, int]] = ()):
         self.terms = frozenset(terms) - {THREAT}
-        self.cues = {word: symbol for symbol, words in CUES.items() for word in words.split()}
-        self.grammar = attack_grammar()
+        self.cues = dict(more_cues) | {word: symbol for symbol, words in CUES.items() for word in words.split()}
+        self.forwards, self.backwards = attack_grammars(factors)
         self.triggers = ahocorasick.Automaton()
         for term in [*self.terms, *CUES[VIOLENCE].split()]:
             self.triggers.add_word(term.removesuffix(WORD_END), True)
@@ -110,15 +151,22 @@ class ClauseMatcher:
     def attacks(self, text: str) -> Counter[str]:
         """For each term, and for `THREAT`, the summed grammar weight of the attacks made with it."""
         found: Counter[str] = Counter()
-        text = text.lower().replace("’", "'")
+        for attack in self.matches(text):
+            found[attack.term] += attack.weight
+        return found
+
+    def matches(self, text: str) -> Iterator[Attack]:
+        text = text.lower().replace("’", "'").replace("‘", "'")
         for clause in filter(self._triggered, _CLAUSE.findall(text) if self._triggered(text) else []):
-            words = _WORD.findall(clause)
+            words = [*_TOKEN.findall(clause), ","]
             insults = [self._terms_of(word) for word in words]
-            symbols = (INSULT if terms else self.cues.get(word, WORD) for word, terms in zip(words, insults))
-            for terms, (output, weight) in zip(insults, self.grammar.run(symbols)):
-                if output == ATTACK:
-                    found.update(dict.fromkeys(terms or [THREAT], weight))
-        return found
+            symbols = [INSULT if terms else self.cues.get(word, WORD) for word, terms in zip(words, insults)]
+            outputs, weights = zip(*self.forwards.run(symbols))
+            for at, (output, factor) in enumerate(reversed(list(self.backwards.run(reversed(outputs))))):
+                if output >= ATTACK:
+                    before = [words[near] for near in range(max(0, at - CUE_REACH), at) if symbols[near] == WORD]
+                    for term in insults[at] or [THREAT]:
+                        yield Attack(term, output - ATTACK, weights[at] * factor, before)
 
     def _triggered(self, text: str) -> bool:
         return next(self.triggers.iter(text), None) is not None

@@ -1,23 +1,35 @@
 """Scoring toxicity by the attacks that a weighted clause grammar finds.
 
-The grammar (`clause_grammar`) is fixed. Labelled documents teach it which further words and
-stems are insults, in any language, how much each weighs, and how a text's summed weight and its
-length turn into a probability. Scoring reads each text once and shuffles nothing.
+Labelled documents teach the grammar (`clause_grammar`), in any language: which further words and stems
+are insults and how much each weighs, which words aim or negate an insult, what the arcs weigh that
+aim, negate and report, and how a text's summed weight and its length turn into a probability.
+Scoring reads each text once and shuffles nothing.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, MapType, StringType
+from pyspark.sql.types import DataType, DoubleType
 
 from tarnflow.llm.batches import over_texts
-from tarnflow.llm.clause_grammar import INSULTS, STEM_LENGTHS, THREAT, WORD_END, ClauseMatcher
+from tarnflow.llm.clause_grammar import (
+    FLAGS,
+    INSULTS,
+    NEGATION,
+    STEM_LENGTHS,
+    TARGET,
+    THREAT,
+    WORD_END,
+    ClauseMatcher,
+    Factors,
+)
 from tarnflow.storage.scratch import materialize, scratch_scope
 from tarnflow.workers import ship_with_tasks
 
@@ -30,14 +42,18 @@ _PRIOR_CALIBRATION = (0.5, 1.5, 0.0)
 # The log-likelihood ratio that a term must reach. Among many thousand terms, chance alone seldom does.
 _SIGNIFICANT = 10.0
 
+_MATCHES = "struct<attacks: array<struct<term: string, flags: int, times: int>>, before: array<string>>"
+
 
 class ToxicityModel(NamedTuple):
     weights: dict[str, float] = _PRIOR_WEIGHTS
     calibration: tuple[float, ...] = _PRIOR_CALIBRATION
+    factors: Factors = Factors()
+    cues: tuple[tuple[str, int], ...] = ()
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, and from the text alone. A null or empty text has no attacks, and the lowest score."""
-        matcher = ClauseMatcher(self.weights)
+        matcher = ClauseMatcher(self.weights, self.factors, self.cues)
 
         def scores(texts: pa.Array) -> np.ndarray:
             decoded = texts.to_pylist()
@@ -48,7 +64,7 @@ class ToxicityModel(NamedTuple):
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """For every row, `doc_id` and its `score`. Repeated rows and null ids are kept."""
+    """For every row, `doc_id` and its `score`. Repeated rows and null ids are kept, and long texts read whole."""
     return documents.select("doc_id", model.score(F.col("text")).alias("score"))
 
 
@@ -57,17 +73,14 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel = ToxicityModel(), thr
     return documents.where(model.score(F.col("text")) < threshold)
 
 
-def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 5_000
-) -> ToxicityModel:
-    """Fits the grammar's lexicon to the documents that `labels` marks as `toxic` 0 or 1.
+def train_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
+    """Fits the grammar to the documents that `labels` marks as `toxic` 0 or 1.
 
     Other labels, and labels without a document, are ignored. Copies of a text count once, as
     toxic if any is. Unless both classes occur, the result is the untrained model.
 
     Args:
-        max_examples: The bound on the labels used, chosen by the hash of their id.
-        max_terms: The bound on the learned terms; the most significant are taken.
+        max_examples: The bound on the labels used, chosen by the hash of their id. It bounds the model too.
     """
     chosen = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
@@ -78,19 +91,27 @@ def train_toxicity(
         rate = examples.agg(F.avg("toxic")).first()[0]
         if not rate or rate == 1:
             return ToxicityModel()
-        priors = dict.fromkeys(_telling_terms(examples, rate, max_terms), 0.0) | _PRIOR_WEIGHTS
-        matcher = ClauseMatcher(priors)
-        attacks = over_texts(
-            lambda texts: [list(matcher.attacks(text).items()) for text in texts.to_pylist()],
-            MapType(StringType(), DoubleType()),
-            F.col("text"),
-        )
-        matched = examples.select(F.xxhash64("text").alias("order"), "toxic", F.length("text"), attacks)
-        rows = matched.orderBy("order").limit(max_examples).toArrow()
-    return _fit(priors, *(column.combine_chunks() for column in rows.columns[1:]))
-
-
-def _telling_terms(examples: DataFrame, rate: float, max_terms: int) -> list[str]:
+        priors = dict.fromkeys(_telling_terms(examples, rate), 0.0) | _PRIOR_WEIGHTS
+        model, cues = _fit(priors, _matched(examples, ClauseMatcher(priors)))
+        if cues:
+            model, _ = _fit(priors, _matched(examples, ClauseMatcher(priors, more_cues=cues)))
+    return model._replace(cues=cues)
+
+
+def _matched(examples: DataFrame, matcher: ClauseMatcher) -> pa.Table:
+    """For each of the bounded examples, its label and length, its distinct `attacks` and the words `before` them."""
+
+    def summary(text: str) -> tuple[list[tuple], list[str]]:
+        attacks = list(matcher.matches(text))
+        times = Counter((attack.term, attack.flags) for attack in attacks)
+        return [(*kind, n) for kind, n in times.items()], sorted({word for one in attacks for word in one.before})
+
+    found = over_texts(lambda texts: list(map(summary, texts.to_pylist())), DataType.fromDDL(_MATCHES), F.col("text"))
+    columns = F.xxhash64("text").alias("order"), "toxic", F.length("text").alias("length"), found.alias("found")
+    return examples.select(*columns).select("*", "found.*").drop("found").toArrow().sort_by("order")
+
+
+def _telling_terms(examples: DataFrame, rate: float) -> list[str]:
     """The words and stems that occur mostly in toxic examples, and more so than chance explains."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
 
@@ -108,28 +129,34 @@ def _telling_terms(examples: DataFrame, rate: float, max_terms: int) -> list[str
     clean_part = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - rate))).otherwise(0)
     ratio = F.col("n") * (share * F.log(share / rate) + clean_part)
     telling = counts.where((share > (1 + rate) / 2) & (ratio >= _SIGNIFICANT))
-    return [row.term for row in telling.orderBy(ratio.desc(), "term").limit(max_terms).collect()]
-
+    return sorted(term for (term,) in telling.select("term").collect())
 
-def _fit(priors: dict[str, float], toxic: pa.Array, lengths: pa.Array, attacks: pa.MapArray) -> ToxicityModel:
-    """Each attack makes its text toxic with a chance of its own, and EM shares the credit among a text's terms."""
-    labels, numbers = toxic.to_numpy(), {term: number for number, term in enumerate(priors)}
-    owners = np.repeat(np.arange(len(labels)), np.diff(attacks.offsets.to_numpy()))
-    terms = np.array([numbers[term] for term in attacks.keys.to_pylist()], np.int64)
-    amounts = attacks.items.to_numpy()
-    prior, exposure = np.array(list(priors.values())), np.bincount(terms, amounts, len(priors))
 
-    def evidence_of(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, weights[terms] * amounts, len(labels))
+def _fit(priors: dict[str, float], examples: pa.Table) -> tuple[ToxicityModel, tuple[tuple[str, int], ...]]:
+    """A model, and the cue words that it still lacks.
 
-    weights, background = np.full(len(priors), 0.5), 0.01
+    Each attack makes its text toxic with a chance of its own, the product of its term's weight and its
+    arcs' factors. EM shares the credit among a text's attacks, and fits terms and factors in turn.
+    """
+    labels, numbers = examples["toxic"].to_numpy(), {term: number for number, term in enumerate(priors)}
+    attacks = examples["attacks"].combine_chunks()
+    owners, (names, flags, times) = attacks.value_parent_indices().to_numpy(), attacks.flatten().flatten()
+    terms = np.array([numbers[term] for term in names.to_pylist()], np.int64)
+    flagged, prior = flags.to_numpy()[:, None] & FLAGS > 0, np.array(list(priors.values()))
+    weights, factors, background = np.full(len(priors), 0.5), np.array(Factors()), 0.01
     for _ in range(200):
-        credit = labels / -np.expm1(-background - evidence_of(weights))
-        weights = (weights * np.bincount(terms, amounts * credit[owners], len(priors)) + prior) / (exposure + 1)
+        amounts = times.to_numpy() * np.prod(factors**flagged, axis=1)
+        credit = labels / -np.expm1(-background - np.bincount(owners, weights[terms] * amounts, len(labels)))
+        earned = weights[terms] * amounts * credit[owners]
+        weights = (np.bincount(terms, earned, len(priors)) + prior) / (np.bincount(terms, amounts, len(priors)) + 1)
+        for arc, has_flag in enumerate(flagged.T):
+            exposure = weights[terms] * times.to_numpy() * np.prod(factors**flagged, axis=1) / factors[arc]
+            factors[arc] = (earned @ has_flag + Factors()[arc]) / (exposure @ has_flag + 1)
         background = max(1e-6, background * credit.mean())
     weights[weights < 0.01] = 0
 
-    signals = _signals(evidence_of(weights), lengths.to_numpy())
+    evidence = np.bincount(owners, weights[terms] * times.to_numpy() * np.prod(factors**flagged, axis=1), len(labels))
+    signals = _signals(evidence, examples["length"].to_numpy())
     calibration = np.array(_PRIOR_CALIBRATION)
     for _ in range(200):
         chances = _logistic(signals @ calibration)
@@ -137,7 +164,17 @@ def _fit(priors: dict[str, float], toxic: pa.Array, lengths: pa.Array, attacks:
         step = np.linalg.solve(signals.T * (chances * (1 - chances)) @ signals + np.eye(len(calibration)), gradient)
         calibration += step / max(1.0, 2 * np.abs(step).max())
     kept = {term: float(weight) for term, weight in zip(priors, weights) if weight or term == THREAT}
-    return ToxicityModel(kept, tuple(calibration.tolist()))
+    cues = _cues(examples["before"].combine_chunks(), labels, _logistic(signals @ calibration))
+    return ToxicityModel(kept, tuple(calibration.tolist()), Factors(*factors.tolist())), cues
+
+
+def _cues(before: pa.ListArray, labels: np.ndarray, chances: np.ndarray) -> tuple[tuple[str, int], ...]:
+    """By a score test, the words after which an attack's text is toxic far more or less often than predicted."""
+    owners, words = before.value_parent_indices().to_numpy(), before.flatten().dictionary_encode()
+    surprise = np.bincount(words.indices.to_numpy(), (labels - chances)[owners])
+    variance = np.bincount(words.indices.to_numpy(), (chances * (1 - chances))[owners]) + 1
+    found = np.flatnonzero(surprise**2 >= 2 * _SIGNIFICANT * variance)
+    return tuple(sorted((words.dictionary[n].as_py(), TARGET if surprise[n] > 0 else NEGATION) for n in found))
 
 
 def _signals(evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
