@@ -1,16 +1,15 @@
 """The main text of web pages, from the distribution of text over their lines.
 
-Stripping the markup leaves a line for each block of text and blank lines where structure was.
-Summed over a sliding window of lines, text length surges where an article begins and dives to
-zero where it ends. The lines between the two points are kept.
+Summed over a sliding window of `page_lines`, text length surges where prose begins and dives to zero
+where it ends. The first heavy stretch between such points locates the article. No name or form around
+that stretch can veto it, and the article runs on through the stretches that are laid out like it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
-from html import unescape
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -19,57 +18,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tarnflow.llm.batches import over_texts
+from tarnflow.llm.page_lines import CELLS, HEADINGS, Element, Line, block_name, page_lines
 from tarnflow.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Comments, elements that hold no prose, declarations and tags. Whatever is left open runs to the page's end.
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
-      | <[!?][^>]*+>?
-      | <(?P<closing>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
-    re.I | re.S | re.X,
-)
-
-# HTML elements by their part in the layout. All others are inline.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_LINES = frozenset("address blockquote br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary td th".split())
-_BOXES = frozenset("article body center details div dl fieldset figure header main ol section table tr ul".split())
-_FURNITURE = frozenset("aside button dialog footer form menu nav select svg".split())
-_BLOCKS = _LINES | _BOXES | _FURNITURE - {"button", "select", "svg"}
-_ARTICLES = frozenset(["article", "main"])
-_ENDED_BY_SIBLING = frozenset("dd dt li p td th tr".split())
-
-# Words by which class, id and role attributes mark the parts of a page that are not its article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
-)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none""")
-# A name such as "has-sidebar" describes the layout around the article.
-_LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+")
-
-
-class Line(NamedTuple):
-    text: str = ""
-    weight: int = 0
-    in_article: bool = False
+# English headings of reader comments.
+_COMMENTS = re.compile(r"(\d+ )?(reader )?(comments?|responses?|replies)( \(\d+\))?|leave a (comment|reply)", re.I)
+_SENTENCE_END = re.compile(r"""[.!?。]["'”’)]?\Z""")
+
+
+class Stretch(NamedTuple):
+    """The lines from `first` up to `end`, between a rise and a dive; their greatest windowed sum; their weight."""
+
+    first: int
+    end: int
+    peak: int
+    weight: int
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
     """For every row, `page_id`, `url` and the `text` of the article in its `html`.
 
     Character references are decoded, white space becomes one space, and blocks are joined by one
-    space. Null or empty HTML, and a page without main text, give an empty text. Broken markup
-    is read as far as it goes. Rows are handled on their own, so repeats and null ids are kept.
+    space. Null or empty HTML, and a page without main text, give an empty text. Broken markup is read
+    as far as it goes, and a page of any length whole. Rows are handled on their own, so repeats and
+    null ids are kept. Of two equally likely articles, the first is taken.
 
     Args:
         window: The number of lines whose text lengths are summed.
-        surge: The sum at which main text begins. Every stretch that reaches it is kept, however
-            long the others are. It is lowered on a page whose peak is below it.
+        surge: The sum that tells prose from furniture. It is lowered on a page whose peak is below it,
+            and only finds the article: short passages inside that stay.
     """
     text = over_texts(
         lambda htmls: [main_text(html, window, surge) for html in htmls.to_pylist()], StringType(), F.col("html")
@@ -78,74 +57,84 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 
 
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
-    lines = list(_lines(html, window))
-    marked = any(line.in_article and line.weight for line in lines)
-    weights = [line.weight if line.in_article or not marked else 0 for line in lines]
-    if not any(weights):
+    lines = page_lines(html, window)
+    found = stretches(lines, window)
+    if not (anchor := _anchor(lines, found, surge)):
         return ""
+    place = lines[anchor.first].block
+    acquitted = {None, *_suspects_around(place)}
+    if place.marked:
+        first, end = place.marked.first, min(len(lines), place.marked.end)
+    else:
+        eligible = [one for one in found if lines[one.first].block.suspect in acquitted]
+        first, end = _extent(lines, [one for one in eligible if one.peak >= min(surge, anchor.peak)], anchor, surge)
+    if not (place.marked and place.marked.name == "article"):
+        end = next((number for number in range(anchor.first + 1, end) if _opens_comments(lines[number])), end)
+    kept = (line for line in lines[first:end] if line.weight or not line.blanks and line.block.path == place.path)
+    return " ".join(line.text for line in kept if line.block.suspect in acquitted)
+
+
+def stretches(lines: Sequence[Line], window: int) -> list[Stretch]:
+    """The parts of a page in which the windowed sum of the weights stays above zero."""
+    places = np.cumsum([line.blanks + 1 for line in lines], dtype=np.int64)
+    weights = np.zeros(places[-1] + 2 if lines else 1, np.int64)
+    weights[places] = [line.weight for line in lines]
     # Entry i sums the lines from i - window + 1 to i, so it rises from zero at a stretch's first line.
-    sums = np.convolve([*weights, 0], np.ones(window, np.int64))
-    threshold = min(sums.max(), surge)
-    edges = np.flatnonzero(np.diff(sums > 0, prepend=False))
-    kept = []
-    for rise, dive in zip(edges[::2], edges[1::2]):
-        if sums[rise:dive].max() >= threshold:
-            kept += lines[rise : dive - window + 1]
-    return " ".join(line.text for line in kept if line.text)
+    sums = np.convolve(weights, np.ones(window, np.int64))
+    edges = np.flatnonzero(np.diff(sums > 0, prepend=False)).reshape(-1, 2)
+    bounds = np.searchsorted(places, edges - (0, window - 1)).tolist()
+    return [Stretch(*own, sums[rise:dive].max(), weights[rise:dive].sum()) for own, (rise, dive) in zip(bounds, edges)]
 
 
-class _Element(NamedTuple):
-    name: str
-    furniture: bool = False
-    in_article: bool = False
-    in_link: bool = False
+def _anchor(lines: Sequence[Line], found: Sequence[Stretch], surge: int) -> Stretch | None:
+    """Comments may outweigh an article but follow it, so the first stretch near the heaviest is taken."""
 
+    def standing(stretch: Stretch) -> int:
+        place, surges = lines[stretch.first].block, stretch.peak >= surge
+        if place.condemned:
+            return 2 * (surges and stretch.end - stretch.first > 1)
+        return 4 if place.marked else 3 if surges else int(place.suspect is None)
 
-def _lines(html: str, window: int) -> Iterator[Line]:
-    """The page without markup. Furniture leaves no text, and a line that is mostly links has little weight.
+    best = max(map(standing, found), default=0)
+    claims = {one: one.weight * lines[one.first].block.trust for one in found if standing(one) == best > 0}
+    heaviest = max(claims.values(), default=0)
+    return next((one for one, claim in claims.items() if claim >= heaviest / (3 if one.peak >= surge else 1)), None)
 
-    Outside an article each box leaves a blank line, and an article's own edge a whole window of them.
-    """
-    stack, open_count = [_Element("")], Counter()
-    parts: list[str] = []
-    linked = 0
-    for text, closing, name, attributes in _tags(html):
-        outer = stack[-1]
-        if text and not outer.furniture:
-            parts.append(unescape(text))
-            linked += len(parts[-1].strip()) if outer.in_link else 0
-        if name in _BLOCKS and parts:
-            if line := " ".join("".join(parts).split()):
-                yield Line(line, len(line) if 2 * linked < len(line) else int(outer.in_article), outer.in_article)
-            parts, linked = [], 0
-        ends_sibling = name in _ENDED_BY_SIBLING and outer.name == name
-        if open_count[name] and (closing or ends_sibling):
-            while (ended := stack.pop().name) != name:
-                open_count[ended] -= 1
-            open_count[name] -= 1
-        if name and not closing and name not in _VOID and not attributes.endswith("/"):
-            stack.append(_opened(name, attributes, stack[-1]))
-            open_count[name] += 1
-        if outer.in_article != stack[-1].in_article:
-            yield from [Line()] * window
-        elif not outer.in_article and name in _BLOCKS and name not in _LINES and not closing:
-            yield Line()
-
-
-def _tags(html: str) -> Iterator[tuple[str, bool, str, str]]:
-    """Each piece of markup as (text before it, whether it closes, name, attributes), and a last one for the end."""
-    done = 0
-    for tag in _MARKUP.finditer(html):
-        yield html[done : tag.start()], bool(tag["closing"]), (tag["name"] or "").lower(), tag["attributes"] or ""
-        done = tag.end()
-    yield html[done:], True, "body", ""
-
-
-def _opened(name: str, attributes: str, parent: _Element) -> _Element:
-    furniture = parent.furniture or name in _FURNITURE or (name == "header" and not parent.in_article)
-    if attributes and not furniture and name not in ("html", "body", "main"):
-        attributes = attributes.lower()
-        names = _LAYOUT_NAME.sub("", " ".join(_NAMES.findall(attributes)))
-        furniture = not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names)) or bool(_HIDDEN.search(attributes))
-    in_article = parent.in_article or (name in _ARTICLES and not furniture)
-    return _Element(name, furniture, in_article, parent.in_link or name == "a")
+
+def _extent(lines: Sequence[Line], prose: Sequence[Stretch], anchor: Stretch, surge: int) -> tuple[int, int]:
+    """The surge and dive points of an article that no element marks, moved out over its short first and last lines."""
+
+    def paragraphs(stretch: Stretch) -> list[int]:
+        numbers = range(stretch.first, stretch.end)
+        return [number for number in numbers if 2 * lines[number].weight >= surge] or list(numbers)
+
+    def inside(number: int, *paragraph_numbers: int) -> bool:
+        boxes = [lines[paragraph].block.box for paragraph in paragraph_numbers]
+        return any(box.first <= number < box.end if box else lines[number].block.box is None for box in boxes)
+
+    def continues(stretch: Stretch) -> bool:
+        is_alike = lines[start := paragraphs(stretch)[0]].block.path == lines[lead].block.path
+        return start < lead or is_alike or inside(start, lead) or block_name(lines[stretch.first].block) in HEADINGS
+
+    def opens(number: int) -> bool:
+        return inside(number, first) or lines[number].weight > 0 and block_name(lines[number].block) in HEADINGS
+
+    def closes(number: int) -> bool:
+        line = lines[number]
+        is_sentence = line.block.path == lines[last].block.path and bool(_SENTENCE_END.search(line.text))
+        return inside(number, lead, last) or line.weight > 0 and (is_sentence or block_name(line.block) in CELLS)
+
+    lead = paragraphs(anchor)[0]
+    first, last = paragraphs(prose[0])[0], paragraphs(next(filter(continues, reversed(prose))))[-1]
+    before, after = takewhile(opens, reversed(range(first))), takewhile(closes, range(last + 1, len(lines)))
+    return min(before, default=first), max(after, default=last) + 1
+
+
+def _opens_comments(line: Line) -> bool:
+    return bool(_COMMENTS.fullmatch(line.text)) and block_name(line.block) in HEADINGS
+
+
+def _suspects_around(element: Element) -> Iterator[Element]:
+    while element.suspect:
+        yield element.suspect
+        element = element.suspect.parent

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import html
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tarnflow.llm import queries
 from tarnflow.llm.main_text import extract_main_text, main_text
-from tests.llm.support import captured
+from tests.llm.support import captured, prose
 from tests.support import data_dir, frame, in_order, rows_of
 
 FIRST = "The river rose through the night, and by morning the lower fields were under a foot of water."
@@ -18,6 +19,8 @@ SECOND = "Farmers moved their herds to the ridge road, where they waited until t
 STORY = f"<h2>Flood</h2><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 STORY_TEXT = f"Flood {FIRST} Short. {SECOND}"
 MENU = "<div><ul>" + '<li><a href="/x">A section of the site</a></li>' * 12 + "</ul></div>"
+COMMENT = f"<div><p>A reader</p><p>{SECOND}</p></div>"
+TABLE = "<div><table><tr><td>Depth</td><td>30</td></tr></table></div>"
 
 
 def test_the_captured_pages_give_exactly_their_articles(spark):
@@ -39,12 +42,56 @@ def test_the_captured_pages_give_exactly_their_articles(spark):
         f"<ARTICLE title='a > b'>{STORY}<div class=ad>Buy</div><p hidden>x</p></ARTICLE>",
         f"<article>{STORY}<script>'</p>'</script><!-- <p>x --></article>",
         f"<article>{STORY}<script>never closed <p>{FIRST}",
+        f"{MENU}<article class='post comments-open category-social'>{STORY}</article>",
+        f"<div class=content-sidebar-wrap><main>{STORY}</main><div class=sidebar><p>{FIRST * 9}</div></div>",
+        f"<body><form action=/>{MENU}<div>{STORY}</div><form><p>{FIRST}</form></form><div>Copyright</div>",
+        f"<div>Site name</div><div class='widget blog'>{STORY}</div>",
+        f"<aside data-src=/x/><p>{FIRST}</aside><div class=ad /><div>{STORY}</div>",
+        f"{MENU}<div>{STORY}</div><div>{COMMENT * 4}</div>",
+        f"<main><article>{STORY}</article><div>{COMMENT * 4}</div></main>",
+        f"<div>{STORY}</div><div><h3>2 Responses</h3><p>{FIRST}<p>{SECOND}</div>",
     ],
 )
 def test_everything_but_the_article_goes(page):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    ("page", "ending"),
+    [
+        (f"<article>{STORY}<h2 id=related-work>Work</h2><section id=social-impact>Cost</section>", "Work Cost"),
+        (f"<article>{STORY}<p>See <a title='a hidden gem' href=x>this</a></article>", "See this"),
+        (f"{MENU}<div>{STORY}{TABLE}</div>{MENU}", "Depth 30"),
+        (f"{MENU}<div><div>{STORY}</div>{TABLE}</div><div>Copyright</div>", "Depth 30"),
+        (f"<div>{STORY}<div><div><div><p>The end</p></div></div></div></div><div>Copyright</div>", "The end"),
+        (f"<div><div><div>{STORY}</div></div></div><div><div><div><p>The end.</div></div></div>", "The end."),
+    ],
+)
+def test_short_and_oddly_named_parts_of_the_article_stay(page, ending):
+    assert main_text(page) == f"{STORY_TEXT} {ending}"
+
+
+@pytest.mark.parametrize("seed", range(50))
+def test_a_naive_line_block_scan_agrees_on_random_pages(seed):
+    def furniture() -> str:
+        return "".join(random.choices([MENU, f"<div><div><div>{prose(random, 3)}</div></div></div>"], k=3))
+
+    def section() -> str:
+        paragraphs = [f"<p>{prose(random, random.choice([3, 30]))}</p>" for _ in range(random.randrange(4))]
+        return f"<div><div><p>{prose(random, 30)}</p>{''.join(paragraphs)}</div></div>"
+
+    random = Random(seed)
+    page = furniture() + "".join(section() for _ in range(random.randint(1, 3))) + furniture()
+    unlinked = re.sub("<a .*?</a>", "", page)
+    lines = [text for _, text in re.findall("(</?(?:div|ul)>)|(?<=>)([^<]+)", unlinked)] + [""] * 3
+    kept, start = [], 0
+    for at in range(len(lines) - 2):
+        if not any(lines[at : at + 3]):
+            surges = any(sum(map(len, lines[n : n + 3])) >= 80 for n in range(start, at))
+            kept, start = kept + lines[start:at] * surges, at
+    assert main_text(page) == " ".join(filter(None, kept))
+
+
 @pytest.mark.parametrize("repeats", [1, 90, 9_000])
 def test_a_long_paragraph_leaves_the_other_sections_in(repeats):
     sections = [" ".join([SECOND] * 10), " ".join([FIRST] * repeats), SECOND]
