@@ -5,20 +5,23 @@ random lines. A vector collides with a query on a line if it falls in a window c
 query, and those that collide often enough are verified. Widening the windows stands in for
 rehashing at a larger radius, and ends once the k-th best verified vector lies within the radius.
 
-Vectors are dealt into shards and queries into blocks, both of bounded size, and a task searches
-one shard for one block. Nothing is broadcast, and copies of a vector spread like any others.
+Vectors are dealt once into shards of bounded size. A task builds a shard's index once and streams the
+queries through it in blocks. Nothing is broadcast, and copies of a vector spread like any others.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.llm.binomial import least_successes
+from tarnflow.settings import shuffle_partitions
 from tarnflow.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,8 +31,8 @@ BLOCK_ROWS = 1_024
 
 # A window reaches so many radii to either side, which best tells near vectors from the rest.
 _REACH = 1.5
-# With no more lines and pages than this, a collision count and a place on a line each fit a byte.
-_LINES, _PAGES = 192, 256
+# A collision count fits a byte. Windows end on pages, and a full shard's index takes 0.4 MB for each page.
+_LINES, _PAGES = 192, 128
 _PROBES = 16
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -56,19 +59,18 @@ def nearest_neighbours(
         risk: The greatest chance of missing any one true neighbour, so recall is at least `1 - risk`.
     """
     queries, vectors = _usable(queries), _usable(vectors)
-    shards, blocks = (max(1, math.ceil(rows.count() / n)) for rows, n in [(vectors, shard_rows), (queries, block_rows)])
+    shards = max(1, math.ceil(vectors.count() / shard_rows))
     threshold = least_successes(_LINES, math.erf(_REACH / math.sqrt(2)), risk)
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
-        place = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-        rows = rows.withColumn(own, place).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return rows.withColumn("length", F.size("embedding")).groupBy("shard", "block", "length")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _search_shard(batches, k, threshold, seed, block_rows)
 
-    cells = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(vectors, "shard", shards, "block", blocks))
-    found = cells.applyInArrow(
-        lambda block, shard: _search_shard(block, shard, k, threshold, seed),
-        "query_id bigint, vec_id bigint, score double",
-    )
+    stored = vectors.selectExpr("*", f"int(pmod(xxhash64(vec_id), {shards})) AS shard", "false AS asks")
+    asking = queries.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard", "true AS asks")
+    rows = stored.union(asking).withColumn("length", F.size("embedding"))
+    ordered = rows.repartition(max(shards, shuffle_partitions(rows.sparkSession)), "shard", "length")
+    ordered = ordered.sortWithinPartitions("shard", "length", "asks", "vec_id")
+    found = ordered.groupBy("shard", "length").applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -84,6 +86,9 @@ def _usable(rows: DataFrame) -> DataFrame:
 class CollisionIndex:
     """Vectors in sorted order along each random line, in pages of equal size.
 
+    For each page, a bit set holds the vectors on the line's earlier pages. The vectors between two pages
+    are thus the difference of two sets, which are counted 64 at a time.
+
     One more component puts all vectors on the unit sphere, where the largest inner product with a
     query is the least distance from its direction.
     """
@@ -96,12 +101,13 @@ class CollisionIndex:
         lines = np.random.default_rng(seed).standard_normal((_LINES, lifted.shape[1]))
         self.lines = lines[:, :-1]
         page_size = math.ceil(len(vectors) / _PAGES)
-        self.pages = np.empty((_LINES, len(vectors)), np.uint8)
-        page_starts = []
-        for line, pages in zip(lines, self.pages):
+        self.earlier = np.zeros((_LINES, _PAGES + 1, math.ceil(len(vectors) / 64)), np.uint64)
+        page_starts, following = [], np.arange(len(vectors)) // page_size + 1
+        for line, earlier in zip(lines, self.earlier):
             projected = lifted @ line
             order = np.argsort(projected, kind="stable")
-            pages[order] = np.arange(len(vectors)) // page_size
+            np.add.at(earlier, (following, order >> 6), np.uint64(1) << (order & 63).astype(np.uint64))
+            np.bitwise_or.accumulate(earlier, out=earlier)
             page_starts.append(projected[order[page_size::page_size]])
         self.page_starts = np.array(page_starts)
 
@@ -112,26 +118,34 @@ class CollisionIndex:
 
     def search(self, query: np.ndarray, k: int, radius: float, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions and scores of the best `k` vectors found."""
-        centres = self.lines @ (query / np.linalg.norm(query))
-        unseen, scores = allowed.copy(), np.full(len(self.vectors), -np.inf)
+        widen = self.windows(self.lines @ (query / np.linalg.norm(query)))
+        unseen, seen, scores = allowed.copy(), np.zeros(0, np.int64), np.zeros(0)
         while True:
             # No two points of the sphere are further apart than 2.
-            fresh = np.flatnonzero(unseen if radius >= 2 else unseen & self.frequent(centres, radius))
-            scores[fresh] = np.einsum("ij,j->i", self.vectors[fresh], query)
+            fresh = np.flatnonzero(unseen if radius >= 2 else unseen & (widen(radius) >= self.threshold))
             unseen[fresh] = False
-            seen = np.flatnonzero(allowed & ~unseen)
-            if (reached := self._distance(query, scores[seen], k)) <= radius:
-                best = seen[np.argsort(-scores[seen], kind="stable")[:k]]
-                return best, scores[best]
+            seen, scores = np.append(seen, fresh), np.append(scores, np.einsum("ij,j->i", self.vectors[fresh], query))
+            if (reached := self._distance(query, scores, k)) <= radius:
+                top = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(seen) > k else np.arange(len(seen))
+                best = top[np.lexsort((seen[top], -scores[top]))[:k]]
+                return seen[best], scores[best]
             radius = min(reached, 2 * radius)
 
-    def frequent(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """Which vectors lie on a page of the query's window in enough of the lines."""
-        reach = _REACH * radius
-        first = (self.page_starts < centres[:, None] - reach).sum(axis=1, dtype=np.uint8, keepdims=True)
-        last = (self.page_starts <= centres[:, None] + reach).sum(axis=1, dtype=np.uint8, keepdims=True)
-        inside = self.pages - first <= last - first  # Pages before the first wrap around to large numbers.
-        return inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= self.threshold
+    def windows(self, centres: np.ndarray) -> Callable[[float], np.ndarray]:
+        """A function that widens the windows around a query's projections and gives each vector's collisions.
+
+        Only the entries that a wider window adds are counted.
+        """
+        lines, counts = np.arange(_LINES), np.zeros(len(self.vectors), np.uint8)
+        counted = [np.uint64(0)]
+
+        def widen(radius: float) -> np.ndarray:
+            first = (self.page_starts < centres[:, None] - _REACH * radius).sum(axis=1)
+            last = (self.page_starts <= centres[:, None] + _REACH * radius).sum(axis=1)
+            counted.append(self.earlier[lines, last + 1] ^ self.earlier[lines, first])
+            return np.add(counts, _tally(counted.pop(0) ^ counted[0])[: len(counts)], out=counts)
+
+        return widen
 
     def _distance(self, query: np.ndarray, scores: np.ndarray, k: int) -> float:
         """The distance on the sphere that the k-th best score stands for."""
@@ -141,18 +155,42 @@ class CollisionIndex:
         return math.sqrt(min(4.0, max(0.0, 2 - 2 * cosine)))
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, threshold: int, seed: int) -> pa.Table:
-    if not block.num_rows or not shard.num_rows:
-        return _FOUND.empty_table()
-    (query_ids, queries), (ids, vectors) = _matrix(block), _matrix(shard)
-    index = CollisionIndex(vectors, threshold, seed)
-    radius = index.usual_radius(k)
-    places, scores = zip(*(index.search(query, k, radius, ids != own) for own, query in zip(query_ids, queries)))
-    askers = np.repeat(query_ids, [len(found) for found in places])
-    return pa.table([askers, ids[np.concatenate(places)], np.concatenate(scores)], schema=_FOUND)
-
-
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
+def _tally(sets: np.ndarray) -> np.ndarray:
+    """For each bit, the number of sets that hold it. Halves of the sets are added as binary numbers, digit by digit."""
+    digits = [sets]
+    while len(digits[0]) % 2 == 0:
+        half, carry, summed = len(digits[0]) // 2, None, []
+        for digit in digits:
+            odd, both = digit[:half] ^ digit[half:], digit[:half] & digit[half:]
+            summed.append(odd if carry is None else odd ^ carry)
+            carry = both if carry is None else both | odd & carry
+        digits = [*summed, carry]
+    bits = np.unpackbits(np.array(digits, "<u8").view(np.uint8), axis=2, bitorder="little").sum(axis=1, dtype=np.uint8)
+    return (bits * (1 << np.arange(len(digits), dtype=np.uint8))[:, None]).sum(axis=0, dtype=np.uint8)
+
+
+def _search_shard(
+    batches: Iterator[pa.RecordBatch], k: int, threshold: int, seed: int, block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """The batches bring the shard's vectors in the order of their ids, and then the queries."""
+    held, index = [], None
+    for batch in batches:
+        asking = batch.filter(batch["asks"])
+        if index is None:
+            held.append(batch.filter(pc.invert(batch["asks"])))
+            if asking.num_rows:
+                if not (shard := pa.concat_batches(held)).num_rows:
+                    return
+                ids, vectors = _matrix(shard)
+                index = CollisionIndex(vectors, threshold, seed)
+                radius = index.usual_radius(k)
+        for start in range(0, asking.num_rows, block_rows):
+            query_ids, queries = _matrix(asking.slice(start, block_rows))
+            places, scores = zip(*(index.search(query, k, radius, ids != n) for n, query in zip(query_ids, queries)))
+            askers = np.repeat(query_ids, [len(found) for found in places])
+            yield pa.record_batch([askers, ids[np.concatenate(places)], np.concatenate(scores)], schema=_FOUND)
+
+
+def _matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    values = rows["embedding"].flatten().to_numpy()
     return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(rows.num_rows, -1)

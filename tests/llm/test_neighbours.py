@@ -47,7 +47,19 @@ def test_only_a_small_share_is_verified():
     vectors = np.random.default_rng(2).standard_normal((8000, 16))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     index = CollisionIndex(vectors, threshold=158, seed=0)
-    assert index.frequent(index.lines @ vectors[0], index.usual_radius(10)).mean() < 0.05
+    assert (index.windows(index.lines @ vectors[0])(index.usual_radius(10)) >= index.threshold).mean() < 0.05
+
+
+def test_widening_windows_count_the_lines_on_which_a_vector_is_near():
+    vectors = np.random.default_rng(3).standard_normal((100, 8))
+    index = CollisionIndex(vectors := np.sign(vectors), threshold=158, seed=0)
+    projected = vectors / index.scale @ index.lines.T
+    widen = index.windows(projected[0])
+    for radius in (0.1, 0.4, 1.0):
+        # With one vector on each page, a window also takes in the last vector before it.
+        near = (np.abs(projected - projected[0]) <= 1.5 * radius).sum(axis=1)
+        extra = widen(radius) - near
+        assert extra.min() >= 0 and extra.sum() <= len(index.lines)
 
 
 def test_odd_rows(spark):
