@@ -48,7 +48,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, **settings) -
     spacing do not matter. Every passage that reaches `min_similarity` is found, however it was edited.
 
     Null, empty and one-word texts match nothing, on either side. Repeated rows give one result,
-    and a null id is reported like any other.
+    and a null id is reported like any other. A very long text is searched at every position.
 
     Args:
         settings: `min_similarity` (0.5), the Hamming `radius` (7) and the number of `blocks` (4).

@@ -52,7 +52,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     A word is removed if it lies in `window` consecutive words that a document with a smaller id
     also holds. That is judged on the input, and repeats within one document do not count. A null
     or empty text has no words. Rows that share an id are each judged, and do not precede one
-    another. A row with a null id neither loses words nor makes others lose any.
+    another. A row with a null id neither loses words nor makes others lose any. A very long text is
+    read whole, in memory proportional to it.
     """
     rows = documents.select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), F.coalesce("text", F.lit("")).alias("text")
