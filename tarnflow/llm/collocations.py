@@ -1,16 +1,19 @@
 """Mining the phrases whose words occur together far more often than their parts would by chance.
 
 The texts are read once, into an FM-index for each shard of about two million words. Phrases then grow a
-word at a time: each shard extends the intervals of the phrases that are frequent in the whole corpus,
-the counts are summed across shards, and the survivors go back to the shards that hold them. A phrase is
-counted only if it is frequent without its first word and without its last, which loses none. Neither
-texts nor indexes are shuffled, and the most common phrase costs one row per shard.
+word at a time. Each shard extends its intervals, their sizes are summed across shards under a short
+fingerprint of the phrase, and the intervals whose sum is high enough go back to be extended again. From
+three words on, a phrase is counted only if it survived without its first word and without its last.
+
+A clash of fingerprints can only raise a sum, so no frequent phrase is lost. The survivors are spelled out
+from the indexes and counted again by their words, which makes the result exact. Neither texts nor
+indexes are shuffled, and the most common phrase costs one row per shard.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -19,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarnflow.llm.batches import byte_lengths, runs, strings, utf8
 from tarnflow.llm.fm_index import BREAK, Index, Intervals
@@ -40,6 +44,10 @@ _SLICE = 1_000_000
 
 # A shard's index is stored in rows of so many symbols, so that neither Python nor the JVM copies it whole.
 _ROW_SYMBOLS = 32_768
+
+# Even in ten trillion words, other phrases add only about ten to the sum under a fingerprint of this width.
+_FINGERPRINT_BITS = 40
+
 _INTERVALS = "forward int, backward int, size int"
 _WORDS = f"array<struct<lang string, word string, {_INTERVALS}>>"
 _SHARD = f"shard bigint, part bigint, before binary, after binary, words {_WORDS}"
@@ -70,17 +78,16 @@ def mine_collocations(
     Args:
         nested_percent: A phrase goes if a longer frequent one around it has at least this share of its count.
     """
-    phrases = frequent_phrases(documents, min_count, max_words, shard_words).where("length > 1")
-    free = phrases.where(100 * F.greatest("best_left", "best_right") < nested_percent * F.col("a"))
-
-    def cut_after(k: Column) -> Column:
-        left, right = F.get("heads", k - 1), F.get("tails", k)
-        a, n, first, rest = (count.cast("decimal(19, 0)") for count in (F.col("a"), F.col("n"), left, right))
-        score = F.call_function("div", 1000 * a * n, first * rest)
-        return F.struct(score.alias("score"), k.alias("cut"), left.alias("l"), right.alias("r"))
-
-    weakest = F.array_min(F.transform(F.sequence(F.lit(1), F.col("length") - 1), cut_after))
-    return free.select("lang", "phrase", "a", "n", weakest.alias("weakest")).select("*", "weakest.*").drop("weakest")
+    phrases = frequent_phrases(documents, min_count, max_words, shard_words)
+    is_free = 100 * F.greatest("best_left", "best_right") < nested_percent * F.col("a")
+    cuts = phrases.where(is_free).where("length > 1").withColumn("cut", F.expr("explode(sequence(1, length - 1))"))
+    for count, words in {"l": "cut", "r": "cut - length"}.items():
+        parts = phrases.selectExpr("lang", "phrase AS part", f"a AS {count}")
+        cuts = cuts.withColumn("part", F.expr(f"substring_index(phrase, ' ', {words})")).join(parts, ["lang", "part"])
+    a, n, left, right = (F.col(count).cast("decimal(19, 0)") for count in "anlr")
+    score = F.call_function("div", 1000 * a * n, left * right).alias("score")
+    weakest = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score, "cut", "l", "r")).alias("weakest"))
+    return weakest.select("lang", "phrase", "a", "n", "weakest.*")
 
 
 def strongest(collocations: DataFrame, per_language: int) -> DataFrame:
@@ -107,9 +114,8 @@ def frequent_phrases(
     The result does not depend on `shard_words` or on how the input is split.
 
     Returns:
-        Also the phrase's `length` and count `a`; the language's number of words `n`; the counts of its
-        prefixes, shortest first, as `heads`, and of its suffixes, longest first, as `tails`; and the
-        highest count among its frequent extensions on each side, or 0, as `best_left` and `best_right`.
+        Also the phrase's `length` and count `a`, the language's number of words `n`, and the highest
+        count among its frequent extensions on each side, or 0, as `best_left` and `best_right`.
     """
     if min(min_count, max_words, shard_words) < 1:
         raise ValueError("the count, the length and the size of a shard must be positive")
@@ -120,56 +126,63 @@ def frequent_phrases(
     with scratch_scope(documents.sparkSession):
         shards = shards.withColumn("shard", F.col("shard") + F.spark_partition_id() * F.lit(2**32))
         shards = materialize(shards, "fm-index", large_rows=True, bucket_by="shard")
-        found = words = shards.select(F.col("shard").alias("shard"), F.inline("words"))
-        levels, key = [], ["lang", "word"]
-        while True:
-            counted = found.groupBy(*key).agg(F.sum("size").alias("a")).where(F.col("a") >= min_count)
-            described = _longer_phrases(counted, levels[-1]) if levels else _single_words(counted, words)
-            levels.append(materialize(described.withColumn("id", F.monotonically_increasing_id()), "phrases"))
-            if len(levels) == max_words or levels[-1].isEmpty():
-                break
-            surviving = found.join(levels[-1].select(*key, "id"), key).select("shard", "id", *Intervals._fields)
-            met = shards.drop("words").groupBy("shard").cogroup(surviving.groupBy("shard"))
-            found, key = materialize(met.applyInArrow(_extensions, _EXTENSIONS), "extensions"), ["prefix", "suffix"]
-        return materialize(_with_best_extensions(levels), "frequent-phrases", outlive_scope=True)
-
-
-def _single_words(counted: DataFrame, words: DataFrame) -> DataFrame:
-    totals = words.groupBy("lang").agg(F.sum("size").alias("n"))
-    unlinked = "bigint(NULL) AS prefix", "bigint(NULL) AS suffix"
-    described = "word AS phrase", "array(a) AS heads", "array(a) AS tails"
-    return counted.join(totals, "lang").selectExpr("*", *described, *unlinked)
-
-
-def _longer_phrases(counted: DataFrame, shorter: DataFrame) -> DataFrame:
-    """A phrase is known by the ids of its prefix and its suffix, and takes its words and their counts from these."""
-    prefixes = shorter.selectExpr("id AS prefix", "lang", "n", "phrase", "heads")
-    suffixes = shorter.selectExpr("id AS suffix", "word", "tails")
-    grown = {
-        "phrase": F.concat_ws(" ", "phrase", "word"),
-        "heads": F.array_append("heads", F.col("a")),
-        "tails": F.array_prepend("tails", F.col("a")),
-    }
-    return counted.join(prefixes, "prefix").join(suffixes, "suffix").withColumns(grown)
-
-
-def _with_best_extensions(levels: Sequence[DataFrame]) -> DataFrame:
-    phrases = reduce(DataFrame.unionByName, levels).withColumn("length", F.size("heads"))
-    sides = "stack(2, suffix, a, 0L, prefix, 0L, a) AS (id, best_left, best_right)"
-    extensions = phrases.where("length > 1").selectExpr("length - 1 AS length", sides)
-    names = ["best_left", "best_right"]
-    best = extensions.groupBy("length", "id").agg(*(F.max(name).alias(name) for name in names))
-    extended = phrases.join(best, ["length", "id"], "left").fillna(0, names)
-    return extended.select("lang", "phrase", "length", "a", "n", "heads", "tails", *names)
+        words = shards.select(F.col("shard").alias("shard"), F.inline("words"))
+        found = words.select("lang", F.col("word").alias("phrase"), "size")
+        if levels := list(_survivors(shards, words, min_count, max_words)):
+            found = found.union(_in_shards(shards, reduce(DataFrame.union, levels), _spelled, found.schema))
+        counts = found.groupBy("lang", "phrase").agg(F.sum("size").alias("a")).where(F.col("a") >= min_count)
+        phrases = materialize(counts.withColumn("length", F.size(F.split("phrase", " "))), "phrases")
+        totals = words.groupBy("lang").agg(F.sum("size").alias("n"))
+        return materialize(_with_best_extensions(phrases).join(totals, "lang"), "frequent-phrases", outlive_scope=True)
+
+
+def _survivors(shards: DataFrame, words: DataFrame, min_count: int, max_words: int) -> Iterator[DataFrame]:
+    """For each length from two, the shards' intervals of the phrases that may be frequent."""
+    surviving = words.select("shard", F.xxhash64("lang", "word").alias("fingerprint"), *Intervals._fields)
+    fingerprint = F.shiftrightunsigned(F.xxhash64("prefix", "suffix"), 64 - _FINGERPRINT_BITS).alias("fingerprint")
+    for length in range(2, max_words + 1):
+        longer = _in_shards(shards.drop("words"), surviving, _extensions, _EXTENSIONS)
+        longer = longer.select("shard", fingerprint, *Intervals._fields)
+        # A window both sums and selects in one shuffle, where an aggregate would have to be joined back.
+        summed = longer.withColumn("total", F.sum("size").over(Window.partitionBy("fingerprint")))
+        surviving = materialize(summed.where(F.col("total") >= min_count).drop("total"), "extensions")
+        if surviving.isEmpty():
+            return
+        yield surviving.select("shard", "forward", "size", F.lit(length).alias("length"))
+
+
+def _in_shards(shards: DataFrame, phrases: DataFrame, function: Callable, columns: StructType | str) -> DataFrame:
+    return shards.groupBy("shard").cogroup(phrases.groupBy("shard")).applyInArrow(function, columns)
+
+
+def _with_best_extensions(phrases: DataFrame) -> DataFrame:
+    suffix, prefix = "substring_index(phrase, ' ', 1 - length)", "substring_index(phrase, ' ', length - 1)"
+    sides = f"stack(2, {suffix}, a, 0L, {prefix}, 0L, a) AS (phrase, best_left, best_right)"
+    extensions, names = phrases.where("length > 1").selectExpr("lang", sides), ["best_left", "best_right"]
+    best = extensions.groupBy("lang", "phrase").agg(*(F.max(name).alias(name) for name in names))
+    return phrases.join(best, ["lang", "phrase"], "left").fillna(0, names)
 
 
 def _extensions(shard: pa.Table, phrases: pa.Table) -> pa.Table:
+    intervals = Intervals(*(phrases[name].to_numpy() for name in Intervals._fields))
+    prefixes, suffixes, longer = _index_of(shard).extend_both(intervals)
+    known = phrases["fingerprint"].to_numpy()
+    links = {"prefix": known[prefixes], "suffix": known[suffixes]}
+    return pa.table({"shard": pa.repeat(shard["shard"][0], len(prefixes)), **links, **longer._asdict()})
+
+
+def _spelled(shard: pa.Table, phrases: pa.Table) -> pa.Table:
+    vocabulary = pa.concat_arrays([shard["words"][part].values for part in np.argsort(shard["part"].to_numpy())])
+    lengths = phrases["length"].to_numpy()
+    entries = _index_of(shard).spell(phrases["forward"].to_numpy(), lengths.max()) - 1
+    words = vocabulary.field("word").take(entries[np.arange(lengths.max()) < lengths[:, None]])
+    texts = pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), words), " ")
+    return pa.table({"lang": vocabulary.field("lang").take(entries[:, 0]), "phrase": texts, "size": phrases["size"]})
+
+
+def _index_of(shard: pa.Table) -> Index:
     parts = np.argsort(shard["part"].to_numpy())
-    index = Index(*(np.concatenate([_unpacked(shard[name][part]) for part in parts]) for name in Index._fields))
-    prefixes, suffixes, longer = index.extend_both(Intervals(*(phrases[name].to_numpy() for name in Intervals._fields)))
-    ids = phrases["id"].to_numpy()
-    links = {"shard": pa.repeat(shard["shard"][0], len(prefixes)), "prefix": ids[prefixes], "suffix": ids[suffixes]}
-    return pa.table(links | longer._asdict())
+    return Index(*(np.concatenate([_unpacked(shard[name][part]) for part in parts]) for name in Index._fields))
 
 
 def _indexed_shards(batches: Iterator[pa.RecordBatch], shard_words: int, depth: int) -> Iterator[pa.RecordBatch]:

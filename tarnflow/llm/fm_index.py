@@ -45,6 +45,14 @@ class Index(NamedTuple):
         starts = np.cumsum(counts)[:-1]
         return Intervals(starts, starts, counts[1:])
 
+    def spell(self, forward: np.ndarray, length: int) -> np.ndarray:
+        """For each forward row, the first words of its rotation, by undoing one left extension after another."""
+        first_to_last, words = _stable_order(self.before.astype(np.int64)), []
+        for _ in range(length):
+            forward = first_to_last[forward]
+            words.append(self.before[forward])
+        return np.column_stack(words)
+
     def extend_left(self, phrases: Intervals) -> tuple[np.ndarray, Intervals]:
         """All phrases with one more word in front, each with the number of the phrase that it extends."""
         parents, forward, backward, size = _extend(self.before, phrases.forward, phrases.backward, phrases.size)

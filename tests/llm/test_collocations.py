@@ -62,10 +62,13 @@ def test_the_index_extends_any_chosen_phrases_as_a_scan_does(symbols, spread, ra
         scanned = [tuple(text[at : at + length]) for at in range(len(text) - length)]
         expected = Counter(phrase for phrase in scanned if phrase[:-1] in shorter and phrase[1:] in shorter)
         assert sorted(zip(phrases, intervals.size)) == sorted(expected.items())
+        assert list(map(tuple, index.spell(intervals.forward, length))) == phrases
 
 
-@pytest.mark.parametrize(("shard_words", "nested_percent"), [(150, 100), (10**6, 60)])
-def test_odd_rows_give_the_collocations_of_brute_force(spark, shard_words, nested_percent):
+@pytest.mark.parametrize(("shard_words", "nested_percent", "bits"), [(150, 100, 40), (10**6, 60, 9)])
+def test_odd_rows_give_the_collocations_of_brute_force(spark, monkeypatch, shard_words, nested_percent, bits):
+    # Narrow fingerprints clash all the time, which must not change the result.
+    monkeypatch.setattr(collocations, "_FINGERPRINT_BITS", bits)
     random = Random(shard_words)
     parts = ["a ", "A ", "b\t", "É ", "é ", "🌱 ", "～ ", "x y ", "new York city  ", ". ", ",", "\v", "\r\n"]
     langs = ["en", "en", "EN", "", "und", None]
@@ -88,8 +91,8 @@ def test_an_empty_corpus_has_no_collocations(spark):
 
 def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     a, left, right, n = 10**13 + 1, 3 * 10**13 + 3, 10**14 + 1, 3 * 10**15 + 29
-    schema = "lang string, phrase string, length int, a long, n long, heads array<long>, tails array<long>"
-    counted = frame(spark, schema, [("en", "x y", 2, a, n, [left, a], [a, right])])
+    rows = [("en", "x y", 2, a, n), ("en", "x", 1, left, n), ("en", "y", 1, right, n)]
+    counted = frame(spark, "lang string, phrase string, length int, a long, n long", rows)
     counted = counted.withColumns({"best_left": F.lit(0), "best_right": F.lit(0)})
     monkeypatch.setattr(collocations, "frequent_phrases", lambda *_: counted)
     assert rows_of(mine_collocations(counted).select("score")) == [(1000 * a * n // (left * right),)] == [(9999,)]
