@@ -7,10 +7,11 @@
 3. The bottom-k sketch of a pair's union estimates its Jaccard similarity and filters the proposals.
    The full sets then verify them, and the links give connected components.
 4. A list whose members are still in several components may hide links that step 2 passed over.
-   Those outside its largest component are compared exactly with the rest, in blocks of bounded size.
+   A lossless prefix and size filter rules out most members. Of the others, those outside the list's
+   largest component are compared exactly with the rest, in blocks of bounded size.
 
-So a group of near copies costs time in proportion to its size, and the only way to miss a link
-is an unlucky sketch, which is the stated `risk`.
+So a group of near copies, or of documents from one template, costs time in proportion to its size,
+and the only way to miss a link is an unlucky sketch, which is the stated `risk`.
 """
 
 from __future__ import annotations
@@ -59,7 +60,8 @@ def near_duplicate_groups(
 
     A null or blank text has no shingles and is linked with nothing. Repeated rows get the same
     result. Different texts under one id are each compared, and may join their groups through it.
-    A row with a null id is linked with nothing and kept, with a null component.
+    A row with a null id is linked with nothing and kept, with a null component. A very long text is
+    compared by all of its shingles, which take eight bytes each.
 
     Args:
         risk: The greatest chance that the sketches hide a link, reached at exactly `similarity`.
@@ -107,9 +109,14 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     Of rows that share both id and text, one stays. Rows with a null id all stay.
     """
     groups = near_duplicate_groups(documents, **settings)
-    dropped = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
-    rows = documents.where(F.col("doc_id").isNotNull()).join(dropped.select("doc_id"), "doc_id", "left_anti")
-    return rows.dropDuplicates(["doc_id", "text"]).unionByName(documents.where(F.col("doc_id").isNull()))
+    ids = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
+
+    def rows_with_ids(condition: str, how: str) -> DataFrame:
+        chosen = ids.where(condition).select("doc_id")
+        return documents.join(chosen, documents["doc_id"] == chosen["doc_id"], how)
+
+    repeated = rows_with_ids("kept AND repeated", "left_semi").dropDuplicates(["doc_id", "text"])
+    return rows_with_ids("NOT kept OR repeated", "left_anti").union(repeated)
 
 
 def _inverted_lists(originals: DataFrame, ratio: Fraction, shared: int) -> DataFrame:
@@ -170,6 +177,9 @@ def _hidden_links(lists: DataFrame, components: DataFrame, sets: DataFrame, rati
         .where("open")
     )
     crowds = materialize(lookup_join(members, open_lists, ["value"], "inner").drop("value").distinct(), "crowds")
+    if crowds.isEmpty():
+        return components.limit(0)
+    crowds = materialize(crowds.join(_may_link(crowds, sets, ratio), "doc_id", "left_semi"), "crowds")
 
     outside = F.col("component") != F.col("crowd")
     weight = F.col("n_shingles") + _ROW_SHINGLES
@@ -191,6 +201,28 @@ def _hidden_links(lists: DataFrame, components: DataFrame, sets: DataFrame, rati
     )
 
 
+def _may_link(crowds: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The documents that a prefix and size filter cannot keep from linking with another component.
+
+    Order the shingles by how many documents hold them. Two sets have no more in common than either
+    has from their rarest shared shingle on, which gives each a `reach` there: the largest set that it
+    could link with. Each of a linked pair lies within the other's reach at that shingle.
+    """
+    members = sets.join(crowds.select("doc_id", "component").distinct(), "doc_id")
+    size = F.size("shingles").cast("bigint").alias("size")
+    postings = members.select("doc_id", "component", size, F.explode("shingles").alias("value"))
+    several = (F.min("component") < F.max("component")).alias("several")
+    shared = postings.groupBy("value").agg(F.count("*").alias("frequency"), several).where("several")
+    from_here = F.row_number().over(Window.partitionBy("doc_id", "size").orderBy(F.desc("frequency"), F.desc("value")))
+    sizes = F.floor(from_here.cast("bigint") * (ratio.numerator + ratio.denominator) / ratio.numerator)
+    prefixes = lookup_join(postings, shared, ["value"], "inner").withColumn("reach", sizes - F.col("size"))
+    prefixes = prefixes.where(_reaches(F.col("reach"), F.col("size"), ratio)).drop("frequency", "several")
+    prefixes = materialize(prefixes, "prefixes")
+    bounds = prefixes.groupBy("value").agg(F.min("size").alias("least"), F.max("reach").alias("widest"), several)
+    meeting = lookup_join(prefixes, bounds.where("several AND least <= widest"), ["value"], "inner")
+    return meeting.where("least <= reach AND size <= widest").select("doc_id").distinct()
+
+
 def _cell_links(cell: pa.Table, ratio: Fraction) -> pa.Table:
     """The links between two blocks, or within one, reduced to at most one for each component."""
     sides = [cell.filter(pc.equal(cell["block"], cell[end])) for end in ("low", "high")]

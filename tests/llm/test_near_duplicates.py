@@ -3,6 +3,7 @@ from __future__ import annotations
 from itertools import combinations
 from random import Random
 
+from tarnflow.llm import near_duplicates
 from tarnflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import documents, prose, words
 from tests.support import in_order, rows_of
@@ -46,6 +47,22 @@ def test_crowds_chains_and_borderline_pairs_equal_brute_force(spark):
     assert rows_of(near_duplicate_groups(documents(spark, rows), block_shingles=9_000)) == brute_force(rows)
 
 
+def test_of_many_documents_from_one_template_only_the_linked_ones_reach_the_blocks(spark, monkeypatch):
+    random, compared, may_link = Random(1), [], near_duplicates._may_link
+    template, tail = words(random, 160), words(random, 14)
+    texts = [template + words(random, 40) for _ in range(400)] + [template + tail + words(random, 26) for _ in "ab"]
+
+    def recording(*arguments):
+        found = may_link(*arguments)
+        compared.extend(doc_id for (doc_id,) in found.collect())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_may_link", recording)
+    rows = list(enumerate(map(" ".join, texts)))
+    assert rows_of(near_duplicate_groups(documents(spark, rows))) == brute_force(rows)
+    assert set(compared) <= {400, 401}
+
+
 def test_dropping_keeps_one_of_each_group_and_every_column(spark):
     text, other = prose(Random(0), 40), prose(Random(1), 40)
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (None, text), (4, None), (5, None)]
