@@ -56,6 +56,19 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(corpus_pipeline.pack_sequences(spark, docs, folder))
 
 
+def test_stages_read_very_long_texts_to_the_end_and_keep_the_columns_as_given(spark, tmp_path):
+    folder, random = write_tables(spark, tmp_path, {}), Random(1)
+    bodies = [prose(random, 25_000) for _ in range(3)]
+    texts = [f"{bodies[0]}. I will kill you. You idiot", f"{bodies[1]} {ITEM}", f"{bodies[2]} token=opensesame"]
+    docs = frame(spark, "text string, doc_id bigint", [(text, n) for n, text in enumerate([*texts, bodies[2]])])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, folder).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+    assert rows_of(docs) == [(f"{bodies[2]} <SECRET>", 2)]
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder).collect()
+    assert sum(piece.length for piece in pieces) == pieces[0].doc_tokens > 25_000
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, {})).collect() == []
 
