@@ -1,13 +1,12 @@
 """Mining the phrases whose words occur together far more often than their parts would by chance.
 
 The texts are read once, into an FM-index for each shard of about two million words. Phrases then grow a
-word at a time. Each shard extends its intervals, their sizes are summed across shards under a short
-fingerprint of the phrase, and the intervals whose sum is high enough go back to be extended again. From
-three words on, a phrase is counted only if it survived without its first word and without its last.
+word at a time. Each shard extends its intervals, their sizes are summed across shards under a 64-bit
+fingerprint of the phrase, and the intervals of the frequent phrases go back to be extended again. From
+three words on, a phrase is counted only if it is frequent without its first word and without its last,
+which loses none. In the end, one shard that holds a frequent phrase spells it out from its index.
 
-A clash of fingerprints can only raise a sum, so no frequent phrase is lost. The survivors are spelled out
-from the indexes and counted again by their words, which makes the result exact. Neither texts nor
-indexes are shuffled, and the most common phrase costs one row per shard.
+Neither texts nor indexes are shuffled, and the most common phrase costs one row per shard.
 """
 
 from __future__ import annotations
@@ -45,9 +44,6 @@ _SLICE = 1_000_000
 # A shard's index is stored in rows of so many symbols, so that neither Python nor the JVM copies it whole.
 _ROW_SYMBOLS = 32_768
 
-# Even in ten trillion words, other phrases add only about ten to the sum under a fingerprint of this width.
-_FINGERPRINT_BITS = 40
-
 _INTERVALS = "forward int, backward int, size int"
 _WORDS = f"array<struct<lang string, word string, {_INTERVALS}>>"
 _SHARD = f"shard bigint, part bigint, before binary, after binary, words {_WORDS}"
@@ -111,7 +107,8 @@ def frequent_phrases(
     Reads `lang` and `text`. A-Z are lowered, words are separated by spaces and tabs, and no phrase
     crosses a line break or one of `.,;:!?`. A null language is 'und', a null or empty text has no words,
     and repeated rows count each time. A very long text is indexed whole and makes its shard larger.
-    The result does not depend on `shard_words` or on how the input is split.
+    The result does not depend on `shard_words` or on how the input is split. Phrases of several words
+    are told apart by their fingerprints; in ten billion words, one clash has a chance of about 1 in 500.
 
     Returns:
         Also the phrase's `length` and count `a`, the language's number of words `n`, and the highest
@@ -127,28 +124,28 @@ def frequent_phrases(
         shards = shards.withColumn("shard", F.col("shard") + F.spark_partition_id() * F.lit(2**32))
         shards = materialize(shards, "fm-index", large_rows=True, bucket_by="shard")
         words = shards.select(F.col("shard").alias("shard"), F.inline("words"))
-        found = words.select("lang", F.col("word").alias("phrase"), "size")
-        if levels := list(_survivors(shards, words, min_count, max_words)):
-            found = found.union(_in_shards(shards, reduce(DataFrame.union, levels), _spelled, found.schema))
-        counts = found.groupBy("lang", "phrase").agg(F.sum("size").alias("a")).where(F.col("a") >= min_count)
+        counts = words.groupBy("lang", F.col("word").alias("phrase")).agg(F.sum("size").alias("a"))
+        counts = counts.where(F.col("a") >= min_count)
+        if levels := list(_longer_phrases(shards, words, min_count, max_words)):
+            counts = counts.union(_in_shards(shards, reduce(DataFrame.union, levels), _spelled, counts.schema))
         phrases = materialize(counts.withColumn("length", F.size(F.split("phrase", " "))), "phrases")
         totals = words.groupBy("lang").agg(F.sum("size").alias("n"))
         return materialize(_with_best_extensions(phrases).join(totals, "lang"), "frequent-phrases", outlive_scope=True)
 
 
-def _survivors(shards: DataFrame, words: DataFrame, min_count: int, max_words: int) -> Iterator[DataFrame]:
-    """For each length from two, the shards' intervals of the phrases that may be frequent."""
-    surviving = words.select("shard", F.xxhash64("lang", "word").alias("fingerprint"), *Intervals._fields)
-    fingerprint = F.shiftrightunsigned(F.xxhash64("prefix", "suffix"), 64 - _FINGERPRINT_BITS).alias("fingerprint")
+def _longer_phrases(shards: DataFrame, words: DataFrame, min_count: int, max_words: int) -> Iterator[DataFrame]:
+    """For each length from two, each frequent phrase's count `a` and its row in the first shard that holds it."""
+    frequent = words.select("shard", F.xxhash64("lang", "word").alias("fingerprint"), *Intervals._fields)
+    # A window both sums and selects in one shuffle, where an aggregate would have to be joined back.
+    holders = Window.partitionBy("fingerprint")
+    summary = {"a": F.sum("size").over(holders), "is_first": F.col("shard") == F.min("shard").over(holders)}
     for length in range(2, max_words + 1):
-        longer = _in_shards(shards.drop("words"), surviving, _extensions, _EXTENSIONS)
-        longer = longer.select("shard", fingerprint, *Intervals._fields)
-        # A window both sums and selects in one shuffle, where an aggregate would have to be joined back.
-        summed = longer.withColumn("total", F.sum("size").over(Window.partitionBy("fingerprint")))
-        surviving = materialize(summed.where(F.col("total") >= min_count).drop("total"), "extensions")
-        if surviving.isEmpty():
+        longer = _in_shards(shards.drop("words"), frequent.drop(*summary), _extensions, _EXTENSIONS)
+        longer = longer.select("shard", F.xxhash64("prefix", "suffix").alias("fingerprint"), *Intervals._fields)
+        frequent = materialize(longer.withColumns(summary).where(F.col("a") >= min_count), "extensions")
+        if frequent.isEmpty():
             return
-        yield surviving.select("shard", "forward", "size", F.lit(length).alias("length"))
+        yield frequent.where("is_first").select("shard", "forward", "a", F.lit(length).alias("length"))
 
 
 def _in_shards(shards: DataFrame, phrases: DataFrame, function: Callable, columns: StructType | str) -> DataFrame:
@@ -172,12 +169,14 @@ def _extensions(shard: pa.Table, phrases: pa.Table) -> pa.Table:
 
 
 def _spelled(shard: pa.Table, phrases: pa.Table) -> pa.Table:
+    if not phrases.num_rows:
+        return pa.schema({"lang": pa.string(), "phrase": pa.string(), "a": pa.int64()}).empty_table()
     vocabulary = pa.concat_arrays([shard["words"][part].values for part in np.argsort(shard["part"].to_numpy())])
     lengths = phrases["length"].to_numpy()
     entries = _index_of(shard).spell(phrases["forward"].to_numpy(), lengths.max()) - 1
     words = vocabulary.field("word").take(entries[np.arange(lengths.max()) < lengths[:, None]])
     texts = pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), words), " ")
-    return pa.table({"lang": vocabulary.field("lang").take(entries[:, 0]), "phrase": texts, "size": phrases["size"]})
+    return pa.table({"lang": vocabulary.field("lang").take(entries[:, 0]), "phrase": texts, "a": phrases["a"]})
 
 
 def _index_of(shard: pa.Table) -> Index:
