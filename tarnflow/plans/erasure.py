@@ -35,8 +35,8 @@ def erase_groups(layers: Layers, requests: DataFrame, register: str) -> list[str
             key to a requested group will be gone by the time a stopped job is started again.
 
     Returns:
-        Superseded folders that may still hold erased rows. The job removes those that this
-        process wrote, and leaves it to their owner to delete the ones that it lists.
+        Superseded folders and unfinished loads, which may still hold erased rows. The job removes
+        what this process wrote and replaced, and leaves it to their owner to delete the ones that it lists.
     """
     dataset, log, silver, gold = layers.dataset, layers.bronze, layers.silver, layers.gold
     keys, groups = list(dataset.keys), list(dataset.group_by)
@@ -60,7 +60,7 @@ def erase_groups(layers: Layers, requests: DataFrame, register: str) -> list[str
             silver.rewrite(lambda stored: marked(stored).where("NOT _erased"))
         _rewrite_log(log, marked)
     tables = [table for table in (silver, gold) if table.exists()]
-    left = [*log.superseded(), *(folder for table in tables for folder in table.discard_replaced())]
+    left = [*log.superseded(), *log.unpublished(), *(folder for table in tables for folder in table.discard_replaced())]
     if left:
         logger.warning("%d superseded folders may still hold erased rows, such as %s", len(left), left[0])
     return left

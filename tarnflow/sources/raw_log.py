@@ -141,6 +141,11 @@ class RawLog:
         """The replaced loads and files that are still stored. Nothing reads them, and their owner may delete them."""
         return list(filter(self.files.exists, self._absolute(sorted(self.loads.published().replaced))))
 
+    def unpublished(self) -> list[str]:
+        """The folders of loads without a marker, which were abandoned or are still being written."""
+        folders, names = self.files.glob(f"{self.root}/*/*/*/{LOAD}=*"), self.loads.published().names
+        return [folder for folder in folders if folder.rpartition(f"/{LOAD}=")[2].partition(",")[0] not in names]
+
     def create(self) -> None:
         """Make the log's folder if it is missing, so that the log reads as empty."""
         self.files.make_folder(self.root)

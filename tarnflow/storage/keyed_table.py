@@ -166,9 +166,9 @@ class KeyedTable(Table):
             whole.show_folder(self._only_folder(state), state.schema, {})
             self._entry.show_query(f"SELECT {columns} FROM {catalog.identifier(whole.name)}", state.properties)
             return
-        current, shown = self.partitions(state), self._shown.version if self._shown else -1
-        buckets = int(state.properties[_BUCKETS])
-        self._ranges.ensure_partitioned(self.location, state.schema, _PARTITIONING, self.keys, buckets)
+        current, buckets = self.partitions(state), int(state.properties[_BUCKETS])
+        was_there = self._ranges.ensure_partitioned(self.location, state.schema, _PARTITIONING, self.keys, buckets)
+        shown = self._shown.version if was_there and self._shown else -1
         added = [partition for partition in current if version_of(partition.write) > shown]
         self._ranges.add_partitions(partition.values for partition in added)
         if any(partition.write == state.write for partition in added):
@@ -206,7 +206,9 @@ class KeyedTable(Table):
         return self._entry is not None and all(total <= limit for total in sizes)
 
     def _in_buckets(self, partitions: Collection[Partition]) -> DataFrame:
-        return catalog.read_table(self.spark, self.register()._ranges.name).where(_among(partitions))
+        # A partition that someone took out of the catalog would read as empty, and the merge would lose its rows.
+        self.register()._ranges.add_partitions(partition.values for partition in partitions)
+        return catalog.read_table(self.spark, self._ranges.name).where(_among(partitions))
 
     def _published(self, state: State) -> list[Partition]:
         """The stored partitions of the published writes up to a state, oldest first. Each write is listed once."""

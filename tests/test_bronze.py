@@ -122,12 +122,11 @@ def test_a_load_that_stops_before_its_marker_stays_invisible_and_a_retry_lands_i
         stop_after(patch, 0)
         ingest_to_bronze(layers.bronze, fetched, "load")
     assert rows_of(layers.bronze.read()) == rows_of(layers.bronze.failures()) == []
-    abandoned = layers.bronze.files.glob(f"{layers.bronze.root}/*/*/*/*")
     for _ in range(2):
         assert ingest_to_bronze(layers.bronze, fetched, "load") == (2, 1)
 
     # The abandoned files are not even opened, so their owner may delete them under a running query.
-    records = layers.bronze.read()
+    records, abandoned = layers.bronze.read(), layers.bronze.unpublished()
     for folder in abandoned:
         layers.bronze.files.discard(folder)
     assert len(abandoned) == 2

@@ -158,6 +158,13 @@ def test_a_write_that_was_never_published_stays_invisible(spark, table, monkeypa
     assert rows_of(reopened(table).read().where("text <> 'old'")) == [(99, "new")]
 
 
+def test_a_merge_loses_no_rows_of_a_partition_that_the_catalog_has_lost(spark, table):
+    last_stored = ", ".join(f"{name} = '{value}'" for name, value in table.partitions()[-2].values.items())
+    spark.sql(f"ALTER TABLE {table.name}__ranges DROP PARTITION ({last_stored})")
+    table.upsert(numbers(spark, 99, 100, "new"), ["text"])
+    assert spark.table(table.name).count() == 100
+
+
 def test_a_range_that_loses_all_its_rows_stays_empty(spark, table):
     snapshots = table.read(), spark.table(table.name)
     table.rewrite(lambda stored: stored.where("id = 99"))
