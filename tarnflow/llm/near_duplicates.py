@@ -109,14 +109,10 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     Of rows that share both id and text, one stays. Rows with a null id all stay.
     """
     groups = near_duplicate_groups(documents, **settings)
-    ids = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
-
-    def rows_with_ids(condition: str, how: str) -> DataFrame:
-        chosen = ids.where(condition).select("doc_id")
-        return documents.join(chosen, documents["doc_id"] == chosen["doc_id"], how)
-
-    repeated = rows_with_ids("kept AND repeated", "left_semi").dropDuplicates(["doc_id", "text"])
-    return rows_with_ids("NOT kept OR repeated", "left_anti").union(repeated)
+    dropped = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
+    # The dropped ids of a large corpus cannot be broadcast. The join's one shuffle then serves the repeats too.
+    rows = documents.where(F.col("doc_id").isNotNull()).join(dropped.select("doc_id"), "doc_id", "left_anti")
+    return documents.where(F.col("doc_id").isNull()).unionByName(rows.dropDuplicates(["doc_id", "text"]))
 
 
 def _inverted_lists(originals: DataFrame, ratio: Fraction, shared: int) -> DataFrame:
