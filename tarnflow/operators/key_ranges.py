@@ -7,7 +7,7 @@ rows is needed to split one, and a range's size does not depend on what the othe
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,9 @@ class KeyRange(NamedTuple):
         ends = sorted({*positions, self.key_to})
         return list(map(KeyRange, [self.key_from, *(end + 1 for end in ends)], ends))
 
+    def overlaps(self, other: KeyRange) -> bool:
+        return max(self.key_from, other.key_from) <= min(self.key_to, other.key_to)
+
 
 # The ranges of a table without rows. Null keys have their own, so that they disturb no others.
 UNCUT = (KeyRange(LOWEST, LOWEST), KeyRange(LOWEST + 1, HIGHEST))
@@ -71,6 +74,25 @@ def split_touched(
     }
 
 
+def runs_of(sized: Iterable[tuple[KeyRange, int]], limit: int) -> Iterator[KeyRange]:
+    """Spans of successive ranges whose sizes sum to `limit` at most. A range above it lies in no span."""
+    run, total = None, 0
+    for keys, size in sized:
+        if run and total + size > limit:
+            yield run
+            run, total = None, 0
+        if size <= limit:
+            run, total = KeyRange((run or keys).key_from, keys.key_to), total + size
+    if run:
+        yield run
+
+
+def in_ranges(keys: Sequence[str], schema: T.StructType, ranges: Iterable[KeyRange]) -> Column:
+    """Whether a row's key, which has the types of the schema, lies in one of a few ranges."""
+    position = position_sql(keys, schema)
+    return F.expr(" OR ".join(f"{position} BETWEEN {low}L AND {high}L" for low, high in ranges) or "false")
+
+
 def with_key_range(rows: DataFrame, keys: Sequence[str], ranges: Sequence[KeyRange]) -> DataFrame:
     """Add each row's `key_from` and `key_to`. A key outside the ranges, which are in order, fails the query."""
     position = F.expr(position_sql(keys, rows.schema))

@@ -21,9 +21,12 @@ MIN_SLICE_ROWS = Setting("spark.tarnflow.minSliceRows", 10_000)
 # The rows bound for one folder are dealt to so many tasks at least. Adaptive execution joins or splits them further.
 WRITERS_PER_FOLDER = Setting("spark.tarnflow.writersPerFolder", 4)
 
-# A merge is co-located while the stored rows that it touches come to no more than this for each bucket's task.
+# A co-located merge joins runs of key ranges, whose stored rows come to no more than this for each bucket's task.
 BUCKET_TASK_BYTES = Setting("spark.tarnflow.bucketTaskBytes", 512 * 1024 * 1024)
 
+# Each run adds a branch to the merge's plan. The ranges beyond so many runs are shuffled instead.
+CO_LOCATED_RUNS = Setting("spark.tarnflow.coLocatedRuns", 64)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle, and at least one per core."""

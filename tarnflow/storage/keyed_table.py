@@ -8,8 +8,8 @@ counts. The view `<name>` selects those, so that swapping the view shows a merge
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import partial
-from itertools import accumulate, chain
+from functools import partial, reduce
+from itertools import chain, islice
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +18,19 @@ from pyspark.sql import types as T
 
 from tarnflow.datasets import BUCKETS, RANGE_KEYS, schema_of
 from tarnflow.operators.columns import align_to_target, one_of, quoted
-from tarnflow.operators.key_ranges import KEY_FROM, KEY_TO, UNCUT, KeyRange, position_sql, split_touched, with_key_range
+from tarnflow.operators.key_ranges import (
+    KEY_FROM,
+    KEY_TO,
+    UNCUT,
+    KeyRange,
+    in_ranges,
+    position_sql,
+    runs_of,
+    split_touched,
+    with_key_range,
+)
 from tarnflow.operators.merge import UpdateRules, upsert
-from tarnflow.settings import BUCKET_TASK_BYTES
+from tarnflow.settings import BUCKET_TASK_BYTES, CO_LOCATED_RUNS
 from tarnflow.storage import catalog
 from tarnflow.storage.scratch import cached
 from tarnflow.storage.table import WRITE, Bookmark, State, Table, version_of
@@ -76,8 +86,9 @@ class KeyedTable(Table):
         """Merge a source with one row per key, as `operators.merge.upsert` does; False for a replay.
 
         Columns that only the source has are added to the table, and those that it lacks are null in
-        its rows. Each bucket is joined and written again by one task, so no stored row is shuffled.
-        A merge that touches too much for so few tasks is spread over the cluster instead.
+        its rows. The touched ranges form runs of bounded size, and each bucket of each run is joined and
+        written by one task, so tasks grow with the merge and no stored row is shuffled. Only a range that
+        is too large for its buckets' tasks, or that lies beyond `CO_LOCATED_RUNS`, is spread over the cluster.
         """
 
         def merged(stored: DataFrame, offered: DataFrame, co_located: bool = False) -> DataFrame:
@@ -111,14 +122,21 @@ class KeyedTable(Table):
             if current:
                 pieces = self._split(keys, current)
                 touched = [partition for partition in current if partition.keys in pieces]
-                co_located = by_bucket is not None and self._suits_bucket_tasks(touched, base)
-                stored = self._in_buckets(touched) if co_located else self._rows(self._paths(touched), state.schema)
+                runs = self._runs(touched, base) if by_bucket else {}
+                others = self._paths(sorted(set(touched).difference(*runs.values())))
             else:
-                stored, co_located = self._rows(self._folders(base), state.schema), False
-                pieces = self._split(keys.union(self._keys_of(stored, state)), current)
-            rows = (by_bucket if co_located else change)(stored.to(state.schema), offered)
-            write = partial(self._write_ranges, align_to_target(rows, state.schema), pieces, base, co_located)
-            self._publish(state, write, run_id)
+                runs, others = {}, list(self._folders(base))
+                pieces = self._split(keys.union(self._keys_of(self._rows(others, state.schema), state)), current)
+            offered = offered.withColumns({key.name: F.col(quoted(key.name)).cast(key.dataType) for key in keys.schema})
+            within, spread = partial(in_ranges, self.keys, state.schema), None
+            in_buckets = [
+                align_to_target(by_bucket(stored.to(state.schema), offered.where(within([run]))), state.schema)
+                for run, stored in self._in_buckets(runs).items()
+            ]
+            if others or not runs:
+                rows = change(self._rows(others, state.schema), offered.where(~within(runs)))
+                spread = align_to_target(rows, state.schema)
+            self._publish(state, partial(self._write_ranges, spread, in_buckets, pieces, base), run_id)
         return True
 
     def partitions(self, state: State | None = None) -> list[Partition]:
@@ -157,7 +175,7 @@ class KeyedTable(Table):
     def _write(self, rows: DataFrame, folder: str, base: State) -> None:
         current = self.partitions(base)
         untouched = {partition.keys: [partition.keys] for partition in current}
-        self._write_ranges(rows, untouched | self._split(self._keys_of(rows, base), current), base, False, folder)
+        self._write_ranges(rows, [], untouched | self._split(self._keys_of(rows, base), current), base, folder)
 
     def _show(self, state: State) -> None:
         columns = ", ".join(map(quoted, state.visible.names))
@@ -184,31 +202,45 @@ class KeyedTable(Table):
         return {whole: [whole] for whole in UNCUT} | split_touched(keys, UNCUT, self.range_keys, close=True)
 
     def _write_ranges(
-        self, rows: DataFrame, pieces: Mapping[KeyRange, list[KeyRange]], base: State, co_located: bool, folder: str
+        self,
+        spread: DataFrame | None,
+        in_buckets: Sequence[DataFrame],
+        pieces: Mapping[KeyRange, list[KeyRange]],
+        base: State,
+        folder: str,
     ) -> None:
+        """Write rows in one job. Only those that are `spread` over any tasks are shuffled to their files."""
         ranges, buckets = sorted(chain(*pieces.values())), int(base.properties[_BUCKETS])
         if not ranges:
             return
-        placed = with_key_range(rows, self.keys, ranges)
-        if not co_located:
+        parts = [with_key_range(reduce(DataFrame.union, in_buckets), self.keys, ranges)] if in_buckets else []
+        if spread is not None:
             bucket = F.pmod(F.hash(*map(quoted, self.keys)), F.lit(buckets))
-            placed = placed.withColumn("_bucket", bucket).hint("rebalance", KEY_FROM, "_bucket").drop("_bucket")
+            dealt = with_key_range(spread, self.keys, ranges).withColumn("_bucket", bucket)
+            parts.append(dealt.hint("rebalance", KEY_FROM, "_bucket").drop("_bucket"))
+        placed = reduce(DataFrame.union, parts)
         writer = placed.write.partitionBy(KEY_FROM, KEY_TO).bucketBy(buckets, *self.keys).sortBy(*self.keys)
         catalog.save_bucketed(self.spark, writer, folder)
         # A range that has lost all its rows must still replace its old partition.
         for keys in ranges:
             self.files.make_folder(f"{folder}/{Partition(keys, '').subfolder}")
 
-    def _suits_bucket_tasks(self, touched: Collection[Partition], state: State) -> bool:
-        """Spark knows of buckets only through the catalog, and reads each with a single task."""
+    def _runs(self, touched: Sequence[Partition], state: State) -> dict[KeyRange, list[Partition]]:
+        """Spark knows of buckets only through the catalog, and a scan reads each with a single task."""
+        if self._entry is None:
+            return {}
         limit = int(state.properties[_BUCKETS]) * BUCKET_TASK_BYTES.of(self.spark)
-        sizes = accumulate(map(self.files.size, self._paths(touched)))
-        return self._entry is not None and all(total <= limit for total in sizes)
+        sized = zip((partition.keys for partition in touched), map(self.files.size, self._paths(touched)))
+        runs = islice(runs_of(sized, limit), CO_LOCATED_RUNS.of(self.spark))
+        return {run: [partition for partition in touched if run.overlaps(partition.keys)] for run in runs}
 
-    def _in_buckets(self, partitions: Collection[Partition]) -> DataFrame:
+    def _in_buckets(self, runs: Mapping[KeyRange, list[Partition]]) -> dict[KeyRange, DataFrame]:
+        if not runs:
+            return {}
         # A partition that someone took out of the catalog would read as empty, and the merge would lose its rows.
-        self.register()._ranges.add_partitions(partition.values for partition in partitions)
-        return catalog.read_table(self.spark, self._ranges.name).where(_among(partitions))
+        self.register()._ranges.add_partitions(partition.values for partition in chain(*runs.values()))
+        stored = catalog.read_table(self.spark, self._ranges.name)
+        return {run: stored.where(_among(partitions)) for run, partitions in runs.items()}
 
     def _published(self, state: State) -> list[Partition]:
         """The stored partitions of the published writes up to a state, oldest first. Each write is listed once."""

@@ -13,10 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnflow import KeyedTable
-from tarnflow.operators.key_ranges import HIGHEST, LOWEST
+from tarnflow.operators.key_ranges import HIGHEST, LOWEST, KeyRange, runs_of
 from tarnflow.plans.medallion import taking_turns
 from tarnflow.queries import silver, silver_sql
-from tarnflow.settings import BUCKET_TASK_BYTES
+from tarnflow.settings import BUCKET_TASK_BYTES, CO_LOCATED_RUNS
 from tarnflow.storage import files, keyed_table
 from tarnflow.storage.table import WriteConflictError
 from tarnflow.streaming.batches import start_batches
@@ -88,7 +88,7 @@ def test_doubling_the_table_adds_ranges_but_no_bytes_to_a_batch_of_recent_ids(sp
     assert ranges[0] < ranges[1]
 
 
-@pytest.mark.parametrize(("key_type", "task_bytes"), [("bigint", 10**9), ("string", 0)])
+@pytest.mark.parametrize(("key_type", "task_bytes"), [("bigint", 10**9), ("string", 0), ("string", 2000)])
 def test_successive_merges_equal_a_model_and_keep_the_ranges_whole(spark, tmp_path, configure, key_type, task_bytes):
     configure({BUCKET_TASK_BYTES.name: task_bytes})
     random, convert = Random(5), str if key_type == "string" else int
@@ -106,18 +106,24 @@ def test_successive_merges_equal_a_model_and_keep_the_ranges_whole(spark, tmp_pa
     assert all(left.key_to + 1 == right.key_from for left, right in pairwise(ranges))
 
 
-def test_with_broadcasts_off_only_the_source_is_shuffled(spark, table, configure, written):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    for _ in range(2):
-        reopened(table).upsert(numbers(spark, 90, 110, "new"), ["text"])
-    lines = final_plan(written[-1]).splitlines()
+def assert_no_stored_row_is_shuffled(rows) -> int:
+    """Returns the number of scans."""
+    lines = final_plan(rows).splitlines()
     depths = [re.search(r"[A-Za-z*]", line).start() if line else 0 for line in lines]
     scans = [number for number, line in enumerate(lines) if "FileScan" in line]
-    assert len(scans) == 2 and any("Exchange" in line for line in lines)
+    assert any("Exchange" in line for line in lines)
     for scan in scans:
         above = [lines[number] for number in range(scan) if depths[number] < min(depths[number + 1 : scan + 1])]
         assert "Bucketed: true" in lines[scan]
         assert not any("Exchange" in line for line in above)
+    return len(scans)
+
+
+def test_with_broadcasts_off_only_the_source_is_shuffled(spark, table, configure, written):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    for _ in range(2):
+        reopened(table).upsert(numbers(spark, 90, 110, "new"), ["text"])
+    assert assert_no_stored_row_is_shuffled(written[-1]) == 2
     assert len(table.read().inputFiles()) <= 2 * 2 * len(table.partitions())
     assert table.read().where("text = 'new'").count() == 20
 
@@ -129,6 +135,34 @@ def test_a_merge_too_large_for_the_buckets_tasks_is_spread(spark, table, configu
     assert rows_of(spark.table(table.name).where("id = 7")) == [(7, "new")]
 
 
+def test_runs_hold_successive_ranges_within_the_limit_and_pass_over_no_large_one():
+    sized = [(KeyRange(10 * n, 10 * n + 5), size) for n, size in enumerate([4, 6, 1, 11, 0, 10, 3])]
+    assert list(runs_of(sized, 10)) == [(0, 15), (20, 25), (40, 55), (60, 65)]
+    assert list(runs_of([], 10)) == []
+
+
+def range_sizes(table: KeyedTable) -> list[int]:
+    return sorted(table.files.size(f"{table.location}/write_id={p.write}/{p.subfolder}") for p in table.partitions())
+
+
+def test_a_larger_merge_gets_more_tasks_and_still_shuffles_no_stored_row(spark, table, configure, written):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, BUCKET_TASK_BYTES.name: range_sizes(table)[-1] // 2 + 1})
+    table.upsert(numbers(spark, 0, 100, "new"), ["text"])
+    assert assert_no_stored_row_is_shuffled(written[-1]) > 2 and len(written) == 1
+    assert len({re.search(r"part-([0-9]+)", path)[1] for path in table.read().inputFiles()}) > 2
+    assert rows_of(spark.table(table.name)) == in_order((n, "new") for n in range(100))
+
+
+@pytest.mark.parametrize("runs", [1, 64])
+def test_only_a_hot_range_and_those_beyond_the_last_run_are_spread(spark, tmp_path, configure, written, runs):
+    hot = spark.range(3000).selectExpr("50L AS id", "md5(string(id)) AS text")
+    table = new_table(spark, tmp_path).create_from(numbers(spark, 0, 100).union(hot))
+    configure({BUCKET_TASK_BYTES.name: range_sizes(table)[-2] // 2 + 1, CO_LOCATED_RUNS.name: runs})
+    table.upsert(numbers(spark, 0, 110, "new").withColumn("id", F.col("id").cast("int")), ["text"])
+    assert ["Bucketed: true" in physical_plan(rows) for rows in written[-2:]] == [True, False]
+    assert rows_of(spark.table(table.name)) == in_order((n, "new") for n in [*range(110), *[50] * 3000])
+
+
 def test_sql_by_name_prunes_partitions_and_has_statistics(spark, table, tmp_path, configure):
     configure({"spark.sql.cbo.enabled": True})
     table.upsert(numbers(spark, 100, 101, "new"), ["text"])
