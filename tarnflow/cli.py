@@ -21,6 +21,7 @@ from tarnflow.functions.search import array_literal
 from tarnflow.functions.text import is_blank
 from tarnflow.plans import bronze, compaction, gold, silver
 from tarnflow.plans.erasure import erase_groups
+from tarnflow.plans.gold_deltas import advance_gold
 from tarnflow.plans.lake import Lake, LakeDefinition, run_feeds
 from tarnflow.plans.medallion import DEFAULT_DATABASE, Layers, gold_table, run_layers, silver_table
 from tarnflow.queries import audits, history, medallion, steps, streams
@@ -32,6 +33,7 @@ from tarnflow.sources.api import api_source
 from tarnflow.sources.raw_log import DayRange, RawLog
 from tarnflow.storage.scratch import scratch_scope
 from tarnflow.storage.table import Table
+from tarnflow.streaming.runs import run_increment
 from tarnflow.streaming.silver import incremental_silver
 
 Options = argparse.Namespace
@@ -69,6 +71,8 @@ def count(spark: SparkSession, options: Options) -> None:
     arguments = _silver(spark, options), _gold(spark, options), _dataset(options), options.at
     if options.mode == "incremental":
         gold.incremental_gold(*arguments)
+    elif options.mode == "delta":
+        advance_gold(*arguments, options.on_empty)
     elif options.mode == "rebuild":
         gold.rebuild_gold(*arguments, options.on_empty)
     else:
@@ -84,8 +88,11 @@ def gate(spark: SparkSession, options: Options) -> DataFrame:
 
 def run(spark: SparkSession, options: Options) -> DataFrame:
     """Ingest, merge and count in order. Give the same --run-id to restart a run that stopped."""
-    responses = _responses(spark, options)
-    return run_layers(_layers(spark, options), responses, options.at, options.run_id, options.strict, options.on_empty)
+    layers, responses = _layers(spark, options), _responses(spark, options)
+    settings = options.at, options.run_id, options.strict, options.on_empty
+    if options.bookmark:
+        return run_increment(layers, responses, options.bookmark, *settings)
+    return run_layers(layers, responses, *settings)
 
 
 def feeds(spark: SparkSession, options: Options) -> DataFrame:
@@ -227,8 +234,9 @@ def _parser() -> argparse.ArgumentParser:
         jobs[job].add_argument("--on-empty", choices=["skip", "fail"], default="skip", help="if silver has no rows")
     for job in (backfill, compact):
         jobs[job].add_argument("--days", nargs=2, type=date.fromisoformat, required=True, metavar=("FIRST", "LAST"))
-    jobs[merge].add_argument("--bookmark", help="a folder in which to remember the files that have been merged")
-    jobs[count].add_argument("--mode", choices=["upsert", "incremental", "rebuild"], default="upsert")
+    for job in (merge, run):
+        jobs[job].add_argument("--bookmark", help="a folder in which to remember the files that have been merged")
+    jobs[count].add_argument("--mode", choices=["upsert", "incremental", "delta", "rebuild"], default="upsert")
     jobs[gate].add_argument("--mode", choices=["warn", "fail"], default="warn")
     jobs[feeds].add_argument("--definition", type=Path, required=True, help="a JSON file of the feeds and their report")
     jobs[feeds].add_argument("--delivery", nargs=2, action="append", default=[], metavar=("FEED", "PARQUET"))

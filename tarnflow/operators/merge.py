@@ -89,13 +89,13 @@ def upsert(
         stored = target.join(offers.hint("merge"), list(keys), "left")
     else:
         stored = lookup_join(target, offers, keys, nulls_match=nulls_match)
-    new = _unmatched(source, target, keys, nulls_match, co_located)
+    new = unmatched(source, target, keys, nulls_match, co_located)
     return stored.selectExpr(*map(new_value, target.columns)).unionByName(new)
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target plus the source rows whose key it lacks. No stored row changes or is shuffled."""
-    return target.unionByName(_unmatched(align_to_target(source, target.schema), target, keys))
+    return target.unionByName(unmatched(align_to_target(source, target.schema), target, keys))
 
 
 def repeated_keys(source: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
@@ -104,13 +104,10 @@ def repeated_keys(source: DataFrame, keys: Sequence[str], nulls_match: bool = Fa
     return matchable.groupBy(*keys).agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
 
 
-def _compare(names: Sequence[str], operator: str) -> str:
-    return f"struct({', '.join(map(incoming, names))}) {operator} struct({', '.join(map(quoted, names))})"
-
-
-def _unmatched(
+def unmatched(
     source: DataFrame, target: DataFrame, keys: Sequence[str], nulls_match: bool = False, co_located: bool = False
 ) -> DataFrame:
+    """The source rows whose key the target lacks. Only the target's key columns are read."""
     # An anti join may be pushed below the source's aggregate, which would then be computed twice.
     stored_keys = target.selectExpr(*map(quoted, keys)).distinct().selectExpr("*", "true AS _stored")
     if nulls_match:
@@ -118,3 +115,7 @@ def _unmatched(
     else:
         joined = source.join(stored_keys.hint("merge") if co_located else stored_keys, list(keys), "left")
     return joined.where("_stored IS NULL").drop("_stored")
+
+
+def _compare(names: Sequence[str], operator: str) -> str:
+    return f"struct({', '.join(map(incoming, names))}) {operator} struct({', '.join(map(quoted, names))})"

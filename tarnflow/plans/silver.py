@@ -12,7 +12,7 @@ from tarnflow.datasets import UPDATED_AT, Dataset
 from tarnflow.operators.aggregates import dedup_by_key
 from tarnflow.operators.columns import add_audit_timestamp, all_present
 from tarnflow.operators.history import SEEN_AT, dated, initial_versions, merge_versions
-from tarnflow.operators.merge import if_not_older, insert_missing
+from tarnflow.operators.merge import if_not_older
 from tarnflow.sources.raw_log import DayRange, RawLog
 from tarnflow.storage.keyed_table import KeyedTable
 from tarnflow.storage.table import Table
@@ -77,9 +77,7 @@ def backfill(log: RawLog, silver: KeyedTable, days: DayRange, at: datetime) -> N
     dataset = log.dataset
     records = log.read(days).where(all_present(dataset.keys))
     source = add_audit_timestamp(latest_records(records, dataset), UPDATED_AT, at)
-    silver.ensure(dataset.silver_schema).merge(
-        source, lambda stored, offered: insert_missing(stored, offered.to(stored.schema), dataset.keys)
-    )
+    silver.ensure(dataset.silver_schema).insert_missing(source)
 
 
 def merge_history(history: Table, silver: Table, records: DataFrame, dataset: Dataset) -> None:

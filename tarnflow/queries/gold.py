@@ -7,9 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.datasets import POSTS
+from tarnflow.functions.clock import utc
 from tarnflow.operators.columns import no_rows
 from tarnflow.plans import gold, reports
-from tarnflow.queries.inputs import CLOCK, Workspace, load, load_posts
+from tarnflow.plans.gold_deltas import advance_gold
+from tarnflow.plans.silver import merge_records
+from tarnflow.queries.inputs import CLOCK, MIDWAY, Workspace, load, load_posts
+from tarnflow.sources.captures import LANDED_AT, deliveries
 from tarnflow.sources.raw_log import DayRange
 from tarnflow.storage import catalog
 
@@ -54,6 +58,17 @@ def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def gold_from_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored silver table once, then follow two merges by the key ranges that they rewrote."""
+    layers = Workspace(spark, data_dir).layers
+    table = layers.silver.create_from(load(spark, data_dir, "silver_stored"))
+    advance_gold(table, layers.gold, POSTS, CLOCK)
+    for hour, batch in enumerate(deliveries(load_posts(spark, data_dir), LANDED_AT, [MIDWAY]), 1):
+        merge_records(table, batch, POSTS, at := utc(2024, 3, 1, hour))
+        advance_gold(table, layers.gold, POSTS, at)
+    return layers.gold_rows()
+
+
 def gold_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored gold table by fresh counts. Returns no rows if empty silver prevented it."""
     workspace = Workspace(spark, data_dir)

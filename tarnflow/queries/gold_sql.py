@@ -3,11 +3,14 @@
 from tarnflow.queries.shared_sql import (
     CLOCK,
     FIRST_SIGHTINGS,
+    MIDWAY,
     POSTS,
     SIGHTINGS,
     STEPS,
     greatest_per,
+    latest_per_post,
     merge_gold,
+    merge_silver,
     posts_per_user,
 )
 
@@ -21,6 +24,20 @@ WITH touched AS (
 SELECT * FROM {merge_gold("gold_stored", "touched")}
 """
 
+# These merges only add posts, so a count dates from the first refresh that found it.
+COUNTS_AFTER_TWO_MERGES = f"""
+WITH batched AS (SELECT *, coalesce(landed_at < {MIDWAY}, false) AS early FROM {POSTS}),
+one AS {merge_silver("silver_stored", latest_per_post("(FROM batched WHERE early)"))},
+two AS {merge_silver("one", latest_per_post("(FROM batched WHERE NOT early)"))},
+refreshes AS (
+    SELECT *, 0 AS number FROM {posts_per_user("silver_stored")}
+    UNION ALL SELECT *, 1 FROM {posts_per_user("one")}
+    UNION ALL SELECT *, 2 FROM {posts_per_user("two")}
+)
+SELECT user_id, post_count, {CLOCK} + to_hours(number) AS calculated_at FROM refreshes
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY post_count DESC, number) = 1
+"""
+
 REBUILT_GOLD = f"SELECT *, {CLOCK} AS calculated_at FROM {posts_per_user('silver_stored')}"
 
 TOP_AUTHORS = f"""

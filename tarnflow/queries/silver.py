@@ -52,6 +52,14 @@ def silver_selective_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().withColumn("written_by", written_by())
 
 
+def silver_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What silver now holds for each post asked about, read from the key ranges of those posts; null if nothing."""
+    table = Workspace(spark, data_dir).layers.silver.create_from(load(spark, data_dir, "silver_stored"))
+    asked = load(spark, data_dir, "audit_lookups").select("lookup_id", F.col("post_id").alias("id"))
+    answers = asked.join(table.read_around(asked), "id", "left")
+    return answers.select("lookup_id", "id", "user_id", "title", "updated_at")
+
+
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole record per post, whichever, with the number of `copies` that it stands for."""
     records = load_posts(spark, data_dir).select("id", "user_id", "title", "body", STAMP)

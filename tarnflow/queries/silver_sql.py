@@ -47,6 +47,11 @@ two AS {_after_batch("one", 2)}
 SELECT * FROM {_after_batch("two", 3)}
 """
 
+PRESENT_ANSWERS = """
+SELECT lookup_id, post_id AS id, s.user_id, title, updated_at
+FROM audit_lookups LEFT JOIN silver_stored s ON post_id = s.id
+"""
+
 ONE_RECORD_PER_POST = f"""
 WITH counted AS (SELECT *, count(*) OVER (PARTITION BY id) AS copies FROM {POSTS})
 SELECT id, user_id, title, body, _ingestion_time, copies

@@ -8,7 +8,9 @@ counts. The view `<name>` selects those, so that swapping the view shows a merge
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
+from hashlib import sha256
 from itertools import chain, islice
 from typing import NamedTuple, Self
 
@@ -29,7 +31,7 @@ from tarnflow.operators.key_ranges import (
     split_touched,
     with_key_range,
 )
-from tarnflow.operators.merge import UpdateRules, upsert
+from tarnflow.operators.merge import UpdateRules, unmatched, upsert
 from tarnflow.settings import BUCKET_TASK_BYTES, CO_LOCATED_RUNS
 from tarnflow.storage import catalog
 from tarnflow.storage.scratch import cached
@@ -52,6 +54,13 @@ class Partition(NamedTuple):
         return {WRITE: self.write, **self.keys._asdict()}
 
 
+class Rewritten(NamedTuple):
+    """The rows of the same key ranges `before` and `after` some merges."""
+
+    before: DataFrame
+    after: DataFrame
+
+
 class KeyedTable(Table):
     """A `Table` whose rows are placed by their `keys`, which need not be unique and may be null.
 
@@ -97,6 +106,14 @@ class KeyedTable(Table):
 
         return self.merge(source, merged, bookmark, run_id, source.schema, partial(merged, co_located=True))
 
+    def insert_missing(self, source: DataFrame) -> None:
+        """Add the rows whose keys the table lacks, from a source with one row per key.
+
+        Of a range that holds all the keys offered to it, only the key columns are read, and nothing is written.
+        """
+        with cached(source) as offered:
+            self.upsert(unmatched(offered, self.read_around(offered), self.keys), [])
+
     def merge(
         self,
         source: DataFrame,
@@ -139,6 +156,27 @@ class KeyedTable(Table):
             self._publish(state, partial(self._write_ranges, spread, in_buckets, pieces, base), run_id)
         return True
 
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows of the ranges into which the keys of some other rows fall: all that a join with those can match."""
+        state = self.state()
+        if not (current := self.partitions(state)):
+            return self.read(state)
+        touched = self._split(self._keys_of(keys, state), current)
+        return self._rows(self._paths([partition for partition in current if partition.keys in touched]), state.visible)
+
+    def mark(self, state: State) -> str:
+        """A short text by which a job that has read a state can later ask what was `rewritten_since`."""
+        return f"{state.version}-{sha256(repr(self.partitions(state)).encode()).hexdigest()}"
+
+    def rewritten_since(self, mark: str, state: State) -> Rewritten | None:
+        """The ranges in which a state differs from a marked one; None if the latter's partitions are not all stored."""
+        marked = replace(state, version=version_of(mark))
+        before, after = set(self.partitions(marked)), set(self.partitions(state))
+        replaced, added = self._paths(sorted(before - after)), self._paths(sorted(after - before))
+        if not before or self.mark(marked) != mark or not all(map(self.files.exists, replaced)):
+            return None
+        return Rewritten(self._rows(replaced, state.visible), self._rows(added, state.visible))
+
     def partitions(self, state: State | None = None) -> list[Partition]:
         """The newest partition of each range, in the order of the keys. A table has none until its first write."""
         state = state or self.state()

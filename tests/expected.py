@@ -29,6 +29,7 @@ EXACT_QUERIES = [
     (bronze.bronze_thinning, bronze_sql.THINNED_SIGHTINGS),
     (silver.bronze_to_silver, silver_sql.SILVER_FROM_LINES),
     (silver.incremental_silver, silver_sql.SILVER_BY_INCREMENTS),
+    (silver.silver_key_lookup, silver_sql.PRESENT_ANSWERS),
     (silver.dedup_by_key, silver_sql.ONE_RECORD_PER_POST),
     (silver.upsert_sequenced, silver_sql.SEQUENCED_SILVER),
     (silver.upsert_source_check, silver_sql.AMBIGUOUS_KEYS),
@@ -39,6 +40,7 @@ EXACT_QUERIES = [
     (silver.silver_rollback, silver_sql.ROLLBACK_REPAIRS),
     (gold.silver_to_gold, gold_sql.MERGED_GOLD),
     (gold.incremental_gold, gold_sql.GOLD_FOR_TOUCHED_USERS),
+    (gold.gold_from_deltas, gold_sql.COUNTS_AFTER_TWO_MERGES),
     (gold.gold_full_rebuild, gold_sql.REBUILT_GOLD),
     (gold.sql_over_views, gold_sql.TOP_AUTHORS),
     (gold.gold_daily_snapshots, gold_sql.DAILY_SNAPSHOTS),

@@ -76,6 +76,22 @@ def test_a_one_key_batch_neither_reads_nor_writes_the_other_ranges(spark, table,
     assert rows_of(spark.table(table.name)) == rows_of(reopened(table).read_by_name()) == expected
 
 
+def test_a_lookup_opens_only_the_ranges_of_its_keys(spark, table, tmp_path):
+    asked = frame(spark, "id int, text int", [(0, 1), (99, 1), (99, 1), (None, 1), (500, 1)])
+    wanted = [p.subfolder for p in table.partitions() if any(p.keys.overlaps(KeyRange(n, n)) for n in (0, 99))]
+    assert spoil_files(tmp_path, unless="|".join(wanted))
+    assert rows_of(table.read_around(asked).join(asked, "id", "left_semi")) == [(0, "old"), (99, "old")]
+    assert rows_of(table.read_around(asked.limit(0))) == []
+
+
+def test_inserting_missing_keys_rewrites_no_range_that_has_all_of_its_own(spark, table):
+    before = set(table.read().inputFiles())
+    for _ in range(2):
+        table.insert_missing(numbers(spark, 0, 103, "new"))
+    assert before < set(table.read().inputFiles())
+    assert rows_of(reopened(table).read_by_name()) == in_order((n, "old" if n < 100 else "new") for n in range(103))
+
+
 def test_doubling_the_table_adds_ranges_but_no_bytes_to_a_batch_of_recent_ids(spark, tmp_path):
     costs, ranges = [], []
     for oldest in (2000, 0):
