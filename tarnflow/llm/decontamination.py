@@ -2,7 +2,8 @@
 
 1. Text becomes shingles: pairs of consecutive words, in lower case and without punctuation.
 2. Every shingle of every document is looked up among the items' rarer shingles. A document is a
-   suspect for an item unless it falls short even when it is granted all the commoner ones.
+   suspect for an item unless it falls short even when it is granted all the commoner ones. This takes
+   one pass over the corpus, however large the benchmark; see `index_join`.
 3. A sweep over each suspect gives the exact weighted-shingle similarity of every item-sized passage.
 4. Equally similar passages are ranked by 64-bit SimHash fingerprints of windows at every position.
    Multi-index hashing (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing",
@@ -17,25 +18,28 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnflow.llm.index_join import index_join
 from tarnflow.operators.joins import lookup_join
 from tarnflow.storage.scratch import materialize, scratch_scope
 
 # Window sizes in shingles. At one less than a power of two, the majority is the top bit of a count.
 WINDOW_SIZES = (1, 3, 7, 15, 31)
 
-# An index is broadcast in parts of about so many narrow rows, some 100 MB, and each takes one pass over the texts.
+# A broadcast holds about so many narrow rows at most, some 100 MB.
 BROADCAST_ROWS = 1_000_000
 
 _DOCUMENT = ["doc_id", "version"]
 _PAIR = [*_DOCUMENT, "item"]
 
+_LookUp = Callable[[DataFrame], DataFrame]
+
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """One row for each `doc_id` and `item_id` such that the document holds the benchmark item.
@@ -89,10 +93,10 @@ def _matches(
         items = benchmark.select("text").distinct().select(F.xxhash64("text").alias("item"), _shingles("text"))
         items = materialize(items, "items").withColumn("length", F.size("shingles")).where(F.col("length") > 0)
         weights = materialize(_weights(items, min_similarity), "weights")
-        parts = list(_parts(weights, "item"))
-        suspects = reduce(DataFrame.union, (materialize(_suspects(rows, p, min_similarity), "suspects") for p in parts))
+        among_rarer = index_join(weights.where(~F.col("common")), "shingle", BROADCAST_ROWS)
+        suspects = materialize(_suspects(rows, among_rarer, min_similarity), "suspects")
         texts = materialize(_by_document(rows, suspects, "left_semi").distinct(), "texts")
-        steps = reduce(DataFrame.union, (materialize(_steps(texts, part, suspects), "steps") for part in parts))
+        steps = materialize(_steps(texts, index_join(weights, "shingle", BROADCAST_ROWS), suspects), "steps")
         if rank_ties:
             steps = steps.unionByName(_candidates(texts, items, radius, blocks), allowMissingColumns=True)
         scored = _similarities(steps)
@@ -131,17 +135,17 @@ def _weights(items: DataFrame, min_similarity: float) -> DataFrame:
     return weights.withColumn("granted", F.sum(F.when(F.col("common"), F.col("weight")).otherwise(0)).over(item))
 
 
-def _suspects(rows: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
+def _suspects(rows: DataFrame, with_weights: _LookUp, min_similarity: float) -> DataFrame:
     """The pairs of document and item that may match, since no passage holds more than its whole document."""
     shingles = rows.select(*_DOCUMENT, F.explode(F.array_distinct(_shingles("text"))).alias("shingle"))
-    hits = shingles.join(weights.where(~F.col("common")), "shingle")
+    hits = with_weights(shingles)
     at_most = (F.sum("weight") + F.max("granted")) / F.max("total")
     return hits.groupBy(*_PAIR).agg(at_most.alias("at_most")).where(F.col("at_most") >= min_similarity).select(*_PAIR)
 
 
-def _steps(texts: DataFrame, weights: DataFrame, suspects: DataFrame) -> DataFrame:
+def _steps(texts: DataFrame, with_weights: _LookUp, suspects: DataFrame) -> DataFrame:
     """For a passage that slides over a suspect, each `start` at which it has a `gain` or a shingle `in_place`."""
-    hits = texts.select(*_DOCUMENT, F.posexplode(_shingles("text")).alias("at", "shingle")).join(weights, "shingle")
+    hits = with_weights(texts.select(*_DOCUMENT, F.posexplode(_shingles("text")).alias("at", "shingle")))
     same = [F.col(f"hits.{name}").eqNullSafe(F.col(f"suspects.{name}")) for name in _PAIR]
     hits = hits.alias("hits").join(suspects.alias("suspects"), same, "left_semi")
     hits = hits.withColumn("before", F.lag("at").over(Window.partitionBy(*_PAIR, "shingle").orderBy("at")))
