@@ -156,13 +156,14 @@ class KeyedTable(Table):
             self._publish(state, partial(self._write_ranges, spread, in_buckets, pieces, base), run_id)
         return True
 
-    def read_around(self, keys: DataFrame) -> DataFrame:
-        """The rows of the ranges into which the keys of some other rows fall: all that a join with those can match."""
+    def read_around(self, keys: DataFrame, hidden: bool = False) -> DataFrame:
+        """Like `read`, but only the ranges that the keys of some rows fall into: all that a join with those needs."""
         state = self.state()
         if not (current := self.partitions(state)):
-            return self.read(state)
+            return self.read(state, hidden=hidden)
         touched = self._split(self._keys_of(keys, state), current)
-        return self._rows(self._paths([partition for partition in current if partition.keys in touched]), state.visible)
+        paths = self._paths([partition for partition in current if partition.keys in touched])
+        return self._rows(paths, state.schema if hidden else state.visible)
 
     def mark(self, state: State) -> str:
         """A short text by which a job that has read a state can later ask what was `rewritten_since`."""

@@ -56,7 +56,7 @@ class ChangeFeed:
         placed = records.where(all_present([*keys, LANDED_AT]))
         arrivals = placed.select(*keys, LANDED_AT, F.struct(*self.dataset.ranking).alias("record"))
         # A stored state has no landing time, which places it before all of its key's arrivals.
-        stored = self._state.read().join(arrivals.select(*keys).distinct(), keys, "left_semi")
+        stored = self._state.read_around(arrivals).join(arrivals.select(*keys).distinct(), keys, "left_semi")
         timeline = Timeline.of(
             arrivals.unionByName(materialize(stored, "change-states"), allowMissingColumns=True),
             keys,

@@ -20,10 +20,9 @@ from tarnflow.operators.columns import add_audit_timestamp, all_present, fields_
 from tarnflow.operators.history import SEEN_AT, dated, first_and_last, state_columns
 from tarnflow.operators.joins import lookup_join
 from tarnflow.operators.merge import UpdateRules, always, if_earlier, if_not_older
-from tarnflow.plans.gold import gold_counts, in_groups
+from tarnflow.plans.gold_deltas import advance_gold
 from tarnflow.sources.raw_log import RawLog
 from tarnflow.storage.keyed_table import KeyedTable
-from tarnflow.storage.scratch import materialize
 from tarnflow.storage.table import HIDDEN, Table
 from tarnflow.streaming.batches import Batch, start_batches
 
@@ -66,7 +65,7 @@ def incremental_silver(
         return latest.select(*dataset.silver_schema.names, *copies)
 
     def newer_than_stored(records: DataFrame) -> DataFrame:
-        stored = silver.read(hidden=True).to(schema)
+        stored = silver.read_around(records, hidden=True).to(schema)
         known = stored.groupBy(*dataset.keys).agg(greatest_row(*recency).alias("_known"))
         latest = dedup_by_key(records, dataset.keys, dataset.recency)
         offered = F.struct(*(F.col(name).alias(kept) for name, kept in zip(dataset.recency, recency)))
@@ -121,8 +120,8 @@ def maintain_layers(
     """Carry arriving records through silver into gold's counts.
 
     A key keeps the fixed columns of its first arrival and the content of its last. After each
-    merge, the groups that its keys were or are in are recounted from silver, never added to, so a
-    replayed batch cannot count a key twice.
+    merge, gold takes up what the rewritten key ranges gained or lost; see `advance_gold`. It knows
+    which state of silver it has counted, so a replayed batch cannot count a key twice.
 
     Args:
         arrival: The columns of `records` that give their order of arrival.
@@ -146,20 +145,11 @@ def maintain_layers(
             F.col("last")["place"].alias(LAST_ARRIVAL),
         )
 
-    def recount(batch: Batch, before: DataFrame | None) -> None:
-        def counts(stored: DataFrame) -> DataFrame:
-            if before is None:
-                return gold_counts(silver.read(), dataset, now())
-            left = before.join(batch.rows.select(*dataset.keys), list(dataset.keys), "left_semi")
-            touched = left.select(*dataset.group_by).union(batch.rows.select(*dataset.group_by))
-            touched = materialize(touched.distinct(), "groups")
-            fresh = gold_counts(in_groups(silver.read(), touched, dataset), dataset, now())
-            return in_groups(stored, touched, dataset, "left_anti").unionByName(fresh)
-
-        gold.rewrite(counts, batch.bookmark)
+    def advance() -> None:
+        advance_gold(silver, gold, dataset, now())
 
     gold.ensure(dataset.gold_schema)
-    return _start_merging(records, summarise, silver, dataset, rules, checkpoint, every, recount, [gold])
+    return _start_merging(records, summarise, silver, dataset, rules, checkpoint, every, advance, [gold])
 
 
 def _start_merging(
@@ -170,16 +160,15 @@ def _start_merging(
     rules: UpdateRules,
     checkpoint: str,
     every: str | None,
-    afterwards: Callable[[Batch, DataFrame | None], None] | None = None,
+    afterwards: Callable[[], None] | None = None,
     also_written: Sequence[Table] = (),
 ) -> StreamingQuery:
-    """`afterwards` gets the table's rows from before the batch, or None where a replay has lost them."""
+    """`afterwards` also follows a replayed merge, since the stop may have come between the two."""
 
     def merge(batch: Batch) -> None:
-        before = table.state()
-        is_new = table.upsert(summarise(batch.rows), rules, batch.bookmark)
+        table.upsert(summarise(batch.rows), rules, batch.bookmark)
         if afterwards:
-            afterwards(batch, table.read(before) if is_new else None)
+            afterwards()
 
     table.ensure(summarise(records).schema)
     return start_batches(records, checkpoint, merge, every, [table, *also_written])
