@@ -63,7 +63,7 @@ _SHAPES = np.frombuffer(
     re.sub(rb"[0-9]", b"0", re.sub(rb"[A-Z]", b"A", re.sub(rb"[a-z\x80-\xff]", b"a", bytes(range(256))))), np.uint8
 )
 # The features of a token, as (property, place of the word that has it). See `_Tokens.properties`.
-_TEMPLATES = ((0, 0), (1, -1), (1, 0), (1, 1), (2, -2), (2, -1), (2, 0), (2, 1))
+_TEMPLATES = ((0, 0), (1, -1), (1, 0), (1, 1), (2, -3), (2, -2), (2, -1), (2, 0), (2, 1))
 _UNKNOWN, _EDGE, _RESERVED = 0, 1, 2
 
 

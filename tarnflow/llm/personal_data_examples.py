@@ -12,7 +12,7 @@ from tarnflow.llm.spans import Span
 
 # In these forms 0 stands for a digit, X for a capital, x for a word, Xx for a capitalised word and MONTH for a month.
 FORMS = {
-    "person": ["Xx Xx", "Xx X. Xx", "Xx Xx-Xx"],
+    "person": ["Xx", "Xx Xx", "Xx Xx", "Xx X. Xx", "Xx Xx-Xx", "X'Xx", "XxXx"],
     "address": ["00 Xx Street", "000 Xx Avenue", "0 Xx Road", "0000 Xx Xx Lane", "00 Xx St", "000 Xx Boulevard"],
     "birth_date": ["00/00/0000", "0000-00-00", "00.00.0000", "00 MONTH 0000", "MONTH 0, 0000"],
     "national_id": ["000-00-0000", "XX000000X"],
@@ -20,19 +20,21 @@ FORMS = {
     "written_email": ["x [at] x [dot] com", "x.x [at] x [dot] org", "x(at)x.com", "x[at]x[dot]net"],
 }
 CONTEXTS = {
-    "person": ["Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "my name is {}", "Name: {}", "signed by {}", "Dear {}"],
+    "person": ["Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "my name is {}", "Name: {}", "signed by {}"],
     "address": ["lives at {}", "Address: {}", "ship to {}", "{}"],
-    "birth_date": ["born on {}", "born {}", "DOB: {}", "date of birth {}"],
+    "birth_date": ["born on {}", "born {}", "DOB: {}", "date of birth {}", "date of birth is {}"],
     "national_id": ["SSN: {}", "passport number {}", "{}"],
     "local_phone": ["call {}", "Tel: {}", "phone {}", "{}"],
     "written_email": ["write to {}", "{}"],
 }
+# Names have the most forms and cues and the least telling shapes, so they get more of the examples.
+_KINDS = [*FORMS, *["person"] * 3]
 # Forms and phrases that look like personal data and are none.
 DECOYS = """0.0.; version 0.0.0; in 0000; 00%; $00.00; on 00/00/0000; 0000-00-00; 00 MONTH 0000; x0x00x000; page 00;
 0000000000000000; 00.000.00.000; x.00@x0.x.x; x=0x00x; XXXX0XX00; x###; x&&&; |; 000 x; 0000 x; 00 Xx; https://x.x/x;
 Xx Xx; Xx Xx Xx; Xx Xx Xx Xx Xx Xx Xx Xx Xx Xx Xx Xx; XX XX XX XX; Xx. Xx. Xx; x. Xx Xx.; x. X. Xx; X. Xx; Xx, Xx 0.0.;
 is Xx Xx; is XX! XX!; by Xx Xx; at Xx; at Xx Xx Xx; to Xx Xx; on Xx; of Xx; born in Xx; the name of; a call to;
-the street""".replace("\n", " ").split("; ")
+the street; Dear Xx Xx; A Look At The Xx Of Xx""".replace("\n", " ").split("; ")
 _MONTHS = "January February March April May June July August September October November December".split()
 _COMMON_WORDS = "the of and to a in is that it for as with was on be by at this are from or my number".split()
 _PLACEHOLDER = re.compile(r"MONTH|Xx|X|(?<![a-z])x(?![a-z])|0")
@@ -46,16 +48,15 @@ def labelled_examples(spark: SparkSession, count: int = 3_000, seed: int = 0) ->
 
 
 def _example(random: Random, with_data: bool) -> tuple[str, list[Span]]:
-    before, after = _filler(random), _filler(random)
+    before, after, ending = _filler(random), _filler(random), random.choice(["", "", ".", ","])
     if not with_data:
         decoy = random.choice([_filled(random, random.choice(DECOYS)), _noise(random)])
-        return f"{before} {decoy} {after}".strip(), []
-    kind = random.choice(list(FORMS))
+        return f"{before} {decoy}{ending} {after}".strip(), []
+    kind = random.choice(_KINDS)
     opening = f"{before} {random.choice(CONTEXTS[kind]).removesuffix('{}')}".lstrip()
     value = _filled(random, random.choice(FORMS[kind]))
-    ending = random.choice(["", "", ".", ","])
-    if not ending:
-        after = f"{random.choice(_COMMON_WORDS)} {after}" if kind == "person" else after
+    if not ending and kind == "person":
+        after = f"{random.choice([random.choice(_COMMON_WORDS), _filled(random, 'x')])} {after}"
     return f"{opening}{value}{ending} {after}".rstrip(), [Span(kind, len(opening), len(opening) + len(value))]
 
 

@@ -67,6 +67,34 @@ def test_held_out_spans_are_found_exactly(spark, tagger):
     assert len(predicted & labelled) >= 0.95 * max(len(predicted), len(labelled))
 
 
+# Written by hand rather than by the generator of the training examples. Brackets mark the personal data.
+SENTENCES = [
+    "The scan was reviewed by Dr. [Smith] on the following morning.",
+    "We thank Mrs. [Abernathy] for the flowers.",
+    "Yesterday Mr. [O'Neill] resigned from the board.",
+    "Hello, my name is [Priya Raman] and I teach chemistry.",
+    "Ms. [Lindqvist] explained why the ferry was late.",
+    "The lease was signed by [Tobias Wren] last spring.",
+    "Prof. [McAllister] wrote the preface.",
+    "The tenant lives at [42 Juniper Street] with two cats.",
+    "The patient was born on [14 March 1987] in a small town.",
+    "Her date of birth is [03/11/1990].",
+    "Please call [555-010-4477] before noon.",
+    "Dear Hiring Manager, I am writing about the vacancy.",
+    "The Pacific Ocean borders New Zealand.",
+    "Release 2.4.1 came out on 12 June 2020.",
+    "Our Sales Team meets in Room 12 every Monday.",
+]
+
+
+def test_sentences_written_by_hand(spark, tagger):
+    texts = [re.sub(r"[][]", "", sentence) for sentence in SENTENCES]
+    for number, spans in find_personal_data(documents(spark, enumerate(texts)), tagger).collect():
+        for _, start, end in reversed(spans):
+            texts[number] = f"{texts[number][:start]}[{texts[number][start:end]}]{texts[number][end:]}"
+    assert [text for text in texts if text not in SENTENCES] == []
+
+
 def test_viterbi_equals_trying_every_labelling():
     random, lengths = np.random.default_rng(0), np.array([3, 0, 1, 5, 5, 2])
     model = Crf(random.standard_normal((8, 3)), random.standard_normal((3, 3)))
