@@ -41,6 +41,16 @@ def test_the_stages_one_by_one(cli, tmp_path):
     assert all(passed for *_, passed in cli("gate", "silver gold", "--mode", "fail"))
 
 
+def test_runs_with_a_bookmark_and_counts_by_delta(cli, tmp_path):
+    bookmark = ["--bookmark", str(tmp_path / "bookmark")]
+    (first,) = cli("run", "bronze silver gold", *served(tmp_path, [post(7, 1)]), *bookmark)
+    cli("ingest", "bronze", *served(tmp_path, [post(8, 2)]))
+    cli("merge", "bronze silver", *bookmark)
+    cli("count", "silver gold", "--mode", "delta", "--at", "2024-02-01T00:00:00")
+    assert cli("sql", "silver gold", "SELECT * FROM {db}.posts_analytics") == [first, (8, 1, utc(2024, 2, 1))]
+    assert first[:2] == (7, 1)
+
+
 def test_the_maintenance_commands(spark, cli, tmp_path):
     for post_id in (1, 2):
         responses(spark, utc(2024, 1, 5), [post(7, post_id)]).write.parquet(stored := str(tmp_path / f"{post_id}"))
