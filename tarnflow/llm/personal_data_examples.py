@@ -14,7 +14,7 @@ from tarnflow.llm.spans import Span
 FORMS = {
     "person": ["Xx", "Xx Xx", "Xx Xx", "Xx X. Xx", "Xx Xx-Xx", "X'Xx", "XxXx"],
     "address": ["00 Xx Street", "000 Xx Avenue", "0 Xx Road", "0000 Xx Xx Lane", "00 Xx St", "000 Xx Boulevard"],
-    "birth_date": ["00/00/0000", "0000-00-00", "00.00.0000", "00 MONTH 0000", "MONTH 0, 0000"],
+    "birth_date": ["00/00/0000", "0000-00-00", "00.00.0000", *["00 MONTH 0000", "MONTH 0, 0000"] * 3],
     "national_id": ["000-00-0000", "XX000000X"],
     "local_phone": ["(000) 000-0000", "000-000-0000", "000.000.0000", "0000 000 0000"],
     "written_email": ["x [at] x [dot] com", "x.x [at] x [dot] org", "x(at)x.com", "x[at]x[dot]net"],
@@ -27,8 +27,8 @@ CONTEXTS = {
     "local_phone": ["call {}", "Tel: {}", "phone {}", "{}"],
     "written_email": ["write to {}", "{}"],
 }
-# Names have the most forms and cues and the least telling shapes, so they get more of the examples.
-_KINDS = [*FORMS, *["person"] * 3]
+# Only their cues tell names and birth dates from harmless words and dates, so these get more of the examples.
+_KINDS = [*FORMS, *["person"] * 3, *["birth_date"] * 2]
 # Forms and phrases that look like personal data and are none.
 DECOYS = """0.0.; version 0.0.0; in 0000; 00%; $00.00; on 00/00/0000; 0000-00-00; 00 MONTH 0000; x0x00x000; page 00;
 0000000000000000; 00.000.00.000; x.00@x0.x.x; x=0x00x; XXXX0XX00; x###; x&&&; |; 000 x; 0000 x; 00 Xx; https://x.x/x;
@@ -50,7 +50,8 @@ def labelled_examples(spark: SparkSession, count: int = 3_000, seed: int = 0) ->
 def _example(random: Random, with_data: bool) -> tuple[str, list[Span]]:
     before, after, ending = _filler(random), _filler(random), random.choice(["", "", ".", ","])
     if not with_data:
-        decoy = random.choice([_filled(random, random.choice(DECOYS)), _noise(random)])
+        any_day = f"x on {random.choice(FORMS['birth_date'])}"
+        decoy = random.choice([_filled(random, random.choice([*DECOYS, *[any_day] * 8])), _noise(random)])
         return f"{before} {decoy}{ending} {after}".strip(), []
     kind = random.choice(_KINDS)
     opening = f"{before} {random.choice(CONTEXTS[kind]).removesuffix('{}')}".lstrip()
