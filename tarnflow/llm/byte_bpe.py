@@ -31,18 +31,21 @@ from tarnflow.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The pattern whose matches, the pieces, are encoded separately.
+# The usual pattern whose matches, the pieces, are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A piece starts at each space that follows anything but white space, whatever else lies around it.
+# Under it, a piece starts at each space that follows anything but white space, whatever else lies around it.
 _WORD_START, _LAST_WORD_START = re.compile(r"(?<=\S) |\Z"), re.compile(r"(?s)(?:.*\S(?= ))?")
 _REMEMBERED_PAIRS = 1 << 18
 
 
 class PrefixCoder:
-    """The encoder for one file of ranks. Bytes are handled as Latin-1 text, which the automaton reads."""
+    """The encoder for one file of ranks. Bytes are handled as Latin-1 text, which the automaton reads.
 
-    def __init__(self, rank_file: bytes):
+    Another pattern than the usual one may join or look across any space, so it is always matched on whole texts.
+    """
+
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         tokens = sorted(ranks, key=ranks.get)
         if sorted(ranks.values()) != list(range(len(ranks))) or sum(len(token) == 1 for token in tokens) < 256:
@@ -60,8 +63,15 @@ class PrefixCoder:
         self._longest = max(self._sizes)
         self._fits = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
         # Python's engines follow other Unicode versions than tiktoken does. This one has the same letters and digits.
-        self._splitter = Split(Regex(SPLIT_PATTERN), "isolated")
-        self.words = WordCache(lambda words: pa.array([self.ids(self.table(word)) for word in words.to_pylist()], IDS))
+        self._splitter, self._parts_words = Split(Regex(pattern), "isolated"), pattern == SPLIT_PATTERN
+        self.words = WordCache(lambda words: pa.array(map(self._ids_of, words.to_pylist()), IDS))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. A word or piece that has been met lately is not encoded again."""
+        if self._parts_words:
+            return self.words.encode(texts)
+        pieces = [[piece for piece, _ in self._splitter.pre_tokenize_str(text)] for text in texts.to_pylist()]
+        return self.words.encode_split(pa.array(pieces, pa.list_(pa.string())))
 
     def table(self, text: str) -> list[int]:
         """For each byte, the last token in the encoding of its piece up to there."""
@@ -77,7 +87,9 @@ class PrefixCoder:
 
     def edited(self, text: str, table: list[int], start: int, end: int, replacement: str) -> list[int]:
         """The table after replacing `text[start:end]`. Only the changed pieces are encoded, from the change on."""
-        low, high = _LAST_WORD_START.match(text, 0, start).end(), _WORD_START.search(text, end + 1).start()
+        low, high = 0, len(text)
+        if self._parts_words:
+            low, high = _LAST_WORD_START.match(text, 0, start).end(), _WORD_START.search(text, end + 1).start()
         first, change = len(text[:low].encode()), len(text[:start].encode())
         old_pieces = self._pieces(text[low:high])
         bounds = list(accumulate(map(len, old_pieces), initial=first))
@@ -90,6 +102,10 @@ class PrefixCoder:
             result += unchanged.get(piece) or self._extended(prefix, piece)
         return result + table[bounds[-1] :]
 
+    def _ids_of(self, word: str) -> list[int]:
+        """A piece is not split again, since a pattern may match it differently without its neighbours."""
+        return self.ids(self.table(word) if self._parts_words else self._extended([], word.encode().decode("latin-1")))
+
     def _extended(self, table: list[int], piece: str) -> list[int]:
         """Continues the table of a piece's first bytes to its end."""
         fits, sizes, known = self._fits, self._sizes, len(table)
@@ -127,7 +143,9 @@ class PrefixCoder:
         return [piece.encode().decode("latin-1") for piece, _ in self._splitter.pre_tokenize_str(text)]
 
 
-def encode_documents(documents: DataFrame, ranks_path: str, decoded: bool = False) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, ranks_path: str, decoded: bool = False, pattern: str = SPLIT_PATTERN
+) -> DataFrame:
     """For every row, `doc_id` and the text's `ids`. No special token is added or recognised.
 
     A null or empty text has no ids. Repeated rows and null ids are kept. Time and memory are
@@ -136,11 +154,13 @@ def encode_documents(documents: DataFrame, ranks_path: str, decoded: bool = Fals
     Args:
         ranks_path: A file with a line for each token: its bytes in base 64, and its rank.
         decoded: Also decode the ids again in the same task, into a column of that name.
+        pattern: The vocabulary's split pattern, as the `tokenizers` library reads it. What lies between
+            two matches is a piece too, so no byte is ever lost.
     """
-    coder = _shared_coder(documents.sparkSession, ranks_path)
+    coder = _shared_coder(documents.sparkSession, ranks_path, pattern)
 
     def encode(rows: pa.RecordBatch) -> list[pa.Array]:
-        ids = coder().words.encode(rows["text"])
+        ids = coder().encode(rows["text"])
         return [rows["doc_id"], ids, *([joined(ids, coder().token_bytes)] if decoded else [])]
 
     return map_slices(_texts(documents), encode, "doc_id bigint, ids array<int>" + ", decoded binary" * decoded)
@@ -163,19 +183,23 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return map_slices(rows, decode, "doc_id bigint, decoded binary")
 
 
-def prefix_tables(documents: DataFrame, ranks_path: str) -> DataFrame:
+def prefix_tables(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Like `encode_documents`, with the `text` and its table of `last_tokens`, to be stored and edited later."""
     empty = documents.select("doc_id", F.col("text").alias("whole"), F.lit("").alias("text"))
-    return append_text(empty.withColumn("last_tokens", F.lit([]).cast("array<int>")), ranks_path, F.col("whole"))
+    empty = empty.withColumn("last_tokens", F.lit([]).cast("array<int>"))
+    return append_text(empty, ranks_path, F.col("whole"), pattern)
 
 
-def edit_text(tables: DataFrame, ranks_path: str, start: Column, end: Column, replacement: Column) -> DataFrame:
+def edit_text(
+    tables: DataFrame, ranks_path: str, start: Column, end: Column, replacement: Column, pattern: str = SPLIT_PATTERN
+) -> DataFrame:
     """The `prefix_tables` of the texts after their code points from `start` up to `end` were replaced.
 
     The result equals encoding the new texts afresh. Bounds are clipped to the text, a null one
-    means its end, an `end` before `start` inserts, and a null replacement is empty.
+    means its end, an `end` before `start` inserts, and a null replacement is empty. The ranks and
+    the pattern must be those that the tables were made with.
     """
-    coder = _shared_coder(tables.sparkSession, ranks_path)
+    coder = _shared_coder(tables.sparkSession, ranks_path, pattern)
 
     def edit(rows: pa.RecordBatch) -> list[Sequence]:
         edits = list(zip(*(column.to_pylist() for column in rows.columns[1:])))
@@ -191,14 +215,14 @@ def edit_text(tables: DataFrame, ranks_path: str, start: Column, end: Column, re
     return map_slices(rows, edit, "doc_id bigint, text string, last_tokens array<int>, ids array<int>")
 
 
-def append_text(tables: DataFrame, ranks_path: str, suffix: Column) -> DataFrame:
+def append_text(tables: DataFrame, ranks_path: str, suffix: Column, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """The `prefix_tables` of the texts with a suffix added. A word that it continues is not encoded again."""
-    return edit_text(tables, ranks_path, F.length("text"), F.length("text"), suffix)
+    return edit_text(tables, ranks_path, F.length("text"), F.length("text"), suffix, pattern)
 
 
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def _shared_coder(spark: SparkSession, ranks_path: str) -> Callable[[], PrefixCoder]:
-    return per_worker(spark, PrefixCoder, Path(ranks_path).read_bytes())
+def _shared_coder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Callable[[], PrefixCoder]:
+    return per_worker(spark, PrefixCoder, Path(ranks_path).read_bytes(), pattern)

@@ -34,9 +34,16 @@ class WordCache:
         cuts = word_starts(data)
         cuts[offsets] = True
         starts = np.flatnonzero(cuts)
-        words = strings(data, starts).dictionary_encode()
+        return self._joined(strings(data, starts), np.searchsorted(starts, offsets))
+
+    def encode_split(self, texts: pa.ListArray) -> pa.ListArray:
+        """Like `encode`, for texts that the caller has cut into words of its own."""
+        return self._joined(texts.values, texts.offsets.to_numpy())
+
+    def _joined(self, words: pa.Array, first_words: np.ndarray) -> pa.ListArray:
+        words = words.dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(starts, offsets)), ids.values)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes > _CACHE_BYTES:

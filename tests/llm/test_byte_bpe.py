@@ -22,11 +22,18 @@ from tests.support import data_dir, frame, in_order, physical_plan, rows_of
 RANKS = tokenizer_file(queries.RANKS)
 TEXTS = st.lists(st.sampled_from(ODD_FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join)
 
+# Numbers in threes, with line breaks kept on punctuation; pieces across spaces; pieces that depend on what follows.
+OTHER_PATTERNS = [
+    r"(?i:'s|'t|'ll)|[^\r\n\p{L}\p{N}]?\p{L}+|\p{N}{1,3}| ?[^\s\p{L}\p{N}]+[\r\n]*|\s*[\r\n]+|\s+(?!\S)|\s+",
+    r"[^\n]+|\n",
+    r"\S+(?=\s+\p{L})|[\s\S]",
+]
 
-def library_for(path: str) -> tiktoken.Encoding:
+
+def library_for(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def rank_file(merged: list[bytes]) -> bytes:
@@ -93,6 +100,29 @@ def test_an_edit_equals_encoding_afresh(coder, before, old, after, new):
     assert edited == coder.table(before + new + after)
 
 
+@pytest.fixture(scope="module", params=OTHER_PATTERNS)
+def under_pattern(request):
+    return PrefixCoder(Path(RANKS).read_bytes(), request.param), library_for(RANKS, request.param).encode_ordinary
+
+
+@settings(max_examples=200, deadline=None)
+@given(before=TEXTS, old=TEXTS, after=TEXTS, new=TEXTS)
+def test_other_patterns_encode_and_edit_as_the_library_does(under_pattern, before, old, after, new):
+    (coder, expected), text, changed = under_pattern, before + old + after, before + new + after
+    assert coder.encode(pa.array([text, "", changed])).to_pylist() == [expected(text), [], expected(changed)]
+    edited = coder.edited(text, coder.table(text), len(before), len(before + old), new)
+    assert edited == coder.table(changed) and coder.ids(edited) == expected(changed)
+
+
+def test_the_jobs_take_a_pattern_and_keep_what_it_does_not_match(spark):
+    texts, digits = [None, "", "in 20245", "a" * 50_000 + "1"], r"\p{N}{1,2}"
+    expected, rows = library_for(RANKS, digits + r"|\P{N}+").encode_ordinary, documents(spark, enumerate(texts))
+    encoded = byte_bpe.encode_documents(rows, RANKS, decoded=True, pattern=digits)
+    assert rows_of(encoded) == [(n, expected(text or ""), (text or "").encode()) for n, text in enumerate(texts)]
+    appended = byte_bpe.append_text(byte_bpe.prefix_tables(rows, RANKS, digits), RANKS, F.lit("00!"), digits)
+    assert rows_of(appended.select("doc_id", "ids")) == [(n, expected(f"{t or ''}00!")) for n, t in enumerate(texts)]
+
+
 def test_only_the_bytes_near_a_change_are_encoded(coder, monkeypatch):
     text, computed, extend = "word " * 1000 + "x" * 5000, [], coder._extended
     table = coder.table(text)
