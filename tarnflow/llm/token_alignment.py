@@ -29,7 +29,7 @@ from tarnflow.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The counts of so many id pairs are broadcast, which takes about 80 bytes for each. More are joined by a shuffle.
+# The counts of so many of the commonest id pairs are broadcast at most, which takes about 80 bytes for each.
 MAX_BROADCAST_PAIRS = 1_000_000
 
 _SLICE_BYTES = 1_000_000
@@ -96,13 +96,15 @@ def score_links(alignments: DataFrame, max_broadcast_pairs: int = MAX_BROADCAST_
 
     `n_best` is the number of links whose pair is best, and `count_sum` adds up their pairs' counts;
     see `pair_counts`. Both are 0 without links. The rows are stored on the way, so drop unneeded columns first.
+
+    The commonest pairs, which most links have, are looked up in a broadcast of bounded size. Only the links of
+    the rarer ones are shuffled to their counts, so that join is small and meets no hot key.
     """
     others = [name for name in alignments.columns if name not in ("pairs", "n_best", "count_sum")]
     numbered = alignments.select(F.monotonically_increasing_id().alias("row"), F.struct(*others).alias("kept"), "pairs")
     stored = materialize(numbered, "alignments", large_rows=True)
     counts = materialize(pair_counts(stored), "pair-counts")
-    counts = counts.hint("broadcast" if counts.count() <= max_broadcast_pairs else "merge")
-    links = stored.select("row", F.inline("pairs")).join(counts, ["a_id", "b_id"])
+    links = with_counts(stored.select("row", F.inline("pairs")), counts, max_broadcast_pairs)
     scores = links.groupBy("row").agg(
         F.sum(F.when(F.col("is_best"), F.col("links"))).alias("n_best"),
         F.sum(F.col("links") * F.col("documents")).alias("count_sum"),
@@ -111,6 +113,23 @@ def score_links(alignments: DataFrame, max_broadcast_pairs: int = MAX_BROADCAST_
     return stored.drop("pairs").join(scores.hint("merge"), "row", "left").select("kept.*", *filled)
 
 
+def with_counts(links: DataFrame, counts: DataFrame, max_broadcast_pairs: int) -> DataFrame:
+    """The inner join of rows with the stored `pair_counts`, on `a_id` and `b_id`."""
+    pair, least = ["a_id", "b_id"], least_common_count(counts, max_broadcast_pairs)
+    common = counts.where(F.col("documents") >= least)
+    found = links.join(F.broadcast(common), pair)
+    if least == 1:
+        return found
+    rare = links.join(F.broadcast(common.select(pair)), pair, "left_anti")
+    return found.unionByName(rare.join(counts.where(F.col("documents") < least).hint("merge"), pair))
+
+
+def least_common_count(counts: DataFrame, max_pairs: int) -> int:
+    """The least power of two that the counts of at most so many pairs reach."""
+    by_digits = counts.groupBy(F.length(F.bin("documents"))).count().collect()
+    return min(2**power for power in range(64) if sum(n for digits, n in by_digits if digits > power) <= max_pairs)
+
+
 class _Aligner:
     """Aligns a slice of texts as one run of bytes. Both sides end a token where a text ends, so no link crosses it."""
 

@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tarnflow.llm import queries
 from tarnflow.llm.encoding import tokenizer_file
 from tarnflow.llm.merge_path import crossings, overlaps
-from tarnflow.llm.token_alignment import align_tokens, pair_counts, score_links
+from tarnflow.llm.token_alignment import align_tokens, least_common_count, pair_counts, score_links
 from tests.llm.support import ODD_FRAGMENTS, captured, documents, prose
 from tests.support import data_dir, frame, in_order, physical_plan, rows_of
 
@@ -89,14 +90,22 @@ def test_a_corpus_without_links_gives_zeros(spark, rows):
     assert rows_of(scored) == [(doc_id, 0, 0, 0, 0, "", 0, 0) for doc_id, _ in rows]
 
 
-@pytest.mark.parametrize(("bound", "broadcasts"), [(4, True), (3, False)])
-def test_counts_are_of_documents_and_ties_are_all_best(spark, bound, broadcasts):
+@pytest.mark.parametrize(("bound", "broadcast"), [(4, 4), (3, 1), (0, 0)])
+def test_counts_are_of_documents_and_ties_are_all_best(spark, monkeypatch, bound, broadcast):
+    sizes, hint = set(), F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda side: sizes.add(side.count()) or hint(side))
     rows = [(1, [(7, 1, 5), (8, 1, 1)]), (1, [(7, 1, 1), (7, 2, 9)]), (None, [(8, 3, 2)]), (4, [])]
     aligned = frame(spark, "row int, pairs array<struct<a_id: int, b_id: int, links: int>>", rows)
     assert rows_of(pair_counts(aligned)) == [(7, 1, 2, True), (7, 2, 1, False), (8, 1, 1, True), (8, 3, 1, True)]
     scored = score_links(aligned, max_broadcast_pairs=bound)
     assert rows_of(scored) == in_order([(1, 6, 11), (1, 1, 11), (None, 2, 2), (4, 0, 0)])
-    assert ("Broadcast" in physical_plan(scored)) == broadcasts
+    assert sizes == {broadcast}
+    assert ("SortMergeJoin [a_id" in physical_plan(scored)) == (broadcast < 4)
+
+
+def test_the_commonest_pairs_that_fit_the_bound_are_chosen(spark):
+    counts = frame(spark, "documents bigint", zip([1, 1, 2, 3, 4, 7, 8, 2**40]))
+    assert [least_common_count(counts, bound) for bound in (8, 7, 5, 2, 1, 0)] == [1, 2, 4, 8, 16, 2**41]
 
 
 def test_the_query_equals_brute_force_on_the_corpus(spark, by_brute_force):
