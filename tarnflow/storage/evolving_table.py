@@ -1,12 +1,13 @@
 """An append-only table whose schema and partition scheme change while its files stay as they are.
 
 Each change starts a generation: an ordinary partitioned Spark table, `<name>__v<number>`, in the
-shape and layout of its time. The view `<name>` reads them all in the newest shape.
+shape and layout of its time. The view `<name>` reads them all in the newest shape. Old generations
+can be consolidated into the newest whenever that suits, or never.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple, Self
@@ -44,6 +45,7 @@ class EvolvingTable:
         self.location = self._files.qualified(location)
         self._view = catalog.Entry(spark, name, self.location)
         self._loads = Loads(spark, f"{self.location}/loads", self._discard)
+        self._catalogued: set[str] = set()
 
     def generations(self) -> list[Generation]:
         """The shapes and layouts that the table has had, oldest first, as stored."""
@@ -79,13 +81,13 @@ class EvolvingTable:
                 scheme = replace(last.scheme, column=column.name)
             if not self._declare(Generation(last.number + 1, change_id or uuid4().hex, schema, scheme)):
                 raise WriteConflictError(f"another job changed the shape of {self.location} meanwhile")
-        return self.register(since=last.number + 1)
+        return self.register()
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> Self:
         """Add rows of the current shape, all or none. A load with a name is added once."""
         current = self.generations()[-1]
         self._loads.append_once(load_id or uuid4().hex, partial(self._write, rows, current))
-        return self.register(since=current.number)
+        return self.register()
 
     def read(self, *filters: Filter) -> DataFrame:
         """The rows that pass all filters, which name current columns.
@@ -95,23 +97,68 @@ class EvolvingTable:
         """
         return self.spark.sql(self._select(self._registered(), filters))
 
-    def register(self, since: int = 1) -> Self:
-        """Bring the view up to date, looking for new partitions in the generations from `since` on."""
+    def consolidate(self, up_to: int | None = None) -> Self:
+        """Rewrite the loads of the generations up to a number as one load of the current shape and scheme.
+
+        Their rows are then pruned like the newest, hold no dropped value, and no longer add a branch to each
+        read. Readers get either the old loads or the new one, and nothing differs but the `schema_version`.
+
+        Args:
+            up_to: By default, the last before the current one. Including that one also joins its small loads.
+
+        Raises:
+            ReplacementConflictError: If another job consolidated the table at the same time.
+        """
+        published = self._loads.published()
+        last = len(self.generations()) - 1 if up_to is None else up_to
+        stored = self._stored(published.names - published.replaced)
+        if old := {load: number for load, number in stored.items() if number <= last}:
+            sources = self._registered(old)
+            rows, current = self.spark.sql(self._select(sources, ())), list(sources.values())[-1]
+            self._loads.replace(sorted(old), partial(self._write, rows, current), published.replacements)
+        return self.register()
+
+    def discard_replaced(self) -> list[str]:
+        """Remove the consolidated loads that this process wrote. Queries that began before must have ended.
+
+        Returns:
+            The folders of those that other processes wrote. Their owner may delete them.
+        """
+        replaced = self._loads.published().replaced
+        self.register()
+        for load in self._stored(replaced):
+            self._discard(load)
+        return [f"{self._folder(number)}/{LOAD_COLUMN}={load}" for load, number in self._stored(replaced).items()]
+
+    def register(self) -> Self:
+        """Bring the view up to date."""
         with catalog.LOCK:
-            self._view.show_query(self._select(self._registered(since), ()), {})
+            self._view.show_query(self._select(self._registered(), ()), {})
         return self
 
-    def _registered(self, since: int = 1) -> dict[str, Generation]:
-        """For each generation, SQL for its complete loads, whose partitions the catalog now knows."""
-        complete, sources = one_of(LOAD_COLUMN, self._loads.published().names), {}
-        for generation in self.generations():
-            table, folder = self._view.storage(f"v{generation.number}"), self._folder(generation.number)
-            is_new = not table.ensure_partitioned(folder, generation.schema, _PARTITIONING)
-            if (is_new or generation.number >= since) and self._files.exists(folder):
-                table.recover_partitions()
-            sources[f"{catalog.identifier(table.name)} WHERE {complete}"] = generation
+    def _registered(self, loads: Mapping[str, int] | None = None) -> dict[str, Generation]:
+        """SQL for each generation's share of some loads, by default all that count; the current one comes last."""
+        if loads is None:
+            published = self._loads.published()
+            loads = self._stored(published.names - published.replaced)
+        generations, sources = self.generations(), {}
+        for generation in generations:
+            held = {load for load, number in loads.items() if number == generation.number}
+            if held or generation is generations[-1]:
+                table, folder = self._view.storage(f"v{generation.number}"), self._folder(generation.number)
+                was_there = table.ensure_partitioned(folder, generation.schema, _PARTITIONING)
+                if held and not (was_there and held <= self._catalogued):
+                    table.recover_partitions()
+                    self._catalogued |= held
+                sources[f"{catalog.identifier(table.name)} WHERE {one_of(LOAD_COLUMN, held)}"] = generation
         return sources
 
+    def _stored(self, loads: Collection[str]) -> dict[str, int]:
+        """Those of some loads that have a folder, each with the number of its generation."""
+        folders = self._files.glob(f"{self._folder('*')}/{LOAD_COLUMN}=*")
+        places = [folder.removeprefix(self._folder("")).split(f"/{LOAD_COLUMN}=") for folder in folders]
+        return {load: int(number) for number, load in places if load in loads}
+
     def _select(self, sources: dict[str, Generation], filters: Sequence[Filter]) -> str:
         current = list(sources.values())[-1].schema
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
 from tarnflow.functions.clock import utc
 from tarnflow.operators.evolution import Add, Drop, Rename, Widen, evolve_schema, identified
 from tarnflow.sources.layouts import Between, ByHash, ByTime, ByValue, Layout, OneOf, evolve_partitions
+from tarnflow.storage import files
 from tarnflow.storage.evolving_table import EvolvingTable
 from tarnflow.storage.files import Files
+from tarnflow.storage.loads import ReplacementConflictError
 from tests.support import frame, in_order, physical_plan, rows_of, spoil_files
 
 
@@ -140,3 +144,56 @@ class TestEvolvingTable:
             patch.setattr(Files, "create_once", lambda *_: 1 / 0)
             table.append(table.read())
         assert spark.table(table.register().name).count() == 8
+
+
+class TestConsolidation:
+    ROWS = in_order([(0, None), (1, None), (2, "a"), (2, "a"), (None, "b"), (3, "b")])
+
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        """Three generations, the first of which holds the values of a dropped column."""
+        first = frame(spark, "id int, kind string", [(0, "gone"), (1, "gone")])
+        table = EvolvingTable(spark, str(tmp_path / "a table"), f"db_{uuid4().hex}.things")
+        table.ensure(first.schema, ByHash("id", 2)).append(first).evolve([Drop("kind"), Add("kind", "string")])
+        table.append(frame(spark, first.schema, [(2, "a"), (2, "a"), (None, "b")]))
+        table.evolve([Rename("id", "key")], ByValue("kind"))
+        return table.append(frame(spark, "key int, kind string", [(3, "b")]))
+
+    @staticmethod
+    def elsewhere(table: EvolvingTable) -> EvolvingTable:
+        return EvolvingTable(table.spark, table.location, f"db_{uuid4().hex}.things")
+
+    @staticmethod
+    def by_name(table: EvolvingTable) -> list[tuple]:
+        return rows_of(table.spark.table(table.name).select("key", "kind"))
+
+    def test_rows_stay_dropped_values_go_and_the_newest_scheme_prunes_all(self, spark, table, tmp_path):
+        assert rows_of(table.consolidate(up_to=1).read().groupBy("schema_version").count()) == [(2, 3), (3, 3)]
+        assert table.consolidate().consolidate().discard_replaced() == []
+        assert self.by_name(table) == self.by_name(self.elsewhere(table).register()) == self.ROWS
+        assert "gone" not in repr([pq.ParquetFile(path).read().to_pylist() for path in tmp_path.rglob("*.parquet")])
+        assert not re.search("things__v[12]", physical_plan(spark.table(table.name)))
+        assert spoil_files(tmp_path, unless="partition_value=a/")
+        assert rows_of(spark.table(table.name).where("kind = 'a'")) == [(2, "a", 3)] * 2
+
+    def test_a_stop_changes_nothing_and_other_processes_loads_are_only_listed(self, table, tmp_path, monkeypatch):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(Files, "create_once", lambda *_: 1 / 0)
+            table.consolidate()
+        assert table.discard_replaced() == [] and self.by_name(table) == self.ROWS
+        before = set(tmp_path.rglob("*.parquet"))
+        monkeypatch.setattr(files, "_OWN_NAME", re.compile("no name is ours"))
+        assert len(table.consolidate(up_to=3).discard_replaced()) == 3
+        assert before < set(tmp_path.rglob("*.parquet")) and self.by_name(table) == self.ROWS
+
+    def test_of_two_at_once_one_counts_and_a_load_in_between_is_kept(self, spark, table, monkeypatch):
+        write = table._write
+
+        def overtaken(*arguments):
+            self.elsewhere(table).append(frame(spark, "key int, kind string", [(4, "c")])).consolidate()
+            return write(*arguments)
+
+        monkeypatch.setattr(table, "_write", overtaken)
+        with pytest.raises(ReplacementConflictError):
+            table.consolidate()
+        assert self.by_name(table.evolve([Add("note", "string")])) == in_order([*self.ROWS, (4, "c")])
