@@ -62,6 +62,8 @@ def merge(spark: SparkSession, options: Options) -> None:
     log, table = _log(spark, options), _silver(spark, options)
     if options.bookmark:
         incremental_silver(log, table, options.bookmark, options.at).awaitTermination()
+    elif options.changes_only:
+        silver.merge_changes(table, log.read(), log.dataset, options.at, options.run_id)
     else:
         silver.bronze_to_silver(log, table, options.at, options.run_id)
 
@@ -234,8 +236,10 @@ def _parser() -> argparse.ArgumentParser:
         jobs[job].add_argument("--on-empty", choices=["skip", "fail"], default="skip", help="if silver has no rows")
     for job in (backfill, compact):
         jobs[job].add_argument("--days", nargs=2, type=date.fromisoformat, required=True, metavar=("FIRST", "LAST"))
-    for job in (merge, run):
-        jobs[job].add_argument("--bookmark", help="a folder in which to remember the files that have been merged")
+    merge_mode = jobs[merge].add_mutually_exclusive_group()
+    merge_mode.add_argument("--changes-only", action="store_true", help="leave rows alone whose content is the same")
+    for arguments in (merge_mode, jobs[run]):
+        arguments.add_argument("--bookmark", help="a folder in which to remember the files that have been merged")
     jobs[count].add_argument("--mode", choices=["upsert", "incremental", "delta", "rebuild"], default="upsert")
     jobs[gate].add_argument("--mode", choices=["warn", "fail"], default="warn")
     jobs[feeds].add_argument("--definition", type=Path, required=True, help="a JSON file of the feeds and their report")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ def if_not_older(columns: Sequence[str], by: Sequence[str]) -> UpdateRules:
     return dict.fromkeys(columns, _compare(by, ">="))
 
 
+def if_different(columns: Sequence[str], by: Sequence[str]) -> UpdateRules:
+    """Update the columns if the stored row differs in one of the `by` columns. Null equals null."""
+    return dict.fromkeys(columns, _compare(by, "<>"))
+
+
 def if_earlier(columns: Sequence[str], by: Sequence[str], tie_break: Sequence[str] = ()) -> UpdateRules:
     """Update the columns if the source is less by the `by` columns, or equal and wins the tie."""
     wins_tie = f"{_compare(by, '=')} AND {_compare(tie_break, '>')}" if tie_break else "false"
@@ -74,25 +80,37 @@ def upsert(
         raise ValueError("a join on null-safe equality cannot use the buckets")
     if not unique_source and not repeated_keys(source, keys, nulls_match).isEmpty():
         raise AmbiguousMergeError(f"the source holds some value of {list(keys)} more than once")
-    rules = update if isinstance(update, Mapping) else always(update)
-    source = align_to_target(source, target.schema)
-    offers = source.selectExpr(*map(quoted, keys), f"struct(*) AS {_INCOMING}")
+    rules, source = _rules_for(target, update), align_to_target(source, target.schema)
 
     def new_value(name: str) -> str:
         if name not in rules:
             return quoted(name)
         return f"if({_INCOMING} IS NOT NULL AND ({rules[name]}), {incoming(name)}, {quoted(name)}) AS {quoted(name)}"
 
-    if unknown := set(rules) - set(target.columns):
-        raise ValueError(f"the target has no columns {sorted(unknown)} to update")
-    if co_located:
-        stored = target.join(offers.hint("merge"), list(keys), "left")
-    else:
-        stored = lookup_join(target, offers, keys, nulls_match=nulls_match)
+    stored = _with_incoming(target, source, keys, "left", nulls_match, co_located)
     new = unmatched(source, target, keys, nulls_match, co_located)
     return stored.selectExpr(*map(new_value, target.columns)).unionByName(new)
 
 
+def effective(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    update: Sequence[str] | UpdateRules,
+    co_located: bool = False,
+) -> DataFrame:
+    """Of a source with one row per key, the rows that `upsert` would insert or that would alter a stored value.
+
+    Merging these alone gives the same table. Of the target, only the keys and what the rules name are read.
+    """
+    rules, source = _rules_for(target, update), align_to_target(source, target.schema)
+    alters = " OR ".join(f"({rule}) AND NOT ({incoming(name)} <=> {quoted(name)})" for name, rule in rules.items())
+    matches = _with_incoming(target, source, keys, "inner", False, co_located)
+    verdicts = matches.groupBy(*map(quoted, keys)).agg(F.expr(f"bool_or(({alters or 'false'}) IS TRUE) AS _alters"))
+    judged = source.join(verdicts.hint("merge") if co_located else verdicts, list(keys), "left")
+    return judged.where("_alters IS NOT FALSE").selectExpr(*map(quoted, target.columns))
+
+
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target plus the source rows whose key it lacks. No stored row changes or is shuffled."""
     return target.unionByName(unmatched(align_to_target(source, target.schema), target, keys))
@@ -117,5 +135,25 @@ def unmatched(
     return joined.where("_stored IS NULL").drop("_stored")
 
 
+def _rules_for(target: DataFrame, update: Sequence[str] | UpdateRules) -> UpdateRules:
+    if unknown := set(update) - set(target.columns):
+        raise ValueError(f"the target has no columns {sorted(unknown)} to update")
+    return update if isinstance(update, Mapping) else always(update)
+
+
+def _with_incoming(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left", "inner"],
+    nulls_match: bool,
+    co_located: bool,
+) -> DataFrame:
+    offers = source.selectExpr(*map(quoted, keys), f"struct(*) AS {_INCOMING}")
+    if co_located:
+        return target.join(offers.hint("merge"), list(keys), how)
+    return lookup_join(target, offers, keys, how, nulls_match)
+
+
 def _compare(names: Sequence[str], operator: str) -> str:
     return f"struct({', '.join(map(incoming, names))}) {operator} struct({', '.join(map(quoted, names))})"

@@ -27,7 +27,8 @@ def erase_groups(layers: Layers, requests: DataFrame, register: str) -> list[str
 
     Bronze and silver lose all rows of those groups and keys. Gold loses the groups, and other
     groups that lost silver rows are recounted. Nothing else changes: kept lines stay in their
-    folders character for character. Erasing again changes no layer, and finishes a job that stopped.
+    folders character for character, and only the loads and key ranges that lose a row are rewritten.
+    Erasing again changes no layer, and finishes a job that stopped.
 
     Args:
         requests: The dataset's `group_by` columns. Nulls and repeats are ignored.
@@ -57,7 +58,9 @@ def erase_groups(layers: Layers, requests: DataFrame, register: str) -> list[str
         if gold.exists():
             _correct_gold(layers, requested, losses)
         if not losses.isEmpty():
-            silver.rewrite(lambda stored: marked(stored).where("NOT _erased"))
+            silver.rewrite_around(
+                lambda stored: marked(stored).where("_erased"), lambda stored: marked(stored).where("NOT _erased")
+            )
         _rewrite_log(log, marked)
     tables = [table for table in (silver, gold) if table.exists()]
     left = [*log.superseded(), *log.unpublished(), *(folder for table in tables for folder in table.discard_replaced())]

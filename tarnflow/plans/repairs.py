@@ -1,4 +1,4 @@
-"""One-off corrections of the silver table. Each is published in one step."""
+"""One-off corrections of the silver table. Each rewrites only the key ranges that need it, in one step."""
 
 from __future__ import annotations
 
@@ -17,10 +17,9 @@ from tarnflow.operators.joins import lookup_join
 from tarnflow.storage.day_table import DayTable
 from tarnflow.storage.keyed_table import KeyedTable
 from tarnflow.storage.scratch import materialize
-from tarnflow.storage.table import Table
 
 
-def clean_text(silver: Table, dataset: Dataset) -> DataFrame:
+def clean_text(silver: KeyedTable, dataset: Dataset) -> DataFrame:
     """Collapse stray white space in the text content of every row.
 
     Returns:
@@ -29,10 +28,11 @@ def clean_text(silver: Table, dataset: Dataset) -> DataFrame:
     texts = [name for name in dataset.content if isinstance(dataset.record_schema[name].dataType, T.StringType)]
     values = {name: collapse_white_space(name) for name in texts}
     changed = F.struct(*[value.alias(name) for name, value in values.items()]) != F.struct(*texts)
-    return silver.rewrite(lambda stored: stored.withColumns({**values, "changed": changed}))
+    cleaned = {**values, "changed": changed}
+    return silver.rewrite_around(lambda stored: stored.where(changed), lambda stored: stored.withColumns(cleaned))
 
 
-def repair_keys(silver: Table, quarantine: str, dataset: Dataset) -> DataFrame:
+def repair_keys(silver: KeyedTable, quarantine: str, dataset: Dataset) -> DataFrame:
     """Leave one row per key in silver, and move the rows with a null key to a quarantine table.
 
     A key's content comes from its row that was merged last, its other columns from the one that
@@ -51,6 +51,9 @@ def repair_keys(silver: Table, quarantine: str, dataset: Dataset) -> DataFrame:
     latest = [name for name in in_order if name not in (*dataset.keys, *origin)]
     nulls_last = [part for name in origin for part in (F.isnull(name), F.col(name))]
 
+    def broken(stored: DataFrame) -> DataFrame:
+        return stored.groupBy(*dataset.keys).agg(F.count("*").alias("_rows")).where((F.col("_rows") > 1) | ~has_key)
+
     def repaired(stored: DataFrame) -> DataFrame:
         merged = stored.where(has_key).groupBy(*dataset.keys).agg(
             greatest_row(*latest).alias("_last"),
@@ -60,7 +63,7 @@ def repair_keys(silver: Table, quarantine: str, dataset: Dataset) -> DataFrame:
         unpacked = merged.select("*", *fields_of("_first", origin), *fields_of("_last", latest))
         return unpacked.select(*stored.columns, "merged_rows")
 
-    return silver.rewrite(repaired, base=state)
+    return silver.rewrite_around(broken, repaired, state)
 
 
 def rollback_plan(records: DataFrame, dataset: Dataset, is_bad: Column) -> DataFrame:

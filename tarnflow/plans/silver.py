@@ -12,7 +12,7 @@ from tarnflow.datasets import UPDATED_AT, Dataset
 from tarnflow.operators.aggregates import dedup_by_key
 from tarnflow.operators.columns import add_audit_timestamp, all_present
 from tarnflow.operators.history import SEEN_AT, dated, initial_versions, merge_versions
-from tarnflow.operators.merge import if_not_older
+from tarnflow.operators.merge import if_different, if_not_older
 from tarnflow.sources.raw_log import DayRange, RawLog
 from tarnflow.storage.keyed_table import KeyedTable
 from tarnflow.storage.table import Table
@@ -44,6 +44,19 @@ def merge_records(
     silver.ensure(dataset.silver_schema).upsert(source, [*dataset.content, UPDATED_AT], run_id=run_id)
 
 
+def merge_changes(
+    silver: KeyedTable, records: DataFrame, dataset: Dataset, at: datetime, run_id: str | None = None
+) -> None:
+    """Like `merge_records`, but a match is updated only if its content differs, so `updated_at` says when it changed.
+
+    This suits a feed that returns the same records on every fetch: what is written follows the edits and
+    the new keys, however much is offered. Records without a key are left out, so a rerun writes no row.
+    """
+    source = add_audit_timestamp(latest_records(records.where(all_present(dataset.keys)), dataset), UPDATED_AT, at)
+    rules = if_different([*dataset.content, UPDATED_AT], by=dataset.content)
+    silver.ensure(dataset.silver_schema).upsert_changes(source, rules, run_id)
+
+
 def merge_sequenced(silver: KeyedTable, records: DataFrame, dataset: Dataset, tie_break: Sequence[str] = ()) -> None:
     """Upsert so that a late or replayed record never overwrites newer content.
 

@@ -31,7 +31,7 @@ from tarnflow.operators.key_ranges import (
     split_touched,
     with_key_range,
 )
-from tarnflow.operators.merge import UpdateRules, unmatched, upsert
+from tarnflow.operators.merge import UpdateRules, effective, upsert
 from tarnflow.settings import BUCKET_TASK_BYTES, CO_LOCATED_RUNS
 from tarnflow.storage import catalog
 from tarnflow.storage.scratch import cached
@@ -40,6 +40,9 @@ from tarnflow.storage.table import WRITE, Bookmark, State, Table, version_of
 _KEYS, _BUCKETS = "tarnflow.keys", "tarnflow.buckets"
 _PARTITIONING = schema_of(**{WRITE: T.StringType(), KEY_FROM: T.LongType(), KEY_TO: T.LongType()})
 
+# Given the stored rows of some ranges and the source's rows for them, the rows that follow.
+Step = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class Partition(NamedTuple):
     keys: KeyRange
@@ -91,6 +94,7 @@ class KeyedTable(Table):
         update: Sequence[str] | UpdateRules,
         bookmark: Bookmark | None = None,
         run_id: str | None = None,
+        base: State | None = None,
     ) -> bool:
         """Merge a source with one row per key, as `operators.merge.upsert` does; False for a replay.
 
@@ -104,24 +108,43 @@ class KeyedTable(Table):
             offered = offered.to(stored.schema)
             return upsert(stored, offered, self.keys, update, unique_source=True, co_located=co_located)
 
-        return self.merge(source, merged, bookmark, run_id, source.schema, partial(merged, co_located=True))
+        return self.merge(source, merged, bookmark, run_id, source.schema, partial(merged, co_located=True), base)
+
+    def upsert_changes(self, source: DataFrame, update: Sequence[str] | UpdateRules, run_id: str | None = None) -> bool:
+        """Like `upsert`, with the same result, for a source that mostly repeats what is stored.
+
+        The source is first compared with the stored rows, bucket by bucket and on the columns that the
+        rules name. Only the ranges in which it inserts or alters a row are then read whole and written.
+        """
+        base = self.state()
+        if self._is_replay(base, None, run_id) or not self.partitions(base):
+            return self.upsert(source, update, run_id=run_id, base=base)
+
+        def news(stored: DataFrame, offered: DataFrame, co_located: bool = False) -> DataFrame:
+            return effective(stored, offered.to(stored.schema), self.keys, update, co_located)
+
+        widened = base.next(new_columns=source.schema)
+        with cached(source) as offered:
+            spread, in_buckets, _ = self._applied(offered, base, widened, news, partial(news, co_located=True))
+            parts = in_buckets if spread is None else [*in_buckets, spread]
+            return self.upsert(reduce(DataFrame.union, parts), update, run_id=run_id, base=base)
 
     def insert_missing(self, source: DataFrame) -> None:
         """Add the rows whose keys the table lacks, from a source with one row per key.
 
         Of a range that holds all the keys offered to it, only the key columns are read, and nothing is written.
         """
-        with cached(source) as offered:
-            self.upsert(unmatched(offered, self.read_around(offered), self.keys), [])
+        self.upsert_changes(source, [])
 
     def merge(
         self,
         source: DataFrame,
-        change: Callable[[DataFrame, DataFrame], DataFrame],
+        change: Step,
         bookmark: Bookmark | None = None,
         run_id: str | None = None,
         new_columns: T.StructType | None = None,
-        by_bucket: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        by_bucket: Step | None = None,
+        base: State | None = None,
     ) -> bool:
         """Like `rewrite`, for a `change(rows, source)` that concerns only the source's keys; False for a replay.
 
@@ -130,32 +153,32 @@ class KeyedTable(Table):
         Args:
             by_bucket: The same change in a form that leaves each stored row in its bucket's task.
         """
-        base = self.state()
+        base = base or self.state()
         if self._is_replay(base, bookmark, run_id):
             return False
-        state, current = base.next(bookmark, new_columns), self.partitions(base)
+        state = base.next(bookmark, new_columns)
         with cached(source) as offered:
-            keys = self._keys_of(offered, state)
-            if current:
-                pieces = self._split(keys, current)
-                touched = [partition for partition in current if partition.keys in pieces]
-                runs = self._runs(touched, base) if by_bucket else {}
-                others = self._paths(sorted(set(touched).difference(*runs.values())))
-            else:
-                runs, others = {}, list(self._folders(base))
-                pieces = self._split(keys.union(self._keys_of(self._rows(others, state.schema), state)), current)
-            offered = offered.withColumns({key.name: F.col(quoted(key.name)).cast(key.dataType) for key in keys.schema})
-            within, spread = partial(in_ranges, self.keys, state.schema), None
-            in_buckets = [
-                align_to_target(by_bucket(stored.to(state.schema), offered.where(within([run]))), state.schema)
-                for run, stored in self._in_buckets(runs).items()
-            ]
-            if others or not runs:
-                rows = change(self._rows(others, state.schema), offered.where(~within(runs)))
-                spread = align_to_target(rows, state.schema)
-            self._publish(state, partial(self._write_ranges, spread, in_buckets, pieces, base), run_id)
+            changed = self._applied(offered, base, state, change, by_bucket)
+            self._publish(state, partial(self._write_ranges, *changed, base), run_id)
         return True
 
+    def rewrite_around(
+        self,
+        affected: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        base: State | None = None,
+    ) -> DataFrame:
+        """Like `rewrite`, for a repair or deletion that concerns only the keys of `affected(rows)`.
+
+        These are found from the columns that `affected` needs, and only their ranges are read whole and written.
+        """
+        base = base or self.state()
+        if not self.partitions(base):
+            return self.rewrite(change, base=base)
+        stored = self.read(base, hidden=True)
+        self.merge(self._keys_of(affected(stored), base), lambda rows, _: change(rows), base=base)
+        return change(stored)
+
     def read_around(self, keys: DataFrame, hidden: bool = False) -> DataFrame:
         """Like `read`, but only the ranges that the keys of some rows fall into: all that a join with those needs."""
         state = self.state()
@@ -235,6 +258,29 @@ class KeyedTable(Table):
         rows = f"{catalog.identifier(self._ranges.name)} WHERE {_among(current)} AND {in_range}"
         self._entry.show_query(f"SELECT {columns} FROM {rows}", state.properties)
 
+    def _applied(
+        self, offered: DataFrame, base: State, state: State, step: Step, by_bucket: Step | None
+    ) -> tuple[DataFrame | None, list[DataFrame], dict[KeyRange, list[KeyRange]]]:
+        """A step's rows for the ranges that a source touches, and their pieces, as `_write_ranges` takes them."""
+        keys, current = self._keys_of(offered, state), self.partitions(base)
+        if current:
+            pieces = self._split(keys, current)
+            touched = [partition for partition in current if partition.keys in pieces]
+            runs = self._runs(touched, base) if by_bucket else {}
+            others = self._paths(sorted(set(touched).difference(*runs.values())))
+        else:
+            runs, others = {}, list(self._folders(base))
+            pieces = self._split(keys.union(self._keys_of(self._rows(others, state.schema), state)), current)
+        offered = offered.withColumns({key.name: F.col(quoted(key.name)).cast(key.dataType) for key in keys.schema})
+        within, spread = partial(in_ranges, self.keys, state.schema), None
+        in_buckets = [
+            align_to_target(by_bucket(stored.to(state.schema), offered.where(within([run]))), state.schema)
+            for run, stored in self._in_buckets(runs).items()
+        ]
+        if others or not runs:
+            spread = align_to_target(step(self._rows(others, state.schema), offered.where(~within(runs))), state.schema)
+        return spread, in_buckets, pieces
+
     def _split(self, keys: DataFrame, current: Sequence[Partition]) -> dict[KeyRange, list[KeyRange]]:
         if current:
             return split_touched(keys, [partition.keys for partition in current], self.range_keys)

@@ -74,6 +74,19 @@ def final_plan(rows: DataFrame) -> str:
     return physical_plan(rows).split("\n+- == Initial Plan ==")[0]
 
 
+def assert_no_stored_row_is_shuffled(rows: DataFrame) -> int:
+    """Returns the number of scans."""
+    lines = final_plan(rows).splitlines()
+    depths = [re.search(r"[A-Za-z*]", line).start() if line else 0 for line in lines]
+    scans = [number for number, line in enumerate(lines) if "FileScan" in line]
+    assert any("Exchange" in line for line in lines)
+    for scan in scans:
+        above = [lines[number] for number in range(scan) if depths[number] < min(depths[number + 1 : scan + 1])]
+        assert "Bucketed: true" in lines[scan]
+        assert not any("Exchange" in line for line in above)
+    return len(scans)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in a fixed order, with timestamps in UTC."""
     return in_order(zip(*[column.to_pylist() for column in _as_arrow(result).columns]))

@@ -51,6 +51,14 @@ def test_runs_with_a_bookmark_and_counts_by_delta(cli, tmp_path):
     assert first[:2] == (7, 1)
 
 
+def test_a_merge_of_changes_keeps_the_time_of_refetched_posts(cli, tmp_path):
+    for day, title in ((1, "a draft"), (2, "edited")):
+        cli("ingest", "bronze", *served(tmp_path, [post(7, 1), post(7, 2, title)]))
+        cli("merge", "bronze silver", "--changes-only", "--at", f"2024-02-0{day}T00:00:00")
+    times = cli("sql", "silver gold", "SELECT id, updated_at FROM {db}.posts_silver")
+    assert times == [(1, utc(2024, 2, 1)), (2, utc(2024, 2, 2))]
+
+
 def test_the_maintenance_commands(spark, cli, tmp_path):
     for post_id in (1, 2):
         responses(spark, utc(2024, 1, 5), [post(7, post_id)]).write.parquet(stored := str(tmp_path / f"{post_id}"))

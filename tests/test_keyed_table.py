@@ -22,9 +22,9 @@ from tarnflow.storage.table import WriteConflictError
 from tarnflow.streaming.batches import start_batches
 from tests.support import (
     assert_matches_sql,
+    assert_no_stored_row_is_shuffled,
     connect,
     data_dir,
-    final_plan,
     frame,
     in_order,
     physical_plan,
@@ -122,19 +122,6 @@ def test_successive_merges_equal_a_model_and_keep_the_ranges_whole(spark, tmp_pa
     assert all(left.key_to + 1 == right.key_from for left, right in pairwise(ranges))
 
 
-def assert_no_stored_row_is_shuffled(rows) -> int:
-    """Returns the number of scans."""
-    lines = final_plan(rows).splitlines()
-    depths = [re.search(r"[A-Za-z*]", line).start() if line else 0 for line in lines]
-    scans = [number for number, line in enumerate(lines) if "FileScan" in line]
-    assert any("Exchange" in line for line in lines)
-    for scan in scans:
-        above = [lines[number] for number in range(scan) if depths[number] < min(depths[number + 1 : scan + 1])]
-        assert "Bucketed: true" in lines[scan]
-        assert not any("Exchange" in line for line in above)
-    return len(scans)
-
-
 def test_with_broadcasts_off_only_the_source_is_shuffled(spark, table, configure, written):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     for _ in range(2):

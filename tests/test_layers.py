@@ -142,7 +142,7 @@ def test_erasure_leaves_no_trace_in_any_file(spark, layers, tmp_path, monkeypatc
 
     if stopped_in:
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            step = (layers.silver, "rewrite") if stopped_in == "silver" else (layers.bronze.loads, "replace")
+            step = (layers.silver, "rewrite_around") if stopped_in == "silver" else (layers.bronze.loads, "replace")
             patch.setattr(*step, lambda *_: 1 / 0)
             erase()
     assert erase() == []
