@@ -23,6 +23,13 @@ from tarnflow.storage.evolving_table import EvolvingTable
 # The columns that were renamed between the first export and the second.
 EXPORT_RENAMES = {"author_id": "user_id", "headline": "title"}
 
+# The columns of a post in its newest shape, with the reactions taken apart.
+_FLAT_POST = (
+    *("id", "user_id", "title", "body", "category", "tags"),
+    *("reactions IS NOT NULL AS has_reactions", "reactions.upvotes", "reactions.reports"),
+    "ingested_at",
+)
+
 # From the first export's shape to the second's, and on to one that reuses the names of two dropped fields.
 FIRST_MIGRATION = (
     Rename("author_id", "user_id"),
@@ -143,23 +150,28 @@ def mixed_partition_schemes(
 
 def migrate_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append three loads to a table whose schema and partitions change in between; returns it, reopened by name."""
-    workspace, older = Workspace(spark, data_dir), load(spark, data_dir, "posts_v1")
-    early, late = deliveries(load(spark, data_dir, "posts_v2"), "ingested_at", [MIDWAY])
+    table = _migrated_table(workspace := Workspace(spark, data_dir))
+    reopened = EvolvingTable(spark, table.location, f"{workspace.database}_reopened.posts").register()
+    return catalog.read_table(spark, reopened.name).selectExpr(f"{evolution.SCHEMA_VERSION} AS load_no", *_FLAT_POST)
+
+
+def consolidate_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite a migrated table's older loads in its newest shape and partitions, and remove their dropped values."""
+    table = _migrated_table(Workspace(spark, data_dir)).consolidate()
+    table.discard_replaced()
+    return catalog.read_table(spark, table.name).selectExpr(*_FLAT_POST)
+
+
+def _migrated_table(workspace: Workspace) -> EvolvingTable:
+    older, newer = (load(workspace.spark, workspace.data_dir, name) for name in ("posts_v1", "posts_v2"))
+    early, late = deliveries(newer, "ingested_at", [MIDWAY])
     reactions = F.col("reactions").withField("upvotes", F.col("reactions.likes")).dropFields("likes")
     reshaped = late.withColumns({"reactions": reactions, "category": F.get("tags", 0)})
 
-    table = EvolvingTable(spark, workspace.path("posts"), f"{workspace.database}.posts")
+    table = EvolvingTable(workspace.spark, workspace.path("posts"), f"{workspace.database}.posts")
     table.ensure(older.schema, layouts.ByHash("id", 8)).append(older)
     table.evolve(FIRST_MIGRATION, layouts.ByTime("ingested_at", "day")).append(early)
-    table.evolve(SECOND_MIGRATION, layouts.ByValue("category")).append(reshaped)
-
-    reopened = EvolvingTable(spark, table.location, f"{workspace.database}_reopened.posts").register()
-    return catalog.read_table(spark, reopened.name).selectExpr(
-        f"{evolution.SCHEMA_VERSION} AS load_no",
-        *("id", "user_id", "title", "body", "category", "tags"),
-        *("reactions IS NOT NULL AS has_reactions", "reactions.upvotes", "reactions.reports"),
-        "ingested_at",
-    )
+    return table.evolve(SECOND_MIGRATION, layouts.ByValue("category")).append(reshaped)
 
 
 def _exports(spark: SparkSession, data_dir: str) -> DataFrame:

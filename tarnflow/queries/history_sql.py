@@ -141,3 +141,5 @@ FROM newer
 UNION ALL
 SELECT 1, id, author_id, headline, body, NULL, NULL, false, NULL, NULL, ingested_at FROM posts_v1
 """
+
+CONSOLIDATED_POSTS = f"SELECT * EXCLUDE (load_no) FROM ({MIGRATED_POSTS})"

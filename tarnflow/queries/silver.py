@@ -52,6 +52,15 @@ def silver_selective_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().withColumn("written_by", written_by())
 
 
+def silver_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the growing log to silver twice, updating only the rows whose title or body really differs."""
+    table = Workspace(spark, data_dir).layers.silver.create_from(load(spark, data_dir, "silver_stored"))
+    records = load_posts(spark, data_dir)
+    for offered, clock in ((next(deliveries(records, LANDED_AT, [MIDWAY])), MIDWAY), (records, CLOCK)):
+        silver.merge_changes(table, offered, POSTS, clock)
+    return table.read()
+
+
 def silver_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What silver now holds for each post asked about, read from the key ranges of those posts; null if nothing."""
     table = Workspace(spark, data_dir).layers.silver.create_from(load(spark, data_dir, "silver_stored"))

@@ -47,6 +47,23 @@ two AS {_after_batch("one", 2)}
 SELECT * FROM {_after_batch("two", 3)}
 """
 
+
+def _after_changes(stored: str, records: str, clock: str) -> str:
+    source = latest_per_post(records)
+    return f"""(
+    SELECT t.user_id, t.id, if(s.id IS NULL, t.title, s.title) AS title, if(s.id IS NULL, t.body, s.body) AS body,
+           t._ingestion_time, if(s.id IS NULL, t.updated_at, {clock}) AS updated_at
+    FROM {stored} t LEFT JOIN {source} s
+        ON t.id = s.id AND (t.title IS DISTINCT FROM s.title OR t.body IS DISTINCT FROM s.body)
+    UNION ALL
+    SELECT user_id, id, title, body, _ingestion_time, {clock} FROM {source} s ANTI JOIN {stored} t USING (id))"""
+
+
+SILVER_WITH_TIMES_OF_CHANGE = f"""
+WITH midway AS {_after_changes("silver_stored", f"(FROM {KEYED_POSTS} WHERE landed_at < {MIDWAY})", MIDWAY)}
+SELECT * FROM {_after_changes("midway", KEYED_POSTS, CLOCK)}
+"""
+
 PRESENT_ANSWERS = """
 SELECT lookup_id, post_id AS id, s.user_id, title, updated_at
 FROM audit_lookups LEFT JOIN silver_stored s ON post_id = s.id

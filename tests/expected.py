@@ -29,6 +29,7 @@ EXACT_QUERIES = [
     (bronze.bronze_thinning, bronze_sql.THINNED_SIGHTINGS),
     (silver.bronze_to_silver, silver_sql.SILVER_FROM_LINES),
     (silver.incremental_silver, silver_sql.SILVER_BY_INCREMENTS),
+    (silver.silver_changes_only, silver_sql.SILVER_WITH_TIMES_OF_CHANGE),
     (silver.silver_key_lookup, silver_sql.PRESENT_ANSWERS),
     (silver.dedup_by_key, silver_sql.ONE_RECORD_PER_POST),
     (silver.upsert_sequenced, silver_sql.SEQUENCED_SILVER),
@@ -69,6 +70,7 @@ EXACT_QUERIES = [
     (history.evolve_partitions, history_sql.RANGE_ACROSS_LAYOUTS),
     (history.mixed_partition_schemes, history_sql.EVENTS_ACROSS_SCHEMES),
     (history.migrate_stored_table, history_sql.MIGRATED_POSTS),
+    (history.consolidate_stored_table, history_sql.CONSOLIDATED_POSTS),
     (audits.bronze_schema_drift, audits_sql.FIELDS_AND_TYPES),
     (audits.infer_feed_schema, audits_sql.INFERRED_PATHS),
     (audits.bronze_file_manifest, audits_sql.FILE_MANIFEST),
