@@ -12,7 +12,10 @@ queries through it in blocks. Nothing is broadcast, and copies of a vector sprea
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import ixor
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,9 @@ BLOCK_ROWS = 1_024
 _REACH = 1.5
 # A collision count fits a byte. Windows end on pages, and a full shard's index takes 0.4 MB for each page.
 _LINES, _PAGES = 192, 128
-_PROBES = 16
+_PROBES = 64
+# The collisions of so many queries are counted together, which keeps their counters in the processor's cache.
+_AT_ONCE = 32
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -83,6 +88,13 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
+class Found(NamedTuple):
+    """Vectors by their `places` in a shard, best first, and their exact `scores`."""
+
+    places: np.ndarray
+    scores: np.ndarray
+
+
 class CollisionIndex:
     """Vectors in sorted order along each random line, in pages of equal size.
 
@@ -97,6 +109,7 @@ class CollisionIndex:
         self.vectors, self.threshold = vectors, threshold
         norms = np.linalg.norm(vectors, axis=1)
         self.scale = norms.max()
+        self.rounded = (vectors / self.scale).astype(np.float32)
         lifted = np.column_stack([vectors / self.scale, np.sqrt(1 - (norms / self.scale) ** 2)])
         lines = np.random.default_rng(seed).standard_normal((_LINES, lifted.shape[1]))
         self.lines = lines[:, :-1]
@@ -112,40 +125,38 @@ class CollisionIndex:
         self.page_starts = np.array(page_starts)
 
     def usual_radius(self, k: int) -> float:
-        """Where to begin: the distance of the k-th neighbour for a few of the indexed vectors."""
+        """Where to begin: a distance within which most of a few indexed vectors have `k` others."""
         probes = self.vectors[:: math.ceil(len(self.vectors) / _PROBES)]
-        return max(0.05, float(np.median([self._distance(probe, self.vectors @ probe, k) for probe in probes])))
-
-    def search(self, query: np.ndarray, k: int, radius: float, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and scores of the best `k` vectors found."""
-        widen = self.windows(self.lines @ (query / np.linalg.norm(query)))
-        unseen, seen, scores = allowed.copy(), np.zeros(0, np.int64), np.zeros(0)
-        while True:
+        distances = [self._distance(probe, scores, k + 1) for probe, scores in zip(probes, probes @ self.vectors.T)]
+        return max(0.05, float(np.quantile(distances, 0.8)))
+
+    def search(self, queries: np.ndarray, k: int, radius: float, allowed: np.ndarray) -> list[Found]:
+        """For each of a few queries, the best `k` found among the vectors that its row of `allowed` marks."""
+        directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        windows, unseen = Windows(self, np.einsum("qj,lj->ql", directions, self.lines)), allowed.copy()
+        found = [Found(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
+        asking, radii = np.arange(len(queries)), np.full(len(queries), float(radius))
+        while len(asking):
+            fresh = windows.widen(asking, radii)
             # No two points of the sphere are further apart than 2.
-            fresh = np.flatnonzero(unseen if radius >= 2 else unseen & (widen(radius) >= self.threshold))
-            unseen[fresh] = False
-            seen, scores = np.append(seen, fresh), np.append(scores, np.einsum("ij,j->i", self.vectors[fresh], query))
-            if (reached := self._distance(query, scores, k)) <= radius:
-                top = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(seen) > k else np.arange(len(seen))
-                best = top[np.lexsort((seen[top], -scores[top]))[:k]]
-                return seen[best], scores[best]
-            radius = min(reached, 2 * radius)
-
-    def windows(self, centres: np.ndarray) -> Callable[[float], np.ndarray]:
-        """A function that widens the windows around a query's projections and gives each vector's collisions.
-
-        Only the entries that a wider window adds are counted.
-        """
-        lines, counts = np.arange(_LINES), np.zeros(len(self.vectors), np.uint8)
-        counted = [np.uint64(0)]
-
-        def widen(radius: float) -> np.ndarray:
-            first = (self.page_starts < centres[:, None] - _REACH * radius).sum(axis=1)
-            last = (self.page_starts <= centres[:, None] + _REACH * radius).sum(axis=1)
-            counted.append(self.earlier[lines, last + 1] ^ self.earlier[lines, first])
-            return np.add(counts, _tally(counted.pop(0) ^ counted[0])[: len(counts)], out=counts)
-
-        return widen
+            fresh[radii >= 2] = True
+            for n, passed in zip(asking, fresh):
+                passed &= unseen[n]
+                unseen[n] ^= passed
+                places = np.append(found[n].places, self._shortlist(np.flatnonzero(passed), directions[n], k))
+                scores = np.einsum("ij,j->i", self.vectors[places], queries[n])
+                best = np.lexsort((places, -scores))[:k]
+                found[n] = Found(places[best], scores[best])
+            reached = np.array([self._distance(queries[n], found[n].scores, k) for n in asking])
+            asking, radii = asking[reached > radii], np.minimum(reached, 2 * radii)[reached > radii]
+        return found
+
+    def _shortlist(self, places: np.ndarray, direction: np.ndarray, k: int) -> np.ndarray:
+        """Those that may be among the best `k`, judged in single precision with room for all its rounding."""
+        if len(places) <= k:
+            return places
+        scores = self.rounded.take(places, axis=0) @ direction.astype(np.float32)
+        return places[scores >= np.partition(scores, -k)[-k] - 2 * (len(direction) + 2) * np.finfo(np.float32).eps]
 
     def _distance(self, query: np.ndarray, scores: np.ndarray, k: int) -> float:
         """The distance on the sphere that the k-th best score stands for."""
@@ -155,18 +166,50 @@ class CollisionIndex:
         return math.sqrt(min(4.0, max(0.0, 2 - 2 * cosine)))
 
 
-def _tally(sets: np.ndarray) -> np.ndarray:
-    """For each bit, the number of sets that hold it. Halves of the sets are added as binary numbers, digit by digit."""
-    digits = [sets]
-    while len(digits[0]) % 2 == 0:
-        half, carry, summed = len(digits[0]) // 2, None, []
-        for digit in digits:
-            odd, both = digit[:half] ^ digit[half:], digit[:half] & digit[half:]
-            summed.append(odd if carry is None else odd ^ carry)
-            carry = both if carry is None else both | odd & carry
-        digits = [*summed, carry]
-    bits = np.unpackbits(np.array(digits, "<u8").view(np.uint8), axis=2, bitorder="little").sum(axis=1, dtype=np.uint8)
-    return (bits * (1 << np.arange(len(digits), dtype=np.uint8))[:, None]).sum(axis=0, dtype=np.uint8)
+class Windows:
+    """The windows of a few queries on every line, and their collisions with each vector.
+
+    A count is kept in binary, with one bit set for each of its `digits`. It starts at 256 less the
+    threshold, so the ninth digit is the set of the vectors that have reached it.
+    """
+
+    def __init__(self, index: CollisionIndex, centres: np.ndarray):
+        self._index, self._centres = index, centres.T
+        self._edges = np.zeros((_LINES, 2, len(centres)), np.int64)
+        self.digits = np.zeros((9, len(centres), index.earlier.shape[2]), "<u8")
+        self.digits[[place for place in range(9) if (256 - index.threshold) >> place & 1]] = ~np.uint64(0)
+
+    def widen(self, asking: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """For some of the queries, a mask of the vectors that reach the threshold. Only new entries are counted."""
+        bounds = self._centres[:, None, asking] + np.outer([-_REACH, _REACH], radii)
+        bounds[:, 1] = np.nextafter(bounds[:, 1], np.inf)
+        edges = np.array([starts.searchsorted(pair) for starts, pair in zip(self._index.page_starts, bounds)])
+        edges[:, 1] += 1
+        counted = self._edges[:, :, asking]
+        crossed = np.concatenate([edges, counted], axis=1) if counted.any() else edges
+        digits = self.digits.take(asking, axis=1)
+        _add(digits, (reduce(ixor, line.take(pages, axis=0)) for line, pages in zip(self._index.earlier, crossed)))
+        self._edges[:, :, asking], self.digits[:, asking] = edges, digits
+        return np.unpackbits(digits[-1].view(np.uint8), 1, len(self._index.vectors), "little").view(bool)
+
+
+def _add(digits: np.ndarray, sets: Iterable[np.ndarray]) -> None:
+    """Adds bit sets, which it overwrites, to binary counters. A carry waits for a second, so one adder takes both."""
+    waiting: dict[int, np.ndarray] = {}
+    for carry in sets:
+        place = 0
+        while place in waiting:
+            digit, other = digits[place], waiting.pop(place)
+            other ^= carry
+            carry ^= digit
+            digit ^= other
+            carry |= other
+            carry ^= digit
+            place += 1
+        waiting[place] = carry
+    for place, carry in waiting.items():
+        for digit in digits[place:]:
+            carry, digit[:] = digit & carry, digit ^ carry
 
 
 def _search_shard(
@@ -186,7 +229,9 @@ def _search_shard(
                 radius = index.usual_radius(k)
         for start in range(0, asking.num_rows, block_rows):
             query_ids, queries = _matrix(asking.slice(start, block_rows))
-            places, scores = zip(*(index.search(query, k, radius, ids != n) for n, query in zip(query_ids, queries)))
+            few = [slice(first, first + _AT_ONCE) for first in range(0, len(queries), _AT_ONCE)]
+            answers = [index.search(queries[some], k, radius, ids != query_ids[some, None]) for some in few]
+            places, scores = zip(*(found for answer in answers for found in answer))
             askers = np.repeat(query_ids, [len(found) for found in places])
             yield pa.record_batch([askers, ids[np.concatenate(places)], np.concatenate(scores)], schema=_FOUND)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnflow.llm import queries
-from tarnflow.llm.neighbours import CollisionIndex, nearest_neighbours
+from tarnflow.llm.neighbours import CollisionIndex, Windows, nearest_neighbours
 from tests.llm.support import captured
 from tests.support import data_dir, frame, rows_of
 
@@ -47,19 +47,30 @@ def test_only_a_small_share_is_verified():
     vectors = np.random.default_rng(2).standard_normal((8000, 16))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     index = CollisionIndex(vectors, threshold=158, seed=0)
-    assert (index.windows(index.lines @ vectors[0])(index.usual_radius(10)) >= index.threshold).mean() < 0.05
+    windows = Windows(index, vectors[:1] @ index.lines.T)
+    assert windows.widen(np.arange(1), np.array([index.usual_radius(10)])).mean() < 0.05
 
 
 def test_widening_windows_count_the_lines_on_which_a_vector_is_near():
     vectors = np.random.default_rng(3).standard_normal((100, 8))
     index = CollisionIndex(vectors := np.sign(vectors), threshold=158, seed=0)
     projected = vectors / index.scale @ index.lines.T
-    widen = index.windows(projected[0])
-    for radius in (0.1, 0.4, 1.0):
+    windows = Windows(index, projected[:2])
+    for query, radius in ((0, 0.1), (1, 0.2), (0, 0.4), (0, 1.0), (1, 1.3)):
+        passed = windows.widen(np.array([query]), np.array([radius]))
+        digits = np.unpackbits(windows.digits[:, query].view(np.uint8), 1, len(vectors), "little")
+        counts = 2 ** np.arange(9) @ digits - (256 - index.threshold)
         # With one vector on each page, a window also takes in the last vector before it.
-        near = (np.abs(projected - projected[0]) <= 1.5 * radius).sum(axis=1)
-        extra = widen(radius) - near
+        extra = counts - (np.abs(projected - projected[query]) <= 1.5 * radius).sum(axis=1)
         assert extra.min() >= 0 and extra.sum() <= len(index.lines)
+        assert passed.tolist() == [(counts >= index.threshold).tolist()]
+
+
+def test_vectors_that_single_precision_cannot_tell_apart_are_ranked_exactly():
+    random = np.random.default_rng(4)
+    vectors = random.standard_normal(64) + 1e-7 * random.standard_normal((500, 64))
+    found = CollisionIndex(vectors, threshold=158, seed=0).search(vectors[:3], 5, 0.5, np.ones((3, 500), bool))
+    assert [one.places.tolist() for one in found] == np.argsort(-(vectors[:3] @ vectors.T))[:, :5].tolist()
 
 
 def test_odd_rows(spark):
