@@ -38,7 +38,7 @@ _REACH = 1.5
 _LINES, _PAGES = 192, 128
 _PROBES = 64
 # The collisions of so many queries are counted together, which keeps their counters in the processor's cache.
-_AT_ONCE = 32
+_AT_ONCE = 64
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
