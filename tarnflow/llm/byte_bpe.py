@@ -10,7 +10,6 @@ be appended to and edited without encoding the text again. All jobs here read ea
 from __future__ import annotations
 
 import base64
-import math
 import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
@@ -36,6 +35,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Under it, a piece starts at each space that follows anything but white space, whatever else lies around it.
 _WORD_START, _LAST_WORD_START = re.compile(r"(?<=\S) |\Z"), re.compile(r"(?s)(?:.*\S(?= ))?")
+# It also leaves a word of plain letters in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _REMEMBERED_PAIRS = 1 << 18
 
 
@@ -104,7 +105,9 @@ class PrefixCoder:
 
     def _ids_of(self, word: str) -> list[int]:
         """A piece is not split again, since a pattern may match it differently without its neighbours."""
-        return self.ids(self.table(word) if self._parts_words else self._extended([], word.encode().decode("latin-1")))
+        if self._parts_words and not _PLAIN_WORD.fullmatch(word):
+            return self.ids(self.table(word))
+        return self.ids(self._extended([], word.encode().decode("latin-1")))
 
     def _extended(self, table: list[int], piece: str) -> list[int]:
         """Continues the table of a piece's first bytes to its end."""
@@ -121,12 +124,12 @@ class PrefixCoder:
         Their merges are undone, latest first. At each stage, the two parts that touch the border
         must not have a merge that would have come before the one just undone. Ties go to the left.
         """
-        undone = math.inf
-        while self._merges.get((left, right), math.inf) >= undone:
-            if left in self._parts and (left > right or right not in self._parts):
-                undone, left = left, self._parts[left][1]
-            elif right in self._parts:
-                undone, right = right + 1, self._parts[right][0]
+        merge_of, parts, undone = self._merges.get, self._parts, len(self._sizes)
+        while merge_of((left, right), undone) >= undone:
+            if left in parts and (left > right or right not in parts):
+                undone, left = left, parts[left][1]
+            elif right in parts:
+                undone, right = right + 1, parts[right][0]
             else:
                 return True
         return False
