@@ -1,17 +1,15 @@
 """Finding benchmark items in training documents, with DataFrame functions alone.
 
 1. Text becomes shingles: pairs of consecutive words, in lower case and without punctuation.
-2. Every shingle of every document is looked up among the items' rarer shingles. A document is a
-   suspect for an item unless it falls short even when it is granted all the commoner ones. This takes
-   one pass over the corpus, however large the benchmark; see `index_join`.
-3. A sweep over each suspect gives the exact weighted-shingle similarity of every item-sized passage.
-4. Equally similar passages are ranked by 64-bit SimHash fingerprints of windows at every position.
-   Multi-index hashing (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing",
+2. Every document and item gets 64-bit SimHash fingerprints of its windows, at every position.
+3. Multi-index hashing (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing",
    2012) joins them. Two that differ in at most `radius` bits differ in at most `radius // blocks`
    bits of some block, so listing the items' blocks with all such changes finds them all.
-
-Fingerprints do not decide what is found: those of windows that share half their shingles differ in
-about 21 bits, a distance at which unrelated windows meet too.
+4. A sweep over each candidate verifies it, by the exact weighted-shingle similarity of every item-sized passage.
+5. Fingerprints miss heavily edited copies: those of windows that share half their shingles differ in
+   about 21 bits, a distance at which unrelated windows meet too. So the pairs of document and item that
+   they leave are bounded through an index of the items' rarer shingles. Those that may still match when
+   they are granted all the commoner ones are verified in the same way.
 """
 
 from __future__ import annotations
@@ -35,6 +33,9 @@ WINDOW_SIZES = (1, 3, 7, 15, 31)
 # A broadcast holds about so many narrow rows at most, some 100 MB.
 BROADCAST_ROWS = 1_000_000
 
+# So many fingerprints in an array take the room of one narrow row.
+_FINGERPRINTS_PER_ROW = 10
+
 _DOCUMENT = ["doc_id", "version"]
 _PAIR = [*_DOCUMENT, "item"]
 
@@ -56,10 +57,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, **settings) -
 
     Args:
         settings: `min_similarity` (0.5), the Hamming `radius` (7) and the number of `blocks` (4).
-            The last two only affect ties. For thousands of items, a radius of 3 makes the index
-            of fingerprints a seventeenth of the size.
+            The last two decide how much the fingerprints find, and so the ties, but not which pairs
+            match. The corpus is fingerprinted once for each broadcast that their index fills. For
+            thousands of items, a radius of 3 makes that index a seventeenth of the size.
     """
-    matches = _matches(documents, benchmark, True, **settings)
+    matches = _matches(documents, benchmark, **settings)
     items = benchmark.select("item_id", F.xxhash64("text").alias("item")).distinct()
     ranks = [-F.col(name) for name in ("similarity", "closeness", "in_place")]
     best = F.min(F.struct(*ranks, "start", "similarity")).alias("best")
@@ -69,7 +71,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, **settings) -
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows in which `find_contamination` finds no item, with all their columns."""
-    return _by_document(documents, _matches(documents, benchmark, False, **settings), "left_anti")
+    return _by_document(documents, _matches(documents, benchmark, **settings), "left_anti")
 
 
 def _by_document(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:
@@ -78,13 +80,13 @@ def _by_document(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return documents.alias("rows").join(found, same, how)
 
 
+def _by_pair(rows: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
+    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"pairs.{name}")) for name in _PAIR]
+    return rows.alias("rows").join(pairs.alias("pairs"), same, how)
+
+
 def _matches(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    rank_ties: bool,
-    min_similarity: float = 0.5,
-    radius: int = 7,
-    blocks: int = 4,
+    documents: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, radius: int = 7, blocks: int = 4
 ) -> DataFrame:
     if blocks not in (2, 4, 8):
         raise ValueError("a fingerprint has 2, 4 or 8 blocks")
@@ -93,13 +95,16 @@ def _matches(
         items = benchmark.select("text").distinct().select(F.xxhash64("text").alias("item"), _shingles("text"))
         items = materialize(items, "items").withColumn("length", F.size("shingles")).where(F.col("length") > 0)
         weights = materialize(_weights(items, min_similarity), "weights")
+        with_weights = index_join(weights, "shingle", BROADCAST_ROWS)
+
+        candidates = materialize(_candidates(rows, items, radius, blocks), "candidates")
+        near = materialize(candidates.select(*_PAIR).distinct(), "near")
+        steps = _steps(rows, with_weights, near).unionByName(candidates, allowMissingColumns=True)
+        by_fingerprints = _similarities(steps)
+
         among_rarer = index_join(weights.where(~F.col("common")), "shingle", BROADCAST_ROWS)
-        suspects = materialize(_suspects(rows, among_rarer, min_similarity), "suspects")
-        texts = materialize(_by_document(rows, suspects, "left_semi").distinct(), "texts")
-        steps = materialize(_steps(texts, index_join(weights, "shingle", BROADCAST_ROWS), suspects), "steps")
-        if rank_ties:
-            steps = steps.unionByName(_candidates(texts, items, radius, blocks), allowMissingColumns=True)
-        scored = _similarities(steps)
+        rest = materialize(_by_pair(_suspects(rows, among_rarer, min_similarity), near, "left_anti"), "rest")
+        scored = by_fingerprints.unionByName(_similarities(_steps(rows, with_weights, rest)))
         return materialize(scored.where(F.col("similarity") >= min_similarity), "matches", outlive_scope=True)
 
 
@@ -114,10 +119,12 @@ def _shingles(text: str) -> Column:
     return F.get(F.transform(F.array(words), pairs), 0).alias("shingles")
 
 
-def _parts(index: DataFrame, *dealt_by: str) -> Iterator[DataFrame]:
-    parts = max(1, math.ceil(index.count() / BROADCAST_ROWS))
+def _parts(index: DataFrame) -> Iterator[DataFrame]:
+    """The buckets of an index of fingerprints, in as few broadcasts as hold them."""
+    rows = index.agg(F.sum(1 + F.size("bucket") / _FINGERPRINTS_PER_ROW)).first()[0] or 1
+    parts = math.ceil(rows / BROADCAST_ROWS)
     for part in range(parts):
-        yield F.broadcast(index.where(F.pmod(F.xxhash64(*dealt_by), F.lit(parts)) == part))
+        yield F.broadcast(index.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part))
 
 
 def _weights(items: DataFrame, min_similarity: float) -> DataFrame:
@@ -143,18 +150,18 @@ def _suspects(rows: DataFrame, with_weights: _LookUp, min_similarity: float) ->
     return hits.groupBy(*_PAIR).agg(at_most.alias("at_most")).where(F.col("at_most") >= min_similarity).select(*_PAIR)
 
 
-def _steps(texts: DataFrame, with_weights: _LookUp, suspects: DataFrame) -> DataFrame:
-    """For a passage that slides over a suspect, each `start` at which it has a `gain` or a shingle `in_place`."""
+def _steps(rows: DataFrame, with_weights: _LookUp, pairs: DataFrame) -> DataFrame:
+    """For a passage that slides over each pair, each `start` at which it has a `gain` or a shingle `in_place`."""
+    texts = materialize(_by_document(rows, pairs, "left_semi").distinct(), "texts")
     hits = with_weights(texts.select(*_DOCUMENT, F.posexplode(_shingles("text")).alias("at", "shingle")))
-    same = [F.col(f"hits.{name}").eqNullSafe(F.col(f"suspects.{name}")) for name in _PAIR]
-    hits = hits.alias("hits").join(suspects.alias("suspects"), same, "left_semi")
+    hits = _by_pair(hits, pairs, "left_semi")
     hits = hits.withColumn("before", F.lag("at").over(Window.partitionBy(*_PAIR, "shingle").orderBy("at")))
     at, weight, margin, nothing = F.col("at"), F.col("weight"), F.floor(F.col("length") / 8), F.lit(0)
     # A repeated shingle counts only once its previous occurrence has left the passage.
     enters = F.greatest(at - F.col("length") - margin, F.col("before") + margin) + 1
     steps = [(enters, weight, 0), (at + margin + 1, -weight, 0), (at - F.col("item_at"), nothing, 1)]
     steps = [F.struct(start.alias("start"), gain.alias("gain"), F.lit(n).alias("in_place")) for start, gain, n in steps]
-    return hits.select(*_PAIR, "total", F.lit(0).alias("closeness"), F.inline(F.array(*steps)))
+    return materialize(hits.select(*_PAIR, "total", F.lit(0).alias("closeness"), F.inline(F.array(*steps))), "steps")
 
 
 def _candidates(rows: DataFrame, items: DataFrame, radius: int, blocks: int) -> DataFrame:
@@ -166,23 +173,31 @@ def _candidates(rows: DataFrame, items: DataFrame, radius: int, blocks: int) ->
     classes = items.select("full", "half").distinct().collect()
     sizes = sorted({size for row in classes for size in (row.full, row.half)} or {1})
 
-    flips = [bits for n in range(radius // blocks + 1) for bits in combinations(range(64 // blocks), n)]
-    own_windows = fingerprints(items, sizes, 1).where(F.col("size").isin(F.col("full"), F.col("half")))
-    index = _block_keys(own_windows, blocks).select(
-        "item", F.col("at").alias("item_at"), F.col("fingerprint").alias("item_fingerprint"), "key"
-    )
-    index = index.withColumn("change", F.explode(F.lit([sum(1 << bit for bit in bits) for bits in flips])))
-    index = materialize(index.withColumn("key", F.col("key").bitwiseXOR(F.col("change"))).drop("change"), "index")
+    own = fingerprints(items, sizes, 1).where(F.col("size").isin(F.col("full"), F.col("half")))
+    own = materialize(own.select("item", "at", "size", "fingerprint"), "windows")
+    index = materialize(_multi_index(own, radius, blocks), "index")
 
     probes = _block_keys(fingerprints(rows.select(*_DOCUMENT, _shingles("text")), sizes, 1), blocks)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    start, closeness = F.col("at") - F.col("item_at"), F.sum(radius + 1 - distance).alias("closeness")
 
     def hits_in(part: DataFrame) -> DataFrame:
-        hits = probes.join(part, "key").where(distance <= radius)
-        return materialize(hits.groupBy(*_PAIR, start.alias("start")).agg(closeness), "hits")
+        hits = probes.join(part, "key").withColumn("item_fingerprint", F.explode("bucket")).where(distance <= radius)
+        window = F.xxhash64("size", "item_fingerprint").alias("window")
+        return materialize(hits.select(*_DOCUMENT, "at", window, distance.alias("distance")), "hits")
+
+    places = own.select("item", F.col("at").alias("item_at"), F.xxhash64("size", "fingerprint").alias("window"))
+    hits = index_join(places, "window", BROADCAST_ROWS)(reduce(DataFrame.union, map(hits_in, _parts(index))))
+    start, closeness = F.col("at") - F.col("item_at"), F.sum(radius + 1 - F.col("distance"))
+    return hits.groupBy(*_PAIR, start.alias("start")).agg(closeness.alias("closeness"))
 
-    return reduce(DataFrame.union, map(hits_in, _parts(index, "item", "item_at")))
+
+def _multi_index(windows: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """For each block's `key`, the `bucket` of fingerprints whose own block is within `radius // blocks` bits."""
+    flips = [bits for n in range(radius // blocks + 1) for bits in combinations(range(64 // blocks), n)]
+    keys = _block_keys(windows.select("size", "fingerprint").distinct(), blocks)
+    keys = keys.withColumn("change", F.explode(F.lit([sum(1 << bit for bit in bits) for bits in flips])))
+    changed = F.col("key").bitwiseXOR(F.col("change")).alias("key")
+    return keys.groupBy(changed).agg(F.collect_list("fingerprint").alias("bucket"))
 
 
 def fingerprints(rows: DataFrame, sizes: list[int], stride: int) -> DataFrame:

@@ -89,6 +89,24 @@ def test_edited_copies_go_and_odd_or_clean_rows_stay(spark):
     assert rows_of(find_contamination(corpus, items.limit(0))) == []
 
 
+@pytest.mark.parametrize("broadcast_rows", [5_000, 500_000])
+def test_fingerprints_find_copies_without_the_shingle_index(spark, monkeypatch, broadcast_rows):
+    suspects = decontamination._suspects
+    monkeypatch.setattr(decontamination, "_suspects", lambda *given: suspects(*given).limit(0))
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
+    # The items and their corrupted copies are made up for the test.
+    random = Random(4)
+    long, short = words(random, 60), words(random, 5)
+    leaks = [(at, " ".join(words(random, at) + long)) for at in range(4)]
+    leaks += [(4, " ".join([*long[:30], "changed", *long[31:]])), (5, " ".join(words(random, 7) + short))]
+    # A quarter of an item has its fingerprint, but is not similar enough.
+    clean = [(6, " ".join(long[:16])), (7, prose(random, 80))]
+    corpus, items = documents(spark, leaks + clean), benchmark(spark, enumerate(map(" ".join, (long, short))))
+    assert rows_of(drop_contaminated(corpus, items).select("doc_id", "text")) == in_order(clean)
+    found = find_contamination(corpus, items).select("doc_id", "item_id", "start")
+    assert rows_of(found) == in_order([*((at, 0, at) for at in range(4)), (4, 0, 0), (5, 1, 7)])
+
+
 def scan(rows, items, min_similarity: float) -> list[tuple[int, int, float]]:
     """The best weighted-shingle similarity of each pair that reaches the bound, by trying every passage."""
     items = {item_id: list(pairwise(text.split())) for item_id, text in items}
